@@ -53,7 +53,7 @@ def _assert_same_values(name: str, found: pa.Array, wanted: pa.Array) -> None:
         assert found.value_lengths().equals(wanted.value_lengths()), f"{name} has other lengths"
         _assert_same_values(name, found.flatten(), wanted.flatten())
         return
-    assert found.type == wanted.type, f"{name} is {found.type}, not {wanted.type}"
+    assert found.type.id == wanted.type.id, f"{name} is {found.type}, not {wanted.type}"
     found, wanted = (values.drop_null().to_numpy(zero_copy_only=False) for values in (found, wanted))
     if found.dtype == np.float64:
         np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)

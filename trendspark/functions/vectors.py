@@ -37,8 +37,8 @@ def width_among(names: Iterable[str], vector: str) -> int:
 def pick(vector: Column, indexes: Sequence[int]) -> Column:
     """The elements at ``indexes``, counted from 0, in that order."""
     wanted = constant(list(indexes), "array<int>")
-    # The outer lambda binds the vector, which would otherwise be computed again for every index.
-    return F.transform(F.array(vector), lambda bound: F.transform(wanted, lambda at: F.get(bound, at)))[0]
+    # Named inside the lambda, the vector would be computed again for every index.
+    return F.zip_with(F.array_repeat(vector, len(indexes)), wanted, lambda same, index: F.get(same, index))
 
 
 def require_pooling_strategy(strategy: str) -> None:

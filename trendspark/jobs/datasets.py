@@ -18,7 +18,7 @@ from trendspark.operators.profiling import null_counts
 from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
 from trendspark.schemas import CHANNEL_COUNTERS, CHANNEL_TABLES, CHART_TABLES, TABLES, VIDEO_TABLES, require_columns
-from trendspark.session import checkpoint
+from trendspark.session import checkpoint, run_concurrently, run_together
 from trendspark.sources.downloads import Fetcher, fetch_thumbnails
 from trendspark.sources.stored import StoredTable, store
 from trendspark.sources.tables import read_table, read_tables
@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 
 def read_video_features(spark: SparkSession, data_dir: str, as_of: datetime) -> dataset.VideoFeatures:
     """Everything that the feature table takes from a data folder besides the ranks."""
-    described = channels.channel_features(*read_tables(spark, data_dir, *CHANNEL_TABLES), as_of)
-    return dataset.VideoFeatures(*read_tables(spark, data_dir, *VIDEO_TABLES), described)
+    *per_video, channel_rows, counter_log = read_tables(spark, data_dir, *VIDEO_TABLES, *CHANNEL_TABLES)
+    return dataset.VideoFeatures(*per_video, channels.channel_features(channel_rows, counter_log, as_of))
 
 
 def read_moving_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +60,15 @@ def read_training_rows(
 def write_feature_table(spark: SparkSession, data_dir: str, as_of: datetime, output: str) -> DataFrame:
     """Publish the feature table, and log the rows after each merge and the nulls per column."""
     features = read_video_features(spark, data_dir, as_of)
-    moved = checkpoint(read_moving_videos(spark, data_dir))
-    features = replace(features, channels=checkpoint(features.channels))
-    table = store(dataset.feature_table(moved, features), output)
-    log.info("Rows after each merge: %s", dataset.merge_counts(moved, features).first().asDict())
+    # The table and its counts both need these two, which are the only inputs that aggregate a log.
+    moved, described = run_concurrently(spark, checkpoint, [read_moving_videos(spark, data_dir), features.channels])
+    features = replace(features, channels=described)
+    table, counts = run_together(
+        spark,
+        lambda: store(dataset.feature_table(moved, features), output),
+        lambda: dataset.merge_counts(moved, features).first(),
+    )
+    log.info("Rows after each merge: %s", counts.asDict())
     log.info("Nulls per column: %s", table.agg(*null_counts(table)).first().asDict())
     return table
 
@@ -113,9 +118,13 @@ def build_dataset(
         table = dataset.feature_table(visual.select("video_id", *trends.ENDPOINTS), features)
         return dataset.labelled_dataset(table, changes, threshold)
 
-    downloads = stage("thumbnails", lambda: fetch_thumbnails(videos, fetcher))
-    changes = stage("position_changes", lambda: position_changes(video_stats, videos))
+    independent = {
+        "thumbnails": lambda: fetch_thumbnails(videos, fetcher),
+        "position_changes": lambda: position_changes(video_stats, videos),
+        "title_vectors": lambda: title_features(videos, encoders.title),
+        "channel_features": lambda: channels.channel_features(*channel_tables, as_of),
+    }
+    finished = run_concurrently(spark, lambda name: stage(name, independent[name]), independent)
+    downloads, changes, title_vectors, described = finished
     visual = stage("image_vectors", encode_thumbnails)
-    title_vectors = stage("title_vectors", lambda: title_features(videos, encoders.title))
-    described = stage("channel_features", lambda: channels.channel_features(*channel_tables, as_of))
     return stage("labelled_dataset", merge_and_label)

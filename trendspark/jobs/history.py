@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendspark.errors import MissingInputError
 from trendspark.operators import history
 from trendspark.operators.thumbnails import reconcile_thumbnails
-from trendspark.session import checkpoint
+from trendspark.session import checkpoint, run_together
 from trendspark.sources.csv_files import write_csv
 from trendspark.sources.stored import store
 from trendspark.sources.tables import read_table, read_tables
@@ -23,16 +23,22 @@ EXAMPLE_IDS = 10
 def write_change_log(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Publish the titled rank changes as CSV, unless there are none, and report gaps among the thumbnails."""
     video_stats, videos = read_tables(spark, data_dir, "video_stats", "videos")
-    changes = checkpoint(history.position_changes(video_stats, videos))
-    if changes.isEmpty():
-        log.info("No video changed its rank, so no log is written")
-    else:
-        write_csv(changes, output)
-    try:
-        report_thumbnail_gaps(video_stats, read_table(spark, data_dir, "thumbnail_files"))
-    except MissingInputError as absent:
-        log.warning("Thumbnails were not checked: %s", absent)
-    return changes
+
+    def write() -> DataFrame:
+        changes = checkpoint(history.position_changes(video_stats, videos))
+        if changes.isEmpty():
+            log.info("No video changed its rank, so no log is written")
+        else:
+            write_csv(changes, output)
+        return changes
+
+    def check_thumbnails() -> None:
+        try:
+            report_thumbnail_gaps(video_stats, read_table(spark, data_dir, "thumbnail_files"))
+        except MissingInputError as absent:
+            log.warning("Thumbnails were not checked: %s", absent)
+
+    return run_together(spark, write, check_thumbnails)[0]
 
 
 def report_thumbnail_gaps(video_stats: DataFrame, files: DataFrame) -> DataFrame:

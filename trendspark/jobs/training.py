@@ -23,7 +23,7 @@ from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
 from trendspark.operators.trends import trend_metrics
 from trendspark.schemas import CHANNEL_TABLES
-from trendspark.session import checkpoint
+from trendspark.session import checkpoint, run_together
 from trendspark.sources.stored import store
 from trendspark.sources.tables import read_table, read_tables
 
@@ -50,12 +50,15 @@ def train_model(labelled: DataFrame, output: str, recipe: recipes.Recipe = recip
 def publish(training: recipes.Training, output: str) -> PublishedModel:
     """Log the test quality, and store ``model``, ``importances``, ``test_predictions`` and ``roc_curve``."""
     spark, model = training.rows.sparkSession, training.model
-    save_model(spark, model, f"{output}/model")
     scores = importance_table(spark, {model.name: model.trees}, model.preparation.input_names)
-    store(scores, f"{output}/importances")
     scored = store(predictions(model.score(held_out_part(training.rows)), model.name), f"{output}/test_predictions")
-    store(evaluation.roc_curve(scored), f"{output}/roc_curve")
-    report_quality(scored)
+    run_together(
+        spark,
+        lambda: save_model(spark, model, f"{output}/model"),
+        lambda: store(scores, f"{output}/importances"),
+        lambda: store(evaluation.roc_curve(scored), f"{output}/roc_curve"),
+        lambda: report_quality(scored),
+    )
     return PublishedModel(training, f"{output}/model", scored.drop("model_name"))
 
 

@@ -14,6 +14,7 @@ from trendspark.functions.literals import constant
 from trendspark.functions.vectors import element_name, pick, split_element_name, width_among
 from trendspark.operators.profiling import exact_medians, feature_moments, is_vector
 from trendspark.schemas import require_columns
+from trendspark.session import run_together
 
 FEATURES_TYPE = "array<struct<feature string, default_value double, mean double, deviation double>>"
 NUMERIC_PREFIX = "num__"
@@ -39,15 +40,21 @@ class Scaling:
     def fit(cls, train: DataFrame, columns: Sequence[str], all_defaults: bool = False) -> Scaling:
         """Learn exact medians, and the mean and population deviation after filling with them.
 
-        Medians are the costly part. They are found only for columns with missing values, unless ``all_defaults``
-        asks for all, as a model that will meet new data needs.
+        The medians of vector elements are the costly part. They are found only if values are missing, or if
+        ``all_defaults`` asks for them, as a model that will meet new data needs.
         """
-        require_columns(train.columns, columns, "The training rows")
+        require_columns(train.columns, columns, "The table of training rows")
         row_count = train.count()
-        moments = sorted(feature_moments(train, columns).collect(), key=lambda m: (m.column_number, m.element))
-        lacking = {columns[m.column_number] for m in moments if all_defaults or m.value_count < row_count}
-        defaults = median_defaults(train, sorted(lacking), row_count) if lacking else {}
-        return cls(tuple(_after_filling(m, defaults.get(m.feature), row_count) for m in moments))
+        certain = [name for name in columns if all_defaults or not is_vector(train, name)]
+        moments, defaults = run_together(
+            train.sparkSession,
+            lambda: feature_moments(train, columns).collect(),
+            lambda: median_defaults(train, certain, row_count),
+        )
+        with_gaps = {columns[found.column_number] for found in moments if found.value_count < row_count}
+        defaults |= median_defaults(train, sorted(with_gaps.difference(certain)), row_count)
+        moments.sort(key=lambda found: (found.column_number, found.element))
+        return cls(tuple(_after_filling(found, defaults.get(found.feature), row_count) for found in moments))
 
     @property
     def names(self) -> list[str]:
@@ -89,7 +96,8 @@ class Scaling:
 
 def median_defaults(train: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, float | None]:
     """The exact median of each numeric feature; None for a feature without values."""
-    return {found.feature: found.median for found in exact_medians(train, columns, row_count).collect()}
+    medians = exact_medians(train, columns, row_count).collect() if columns else []
+    return {found.feature: found.median for found in medians}
 
 
 def _of_width(column: str, width: int) -> Column:

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.errors import NotTrainableError
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
-# Hex digits of the hash that name a bucket: 65,536 buckets per label.
-_BUCKET_DIGITS = 4
+# Hex digits of the hash that one pass resolves: 4,096 buckets.
+_BUCKET_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -79,32 +83,59 @@ def held_out_part(rows: DataFrame) -> DataFrame:
 
 
 def _part_number(rows: DataFrame, shares: Sequence[Fraction], by_label: bool, seed: int) -> Column:
-    """How many cuts lie before a row when each label's hash order is cut at the rounded ``shares``.
-
-    Ranking a whole label would put half the table into one task. Counts per hash bucket show which bucket holds
-    each cut, only that bucket is ranked, and rows are then compared with the cut where they lie.
-    """
+    """How many cuts lie before a row when each label's hash order is cut at the rounded ``shares``."""
     stratum = F.col("label") if by_label else F.lit(0)
     place = F.concat(F.md5(F.concat(F.lit(f"{seed}:"), "video_id")), "video_id")
-    places = rows.select(stratum.alias("stratum"), place.alias("place"))
-    places = places.withColumn("bucket", F.substring("place", 1, _BUCKET_DIGITS))
-
-    whole = Window.partitionBy("stratum")
-    quotas = (F.expr(f"(total * {2 * s.numerator} + {s.denominator}) DIV {2 * s.denominator}") for s in shares)
-    cut_buckets = (
-        places.groupBy("stratum", "bucket")
-        .count()
-        .withColumns({"total": F.sum("count").over(whole), "so_far": F.sum("count").over(whole.orderBy("bucket"))})
-        .select("*", F.posexplode(F.array(*quotas)).alias("cut", "quota"))
-        .withColumn("wanted", F.col("quota") - F.col("so_far") + F.col("count"))
-        .where(F.col("wanted").between(1, F.col("count")))
-    )
-    # One row per label and cut, both in the broadcast and in the result.
-    cuts = (
-        places.join(F.broadcast(cut_buckets), ["stratum", "bucket"])
-        .withColumn("number", F.row_number().over(Window.partitionBy("stratum", "cut").orderBy("place")))
-        .where(F.col("number") == F.col("wanted"))
-        .collect()
-    )
-    not_passed = (((stratum == cut.stratum) & (place <= cut.place)).cast("int") for cut in cuts)
-    return len(shares) - sum(not_passed, F.lit(0))
+    cuts = _find_cuts(rows.select(stratum.alias("stratum"), place.alias("place")), shares)
+    not_passed = ((stratum == cut.stratum) & (F.substring(place, 1, len(cut.bucket)) <= cut.bucket) for cut in cuts)
+    return len(shares) - sum((flag.cast("int") for flag in not_passed), F.lit(0))
+
+
+class _Cut(NamedTuple):
+    """A quota that ends after ``rows`` of the stratum's places that start with ``bucket``."""
+
+    stratum: int
+    bucket: str
+    rows: int
+
+    def narrowed(self, sizes: dict[str, int]) -> _Cut:
+        """The same cut within a longer bucket, given the sizes of the longer buckets in ascending order."""
+        inner = [bucket for bucket in sizes if bucket.startswith(self.bucket)]
+        before = [0, *accumulate(sizes[bucket] for bucket in inner)]
+        index = bisect_left(before, self.rows) - 1
+        return _Cut(self.stratum, inner[index], self.rows - before[index])
+
+
+def _find_cuts(places: DataFrame, shares: Sequence[Fraction]) -> list[_Cut]:
+    """For each stratum and share with a quota above 0, a bucket whose last place is the quota's last.
+
+    Ranking a whole label would put half the table into one task. Instead, rows are counted per bucket of leading
+    characters, and a bucket that a quota ends inside is counted again by the next characters. Nothing is sorted,
+    every pass returns a few thousand counts at most, and four passes resolve a trillion rows.
+    """
+    digits, cuts = _BUCKET_DIGITS, []
+    sizes = _bucket_sizes(places, digits)
+    searching = [
+        _Cut(stratum, "", quota)
+        for stratum, buckets in sizes.items()
+        for share in shares
+        if (quota := int(sum(buckets.values()) * share + Fraction(1, 2)))
+    ]
+    while searching:
+        narrowed, searching = [cut.narrowed(sizes[cut.stratum]) for cut in searching], []
+        for cut in narrowed:
+            # A bucket shorter than asked for is one whole place, which only a repeated id can share.
+            found = cut.rows == sizes[cut.stratum][cut.bucket] or len(cut.bucket) < digits
+            (cuts if found else searching).append(cut)
+        if searching:
+            inside = F.substring("place", 1, digits).isin([cut.bucket for cut in searching])
+            digits += _BUCKET_DIGITS
+            sizes = _bucket_sizes(places.where(inside), digits)
+    return cuts
+
+
+def _bucket_sizes(places: DataFrame, digits: int) -> dict[int, dict[str, int]]:
+    sizes = defaultdict(dict)
+    for stratum, bucket, size in sorted(places.groupBy("stratum", F.substring("place", 1, digits)).count().collect()):
+        sizes[stratum][bucket] = size
+    return sizes

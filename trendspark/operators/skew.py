@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trendspark.functions.literals import constant
+from trendspark.sources.locations import Location
 
 SLICE = "_slice"
 # Smaller slices cost more to stitch together than to sort in one piece.
@@ -24,6 +26,7 @@ MIN_SLICE_ROWS = 65_536
 MAX_SLICES = 50_000
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
+MIN_BYTES_PER_COSTLY_TASK = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -136,6 +139,14 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str =
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input of fewer files than there are cores, ahead of costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    """Share out an input of fewer files than there are cores, ahead of costly work per row.
+
+    Spark sizes scan tasks for cheap work, and would give a small file of thousands of pictures to a single core.
+    Larger inputs have enough tasks already and are not shuffled.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    tasks = min(cores, sum(Location(spark, unquote(uri)).size() for uri in files) // MIN_BYTES_PER_COSTLY_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows

@@ -165,7 +165,9 @@ def distinct_videos_approx(video_stats: DataFrame) -> DataFrame:
     A theta sketch depends only on the set of ids, so neither repeats nor row order change an estimate.
     """
     by_day = samples(video_stats).groupBy(times.utc_date("updated_at").alias("chart_date"))
-    days = by_day.agg(F.count("*").alias("samples"), F.theta_sketch_agg("video_id", _SKETCH_BITS).alias("ids"))
+    # Ids are hashed first because the sketch skips empty text.
+    ids = F.theta_sketch_agg(F.xxhash64("video_id"), _SKETCH_BITS)
+    days = by_day.agg(F.count("*").alias("samples"), ids.alias("ids"))
     daily = days.select(F.lit("day").alias("scope"), "*")
     overall = days.agg(
         F.lit("overall").alias("scope"),

@@ -36,6 +36,11 @@ SELECT channel_id, seq AS stats_seq, title AS channel_main_title, published_at A
 FROM aged LEFT JOIN latest USING (channel_id)
 """
 
+CURRENT_CHANNEL_FEATURES = f"""
+SELECT * EXCLUDE (channel_published_at, channel_age_days) FROM ({CHANNEL_FEATURES})
+QUALIFY stats_seq = max(stats_seq) OVER (PARTITION BY channel_id)
+"""
+
 _VIDEO_METRICS = f"""
 SELECT video_id, channel_id, category_id, peak_position, time_to_peak, net_change, total_hours,
        did_it_reach_the_top10 AS label

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from trendspark.jobs.features import write_title_features
 from trendspark.operators import profiling, titles
+from trendspark.schemas import TABLES
 from trendspark.session import run_concurrently, scratch_path
-from trendspark.sources.csv_files import read_wide_vectors, write_wide_vectors
+from trendspark.sources.csv_files import read_csv, write_csv
 from trendspark.sources.tables import read_table, read_tables
 
 
@@ -28,9 +29,10 @@ def wide_vector_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and image vectors as they come back from CSV files with one column per element."""
 
     def exchange(modality: str) -> DataFrame:
-        column, folder = f"{modality}_emb", scratch_path(spark, f"{modality}_vectors")
-        write_wide_vectors(read_table(spark, data_dir, f"{modality}_vectors"), column, folder)
-        return read_wide_vectors(spark, folder, column).select(
+        table, column = f"{modality}_vectors", f"{modality}_emb"
+        folder = scratch_path(spark, table)
+        write_csv(read_table(spark, data_dir, table), folder)
+        return read_csv(spark, folder, TABLES[table]).select(
             F.lit(modality).alias("modality"),
             "video_id",
             F.size(column).alias("width"),

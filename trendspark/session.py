@@ -102,3 +102,8 @@ def run_concurrently(
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """:func:`run_concurrently` for different actions."""
+    return run_concurrently(spark, lambda action: action(), actions)

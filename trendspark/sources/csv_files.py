@@ -7,12 +7,14 @@ import io
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import MissingInputError
@@ -32,6 +34,7 @@ FILES_PER_HEADER_TASK = 200
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -39,55 +42,67 @@ _DIALECT = {
 _WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_FILE}
 # Unless null is given some other spelling, Spark reads a quoted empty field as null, like an unquoted one.
 _READING = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+_VECTOR_TYPE = re.compile(r"array<(?P<element>\w+)>")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Publish ``rows`` as the new version of a CSV folder, and log where its files lie."""
+    """Publish ``rows`` as the new version of a CSV folder. A vector ``v`` becomes columns ``v_0``, ``v_1``..."""
     folder = VersionedFolder(rows.sparkSession, path)
-    part = folder.write_part(rows, "csv", **_DIALECT, **_WRITING)
+    part = folder.write_part(_widened(rows), "csv", **_DIALECT, **_WRITING)
     folder.publish(Commit(folder.latest().version + 1, part))
     log.info("Wrote CSV files to %s", *map(folder.path_of, part))
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a CSV file or folder by column name. Other columns are ignored, and files may differ in order."""
-    return _read_layouts(spark, _layouts(spark, path), schema)
+    """Read a CSV file or folder by column name. Other columns are ignored, and files may differ in order.
 
-
-def write_wide_vectors(vectors: DataFrame, column: str, path: str) -> None:
-    """Publish vectors as CSV with ``video_id`` and one numbered column per element."""
-    require_columns(vectors.columns, ["video_id", column], f"The table of {column} vectors")
-    first = vectors.select(F.array_size(column)).first()
-    width = first[0] if first else 1
-    even = vectors.where(F.assert_true(F.array_size(column) == width, f"{column} varies in width").isNull())
-    elements = (f"`{column}`[{index}] AS `{element_name(column, index)}`" for index in range(width))
-    write_csv(even.selectExpr("video_id", *elements), path)
-
-
-def read_wide_vectors(spark: SparkSession, path: str, column: str, element_type: str = "float") -> DataFrame:
-    """Pack the columns ``<column>_0``, ``<column>_1``... into one vector; the headers give the width."""
+    An array column of the schema is packed from its numbered columns; the headers give its width.
+    """
     layouts = _layouts(spark, path)
-    width = max(width_among(layout.header, column) for layout in layouts)
-    elements = [element_name(column, index) for index in range(max(width, 1))]
-    wide = _read_layouts(spark, layouts, {"video_id": "string", **dict.fromkeys(elements, element_type)})
-    return wide.selectExpr("video_id", f"array({', '.join(f'`{name}`' for name in elements)}) AS `{column}`")
-
-
-def _read_layouts(spark: SparkSession, layouts: list[Row], schema: Schema) -> DataFrame:
-    def read(layout: Row) -> DataFrame:
-        require_columns(layout.header, schema, f"The header of {layout.files[0]}")
-        names = (name if name in schema else f"_ignored{at}" for at, name in enumerate(layout.header))
-        reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in names}))
-        # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
-        reader = reader.options(**_DIALECT, **_READING, lineSep=layout.line_end)
-        return reader.csv([_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in layout.files]).select(*schema)
-
-    return reduce(DataFrame.union, map(read, layouts))
-
-
-def _layouts(spark: SparkSession, path: str) -> list[Row]:
-    """The files at ``path``, grouped by header and line end. Spark itself matches CSV columns by position."""
+    flat, packed = {}, []
+    for name, kind in schema.items():
+        if vector := _VECTOR_TYPE.fullmatch(kind):
+            width = max(1, *(width_among(layout.header, name) for layout in layouts))
+            elements = [element_name(name, index) for index in range(width)]
+            flat |= dict.fromkeys(elements, vector["element"])
+            packed.append(f"array(`{'`, `'.join(elements)}`) AS `{name}`")
+        else:
+            flat[name] = kind
+            packed.append(f"`{name}`")
+    parts = (_read_files(spark, layout, files, flat).selectExpr(*packed) for layout, files in layouts.items())
+    return reduce(DataFrame.union, parts)
+
+
+def _widened(rows: DataFrame) -> DataFrame:
+    even, columns = rows, []
+    for name, kind in rows.dtypes:
+        if not _VECTOR_TYPE.fullmatch(kind):
+            columns.append(f"`{name}`")
+            continue
+        (width,) = rows.select(F.array_size(name)).dropna().first() or (1,)
+        same_width = F.coalesce(F.array_size(name), F.lit(width)) == width
+        even = even.where(F.assert_true(same_width, f"The vectors in {name} differ in width").isNull())
+        columns += [f"get(`{name}`, {index}) AS `{element_name(name, index)}`" for index in range(width)]
+    return even.selectExpr(*columns)
+
+
+class _Layout(NamedTuple):
+    header: tuple[str, ...]
+    line_end: str
+
+
+def _read_files(spark: SparkSession, layout: _Layout, files: list[str], schema: Schema) -> DataFrame:
+    require_columns(layout.header, schema, f"The header of {files[0]}")
+    names = (name if name in schema else f"_ignored{at}" for at, name in enumerate(layout.header))
+    reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in names}))
+    # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
+    reader = reader.options(**_DIALECT, **_READING, lineSep=layout.line_end)
+    return reader.csv([_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in files])
+
+
+def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """The files at ``path``, grouped by their first line. Spark itself matches CSV columns by position."""
     if not Location(spark, path).exists():
         raise MissingInputError(f"Input {path} does not exist")
     listed = spark.read.text(VersionedFolder(spark, path).live_folders() or path).inputFiles()
@@ -95,24 +110,20 @@ def _layouts(spark: SparkSession, path: str) -> list[Row]:
     if len(listed) > FILES_PER_HEADER_TASK:
         files = files.repartition(len(listed) // FILES_PER_HEADER_TASK + 1)
     ship_package(spark)
-    headers = files.mapInArrow(_read_headers, "header array<string>, line_end string, files array<string>")
-    layouts: dict[tuple, Row] = {}
-    for found in headers.collect():
-        layout = layouts.setdefault((*found.header, found.line_end), found)
-        if layout is not found:
-            layout.files.extend(found.files)
+    layouts = defaultdict(list)
+    for line, uris in files.mapInArrow(_first_lines, "line string, files array<string>").collect():
+        if names := line.rstrip("\r\n"):
+            layouts[_Layout(tuple(next(csv.reader([names]))), line[len(names) :] or "\n")] += uris
     if not layouts:
         raise MissingInputError(f"Input {path} holds no CSV file with a header")
-    return list(layouts.values())
+    return layouts
 
 
-def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files_by_line: dict[str, list[str]] = {}
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files_by_line = defaultdict(list)
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         files, path = task_filesystem(uri)
         with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
-            files_by_line.setdefault(lines.readline(), []).append(uri)
-    for line, uris in files_by_line.items():
-        if names := line.rstrip("\r\n"):
-            layout = {"header": next(csv.reader([names])), "line_end": line[len(names) :] or "\n", "files": uris}
-            yield pa.RecordBatch.from_pylist([layout])
+            files_by_line[lines.readline()].append(uri)
+    if files_by_line:
+        yield pa.record_batch({"line": list(files_by_line), "files": list(files_by_line.values())})

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.errors import MissingInputError
-from trendspark.sources.locations import Location
+from trendspark.session import run_concurrently
 from trendspark.sources.stored import StoredTable
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """Read plain Parquet, or the current version of a table that one of the jobs published."""
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"Input {path} does not exist")
     stored = StoredTable(spark, path)
-    return stored.read() if stored.exists() else spark.read.parquet(path)
+    try:
+        return stored.read() if stored.exists() else spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise MissingInputError(f"There is no table at {path}") from error
+        raise
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,4 +33,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open several tables of a data folder, so that a missing one stops the job before any work is done."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
