@@ -14,15 +14,15 @@ TITLES = [
     ' say "hi", \\"twice\\" \\',
     "one\r\ntwo\nthree\rfour\n",
     "#first\x00nul\x1a",
-    "﻿mark",
-    "İSTANBUL'DA IŞIK ÇĞÖŞÜ K",
-    "awww, see HTTP://x.example/a next www http\x1cend",
+    "\ufeffmark",
+    "İSTANBUL'DA IŞIK ÇĞÖŞÜ \u212a",
+    "awww, see HTTP://x.example/a\u00a0next www\u2003http\x1cend",
     "🎉" * 81,
     "x" * 80,
     " ".join(f"word{number}" for number in range(600)),
 ]
 _IDS = ["", "_edge", "-edge", "Edge", "edge", "ed.ge", "çé😀٣", "007", *(f"edge{n}" for n in range(len(TITLES) - 8))]
-_URLS = [None, "", " \n", "slow", "slow-broken", "exact", "empty", "partial", "unknown", "shared", "shared"]
+_URLS = [None, "", "\u2003\n", "slow", "slow-broken", "exact", "empty", "partial", "unknown", "shared", "shared"]
 _CHANNELS = ["tied", "silent", "unlisted", None, "zero"]
 _CREATED = [
     "2025-03-01",
@@ -54,7 +54,7 @@ def _samples() -> list[tuple]:
 
 
 _REPORT = (
-    "num__pca1: 9\r\nheader\rnum__title_emb_1: .5\n\n num__title_emb_2: \t5. \nnum__title_emb_1: 0\n"
+    "num__pca1: 9\r\nheader\rnum__title_emb_1: .5\n\n\u00a0num__title_emb_2: \t5. \nnum__title_emb_1: 0\n"
     "num__title_emb_3: 1e999\nnum__title_emb_4: 1d\nnum__title_emb_5: ٣\na: b: 1\nnum__pca2: -2E-1\n"
     "spaced : +1\n: 2\nNUM__TOTAL_HOURS: 1\nnum__title_emb_2: nan\ncat__thumbnail_cluster_0: 5\nchannel_x:1"
 )

@@ -13,7 +13,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 
-from tests.building import predictor
+from tests.building import predictor, stored_records
 
 
 def changes(rows: list[tuple]) -> list[dict]:
@@ -58,6 +58,12 @@ def pixels(content: bytes | None) -> np.ndarray | None:
     return samples[..., [0, 0, 0] if colour_type == 0 else [0, 1, 2]]
 
 
+def thumbnails(data_dir: str) -> dict[str, np.ndarray | None]:
+    """The pixels of each stored file named ``*.jpg``."""
+    files = stored_records(data_dir, "thumbnail_files")
+    return {file["file_name"]: pixels(file["content"]) for file in files if file["file_name"].endswith(".jpg")}
+
+
 def image_vector(picture: np.ndarray) -> list[float]:
     height, width, _ = picture.shape
     cells = [[] for _ in range(16)]

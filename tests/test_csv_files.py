@@ -18,7 +18,7 @@ def test_any_mix_of_special_characters_survives(spark, tmp_path):
 
 
 def test_files_may_differ_in_order_line_end_and_byte_order_mark(spark, tmp_path):
-    (tmp_path / "a [1].csv").write_bytes('﻿"id",time,note\r\n007,2025-02-01 06:00:00,"x\r\ny"\r\n'.encode())
+    (tmp_path / "a [1].csv").write_bytes('\ufeff"id",time,note\r\n007,2025-02-01 06:00:00,"x\r\ny"\r\n'.encode())
     (tmp_path / "b.csv").write_bytes(b'note,extra,time,id\n"",1,2025-02-01T09:00:00.000001+03:00,8\n,2,,9')
     (tmp_path / "c.csv").write_bytes(b"id,time,note")
     rows = read_csv(spark, str(tmp_path), {"id": "string", "time": "timestamp", "note": "string"})

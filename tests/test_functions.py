@@ -22,14 +22,15 @@ def test_clean_title(spark):
         "İSTANBUL 2025 🎉": "istanbul 2025",
         "Watch https://x.example/a?b=1 NOW": "watch now",
         "awww, cute": "a cute",
-        "rock-n-roll www": "rocknrollwww",
+        "rock-n-roll\u00a0www": "rocknrollwww",
         None: "",
     }
     assert_maps(spark, text.clean_title, "string", expected)
-    assert_maps(spark, lambda title: text.clean_title(title, True), "string", {"ÇILGIN Düğün ışığı": "çilgin düğün ışığı"})
+    with_turkish = {"ÇILGIN Düğün ışığı": "çilgin düğün ışığı"}
+    assert_maps(spark, lambda title: text.clean_title(title, keep_turkish=True), "string", with_turkish)
 
 
-title_pieces = st.sampled_from(["http", "WWW", " ", "\x85", "\x1f", " ", "​", "İ"]) | st.text(max_size=3)
+title_pieces = st.sampled_from(["http", "WWW", " ", "\x85", "\x1f", "\u2028", "\u200b", "İ"]) | st.text(max_size=3)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)

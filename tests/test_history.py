@@ -109,7 +109,7 @@ def test_a_second_export_replaces_the_first_and_its_files_are_sorted(spark, data
     assert files
     for file in files:
         order = pq.read_table(file, columns=["video_id", "history_number"])
-        assert order.equals(order.sort_by([(name, "ascending") for name in order.column_names], null_placement="at_start"))
+        assert order.equals(order.sort_by([(name, "ascending") for name in order.column_names]))
 
 
 def test_daily_video_counts_are_exact_while_small(spark, data_dir):

@@ -32,15 +32,16 @@ def stop_before_publishing(patch, table):
 def random_deliveries(seed, count):
     """Few ranks and times make for long runs and ties. Later deliveries reach back into earlier ones."""
     draw, size = random.Random(seed), 150
-    return [
-        [(number * size + n, f"v{draw.randrange(40)}", draw.choice([1, 1, 2]), at(1, number + draw.randrange(6))) for n in range(size)]
-        for number in range(count)
+    rows = [
+        (seq, f"v{draw.randrange(40)}", draw.choice([1, 1, 2]), at(1, 12 * (seq // size + draw.randrange(6))))
+        for seq in range(count * size)
     ]
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 def test_late_samples_insert_update_and_delete_changes(spark, output):
-    log = ChangeLog(spark, output)
-    log.merge(frame(spark, "video_stats", [(seq, "a", rank, at(seq)) for seq, rank in [(1, 9), (2, 5), (4, 3), (6, 7)]]))
+    log, rank_by_day = ChangeLog(spark, output), {1: 9, 2: 5, 4: 3, 6: 7}
+    log.merge(frame(spark, "video_stats", [(day, "a", rank, at(day)) for day, rank in rank_by_day.items()]))
     before, late = log.read(), frame(spark, "video_stats", [(7, "a", 3, at(3))])
     log.merge(late)
     actions = tuples(compare_versions(before, log.read(), "seq").select("seq", "previous_timestamp", "action"))

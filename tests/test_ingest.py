@@ -60,8 +60,8 @@ def test_nothing_is_loaded_if_a_file_table_or_column_is_missing(spark, tmp_path,
 
 
 def test_column_profile(spark):
-    schema = "word string, n int"
-    tables = {"full": frame(spark, schema, [("é😀", 1), ("", 1), (None, None), ("É😀", 2)]), "none": frame(spark, schema, [])}
+    schema, rows = "word string, n int", [("é😀", 1), ("", 1), (None, None), ("É😀", 2)]
+    tables = {"full": frame(spark, schema, rows), "none": frame(spark, schema, [])}
     assert tuples(column_profile(tables)) == [
         ("full", "n", 4, 1, 2, None),
         ("full", "word", 4, 1, 3, 4),
@@ -102,7 +102,8 @@ def test_a_restarted_download_fetches_only_what_is_not_saved(spark, tmp_path, ou
         return (404, b"gone") if url == "gone" else (200, url.encode())
 
     urls = {"a": "shared", "b": "shared", "c": "slow", "d": "down", "e": "gone", "f": " "}
-    videos, fetcher = frame(spark, "video_id string, thumbnail_maxres string", urls.items()), downloads.http_fetcher(get)
+    videos = frame(spark, "video_id string, thumbnail_maxres string", urls.items())
+    fetcher = downloads.http_fetcher(get)
     first = download_thumbnails(videos, fetcher, output, waves=2)
     assert tuples(first.select("video_id", "outcome", "status_code")) == [
         ("a", "saved", 200),

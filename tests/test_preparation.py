@@ -125,7 +125,8 @@ def test_preparation_fills_then_scales_and_drops_the_first_category(spark):
 def test_stored_order_and_defaults_align_other_rows(spark):
     entries = [("v_1", None), ("absent", 5.0), ("n", None), ("undefined", None), ("v_0", None)]
     preparation = Preparation(Scaling(tuple(NumericFeature(name, default, 1.0, 2.0) for name, default in entries)))
-    assert features_of(preparation, frame(spark, "n int, v array<float>", [(3, [7, 9])])).tolist() == [[4, 2, 1, -0.5, 3]]
+    aligned = features_of(preparation, frame(spark, "n int, v array<float>", [(3, [7, 9])]))
+    assert aligned.tolist() == [[4, 2, 1, -0.5, 3]]
     with pytest.raises(Exception, match="expects v vectors of width 2"):
         features_of(preparation, frame(spark, "n int, v array<float>", [(3, [7, 9, 11])]))
 

@@ -45,6 +45,7 @@ SQL = {
     thumbnails.thumbnail_reconciliation: thumbnails_sql.THUMBNAIL_RECONCILIATION,
     datasets.feature_table: datasets_sql.FEATURE_TABLE,
     datasets.labelled_dataset: datasets_sql.LABELLED_DATASET,
+    datasets.labelled_dataset_csv_scan: datasets_sql.LABELLED_DATASET,
     datasets.training_rows: datasets_sql.TRAINING_ROWS,
     datasets.dataset_funnel: datasets_sql.DATASET_FUNNEL,
     datasets.null_profile: datasets_sql.NULL_PROFILE,

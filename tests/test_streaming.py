@@ -62,7 +62,6 @@ def test_scoring_does_not_start_without_a_model(spark, tmp_path, output):
 
 def test_thumbnail_vectors(spark, data_dir, output, run_stream):
     run_stream("thumbnail_files", lambda rows: streams.start_thumbnail_vectors(rows, output))
-    files = {row["file_name"]: brute_force.pixels(row["content"]) for row in stored_records(data_dir, "thumbnail_files")}
     expected = [
         {
             "file_name": name,
@@ -70,7 +69,6 @@ def test_thumbnail_vectors(spark, data_dir, output, run_stream):
             "image_emb": None if picture is None else brute_force.image_vector(picture),
             "error": "unreadable_image" if picture is None else None,
         }
-        for name, picture in files.items()
-        if name.endswith(".jpg")
+        for name, picture in brute_force.thumbnails(data_dir).items()
     ]
     assert_same_rows(open_table(spark, output), expected)

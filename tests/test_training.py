@@ -1,4 +1,4 @@
-"""Training on the medium tables, judged on held-out videos. Boosted models get few trees to keep the tests short."""
+"""Training on the medium tables, tested on held-out videos. Boosted models get few trees to keep the tests short."""
 
 from dataclasses import replace
 from functools import partial
@@ -40,13 +40,17 @@ def labelled(spark, medium_dir):
     return checkpoint_columns(read_training_rows(spark, medium_dir))
 
 
-@pytest.fixture(scope="module")
-def videos(medium_dir):
+def standardized_videos(folder):
     """The standardized inputs according to SQL, as the train and the test part."""
-    rows = sql_table(medium_dir, preparation_sql.STANDARDIZED_FEATURES).sort_by("video_id").to_pandas()
+    rows = sql_table(folder, preparation_sql.STANDARDIZED_FEATURES).sort_by("video_id").to_pandas()
     return rows[rows.split == "train"], rows[rows.split == "test"]
 
 
+@pytest.fixture(scope="module")
+def videos(medium_dir):
+    return standardized_videos(medium_dir)
+
+
 def assert_predicts_test_videos(scored, videos, least_auc=0.6):
     assert sorted((row["video_id"], row["label"]) for row in scored) == list(zip(videos[1].video_id, videos[1].label))
     assert all(0 <= row["probability"] <= 1 and row["prediction"] == (row["probability"] > 0.5) for row in scored)
@@ -60,12 +64,19 @@ def optimal_probabilities(videos, inputs):
 
 def test_linear_models_reach_the_exact_minimum_on_their_own_inputs(labelled, videos, job_log):
     found = experiments.compare_modalities(labelled).toPandas().sort_values("video_id")
-    for modality, inputs in {"channel": slice(3), "title": slice(3, 67), "image": slice(67, 131), "all": slice(131)}.items():
+    modalities = {"channel": slice(3), "title": slice(3, 67), "image": slice(67, 131), "all": slice(131)}
+    for modality, inputs in modalities.items():
         own = found[found.modality == modality]
         np.testing.assert_allclose(own.probability, optimal_probabilities(videos, inputs), rtol=1e-3)
         assert f"'model_name': '{modality}', 'scored_rows': {len(own)}" in job_log.text
 
 
+def test_the_linear_model_is_exact_with_fewer_videos_than_inputs(spark, data_dir):
+    found = plans.logistic_regression(spark, data_dir).toPandas().sort_values("video_id")
+    expected = optimal_probabilities(standardized_videos(data_dir), slice(131))
+    np.testing.assert_allclose(found.probability, expected, rtol=1e-3)
+
+
 def test_all_kinds_of_model_learn_from_the_components(labelled, videos, job_log):
     scored = records(experiments.compare_models(labelled, QUICK_LEARNERS))
     for name in classifiers.LEARNERS:
@@ -88,12 +99,15 @@ def test_importances_cover_every_input_and_are_replaced_per_model(labelled, outp
 
 
 def test_exported_trees_score_like_mllib_after_every_round(spark):
-    rows = spark.range(400).selectExpr("array(id % 7, id % 5, rand(1)) AS features", "int(id % 7 * rand(2) > 2) AS label")
-    model = GBTClassifier(maxIter=3, maxDepth=3, featuresCol="vector").fit(rows.withColumn("vector", array_to_vector("features")))
+    rows = spark.range(400).selectExpr(
+        "array(id % 7, id % 5, rand(1)) AS features", "int(id % 7 * rand(2) > 2) AS label"
+    )
+    vector = {"vector": array_to_vector("features")}
+    model = GBTClassifier(maxIter=3, maxDepth=3, featuresCol="vector").fit(rows.withColumns(vector))
     trees = TreeEnsemble.from_mllib(spark, model).require_sound()
     # Halves fall exactly on the thresholds between whole numbers.
     probes = rows.withColumn("features", F.transform("features", lambda value: value + 0.5))
-    probes = trees.score(probes).withColumnRenamed("probability", "exported").withColumn("vector", array_to_vector("features"))
+    probes = trees.score(probes).withColumnRenamed("probability", "exported").withColumns(vector)
     both = model.transform(probes).select("exported", vector_to_array("probability")[1].alias("original")).toPandas()
     np.testing.assert_allclose(both.exported, both.original)
     np.testing.assert_allclose(trees.importances(), model.featureImportances.toArray())
@@ -158,13 +172,15 @@ def test_the_tuned_model_is_published_whole(spark, labelled, videos, output, job
 
 def test_the_reduced_model_sees_only_the_kept_inputs(spark, medium_dir, videos, output, job_log):
     recipe = replace(recipes.REDUCED, grid=(FEW_TREES,))
-    published = training.train_reduced_model(spark, medium_dir, output, recipe=recipe)
-    kept = f"FROM ({importances_sql.KEPT_FEATURES}) WHERE file_name = '{training.CURRENT_REPORT}' ORDER BY feature_number"
-    assert load_model(spark, published.model_path).preparation.input_names == sql_table(medium_dir, kept)["feature"].to_pylist()
+    reports = read_table(spark, medium_dir, "importance_reports")
+    published = training.train_reduced_model(reports, medium_dir, output, recipe=recipe)
+    kept = f"FROM ({importances_sql.KEPT_FEATURES}) WHERE file_name = '{training.CURRENT_REPORT}'"
+    names = sql_table(medium_dir, kept).sort_by("feature_number")["feature"].to_pylist()
+    assert load_model(spark, published.model_path).preparation.input_names == names
     assert_predicts_test_videos(records(published.test_predictions), videos)
     assert "lacks features that the report wants" in job_log.text
     with pytest.raises(MissingInputError, match="absent.txt"):
-        training.train_reduced_model(spark, medium_dir, output, "absent.txt")
+        training.train_reduced_model(reports, medium_dir, output, "absent.txt")
 
 
 def test_a_reloaded_model_gives_the_same_probabilities(spark, data_dir):
@@ -176,11 +192,12 @@ def test_a_reloaded_model_gives_the_same_probabilities(spark, data_dir):
 def test_a_model_trained_from_raw_inputs_favours_large_channels(spark, medium_dir, output):
     published = training.train_from_raw(spark, medium_dir, output, recipe=replace(recipes.SERVING, grid=(FEW_TREES,)))
     pending = read_table(spark, medium_dir, "scoring_requests")
-    replies = {row["request_id"]: row for row in records(score_requests(pending, published.model_path, f"{output}/replies"))}
-    requests = stored_records(medium_dir, "scoring_requests")
-    assert replies.keys() == {request["request_id"] for request in requests}
-    rated = [(request["subscriber_count"], replies[request["request_id"]]["probability_of_trending"]) for request in requests]
-    sizes, chances = np.array([pair for pair in rated if pair[1] is not None]).T
+    replies = records(score_requests(pending, published.model_path, f"{output}/replies"))
+    requests = {request["request_id"]: request for request in stored_records(medium_dir, "scoring_requests")}
+    assert sorted(reply["request_id"] for reply in replies) == sorted(requests)
+    rated = [reply for reply in replies if reply["error"] is None]
+    sizes = np.array([requests[reply["request_id"]]["subscriber_count"] for reply in rated])
+    chances = np.array([reply["probability_of_trending"] for reply in rated])
     assert chances[sizes >= 1_000_000].mean() > chances[sizes < 10_000].mean()
     with pytest.raises(ModelStoreError, match="hashed-words and colour-grid"):
         score_requests(pending, published.model_path, output, Encoders(title=PretrainedTitleEncoder("", "", width=32)))

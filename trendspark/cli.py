@@ -168,9 +168,11 @@ def train(
 
 
 @command
-def train_reduced(spark: SparkSession, data: str, output: str, report: str = training.CURRENT_REPORT) -> None:
+def train_reduced(
+    spark: SparkSession, data: str, reports: str, output: str, report_name: str = training.CURRENT_REPORT
+) -> None:
     """Retrain on the inputs that an importance report keeps."""
-    training.train_reduced_model(spark, data, output, report)
+    training.train_reduced_model(open_table(spark, reports), data, output, report_name)
 
 
 @command

@@ -10,7 +10,8 @@ UNTITLED = "Başlık Yok"
 TURKISH_LETTERS = "çğıöşü"
 CAPTION_LENGTH = 80
 
-# Bodies of regular-expression classes. The four separator controls count as white space.
+# White space is that of Unicode plus the four separator controls: as characters, and as regular-expression classes.
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 _ASCII_SPACE = r"\x09-\x0d\x1c-\x20"
 
@@ -36,7 +37,7 @@ def words(cleaned: Column | str) -> Column:
 
 def strip(text: Column | str) -> Column:
     """Remove all kinds of white space from both ends, where ``trim`` removes only spaces."""
-    return F.regexp_replace(text, rf"\A[{_SPACE}]++|(?<![{_SPACE}])[{_SPACE}]++\z", "")
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -50,7 +50,6 @@ def standardized(videos: DataFrame, columns: Sequence[str] = MULTIMODAL_INPUTS)
 def principal_components(videos: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """Add ``features``: the first principal components of the standardized columns, fitted on the train videos."""
     prepared, _ = standardized(videos, columns)
-    prepared = checkpoint(prepared.drop(*columns))
     projection = Projection.fit(train_part(prepared), F.col("features"), count)
     return prepared.withColumn("features", projection.components(F.col("features")))
 

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.functions import times
 from trendspark.operators import channels, dataset, trends
 from trendspark.operators.history import SAMPLE_COLUMNS, position_changes, samples
 from trendspark.operators.versions import compare_versions
@@ -25,56 +26,63 @@ class ChangeLog:
     """The log of rank changes, without titles, over all samples delivered so far.
 
     A late sample can add, alter or remove changes, but only from its own time on. So a merge replays each affected
-    video from its earliest new sample, starting from the run of equal ranks that was open at that moment. The work
-    follows the size and the lateness of the delivery, not the length of the history.
+    video from its earliest new sample, starting from the run of equal ranks that was open at that moment. It reads
+    the days that the delivery reaches back to and one row per video, but none of the older history.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._samples = StoredTable(spark, f"{path}/samples")
-        self._changes = StoredTable(spark, f"{path}/changes", key="seq")
+        self._changes = StoredTable(spark, f"{path}/changes", key=("day", "seq"))
         self._last_runs = StoredTable(spark, f"{path}/last_runs", key="video_id")
 
     def read(self) -> DataFrame:
-        return self._changes.read()
+        return self._changes.read().drop("day")
 
     def merge(self, video_stats: DataFrame) -> None:
         """Take in a delivery of chart rows. Rows whose ``seq`` was delivered before change nothing."""
-        self._samples.append(self._samples.unseen(samples(video_stats), "seq"))
+        self._samples.append(_with_day(self._samples.unseen(samples(video_stats), "seq"), "updated_at"))
         progress = {"samples": self._samples.latest().version}
         covered = self._last_runs.latest().notes.get("samples", 0)
         if not covered:
-            self._changes.replace(position_changes(self._samples.read()))
-            self._last_runs.replace(_last_runs(self._samples.read(), self.read()), notes=progress)
+            self._build(self._samples.read(), progress)
         elif covered < progress["samples"]:
             self._repair(self._samples.read(since=covered), progress)
 
+    def _build(self, all_samples: DataFrame, progress: dict) -> None:
+        self._changes.replace(_with_day(position_changes(all_samples), "change_timestamp").sortWithinPartitions("day"))
+        self._last_runs.replace(_last_runs(all_samples, self.read()), notes=progress)
+
     def _repair(self, new_samples: DataFrame, progress: dict) -> None:
         affected = checkpoint_columns(new_samples.groupBy("video_id").agg(F.min("updated_at").alias("restart")))
         restart = F.col("restart")
-        # As a constant, the earliest restart lets Parquet skip the files of older history.
-        earliest = F.timestamp_micros(F.lit(affected.agg(F.min(F.unix_micros(restart))).first()[0]))
+        (first_day,) = affected.agg(F.min(times.utc_date(restart))).first()
 
-        def from_restart(rows: DataFrame, time: str) -> DataFrame:
-            return rows.where(F.col(time) >= earliest).join(affected, "video_id").where(F.col(time) >= restart)
+        def from_restart(table: StoredTable, time: str) -> DataFrame:
+            recent = table.read().where(F.col("day") >= first_day)
+            return recent.join(affected, "video_id").where(F.col(time) >= restart)
 
-        stored = self.read()
-        outdated = from_restart(stored, "change_timestamp")
+        outdated = from_restart(self._changes, "change_timestamp")
         ended_runs = outdated.selectExpr(
             "video_id", "previous_timestamp AS updated_at", "previous_position AS current_position", "restart"
         )
+        # Of a video's runs that end after its restart or never, at most one began before it.
         runs = ended_runs.unionByName(self._last_runs.read().join(affected, "video_id"))
-        replayed = from_restart(self._samples.read(), "updated_at").unionByName(
-            runs.where(F.col("updated_at") < restart), allowMissingColumns=True
-        )
+        open_runs = runs.where(F.col("updated_at") < restart)
+        replayed = from_restart(self._samples, "updated_at").unionByName(open_runs, allowMissingColumns=True)
         replayed = checkpoint_columns(replayed.select(*SAMPLE_COLUMNS))
 
-        compared = checkpoint(compare_versions(outdated, position_changes(replayed), "seq"))
-        action = F.col("action")
-        written = compared.where(action.isin("inserted", "updated")).select(stored.columns)
+        repaired = _with_day(position_changes(replayed), "change_timestamp")
+        compared, action = checkpoint(compare_versions(outdated, repaired, "seq")), F.col("action")
+        written = compared.where(action.isin("inserted", "updated")).drop("action")
         self._changes.upsert(written, deleted=compared.where(action == "deleted"))
         self._last_runs.upsert(_last_runs(replayed, compared.where(action != "deleted")), notes=progress)
 
 
+def _with_day(rows: DataFrame, time: str) -> DataFrame:
+    """Parquet can skip by a date, whereas it keeps no statistics for timestamps in Spark's default encoding."""
+    return rows.withColumn("day", times.utc_date(time))
+
+
 def _last_runs(chart_samples: DataFrame, changes: DataFrame) -> DataFrame:
     """When and at which rank each video's last run began: at its last change, or else at its first sample."""
     sample = F.struct("updated_at", "seq", "current_position")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendspark.operators.importances import importance_scores, report_lines
 from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES
-from trendspark.session import run_concurrently
+from trendspark.session import checkpoint_columns, run_concurrently
 from trendspark.sources.downloads import Fetcher, fetch_thumbnails
 from trendspark.sources.sqlite import read_sqlite
 from trendspark.sources.stored import StoredTable, store
@@ -58,12 +58,13 @@ def store_importance_scores(reports: DataFrame, output: str) -> DataFrame:
     """Parse reports, from a table or :func:`~trendspark.sources.folders.read_text_files`, and store the scores.
 
     Only the scores of the given reports are replaced. Files are sorted by report, so a filter on ``file_name``
-    reads one report without the others.
+    skips most of the others.
     """
     table = StoredTable(reports.sparkSession, output, key="file_name")
-    scores = importance_scores(reports).repartition("file_name").sortWithinPartitions("file_name")
+    lines = checkpoint_columns(report_lines(reports))
+    scores = importance_scores(lines).sortWithinPartitions("file_name")
     table.upsert(scores, deleted=reports if table.exists() else None)
-    unreadable = report_lines(reports).where(F.isnull("score"))
+    unreadable = lines.where(F.isnull("score"))
     count, example = unreadable.agg(F.count("*"), F.min(F.struct("file_name", "line_number", "score_text"))).first()
     if count:
         log.warning("%d report lines have a score that is no number, such as %s line %d: %r", count, *example)

@@ -48,14 +48,19 @@ def train_model(labelled: DataFrame, output: str, recipe: recipes.Recipe = recip
 
 
 def publish(training: recipes.Training, output: str) -> PublishedModel:
-    """Log the test quality, and store ``model``, ``importances``, ``test_predictions`` and ``roc_curve``."""
+    """Log the test quality, and store the ``model``, its ``test_predictions`` and their ``roc_curve``.
+
+    The model's ``importances`` are stored too, and once more as a text ``report`` for :func:`train_reduced_model`.
+    """
     spark, model = training.rows.sparkSession, training.model
     scores = importance_table(spark, {model.name: model.trees}, model.preparation.input_names)
+    report = importances.format_reports(scores.withColumn("file_name", F.lit(CURRENT_REPORT)))
     scored = store(predictions(model.score(held_out_part(training.rows)), model.name), f"{output}/test_predictions")
     run_together(
         spark,
         lambda: save_model(spark, model, f"{output}/model"),
         lambda: store(scores, f"{output}/importances"),
+        lambda: store(report, f"{output}/report"),
         lambda: store(evaluation.roc_curve(scored), f"{output}/roc_curve"),
         lambda: report_quality(scored),
     )
@@ -63,19 +68,20 @@ def publish(training: recipes.Training, output: str) -> PublishedModel:
 
 
 def train_reduced_model(
-    spark: SparkSession,
+    reports: DataFrame,
     data_dir: str,
     output: str,
     report_name: str = CURRENT_REPORT,
     recipe: recipes.Recipe = recipes.REDUCED,
 ) -> PublishedModel:
-    """Retrain on just the inputs that one of the ``importance_reports`` scores above zero."""
-    report = read_table(spark, data_dir, "importance_reports").where(F.col("file_name") == report_name)
+    """Retrain on just the inputs that one of the importance ``reports`` scores above zero."""
+    spark, report = reports.sparkSession, checkpoint(reports.where(F.col("file_name") == report_name))
     if report.isEmpty():
         raise MissingInputError(f"There is no importance report named {report_name}")
 
     def choose_inputs(available: list[str]) -> Sequence[str]:
-        wanted = importances.importance_scores(report).where(F.col("score") > 0).select("feature")
+        scores = importances.importance_scores(importances.report_lines(report))
+        wanted = scores.where(F.col("score") > 0).select("feature")
         lacking = wanted.where(~F.col("feature").isin(available)).orderBy("feature").take(_EXAMPLE_NAMES)
         if lacking:
             log.warning("The data lacks features that the report wants, such as %s", [name for (name,) in lacking])

@@ -21,7 +21,7 @@ def fitting_rows(rows: DataFrame, vector: Column, cells: int, *carried: str) ->
     does not depend on how the input happened to be divided.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, math.ceil(cells / MIN_CELLS)), math.ceil(cells / MAX_CELLS))
+    partitions = max(1, min(cores, math.ceil(cells / MIN_CELLS)), math.ceil(cells / MAX_CELLS))
     placed = rows.select("video_id", vector.alias("features"), *carried).repartition(partitions, "video_id")
     ordered = placed.sortWithinPartitions("video_id")
     return checkpoint(ordered.select(array_to_vector("features").alias("features"), *carried))

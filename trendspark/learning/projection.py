@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 
-from trendspark.functions.vectors import map_vectors
+from trendspark.functions.vectors import from_matrix, map_vectors, to_matrix
+from trendspark.session import ship_package
+
+# Relative to the largest variance; anything smaller is rounding noise.
+_NEGLIGIBLE_VARIANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -21,16 +26,16 @@ class Projection:
     axes: list[list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, vector: Column, components: int) -> Projection:
-        """The first ``components`` axes, or as many as the vectors have elements."""
-        vectors = rows.select(array_to_vector(vector).alias("vector"))
-        first_rows = vectors.take(2)
-        if len(first_rows) < 2:
-            # Nothing varies, so all axes are equally good.
-            mean = first_rows[0].vector.toArray().tolist() if first_rows else [0.0] * components
-            return cls(mean, np.eye(len(mean))[:components].tolist())
-        mean = vectors.agg(Summarizer.mean(vectors.vector)).first()[0].toArray()
-        axes = PCA(k=min(components, len(mean)), inputCol="vector").fit(vectors).pc.toArray().T
+    def fit(cls, rows: DataFrame, vector: Column, components: int | None = None) -> Projection:
+        """The first ``components`` axes, at most one per element; by default all along which the vectors vary."""
+        vectors = rows.select(vector.alias("vector"))
+        first = vectors.first()
+        if first is None:
+            return cls([0.0], [[1.0]])
+        mean, covariance = _mean_and_covariance(vectors, origin=np.array(first.vector))
+        variances, columns = np.linalg.eigh(covariance)
+        varying = np.count_nonzero(variances > _NEGLIGIBLE_VARIANCE * variances.max())
+        axes = columns.T[::-1][: components or max(varying, 1)]
         largest = axes[np.arange(len(axes)), abs(axes).argmax(axis=1)]
         return cls(mean.tolist(), (axes * np.sign(largest)[:, None]).tolist())
 
@@ -39,3 +44,26 @@ class Projection:
         mean, axes = np.array(self.mean), np.array(self.axes)
         # Unlike a BLAS product, einsum rounds a row the same way wherever it lies in the batch.
         return map_vectors(vector, len(mean), lambda matrix: np.einsum("rd,ad->ra", matrix - mean, axes))
+
+
+def _mean_and_covariance(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: each task sums the products of its own vectors, and a shuffle adds the sums up row by row.
+
+    MLlib's PCA reads the data three times and multiplies one vector at a time, which is far slower on embeddings.
+    Measuring from an ``origin`` inside the data avoids cancellation, and a leading 1 yields the count and the sums.
+    """
+    size = len(origin) + 1
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            shifted = np.insert(to_matrix(batch["vector"], len(origin)) - origin, 0, 1.0, axis=1)
+            total += shifted.T @ shifted
+        yield pa.record_batch({"row": np.arange(size), "sums": from_matrix(total, np.full(size, True))})
+
+    ship_package(vectors.sparkSession)
+    by_row = vectors.mapInArrow(products, "row bigint, sums array<double>").groupBy("row")
+    summed = dict(by_row.agg(Summarizer.sum(array_to_vector("sums"))).collect())
+    moments = np.array([summed[row].toArray() for row in range(size)]) / summed[0][0]
+    offset = moments[0, 1:]
+    return origin + offset, moments[1:, 1:] - np.outer(offset, offset)

@@ -16,6 +16,7 @@ from trendspark.learning.categories import Vocabulary
 from trendspark.learning.layout import fitting_rows
 from trendspark.learning.projection import Projection
 from trendspark.learning.splitting import SEED
+from trendspark.session import run_together
 
 STYLE_COUNT = 10
 MAP_COLUMNS = ("pca1", "pca2")
@@ -83,7 +84,8 @@ class ThumbnailStyles:
     @classmethod
     def fit(cls, rows: DataFrame) -> ThumbnailStyles:
         pictured, vector = rows.dropna(subset="image_emb"), F.col("image_emb")
-        return cls(Projection.fit(pictured, vector, len(MAP_COLUMNS)), Clusters.fit(pictured, vector))
+        fits = (lambda: Projection.fit(pictured, vector, len(MAP_COLUMNS)), lambda: Clusters.fit(pictured, vector))
+        return cls(*run_together(rows.sparkSession, *fits))
 
     @property
     def vocabulary(self) -> Vocabulary:

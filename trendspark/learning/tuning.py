@@ -63,7 +63,8 @@ def cross_validate(train: DataFrame, prepare: Preparer, grid: Sequence[BoostSett
     if min(counts.negatives, counts.positives) < folds:
         raise NotTrainableError(f"Each of {folds} folds needs both labels, but the rows hold {counts}")
     folded = with_folds(train, folds)
-    prepared = [prepared_for_fitting(folded.where(F.col("fold") != fold), prepare) for fold in range(folds)]
+    fitting_parts = (folded.where(F.col("fold") != fold) for fold in range(folds))
+    prepared = run_concurrently(spark, lambda part: prepared_for_fitting(part, prepare), fitting_parts)
     families: dict[tuple, list[BoostSettings]] = {}
     for settings in sorted(set(grid), key=lambda settings: -settings.max_depth):
         families.setdefault((settings.max_depth, settings.learning_rate), []).append(settings)

@@ -64,11 +64,12 @@ def rank_history(video_stats: DataFrame, videos: DataFrame, slice_rows: int | No
     rows = video_stats.select(*SAMPLE_COLUMNS)
     slices = _video_slices(rows, slice_rows)
     tagged = slices.tag(rows.where(F.col("video_id").isNotNull()))
+    numbered = slices.attach(slices.running_totals(tagged, {"history_number": F.lit(1)}), video_titles(videos))
     return (
-        slices.attach(slices.running_totals(tagged, {"history_number": F.lit(1)}), video_titles(videos))
+        # The window leaves the rows in this order, so Spark only sorts if the join has disturbed it.
+        numbered.sortWithinPartitions(*slices.columns, *slices.order)
         .unionByName(rows.where(F.col("video_id").isNull()), allowMissingColumns=True)
         .select("seq", "video_id", "title", "current_position", "updated_at", "history_number")
-        .sortWithinPartitions("video_id", "history_number")
     )
 
 

@@ -123,11 +123,12 @@ def exact_medians(rows: DataFrame, columns: Sequence[str], row_count: int) -> Da
     values = _values(rows, columns)
     around_middle = F.percentile_approx("value", [0.5 - 3 / accuracy, 0.5 + 3 / accuracy], accuracy)
     brackets = values.groupBy(_ELEMENT).agg(around_middle.alias("bracket"))
-    clamped = F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1))
+    clamped = F.when(F.isnotnull("value"), F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1)))
     # One bracket per feature: no larger than a single input row.
-    by_element = values.join(F.broadcast(brackets), _ELEMENT).groupBy(_ELEMENT)
-    medians = by_element.agg(
-        F.count("value").alias("value_count"), F.median(F.when(F.isnotnull("value"), clamped)).alias("median")
+    counts = values.join(F.broadcast(brackets), _ELEMENT).groupBy(*_ELEMENT, clamped.alias("value")).count()
+    medians = counts.groupBy(_ELEMENT).agg(
+        F.sum(F.when(F.isnotnull("value"), F.col("count")).otherwise(0)).alias("value_count"),
+        F.percentile("value", 0.5, F.col("count")).alias("median"),
     )
     return _named(medians, rows, columns).drop(*_ELEMENT)
 

@@ -55,7 +55,7 @@ class Slices:
         if total <= slice_rows:
             return whole
         stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        sample = rows.select(whole._place(rows).alias("place")).sample(stride / slice_rows, seed=0)
+        sample = rows.sample(stride / slice_rows, seed=0).select(whole._place(rows).alias("place"))
         number = F.row_number().over(Window.partitionBy("place.key").orderBy("place"))
         numbered = sample.where(F.col("place.key").isNotNull()).withColumn("number", number)
         cuts = numbered.where(F.col("number") % stride == 0).collect()

@@ -16,7 +16,7 @@ from trendspark.sources.tables import read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return importances.importance_scores(read_table(spark, data_dir, "importance_reports"))
+    return importances.importance_scores(importances.report_lines(read_table(spark, data_dir, "importance_reports")))
 
 
 def importance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +25,11 @@ def importance_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_importance_scores(reports, scratch_path(spark, "importance_scores"))
 
 
+def importance_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report that has scores, rewritten as clean text: every feature once, the most important first."""
+    return importances.format_reports(_scores(spark, data_dir))
+
+
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 features with the largest absolute score in each report."""
     return importances.top_features(_scores(spark, data_dir))

@@ -72,6 +72,11 @@ def thumbnail_trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_thumbnail_study(spark, data_dir, scratch_path(spark, "thumbnail_study"))
 
 
+def learnt_style_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the videos of each newly learnt thumbnail style moved on average, and how all did."""
+    return reports.cluster_trend_report(thumbnail_trend_table(spark, data_dir))
+
+
 def cluster_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the videos of each of the deployed model's thumbnail styles moved on average, and how all did."""
     clusters = deployed_model(spark, data_dir).styles.clusters

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ class Commit:
     version: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     schema: dict = field(default_factory=dict)
-    key: str | None = None
+    key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
@@ -81,13 +81,14 @@ class StoredTable:
     """A Parquet table that can be replaced or appended to, or, given a ``key``, upserted.
 
     Appends and upserts write only their own rows. With a key, the rows of the newest write that mentions a
-    key value replace all older rows with that value, so the key may identify one row or a group of rows.
+    key value replace all older rows with that value, so the key may identify one row or a group of rows. A filter
+    on a key column also narrows the search for replaced rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = ()):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._key = key
+        self._key = [key] if isinstance(key, str) else list(key)
 
     def latest(self) -> Commit:
         return self._folder.latest()
@@ -129,7 +130,7 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: dict | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the older rows of the keys in ``deleted``."""
-        if self._key is None:
+        if not self._key:
             raise ValueError("An upsert needs a table with a key")
         self._extend(rows, deleted, notes)
 
@@ -161,10 +162,10 @@ class StoredTable:
     def _current(self, commit: Commit, parts: list[str]) -> DataFrame:
         """The rows of ``parts`` without those whose key a later part mentions."""
         rows = self._scan(commit, parts)
-        if commit.key is None or len(parts) == 1:
+        if not commit.key or len(parts) == 1:
             return rows
-        by_key = self._scan(commit, parts[1:]).groupBy(F.col(commit.key).alias("_key"))
-        overridden = (F.col(commit.key) == F.col("_key")) & (F.col(_VERSION) < F.col("_newest"))
+        by_key = self._scan(commit, parts[1:]).groupBy([F.col(name).alias(f"_{name}") for name in commit.key])
+        overridden = [*(F.col(name) == F.col(f"_{name}") for name in commit.key), F.col(_VERSION) < F.col("_newest")]
         return rows.join(by_key.agg(F.max(_VERSION).alias("_newest")), overridden, "anti")
 
     def _scan(self, commit: Commit, parts: Iterable[str]) -> DataFrame:
