@@ -1,4 +1,9 @@
+import sys
+from types import SimpleNamespace
+from unittest.mock import MagicMock
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -47,6 +52,22 @@ def test_damaged_files_are_unreadable():
     assert intact is not None
 
 
+def test_jpeg_is_left_to_pillow_and_is_unreadable_without_it(monkeypatch):
+    # Only the start of a JPEG, with a made-up decoder.
+    jpeg, picture = b"\xff\xd8\xff\xe0", MagicMock(width=2, height=1)
+    picture.__enter__.return_value = picture
+    picture.convert.return_value = noise(1, 2, 3)
+    image = SimpleNamespace(open=MagicMock(side_effect=[picture, OSError]), DecompressionBombError=MemoryError)
+    monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=image))
+    readable, damaged = decoded(jpeg, jpeg)
+    np.testing.assert_array_equal(readable, noise(1, 2, 3))
+    assert damaged is None
+
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    with pytest.warns(UserWarning, match="Pillow"):
+        assert decoded(jpeg) == [None]
+
+
 def test_batches_are_bounded_and_keep_their_order(monkeypatch):
     monkeypatch.setattr(pixels, "BATCH_BYTES", 100)
     pictures = [noise(4, 4, 3, seed=seed) for seed in range(5)]

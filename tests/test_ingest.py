@@ -114,7 +114,8 @@ def test_a_restarted_download_fetches_only_what_is_not_saved(spark, tmp_path, ou
         ("f", "skipped", None),
     ]
     host_is_back.touch()
-    second = download_thumbnails(videos, fetcher, output)
+    second = download_thumbnails(videos, fetcher, output, folder=str(tmp_path / "files"))
+    assert [(file.name, file.read_bytes()) for file in tmp_path.glob("files/*/*")] == [("d.jpg", b"down")]
     assert second.count() == len(urls)
     assert tuples(saved_thumbnails(second)) == [("a.jpg", b"shared"), ("b.jpg", b"shared"), ("d.jpg", b"down")]
     assert sorted(requested.read_text().split()) == ["down", "down", "gone", "gone", "shared", "slow", "slow"]

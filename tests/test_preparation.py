@@ -36,7 +36,7 @@ def features_of(preparation, rows):
     return np.array([row["features"] for row in records(preparation.apply(rows))])
 
 
-@pytest.mark.parametrize(("negatives", "positives", "digits"), [(3, 2, 3), (0, 8, 3), (20_003, 1_012, 1)])
+@pytest.mark.parametrize(("negatives", "positives", "digits"), [(3, 2, 2), (0, 8, 2), (20_003, 1_012, 1)])
 def test_split_takes_an_exact_fifth_of_each_label(spark, monkeypatch, negatives, positives, digits):
     monkeypatch.setattr(splitting, "_BUCKET_DIGITS", digits)
     expected = first_fifth(range(positives)) | first_fifth(range(positives, positives + negatives))

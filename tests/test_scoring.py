@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
-from tests.building import stored_records
+from tests.building import records, stored_records
 from tests.comparing import assert_same_rows
 from trendspark.encoders.base import Encoders
 from trendspark.encoders.pretrained import PretrainedImageEncoder, PretrainedTitleEncoder
@@ -43,6 +43,12 @@ def test_replies(spark, data_dir, requests, model):
     assert_same_rows(plans.score_requests(spark, data_dir), brute_force.replies(requests, model))
 
 
+def test_rows_without_any_input_get_the_stored_defaults(spark, data_dir, model):
+    (row,) = records(plans.deployed_model(spark, data_dir).prepare(spark.range(1)))
+    defaults = [((entry["default_value"] or 0) - entry["mean"]) / entry["deviation"] for entry in model["features"]]
+    assert row == {"id": 0, "features": defaults + [0] * 9}
+
+
 def test_the_deployed_model_survives_saving(spark, data_dir, output):
     deployed = plans.deployed_model(spark, data_dir)
     save_model(spark, deployed, output)

@@ -48,9 +48,7 @@ def download_thumbnails(
     spark: SparkSession, data: str, output: str, responses: str = "", waves: int = 1, folder: str = ""
 ) -> None:
     """Fetch the thumbnails over HTTP, or from recorded responses; with --folder, also write them as files."""
-    downloads = ingest.download_thumbnails(read_table(spark, data, "videos"), _fetcher(spark, responses), output, waves)
-    if folder:
-        folders.write_files(ingest.saved_thumbnails(downloads), folder)
+    ingest.download_thumbnails(read_table(spark, data, "videos"), _fetcher(spark, responses), output, waves, folder)
 
 
 @command
@@ -141,10 +139,17 @@ def label(spark: SparkSession, table: str, changes: str, output: str, threshold:
 
 @command
 def build_dataset(
-    spark: SparkSession, data: str, as_of: datetime, output: str, responses: str = "", encoders: str = ""
+    spark: SparkSession,
+    data: str,
+    as_of: datetime,
+    output: str,
+    responses: str = "",
+    encoders: str = "",
+    waves: int = 1,
 ) -> None:
     """Run or resume all stages from the source tables to the labelled dataset."""
-    datasets.build_dataset(spark, data, output, _fetcher(spark, responses), as_of, _encoders(spark, encoders))
+    fetcher = _fetcher(spark, responses)
+    datasets.build_dataset(spark, data, output, fetcher, as_of, _encoders(spark, encoders), download_waves=waves)
 
 
 @command

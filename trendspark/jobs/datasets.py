@@ -6,12 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.functions.ratings import TOP_RANK, label_name
-from trendspark.jobs.ingest import saved_thumbnails
+from trendspark.jobs.ingest import download_thumbnails, saved_thumbnails
 from trendspark.operators import channels, dataset, trends
 from trendspark.operators.history import position_changes
 from trendspark.operators.profiling import null_counts
@@ -19,7 +20,7 @@ from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
 from trendspark.schemas import CHANNEL_COUNTERS, CHANNEL_TABLES, CHART_TABLES, TABLES, VIDEO_TABLES, require_columns
 from trendspark.session import checkpoint, run_concurrently, run_together
-from trendspark.sources.downloads import Fetcher, fetch_thumbnails
+from trendspark.sources.downloads import Fetcher
 from trendspark.sources.stored import StoredTable, store
 from trendspark.sources.tables import read_table, read_tables
 
@@ -89,6 +90,7 @@ def build_dataset(
     as_of: datetime,
     encoders: Encoders = SIMPLE_ENCODERS,
     threshold: int = TOP_RANK,
+    download_waves: int = 1,
 ) -> DataFrame:
     """Run every stage from the four source tables to the labelled dataset, each into a subfolder of ``output``.
 
@@ -101,30 +103,24 @@ def build_dataset(
         require_columns(source.columns, TABLES[name], name)
     videos, video_stats, *channel_tables = sources
 
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(name: str, publish: Callable[[str], DataFrame]) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
-        reused = table.exists()
-        if not reused:
-            table.replace(build())
-        rows = table.read()
+        reused = table.exists() and not table.latest().notes.get("waves_left")
+        rows = table.read() if reused else publish(f"{output}/{name}")
         log.info("Stage %s: %d rows%s", name, rows.count(), " (reused)" if reused else "")
         return rows
 
-    def encode_thumbnails() -> DataFrame:
-        return visual_features(trends.trend_metrics(changes), videos, saved_thumbnails(downloads), encoders.image)
-
-    def merge_and_label() -> DataFrame:
-        features = dataset.VideoFeatures(visual, title_vectors, videos, described)
-        table = dataset.feature_table(visual.select("video_id", *trends.ENDPOINTS), features)
-        return dataset.labelled_dataset(table, changes, threshold)
-
     independent = {
-        "thumbnails": lambda: fetch_thumbnails(videos, fetcher),
-        "position_changes": lambda: position_changes(video_stats, videos),
-        "title_vectors": lambda: title_features(videos, encoders.title),
-        "channel_features": lambda: channels.channel_features(*channel_tables, as_of),
+        "thumbnails": lambda path: download_thumbnails(videos, fetcher, path, download_waves),
+        "position_changes": lambda path: store(position_changes(video_stats, videos), path),
+        "title_vectors": lambda path: store(title_features(videos, encoders.title), path),
+        "channel_features": lambda path: store(channels.channel_features(*channel_tables, as_of), path),
     }
     finished = run_concurrently(spark, lambda name: stage(name, independent[name]), independent)
     downloads, changes, title_vectors, described = finished
-    visual = stage("image_vectors", encode_thumbnails)
-    return stage("labelled_dataset", merge_and_label)
+
+    encoded = visual_features(trends.trend_metrics(changes), videos, saved_thumbnails(downloads), encoders.image)
+    visual = stage("image_vectors", partial(store, encoded))
+    features = dataset.VideoFeatures(visual, title_vectors, videos, described)
+    merged = dataset.feature_table(visual.select("video_id", *trends.ENDPOINTS), features)
+    return stage("labelled_dataset", partial(write_labelled_dataset, merged, changes, threshold))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import MissingInputError
@@ -45,12 +45,9 @@ def report_thumbnail_gaps(video_stats: DataFrame, files: DataFrame) -> DataFrame
     """Log how many ids are missing a file or are orphans, with examples, and return them all."""
     gaps = checkpoint(reconcile_thumbnails(video_stats, files))
     counts = dict(gaps.groupBy("problem").count().collect())
-    number = F.row_number().over(Window.partitionBy("problem").orderBy("video_id"))
-    # Spark applies this limit in every task before the shuffle.
-    examples = gaps.withColumn("number", number).where(F.col("number") <= EXAMPLE_IDS).collect()
     for problem in ("missing", "orphan"):
-        ids = sorted(example.video_id for example in examples if example.problem == problem)
-        log.info("%d %s thumbnails, such as %s", counts.get(problem, 0), problem, ids)
+        examples = gaps.where(F.col("problem") == problem).orderBy("video_id").take(EXAMPLE_IDS)
+        log.info("%d %s thumbnails, such as %s", counts.get(problem, 0), problem, [gap.video_id for gap in examples])
     return gaps
 
 

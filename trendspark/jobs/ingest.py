@@ -12,6 +12,7 @@ from trendspark.operators.importances import importance_scores, report_lines
 from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES
 from trendspark.session import checkpoint_columns, run_concurrently
 from trendspark.sources.downloads import Fetcher, fetch_thumbnails
+from trendspark.sources.folders import write_files
 from trendspark.sources.sqlite import read_sqlite
 from trendspark.sources.stored import StoredTable, store
 from trendspark.sources.tables import table_path
@@ -32,18 +33,23 @@ def ingest_databases(
     return dict(zip(sources, stored))
 
 
-def download_thumbnails(videos: DataFrame, fetcher: Fetcher, output: str, waves: int = 1) -> DataFrame:
+def download_thumbnails(
+    videos: DataFrame, fetcher: Fetcher, output: str, waves: int = 1, folder: str | None = None
+) -> DataFrame:
     """Store each video's thumbnail under its file name, or why there is none, and return the stored table.
 
     A rerun tries only the videos that are not saved yet. The URLs are fetched in ``waves`` that are published one
-    by one, so a stop loses the requests of one wave at most.
+    by one, so a stop loses the requests of one wave at most. Given a ``folder``, each body also becomes a plain file.
     """
     table = StoredTable(videos.sparkSession, output, key="video_id")
     if table.exists():
         videos = videos.join(table.read().where(F.col("outcome") == "saved"), "video_id", "anti")
     wave_number = F.pmod(F.xxhash64("thumbnail_maxres"), F.lit(waves))
-    for wave in range(waves):
-        table.upsert(fetch_thumbnails(videos.where(wave_number == wave) if waves > 1 else videos, fetcher))
+    for waves_left in reversed(range(waves)):
+        fetched = fetch_thumbnails(videos.where(wave_number == waves_left) if waves > 1 else videos, fetcher)
+        if folder:
+            write_files(saved_thumbnails(fetched), folder)
+        table.upsert(fetched, notes={"waves_left": waves_left})
     downloads = table.read()
     log.info("Thumbnail downloads: %s", dict(sorted(downloads.groupBy("outcome").count().collect())))
     return downloads

@@ -50,8 +50,9 @@ class TrendModel:
     encoder_names: tuple[str, ...] = ()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, and the thumbnail's style columns if the model uses them."""
-        return self.preparation.apply(self.styles.assign(rows) if self.styles else rows)
+        """Add ``features``, and the style columns if the model uses them. Absent inputs take their defaults."""
+        styled = self.styles.assign(rows) if self.styles and "image_emb" in rows.columns else rows
+        return self.preparation.apply(styled)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of reaching the top 10, computed from the raw columns."""

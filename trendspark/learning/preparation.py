@@ -49,10 +49,16 @@ class Preparation:
 
     @property
     def input_names(self) -> list[str]:
-        """The name of each element of :meth:`features`."""
+        """The name of each element of the ``features`` vector."""
         return self.available_names if self.selected is None else list(self.selected)
 
-    def features(self, rows: DataFrame) -> Column:
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector. A column that ``rows`` lacks counts as null."""
+        absent = [vocabulary.column for vocabulary in self.vocabularies if vocabulary.column not in rows.columns]
+        padded = rows.withColumns(dict.fromkeys(absent, F.lit(None))) if absent else rows
+        return padded.withColumn("features", self._features(rows)).drop(*absent)
+
+    def _features(self, rows: DataFrame) -> Column:
         pieces = [self.scaling.scaled(rows)]
         pieces += [vocabulary.indicators.cast("array<double>") for vocabulary in self.vocabularies]
         if self.title_projection:
@@ -63,10 +69,6 @@ class Preparation:
             return F.concat(*pieces)
         return pick(F.concat(*pieces), [available.index(name) for name in self.input_names])
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the ``features`` vector."""
-        return rows.withColumn("features", self.features(rows))
-
 
 def impute(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill scalar columns from ``train`` and count the filled values in ``missing_count``.

@@ -17,8 +17,8 @@ from trendspark.errors import NotTrainableError
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
-# Hex digits of the hash that one pass resolves: 4,096 buckets.
-_BUCKET_DIGITS = 3
+# Hex digits of the hash that one pass resolves: 256 buckets.
+_BUCKET_DIGITS = 2
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def _find_cuts(places: DataFrame, shares: Sequence[Fraction]) -> list[_Cut]:
 
     Ranking a whole label would put half the table into one task. Instead, rows are counted per bucket of leading
     characters, and a bucket that a quota ends inside is counted again by the next characters. Nothing is sorted,
-    every pass returns a few thousand counts at most, and four passes resolve a trillion rows.
+    every pass returns a few hundred counts, and about five passes resolve a trillion rows.
     """
     digits, cuts = _BUCKET_DIGITS, []
     sizes = _bucket_sizes(places, digits)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -72,9 +73,9 @@ def cross_validate(train: DataFrame, prepare: Preparer, grid: Sequence[BoostSett
     def validate(task: tuple[list[BoostSettings], int]) -> DataFrame:
         family, fold = task
         preparation, training = prepared[fold]
-        held_out = folded.where(F.col("fold") == fold)
+        held_out = preparation.apply(folded.where(F.col("fold") == fold))
         trees = fit_boosted_trees(training, max(family))
-        staged = trees.staged_log_odds(preparation.features(held_out), [settings.trees for settings in family])
+        staged = trees.staged_log_odds(F.col("features"), [settings.trees for settings in family])
         names = F.lit([f"{settings} {fold}" for settings in family])
         return held_out.select("label", F.posexplode(staged).alias("at", "log_odds")).select(
             F.get(names, "at").alias("model_name"), "label", logistic(F.col("log_odds")).alias("probability")
@@ -104,8 +105,8 @@ class EarlyStop:
 def stop_early(train: DataFrame, prepare: Preparer, settings: BoostSettings, patience: int = PATIENCE) -> EarlyStop:
     """Boost on four fifths of ``train`` until the loss on the rest has not fallen for ``patience`` rounds.
 
-    MLlib can neither wait out a plateau nor resume a fit. A short fit is tried first, and the full one follows
-    only if the loss was still falling near its end.
+    MLlib can neither wait out a plateau nor resume a fit. Few rows are overfitted after few trees, so they get a
+    short fit first, and the full one follows only if the loss was still falling near its end.
     """
     parts = with_split(train)
     validation = held_out_part(parts)
@@ -113,7 +114,8 @@ def stop_early(train: DataFrame, prepare: Preparer, settings: BoostSettings, pat
     preparation, training = prepared_for_fitting(train_part(parts), prepare)
     if not validation_videos:
         raise NotTrainableError("There are too few videos to hold any back for early stopping")
-    for budget in sorted({min(3 * patience, settings.trees), settings.trees}):
+    short_fit = min(2 * patience + math.isqrt(training.counts.total), settings.trees)
+    for budget in sorted({short_fit, settings.trees}):
         trees = fit_boosted_trees(training, replace(settings, trees=budget))
         losses = _log_losses(trees, preparation.apply(validation))
         best = best_round(losses, patience)

@@ -10,14 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from trendspark.functions.literals import constant
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import few_input_files
 
 SLICE = "_slice"
 # Smaller slices cost more to stitch together than to sort in one piece.
@@ -144,9 +143,6 @@ def spread(rows: DataFrame) -> DataFrame:
     Spark sizes scan tasks for cheap work, and would give a small file of thousands of pictures to a single core.
     Larger inputs have enough tasks already and are not shuffled.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return rows
-    tasks = min(cores, sum(Location(spark, unquote(uri)).size() for uri in files) // MIN_BYTES_PER_COSTLY_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, sum(file.size() for file in few_input_files(rows, cores)) // MIN_BYTES_PER_COSTLY_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows

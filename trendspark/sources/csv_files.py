@@ -11,14 +11,12 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import MissingInputError
-from trendspark.functions.literals import constant_rows
 from trendspark.functions.vectors import element_name, width_among
 from trendspark.schemas import Schema, ddl, require_columns
 from trendspark.session import ship_package
@@ -29,7 +27,6 @@ log = logging.getLogger(__name__)
 
 # Quoted line breaks make a file unsplittable, so files are kept small enough for one task.
 ROWS_PER_FILE = 2_000_000
-FILES_PER_HEADER_TASK = 200
 
 _DIALECT = {
     "header": True,
@@ -91,39 +88,48 @@ class _Layout(NamedTuple):
     header: tuple[str, ...]
     line_end: str
 
+    @classmethod
+    def of(cls, first_line: str) -> _Layout:
+        names = first_line.rstrip("\r\n")
+        return cls(tuple(next(csv.reader([names]))), first_line[len(names) :] or "\n")
 
-def _read_files(spark: SparkSession, layout: _Layout, files: list[str], schema: Schema) -> DataFrame:
-    require_columns(layout.header, schema, f"The header of {files[0]}")
+
+def _read_files(spark: SparkSession, layout: _Layout, paths: list[str], schema: Schema) -> DataFrame:
+    require_columns(layout.header, schema, f"The header of {paths[0]}")
     names = (name if name in schema else f"_ignored{at}" for at, name in enumerate(layout.header))
     reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in names}))
     # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
-    reader = reader.options(**_DIALECT, **_READING, lineSep=layout.line_end)
-    return reader.csv([_GLOB_CHARACTER.sub(r"\\\g<0>", uri) for uri in files])
+    return reader.options(**_DIALECT, **_READING, lineSep=layout.line_end).csv(_literally(paths))
+
+
+def _literally(paths: list[str]) -> list[str]:
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
 
 
 def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """The files at ``path``, grouped by their first line. Spark itself matches CSV columns by position."""
+    """What to read for each kind of first line at ``path``. Spark itself matches CSV columns by position."""
     if not Location(spark, path).exists():
         raise MissingInputError(f"Input {path} does not exist")
-    listed = spark.read.text(VersionedFolder(spark, path).live_folders() or path).inputFiles()
-    files = constant_rows(spark, [{"uri": unquote(uri)} for uri in listed], "uri string")
-    if len(listed) > FILES_PER_HEADER_TASK:
-        files = files.repartition(len(listed) // FILES_PER_HEADER_TASK + 1)
+    roots = VersionedFolder(spark, path).live_folders() or [path]
+    files = spark.read.format("binaryFile").load(_literally(roots)).select("path")
     ship_package(spark)
+    headed = files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_first_lines, "path string, line string")
+    lines = [line for (line,) in headed.select("line").distinct().collect()]
+    if not lines:
+        raise MissingInputError(f"Input {path} holds no CSV file")
+    if len(lines) == 1:
+        return {_Layout.of(lines[0]): roots}
     layouts = defaultdict(list)
-    for line, uris in files.mapInArrow(_first_lines, "line string, files array<string>").collect():
-        if names := line.rstrip("\r\n"):
-            layouts[_Layout(tuple(next(csv.reader([names]))), line[len(names) :] or "\n")] += uris
-    if not layouts:
-        raise MissingInputError(f"Input {path} holds no CSV file with a header")
+    for file, line in headed.collect():
+        layouts[_Layout.of(line)].append(file)
     return layouts
 
 
 def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files_by_line = defaultdict(list)
-    for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+    def first_line(uri: str) -> str:
         files, path = task_filesystem(uri)
         with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
-            files_by_line[lines.readline()].append(uri)
-    if files_by_line:
-        yield pa.record_batch({"line": list(files_by_line), "files": list(files_by_line.values())})
+            return lines.readline()
+
+    for batch in batches:
+        yield batch.append_column("line", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))

@@ -90,22 +90,26 @@ def fetch_thumbnails(videos: DataFrame, fetcher: Fetcher) -> DataFrame:
     require_columns(videos.columns, ["video_id", "thumbnail_maxres"], "videos")
     url = F.when(~text.is_blank("thumbnail_maxres"), F.col("thumbnail_maxres"))
     wanted = videos.select("video_id", url.alias("url"))
-    answered = wanted.join(fetcher(wanted.select("url").dropna().distinct()), "url", "left")
     outcome = (
-        F.when(F.isnull("url"), "skipped")
-        .when(F.col("timed_out"), "timeout")
-        .when(F.isnull("status_code"), "no_connection")
-        .when(F.col("status_code") != HTTPStatus.OK.value, "http_error")
-        .otherwise("saved")
+        F.when(F.col("timed_out"), "timeout")
+        .when(F.col("status_code") == HTTPStatus.OK.value, "saved")
+        .when(F.isnotnull("status_code"), "http_error")
     )
-    saved = F.col("outcome") == "saved"
-    body = F.when(saved, F.coalesce("content", F.lit(b"")))
-    return answered.withColumn("outcome", outcome).select(
-        "video_id",
-        "outcome",
-        F.when(~F.col("timed_out"), F.col("status_code")).alias("status_code"),
-        F.when(saved, thumbnail_name("video_id")).alias("file_name"),
+    body = F.when(outcome == "saved", F.coalesce("content", F.lit(b"")))
+    answers = fetcher(wanted.select("url").dropna().distinct()).select(
+        "url",
+        outcome.alias("outcome"),
+        F.when(outcome != "timeout", F.col("status_code")).alias("status_code"),
         F.length(body).cast("bigint").alias("byte_count"),
         F.md5(body).alias("content_md5"),
         body.alias("content"),
     )
+    return wanted.join(answers, "url", "left").select(
+        "video_id",
+        F.coalesce("outcome", F.when(F.isnull("url"), "skipped").otherwise("no_connection")).alias("outcome"),
+        "status_code",
+        F.when(F.col("outcome") == "saved", thumbnail_name("video_id")).alias("file_name"),
+        "byte_count",
+        "content_md5",
+        "content",
+    )

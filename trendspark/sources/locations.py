@@ -5,10 +5,10 @@ from __future__ import annotations
 import copy
 import re
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -61,6 +61,13 @@ class Location:
         return not self.exists() and self._files.rename(draft._path, self._path)
 
 
+def few_input_files(rows: DataFrame, limit: int) -> list[Location]:
+    """The files behind ``rows`` if there are fewer than ``limit``, else none. A long list never leaves the JVM."""
+    uris = rows._jdf.inputFiles()
+    count = len(uris)
+    return [Location(rows.sparkSession, unquote(uris[index])) for index in range(count if count < limit else 0)]
+
+
 def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a :attr:`Location.uri`, for Python tasks, which have no JVM."""
     parts = _URI.fullmatch(uri)
