@@ -7,7 +7,7 @@ from tests.comparing import assert_same_rows, sql_table
 from trendspark.encoders.base import Encoders
 from trendspark.errors import MissingColumnError, MissingInputError
 from trendspark.jobs import datasets as jobs
-from trendspark.operators import dataset
+from trendspark.operators import audits, dataset
 from trendspark.operators.history import position_changes
 from trendspark.plans import channels_sql, datasets_sql, history_sql, thumbnails_sql, titles_sql
 from trendspark.plans.channels import AS_OF
@@ -106,4 +106,4 @@ def test_a_labelled_dataset_reduces_to_one_labelled_row_per_video(spark):
 @pytest.mark.parametrize(("positives", "verdict"), [(0, (False, False)), (1, (True, False)), (2, (True, True))])
 def test_a_label_needs_more_than_five_percent_to_stratify(spark, positives, verdict):
     rows = spark.range(20).selectExpr("string(id) AS video_id", f"int(id < {positives}) AS label")
-    assert {row[-2:] for row in tuples(dataset.label_distribution(rows, "label"))} == {verdict}
+    assert {row[-2:] for row in tuples(audits.label_distribution(rows, "label"))} == {verdict}

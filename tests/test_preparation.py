@@ -13,7 +13,7 @@ from trendspark.learning import categories, splitting
 from trendspark.learning.preparation import Preparation, impute
 from trendspark.learning.projection import Projection
 from trendspark.learning.scaling import NumericFeature, Scaling
-from trendspark.operators import profiling
+from trendspark.operators import statistics
 from trendspark.plans import preparation as plans
 from trendspark.plans.preparation_sql import STANDARDIZED_FEATURES
 from trendspark.plans.titles import feature_medians_approx
@@ -69,7 +69,7 @@ def test_medians_stay_exact_far_beyond_the_accuracy_of_the_sketch(spark):
         "if(id % 3 = 0, 0.5, rand(2)) AS copies",
         "if(id % 5 = 0, double('NaN'), nullif(id % 1001, 7)) AS gaps",
     )
-    found = {row.feature: row.median for row in profiling.exact_medians(rows, rows.columns, 100_000).collect()}
+    found = {row.feature: row.median for row in statistics.exact_medians(rows, rows.columns, 100_000).collect()}
     assert found == rows.toPandas().median().to_dict()
 
 
@@ -97,7 +97,7 @@ TRAIN = [
 
 def test_defaults_are_the_interpolated_median_and_the_smallest_mode(spark):
     train = frame(spark, SCHEMA, TRAIN)
-    assert tuples(profiling.feature_defaults(train, COLUMNS)) == [
+    assert tuples(statistics.feature_defaults(train, COLUMNS)) == [
         ("empty", "numeric", None, None, 5),
         ("flat", "numeric", 0.1, None, 0),
         ("n", "numeric", 2.5, None, 1),

@@ -8,7 +8,7 @@ from tests.comparing import assert_same_rows
 from trendspark.encoders.base import Encoders
 from trendspark.encoders.pretrained import PretrainedImageEncoder, PretrainedTitleEncoder
 from trendspark.errors import ModelStoreError
-from trendspark.learning.model import load_model, save_model
+from trendspark.learning.model_store import load_model, save_model
 from trendspark.plans import scoring as plans
 
 

@@ -16,6 +16,8 @@ from trendspark.plans import (
     history_sql,
     importances,
     importances_sql,
+    incremental,
+    incremental_sql,
     preparation,
     preparation_sql,
     thumbnails,
@@ -61,6 +63,8 @@ SQL = {
     importances.top_features: importances_sql.TOP_FEATURES,
     importances.kept_features: importances_sql.KEPT_FEATURES,
     importances.modality_importance: importances_sql.MODALITY_IMPORTANCE,
+    incremental.position_changes_merge: incremental_sql.CHANGE_LOG_MERGE,
+    incremental.training_rows_upsert: incremental_sql.TRAINING_UPSERT,
     evaluation.model_scorecard: evaluation_sql.MODEL_SCORECARD,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,

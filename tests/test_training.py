@@ -20,7 +20,7 @@ from trendspark.jobs.datasets import read_training_rows
 from trendspark.jobs.scoring import score_requests
 from trendspark.learning import classifiers, recipes, tuning
 from trendspark.learning.classifiers import BoostSettings
-from trendspark.learning.model import load_model
+from trendspark.learning.model_store import load_model
 from trendspark.learning.trees import TreeEnsemble
 from trendspark.plans import importances_sql, preparation_sql
 from trendspark.plans import models as plans

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.functions.ratings import TOP_RANK, label_name
 from trendspark.jobs.ingest import download_thumbnails, saved_thumbnails
-from trendspark.operators import channels, dataset, trends
+from trendspark.operators import audits, channels, dataset, trends
 from trendspark.operators.history import position_changes
 from trendspark.operators.profiling import null_counts
 from trendspark.operators.thumbnails import visual_features
@@ -67,7 +67,7 @@ def write_feature_table(spark: SparkSession, data_dir: str, as_of: datetime, out
     table, counts = run_together(
         spark,
         lambda: store(dataset.feature_table(moved, features), output),
-        lambda: dataset.merge_counts(moved, features).first(),
+        lambda: audits.merge_counts(moved, features).first(),
     )
     log.info("Rows after each merge: %s", counts.asDict())
     log.info("Nulls per column: %s", table.agg(*null_counts(table)).first().asDict())

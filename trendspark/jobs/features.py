@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, ImageEncoder, TitleEncoder
-from trendspark.learning.model import save_pieces, style_pieces
+from trendspark.learning.model_store import save_pieces, style_pieces
 from trendspark.learning.styles import MAP_COLUMNS, ThumbnailStyles
 from trendspark.operators import thumbnails, trends
 from trendspark.operators.channels import channel_features

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendspark.functions import times
 from trendspark.operators import channels, dataset, trends
 from trendspark.operators.history import SAMPLE_COLUMNS, position_changes, samples
+from trendspark.operators.skew import look_up
 from trendspark.operators.versions import compare_versions
 from trendspark.schemas import VIDEO_TABLES
 from trendspark.session import checkpoint, checkpoint_columns
@@ -123,7 +124,7 @@ class TrainingTable:
 
         spans = self._spans.read()
         if covered:
-            recounted = videos.join(self._snapshots.read(since=covered["snapshots"]), "channel_id", "semi")
+            recounted = look_up(videos, self._snapshots.read(since=covered["snapshots"]), "channel_id", "semi")
             resampled = self._spans.read(since=covered["spans"])
             spans = spans.join(resampled.select("video_id").union(recounted.select("video_id")), "video_id", "semi")
         described = channels.describe_channels(channel_rows, self._snapshots.read())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
-from trendspark.learning.model import load_model
+from trendspark.learning.model_store import load_model
 from trendspark.sources.stored import store
 
 

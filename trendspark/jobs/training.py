@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.errors import MissingInputError, NotTrainableError
+from trendspark.functions.literals import constant_rows
 from trendspark.functions.ratings import LABEL
 from trendspark.jobs.datasets import read_moving_videos, read_training_rows
 from trendspark.jobs.experiments import importance_table, predictions, report_quality
 from trendspark.learning import recipes
-from trendspark.learning.model import save_model
+from trendspark.learning.model_store import save_model
 from trendspark.learning.splitting import held_out_part
 from trendspark.operators import channels, dataset, evaluation, importances
 from trendspark.operators.history import position_changes
@@ -31,6 +32,10 @@ log = logging.getLogger(__name__)
 
 CURRENT_REPORT = "current_all_feature_importances.txt"
 _EXAMPLE_NAMES = 10
+_SEARCH_FIELDS = (
+    "trees int, max_depth int, learning_rate double, validated_videos bigint, "
+    "fold_aucs array<double>, mean_auc double, is_best boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ def train_model(labelled: DataFrame, output: str, recipe: recipes.Recipe = recip
 
 
 def publish(training: recipes.Training, output: str) -> PublishedModel:
-    """Log the test quality, and store the ``model``, its ``test_predictions`` and their ``roc_curve``.
+    """Log the test quality, and store the ``model``, its ``search``, its ``test_predictions`` and their ``roc_curve``.
 
     The model's ``importances`` are stored too, and once more as a text ``report`` for :func:`train_reduced_model`.
     """
@@ -59,6 +64,7 @@ def publish(training: recipes.Training, output: str) -> PublishedModel:
     run_together(
         spark,
         lambda: save_model(spark, model, f"{output}/model"),
+        lambda: store(search_table(training), f"{output}/search"),
         lambda: store(scores, f"{output}/importances"),
         lambda: store(report, f"{output}/report"),
         lambda: store(evaluation.roc_curve(scored), f"{output}/roc_curve"),
@@ -67,6 +73,21 @@ def publish(training: recipes.Training, output: str) -> PublishedModel:
     return PublishedModel(training, f"{output}/model", scored.drop("model_name"))
 
 
+def search_table(training: recipes.Training) -> DataFrame:
+    """One row per setting that was cross-validated; none if there was no search or it failed."""
+    trials = [
+        {
+            **asdict(trial.settings),
+            "validated_videos": trial.validated_videos,
+            "fold_aucs": trial.fold_aucs,
+            "mean_auc": trial.mean_auc,
+            "is_best": trial.settings == training.settings,
+        }
+        for trial in training.trials
+    ]
+    return constant_rows(training.rows.sparkSession, trials, _SEARCH_FIELDS)
+
+
 def train_reduced_model(
     reports: DataFrame,
     data_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendspark.errors import NotTrainableError
 from trendspark.functions.literals import constant
-from trendspark.operators.profiling import category_counts
+from trendspark.operators.statistics import category_counts
 
 # Every entry widens every row by one element, so a column with more values is an id and not a category.
 MAX_ENTRIES = 100_000

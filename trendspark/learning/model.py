@@ -1,42 +1,20 @@
-"""A complete model, from raw columns to a probability, and its stored form: a table of one row."""
+"""A complete model, from raw columns to a probability."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.encoders.base import Encoders
-from trendspark.errors import MissingInputError, ModelStoreError
-from trendspark.functions.literals import constant_rows
+from trendspark.errors import ModelStoreError
 from trendspark.functions.ratings import percent_text, potential_band
 from trendspark.functions.vectors import width_among
-from trendspark.learning.categories import Vocabulary
 from trendspark.learning.preparation import Preparation
-from trendspark.learning.projection import Projection
-from trendspark.learning.scaling import FEATURES_TYPE, NumericFeature, Scaling
-from trendspark.learning.styles import MAP_COLUMNS, Clusters, ThumbnailStyles
-from trendspark.learning.trees import NODES_TYPE, Node, TreeEnsemble
+from trendspark.learning.styles import ThumbnailStyles
+from trendspark.learning.trees import TreeEnsemble
 from trendspark.operators.requests import encode_requests
-from trendspark.sources.stored import StoredTable
-from trendspark.sources.tables import open_table
-
-# The columns of a stored model. A model may do without those below ``nodes``.
-PIECES = {
-    "model_name": "string",
-    "pca_mean": "array<double>",
-    "pca_axes": "array<array<double>>",
-    "centres": "array<array<double>>",
-    "features": FEATURES_TYPE,
-    "nodes": NODES_TYPE,
-    "vocabularies": "array<struct<`column` string, entries array<string>, `default` string>>",
-    "title_projection": "struct<mean array<double>, axes array<array<double>>>",
-    "input_names": "array<string>",
-    "encoder_names": "array<string>",
-}
-_STYLE_PIECES = ("pca_mean", "pca_axes", "centres")
 
 
 @dataclass(frozen=True)
@@ -83,68 +61,3 @@ class TrendModel:
         if self.encoder_names not in ((), (encoders.title.name, encoders.image.name)):
             raise ModelStoreError(f"{self.name} was trained with the encoders {' and '.join(self.encoder_names)}")
         return self
-
-
-def style_pieces(projection: Projection | None = None, clusters: Clusters | None = None) -> dict:
-    """A thumbnail map and clusters under their column names in a stored model."""
-    pieces = {"pca_mean": projection.mean, "pca_axes": projection.axes} if projection else {}
-    return pieces | ({"centres": clusters.centres} if clusters else {})
-
-
-def save_pieces(spark: SparkSession, pieces: Mapping, path: str) -> None:
-    """Publish some or all of :data:`PIECES` in one commit."""
-    fields = ", ".join(f"{name} {data_type}" for name, data_type in PIECES.items() if name in pieces)
-    StoredTable(spark, path).replace(constant_rows(spark, [pieces], fields))
-
-
-def save_model(spark: SparkSession, model: TrendModel, path: str) -> None:
-    """Publish the trees with the fitted preparation, the feature order and the defaults."""
-    preparation, styles = model.preparation, model.styles
-    pieces = {
-        "model_name": model.name,
-        "features": list(map(asdict, preparation.scaling.features)),
-        "nodes": [node._asdict() for node in model.trees.nodes],
-        "vocabularies": list(map(asdict, preparation.vocabularies)),
-        "title_projection": asdict(preparation.title_projection) if preparation.title_projection else None,
-        "input_names": preparation.input_names,
-        "encoder_names": model.encoder_names,
-    }
-    save_pieces(spark, pieces | (style_pieces(styles.projection, styles.clusters) if styles else {}), path)
-
-
-def load_model(spark: SparkSession, path: str) -> TrendModel:
-    """Read a model from its location alone. Raises :class:`ModelStoreError` if anything is missing."""
-    try:
-        rows = open_table(spark, path).take(2)
-    except MissingInputError as error:
-        raise ModelStoreError(f"No model is stored at {path}") from error
-    if len(rows) != 1:
-        raise ModelStoreError(f"{path} must hold exactly one model")
-    pieces = {name: value for name, value in rows[0].asDict(recursive=True).items() if value is not None}
-    _require_pieces(pieces, ("model_name", "features", "nodes"), path)
-    scaling = Scaling(tuple(NumericFeature(**entry) for entry in pieces["features"]))
-
-    styles = None
-    if pieces.keys() & _STYLE_PIECES or set(MAP_COLUMNS) & set(scaling.names):
-        _require_pieces(pieces, _STYLE_PIECES, path)
-        if any(len(vector) != len(pieces["pca_mean"]) for vector in pieces["pca_axes"] + pieces["centres"]):
-            raise ModelStoreError(f"The thumbnail map and the centres at {path} differ in width")
-        styles = ThumbnailStyles(Projection(pieces["pca_mean"], pieces["pca_axes"]), Clusters(pieces["centres"]))
-
-    vocabularies = [Vocabulary(v["column"], tuple(v["entries"]), v["default"]) for v in pieces.get("vocabularies", [])]
-    preparation = Preparation(
-        scaling,
-        tuple(vocabularies or ([styles.vocabulary] if styles else [])),
-        Projection(**pieces["title_projection"]) if "title_projection" in pieces else None,
-        tuple(pieces["input_names"]) if "input_names" in pieces else None,
-    )
-    if lacking := sorted(set(preparation.input_names).difference(preparation.available_names)):
-        raise ModelStoreError(f"The model at {path} lacks the preparation of input {lacking[0]}")
-    trees = TreeEnsemble(tuple(Node(**node) for node in pieces["nodes"]), len(preparation.input_names))
-    encoder_names = tuple(pieces.get("encoder_names", ()))
-    return TrendModel(pieces["model_name"], preparation, trees.require_sound(), styles, encoder_names)
-
-
-def _require_pieces(pieces: Mapping, names: tuple[str, ...], path: str) -> None:
-    if missing := [name for name in names if pieces.get(name, []) == []]:
-        raise ModelStoreError(f"The model at {path} lacks {', '.join(missing)}")

@@ -12,7 +12,7 @@ from trendspark.functions.vectors import pick
 from trendspark.learning.categories import Vocabulary, fit_vocabularies
 from trendspark.learning.projection import Projection
 from trendspark.learning.scaling import Scaling, median_defaults
-from trendspark.operators.profiling import category_modes, feature_roles
+from trendspark.operators.statistics import category_modes, feature_roles
 
 
 @dataclass(frozen=True)

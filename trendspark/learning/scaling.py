@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.literals import constant
 from trendspark.functions.vectors import element_name, pick, split_element_name, width_among
-from trendspark.operators.profiling import exact_medians, feature_moments, is_vector
+from trendspark.operators.statistics import exact_medians, feature_moments, is_vector
 from trendspark.schemas import require_columns
 from trendspark.session import run_together
 

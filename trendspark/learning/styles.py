@@ -21,7 +21,8 @@ from trendspark.session import run_together
 STYLE_COUNT = 10
 MAP_COLUMNS = ("pca1", "pca2")
 MAX_ITERATIONS = 300
-_TOLERANCE = 1e-6
+# Fitting ends once no centre moves further than this.
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)

@@ -1,22 +1,12 @@
-"""Statistics of the columns of a table. A vector column counts as one feature per element."""
+"""Profiles of the columns of any table."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType
-
-from trendspark.functions.literals import constant, constant_rows
-
-# Quantile sketches misplace a value by at most one in this many ranks.
-SKETCH_ACCURACY = 2_000
-# Cluster numbers name a style; their order means nothing.
-CATEGORICAL_NUMBERS = ("thumbnail_cluster",)
-_ELEMENT = ["column_number", "element"]
 
 
 def null_counts(rows: DataFrame) -> list[Column]:
@@ -53,113 +43,3 @@ def _column_profile(rows: DataFrame) -> DataFrame:
         )
 
     return rows.agg(F.array(*(figures(*column) for column in rows.dtypes)).alias("all")).select(F.inline("all"))
-
-
-def feature_roles(rows: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Which of ``columns`` are numeric and which categorical, by their type. Absent columns are skipped."""
-    numeric, categorical = [], []
-    for field in (rows.schema[name] for name in columns if name in rows.columns):
-        if field.name in CATEGORICAL_NUMBERS or isinstance(field.dataType, StringType):
-            categorical.append(field.name)
-        elif isinstance(field.dataType, NumericType | ArrayType):
-            numeric.append(field.name)
-    return numeric, categorical
-
-
-def is_vector(rows: DataFrame, column: str) -> bool:
-    return column in rows.columns and isinstance(rows.schema[column].dataType, ArrayType)
-
-
-def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per number, keyed by two small integers so that grouping is cheap. NaN counts as null."""
-    vectors = ((F.col(name) if is_vector(rows, name) else F.array(name)).cast("array<double>") for name in columns)
-    return (
-        rows.select(F.posexplode(F.array(*vectors)).alias("column_number", "vector"))
-        .select("column_number", F.posexplode("vector").alias("element", "value"))
-        .withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
-    )
-
-
-def _named(per_element: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    sources = [{"name": name, "vector": is_vector(rows, name)} for name in columns]
-    source = F.get(constant(sources, "array<struct<name string, vector boolean>>"), F.col("column_number"))
-    feature = F.concat_ws("_", source["name"], F.when(source["vector"], F.col("element").cast("string")))
-    return per_element.select(feature.alias("feature"), "*")
-
-
-def feature_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, population variance and extremes of the non-null values of each numeric feature."""
-    by_element = _values(rows, columns).groupBy(_ELEMENT)
-    moments = by_element.agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    return _named(moments, rows, columns)
-
-
-def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes and a sketched median of each numeric feature, from a single pass."""
-    by_element = _values(rows, columns).groupBy(_ELEMENT)
-    medians = by_element.agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median_estimate"),
-    )
-    return _named(medians, rows, columns).drop(*_ELEMENT)
-
-
-def exact_medians(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
-    """The exact median and the number of non-null values of each numeric feature, in two passes.
-
-    ``median`` alone gathers all of a feature's distinct values in one task. So a sketch first finds two values
-    that are certain to enclose the middle, and everything outside them is clamped to them. That leaves the
-    median unchanged and only a few times the square root of ``row_count`` distinct values.
-    """
-    accuracy = max(SKETCH_ACCURACY, math.isqrt(row_count))
-    values = _values(rows, columns)
-    around_middle = F.percentile_approx("value", [0.5 - 3 / accuracy, 0.5 + 3 / accuracy], accuracy)
-    brackets = values.groupBy(_ELEMENT).agg(around_middle.alias("bracket"))
-    clamped = F.when(F.isnotnull("value"), F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1)))
-    # One bracket per feature: no larger than a single input row.
-    counts = values.join(F.broadcast(brackets), _ELEMENT).groupBy(*_ELEMENT, clamped.alias("value")).count()
-    medians = counts.groupBy(_ELEMENT).agg(
-        F.sum(F.when(F.isnotnull("value"), F.col("count")).otherwise(0)).alias("value_count"),
-        F.percentile("value", 0.5, F.col("count")).alias("median"),
-    )
-    return _named(medians, rows, columns).drop(*_ELEMENT)
-
-
-def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each value, null included, occurs in each categorical feature."""
-    as_text = rows.select([F.col(name).cast("string") for name in columns])
-    return as_text.unpivot([], list(columns), "feature", "category").groupBy("feature", "category").count()
-
-
-def category_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each categorical feature's most frequent value, the smallest on a tie, and its non-null count."""
-    present = F.col("category").isNotNull()
-    commonest = F.min(F.when(present, F.struct((-F.col("count")).alias("rarity"), "category")))
-    by_feature = category_counts(rows, columns).groupBy("feature")
-    return by_feature.agg(
-        F.sum(F.when(present, F.col("count")).otherwise(0)).alias("value_count"),
-        commonest["category"].alias("mode"),
-    )
-
-
-def feature_defaults(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each feature's role, its default (median or most frequent value) and the rows in which it is null."""
-    numeric, categorical = feature_roles(rows, columns)
-    row_count = rows.count()
-    fields = "feature string, role string, numeric_default double, category_default string, value_count long"
-    defaults = constant_rows(rows.sparkSession, [], fields)
-    if numeric:
-        medians = exact_medians(rows, numeric, row_count).withColumnRenamed("median", "numeric_default")
-        defaults = defaults.unionByName(medians.withColumn("role", F.lit("numeric")), allowMissingColumns=True)
-    if categorical:
-        modes = category_modes(rows, categorical).withColumnRenamed("mode", "category_default")
-        defaults = defaults.unionByName(modes.withColumn("role", F.lit("categorical")), allowMissingColumns=True)
-    return defaults.withColumn("null_count", row_count - F.col("value_count")).drop("value_count")

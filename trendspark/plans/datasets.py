@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.ratings import LABEL, TOP_RANK
 from trendspark.jobs import datasets as jobs
-from trendspark.operators import dataset, profiling
+from trendspark.operators import audits, dataset, profiling
 from trendspark.operators.history import position_changes
 from trendspark.operators.trends import ENDPOINTS, PEAK_METRICS
 from trendspark.plans.channels import AS_OF
@@ -63,7 +63,7 @@ def dataset_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where videos are lost on the way from the chart to the feature table."""
     video_stats = read_table(spark, data_dir, "video_stats")
     features = jobs.read_video_features(spark, data_dir, AS_OF)
-    return dataset.dataset_funnel(video_stats, position_changes(video_stats), features)
+    return audits.dataset_funnel(video_stats, position_changes(video_stats), features)
 
 
 def null_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -81,4 +81,4 @@ def null_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of the labels in the labelled dataset, and whether it allows training and stratifying."""
     features = jobs.read_video_features(spark, data_dir, AS_OF)
-    return dataset.label_distribution(features.merge(jobs.read_moving_videos(spark, data_dir)), "label")
+    return audits.label_distribution(features.merge(jobs.read_moving_videos(spark, data_dir)), "label")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from trendspark.encoders.base import SIMPLE_ENCODERS
 from trendspark.jobs import scoring as jobs
 from trendspark.jobs.training import train_from_raw
-from trendspark.learning.model import TrendModel, load_model
+from trendspark.learning.model import TrendModel
+from trendspark.learning.model_store import load_model
 from trendspark.learning.recipes import SERVING, Recipe
 from trendspark.learning.styles import MAP_COLUMNS
 from trendspark.operators import requests

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.jobs.features import write_thumbnail_study, write_visual_features
 from trendspark.jobs.history import report_thumbnail_gaps
 from trendspark.jobs.ingest import download_thumbnails
-from trendspark.learning.model import save_pieces, style_pieces
+from trendspark.learning.model_store import save_pieces, style_pieces
 from trendspark.learning.projection import Projection
 from trendspark.learning.styles import MAP_COLUMNS, Clusters, with_map_position
 from trendspark.operators import reports, thumbnails, trends

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.jobs.features import write_title_features
-from trendspark.operators import profiling, titles
+from trendspark.operators import statistics, titles
 from trendspark.schemas import TABLES
 from trendspark.session import run_concurrently, scratch_path
 from trendspark.sources.csv_files import read_csv, write_csv
@@ -45,5 +45,5 @@ def wide_vector_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and approximate median of every vector element, from one pass."""
     title_vectors, image_vectors = read_tables(spark, data_dir, "title_vectors", "image_vectors")
-    of_titles = profiling.approximate_medians(title_vectors, ["title_emb"])
-    return of_titles.union(profiling.approximate_medians(image_vectors, ["image_emb"]))
+    of_titles = statistics.approximate_medians(title_vectors, ["title_emb"])
+    return of_titles.union(statistics.approximate_medians(image_vectors, ["image_emb"]))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders, ImageEncoder
 from trendspark.jobs.incremental import ChangeLog
-from trendspark.learning.model import load_model
+from trendspark.learning.model_store import load_model
 from trendspark.operators import channels, trends
 from trendspark.operators.thumbnails import thumbnail_vectors
 from trendspark.sources.stored import StoredTable
