@@ -6,17 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.literals import constant
+from trendspark.learning.ensembles import GBTClassifier, RandomForestClassifier
 from trendspark.learning.layout import fitting_rows
 from trendspark.learning.projection import Projection
 from trendspark.learning.splitting import SEED, ClassCounts

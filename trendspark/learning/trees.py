@@ -46,16 +46,17 @@ class TreeEnsemble:
         """The same model as nodes. PySpark shows the inside of a tree only through the saved form."""
         path = scratch_path(spark, "boosted-trees")
         model.write().session(spark).save(path)
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        split = ("split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild")
+        rows = saved.selectExpr("treeID", "id", *split, "prediction", "gain * impurityStats[0]").collect()
         weights, nodes = model.treeWeights, []
-        for tree, saved in spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect():
-            if saved.leftChild < 0:
+        for tree, node, slot, threshold, left, right, prediction, gain in rows:
+            if left < 0:
                 # MLlib's margin is half the log odds.
-                nodes.append(Node(tree, saved.id, leaf=2 * weights[tree] * saved.prediction))
+                nodes.append(Node(tree, node, leaf=2 * weights[tree] * prediction))
             else:
                 # MLlib also sends a value that equals the threshold to the left.
-                threshold = math.nextafter(saved.split.leftCategoriesOrThreshold[0], math.inf)
-                split = (saved.split.featureIndex, threshold, saved.leftChild, saved.rightChild)
-                nodes.append(Node(tree, saved.id, *split, gain=saved.gain * saved.impurityStats[0]))
+                nodes.append(Node(tree, node, slot, math.nextafter(threshold, math.inf), left, right, gain=gain))
         return cls(tuple(sorted(nodes)), model.numFeatures)
 
     @property

@@ -114,7 +114,7 @@ def stop_early(train: DataFrame, prepare: Preparer, settings: BoostSettings, pat
     preparation, training = prepared_for_fitting(train_part(parts), prepare)
     if not validation_videos:
         raise NotTrainableError("There are too few videos to hold any back for early stopping")
-    short_fit = min(2 * patience + math.isqrt(training.counts.total), settings.trees)
+    short_fit = min(3 * patience + math.isqrt(training.counts.total), settings.trees)
     for budget in sorted({short_fit, settings.trees}):
         trees = fit_boosted_trees(training, replace(settings, trees=budget))
         losses = _log_losses(trees, preparation.apply(validation))
