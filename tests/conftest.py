@@ -27,7 +27,8 @@ TEST_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", TEST_SETTINGS)
+    """Four cores, and a second attempt for a task that fails."""
+    session = build_session("local[4, 2]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -16,6 +16,11 @@ def test_commands_chain_into_a_labelled_dataset(spark, data_dir, output):
     assert run(f"label --table {output}/features --changes {output}/changes --output {output}/labelled") == 0
     assert_same_rows(open_table(spark, f"{output}/labelled"), sql_table(data_dir, LABELLED_DATASET))
 
+    assert run(f"export-csv --table {output}/labelled --output {output}/flat") == 0
+    assert run(f"import-dataset --csv {output}/flat --output {output}/imported") == 0
+    imported = open_table(spark, f"{output}/imported")
+    assert_same_rows(imported, open_table(spark, f"{output}/labelled").to(imported.schema))
+
 
 def test_a_table_comes_back_from_csv(spark, data_dir, output, capsys):
     assert run(f"export-csv --table {table_path(data_dir, 'title_vectors')} --output {output}/csv") == 0

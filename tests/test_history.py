@@ -1,3 +1,4 @@
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -81,6 +82,14 @@ def test_sliced_histories_agree_with_sql(spark, data_dir, operator, sql):
     assert_same_rows(sliced, sql_table(data_dir, sql))
 
 
+def test_rows_without_a_time_are_numbered_first_across_slices(spark):
+    times = [None if seq % 2 else at(1, seq % 7) for seq in range(60)]
+    chart = frame(spark, "video_stats", [(2**62 + seq, "hot", 1, time) for seq, time in enumerate(times)])
+    numbered = history.rank_history(chart, frame(spark, "videos", []), slice_rows=4).orderBy("history_number")
+    expected = sorted(range(60), key=lambda seq: (times[seq] or at(0), seq))
+    assert [(row["seq"] - 2**62, row["history_number"]) for row in records(numbered)] == list(zip(expected, count(1)))
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(MissingColumnError, match="updated_at"):
         history.position_changes(frame(spark, "video_stats", CHART).drop("updated_at"))

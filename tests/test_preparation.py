@@ -43,6 +43,12 @@ def test_split_takes_an_exact_fifth_of_each_label(spark, monkeypatch, negatives,
     assert held_out_ids(splitting.with_split(labelled(spark, negatives, positives))) == expected
 
 
+def test_a_repeated_video_stays_on_one_side_of_the_split(spark):
+    videos = labelled(spark, 7, 0)
+    sides = tuples(splitting.with_split(videos.union(videos)).groupBy("video_id", "split").count())
+    assert [copies for *_, copies in sides] == [2] * 7
+
+
 def test_a_pooled_split_ignores_the_label(spark):
     assert held_out_ids(splitting.with_split(labelled(spark, 97, 6), by_label=False)) == first_fifth(range(103))
 

@@ -3,12 +3,16 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.building import at
+from tests.building import at, frame
+from tests.comparing import assert_same_rows, sql_table
 from trendspark.operators import channels, dataset, evaluation, history, trends
 from trendspark.operators.skew import Slices
 from trendspark.plans import datasets
+from trendspark.plans.history_sql import POSITION_CHANGES
+from trendspark.sources.stored import store
 from trendspark.sources.tables import read_tables
 
 # Scaled down, so that a few hundred thousand rows behave like a large table.
@@ -79,6 +83,28 @@ def test_the_join_of_a_hot_channel_to_its_videos_is_split(spark, data_dir, capsy
         assert "skew=true" in plan_of(merged, capsys, run=True)
 
 
+def test_a_flood_of_tied_snapshots_is_split_and_kept_whole(spark, capsys):
+    counters = (f"id AS {name}" for name in ("seq", "view_count", "subscriber_count", "video_count"))
+    log = a_third_hot(spark, "channel_id").selectExpr("channel_id", "timestamp_seconds(id % 3) AS logged_at", *counters)
+    known = frame(spark, "channels", [("hot", None, None, None), ("unlogged", None, None, None)])
+    with large_tables(spark):
+        features = channels.channel_features(known, log, at(9))
+        totals = features.agg(F.count("*"), F.count("stats_seq"), F.max("stats_seq"))
+        assert "skew=true" in plan_of(totals, capsys, run=True)
+        assert totals.first() == (30_001, 30_000, 89_997)
+
+
+def test_failed_tasks_change_no_result(spark, data_dir, output):
+    def fail_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    changes = history.position_changes(*read_tables(spark, data_dir, "video_stats", "videos"), slice_rows=40)
+    stored = store(changes.mapInArrow(fail_on_first_attempt, changes.schema), output)
+    assert_same_rows(stored, sql_table(data_dir, POSITION_CHANGES))
+
+
 @pytest.mark.parametrize("query", [datasets.dataset_funnel, datasets.label_distribution])
 def test_counting_reads_no_vectors(spark, data_dir, capsys, query):
     assert "_emb" not in plan_of(query(spark, data_dir), capsys)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.building import records, stored_records
+from tests.building import frame, records, stored_records
 from tests.comparing import sql_table
 from trendspark.encoders.base import Encoders
 from trendspark.encoders.pretrained import PretrainedTitleEncoder
@@ -77,6 +77,15 @@ def test_the_linear_model_is_exact_with_fewer_videos_than_inputs(spark, data_dir
     np.testing.assert_allclose(found.probability, expected, rtol=1e-3)
 
 
+def test_the_linear_model_is_exact_on_nearly_collinear_inputs(spark):
+    draw = np.random.default_rng(0)
+    inputs = (draw.normal(size=(80, 40)) * np.logspace(0, -6, 40)) @ draw.normal(size=(40, 40))
+    labels = (inputs[:, 0] + draw.normal(size=80) > 0).astype(int)
+    rows = frame(spark, "video_id int, label int, features array<double>", zip(range(80), labels, inputs))
+    scored = classifiers.fit_logistic_regression(classifiers.TrainingSet.of(rows, 40)).score(rows).toPandas()
+    np.testing.assert_allclose(scored.probability, brute_force.logistic_probabilities(inputs, labels, inputs), 1e-3)
+
+
 def test_all_kinds_of_model_learn_from_the_components(labelled, videos, job_log):
     scored = records(experiments.compare_models(labelled, QUICK_LEARNERS))
     for name in classifiers.LEARNERS:

@@ -17,7 +17,7 @@ from trendspark.jobs import datasets, experiments, features, history, incrementa
 from trendspark.learning.recipes import RECIPES
 from trendspark.operators.reports import cluster_trend_report
 from trendspark.operators.trends import REQUIRED_CHANGE_COLUMNS
-from trendspark.schemas import CHANGE_LOG, TABLES
+from trendspark.schemas import CHANGE_LOG, LABELLED_CSV, TABLES
 from trendspark.session import build_session
 from trendspark.sources import csv_files, folders
 from trendspark.sources.downloads import Fetcher, http_fetcher, recorded_fetcher
@@ -69,6 +69,12 @@ def import_csv(spark: SparkSession, csv: str, table: Literal[*TABLES], data: str
     store(csv_files.read_csv(spark, csv, TABLES[table]), table_path(data, table))
 
 
+@command
+def import_dataset(spark: SparkSession, csv: str, output: str) -> None:
+    """Load the model inputs and labels of a flat CSV dataset, ready for training."""
+    store(csv_files.read_csv(spark, csv, LABELLED_CSV), output)
+
+
 @command
 def export_csv(spark: SparkSession, table: str, output: str) -> None:
     """Write a table as CSV, with one numbered column per vector element."""
@@ -154,13 +160,13 @@ def build_dataset(
 
 @command
 def merge_samples(spark: SparkSession, samples: str, output: str) -> None:
-    """Merge a delivery of chart rows into a stored change log."""
+    """Merge a delivery of chart rows into the change log at <output>/changes."""
     incremental.ChangeLog(spark, output).merge(open_table(spark, samples))
 
 
 @command
 def refresh_training_table(spark: SparkSession, samples: str, snapshots: str, data: str, output: str) -> None:
-    """Upsert a stored training table from deliveries of chart rows and channel snapshots."""
+    """Upsert the training table at <output>/rows from deliveries of chart rows and channel snapshots."""
     incremental.TrainingTable(spark, output).refresh(open_table(spark, samples), open_table(spark, snapshots), data)
 
 
@@ -207,7 +213,7 @@ def score(spark: SparkSession, requests: str, model: str, output: str, encoders:
 
 @command
 def stream_changes(spark: SparkSession, landing: str, output: str, every: str = "") -> None:
-    """Keep a change log current from arriving chart rows."""
+    """Keep the change log at <output>/changes current from arriving chart rows."""
     streams.start_change_log(read_arrivals(spark, "video_stats", landing), output, every).awaitTermination()
 
 

@@ -20,12 +20,11 @@ UNREADABLE_IMAGE = "unreadable_image"
 def title_vector(cleaned: Column | str, encoder: TitleEncoder) -> Column:
     """The vector of a cleaned title: all zeros for an empty title and null for null."""
 
-    def encode(titles: pa.Array) -> pa.Array:
-        texts = titles.drop_null().to_pylist()
-        vectors = np.zeros((len(texts), encoder.width))
-        worded = [index for index, title in enumerate(texts) if title]
-        vectors[worded] = _checked(encoder, [texts[index] for index in worded])
-        return from_matrix(vectors, titles.is_valid().to_numpy(zero_copy_only=False))
+    def encode(titles: list[str]) -> pa.Array:
+        vectors = np.zeros((len(titles), encoder.width))
+        worded = [index for index, title in enumerate(titles) if title]
+        vectors[worded] = _checked(encoder, [titles[index] for index in worded])
+        return from_matrix(vectors)
 
     return _evaluated_once(encode, "array<double>", cleaned)
 
@@ -33,9 +32,9 @@ def title_vector(cleaned: Column | str, encoder: TitleEncoder) -> Column:
 def image_vector(content: Column | str, encoder: ImageEncoder) -> Column:
     """The vector of a picture, or null if the bytes are not a complete, valid image."""
 
-    def encode(contents: pa.Array) -> pa.Array:
+    def encode(contents: list[bytes]) -> pa.Array:
         vectors = [pa.array([], pa.list_(pa.float64()))]
-        for pictures in decode_batches(contents.to_pylist()):
+        for pictures in decode_batches(contents):
             matrix = _checked(encoder, [picture for picture in pictures if picture is not None])
             vectors.append(from_matrix(matrix, np.array([picture is not None for picture in pictures])))
         return pa.concat_arrays(vectors)
@@ -44,10 +43,10 @@ def image_vector(content: Column | str, encoder: ImageEncoder) -> Column:
 
 
 def is_readable_image(content: Column | str) -> Column:
-    """Whether the bytes are a complete, valid image."""
+    """Whether the bytes are a complete, valid image; null for null."""
 
-    def check(contents: pa.Array) -> pa.Array:
-        batches = decode_batches(contents.to_pylist())
+    def check(contents: list[bytes]) -> pa.Array:
+        batches = decode_batches(contents)
         return pa.array([picture is not None for pictures in batches for picture in pictures], pa.bool_())
 
     return _evaluated_once(check, "boolean", content)
@@ -60,7 +59,13 @@ def _checked(encoder: TitleEncoder | ImageEncoder, inputs: Sequence) -> np.ndarr
     return vectors
 
 
-def _evaluated_once(function: Callable[[pa.Array], pa.Array], data_type: str, argument: Column | str) -> Column:
-    """Catalyst copies a deterministic function into every filter on its result; the flag prevents that."""
+def _evaluated_once(function: Callable[[list], pa.Array], data_type: str, argument: Column | str) -> Column:
+    """Call a costly function on the distinct non-null values of each batch; placeholder pictures repeat a lot."""
+
+    def encode_batch(values: pa.Array) -> pa.Array:
+        distinct = values.dictionary_encode()
+        return function(distinct.dictionary.to_pylist()).take(distinct.indices)
+
     ship_package(SparkSession.active())
-    return F.arrow_udf(function, data_type).asNondeterministic()(argument)
+    # Catalyst copies a deterministic function into every filter on its result; the flag prevents that.
+    return F.arrow_udf(encode_batch, data_type).asNondeterministic()(argument)

@@ -75,8 +75,9 @@ def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return values.astype(np.float64).reshape(len(present), width)
 
 
-def from_matrix(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
-    """An Arrow list array with the matrix's rows where ``present`` is true, and null elsewhere."""
+def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
+    """The matrix's rows as an Arrow list array, with a null put in wherever ``present`` is false."""
+    present = np.full(len(matrix), True) if present is None else present
     offsets = np.concatenate([[0], np.cumsum(present * matrix.shape[1])])
     values = pa.array(np.asarray(matrix, dtype=np.float64).ravel())
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=pa.array(~present))

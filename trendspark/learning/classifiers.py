@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.literals import constant
 from trendspark.learning.ensembles import GBTClassifier, RandomForestClassifier
 from trendspark.learning.layout import fitting_rows
-from trendspark.learning.projection import Projection
+from trendspark.learning.projection import Projection, principal_axes
 from trendspark.learning.splitting import SEED, ClassCounts
 from trendspark.learning.trees import TreeEnsemble, logistic
 
@@ -24,6 +25,8 @@ MAX_FOREST_DEPTH = 30
 MIN_FOREST_LEAF_SHARE = 1e-5
 # MLlib does not shrink the values of small leaves, so tiny ones would memorize single videos.
 MIN_BOOSTED_LEAF_ROWS = 10
+# Relative to the largest variance; anything smaller is rounding noise.
+_NEGLIGIBLE_VARIANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -91,11 +94,11 @@ def fit_logistic_regression(training: TrainingSet) -> LinearModel:
     The fit runs on the inputs' principal axes. Turning the axes changes neither the loss nor the penalty, but with
     uncorrelated inputs the solver needs about a seventh of the passes over the data.
     """
-    inputs = vector_to_array("features")
-    rotation = Projection.fit(training.rows, inputs)
-    turned = {"features": array_to_vector(rotation.components(inputs)), "weight": training.counts.balanced_weight}
     # MLlib averages the loss over the weights, which sum to the number of rows.
     penalty = 1 / training.counts.total
+    inputs = vector_to_array("features")
+    rotation = _solver_axes(training.rows, inputs, penalty)
+    turned = {"features": array_to_vector(rotation.components(inputs)), "weight": training.counts.balanced_weight}
     learner = LogisticRegression(
         regParam=penalty, standardization=False, maxIter=1000, tol=1e-11, weightCol="weight", family="binomial"
     )
@@ -104,6 +107,20 @@ def fit_logistic_regression(training: TrainingSet) -> LinearModel:
     return LinearModel(coefficients.tolist(), float(model.intercept - coefficients @ rotation.mean))
 
 
+def _solver_axes(rows: DataFrame, inputs: Column, penalty: float) -> Projection:
+    """The principal axes along which the inputs vary at all.
+
+    MLlib stretches every input to unit variance, which blows up the penalty on an axis that hardly varies. Such
+    axes are mixed evenly with each other, so that at least all of them are stretched alike.
+    """
+    mean, variances, axes = principal_axes(rows, inputs)
+    varying = variances >= _NEGLIGIBLE_VARIANCE * variances[0]
+    faint = varying & (variances < penalty)
+    mixing, _ = np.linalg.qr(np.random.default_rng(SEED).normal(size=(faint.sum(), faint.sum())))
+    axes[faint] = mixing @ axes[faint]
+    return Projection(mean.tolist(), axes[varying].tolist())
+
+
 def fit_random_forest(training: TrainingSet, trees: int = 100) -> Forest:
     """Fully grown trees on balanced weights."""
     learner = RandomForestClassifier(
@@ -114,7 +131,11 @@ def fit_random_forest(training: TrainingSet, trees: int = 100) -> Forest:
         seed=SEED,
         weightCol="weight",
     )
-    return Forest(learner.fit(training.rows.withColumn("weight", training.counts.balanced_weight)))
+    # All trees grow in the same pass, so even a small training set is work enough for every core.
+    rows, cores = training.rows, training.rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return Forest(learner.fit(rows.withColumn("weight", training.counts.balanced_weight)))
 
 
 def fit_boosted_trees(training: TrainingSet, settings: BoostSettings = BoostSettings()) -> TreeEnsemble:

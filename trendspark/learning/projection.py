@@ -12,11 +12,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 
 from trendspark.functions.vectors import from_matrix, map_vectors, to_matrix
+from trendspark.operators.skew import in_long_tasks
 from trendspark.session import ship_package
 
-# Relative to the largest variance; anything smaller is rounding noise.
-_NEGLIGIBLE_VARIANCE = 1e-10
-
 
 @dataclass(frozen=True)
 class Projection:
@@ -26,18 +24,10 @@ class Projection:
     axes: list[list[float]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, vector: Column, components: int | None = None) -> Projection:
-        """The first ``components`` axes, at most one per element; by default all along which the vectors vary."""
-        vectors = rows.select(vector.alias("vector"))
-        first = vectors.first()
-        if first is None:
-            return cls([0.0], [[1.0]])
-        mean, covariance = _mean_and_covariance(vectors, origin=np.array(first.vector))
-        variances, columns = np.linalg.eigh(covariance)
-        varying = np.count_nonzero(variances > _NEGLIGIBLE_VARIANCE * variances.max())
-        axes = columns.T[::-1][: components or max(varying, 1)]
-        largest = axes[np.arange(len(axes)), abs(axes).argmax(axis=1)]
-        return cls(mean.tolist(), (axes * np.sign(largest)[:, None]).tolist())
+    def fit(cls, rows: DataFrame, vector: Column, components: int) -> Projection:
+        """The first ``components`` axes, or as many as the vectors have elements."""
+        mean, _, axes = principal_axes(rows, vector)
+        return cls(mean.tolist(), axes[:components].tolist())
 
     def components(self, vector: Column) -> Column:
         """The centred vector's dot product with each axis."""
@@ -46,6 +36,19 @@ class Projection:
         return map_vectors(vector, len(mean), lambda matrix: np.einsum("rd,ad->ra", matrix - mean, axes))
 
 
+def principal_axes(rows: DataFrame, vector: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean, the variance along each axis from the largest down, and those axes as the rows of a matrix."""
+    vectors = rows.select(vector.alias("vector"))
+    first = vectors.first()
+    if first is None:
+        return np.zeros(1), np.zeros(1), np.eye(1)
+    mean, covariance = _mean_and_covariance(vectors, origin=np.array(first.vector))
+    variances, columns = np.linalg.eigh(covariance)
+    axes = columns.T[::-1]
+    largest_loadings = axes[np.arange(len(axes)), abs(axes).argmax(axis=1)]
+    return mean, variances[::-1], axes * np.sign(largest_loadings)[:, None]
+
+
 def _mean_and_covariance(vectors: DataFrame, origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One pass: each task sums the products of its own vectors, and a shuffle adds the sums up row by row.
 
@@ -59,10 +62,10 @@ def _mean_and_covariance(vectors: DataFrame, origin: np.ndarray) -> tuple[np.nda
         for batch in batches:
             shifted = np.insert(to_matrix(batch["vector"], len(origin)) - origin, 0, 1.0, axis=1)
             total += shifted.T @ shifted
-        yield pa.record_batch({"row": np.arange(size), "sums": from_matrix(total, np.full(size, True))})
+        yield pa.record_batch({"row": np.arange(size), "sums": from_matrix(total)})
 
     ship_package(vectors.sparkSession)
-    by_row = vectors.mapInArrow(products, "row bigint, sums array<double>").groupBy("row")
+    by_row = in_long_tasks(vectors).mapInArrow(products, "row bigint, sums array<double>").groupBy("row")
     summed = dict(by_row.agg(Summarizer.sum(array_to_vector("sums"))).collect())
     moments = np.array([summed[row].toArray() for row in range(size)]) / summed[0][0]
     offset = moments[0, 1:]

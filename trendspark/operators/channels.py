@@ -57,19 +57,16 @@ def current_snapshots(log: DataFrame) -> DataFrame:
     return _newest(snapshots(log))
 
 
-def latest_snapshots(log: DataFrame) -> DataFrame:
-    """All snapshots at their channel's latest time, so ties give several rows.
-
-    The time is part of the join key, which spreads the rows of a channel that dominates the log.
-    """
-    rows = snapshots(log)
-    latest = rows.groupBy("channel_id").agg(F.max("logged_at").alias("logged_at"))
-    return rows.join(latest, ["channel_id", "logged_at"], "semi").select(rows.columns)
+def _latest_times(rows: DataFrame) -> DataFrame:
+    """Joined back on channel and time, which spreads the rows of a channel that dominates the log."""
+    return rows.groupBy("channel_id").agg(F.max("logged_at").alias("logged_at"))
 
 
 def latest_channel_stats(log: DataFrame) -> DataFrame:
     """:func:`current_snapshots` with ``tied_rows``, the number of snapshots that share the latest time."""
-    return _newest(latest_snapshots(log), tied_rows=F.count("*"))
+    rows = snapshots(log)
+    latest = rows.join(_latest_times(rows), ["channel_id", "logged_at"], "semi").select(rows.columns)
+    return _newest(latest, tied_rows=F.count("*"))
 
 
 def channel_profiles(channels: DataFrame) -> DataFrame:
@@ -105,5 +102,10 @@ def channel_features(channels: DataFrame, log: DataFrame, as_of: datetime) -> Da
     require_columns(channels.columns, TABLES["channels"], "channels")
     now = F.lit(as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC))
     age = times.whole_days(times.parse_instant("channel_published_at"), now)
-    described = with_subscriber_ratios(describe_channels(channels, latest_snapshots(log)))
+    rows = snapshots(log)
+    timed = channel_profiles(channels).join(_latest_times(rows), "channel_id", "left")
+    # Adaptive execution can split a flood of tied snapshots in an inner join, but not in a left join.
+    logged = rows.join(timed, ["channel_id", "logged_at"])
+    every = logged.unionByName(timed.where(F.isnull("logged_at")), allowMissingColumns=True)
+    described = with_subscriber_ratios(every.withColumnsRenamed(_SNAPSHOT_NAMES))
     return described.withColumn("channel_age_days", age).select("channel_id", "stats_seq", *CHANNEL_FEATURES)

@@ -11,7 +11,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,8 +22,8 @@ from trendspark.sources.locations import few_input_files
 SLICE = "_slice"
 # Smaller slices cost more to stitch together than to sort in one piece.
 MIN_SLICE_ROWS = 65_536
-# Bounds the sample, the list of cuts and every per-slice summary, whatever the size of the input.
-MAX_SLICES = 50_000
+# Bounds the sample (to a million rows), the cuts and every per-slice summary, whatever the size of the input.
+MAX_SLICES = 30_000
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
 MIN_BYTES_PER_COSTLY_TASK = 128 * 1024
@@ -48,18 +49,15 @@ class Slices:
         """
         whole, total = cls(key, order), rows.count()
         if slice_rows is None:
-            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * partitions))
+            slice_rows = max(MIN_SLICE_ROWS, total // (SLICES_PER_PARTITION * _shuffle_partitions(rows.sparkSession)))
         slice_rows = max(2, slice_rows, math.ceil(total / MAX_SLICES))
         if total <= slice_rows:
             return whole
         stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
         sample = rows.sample(stride / slice_rows, seed=0).select(whole._place(rows).alias("place"))
-        number = F.row_number().over(Window.partitionBy("place.key").orderBy("place"))
-        numbered = sample.where(F.col("place.key").isNotNull()).withColumn("number", number)
-        cuts = numbered.where(F.col("number") % stride == 0).collect()
-        cuts.sort(key=lambda cut: (cut.place.key, cut.number))
-        return cls(key, order, [cut.place.asDict() for cut in cuts])
+        places = sample.select("place.*").dropna(subset="key").toArrow().to_pandas(types_mapper=pd.ArrowDtype)
+        places = places.sort_values(["key", *order], na_position="first")
+        return cls(key, order, places[places.groupby("key").cumcount() % stride == stride - 1].to_dict("records"))
 
     @property
     def columns(self) -> list[str]:
@@ -146,3 +144,17 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, sum(file.size() for file in few_input_files(rows, cores)) // MIN_BYTES_PER_COSTLY_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Merge scan tasks, without a shuffle, ahead of an aggregate whose state per task is large.
+
+    Every task hands on a whole sketch or matrix however few rows it saw. This makes their number follow the size of
+    the cluster and not the size of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark)))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

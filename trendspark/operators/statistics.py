@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from trendspark.functions.literals import constant, constant_rows
+from trendspark.operators.skew import in_long_tasks
 
 # Quantile sketches misplace a value by at most one in this many ranks.
 SKETCH_ACCURACY = 2_000
@@ -37,7 +38,8 @@ def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per number, keyed by two small integers so that grouping is cheap. NaN counts as null."""
     vectors = ((F.col(name) if is_vector(rows, name) else F.array(name)).cast("array<double>") for name in columns)
     return (
-        rows.select(F.posexplode(F.array(*vectors)).alias("column_number", "vector"))
+        in_long_tasks(rows)
+        .select(F.posexplode(F.array(*vectors)).alias("column_number", "vector"))
         .select("column_number", F.posexplode("vector").alias("element", "value"))
         .withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.functions import times
 from trendspark.functions.ratings import LABEL, TOP_RANK, reached_top
 from trendspark.operators.history import samples
+from trendspark.operators.skew import in_long_tasks
 from trendspark.schemas import require_columns
 
 ENDPOINTS = ("start_position", "end_position")
@@ -47,25 +48,28 @@ def peak_metrics(changes: DataFrame) -> DataFrame:
 
 def trend_metrics(changes: DataFrame) -> DataFrame:
     """All metrics of a change log in one aggregate; Catalyst drops those that the caller does not select."""
-    require_columns(changes.columns, ["seq", *REQUIRED_CHANGE_COLUMNS], "The change log")
-    order = F.struct("change_timestamp", "seq")
-    metrics = changes.groupBy("video_id").agg(
-        F.min_by("previous_position", order).alias("start_position"),
-        F.max_by("new_position", order).alias("end_position"),
-        *_peak_aggregates(),
-        *_movement_aggregates(),
-    )
+    metrics = _with_endpoints(changes, _peak_aggregates() + _movement_aggregates())
     return metrics.withColumn(LABEL, reached_top(F.col("peak_position")))
 
 
 def trend_outcomes(changes: DataFrame) -> DataFrame:
     """For every video that moved: whether it reached the top 10, and how it got there."""
-    return trend_metrics(changes).select("video_id", *ENDPOINTS, *PEAK_METRICS, LABEL)
+    return _with_endpoints(changes, _peak_aggregates()).withColumn(LABEL, reached_top(F.col("peak_position")))
 
 
 def trend_dynamics(changes: DataFrame) -> DataFrame:
     """How far, how often and how fast each video rose and fell. A speed over no time is null."""
-    return trend_metrics(changes).select("video_id", *ENDPOINTS, *MOVEMENT_METRICS)
+    return _with_endpoints(changes, _movement_aggregates()).select("video_id", *ENDPOINTS, *MOVEMENT_METRICS)
+
+
+def _with_endpoints(changes: DataFrame, aggregates: list[Column]) -> DataFrame:
+    require_columns(changes.columns, ["seq", *REQUIRED_CHANGE_COLUMNS], "The change log")
+    order = F.struct("change_timestamp", "seq")
+    return changes.groupBy("video_id").agg(
+        F.min_by("previous_position", order).alias("start_position"),
+        F.max_by("new_position", order).alias("end_position"),
+        *aggregates,
+    )
 
 
 def _peak_aggregates() -> list[Column]:
@@ -164,7 +168,7 @@ def distinct_videos_approx(video_stats: DataFrame) -> DataFrame:
 
     A theta sketch depends only on the set of ids, so neither repeats nor row order change an estimate.
     """
-    by_day = samples(video_stats).groupBy(times.utc_date("updated_at").alias("chart_date"))
+    by_day = in_long_tasks(samples(video_stats)).groupBy(times.utc_date("updated_at").alias("chart_date"))
     # Ids are hashed first because the sketch skips empty text.
     ids = F.theta_sketch_agg(F.xxhash64("video_id"), _SKETCH_BITS)
     days = by_day.agg(F.count("*").alias("samples"), ids.alias("ids"))

@@ -68,6 +68,15 @@ CHANGE_LOG: Schema = {
 
 CHANNEL_COUNTERS = ("channel_total_view_count", "channel_subscriber_count", "channel_total_video_count")
 
+# What training needs of a labelled dataset that comes as CSV. Other tools write counters with gaps as decimals.
+LABELLED_CSV: Schema = {
+    "video_id": "string",
+    "did_it_reach_the_top10": "int",
+    **dict.fromkeys(("start_position", "end_position", *CHANNEL_COUNTERS), "double"),
+    "title_emb": "array<float>",
+    "image_emb": "array<float>",
+}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as the DDL text that Spark readers accept."""
