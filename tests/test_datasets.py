@@ -49,6 +49,9 @@ def test_a_restarted_build_reuses_only_the_finished_stages(spark, data_dir, buil
             raise RuntimeError("stopped")
 
     fetcher = recorded_fetcher(read_table(spark, data_dir, "thumbnail_responses"))
+    one_wave_only = [fetcher]
+    with pytest.raises(IndexError):
+        jobs.build_dataset(spark, data_dir, output, lambda urls: one_wave_only.pop()(urls), AS_OF, download_waves=2)
     with pytest.raises(Exception, match="stopped"):
         jobs.build_dataset(spark, data_dir, output, fetcher, AS_OF, Encoders(image=BrokenEncoder()))
     resumed = jobs.build_dataset(spark, data_dir, output, lambda urls: pytest.fail("fetched again"), AS_OF)

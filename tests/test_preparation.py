@@ -17,6 +17,7 @@ from trendspark.operators import statistics
 from trendspark.plans import preparation as plans
 from trendspark.plans.preparation_sql import STANDARDIZED_FEATURES
 from trendspark.plans.titles import feature_medians_approx
+from trendspark.sources.tables import open_table
 
 
 def labelled(spark, negatives, positives):
@@ -137,6 +138,15 @@ def test_stored_order_and_defaults_align_other_rows(spark):
         features_of(preparation, frame(spark, "n int, v array<float>", [(3, [7, 9, 11])]))
 
 
+def test_stored_names_describe_the_assembled_vector(spark, data_dir, output):
+    assembled = records(plans.assemble_features(spark, data_dir, output))
+    names = [row["feature"] for row in records(open_table(spark, output).orderBy("slot"))]
+    assert names[::65][:3] == ["num__channel_total_view_count", "num__title_emb_62", "num__image_emb_63"]
+    for row in assembled:
+        indicators = list(zip(names, row["features"], strict=True))[131:]
+        assert [name for name, value in indicators if value] == row["active_categories"]
+
+
 def test_an_id_column_is_refused_as_a_category(spark, monkeypatch):
     monkeypatch.setattr(categories, "MAX_ENTRIES", 5)
     with pytest.raises(NotTrainableError, match="too many"):

@@ -1,5 +1,6 @@
 """Training on the medium tables, tested on held-out videos. Boosted models get few trees to keep the tests short."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -135,8 +136,9 @@ def test_test_videos_never_affect_the_fit(labelled, videos):
         np.testing.assert_allclose(*found, atol=1e-8)
 
 
-def test_grid_search_scores_every_setting_on_every_train_video(spark, medium_dir, videos):
-    trials = records(plans.grid_search(spark, medium_dir, replace(plans.SEARCHED_BASELINE, grid=SMALL_GRID)))
+def test_grid_search_scores_every_setting_on_every_train_video(spark, medium_dir, videos, output):
+    trials = records(plans.grid_search(spark, medium_dir, replace(plans.SEARCHED_BASELINE, grid=SMALL_GRID), output))
+    assert [trial["trees"] for trial in trials if trial["is_best"]] == [len(load_model(spark, output).trees.tree_ids)]
     assert [(trial["trees"], trial["max_depth"]) for trial in trials] == [(1, 1), (1, 3), (6, 1), (6, 3)]
     assert len({trial["mean_auc"] for trial in trials}) == 4
     for trial in trials:
@@ -157,11 +159,11 @@ def test_patience_counts_from_the_earliest_lowest_loss(losses, best):
     assert tuning.best_round(losses, patience=2) == best
 
 
-def test_early_stopping_ends_a_patience_after_the_best_round(spark, medium_dir, videos):
-    watched = plans.early_stopping(spark, medium_dir, BoostSettings(12, 4, 0.5), patience=2).toPandas()
+def test_early_stopping_ends_a_patience_after_the_best_round(spark, medium_dir, videos, output):
+    watched = plans.early_stopping(spark, medium_dir, BoostSettings(12, 4, 0.5), patience=2, output=output).toPandas()
     (best,) = watched.round_number[watched.is_best]
     assert watched.round_number.tolist() == list(range(1, min(12, best + 2) + 1))
-    assert watched.validation_loss.idxmin() + 1 == best
+    assert watched.validation_loss.idxmin() + 1 == best == len(load_model(spark, output).trees.tree_ids)
     held_back = sum(round(count / 5) for count in videos[0].label.value_counts())
     assert set(zip(watched.fit_videos, watched.validation_videos)) == {(len(videos[0]) - held_back, held_back)}
 
@@ -225,6 +227,17 @@ def test_a_failed_search_falls_back_and_says_so(spark, job_log):
     assert "the search failed" in job_log.text and "training without" in job_log.text
 
 
+@pytest.mark.parametrize(("pooled_up_to", "by_label"), [(0.05, False), (0.049, True)])
+def test_labels_are_pooled_only_up_to_the_recipes_share(spark, pooled_up_to, by_label):
+    rows = rare_positives(spark, 0)
+    # Both positives come first in hash order, so only a split by label keeps them for training.
+    first = [row.video_id for row in rows.orderBy(F.md5(F.concat(F.lit("42:"), "video_id"))).take(2)]
+    rows = rows.withColumn("label", F.col("video_id").isin(first).cast("int"))
+    recipe = replace(recipes.BASELINE, grid=(BoostSettings(1, 1, 0.1),), pooled_up_to=pooled_up_to)
+    with nullcontext() if by_label else pytest.raises(NotTrainableError, match="positives=0"):
+        recipes.train(rows, recipe)
+
+
 def test_training_needs_both_labels(spark):
     with pytest.raises(NotTrainableError, match="both labels"):
         recipes.train(rare_positives(spark, 0), recipes.BASELINE)

@@ -9,7 +9,7 @@ from typing import Protocol
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions.literals import constant
@@ -21,8 +21,8 @@ from trendspark.learning.trees import TreeEnsemble, logistic
 
 # The deepest tree that MLlib grows.
 MAX_FOREST_DEPTH = 30
-# Limits a tree to 100,000 leaves, so that a forest does not grow with the data. No effect on fewer rows.
-MIN_FOREST_LEAF_SHARE = 1e-5
+# Limits a tree to 10,000 leaves. Every task needs the whole forest, so it must not grow with the data.
+MIN_FOREST_LEAF_SHARE = 1e-4
 # MLlib does not shrink the values of small leaves, so tiny ones would memorize single videos.
 MIN_BOOSTED_LEAF_ROWS = 10
 # Relative to the largest variance; anything smaller is rounding noise.
@@ -122,7 +122,7 @@ def _solver_axes(rows: DataFrame, inputs: Column, penalty: float) -> Projection:
 
 
 def fit_random_forest(training: TrainingSet, trees: int = 100) -> Forest:
-    """Fully grown trees on balanced weights."""
+    """Deep trees on bootstrap samples, with balanced weights."""
     learner = RandomForestClassifier(
         numTrees=trees,
         maxDepth=MAX_FOREST_DEPTH,
@@ -145,7 +145,6 @@ def fit_boosted_trees(training: TrainingSet, settings: BoostSettings = BoostSett
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
         minInstancesPerNode=MIN_BOOSTED_LEAF_ROWS,
-        checkpointInterval=5,
         seed=SEED,
         weightCol="weight",
     )

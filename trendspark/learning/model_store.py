@@ -62,34 +62,42 @@ def save_model(spark: SparkSession, model: TrendModel, path: str) -> None:
     save_pieces(spark, pieces | (style_pieces(styles.projection, styles.clusters) if styles else {}), path)
 
 
-def load_model(spark: SparkSession, path: str) -> TrendModel:
-    """Read a model from its location alone. Raises :class:`ModelStoreError` if anything is missing."""
+def load_pieces(spark: SparkSession, path: str) -> dict:
+    """Those of :data:`PIECES` that are stored at ``path``."""
     try:
         rows = open_table(spark, path).take(2)
     except MissingInputError as error:
         raise ModelStoreError(f"No model is stored at {path}") from error
     if len(rows) != 1:
         raise ModelStoreError(f"{path} must hold exactly one model")
-    pieces = {name: value for name, value in rows[0].asDict(recursive=True).items() if value is not None}
+    return {name: value for name, value in rows[0].asDict(recursive=True).items() if value is not None}
+
+
+def load_styles(spark: SparkSession, path: str) -> ThumbnailStyles:
+    """The thumbnail map and clusters of a stored model or of a thumbnail study."""
+    return _styles(load_pieces(spark, path), path)
+
+
+def load_model(spark: SparkSession, path: str) -> TrendModel:
+    """Read a model from its location alone. Raises :class:`ModelStoreError` if anything is missing."""
+    pieces = load_pieces(spark, path)
     _require_pieces(pieces, ("model_name", "features", "nodes"), path)
-    styles = _load_styles(pieces, path)
-    preparation = _load_preparation(pieces, styles, path)
+    uses_the_map = any(entry["feature"] in MAP_COLUMNS for entry in pieces["features"])
+    styles = _styles(pieces, path) if uses_the_map or pieces.keys() & _STYLE_PIECES else None
+    preparation = _preparation(pieces, styles, path)
     trees = TreeEnsemble(tuple(Node(**node) for node in pieces["nodes"]), len(preparation.input_names))
     encoder_names = tuple(pieces.get("encoder_names", ()))
     return TrendModel(pieces["model_name"], preparation, trees.require_sound(), styles, encoder_names)
 
 
-def _load_styles(pieces: Mapping, path: str) -> ThumbnailStyles | None:
-    uses_the_map = any(entry["feature"] in MAP_COLUMNS for entry in pieces["features"])
-    if not uses_the_map and pieces.keys().isdisjoint(_STYLE_PIECES):
-        return None
+def _styles(pieces: Mapping, path: str) -> ThumbnailStyles:
     _require_pieces(pieces, _STYLE_PIECES, path)
     if any(len(vector) != len(pieces["pca_mean"]) for vector in pieces["pca_axes"] + pieces["centres"]):
         raise ModelStoreError(f"The thumbnail map and the centres at {path} differ in width")
     return ThumbnailStyles(Projection(pieces["pca_mean"], pieces["pca_axes"]), Clusters(pieces["centres"]))
 
 
-def _load_preparation(pieces: Mapping, styles: ThumbnailStyles | None, path: str) -> Preparation:
+def _preparation(pieces: Mapping, styles: ThumbnailStyles | None, path: str) -> Preparation:
     vocabularies = tuple(
         Vocabulary(stored["column"], tuple(stored["entries"]), stored["default"])
         for stored in pieces.get("vocabularies", [])

@@ -54,7 +54,7 @@ class Slices:
         if total <= slice_rows:
             return whole
         stride = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-        sample = rows.sample(stride / slice_rows, seed=0).select(whole._place(rows).alias("place"))
+        sample = in_long_tasks(rows).sample(stride / slice_rows, seed=0).select(whole._place(rows).alias("place"))
         places = sample.select("place.*").dropna(subset="key").toArrow().to_pandas(types_mapper=pd.ArrowDtype)
         places = places.sort_values(["key", *order], na_position="first")
         return cls(key, order, places[places.groupby("key").cumcount() % stride == stride - 1].to_dict("records"))
@@ -85,10 +85,12 @@ class Slices:
         if not self.cuts:
             return rows
         rows = rows.withColumns({"_place": F.when(self.is_cut, self._place(rows)), SLICE: F.lit(0)})
-        cuts = constant(self.cuts, ArrayType(rows.schema["_place"].dataType))
+        cuts_type = ArrayType(rows.schema["_place"].dataType)
         for bit in reversed(range(len(self.cuts).bit_length())):
-            passed = F.col("_place") >= F.get(cuts, F.col(SLICE) + (2**bit - 1))
-            rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**bit).otherwise(0))
+            # Each step settles one more bit of the number, from the cuts on its level of the search tree.
+            level = constant(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], cuts_type)
+            passed = F.col("_place") >= F.get(level, SLICE)
+            rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + F.when(passed, 1).otherwise(0))
         return rows.drop("_place")
 
     def running_totals(self, tagged: DataFrame, terms: Mapping[str, Column]) -> DataFrame:

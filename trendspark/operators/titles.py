@@ -1,4 +1,4 @@
-"""Cleaned titles and their vectors. No row depends on another, so no shuffle is needed."""
+"""Cleaned titles and their vectors. No row depends on another."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def video_titles(videos: DataFrame) -> DataFrame:
 
 def clean_titles(videos: DataFrame) -> DataFrame:
     """Every title cleaned twice: to plain ASCII, and with the Turkish letters kept."""
-    return video_titles(videos).select(
+    return spread(video_titles(videos)).select(
         "video_id",
         text.clean_title("title").alias("clean_title"),
         text.clean_title("title", keep_turkish=True).alias("clean_title_turkish"),

@@ -1,5 +1,6 @@
 """Named queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query whose job publishes something does so in a new folder under ``spark.checkpoint.dir``; call the job in
-``trendspark.jobs`` to choose the location. The ``*_sql`` modules state the same results in DuckDB SQL.
+A query that publishes something does so in a new folder under ``spark.checkpoint.dir``. To choose the location, pass
+``output`` where the query has that parameter, and otherwise call its job in ``trendspark.jobs``. The ``*_sql`` modules
+state the same results in DuckDB SQL.
 """

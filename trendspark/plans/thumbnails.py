@@ -43,19 +43,19 @@ def visual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_visual_features(spark, data_dir, scratch_path(spark, "visual_features"))
 
 
-def thumbnail_pca(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each image vector's place on a map of the two directions in which thumbnails vary most."""
+def thumbnail_pca(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each image vector's place on a map of the two directions in which thumbnails vary most; the map is stored."""
     vectors = read_table(spark, data_dir, "image_vectors")
     projection = Projection.fit(vectors, F.col("image_emb"), len(MAP_COLUMNS))
-    save_pieces(spark, style_pieces(projection=projection), scratch_path(spark, "thumbnail_map"))
+    save_pieces(spark, style_pieces(projection=projection), output or scratch_path(spark, "thumbnail_map"))
     return with_map_position(vectors, projection).select("video_id", *MAP_COLUMNS)
 
 
-def thumbnail_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each image vector's style among ten learnt by k-means, and how far it lies from that style's centre."""
+def thumbnail_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each image vector's style among ten learnt by k-means, and how far it lies from the stored centre."""
     vectors = read_table(spark, data_dir, "image_vectors")
     clusters = Clusters.fit(vectors, F.col("image_emb"))
-    save_pieces(spark, style_pieces(clusters=clusters), scratch_path(spark, "thumbnail_centres"))
+    save_pieces(spark, style_pieces(clusters=clusters), output or scratch_path(spark, "thumbnail_centres"))
     return clusters.assign(vectors, F.col("image_emb")).select("video_id", "thumbnail_cluster", "squared_distance")
 
 

@@ -102,8 +102,8 @@ class StoredTable:
         The result is a snapshot: later writes do not change it.
         """
         commit = self.latest()
-        if not commit.version:
-            raise MissingInputError(f"Nothing is stored at {self._folder.root.uri}")
+        if not commit.schema:
+            raise MissingInputError(f"No Parquet table is stored at {self._folder.root.uri}")
         rows = self._current(commit, list(commit.parts))
         return rows.where(~F.col(_DELETED) & (F.col(_VERSION) > since)).drop(_VERSION, _DELETED)
 
