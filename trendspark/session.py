@@ -7,8 +7,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
@@ -72,7 +73,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_columns(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide rows of which later passes read a few columns."""
-    path = scratch_path(rows.sparkSession, "rows")
+    return _through_parquet(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`checkpoint_columns` whose tables last only until the block ends.
+
+    They lie in a folder that is made here under a new name, and that folder alone is removed.
+    """
+    folder = Location(spark, scratch_path(spark, "tables"))
+    with folder.temporary():
+        yield lambda rows: _through_parquet(rows, (folder / uuid.uuid4().hex).uri)
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import copy
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
@@ -60,6 +62,16 @@ class Location:
             stream.close()
         return not self.exists() and self._files.rename(draft._path, self._path)
 
+    @contextmanager
+    def temporary(self) -> Iterator[None]:
+        """Make this folder and remove it when the block ends. A path that exists already is refused."""
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(self.uri)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
 
 def few_input_files(rows: DataFrame, limit: int) -> list[Location]:
     """The files behind ``rows`` if there are fewer than ``limit``, else none. A long list never leaves the JVM."""
