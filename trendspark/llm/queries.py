@@ -2,20 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.llm.decontamination import find_leaks
+from trendspark.llm.embeddings import embedding_classes
 from trendspark.llm.jaccard import jaccard_join
+from trendspark.llm.labelled import LabelledTexts, labelled_sample
+from trendspark.llm.language import fit_languages, identify_languages
+from trendspark.llm.license_templates import PHRASES
+from trendspark.llm.licenses import scan_licenses
+from trendspark.llm.packing import pack_documents
+from trendspark.llm.quality import fit_quality, score_quality
+from trendspark.llm.sharding import assign_shards
 from trendspark.llm.substrings import remove_repeated_passages
+from trendspark.llm.toxicity import fit_toxicity, score_toxicity
 from trendspark.operators.skew import spread
 from trendspark.sources.tables import read_table
 
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
+SHARDS = 40
+RECORD_OVERHEAD_BYTES = 16
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder, in enough tasks to keep all cores busy."""
     return spread(read_table(spark, data_dir, "documents"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names.
+
+    The ``base`` columns and the word places are about the plain phrases; ``labels`` covers all templates. ``score`` is
+    the share of its template's wording that the fullest match has.
+    """
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    base = F.filter("licenses", lambda match: match["template"] < len(PHRASES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels(F.col("base")).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.wording"), F.lit(0.0)).alias("score"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, which ones, and how few word edits the closest one needs."""
+    searched = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near copies within its label, and whether it is the one to keep."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good prose. A quarter is held out of the fit."""
+    held_out = _in_fold(2, of=4)
+    network = fit_quality(_training_sample(spark, data_dir, "quality", held_out))
+    return _decide(score_quality(read_documents(spark, data_dir), network), "quality", QUALITY_THRESHOLD, held_out)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the kept words joined by single spaces."""
     cut = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
@@ -23,6 +86,59 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in the training sequences."""
+    return pack_documents(read_documents(spark, data_dir))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and the margin by which it won. A quarter is held out of the dictionaries."""
+    held_out = _in_fold(2, of=4)
+    dictionaries = fit_languages(read_table(spark, data_dir, "documents").where(~held_out))
+    return identify_languages(read_documents(spark, data_dir), dictionaries).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lang_pred",
+        F.col("lang_margin").alias("score"),
+        F.col("lang_rejected").alias("rejected"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic. A fifth is held out of the fit."""
+    held_out = _in_fold(0, of=5)
+    model = fit_toxicity(_training_sample(spark, data_dir, "toxic", held_out))
+    return _decide(score_toxicity(read_documents(spark, data_dir), model), "toxicity", TOXICITY_THRESHOLD, held_out)
+
+
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and its number of direct links."""
     return jaccard_join(read_documents(spark, data_dir)).drop("text_hash")
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in shards of nearly equal bytes. Equal texts are neighbours, in the order of their ids."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(content).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+    )
+    return assign_shards(sized, SHARDS, F.col("size"), [F.col("text_crc32"), F.col("doc_id")]).select(
+        *sized.columns, F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    """Folds by the CRC-32 of the id's digits. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
+
+
+def _training_sample(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> LabelledTexts:
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
+    return labelled_sample(read_table(spark, data_dir, "documents"), labels)
+
+
+def _decide(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))

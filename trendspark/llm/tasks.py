@@ -32,14 +32,21 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[tuple[slic
         yield slice(start, end), [text or b"" for text in texts[start:end].to_pylist()]
 
 
-def annotate(docs: DataFrame, describe: Callable[..., Columns], schema: pa.Schema, *more: Column) -> DataFrame:
+def annotate(
+    docs: DataFrame,
+    describe: Callable[..., Columns],
+    schema: pa.Schema,
+    *more: Column,
+    portion_bytes: int = PORTION_BYTES,
+) -> DataFrame:
     """Add the columns that ``describe(texts, *more)`` computes for each portion of texts, without a shuffle.
 
     Input columns with the names in ``schema`` are replaced; all others pass through and never enter Python.
     """
 
     def describe_batch(*columns: pa.Array) -> pa.Array:
-        parts = (describe(texts, *(column[rows] for column in columns[1:])) for rows, texts in portions(columns[0]))
+        sliced = portions(columns[0], portion_bytes)
+        parts = (describe(texts, *(column[rows] for column in columns[1:])) for rows, texts in sliced)
         return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
 
     ship_package(docs.sparkSession)
@@ -69,6 +76,11 @@ def bucket_count(docs: DataFrame, text_bytes_per_bucket: int) -> int:
     return max(BUCKETS_PER_PARTITION * partitions, math.ceil(total / text_bytes_per_bucket))
 
 
+def uniform(*values: Column) -> Column:
+    """A number from 0 to 1 that looks random, but is the same for equal values and in a task that is run again."""
+    return F.xxhash64(*values) / 2.0**64 + 0.5
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -78,7 +90,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(columns[field.name]).cast(field.type) for field in schema], schema=schema)
+    arrays = {name: values if isinstance(values, pa.Array) else pa.array(values) for name, values in columns.items()}
+    return pa.record_batch([arrays[field.name].cast(field.type) for field in schema], schema=schema)
 
 
 def _yielding_batches(function: BatchFunction, schema: pa.Schema):

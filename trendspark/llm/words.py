@@ -22,6 +22,7 @@ NOT_BLANK = byte_class(rb"[^\x20\x09-\x0D]")
 ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 ALPHABETIC = byte_class(rb"[A-Za-z\x80-\xFF]")
 
+_BYTES_WORTH_A_SLICE = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -64,9 +65,7 @@ class Words:
 
     def strings(self) -> pa.Array:
         """The words as a binary column."""
-        letters = np.frombuffer(self.data, np.uint8)[self.inside]
-        buffers = [None, pa.py_buffer(offsets(self.ends - self.starts)), pa.py_buffer(letters)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        return _binary(np.frombuffer(self.data, np.uint8)[self.inside], self.ends - self.starts)
 
     def ids(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in ``vocabulary``, or the size of the vocabulary for any other word."""
@@ -97,4 +96,12 @@ class Words:
 
 def cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Slices of ``data``, which may overlap, as a binary column."""
-    return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary())
+    lengths = ends - starts
+    if lengths.sum() > _BYTES_WORTH_A_SLICE * len(starts):
+        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary())
+    return _binary(np.frombuffer(data, np.uint8)[ranges(starts, lengths)], lengths)
+
+
+def _binary(content: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets(lengths)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
