@@ -140,7 +140,8 @@ def _first_regions(points: DataFrame, settings: JoinSettings, store: Store) -> D
     )
     guests = look_up(_measure(visits, points), windows, "pivot")
     guests = guests.where(F.col("distance").between(F.col("inner"), F.col("outer")))
-    return homes.selectExpr("pivot AS region", "node", "true AS home").union(guests.selectExpr("pivot", "node", "false"))
+    members = homes.selectExpr("pivot", "node", "true").union(guests.selectExpr("pivot", "node", "false"))
+    return members.toDF("region", "node", "home")
 
 
 def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:

@@ -73,7 +73,8 @@ def pack_best_fit(items: DataFrame, capacity: int = 2048, pieces_per_group: int
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(capacity)))
     )
     groups = math.ceil((pieces.agg(F.sum("count")).first()[0] or 1) / pieces_per_group)
-    bundles = pieces.withColumn("first_copy", F.explode(F.expr(f"sequence(0, count - 1, {COPIES_PER_BUNDLE}L)"))).select(
+    first_copies = F.expr(f"sequence(0, count - 1, {COPIES_PER_BUNDLE}L)")
+    bundles = pieces.withColumn("first_copy", F.explode(first_copies)).select(
         *_PIECE.names,
         F.least(F.col("count") - F.col("first_copy"), F.lit(COPIES_PER_BUNDLE)).alias("copies"),
         F.pmod(F.xxhash64(*_PIECE.names, "first_copy"), F.lit(groups)).alias("group"),

@@ -140,5 +140,5 @@ def _training_sample(spark: SparkSession, data_dir: str, label: str, held_out: C
 
 
 def _decide(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)

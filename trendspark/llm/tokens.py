@@ -20,7 +20,7 @@ from trendspark.llm.tasks import annotate
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # The pattern by which GPT-2 style vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 5 << 20
 
 _RESULT = pa.schema({"n_tokens": pa.int64()})
 
