@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.building import noise, png, png_file
 from trendspark.encoders import pixels
 from trendspark.encoders.base import ColourGridEncoder, HashedWordEncoder
+from trendspark.errors import UndecodablePictureError
 
 
 def decoded(*contents):
@@ -52,9 +53,9 @@ def test_damaged_files_are_unreadable():
     assert intact is not None
 
 
-def test_jpeg_is_left_to_pillow_and_is_unreadable_without_it(monkeypatch):
-    # Only the start of a JPEG, with a made-up decoder.
-    jpeg, picture = b"\xff\xd8\xff\xe0", MagicMock(width=2, height=1)
+def test_jpeg_is_left_to_pillow_and_stops_the_job_without_it(monkeypatch):
+    # Only the markers of a JPEG, with a made-up decoder.
+    jpeg, picture = b"\xff\xd8\xff\xda\xff\xd9", MagicMock(width=2, height=1)
     picture.__enter__.return_value = picture
     picture.convert.return_value = noise(1, 2, 3)
     image = SimpleNamespace(open=MagicMock(side_effect=[picture, OSError]), DecompressionBombError=MemoryError)
@@ -64,8 +65,17 @@ def test_jpeg_is_left_to_pillow_and_is_unreadable_without_it(monkeypatch):
     assert damaged is None
 
     monkeypatch.setitem(sys.modules, "PIL", None)
-    with pytest.warns(UserWarning, match="Pillow"):
-        assert decoded(jpeg) == [None]
+    with pytest.raises(UndecodablePictureError, match="Pillow"):
+        decoded(jpeg)
+    assert decoded(jpeg[:-1]) == [None]
+
+
+def test_a_large_picture_is_decoded_or_named_but_never_called_damaged(monkeypatch):
+    large = png_file(8001, 8000, 0, bytes(8002 * 8000))
+    assert decoded(large)[0].shape == (8000, 8001, 3)
+    monkeypatch.setattr(pixels, "MAX_PICTURE_BYTES", 10**8)
+    with pytest.raises(UndecodablePictureError, match="8001 x 8000"):
+        decoded(large)
 
 
 def test_batches_are_bounded_and_keep_their_order(monkeypatch):

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import io
 import struct
-import warnings
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -16,8 +15,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Anything larger is taken for a decompression bomb.
-MAX_PIXELS = 64_000_000
+from trendspark.errors import UndecodablePictureError
+
+# A picture with more decoded bytes would exhaust a task's memory, so it stops the job with an error that says so.
+MAX_PICTURE_BYTES = 2**29
 # Decoded bytes that a task holds at a time.
 BATCH_BYTES = 16 * 2**20
 
@@ -26,6 +27,8 @@ _JPEG_SIGNATURE = b"\xff\xd8\xff"
 # Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 _PALETTE_TYPE = 3
+_JPEG_SCAN, _JPEG_END = b"\xff\xda", b"\xff\xd9"
+_BEST_DEFLATE_RATIO = 1032
 
 
 class _Scanlines(NamedTuple):
@@ -37,7 +40,10 @@ class _Scanlines(NamedTuple):
 
 
 def decode_batches(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray | None]]:
-    """Decode in order, in batches of bounded memory: a height x width x 3 array each, or None if unreadable."""
+    """Decode in order, in batches of bounded memory: a height x width x 3 array each, or None if damaged.
+
+    No valid picture is called damaged: one that cannot be decoded here raises :class:`UndecodablePictureError`.
+    """
     opened, size = [], 0
     for content in contents:
         picture = _open(content or b"")
@@ -53,7 +59,8 @@ def decode_batches(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray
 
 def _open(content: bytes) -> _Scanlines | np.ndarray | None:
     if content.startswith(_JPEG_SIGNATURE):
-        return _open_with_pillow(content)
+        is_complete = 0 <= content.find(_JPEG_SCAN) < content.rfind(_JPEG_END)
+        return _open_with_pillow(content) if is_complete else None
     try:
         return _open_png(content) if content.startswith(_PNG_SIGNATURE) else None
     except (KeyError, ValueError, struct.error, zlib.error):
@@ -71,11 +78,12 @@ def _open_png(content: bytes) -> _Scanlines | np.ndarray | None:
         offset = end + 4
 
     width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= MAX_PIXELS:
-        raise ValueError("impossible size")
+    channels, inflater = _CHANNELS[colour_type], zlib.decompressobj()
+    if not 0 < width * height * channels * depth <= 8 * _BEST_DEFLATE_RATIO * len(chunks[b"IDAT"]):
+        raise ValueError("too little data for the size")
+    _require_room(width, height)
     if depth != 8 or any(methods):
         return _open_with_pillow(content)
-    channels, inflater = _CHANNELS[colour_type], zlib.decompressobj()
     row_bytes = 1 + width * channels
     data = inflater.decompress(chunks[b"IDAT"], height * row_bytes + 1)
     rows = np.frombuffer(data, np.uint8).reshape(height, row_bytes)
@@ -88,16 +96,25 @@ def _open_png(content: bytes) -> _Scanlines | np.ndarray | None:
 def _open_with_pillow(content: bytes) -> np.ndarray | None:
     try:
         from PIL import Image
-    except ImportError:
-        warnings.warn("Without Pillow, only plain 8-bit PNG pictures count as readable", stacklevel=1)
-        return None
+    except ImportError as error:
+        raise UndecodablePictureError(
+            "JPEG, interlaced and other than 8-bit pictures need Pillow on the executors; install trendspark[jpeg]"
+        ) from error
     try:
         with Image.open(io.BytesIO(content)) as picture:
-            return np.asarray(picture.convert("RGB")) if picture.width * picture.height <= MAX_PIXELS else None
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError):
+            _require_room(picture.width, picture.height)
+            return np.asarray(picture.convert("RGB"))
+    except Image.DecompressionBombError as error:
+        raise UndecodablePictureError(f"Pillow refuses a picture for its size: {error}") from error
+    except (OSError, SyntaxError, ValueError):
         return None
 
 
+def _require_room(width: int, height: int) -> None:
+    if 3 * width * height > MAX_PICTURE_BYTES:
+        raise UndecodablePictureError(f"A picture of {width} x {height} pixels is too large to decode in one task")
+
+
 def _finish(opened: list[_Scanlines | np.ndarray | None]) -> list[np.ndarray | None]:
     pictures, alike = list(opened), defaultdict(list)
     for index, picture in enumerate(opened):

@@ -23,3 +23,11 @@ class ModelStoreError(TrendsparkError):
 
 class ConcurrentWriteError(TrendsparkError):
     """Another writer published to the same location first."""
+
+
+class UndecodablePictureError(TrendsparkError):
+    """A picture may well be valid, but it needs a decoder that is not installed or more memory than a task has."""
+
+
+class OccupiedPathError(TrendsparkError):
+    """An export was asked to replace something that is not an earlier export."""
