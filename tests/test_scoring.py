@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from trendspark.encoders.pretrained import PretrainedImageEncoder, PretrainedTit
 from trendspark.errors import ModelStoreError
 from trendspark.learning.model_store import load_model, save_model
 from trendspark.plans import scoring as plans
+from trendspark.sources.tables import open_table
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +68,7 @@ DAMAGE = {
     "no_styles": lambda model: model.update(centres=None, pca_mean=None, pca_axes=None),
     "short_centre": lambda model: model["centres"][3].pop(),
     "lost_node": lambda model: model["nodes"].pop(),
+    "lost_tree": lambda model: model.update(nodes=[node for node in model["nodes"] if node["tree"] != 7]),
     "unknown_slot": lambda model: model["nodes"][0].update(slot=48),
     "cycle": lambda model: model["nodes"][0].update(below=0),
 }
@@ -78,6 +82,24 @@ def test_a_damaged_model_is_refused(spark, data_dir, model, output, damage):
         load_model(spark, output)
 
 
+def test_a_saved_model_needs_every_column_and_every_tree(spark, data_dir, output, tmp_path):
+    deployed = plans.deployed_model(spark, data_dir)
+    reordered = replace(deployed.preparation, selected=tuple(reversed(deployed.preparation.input_names)))
+    saved = replace(deployed, preparation=reordered, encoder_names=("words", "colours"))
+    save_model(spark, saved, output)
+    assert load_model(spark, output) == saved
+    table = open_table(spark, output).toArrow()
+    (whole,) = table.to_pylist()
+    last_tree_lost = {"nodes": [node for node in whole["nodes"] if node["tree"] < 99]}
+    losses = (last_tree_lost, {"input_names": None}, {"encoder_names": []}, {"vocabularies": []}, {"manifest": None})
+    damaged = [table.drop_columns(name) for name in table.column_names]
+    damaged += [pa.Table.from_pylist([whole | loss], table.schema) for loss in losses]
+    for number, copy in enumerate(damaged):
+        pq.write_table(copy, tmp_path / str(number))
+        with pytest.raises(ModelStoreError):
+            load_model(spark, str(tmp_path / str(number)))
+
+
 def test_an_absent_model_or_other_vector_widths_are_refused(spark, data_dir, output):
     with pytest.raises(ModelStoreError, match="No model"):
         load_model(spark, output)

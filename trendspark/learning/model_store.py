@@ -14,12 +14,12 @@ from trendspark.learning.model import TrendModel
 from trendspark.learning.preparation import Preparation
 from trendspark.learning.projection import Projection
 from trendspark.learning.scaling import FEATURES_TYPE, NumericFeature, Scaling
-from trendspark.learning.styles import MAP_COLUMNS, Clusters, ThumbnailStyles
+from trendspark.learning.styles import Clusters, ThumbnailStyles
 from trendspark.learning.trees import NODES_TYPE, Node, TreeEnsemble
 from trendspark.sources.stored import StoredTable
 from trendspark.sources.tables import open_table
 
-# The columns of a stored model. A model may do without those below ``nodes``.
+# The columns of a stored model. The ``manifest`` lists the others with their sizes, and counts inputs and trees.
 PIECES = {
     "model_name": "string",
     "pca_mean": "array<double>",
@@ -31,8 +31,11 @@ PIECES = {
     "title_projection": "struct<mean array<double>, axes array<array<double>>>",
     "input_names": "array<string>",
     "encoder_names": "array<string>",
+    "manifest": "struct<sizes map<string, bigint>, inputs int, trees int>",
 }
 _STYLE_PIECES = ("pca_mean", "pca_axes", "centres")
+# A deployed ``serving_model`` has exactly these columns, and is the only layout that needs no manifest.
+_DEPLOYED_PIECES = ("model_name", *_STYLE_PIECES, "features", "nodes")
 
 
 def style_pieces(projection: Projection | None = None, clusters: Clusters | None = None) -> dict:
@@ -59,7 +62,10 @@ def save_model(spark: SparkSession, model: TrendModel, path: str) -> None:
         "input_names": preparation.input_names,
         "encoder_names": model.encoder_names,
     }
-    save_pieces(spark, pieces | (style_pieces(styles.projection, styles.clusters) if styles else {}), path)
+    pieces |= style_pieces(styles.projection, styles.clusters) if styles else {}
+    sizes = {name: _size(piece) for name, piece in pieces.items()}
+    manifest = {"sizes": sizes, "inputs": model.trees.width, "trees": len(model.trees.tree_ids)}
+    save_pieces(spark, pieces | {"manifest": manifest}, path)
 
 
 def load_pieces(spark: SparkSession, path: str) -> dict:
@@ -70,7 +76,7 @@ def load_pieces(spark: SparkSession, path: str) -> dict:
         raise ModelStoreError(f"No model is stored at {path}") from error
     if len(rows) != 1:
         raise ModelStoreError(f"{path} must hold exactly one model")
-    return {name: value for name, value in rows[0].asDict(recursive=True).items() if value is not None}
+    return rows[0].asDict(recursive=True)
 
 
 def load_styles(spark: SparkSession, path: str) -> ThumbnailStyles:
@@ -81,11 +87,17 @@ def load_styles(spark: SparkSession, path: str) -> ThumbnailStyles:
 def load_model(spark: SparkSession, path: str) -> TrendModel:
     """Read a model from its location alone. Raises :class:`ModelStoreError` if anything is missing."""
     pieces = load_pieces(spark, path)
-    _require_pieces(pieces, ("model_name", "features", "nodes"), path)
-    uses_the_map = any(entry["feature"] in MAP_COLUMNS for entry in pieces["features"])
-    styles = _styles(pieces, path) if uses_the_map or pieces.keys() & _STYLE_PIECES else None
+    manifest = pieces.get("manifest")
+    _require_pieces(pieces, _DEPLOYED_PIECES if pieces.keys() == set(_DEPLOYED_PIECES) else ("manifest",), path)
+    sizes = manifest["sizes"] if manifest else {}
+    if damaged := [name for name, size in sizes.items() if name not in pieces or _size(pieces[name]) != size]:
+        raise ModelStoreError(f"The model at {path} lacks all or part of {', '.join(sorted(damaged))}")
+    styles = _styles(pieces, path) if pieces.keys() & _STYLE_PIECES else None
     preparation = _preparation(pieces, styles, path)
     trees = TreeEnsemble(tuple(Node(**node) for node in pieces["nodes"]), len(preparation.input_names))
+    inputs, tree_count = (manifest["inputs"], manifest["trees"]) if manifest else (trees.width, len(trees.tree_ids))
+    if (trees.width, trees.tree_ids) != (inputs, list(range(tree_count))):
+        raise ModelStoreError(f"The model at {path} lacks some of its trees or inputs")
     encoder_names = tuple(pieces.get("encoder_names", ()))
     return TrendModel(pieces["model_name"], preparation, trees.require_sound(), styles, encoder_names)
 
@@ -107,7 +119,7 @@ def _preparation(pieces: Mapping, styles: ThumbnailStyles | None, path: str) ->
     preparation = Preparation(
         scaling=Scaling(tuple(NumericFeature(**entry) for entry in pieces["features"])),
         vocabularies=vocabularies,
-        title_projection=Projection(**pieces["title_projection"]) if "title_projection" in pieces else None,
+        title_projection=Projection(**pieces["title_projection"]) if pieces.get("title_projection") else None,
         selected=tuple(pieces["input_names"]) if "input_names" in pieces else None,
     )
     if lacking := sorted(set(preparation.input_names).difference(preparation.available_names)):
@@ -116,5 +128,12 @@ def _preparation(pieces: Mapping, styles: ThumbnailStyles | None, path: str) ->
 
 
 def _require_pieces(pieces: Mapping, names: tuple[str, ...], path: str) -> None:
-    if missing := [name for name in names if pieces.get(name, []) == []]:
+    if missing := [name for name in names if pieces.get(name) in (None, [])]:
         raise ModelStoreError(f"The model at {path} lacks {', '.join(missing)}")
+
+
+def _size(piece: object) -> int:
+    """The number of non-null values, at any depth."""
+    if isinstance(piece, Mapping):
+        piece = list(piece.values())
+    return sum(map(_size, piece)) if isinstance(piece, list | tuple) else int(piece is not None)
