@@ -76,10 +76,23 @@ def test_medians_stay_exact_far_beyond_the_accuracy_of_the_sketch(spark):
         "if(id % 3 = 0, 0.5, rand(2)) AS copies",
         "if(id % 5 = 0, double('NaN'), nullif(id % 1001, 7)) AS gaps",
     )
-    found = {row.feature: row.median for row in statistics.exact_medians(rows, rows.columns, 100_000).collect()}
+    found = {row.feature: row.median for row in statistics.exact_medians(rows, rows.columns).collect()}
     assert found == rows.toPandas().median().to_dict()
 
 
+def test_wide_medians_are_exact_and_count_in_plain_hash_aggregates(spark, monkeypatch, capsys):
+    draw = np.random.default_rng(0)
+    matrix = 1000 + draw.normal(size=(40, 1539)) * np.logspace(-9, 6, 1539)
+    matrix[:, 0], matrix[:, 1] = [-np.inf, -1e308, 0, 5e-324, np.inf] * 8, [-3.0, np.inf] * 20
+    middle_buckets = statistics._middle_buckets
+    monkeypatch.setattr(statistics, "_middle_buckets", lambda rows, by: rows.explain() or middle_buckets(rows, by))
+    rows = frame(spark, "v array<double>, none int", [(vector, None) for vector in matrix])
+    found = {row.feature: row.median for row in statistics.exact_medians(rows, rows.columns).collect()}
+    assert found == {"none": None} | {f"v_{at}": median for at, median in enumerate(np.median(matrix, axis=0))}
+    plans_seen = capsys.readouterr().out
+    assert " HashAggregate" in plans_seen and "ObjectHash" not in plans_seen and "SortAggregate" not in plans_seen
+
+
 def test_approximate_medians_are_within_half_a_percent_of_the_middle(spark, medium_dir):
     found = {row["feature"]: row for row in records(feature_medians_approx(spark, medium_dir))}
     assert len(found) == 128
@@ -147,10 +160,10 @@ def test_stored_names_describe_the_assembled_vector(spark, data_dir, output):
         assert [name for name, value in indicators if value] == row["active_categories"]
 
 
-def test_an_id_column_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_ENTRIES", 5)
+def test_an_id_column_is_refused_as_a_category_only_on_request(spark):
+    assert len(categories.fit_vocabularies(labelled(spark, 100_001, 0), ["video_id"])[0].entries) == 100_001
     with pytest.raises(NotTrainableError, match="too many"):
-        categories.fit_vocabularies(labelled(spark, 6, 0), ["video_id"])
+        categories.fit_vocabularies(labelled(spark, 6, 0), ["video_id"], max_entries=5)
 
 
 @pytest.mark.parametrize("copies", [1, 3])

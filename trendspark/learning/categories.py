@@ -12,9 +12,6 @@ from trendspark.errors import NotTrainableError
 from trendspark.functions.literals import constant
 from trendspark.operators.statistics import category_counts
 
-# Every entry widens every row by one element, so a column with more values is an id and not a category.
-MAX_ENTRIES = 100_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -49,12 +46,18 @@ class Vocabulary:
         return F.try_element_at(constant(names, "map<string,string>"), self.filled)
 
 
-def fit_vocabularies(train: DataFrame, columns: Sequence[str]) -> list[Vocabulary]:
-    """Each column's values in code point order; the default is the most frequent, the first on a tie."""
+def fit_vocabularies(train: DataFrame, columns: Sequence[str], max_entries: int | None = None) -> list[Vocabulary]:
+    """Each column's values in code point order; the default is the most frequent, the first on a tie.
+
+    Every value widens every row by one element. Give ``max_entries`` to be stopped if a column is really an id.
+    """
+    if not columns:
+        return []
     counts: dict[str, dict[str, int]] = {column: {} for column in columns}
-    found = category_counts(train, columns).dropna().take(MAX_ENTRIES + 1) if columns else []
-    if len(found) > MAX_ENTRIES:
-        raise NotTrainableError(f"{', '.join(columns)} hold over {MAX_ENTRIES} values, too many to encode")
+    values = category_counts(train, columns).dropna()
+    found = values.collect() if max_entries is None else values.take(max_entries + 1)
+    if max_entries is not None and len(found) > max_entries:
+        raise NotTrainableError(f"{', '.join(columns)} hold over {max_entries} values, too many to encode")
     for column, category, count in sorted(found):
         counts[column][category] = count
     return [Vocabulary(name, tuple(seen), max(seen, key=seen.get, default=None)) for name, seen in counts.items()]

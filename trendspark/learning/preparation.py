@@ -78,7 +78,7 @@ def impute(rows: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFra
     numeric, categorical = feature_roles(rows, columns)
     filled = {"missing_count": sum((F.isnull(name).cast("int") for name in numeric + categorical), F.lit(0))}
     if numeric:
-        medians = median_defaults(train, numeric, train.count())
+        medians = median_defaults(train, numeric)
         filled |= {name: F.coalesce(F.col(name).cast("double"), F.lit(medians.get(name) or 0.0)) for name in numeric}
     if categorical:
         modes = {found.feature: found.mode for found in category_modes(train, categorical).collect()}

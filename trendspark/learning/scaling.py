@@ -49,10 +49,10 @@ class Scaling:
         moments, defaults = run_together(
             train.sparkSession,
             lambda: feature_moments(train, columns).collect(),
-            lambda: median_defaults(train, certain, row_count),
+            lambda: median_defaults(train, certain),
         )
         with_gaps = {columns[found.column_number] for found in moments if found.value_count < row_count}
-        defaults |= median_defaults(train, sorted(with_gaps.difference(certain)), row_count)
+        defaults |= median_defaults(train, sorted(with_gaps.difference(certain)))
         moments.sort(key=lambda found: (found.column_number, found.element))
         return cls(tuple(_after_filling(found, defaults.get(found.feature), row_count) for found in moments))
 
@@ -94,9 +94,9 @@ class Scaling:
         return raw if supplied == self.names else pick(raw, [supplied.index(name) for name in self.names])
 
 
-def median_defaults(train: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, float | None]:
+def median_defaults(train: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The exact median of each numeric feature; None for a feature without values."""
-    medians = exact_medians(train, columns, row_count).collect() if columns else []
+    medians = exact_medians(train, columns).collect() if columns else []
     return {found.feature: found.median for found in medians}
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from trendspark.functions.literals import constant, constant_rows
 from trendspark.operators.skew import in_long_tasks
 
-# Quantile sketches misplace a value by at most one in this many ranks.
-SKETCH_ACCURACY = 2_000
+# An approximate median is off by at most this share of the ranks.
+MEDIAN_TOLERANCE = 0.004
+BUCKETS_PER_DOUBLING = 8
+BUCKETS_PER_BRACKET = 1024
 # Cluster numbers name a style; their order means nothing.
 CATEGORICAL_NUMBERS = ("thumbnail_cluster",)
 _ELEMENT = ["column_number", "element"]
+_SUMMARY_FIELDS = "column_number int, element int, value_count long, min_value double, max_value double"
+_BRACKET_FIELDS = f"{_SUMMARY_FIELDS}, below long, low double, high double, median double"
 
 
 def feature_roles(rows: DataFrame, columns: Sequence[str]) -> tuple[list[str], list[str]]:
@@ -66,36 +69,65 @@ def feature_moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact count and extremes and a sketched median of each numeric feature, from a single pass."""
-    by_element = _values(rows, columns).groupBy(_ELEMENT)
-    medians = by_element.agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median_estimate"),
-    )
-    return _named(medians, rows, columns).drop(*_ELEMENT)
+    """Exact count and extremes of each numeric feature, and its median to within :data:`MEDIAN_TOLERANCE`."""
+    medians = _medians(rows, columns, MEDIAN_TOLERANCE).withColumnRenamed("median", "median_estimate")
+    return medians.select("feature", "value_count", "min_value", "max_value", "median_estimate")
+
 
+def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact median and the number of non-null values of each numeric feature."""
+    return _medians(rows, columns, tolerance=0.0).select("feature", "value_count", "median")
 
-def exact_medians(rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
-    """The exact median and the number of non-null values of each numeric feature, in two passes.
 
-    ``median`` alone gathers all of a feature's distinct values in one task. So a sketch first finds two values
-    that are certain to enclose the middle, and everything outside them is clamped to them. That leaves the
-    median unchanged and only a few times the square root of ``row_count`` distinct values.
+def _medians(rows: DataFrame, columns: Sequence[str], tolerance: float) -> DataFrame:
+    """Count values in buckets, keep the bucket that holds the middle as the bracket, and divide that again.
+
+    The first buckets are logarithmic, so no range need be known. Every pass is a plain hash aggregate of counts and
+    extremes: no value is sorted, whatever the width, and one row per feature is collected.
     """
-    accuracy = max(SKETCH_ACCURACY, math.isqrt(row_count))
-    values = _values(rows, columns)
-    around_middle = F.percentile_approx("value", [0.5 - 3 / accuracy, 0.5 + 3 / accuracy], accuracy)
-    brackets = values.groupBy(_ELEMENT).agg(around_middle.alias("bracket"))
-    clamped = F.when(F.isnotnull("value"), F.least(F.greatest("value", F.get("bracket", 0)), F.get("bracket", 1)))
-    # One bracket per feature: no larger than a single input row.
-    counts = values.join(F.broadcast(brackets), _ELEMENT).groupBy(*_ELEMENT, clamped.alias("value")).count()
-    medians = counts.groupBy(_ELEMENT).agg(
-        F.sum(F.when(F.isnotnull("value"), F.col("count")).otherwise(0)).alias("value_count"),
-        F.percentile("value", 0.5, F.col("count")).alias("median"),
-    )
-    return _named(medians, rows, columns).drop(*_ELEMENT)
+    values, value = _values(rows, columns), F.col("value")
+    # Doubles lie between 2**-1074 and 2**1024.
+    magnitude = F.floor(BUCKETS_PER_DOUBLING * F.least(F.log2(F.abs(value)) + 1076, F.lit(2101)))
+    buckets = _bucket_counts(values, _ELEMENT, F.signum(value).cast("int") * magnitude)
+    whole = Window.partitionBy(_ELEMENT)
+    totals = {"value_count": F.sum("count"), "min_value": F.min("low"), "max_value": F.max("high")}
+    buckets = buckets.withColumns({name: total.over(whole) for name, total in totals.items()} | {"below": F.lit(0)})
+    settled = []
+    while True:
+        brackets = [row.asDict() for row in _middle_buckets(buckets, tolerance).collect()]
+        unsettled = [found for found in brackets if found["median"] is None and found["value_count"]]
+        settled += [found for found in brackets if found["median"] is not None or not found["value_count"]]
+        if not unsettled:
+            return _named(constant_rows(rows.sparkSession, settled, _BRACKET_FIELDS), rows, columns)
+        # One bracket per feature: no larger than a single input row.
+        inside = values.join(F.broadcast(constant_rows(rows.sparkSession, unsettled, _BRACKET_FIELDS)), _ELEMENT)
+        place = F.floor((value - F.col("low")) / (F.col("high") - F.col("low")) * BUCKETS_PER_BRACKET)
+        buckets = _bucket_counts(inside.where("value BETWEEN low AND high"), [*_ELEMENT, *totals, "below"], place)
+
+
+def _bucket_counts(values: DataFrame, keys: list[str], bucket: Column) -> DataFrame:
+    by_bucket = values.groupBy(*keys, bucket.alias("bucket"))
+    return by_bucket.agg(F.count("value").alias("count"), F.min("value").alias("low"), F.max("value").alias("high"))
+
+
+def _middle_buckets(buckets: DataFrame, tolerance: float) -> DataFrame:
+    """Each feature's bucket with the lower middle value, and the ``median`` if the buckets' extremes reveal it."""
+    in_order = Window.partitionBy(_ELEMENT).orderBy("bucket")
+    last = F.col("below") + F.sum("count").over(in_order)
+    ranked = buckets.withColumns({"below": last - F.col("count"), "last": last, "next": F.lead("low").over(in_order)})
+    narrow = (F.col("low") == F.col("high")) | (F.col("count") <= tolerance * F.col("value_count"))
+
+    def value_at(rank: Column) -> Column:
+        return (
+            F.when(rank > F.col("last"), F.col("next"))
+            .when(rank == F.col("last"), F.col("high"))
+            .when((rank == F.col("below") + 1) | narrow, F.col("low"))
+        )
+
+    lower, upper = F.expr("(value_count + 1) div 2"), F.expr("value_count div 2 + 1")
+    middle = ranked.where((F.col("below") < lower) & (lower <= F.col("last")) | (F.col("value_count") == 0))
+    middle = middle.withColumn("median", value_at(lower) / 2 + value_at(upper) / 2)
+    return middle.drop("bucket", "count", "last", "next")
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,7 +154,7 @@ def feature_defaults(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields = "feature string, role string, numeric_default double, category_default string, value_count long"
     defaults = constant_rows(rows.sparkSession, [], fields)
     if numeric:
-        medians = exact_medians(rows, numeric, row_count).withColumnRenamed("median", "numeric_default")
+        medians = exact_medians(rows, numeric).withColumnRenamed("median", "numeric_default")
         defaults = defaults.unionByName(medians.withColumn("role", F.lit("numeric")), allowMissingColumns=True)
     if categorical:
         modes = category_modes(rows, categorical).withColumnRenamed("mode", "category_default")
