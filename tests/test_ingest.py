@@ -5,16 +5,19 @@ from pathlib import Path
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import AWKWARD_ROWS
 from tests.building import frame, tuples
 from tests.comparing import assert_same_rows
 from trendspark.errors import MissingColumnError, MissingInputError
+from trendspark.jobs import ingest
 from trendspark.jobs.ingest import download_thumbnails, ingest_databases, saved_thumbnails, store_importance_scores
 from trendspark.operators.profiling import column_profile
 from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES, TABLES
 from trendspark.sources import downloads, folders
 from trendspark.sources.sqlite import read_sqlite
+from trendspark.sources.stored import VersionedFolder
 from trendspark.sources.tables import read_table
 
 
@@ -42,7 +45,8 @@ def test_every_value_arrives_once_and_unchanged(spark, tmp_path, output):
 def test_one_file_is_read_by_several_tasks(spark, tmp_path):
     files = {"video_stats": [database(tmp_path / "chart.db", CHART_TABLES)]}
     rows = read_sqlite(spark, files, rows_per_task=33)["video_stats"]
-    assert rows.rdd.getNumPartitions() == 3
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) >= 3 and max(per_task) <= 33
     assert_same_rows(rows, frame(spark, "video_stats", AWKWARD_ROWS["video_stats"]))
 
 
@@ -89,6 +93,10 @@ def test_an_absent_folder_is_empty_with_a_warning(spark, output, job_log):
     assert "does not exist" in job_log.text
 
 
+def folder_content(folder):
+    return sorted((file.name, file.read_bytes()) for file in Path(folder).iterdir())
+
+
 def test_a_restarted_download_fetches_only_what_is_not_saved(spark, tmp_path, output):
     requested, host_is_back = tmp_path / "requested.txt", tmp_path / "host_is_back"
 
@@ -115,12 +123,49 @@ def test_a_restarted_download_fetches_only_what_is_not_saved(spark, tmp_path, ou
     ]
     host_is_back.touch()
     second = download_thumbnails(videos, fetcher, output, folder=str(tmp_path / "files"))
-    assert [(file.name, file.read_bytes()) for file in tmp_path.glob("files/*/*")] == [("d.jpg", b"down")]
+    assert folder_content(tmp_path / "files") == tuples(saved_thumbnails(second))
     assert second.count() == len(urls)
     assert tuples(saved_thumbnails(second)) == [("a.jpg", b"shared"), ("b.jpg", b"shared"), ("d.jpg", b"down")]
     assert sorted(requested.read_text().split()) == ["down", "down", "gone", "gone", "shared", "slow", "slow"]
 
 
+def test_a_download_stopped_inside_a_wave_repeats_no_request(spark, tmp_path, output, monkeypatch):
+    requested, publish = tmp_path / "requested.txt", VersionedFolder.publish
+
+    def get(url, timeout):
+        with requested.open("a") as calls:
+            calls.write(f"{url}\n")
+        return 200, url.encode()
+
+    def stop_at_the_second_wave(folder, commit):
+        if commit.version == 2:
+            raise InterruptedError
+        publish(folder, commit)
+
+    monkeypatch.setattr(ingest, "VIDEOS_PER_WAVE", 20)
+    videos = spark.range(50).selectExpr("string(id) AS video_id", "string(id) AS thumbnail_maxres")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedFolder, "publish", stop_at_the_second_wave)
+        download_thumbnails(videos, downloads.http_fetcher(get), output)
+    assert 20 < len(requested.read_text().split()) < 50
+    saved = saved_thumbnails(download_thumbnails(videos, downloads.http_fetcher(get), output))
+    assert sorted(map(int, requested.read_text().split())) == list(range(50))
+    assert dict(tuples(saved)) == {f"{number}.jpg": b"%d" % number for number in range(50)}
+
+
+def test_a_refresh_adds_and_replaces_files_and_keeps_the_others(spark, tmp_path, output):
+    (folder := tmp_path / "pictures").mkdir()
+    for name in ("_a.jpg", "b.jpg", "c.jpg", "._other"):
+        (folder / name).write_bytes(b"old")
+    urls = {"_a": "new", "b": "old", "c": "gone", "d": "new", "../e": "new", "f" * 300: "new"}
+    videos = frame(spark, "video_id string, thumbnail_maxres string", urls.items())
+    responses = frame(spark, "thumbnail_responses", [("new", 200, 1, None), ("old", 200, 1, b"old")])
+    files = ingest.refresh_thumbnail_folder(videos, str(folder), downloads.recorded_fetcher(responses), output)
+    changed = files.where("action != 'unchanged'").select("file_name", "action")
+    assert (files.count(), tuples(changed)) == (5, [("_a.jpg", "replaced"), ("d.jpg", "added")])
+    assert [content for _, content in folder_content(folder)] == [b"old", b"", b"old", b"old", b""]
+
+
 def test_http_get_returns_refusals_and_opens_only_http(monkeypatch):
     class Response(io.BytesIO):
         status = 200

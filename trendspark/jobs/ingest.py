@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.operators.importances import importance_scores, report_lines
-from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES
-from trendspark.session import checkpoint_columns, run_concurrently
-from trendspark.sources.downloads import Fetcher, fetch_thumbnails
-from trendspark.sources.folders import write_files
+from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES, require_columns
+from trendspark.session import checkpoint_columns, run_concurrently, temporary_tables
+from trendspark.sources.downloads import Fetcher, fetch_thumbnails, journalled
+from trendspark.sources.folders import is_plain_name, list_files, read_files, write_files
+from trendspark.sources.locations import Location
 from trendspark.sources.sqlite import read_sqlite
 from trendspark.sources.stored import StoredTable, store
 from trendspark.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+VIDEOS_PER_WAVE = 250_000
+
 
 def ingest_databases(
     spark: SparkSession, chart_files: Sequence[str], channel_files: Sequence[str], data_dir: str
@@ -34,27 +38,62 @@ def ingest_databases(
 
 
 def download_thumbnails(
-    videos: DataFrame, fetcher: Fetcher, output: str, waves: int = 1, folder: str | None = None
+    videos: DataFrame, fetcher: Fetcher, output: str, waves: int | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store each video's thumbnail under its file name, or why there is none, and return the stored table.
 
-    A rerun tries only the videos that are not saved yet. The URLs are fetched in ``waves`` that are published one
-    by one, so a stop loses the requests of one wave at most. Given a ``folder``, each body also becomes a plain file.
+    A rerun tries only the videos that are not saved yet. The URLs are fetched in ``waves`` that are published one by
+    one, by default of :data:`VIDEOS_PER_WAVE`. A wave's answers are kept under ``output`` as soon as they are in, so a
+    stop repeats only requests whose answers were stored nowhere. Given a ``folder``, every saved body, from this run or
+    an earlier one, is afterwards also a plain file directly in it.
     """
-    table = StoredTable(videos.sparkSession, output, key="video_id")
+    spark = videos.sparkSession
+    require_columns(videos.columns, ["video_id", "thumbnail_maxres"], "videos")
+    table, pending = StoredTable(spark, output, key="video_id"), videos.select("video_id", "thumbnail_maxres")
     if table.exists():
-        videos = videos.join(table.read().where(F.col("outcome") == "saved"), "video_id", "anti")
-    wave_number = F.pmod(F.xxhash64("thumbnail_maxres"), F.lit(waves))
-    for waves_left in reversed(range(waves)):
-        fetched = fetch_thumbnails(videos.where(wave_number == waves_left) if waves > 1 else videos, fetcher)
-        if folder:
-            write_files(saved_thumbnails(fetched), folder)
-        table.upsert(fetched, notes={"waves_left": waves_left})
+        pending = pending.join(table.read().where(F.col("outcome") == "saved"), "video_id", "anti")
+    waves = waves or max(1, math.ceil(pending.count() / VIDEOS_PER_WAVE))
+    with temporary_tables(spark) as keep:
+        pending = pending.withColumn("wave", F.pmod(F.xxhash64("thumbnail_maxres"), F.lit(waves)))
+        pending = keep(pending.sortWithinPartitions("wave")) if waves > 1 else pending
+        for waves_left in reversed(range(waves)):
+            with journalled(fetcher, Location(spark, f"{output}/_answers")) as fetch:
+                fetched = fetch_thumbnails(pending.where(F.col("wave") == waves_left), fetch)
+                table.upsert(fetched, notes={"waves_left": waves_left})
     downloads = table.read()
-    log.info("Thumbnail downloads: %s", dict(sorted(downloads.groupBy("outcome").count().collect())))
+    if folder:
+        unwritten = downloads.join(list_files(spark, folder), ["file_name", "byte_count"], "anti")
+        write_files(saved_thumbnails(unwritten).where(is_plain_name("file_name")), folder, subfolders=0)
+    _report_outcomes(downloads)
     return downloads
 
 
+def refresh_thumbnail_folder(videos: DataFrame, folder: str, fetcher: Fetcher, output: str) -> DataFrame:
+    """Fetch every thumbnail anew into a flat folder, as ``<video_id>.jpg``. What cannot be fetched stays as it is.
+
+    Stores each video's outcome under ``output/downloads``. Under ``output/files`` it stores, and returns, the size and
+    MD5 of every file as read back from the folder, with the ``action``: added, replaced or unchanged.
+    """
+    spark = videos.sparkSession
+
+    def fingerprints() -> DataFrame:
+        sizes = ("bigint(length(content)) AS byte_count", "md5(content) AS content_md5")
+        return read_files(spark, folder).selectExpr("file_name", *sizes)
+
+    with temporary_tables(spark) as keep:
+        before = keep(fingerprints().selectExpr("file_name", "content_md5 AS earlier_md5"))
+        fetched = keep(fetch_thumbnails(videos, fetcher))
+        write_files(saved_thumbnails(fetched).where(is_plain_name("file_name")), folder, subfolders=0)
+        _report_outcomes(store(fetched.drop("content"), f"{output}/downloads"))
+        changed = F.when(F.isnull("earlier_md5"), "added").when(F.expr("earlier_md5 != content_md5"), "replaced")
+        compared = fingerprints().join(before, "file_name", "left").withColumn("action", changed.otherwise("unchanged"))
+        return store(compared.drop("earlier_md5"), f"{output}/files")
+
+
+def _report_outcomes(downloads: DataFrame) -> None:
+    log.info("Thumbnail downloads: %s", dict(sorted(downloads.groupBy("outcome").count().collect())))
+
+
 def saved_thumbnails(downloads: DataFrame) -> DataFrame:
     """The saved bodies of :func:`download_thumbnails`, in the shape of ``thumbnail_files``."""
     return downloads.where(F.col("outcome") == "saved").select("file_name", "content")

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from http import HTTPStatus
 from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.functions import text
 from trendspark.operators.thumbnails import thumbnail_name
 from trendspark.schemas import TABLES, require_columns
-from trendspark.session import checkpoint_columns, ship_package
+from trendspark.session import ship_package
+from trendspark.sources.locations import Location
 
 TIMEOUT_SECONDS = 10
 
@@ -30,12 +35,46 @@ _ANSWER_BATCH = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class RecordedAnswers:
+    """A fetcher that sends no requests, so that asking it again costs nothing."""
+
+    answers: DataFrame
+
+    def __call__(self, urls: DataFrame) -> DataFrame:
+        return self.answers
+
+
 def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) -> Fetcher:
     """Answer from a ``thumbnail_responses`` table, for runs without a network."""
     require_columns(responses.columns, TABLES["thumbnail_responses"], "thumbnail_responses")
     timed_out = F.isnotnull("status_code") & (F.col("elapsed_ms") > timeout * 1000)
-    answers = responses.select("url", "status_code", timed_out.alias("timed_out"), "content")
-    return lambda urls: answers
+    return RecordedAnswers(responses.select("url", "status_code", timed_out.alias("timed_out"), "content"))
+
+
+@contextmanager
+def journalled(fetcher: Fetcher, journal: Location) -> Iterator[Fetcher]:
+    """Yield a fetcher for one call, which stores its answers in ``journal`` until the block has ended well.
+
+    After a stop they are still there, and later calls with that journal do not ask again for a picture that arrived.
+    """
+    if isinstance(fetcher, RecordedAnswers):
+        yield fetcher
+        return
+    attempts = (journal / f"{name}/answers" for name in journal.names())
+    earlier = [answers.uri for answers in attempts if (answers / "_SUCCESS").exists()]
+    attempt = journal / uuid.uuid4().hex
+
+    def fetch(urls: DataFrame) -> DataFrame:
+        reader = urls.sparkSession.read.schema(_ANSWER_COLUMNS)
+        arrived = reader.parquet(*earlier).where(F.col("status_code") == HTTPStatus.OK.value)
+        arrived = arrived.where("timed_out IS NOT TRUE")
+        answers = fetcher(urls.join(arrived, "url", "anti")).join(arrived, "url", "anti") if earlier else fetcher(urls)
+        answers.to(StructType.fromDDL(_ANSWER_COLUMNS)).write.parquet(f"{attempt.uri}/answers")
+        return reader.parquet(f"{attempt.uri}/answers").union(arrived)
+
+    with attempt.temporary(keep_on_error=True):
+        yield fetch
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes | None]:
@@ -55,7 +94,10 @@ def http_fetcher(
     connections_per_task: int = 8,
     timeout: float = TIMEOUT_SECONDS,
 ) -> Fetcher:
-    """Fetch on the executors. At most ``tasks * connections_per_task`` requests are open at a time."""
+    """Fetch on the executors. At most ``tasks * connections_per_task`` requests are open at a time.
+
+    Every evaluation of the answers sends the requests, which is why the jobs use it :func:`journalled`.
+    """
 
     def answer(url: str) -> dict:
         try:
@@ -75,8 +117,7 @@ def http_fetcher(
     def fetch(urls: DataFrame) -> DataFrame:
         ship_package(urls.sparkSession)
         dealt = urls.repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism, "url")
-        # Answers are stored at once, so that losing an executor later does not repeat requests.
-        return checkpoint_columns(dealt.mapInArrow(fetch_partition, _ANSWER_COLUMNS))
+        return dealt.mapInArrow(fetch_partition, _ANSWER_COLUMNS)
 
     return fetch
 
@@ -104,7 +145,8 @@ def fetch_thumbnails(videos: DataFrame, fetcher: Fetcher) -> DataFrame:
         F.md5(body).alias("content_md5"),
         body.alias("content"),
     )
-    return wanted.join(answers, "url", "left").select(
+    answered = wanted.where(F.isnotnull("url")).join(answers, "url", "left")
+    return answered.unionByName(wanted.where(F.isnull("url")), allowMissingColumns=True).select(
         "video_id",
         F.coalesce("outcome", F.when(F.isnull("url"), "skipped").otherwise("no_connection")).alias("outcome"),
         "status_code",

@@ -13,7 +13,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions.literals import constant_rows
@@ -24,6 +24,7 @@ from trendspark.sources.locations import Location, task_filesystem
 log = logging.getLogger(__name__)
 
 SUBFOLDERS = 256
+_MAX_NAME_BYTES = 255
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 _LISTING_COLUMNS = "relative_path string, file_name string, byte_count bigint"
@@ -104,6 +105,11 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
 
 
+def is_plain_name(name: str) -> Column:
+    """Whether a file system can hold a file of this name directly in a folder."""
+    return ~F.col(name).rlike(r"[/\x00]|\A\.{0,2}\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+
+
 def write_files(rows: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> int:
     """Write each row's ``content`` as a file named ``file_name`` and return the number of files.
 
@@ -111,7 +117,9 @@ def write_files(rows: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> i
     ``subfolders=0`` gives a flat folder. A task that runs again writes the same bytes to the same names.
     """
     require_columns(rows.columns, ["file_name", "content"], "The table of files")
-    uri = Location(rows.sparkSession, folder).uri
+    location = Location(rows.sparkSession, folder)
+    location.make_folder()
+    uri = location.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_filesystem(uri)

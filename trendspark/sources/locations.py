@@ -60,17 +60,28 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        return not self.exists() and self._files.rename(draft._path, self._path)
+        return draft.move_to(self)
+
+    def make_folder(self) -> bool:
+        """Make this folder and its parents, unless they exist. False if that fails."""
+        return self._files.mkdirs(self._path)
+
+    def move_to(self, target: Location) -> bool:
+        """Rename this file or folder. False if the target exists already."""
+        return not target.exists() and self._files.rename(self._path, target._path)
 
     @contextmanager
-    def temporary(self) -> Iterator[None]:
+    def temporary(self, keep_on_error: bool = False) -> Iterator[None]:
         """Make this folder and remove it when the block ends. A path that exists already is refused."""
-        if self.exists() or not self._files.mkdirs(self._path):
+        if self.exists() or not self.make_folder():
             raise FileExistsError(self.uri)
+        succeeded = False
         try:
             yield
+            succeeded = True
         finally:
-            self._files.delete(self._path, True)
+            if succeeded or not keep_on_error:
+                self._files.delete(self._path, True)
 
 
 def few_input_files(rows: DataFrame, limit: int) -> list[Location]:

@@ -6,6 +6,7 @@ loaded into the memory of one task; keep such files small.
 
 from __future__ import annotations
 
+import heapq
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
@@ -25,6 +26,7 @@ from trendspark.sources.locations import Location, read_in_task, task_filesystem
 
 ROWS_PER_TASK = 500_000
 _ROWS_PER_BATCH = 20_000
+_MIN_ROW_BYTES = 16
 # What a database may call a column instead.
 _SOURCE_NAMES = {"seq": "rowid", "logged_at": "timestamp"}
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
@@ -94,15 +96,25 @@ def _plan_ranges(uri: str, table: str, rows_per_task: int) -> list[dict]:
         return [{"missing_input": f"{uri} is not a readable database: {error}"}]
 
 
-def _row_id_ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> Iterator[str]:
-    """Row ids can have gaps of any size, so the bounds are found by stepping through the ids themselves."""
-    start = "TRUE"
-    while bound := database.execute(
-        f"SELECT rowid FROM {table} WHERE {start} ORDER BY rowid LIMIT 1 OFFSET ?", [rows_per_task]
-    ).fetchone():
-        yield f"{start} AND rowid < {bound[0]}"
-        start = f"rowid >= {bound[0]}"
-    yield start
+def _row_id_ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> list[str]:
+    """Halve the widest range of ids until all are narrow. That takes a few index lookups per range and no scan.
+
+    Each half shrinks to the ids that it really holds, which skips gaps of any size. Thinly spread ids never become
+    narrow, so the halving also ends at as many ranges as a file of this size could fill.
+    """
+
+    def occupied(low: int, high: int) -> tuple[int, int, int]:
+        ids = f"FROM {table} WHERE rowid BETWEEN {low} AND {high}"
+        low, high = database.execute(f"SELECT (SELECT min(rowid) {ids}), (SELECT max(rowid) {ids})").fetchone()
+        return (0, 0, 0) if low is None else (low - high, low, high)
+
+    (size,) = database.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size").fetchone()
+    widest_first = [occupied(-(2**63), 2**63 - 1)]
+    while -widest_first[0][0] >= rows_per_task and len(widest_first) * rows_per_task * _MIN_ROW_BYTES < size:
+        _, low, high = heapq.heappop(widest_first)
+        heapq.heappush(widest_first, occupied(low, (low + high) // 2))
+        heapq.heappush(widest_first, occupied((low + high) // 2 + 1, high))
+    return [f"rowid BETWEEN {low} AND {high}" for _, low, high in widest_first]
 
 
 def _read_ranges(ranges: DataFrame, table: str) -> DataFrame:
