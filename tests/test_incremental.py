@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, sql_table
+from trendspark.functions.literals import any_of
+from trendspark.jobs import incremental
 from trendspark.jobs.incremental import ChangeLog, TrainingTable
 from trendspark.operators.versions import compare_versions
 from trendspark.plans.datasets_sql import TRAINING_ROWS
+from trendspark.session import checkpoint_folder
 from trendspark.sources.stored import VersionedFolder
-from trendspark.sources.tables import read_tables
+from trendspark.sources.tables import open_table, read_tables
 
 
 def commits(output):
@@ -52,6 +55,22 @@ def test_late_samples_insert_update_and_delete_changes(spark, output):
     assert commits(output) == published
 
 
+def test_a_very_late_sample_reads_only_its_own_bucket_and_leaves_no_scratch_data(spark, output, monkeypatch):
+    history = [(day * 100 + video, f"v{video}", day % 3, at(day)) for day in range(1, 21) for video in range(100)]
+    delivery = [(2100 + video, f"v{video}", 9, at(21)) for video in range(100)] + [(3000, "v7", 8, at(1, 1))]
+    log = ChangeLog(spark, output)
+    log.merge(frame(spark, "video_stats", history))
+    scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+    before, filters = set(scratch.iterdir()), []
+    monkeypatch.setattr(incremental, "any_of", lambda conditions: filters.append(any_of(conditions)) or filters[-1])
+    log.merge(frame(spark, "video_stats", delivery))
+    assert set(scratch.iterdir()) <= before
+    assert_same_rows(log.read(), brute_force.changes(history + delivery))
+    (touched,) = (condition for condition in filters if "day" in str(condition))
+    older = open_table(spark, f"{output}/samples").where(touched).where(F.col("updated_at") < at(21))
+    assert older.select("bucket").distinct().count() == 1
+
+
 @pytest.mark.parametrize(("seed", "table"), [(1, "changes"), (2, "last_runs")])
 def test_a_stopped_merge_leaves_a_whole_log_and_the_next_one_finishes_it(spark, output, monkeypatch, seed, table):
     log, (first, second, third, fourth) = ChangeLog(spark, output), random_deliveries(seed, 4)

@@ -18,3 +18,10 @@ def constant(value: object, data_type: str | DataType) -> Column:
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:
     """A small table of parameters, with ``fields`` in DDL form, built without starting Python workers."""
     return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{fields}>>")))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any of the conditions holds, as a shallow tree that reaches a Parquet scan."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])

@@ -7,81 +7,98 @@ new result, and the next merge finishes the work.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain, groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.functions import times
+from trendspark.functions.literals import any_of
 from trendspark.operators import channels, dataset, trends
 from trendspark.operators.history import SAMPLE_COLUMNS, position_changes, samples
 from trendspark.operators.skew import look_up
 from trendspark.operators.versions import compare_versions
 from trendspark.schemas import VIDEO_TABLES
-from trendspark.session import checkpoint, checkpoint_columns
+from trendspark.session import checkpoint, temporary_tables
 from trendspark.sources.stored import StoredTable
 from trendspark.sources.tables import read_tables
 
+VIDEO_BUCKETS = 64
+_LAYOUT = ("bucket", "day")
+
 
 class ChangeLog:
     """The log of rank changes, without titles, over all samples delivered so far.
 
     A late sample can add, alter or remove changes, but only from its own time on. So a merge replays each affected
-    video from its earliest new sample, starting from the run of equal ranks that was open at that moment. It reads
-    the days that the delivery reaches back to and one row per video, but none of the older history.
+    video from its earliest new sample, starting from the run of equal ranks that was open at that moment. The tables
+    are laid out by a hash bucket of the video and by day. A merge reads only the buckets of its videos, each as far
+    back as its own samples reach, so one very late sample costs one bucket's history and not everyone's. The number of
+    ``buckets`` is fixed by the first merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._samples = StoredTable(spark, f"{path}/samples")
-        self._changes = StoredTable(spark, f"{path}/changes", key=("day", "seq"))
-        self._last_runs = StoredTable(spark, f"{path}/last_runs", key="video_id")
+    def __init__(self, spark: SparkSession, path: str, buckets: int = VIDEO_BUCKETS):
+        self._samples = StoredTable(spark, f"{path}/samples", layout=_LAYOUT)
+        self._changes = StoredTable(spark, f"{path}/changes", key=(*_LAYOUT, "seq"), layout=_LAYOUT)
+        self._last_runs = StoredTable(spark, f"{path}/last_runs", key=("bucket", "video_id"), layout=["bucket"])
+        self._buckets = self._last_runs.latest().notes.get("buckets", buckets)
 
     def read(self) -> DataFrame:
-        return self._changes.read().drop("day")
+        return self._changes.read().drop(*_LAYOUT)
 
     def merge(self, video_stats: DataFrame) -> None:
         """Take in a delivery of chart rows. Rows whose ``seq`` was delivered before change nothing."""
-        self._samples.append(_with_day(self._samples.unseen(samples(video_stats), "seq"), "updated_at"))
-        progress = {"samples": self._samples.latest().version}
+        self._samples.append(self._placed(self._samples.unseen(samples(video_stats), "seq"), "updated_at"))
+        progress = {"samples": self._samples.latest().version, "buckets": self._buckets}
         covered = self._last_runs.latest().notes.get("samples", 0)
         if not covered:
             self._build(self._samples.read(), progress)
         elif covered < progress["samples"]:
-            self._repair(self._samples.read(since=covered), progress)
+            with temporary_tables(video_stats.sparkSession) as keep:
+                self._repair(self._samples.read(since=covered), progress, keep)
+
+    def _placed(self, rows: DataFrame, time: str | None = None) -> DataFrame:
+        """Parquet can skip by a date, whereas it keeps no statistics for timestamps in Spark's default encoding."""
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("video_id"), F.lit(self._buckets)))
+        return rows.withColumn("day", times.utc_date(time)) if time else rows
 
     def _build(self, all_samples: DataFrame, progress: dict) -> None:
-        self._changes.replace(_with_day(position_changes(all_samples), "change_timestamp").sortWithinPartitions("day"))
-        self._last_runs.replace(_last_runs(all_samples, self.read()), notes=progress)
+        self._changes.replace(self._placed(position_changes(all_samples), "change_timestamp"))
+        self._last_runs.replace(self._placed(_last_runs(all_samples, self.read())), notes=progress)
 
-    def _repair(self, new_samples: DataFrame, progress: dict) -> None:
-        affected = checkpoint_columns(new_samples.groupBy("video_id").agg(F.min("updated_at").alias("restart")))
-        restart = F.col("restart")
-        (first_day,) = affected.agg(F.min(times.utc_date(restart))).first()
+    def _repair(self, new_samples: DataFrame, progress: dict, keep: Callable[[DataFrame], DataFrame]) -> None:
+        affected = keep(new_samples.groupBy("video_id").agg(F.min("updated_at").alias("restart")))
+        restart, bucket = F.col("restart"), F.col("bucket")
+        first_days = self._placed(affected, "restart").groupBy("bucket").agg(F.min("day").alias("day"))
+        buckets_from = dict(first_days.groupBy("day").agg(F.collect_list("bucket")).collect())
+        touched = any_of([_among(bucket, buckets) & (F.col("day") >= day) for day, buckets in buckets_from.items()])
 
         def from_restart(table: StoredTable, time: str) -> DataFrame:
-            recent = table.read().where(F.col("day") >= first_day)
-            return recent.join(affected, "video_id").where(F.col(time) >= restart)
+            return table.read().where(touched).join(affected, "video_id").where(F.col(time) >= restart)
 
         outdated = from_restart(self._changes, "change_timestamp")
         ended_runs = outdated.selectExpr(
             "video_id", "previous_timestamp AS updated_at", "previous_position AS current_position", "restart"
         )
         # Of a video's runs that end after its restart or never, at most one began before it.
-        runs = ended_runs.unionByName(self._last_runs.read().join(affected, "video_id"))
+        last_runs = self._last_runs.read().where(_among(bucket, chain(*buckets_from.values()))).drop("bucket")
+        runs = ended_runs.unionByName(last_runs.join(affected, "video_id"))
         open_runs = runs.where(F.col("updated_at") < restart)
         replayed = from_restart(self._samples, "updated_at").unionByName(open_runs, allowMissingColumns=True)
-        replayed = checkpoint_columns(replayed.select(*SAMPLE_COLUMNS))
+        replayed = keep(replayed.select(*SAMPLE_COLUMNS))
 
-        repaired = _with_day(position_changes(replayed), "change_timestamp")
-        compared, action = checkpoint(compare_versions(outdated, repaired, "seq")), F.col("action")
+        repaired = self._placed(position_changes(replayed), "change_timestamp")
+        compared, action = keep(compare_versions(outdated, repaired, "seq")), F.col("action")
         written = compared.where(action.isin("inserted", "updated")).drop("action")
         self._changes.upsert(written, deleted=compared.where(action == "deleted"))
-        self._last_runs.upsert(_last_runs(replayed, compared.where(action != "deleted")), notes=progress)
+        self._last_runs.upsert(self._placed(_last_runs(replayed, compared.where(action != "deleted"))), notes=progress)
 
 
-def _with_day(rows: DataFrame, time: str) -> DataFrame:
-    """Parquet can skip by a date, whereas it keeps no statistics for timestamps in Spark's default encoding."""
-    return rows.withColumn("day", times.utc_date(time))
+def _among(column: Column, numbers: Iterable[int]) -> Column:
+    """Membership as ranges. Parquet would get a long list only as the range between its extremes."""
+    runs = ([*run] for _, run in groupby(enumerate(sorted(numbers)), lambda entry: entry[1] - entry[0]))
+    return any_of([column.between(run[0][1], run[-1][1]) for run in runs])
 
 
 def _last_runs(chart_samples: DataFrame, changes: DataFrame) -> DataFrame:

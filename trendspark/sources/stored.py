@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendspark.errors import ConcurrentWriteError, MissingInputError
+from trendspark.functions.literals import any_of
 from trendspark.sources.locations import Location
 
 MAX_PARTS = 24
@@ -82,11 +83,12 @@ class StoredTable:
 
     Appends and upserts write only their own rows. With a key, the rows of the newest write that mentions a
     key value replace all older rows with that value, so the key may identify one row or a group of rows. A filter
-    on a key column also narrows the search for replaced rows.
+    on a key column also narrows the search for replaced rows. Files are gathered and sorted by the ``layout`` columns,
+    so that Parquet's statistics let a filter on them skip the rest.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = ()):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = (), layout: Sequence[str] = ()):
+        self._spark, self._layout = spark, layout
         self._folder = VersionedFolder(spark, path)
         self._key = [key] if isinstance(key, str) else list(key)
 
@@ -108,19 +110,23 @@ class StoredTable:
         return rows.where(~F.col(_DELETED) & (F.col(_VERSION) > since)).drop(_VERSION, _DELETED)
 
     def unseen(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose value of ``column`` is not stored yet.
+        """The rows whose value of the integer ``column`` is not stored yet.
 
-        Only the stored range that the rows span is searched, so with rising ids Parquet skips almost everything.
+        Only stored ranges that the rows reach into are searched, so with rising ids Parquet skips almost everything.
+        There is one range for each doubling of the distance from the highest id, so a very old id has its own.
         """
         if not self.exists():
             return rows
-        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return rows.join(self.read().select(column).where(F.col(column).between(lowest, highest)), column, "anti")
+        (highest,) = rows.agg(F.max(column)).first()
+        age = F.floor(F.log2(F.lit(highest).cast("double") - F.col(column) + 1))
+        reached = rows.groupBy(age).agg(F.min(column), F.max(column)).collect()
+        searched = any_of([F.col(column).between(low, high) for _, low, high in reached])
+        return rows.join(self.read().select(column).where(searched), column, "anti")
 
     def replace(self, rows: DataFrame, *, unless_empty: bool = False, notes: dict | None = None) -> None:
         """Publish ``rows`` as the whole table."""
         version = self.latest().version + 1
-        commit = self._commit(version, self._folder.write_part(_stamped(rows, version)), rows, notes)
+        commit = self._commit(version, self._write_part(_stamped(rows, version)), rows, notes)
         if not (unless_empty and self._scan(commit, commit.parts).isEmpty()):
             self._folder.publish(commit)
 
@@ -141,11 +147,16 @@ class StoredTable:
         if deleted is not None:
             markers = _stamped(deleted.select(self._key), version, deleted=True)
             stamped = stamped.unionByName(markers, allowMissingColumns=True)
-        part = self._folder.write_part(stamped)
+        part = self._write_part(stamped)
         commit = self._commit(version, last.parts | part, rows, notes)
         if notes or not last.version or not self._scan(commit, part).isEmpty():
             self._folder.publish(self._compacted(commit) if len(commit.parts) > MAX_PARTS else commit)
 
+    def _write_part(self, rows: DataFrame) -> dict[str, int]:
+        if self._layout:
+            rows = rows.hint("rebalance", *self._layout).sortWithinPartitions(*self._layout)
+        return self._folder.write_part(rows)
+
     def _commit(self, version: int, parts: dict[str, int], rows: DataFrame, notes: dict | None) -> Commit:
         return Commit(version, parts, rows.schema.jsonValue(), self._key, notes or {})
 
@@ -156,7 +167,7 @@ class StoredTable:
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
         rows = self._current(commit, parts[kept:])
-        folded = self._folder.write_part(rows if kept else rows.where(~F.col(_DELETED)))
+        folded = self._write_part(rows if kept else rows.where(~F.col(_DELETED)))
         return replace(commit, parts=dict(zip(parts[:kept], sizes)) | folded)
 
     def _current(self, commit: Commit, parts: list[str]) -> DataFrame:
