@@ -25,6 +25,13 @@ def test_files_may_differ_in_order_line_end_and_byte_order_mark(spark, tmp_path)
     assert tuples(rows) == [("007", at(1, 6), "x\r\ny"), ("8", at(1, 6, 1), ""), ("9", None, None)]
 
 
+def test_a_malformed_row_stops_the_read_also_among_several_layouts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,n\nx,1\n")
+    (tmp_path / "b.csv").write_text("n,id\nmany,y\n")
+    with pytest.raises(Exception, match="cannot be read in .*b.csv"):
+        read_csv(spark, str(tmp_path), {"id": "string", "n": "int"}).collect()
+
+
 def test_vectors_are_packed_by_numeric_suffix(spark, tmp_path):
     order = sorted(range(12), key=str)
     header = ",".join(f"v_{index}" for index in order)

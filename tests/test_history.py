@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.building import arrow_table, at, frame, records, tuples, variant
 from tests.comparing import assert_same_rows, sql_table
-from trendspark.errors import MissingColumnError
+from trendspark.errors import MissingColumnError, OccupiedPathError
 from trendspark.jobs.history import export_rank_history, report_thumbnail_gaps, write_change_log
 from trendspark.operators import history, trends
 from trendspark.plans import history_sql
 from trendspark.plans.history import distinct_videos_approx
-from trendspark.sources.stored import VersionedFolder
+from trendspark.sources.exports import earlier_exports, export
 from trendspark.sources.tables import read_tables
 
 HISTORIES = {
@@ -47,6 +47,20 @@ def test_outcomes_of_hand_worked_histories(changes):
     ]
 
 
+def test_peaks_of_doubled_filtered_and_incomplete_logs(spark, changes):
+    assert tuples(trends.peak_metrics(changes.union(changes))) == tuples(trends.peak_metrics(changes))
+    without_the_peak = changes.where("video_id = 'holds' AND new_position != 8")
+    assert tuples(trends.peak_metrics(without_the_peak)) == [("holds", 12, 2, 0)]
+    gaps = [("a", 7, None, at(1)), ("a", 5, 30, at(4)), ("a", 5, 2, None), ("a", None, 40, at(4)), ("b", 9, 3, None)]
+    log = frame(spark, "video_id string, new_position int, previous_position int, previous_timestamp timestamp", gaps)
+    assert tuples(trends.peak_metrics(log)) == [("a", 5, 2, 3), ("b", 3, 0, None)]
+
+
+def test_a_video_with_many_rows_but_one_sample_has_no_series(spark):
+    chart = frame(spark, "video_stats", [(seq, "hot", None if seq else 1, at(1, seq)) for seq in range(200)])
+    assert history.trend_series(chart, frame(spark, "videos", []), slice_rows=4).isEmpty()
+
+
 def test_dynamics_of_hand_worked_histories(changes):
     dynamics = {video: metrics for video, *metrics in tuples(trends.trend_dynamics(changes))}
     assert dynamics["holds"] == pytest.approx([20, 15, 5, 96, 5 / 96, 12, 7, 2, 1, 12 / 84, 7 / 12])
@@ -113,14 +127,25 @@ def test_thumbnail_gaps_are_counted_with_ten_examples(spark, job_log):
 def test_a_second_export_replaces_the_first_and_its_files_are_sorted(spark, data_dir, output):
     first = export_rank_history(spark, data_dir, output).count()
     assert export_rank_history(spark, data_dir, output).count() == first
-    (folder,) = VersionedFolder(spark, output).live_folders()
-    files = list(Path(folder.removeprefix("file:")).glob("*.parquet"))
+    plain = spark.read.option("recursiveFileLookup", True).parquet(output)
+    assert_same_rows(plain, sql_table(data_dir, history_sql.RANK_HISTORY))
+    files = list(Path(output).glob("*.parquet"))
     assert files
     for file in files:
         order = pq.read_table(file, columns=["video_id", "history_number"])
         assert order.equals(order.sort_by([(name, "ascending") for name in order.column_names]))
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_foreign_files_are_refused(spark, output, tmp_path):
+    export(spark.range(3), output)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export(spark.range(3).selectExpr("1 div id AS id"), output)
+    assert pq.read_table(output)["id"].to_pylist() == [0, 1, 2]
+    assert len(earlier_exports(spark, output)) <= 1
+    with pytest.raises(OccupiedPathError):
+        export(spark.range(3), str(tmp_path))
+
+
 def test_daily_video_counts_are_exact_while_small(spark, data_dir):
     exact = f"""
         SELECT if(grouping(chart_date) = 1, 'overall', 'day') AS scope, chart_date,

@@ -12,7 +12,7 @@ from trendspark.operators import history
 from trendspark.operators.thumbnails import reconcile_thumbnails
 from trendspark.session import checkpoint, run_together
 from trendspark.sources.csv_files import write_csv
-from trendspark.sources.stored import store
+from trendspark.sources.exports import export
 from trendspark.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -52,10 +52,10 @@ def report_thumbnail_gaps(video_stats: DataFrame, files: DataFrame) -> DataFrame
 
 
 def export_rank_history(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Publish every chart row with its title, each file sorted by video and history number."""
-    return store(history.rank_history(*read_tables(spark, data_dir, "video_stats", "videos")), output)
+    """Export every chart row with its title as plain Parquet, each file sorted by video and history number."""
+    return export(history.rank_history(*read_tables(spark, data_dir, "video_stats", "videos")), output)
 
 
 def write_trend_series(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    """Publish the points, caption and file name of every video's rank chart."""
-    return store(history.trend_series(*read_tables(spark, data_dir, "video_stats", "videos")), output)
+    """Export the points, caption and file name of every video's rank chart as plain Parquet."""
+    return export(history.trend_series(*read_tables(spark, data_dir, "video_stats", "videos")), output)

@@ -33,7 +33,7 @@ def position_changes(
     changes chain. Given ``videos``, each change carries its video's title.
     """
     usable = samples(video_stats)
-    slices = _video_slices(video_stats, slice_rows)
+    slices = _video_slices(usable, slice_rows)
     tagged = slices.tag(usable)
     if slices.cuts:
         tagged = tagged.unionByName(_runs_carried_in(tagged.where(slices.is_cut), slices))
@@ -76,10 +76,11 @@ def rank_history(video_stats: DataFrame, videos: DataFrame, slice_rows: int | No
 def trend_series(video_stats: DataFrame, videos: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """The numbered points, caption and file name of the rank chart of each video with two or more samples."""
     usable = samples(video_stats)
-    slices = _video_slices(video_stats, slice_rows)
+    slices = _video_slices(usable, slice_rows)
     points = (
         slices.running_totals(slices.tag(usable), {"point_number": F.lit(1)})
         .withColumn("has_next", F.lead("seq").over(slices.window).isNotNull())
+        # The cuts were planned on these very rows, and a key is only cut where two or more of its rows were drawn.
         .where((F.col("point_number") > 1) | F.col("has_next") | slices.is_cut)
     )
     labels = video_titles(videos).select(

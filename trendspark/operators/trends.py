@@ -24,13 +24,7 @@ MOVEMENT_METRICS = (
     "avg_rise_speed",
     "avg_fall_speed",
 )
-REQUIRED_CHANGE_COLUMNS = (
-    "video_id",
-    "change_timestamp",
-    "new_position",
-    "previous_position",
-    "previous_timestamp",
-)
+REQUIRED_CHANGE_COLUMNS = ("video_id", "new_position", "previous_position", "previous_timestamp")
 # Sketches are exact up to 2**14 videos and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
@@ -41,6 +35,8 @@ def peak_metrics(changes: DataFrame) -> DataFrame:
     ``peak_position`` is the best rank, the opening one included. ``trend_duration`` counts the distinct times
     at which a rank that was later left began; it is not a length of time. ``time_to_peak`` is the whole days
     from the first sample to the start of the rank from which the video made its best move.
+
+    The log may come from anywhere: rows may be missing, repeated or in any order, and nulls are skipped.
     """
     require_columns(changes.columns, REQUIRED_CHANGE_COLUMNS, "The change log")
     return changes.groupBy("video_id").agg(*_peak_aggregates())
@@ -63,7 +59,7 @@ def trend_dynamics(changes: DataFrame) -> DataFrame:
 
 
 def _with_endpoints(changes: DataFrame, aggregates: list[Column]) -> DataFrame:
-    require_columns(changes.columns, ["seq", *REQUIRED_CHANGE_COLUMNS], "The change log")
+    require_columns(changes.columns, ["seq", "change_timestamp", *REQUIRED_CHANGE_COLUMNS], "The change log")
     order = F.struct("change_timestamp", "seq")
     return changes.groupBy("video_id").agg(
         F.min_by("previous_position", order).alias("start_position"),
@@ -73,15 +69,14 @@ def _with_endpoints(changes: DataFrame, aggregates: list[Column]) -> DataFrame:
 
 
 def _peak_aggregates() -> list[Column]:
-    began, ended = F.col("previous_timestamp"), F.col("change_timestamp")
-    # Changes chain, so every change that took time leaves a distinct start behind, and the last one does in
-    # any case. Counting those spares the second shuffle of a distinct count.
-    distinct_starts = F.count_if(ended > began) + (F.max(ended) == F.max(began)).cast("bigint")
-    before_best_move = F.min(F.struct("new_position", began))["previous_timestamp"]
+    began = F.col("previous_timestamp")
+    in_time = (began.isNull(), began)
+    opening = F.min(F.when(F.isnotnull("previous_position"), F.struct(*in_time, "previous_position")))
+    best_move = F.min(F.when(F.isnotnull("new_position"), F.struct("new_position", *in_time)))
     return [
-        F.min(F.least("new_position", "previous_position")).alias("peak_position"),
-        distinct_starts.alias("trend_duration"),
-        times.whole_days(F.min(began), before_best_move).alias("time_to_peak"),
+        F.least(best_move["new_position"], opening["previous_position"]).alias("peak_position"),
+        F.count_distinct(began).alias("trend_duration"),
+        times.whole_days(F.min(began), best_move["previous_timestamp"]).alias("time_to_peak"),
     ]
 
 

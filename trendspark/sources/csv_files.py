@@ -7,21 +7,20 @@ import io
 import logging
 import re
 import uuid
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Collection, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import MissingInputError
 from trendspark.functions.vectors import element_name, width_among
 from trendspark.schemas import Schema, ddl, require_columns
 from trendspark.session import ship_package
+from trendspark.sources.exports import export_files
 from trendspark.sources.locations import Location, task_filesystem
-from trendspark.sources.stored import Commit, VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -44,19 +43,22 @@ _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Publish ``rows`` as the new version of a CSV folder. A vector ``v`` becomes columns ``v_0``, ``v_1``..."""
-    folder = VersionedFolder(rows.sparkSession, path)
-    part = folder.write_part(_widened(rows), "csv", **_DIALECT, **_WRITING)
-    folder.publish(Commit(folder.latest().version + 1, part))
-    log.info("Wrote CSV files to %s", *map(folder.path_of, part))
+    """Export ``rows`` as CSV files directly in ``path``. A vector ``v`` becomes columns ``v_0``, ``v_1``..."""
+    export_files(_widened(rows), path, "csv", **_DIALECT, **_WRITING)
+    log.info("Wrote CSV files to %s", path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
     """Read a CSV file or folder by column name. Other columns are ignored, and files may differ in order.
 
-    An array column of the schema is packed from its numbered columns; the headers give its width.
+    An array column of the schema is packed from its numbered columns; the headers give its width. An ``optional``
+    column that no file has is left out.
     """
-    layouts = _layouts(spark, path)
+    marks = {name: element_name(name, 0) if _VECTOR_TYPE.fullmatch(kind) else name for name, kind in schema.items()}
+    files = _headed_files(spark, path, [mark for name, mark in marks.items() if name not in optional])
+    layouts = _layouts(files, path)
+    found = {name for layout in layouts for name in layout.header}
+    schema = {name: kind for name, kind in schema.items() if name not in optional or marks[name] in found}
     flat, packed = {}, []
     for name, kind in schema.items():
         if vector := _VECTOR_TYPE.fullmatch(kind):
@@ -67,7 +69,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         else:
             flat[name] = kind
             packed.append(f"`{name}`")
-    parts = (_read_files(spark, layout, files, flat).selectExpr(*packed) for layout, files in layouts.items())
+    if len(layouts) == 1:
+        return _reader(spark, layouts[0], flat).csv(_literally(path)).selectExpr(*packed)
+    parts = (_read_own_files(files, path, layout, flat).selectExpr(*packed) for layout in layouts)
     return reduce(DataFrame.union, parts)
 
 
@@ -85,51 +89,68 @@ def _widened(rows: DataFrame) -> DataFrame:
 
 
 class _Layout(NamedTuple):
-    header: tuple[str, ...]
-    line_end: str
+    """One kind of first line, and a file that has it. Spark itself matches CSV columns by position."""
 
-    @classmethod
-    def of(cls, first_line: str) -> _Layout:
-        names = first_line.rstrip("\r\n")
-        return cls(tuple(next(csv.reader([names]))), first_line[len(names) :] or "\n")
+    line: str
+    example: str
 
+    @property
+    def header(self) -> list[str]:
+        return next(csv.reader([self.line.rstrip("\r\n")]))
 
-def _read_files(spark: SparkSession, layout: _Layout, paths: list[str], schema: Schema) -> DataFrame:
-    require_columns(layout.header, schema, f"The header of {paths[0]}")
+    @property
+    def line_end(self) -> str:
+        return self.line[len(self.line.rstrip("\r\n")) :] or "\n"
+
+
+def _reader(spark: SparkSession, layout: _Layout, schema: Schema, *appended: str) -> DataFrameReader:
+    require_columns(layout.header, schema, f"The header of {layout.example}")
     names = (name if name in schema else f"_ignored{at}" for at, name in enumerate(layout.header))
-    reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in names}))
+    reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in (*names, *appended)}))
     # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
-    return reader.options(**_DIALECT, **_READING, lineSep=layout.line_end).csv(_literally(paths))
+    return reader.options(**_DIALECT, **_READING, lineSep=layout.line_end)
+
 
+def _read_own_files(files: DataFrame, path: str, layout: _Layout, schema: Schema) -> DataFrame:
+    """Read the whole folder in one layout and keep the rows of the files that have it. Only those must be sound."""
+    reader = _reader(files.sparkSession, layout, schema, "_malformed")
+    rows = reader.csv(_literally(path), mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")
+    own = files.where(F.col("line") == layout.line).selectExpr("file AS _file", "path AS _path")
+    sound = F.assert_true(F.isnull("_malformed"), F.concat(F.lit("A row cannot be read in "), "_path"))
+    return rows.withColumn("_file", F.col("_metadata.file_path")).join(own, "_file").where(sound.isNull())
 
-def _literally(paths: list[str]) -> list[str]:
-    return [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths]
 
+def _literally(path: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
-def _layouts(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """What to read for each kind of first line at ``path``. Spark itself matches CSV columns by position."""
+
+def _headed_files(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
+    """Each file at ``path`` with its first ``line``, and whether that is ``complete``."""
     if not Location(spark, path).exists():
         raise MissingInputError(f"Input {path} does not exist")
-    roots = VersionedFolder(spark, path).live_folders() or [path]
-    files = spark.read.format("binaryFile").load(_literally(roots)).select("path")
+    files = spark.read.format("binaryFile").load(_literally(path)).selectExpr("path", "_metadata.file_path AS file")
     ship_package(spark)
-    headed = files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_first_lines, "path string, line string")
-    lines = [line for (line,) in headed.select("line").distinct().collect()]
-    if not lines:
+    fields = "path string, file string, line string, complete boolean"
+    return files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(partial(_check_headers, required), fields)
+
+
+def _layouts(files: DataFrame, path: str) -> list[_Layout]:
+    """The complete layouts, after one example of the others if there are any."""
+    kinds = files.groupBy(F.when(F.col("complete"), F.col("line")).alias("kind"))
+    found = kinds.agg(F.min(F.struct("line", "path")).alias("example")).collect()
+    if not found:
         raise MissingInputError(f"Input {path} holds no CSV file")
-    if len(lines) == 1:
-        return {_Layout.of(lines[0]): roots}
-    layouts = defaultdict(list)
-    for file, line in headed.collect():
-        layouts[_Layout.of(line)].append(file)
-    return layouts
+    return [_Layout(*row.example) for row in sorted(found, key=lambda row: row.kind or "")]
 
 
-def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def first_line(uri: str) -> str:
+def _check_headers(required: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def layout(uri: str) -> _Layout:
         files, path = task_filesystem(uri)
         with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
-            return lines.readline()
+            return _Layout(lines.readline(), uri)
 
     for batch in batches:
-        yield batch.append_column("line", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
+        layouts = list(map(layout, batch["path"].to_pylist()))
+        lines = pa.array([found.line for found in layouts], pa.string())
+        complete = pa.array([set(required) <= set(found.header) for found in layouts], pa.bool_())
+        yield batch.append_column("line", lines).append_column("complete", complete)
