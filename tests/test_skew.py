@@ -1,5 +1,6 @@
 """Hot keys are really divided among tasks, and scans read only what they need."""
 
+import re
 from contextlib import contextmanager
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, sql_table
-from trendspark.operators import channels, dataset, evaluation, history, trends
-from trendspark.operators.skew import Slices
+from trendspark.operators import channels, dataset, evaluation, history, requests, thumbnails, trends
+from trendspark.operators.skew import Slices, look_up_if_given
 from trendspark.plans import datasets
+from trendspark.plans.channels_sql import STATS_AT_PUBLICATION
 from trendspark.plans.history_sql import POSITION_CHANGES
 from trendspark.sources.stored import store
 from trendspark.sources.tables import read_tables
@@ -94,6 +96,33 @@ def test_a_flood_of_tied_snapshots_is_split_and_kept_whole(spark, capsys):
         assert totals.first() == (30_001, 30_000, 89_997)
 
 
+def test_picture_bytes_are_neither_shuffled_nor_sorted(spark, data_dir, output, capsys):
+    tables = {}
+    for name in ("scoring_requests", "thumbnail_files", "videos"):
+        read_tables(spark, data_dir, name)[0].repartition(8).write.parquet(f"{output}/{name}")
+        tables[name] = spark.read.parquet(f"{output}/{name}")
+    pictured = thumbnails.with_thumbnail_vectors(tables["videos"], tables["thumbnail_files"])
+    for encoded in (requests.encode_requests(tables["scoring_requests"]), pictured):
+        with large_tables(spark):
+            encoded.explain("formatted")
+        moves = re.findall(r"\(\d+\) (?:Exchange|Sort)\nInput.*", capsys.readouterr().out)
+        assert moves and not any(re.search(r"\b(image|content)#", move) for move in moves)
+
+
+def test_rows_without_a_key_go_around_a_join(spark):
+    rows = spark.range(9000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, NULL, id) AS channel_id")
+    with large_tables(spark):
+        joined = look_up_if_given(rows, spark.range(9000).selectExpr("id AS channel_id", "1 AS known"), "channel_id")
+        per_task = joined.where("channel_id IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert joined.agg(F.count("*"), F.count("known")).first() == (9000, 6000)
+    assert [count for _, count in per_task] == [500] * 6
+
+
+def test_a_sliced_timeline_gives_the_same_counters_at_publication(spark, data_dir):
+    sliced = channels.stats_at_publication(*read_tables(spark, data_dir, "videos", "channel_statistics_log"), 3)
+    assert_same_rows(sliced, sql_table(data_dir, STATS_AT_PUBLICATION))
+
+
 def test_failed_tasks_change_no_result(spark, data_dir, output):
     def fail_on_first_attempt(batches):
         yield from batches

@@ -36,6 +36,8 @@ SQL = {
     history.trend_dynamics: history_sql.TREND_DYNAMICS,
     history.peak_from_samples: history_sql.PEAK_FROM_SAMPLES,
     channels.channel_features: channels_sql.CHANNEL_FEATURES,
+    channels.channel_features_preview: channels_sql.FIRST_CHANNEL_FEATURES,
+    channels.channel_stats_at_publication: channels_sql.STATS_AT_PUBLICATION,
     channels.latest_channel_stats: channels_sql.LATEST_CHANNEL_STATS,
     channels.channel_trend_summary: channels_sql.CHANNEL_TREND_SUMMARY,
     channels.success_by_channel_size: channels_sql.SUCCESS_BY_CHANNEL_SIZE,

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.functions import times
+from trendspark.operators.skew import Slices
 from trendspark.schemas import CHANNEL_COUNTERS, TABLES, require_columns
 
 CHANNEL_FEATURES = (
@@ -69,6 +70,28 @@ def latest_channel_stats(log: DataFrame) -> DataFrame:
     return _newest(latest, tied_rows=F.count("*"))
 
 
+def stats_at_publication(videos: DataFrame, log: DataFrame, slice_rows: int | None = None) -> DataFrame:
+    """Each video with its channel's latest snapshot up to its publication, so that no later growth leaks into it.
+
+    Videos and snapshots are merged into one timeline per channel, in which a video comes after the snapshots of its own
+    moment. No video meets more than one snapshot, and the timeline of a dominant channel is cut into slices.
+    """
+    require_columns(videos.columns, ["video_id", "channel_id", "published_at"], "videos")
+    require_columns(log.columns, _COUNTERS, "channel_statistics_log")
+    published = videos.selectExpr("video_id", "channel_id", "published_at AS time")
+    snapshot = F.struct("logged_at", "seq", *_COUNTERS)
+    logged = snapshots(log).select("channel_id", F.col("logged_at").alias("time"), "seq", snapshot.alias("snapshot"))
+    placed = F.isnotnull("channel_id") & F.isnotnull("time")
+    timeline = logged.unionByName(published.where(placed), allowMissingColumns=True).withColumns(
+        {"is_video": F.isnull("snapshot").cast("int"), "seq": F.coalesce("seq", F.xxhash64("video_id"))}
+    )
+    slices = Slices.plan(timeline, "channel_id", ["time", "is_video", "seq"], slice_rows)
+    matched = slices.greatest_before(slices.tag(timeline), "latest", F.col("snapshot")).where("is_video = 1")
+    stats = (F.col("latest")[name].alias(_SNAPSHOT_NAMES[name]) for name in ("seq", "logged_at", *_COUNTERS))
+    every = matched.unionByName(published.where(~placed), allowMissingColumns=True)
+    return every.select("video_id", "channel_id", F.col("time").alias("video_published_at"), *stats)
+
+
 def channel_profiles(channels: DataFrame) -> DataFrame:
     """What the table says about each channel itself, under feature names."""
     require_columns(channels.columns, ["channel_id"], "channels")

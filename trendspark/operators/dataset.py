@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendspark.functions import text
 from trendspark.functions.ratings import LABEL, TOP_RANK, label_name, reached_top
 from trendspark.operators.channels import CHANNEL_FEATURES
-from trendspark.operators.skew import look_up
+from trendspark.operators.skew import look_up_if_given
 from trendspark.operators.trends import ENDPOINTS, peak_metrics
 from trendspark.schemas import CHANNEL_COUNTERS, TABLES, require_columns
 
@@ -49,7 +49,7 @@ class VideoFeatures:
 
     @property
     def described_videos(self) -> DataFrame:
-        return self.videos if self.channels is None else look_up(self.videos, self.channels, "channel_id")
+        return self.videos if self.channels is None else look_up_if_given(self.videos, self.channels, "channel_id")
 
     def merge(self, moved: DataFrame) -> DataFrame:
         """Join all four to the videos of ``moved``, dropping those without metadata or without either vector.
@@ -63,14 +63,14 @@ class VideoFeatures:
         )
 
 
-def feature_table(moved: DataFrame, features: VideoFeatures) -> DataFrame:
+def feature_table(moved: DataFrame, features: VideoFeatures, carried: Sequence[str] = ()) -> DataFrame:
     """One row per video of ``moved`` that has metadata and both vectors, and per feature row of its channel.
 
-    Tied channel snapshots repeat a video; an unknown channel leaves nulls.
+    Tied channel snapshots repeat a video; an unknown channel leaves nulls. ``carried`` columns of ``moved`` come last.
     """
     rows = features.merge(moved).withColumnRenamed("published_at", "video_published_at")
     require_columns(rows.columns, FEATURE_COLUMNS, "The merge of the feature inputs")
-    return rows.withColumn("title", text.display_title("title")).select(*FEATURE_COLUMNS)
+    return rows.withColumn("title", text.display_title("title")).select(*FEATURE_COLUMNS, *carried)
 
 
 def labelled_dataset(

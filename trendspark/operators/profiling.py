@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,3 +43,8 @@ def _column_profile(rows: DataFrame) -> DataFrame:
         )
 
     return rows.agg(F.array(*(figures(*column) for column in rows.dtypes)).alias("all")).select(F.inline("all"))
+
+
+def preview(rows: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
+    """The first rows in the order of ``keys``. Each task keeps only its own first ones, so nothing is sorted whole."""
+    return rows.orderBy(*keys).limit(count)

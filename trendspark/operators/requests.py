@@ -45,10 +45,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def encode_requests(requests: DataFrame, encoders: Encoders = SIMPLE_ENCODERS) -> DataFrame:
-    """Each request once, with its ``error`` or else the raw model inputs, named and cleaned as in training."""
+    """Each request once, with its ``error`` or else the raw model inputs, named and cleaned as in training.
+
+    Repeated deliveries are rare and pictures are large, so pictures are encoded as they are read and never shuffled.
+    """
     valid = F.isnull("error")
     return (
-        spread(_request_columns(requests).dropDuplicates(["request_id"]))
+        spread(_request_columns(requests))
         .withColumn("error", _form_error())
         .withColumns(
             {
@@ -59,4 +62,5 @@ def encode_requests(requests: DataFrame, encoders: Encoders = SIMPLE_ENCODERS) -
         .withColumn("error", F.coalesce("error", F.when(F.isnull("image_emb"), UNREADABLE_IMAGE)))
         .withColumnsRenamed(COUNTER_INPUTS)
         .drop("image")
+        .dropDuplicates(["request_id"])
     )

@@ -107,6 +107,17 @@ class Slices:
         # At most two rows per cut, and MAX_SLICES bounds the cuts.
         return within.join(F.broadcast(offsets), self.columns, "left").withColumns(totals).drop("_before")
 
+    def greatest_before(self, tagged: DataFrame, name: str, term: Column) -> DataFrame:
+        """Add, under ``name``, the greatest ``term`` among the key's rows before this one."""
+        within = tagged.withColumn(name, F.max(term).over(self.window.rowsBetween(Window.unboundedPreceding, -1)))
+        if not self.cuts:
+            return within
+        per_slice = tagged.where(self.is_cut).groupBy(self.columns).agg(F.max(term).alias(name))
+        carried = per_slice.select(*self.columns, F.max(name).over(self.earlier_slices).alias("_before"))
+        # At most two rows per cut, and MAX_SLICES bounds the cuts.
+        joined = within.join(F.broadcast(carried), self.columns, "left")
+        return joined.withColumn(name, F.greatest(name, "_before")).drop("_before")
+
     def attach(self, tagged: DataFrame, per_key: DataFrame) -> DataFrame:
         """Left-join a table with one row per key, copying a hot key's row to each of its slices.
 
@@ -137,6 +148,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str =
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
+def look_up_if_given(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left :func:`look_up` that rows without a key go around. They match nothing, and would all meet in one task."""
+    given = F.col(key).isNotNull()
+    return look_up(rows.where(given), lookup, key).unionByName(rows.where(~given), allowMissingColumns=True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input of fewer files than there are cores, ahead of costly work per row.
 

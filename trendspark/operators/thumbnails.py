@@ -95,13 +95,13 @@ def with_thumbnail_vectors(
 ) -> DataFrame:
     """Add ``image_emb`` from each video's own thumbnail; null if that is missing or unreadable.
 
-    Encoding is the costly step, so it follows the join and files that no video wants are never decoded.
+    Most files are wanted, so all are encoded as they are read and only their small vectors are shuffled.
     """
     require_columns(files.columns, ["file_name", "content"], "thumbnail_files")
     own_id = F.left("file_name", F.length("file_name") - len(PICTURE_SUFFIX))
     contents = picture_files(files).select(own_id.alias("video_id"), "content")
-    joined = spread(wanted.join(contents, "video_id", "left"))
-    return joined.withColumn("image_emb", image_vector("content", encoder)).drop("content")
+    vectors = spread(contents).select("video_id", image_vector("content", encoder).alias("image_emb"))
+    return wanted.drop("image_emb").join(vectors, "video_id", "left")
 
 
 def visual_features(

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trendspark.jobs.features import write_channel_features
-from trendspark.operators import channels, reports, trends
+from trendspark.operators import channels, profiling, reports, trends
 from trendspark.plans.history import read_changes
 from trendspark.session import scratch_path
 from trendspark.sources.tables import read_table, read_tables
@@ -21,6 +21,17 @@ def channel_features(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return write_channel_features(spark, data_dir, as_of, scratch_path(spark, "channel_features"))
 
 
+def channel_features_preview(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The first five rows of the channel features, for a look at the table before it is written."""
+    features = channels.channel_features(*read_tables(spark, data_dir, "channels", "channel_statistics_log"), as_of)
+    return profiling.preview(features, ["channel_id", "stats_seq"])
+
+
+def channel_stats_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video with its channel's counters as they stood when it was published."""
+    return channels.stats_at_publication(*read_tables(spark, data_dir, "videos", "channel_statistics_log"))
+
+
 def latest_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one current snapshot of every logged channel, and how many rows tied for it."""
     return channels.latest_channel_stats(read_table(spark, data_dir, "channel_statistics_log"))

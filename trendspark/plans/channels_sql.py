@@ -76,3 +76,13 @@ SELECT CASE grouping(category_id) WHEN 1 THEN 'overall' ELSE 'category' END AS s
 FROM ({_VIDEO_METRICS})
 GROUP BY ROLLUP (category_id) HAVING grouping(category_id) = 1 OR category_id IS NOT NULL
 """
+
+STATS_AT_PUBLICATION = """
+SELECT video_id, videos.channel_id, published_at AS video_published_at, seq AS stats_seq,
+       logged_at AS channel_stats_timestamp, view_count AS channel_total_view_count,
+       subscriber_count AS channel_subscriber_count, video_count AS channel_total_video_count
+FROM videos LEFT JOIN channel_statistics_log AS log ON log.channel_id = videos.channel_id AND logged_at <= published_at
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY logged_at DESC, seq DESC) = 1
+"""
+
+FIRST_CHANNEL_FEATURES = f"FROM ({CHANNEL_FEATURES}) ORDER BY channel_id, stats_seq NULLS FIRST LIMIT 5"
