@@ -191,7 +191,7 @@ def test_the_reduced_model_sees_only_the_kept_inputs(spark, medium_dir, videos,
     assert_predicts_test_videos(records(published.test_predictions), videos)
     assert "lacks features that the report wants" in job_log.text
     with pytest.raises(MissingInputError, match="absent.txt"):
-        training.train_reduced_model(reports, medium_dir, output, "absent.txt")
+        training.train_reduced_model(reports, medium_dir, output, training.Pruning("absent.txt"))
 
 
 def test_a_reloaded_model_gives_the_same_probabilities(spark, data_dir):

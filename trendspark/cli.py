@@ -14,13 +14,16 @@ from trendspark.encoders.pretrained import PretrainedImageEncoder, PretrainedTit
 from trendspark.errors import TrendsparkError
 from trendspark.functions.ratings import TOP_RANK
 from trendspark.jobs import datasets, experiments, features, history, incremental, ingest, scoring, training
+from trendspark.jobs.backtest import monthly_backtest
 from trendspark.learning.recipes import RECIPES
+from trendspark.operators import profiling
+from trendspark.operators.importances import ALWAYS_KEPT
 from trendspark.operators.reports import cluster_trend_report
-from trendspark.operators.trends import REQUIRED_CHANGE_COLUMNS
-from trendspark.schemas import CHANGE_LOG, LABELLED_CSV, TABLES
+from trendspark.schemas import TABLES
 from trendspark.session import build_session
 from trendspark.sources import csv_files, folders
 from trendspark.sources.downloads import Fetcher, http_fetcher, recorded_fetcher
+from trendspark.sources.exports import earlier_exports
 from trendspark.sources.locations import Location
 from trendspark.sources.stored import VersionedFolder, store
 from trendspark.sources.tables import open_table, read_table, table_path
@@ -45,7 +48,7 @@ def ingest_databases(spark: SparkSession, chart_files: list, channel_files: list
 
 @command
 def download_thumbnails(
-    spark: SparkSession, data: str, output: str, responses: str = "", waves: int = 1, folder: str = ""
+    spark: SparkSession, data: str, output: str, responses: str = "", waves: int = 0, folder: str = ""
 ) -> None:
     """Fetch the thumbnails over HTTP, or from recorded responses; with --folder, also write them as files."""
     ingest.download_thumbnails(read_table(spark, data, "videos"), _fetcher(spark, responses), output, waves, folder)
@@ -71,8 +74,8 @@ def import_csv(spark: SparkSession, csv: str, table: Literal[*TABLES], data: str
 
 @command
 def import_dataset(spark: SparkSession, csv: str, output: str) -> None:
-    """Load the model inputs and labels of a flat CSV dataset, ready for training."""
-    store(csv_files.read_csv(spark, csv, LABELLED_CSV), output)
+    """Load the labels of a flat CSV dataset and whichever model inputs it has, ready for training."""
+    store(datasets.read_flat_dataset(spark, csv), output)
 
 
 @command
@@ -139,8 +142,7 @@ def feature_table(spark: SparkSession, data: str, as_of: datetime, output: str)
 @command
 def label(spark: SparkSession, table: str, changes: str, output: str, threshold: int = TOP_RANK) -> None:
     """Label a feature table from a change log in CSV."""
-    change_rows = csv_files.read_csv(spark, changes, {name: CHANGE_LOG[name] for name in REQUIRED_CHANGE_COLUMNS})
-    datasets.write_labelled_dataset(open_table(spark, table), change_rows, threshold, output)
+    datasets.label_from_csv_log(open_table(spark, table), changes, threshold, output)
 
 
 @command
@@ -151,7 +153,7 @@ def build_dataset(
     output: str,
     responses: str = "",
     encoders: str = "",
-    waves: int = 1,
+    waves: int = 0,
 ) -> None:
     """Run or resume all stages from the source tables to the labelled dataset."""
     fetcher = _fetcher(spark, responses)
@@ -183,7 +185,28 @@ def train_reduced(
     spark: SparkSession, data: str, reports: str, output: str, report_name: str = training.CURRENT_REPORT
 ) -> None:
     """Retrain on the inputs that an importance report keeps."""
-    training.train_reduced_model(open_table(spark, reports), data, output, report_name)
+    training.train_reduced_model(open_table(spark, reports), data, output, training.Pruning(report_name))
+
+
+@command
+def train_pruned(
+    spark: SparkSession,
+    dataset: str,
+    reports: str,
+    output: str,
+    report_name: str = training.CURRENT_REPORT,
+    threshold: float = 0.0,
+    always: list = ALWAYS_KEPT,
+) -> None:
+    """Retrain from a labelled dataset on the inputs that a report scores above a threshold, and on those named."""
+    pruning = training.Pruning(report_name, threshold, always)
+    training.train_pruned_model(open_table(spark, dataset), open_table(spark, reports), output, pruning)
+
+
+@command
+def backtest(spark: SparkSession, data: str, cutoffs: list, output: str) -> None:
+    """Train on what was known at each cutoff date, and store the predictions for the rest of its month."""
+    store(monthly_backtest(spark, data, list(map(datetime.fromisoformat, cutoffs))), output)
 
 
 @command
@@ -250,13 +273,13 @@ def stream_scores(
 def preview(spark: SparkSession, table: str, rows: int = 5) -> None:
     """Print the first rows of a table, by its first column."""
     stored = open_table(spark, table)
-    stored.orderBy(stored.columns[0]).show(rows)
+    profiling.preview(stored, stored.columns[:1], rows + 1).show(rows)
 
 
 @command
 def unused_folders(spark: SparkSession, output: str) -> None:
-    """Print the subfolders of an output that its current version no longer needs."""
-    for folder in VersionedFolder(spark, output).unused_folders():
+    """Print the folders of an output that its current version no longer needs."""
+    for folder in VersionedFolder(spark, output).unused_folders() + earlier_exports(spark, output):
         print(folder)
 
 

@@ -9,17 +9,28 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
-from trendspark.functions.ratings import TOP_RANK, label_name
+from trendspark.functions.ratings import LABEL, TOP_RANK, label_name
+from trendspark.functions.times import parse_instant
 from trendspark.jobs.ingest import download_thumbnails, saved_thumbnails
 from trendspark.operators import audits, channels, dataset, trends
 from trendspark.operators.history import position_changes
 from trendspark.operators.profiling import null_counts
 from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
-from trendspark.schemas import CHANNEL_COUNTERS, CHANNEL_TABLES, CHART_TABLES, TABLES, VIDEO_TABLES, require_columns
+from trendspark.schemas import (
+    CHANNEL_COUNTERS,
+    CHANNEL_TABLES,
+    CHART_TABLES,
+    LABELLED_CSV,
+    TABLES,
+    VIDEO_TABLES,
+    require_columns,
+)
 from trendspark.session import checkpoint, run_concurrently, run_together
+from trendspark.sources.csv_files import read_csv
 from trendspark.sources.downloads import Fetcher
 from trendspark.sources.stored import StoredTable, store
 from trendspark.sources.tables import read_table, read_tables
@@ -58,6 +69,13 @@ def read_training_rows(
     return dataset.training_rows(read_moving_videos(spark, data_dir) if moved is None else moved, features)
 
 
+def read_flat_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Ids, labels and whichever model inputs a CSV dataset has. A missing label column stops the job."""
+    rows = read_csv(spark, path, LABELLED_CSV, optional=LABELLED_CSV.keys() - {"video_id", LABEL})
+    integers = {LABEL: "int", "thumbnail_cluster": "int", "stats_seq": "bigint"}
+    return rows.withColumns({name: F.col(name).try_cast(integers[name]) for name in rows.columns if name in integers})
+
+
 def write_feature_table(spark: SparkSession, data_dir: str, as_of: datetime, output: str) -> DataFrame:
     """Publish the feature table, and log the rows after each merge and the nulls per column."""
     features = read_video_features(spark, data_dir, as_of)
@@ -76,7 +94,30 @@ def write_feature_table(spark: SparkSession, data_dir: str, as_of: datetime, out
 
 def write_labelled_dataset(features: DataFrame, changes: DataFrame, threshold: int, output: str) -> DataFrame:
     """Label a feature table from a change log, publish it and log the label counts."""
-    labelled = store(dataset.labelled_dataset(features, changes, threshold), output)
+    return _publish_labelled(dataset.labelled_dataset(features, changes, threshold), threshold, output)
+
+
+def label_from_csv_log(rows: DataFrame, log_path: str, threshold: int, output: str) -> DataFrame:
+    """:func:`write_labelled_dataset` from any CSV change log with the four columns that labelling needs.
+
+    Times that cannot be read count as missing, and ranks may be written as decimals.
+    """
+    fields = dict(zip(trends.REQUIRED_CHANGE_COLUMNS, ("string", "double", "double", "string")))
+    ranks = {name: F.col(name).try_cast("int") for name, kind in fields.items() if kind == "double"}
+    changes = read_csv(rows.sparkSession, log_path, fields)
+    changes = changes.withColumns(ranks | {"previous_timestamp": parse_instant("previous_timestamp")})
+    return write_labelled_dataset(rows, changes, threshold, output)
+
+
+def merge_and_label(spark: SparkSession, data_dir: str, as_of: datetime, output: str) -> DataFrame:
+    """Publish the labelled dataset of a data folder. One aggregate of its changes gives both ranks and labels."""
+    outcomes = trends.trend_outcomes(position_changes(read_table(spark, data_dir, "video_stats")))
+    features = read_video_features(spark, data_dir, as_of)
+    return _publish_labelled(dataset.feature_table(outcomes, features, (*trends.PEAK_METRICS, LABEL)), TOP_RANK, output)
+
+
+def _publish_labelled(labelled: DataFrame, threshold: int, output: str) -> DataFrame:
+    labelled = store(labelled, output)
     label = label_name(threshold)
     log.info("Rows per value of %s: %s", label, dict(sorted(labelled.groupBy(label).count().collect())))
     return labelled
@@ -90,7 +131,7 @@ def build_dataset(
     as_of: datetime,
     encoders: Encoders = SIMPLE_ENCODERS,
     threshold: int = TOP_RANK,
-    download_waves: int = 1,
+    download_waves: int | None = None,
 ) -> DataFrame:
     """Run every stage from the four source tables to the labelled dataset, each into a subfolder of ``output``.
 

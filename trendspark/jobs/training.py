@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.errors import MissingInputError, NotTrainableError
 from trendspark.functions.literals import constant_rows
 from trendspark.functions.ratings import LABEL
-from trendspark.jobs.datasets import read_moving_videos, read_training_rows
+from trendspark.jobs.datasets import read_flat_dataset, read_moving_videos, read_training_rows
 from trendspark.jobs.experiments import importance_table, predictions, report_quality
 from trendspark.learning import recipes
 from trendspark.learning.model_store import save_model
@@ -24,9 +24,9 @@ from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
 from trendspark.operators.trends import trend_metrics
 from trendspark.schemas import CHANNEL_TABLES
-from trendspark.session import checkpoint, run_together
+from trendspark.session import checkpoint, checkpoint_columns, run_together
 from trendspark.sources.stored import store
-from trendspark.sources.tables import read_table, read_tables
+from trendspark.sources.tables import open_table, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,12 @@ class PublishedModel:
     model_path: str
     test_predictions: DataFrame
 
+    @property
+    def with_settings(self) -> DataFrame:
+        """The test predictions, each with the settings that the search chose."""
+        settings = self.training.settings.searched
+        return self.test_predictions.withColumns({name: F.lit(value) for name, value in settings.items()})
+
 
 def train_model(labelled: DataFrame, output: str, recipe: recipes.Recipe = recipes.SERVING) -> PublishedModel:
     """Train a recipe on a labelled dataset or on training rows, then evaluate and :func:`publish` it."""
@@ -55,9 +61,10 @@ def train_model(labelled: DataFrame, output: str, recipe: recipes.Recipe = recip
 def publish(training: recipes.Training, output: str) -> PublishedModel:
     """Log the test quality, and store the ``model``, its ``search``, its ``test_predictions`` and their ``roc_curve``.
 
-    The model's ``importances`` are stored too, and once more as a text ``report`` for :func:`train_reduced_model`.
+    The model's ``importances`` are stored too, and once more as a text ``report`` for :func:`train_pruned_model`.
     """
     spark, model = training.rows.sparkSession, training.model
+    log.info("%s: %d inputs", model.name, model.trees.width)
     scores = importance_table(spark, {model.name: model.trees}, model.preparation.input_names)
     report = importances.format_reports(scores.withColumn("file_name", F.lit(CURRENT_REPORT)))
     scored = store(predictions(model.score(held_out_part(training.rows)), model.name), f"{output}/test_predictions")
@@ -77,7 +84,7 @@ def search_table(training: recipes.Training) -> DataFrame:
     """One row per setting that was cross-validated; none if there was no search or it failed."""
     trials = [
         {
-            **asdict(trial.settings),
+            **trial.settings.searched,
             "validated_videos": trial.validated_videos,
             "fold_aucs": trial.fold_aucs,
             "mean_auc": trial.mean_auc,
@@ -88,33 +95,82 @@ def search_table(training: recipes.Training) -> DataFrame:
     return constant_rows(training.rows.sparkSession, trials, _SEARCH_FIELDS)
 
 
-def train_reduced_model(
+def train_from_flat_dataset(
+    spark: SparkSession, path: str, output: str, recipe: recipes.Recipe = recipes.SERVING
+) -> PublishedModel:
+    """:func:`train_model` on whichever of the recipe's inputs a CSV dataset has, ready-made styles included."""
+    labelled = checkpoint_columns(read_flat_dataset(spark, path))
+    log.info("%d rows have no label and are left out", labelled.where(F.isnull(LABEL)).count())
+    return train_model(labelled, output, recipe)
+
+
+@dataclass(frozen=True)
+class Pruning:
+    """Keeps the inputs that the named report scores above ``threshold``, and those in ``always``."""
+
+    report_name: str = CURRENT_REPORT
+    threshold: float = 0.0
+    always: Sequence[str] = importances.ALWAYS_KEPT
+
+
+def train_pruned_model(
+    labelled: DataFrame,
     reports: DataFrame,
-    data_dir: str,
     output: str,
-    report_name: str = CURRENT_REPORT,
+    pruning: Pruning = Pruning(),
     recipe: recipes.Recipe = recipes.REDUCED,
 ) -> PublishedModel:
-    """Retrain on just the inputs that one of the importance ``reports`` scores above zero."""
-    spark, report = reports.sparkSession, checkpoint(reports.where(F.col("file_name") == report_name))
+    """Train on just those inputs of a labelled dataset that one of the importance ``reports`` keeps."""
+    report = checkpoint(reports.where(F.col("file_name") == pruning.report_name))
     if report.isEmpty():
-        raise MissingInputError(f"There is no importance report named {report_name}")
+        raise MissingInputError(f"There is no importance report named {pruning.report_name}")
 
     def choose_inputs(available: list[str]) -> Sequence[str]:
         scores = importances.importance_scores(importances.report_lines(report))
-        wanted = scores.where(F.col("score") > 0).select("feature")
-        lacking = wanted.where(~F.col("feature").isin(available)).orderBy("feature").take(_EXAMPLE_NAMES)
-        if lacking:
-            log.warning("The data lacks features that the report wants, such as %s", [name for (name,) in lacking])
-        kept = sorted(row.feature for row in importances.kept_features(report, available).collect())
+        wanted = scores.where(F.col("score") > pruning.threshold).select("feature")
+        absent = wanted.where(~F.col("feature").isin(available)).orderBy("feature").take(_EXAMPLE_NAMES)
+        if lacking := sorted({*pruning.always, *(name for (name,) in absent)}.difference(available)):
+            log.warning("The data lacks features that the report wants, such as %s", lacking)
+        kept = importances.kept_features(report, available, pruning.always, pruning.threshold).collect()
         if not kept:
-            raise NotTrainableError(f"{report_name} keeps none of the available features")
-        return kept
+            raise NotTrainableError(f"{pruning.report_name} keeps none of the available features")
+        log.info("%s: %d of %d inputs are kept", recipe.name, len(kept), len(available))
+        return sorted(row.feature for row in kept)
+
+    return publish(recipes.train(labelled, recipe, choose_inputs), output)
+
 
+def train_reduced_model(
+    reports: DataFrame,
+    data_dir: str,
+    output: str,
+    pruning: Pruning = Pruning(),
+    recipe: recipes.Recipe = recipes.REDUCED,
+) -> PublishedModel:
+    """:func:`train_pruned_model` on the videos of a data folder."""
+    spark = reports.sparkSession
     metrics = trend_metrics(position_changes(read_table(spark, data_dir, "video_stats")))
     moved = metrics.select("video_id", F.col(LABEL).alias("label"), *recipes.MOVEMENT_INPUTS)
-    rows = read_training_rows(spark, data_dir, moved=moved)
-    return publish(recipes.train(rows, recipe, choose_inputs), output)
+    return train_pruned_model(read_training_rows(spark, data_dir, moved=moved), reports, output, pruning, recipe)
+
+
+def train_prune_retrain(labelled: DataFrame, output: str) -> dict[str, PublishedModel]:
+    """Publish the ``full`` model, and then the ``reduced`` one on the inputs that the first one's report keeps."""
+    labelled = checkpoint_columns(labelled)
+    full = train_model(labelled, f"{output}/full", recipes.FULL)
+    report = open_table(labelled.sparkSession, f"{output}/full/report")
+    return {"full": full, "reduced": train_pruned_model(labelled, report, f"{output}/reduced")}
+
+
+def stage_scores(stages: Mapping[str, PublishedModel]) -> DataFrame:
+    """Each stage's importance ``score`` for every available input; null for those that it pruned."""
+    rows = []
+    for stage, published in stages.items():
+        model = published.training.model
+        scores = dict(zip(model.preparation.input_names, model.trees.importances()))
+        features = model.preparation.available_names
+        rows += [{"stage": stage, "feature": name, "score": scores.get(name)} for name in features]
+    return constant_rows(SparkSession.active(), rows, "stage string, feature string, score double")
 
 
 def train_from_raw(

@@ -21,10 +21,10 @@ from trendspark.learning.trees import TreeEnsemble, logistic
 
 # The deepest tree that MLlib grows.
 MAX_FOREST_DEPTH = 30
-# Limits a tree to 10,000 leaves. Every task needs the whole forest, so it must not grow with the data.
-MIN_FOREST_LEAF_SHARE = 1e-4
-# MLlib does not shrink the values of small leaves, so tiny ones would memorize single videos.
-MIN_BOOSTED_LEAF_ROWS = 10
+# A fully grown forest has about 40 nodes per row that it was fitted on, and every scoring task needs all of it.
+FOREST_ROWS = 200_000
+# All trees grow in the same pass, so even a small training set is work enough for several tasks.
+MIN_FOREST_PARTITIONS = 8
 # Relative to the largest variance; anything smaller is rounding noise.
 _NEGLIGIBLE_VARIANCE = 1e-10
 
@@ -40,16 +40,22 @@ class TrainingSet:
     def of(cls, prepared: DataFrame, width: int) -> TrainingSet:
         """Raises :class:`~trendspark.errors.NotTrainableError` unless both labels occur."""
         counts = ClassCounts.of(prepared).require_both()
-        return cls(fitting_rows(prepared, F.col("features"), counts.total * width, "label"), counts)
+        return cls(fitting_rows(prepared, F.col("features"), counts.total * width, "video_id", "label"), counts)
 
 
 @dataclass(frozen=True, order=True)
 class BoostSettings:
-    """Settings sort from the simplest model up."""
+    """Settings sort from the simplest model up. Raise ``min_leaf_rows`` to keep leaves from memorizing videos."""
 
     trees: int = 350
     max_depth: int = 6
     learning_rate: float = 0.08
+    min_leaf_rows: int = 1
+
+    @property
+    def searched(self) -> dict[str, int | float]:
+        """The settings that a grid varies, by name."""
+        return {"trees": self.trees, "max_depth": self.max_depth, "learning_rate": self.learning_rate}
 
 
 class Classifier(Protocol):
@@ -121,20 +127,20 @@ def _solver_axes(rows: DataFrame, inputs: Column, penalty: float) -> Projection:
     return Projection(mean.tolist(), axes[varying].tolist())
 
 
-def fit_random_forest(training: TrainingSet, trees: int = 100) -> Forest:
-    """Deep trees on bootstrap samples, with balanced weights."""
+def fit_random_forest(training: TrainingSet, trees: int = 100, max_rows: int | None = FOREST_ROWS) -> Forest:
+    """Fully grown trees on bootstrap samples, with balanced weights. The same rows give the same forest anywhere.
+
+    ``max_rows`` bounds the labelled rows that are fitted, and with them the size of the model: beyond it, the videos
+    with the smallest hashes are used. None fits all rows.
+    """
     learner = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=MAX_FOREST_DEPTH,
-        minWeightFractionPerNode=MIN_FOREST_LEAF_SHARE,
-        cacheNodeIds=True,
-        seed=SEED,
-        weightCol="weight",
+        numTrees=trees, maxDepth=MAX_FOREST_DEPTH, cacheNodeIds=True, seed=SEED, weightCol="weight"
     )
-    # All trees grow in the same pass, so even a small training set is work enough for every core.
-    rows, cores = training.rows, training.rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    rows, partitions = training.rows, training.rows.rdd.getNumPartitions()
+    if max_rows is not None and training.counts.total > max_rows:
+        share, draw = max_rows / training.counts.total, F.xxhash64("video_id") / 2.0**64 + 0.5
+        rows, partitions = rows.where(draw < 1.5 * share).orderBy(draw).limit(max_rows), round(partitions * share)
+    rows = rows.repartition(max(MIN_FOREST_PARTITIONS, partitions), "video_id").sortWithinPartitions("video_id")
     return Forest(learner.fit(rows.withColumn("weight", training.counts.balanced_weight)))
 
 
@@ -144,7 +150,7 @@ def fit_boosted_trees(training: TrainingSet, settings: BoostSettings = BoostSett
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=MIN_BOOSTED_LEAF_ROWS,
+        minInstancesPerNode=settings.min_leaf_rows,
         seed=SEED,
         weightCol="weight",
     )

@@ -12,16 +12,17 @@ from trendspark.session import checkpoint
 # Numbers per partition. Below the first a task is mostly overhead; the second is 128 MB of doubles.
 MIN_CELLS = 500_000
 MAX_CELLS = 16_000_000
+# Partitions stay small until there are this many.
+SMALL_PARTITIONS = 64
 
 
 def fitting_rows(rows: DataFrame, vector: Column, cells: int, *carried: str) -> DataFrame:
     """``vector`` as MLlib ``features`` beside the ``carried`` columns, checkpointed in partitions of good size.
 
     ``cells`` is the number of rows times the width. Rows are placed and ordered by ``video_id``, so a seeded fit
-    does not depend on how the input happened to be divided.
+    depends neither on how the input happened to be divided nor on the size of the cluster.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, math.ceil(cells / MIN_CELLS)), math.ceil(cells / MAX_CELLS))
+    partitions = max(1, min(SMALL_PARTITIONS, math.ceil(cells / MIN_CELLS)), math.ceil(cells / MAX_CELLS))
     placed = rows.select("video_id", vector.alias("features"), *carried).repartition(partitions, "video_id")
     ordered = placed.sortWithinPartitions("video_id")
     return checkpoint(ordered.select(array_to_vector("features").alias("features"), *carried))

@@ -20,6 +20,7 @@ from trendspark.session import run_together
 
 STYLE_COUNT = 10
 MAP_COLUMNS = ("pca1", "pca2")
+STYLE_COLUMNS = ("thumbnail_cluster", *MAP_COLUMNS)
 MAX_ITERATIONS = 300
 # Fitting ends once no centre moves further than this.
 _TOLERANCE = 1e-4
@@ -102,6 +103,13 @@ def style_vocabulary(count: int = STYLE_COUNT) -> Vocabulary:
     return Vocabulary("thumbnail_cluster", tuple(map(str, range(count))))
 
 
+def given_style_vocabulary(train: DataFrame) -> Vocabulary:
+    """The clusters that occur in a ready-made column, by number. The default is the commonest, the lowest on a tie."""
+    counts = dict(sorted(train.groupBy("thumbnail_cluster").count().dropna().collect()))
+    default = str(max(counts, key=counts.get)) if counts else None
+    return Vocabulary("thumbnail_cluster", tuple(map(str, counts)), default)
+
+
 def with_map_position(rows: DataFrame, projection: Projection) -> DataFrame:
     """Add ``pca1`` and ``pca2``, the first two components of ``image_emb``."""
     placed = rows.withColumn("_position", projection.components(F.col("image_emb")))

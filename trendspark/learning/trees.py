@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendspark.errors import ModelStoreError
 from trendspark.functions.vectors import map_vectors
 from trendspark.session import scratch_path
+from trendspark.sources.locations import Location
 
 NODES_TYPE = (
     "array<struct<tree int, node int, slot int, threshold double, below int, above int, leaf double, gain double>>"
@@ -44,11 +45,12 @@ class TreeEnsemble:
     @classmethod
     def from_mllib(cls, spark: SparkSession, model: GBTClassificationModel) -> TreeEnsemble:
         """The same model as nodes. PySpark shows the inside of a tree only through the saved form."""
-        path = scratch_path(spark, "boosted-trees")
-        model.write().session(spark).save(path)
-        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        split = ("split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild")
-        rows = saved.selectExpr("treeID", "id", *split, "prediction", "gain * impurityStats[0]").collect()
+        folder = Location(spark, scratch_path(spark, "boosted-trees"))
+        with folder.temporary():
+            model.write().session(spark).save(f"{folder.uri}/model")
+            saved = spark.read.parquet(f"{folder.uri}/model/data").select("treeID", "nodeData.*")
+            split = ("split.featureIndex", "get(split.leftCategoriesOrThreshold, 0)", "leftChild", "rightChild")
+            rows = saved.selectExpr("treeID", "id", *split, "prediction", "gain * impurityStats[0]").collect()
         weights, nodes = model.treeWeights, []
         for tree, node, slot, threshold, left, right, prediction, gain in rows:
             if left < 0:

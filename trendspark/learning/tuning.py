@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 from statistics import fmean
@@ -105,8 +104,7 @@ class EarlyStop:
 def stop_early(train: DataFrame, prepare: Preparer, settings: BoostSettings, patience: int = PATIENCE) -> EarlyStop:
     """Boost on four fifths of ``train`` until the loss on the rest has not fallen for ``patience`` rounds.
 
-    MLlib can neither wait out a plateau nor resume a fit. Few rows are overfitted after few trees, so they get a
-    short fit first, and the full one follows only if the loss was still falling near its end.
+    MLlib can neither wait out a plateau nor resume a fit, so all trees are fitted once and the model is cut back.
     """
     parts = with_split(train)
     validation = held_out_part(parts)
@@ -114,13 +112,9 @@ def stop_early(train: DataFrame, prepare: Preparer, settings: BoostSettings, pat
     preparation, training = prepared_for_fitting(train_part(parts), prepare)
     if not validation_videos:
         raise NotTrainableError("There are too few videos to hold any back for early stopping")
-    short_fit = min(3 * patience + math.isqrt(training.counts.total), settings.trees)
-    for budget in sorted({short_fit, settings.trees}):
-        trees = fit_boosted_trees(training, replace(settings, trees=budget))
-        losses = _log_losses(trees, preparation.apply(validation))
-        best = best_round(losses, patience)
-        if best + patience <= budget:
-            break
+    trees = fit_boosted_trees(training, settings)
+    losses = _log_losses(trees, preparation.apply(validation))
+    best = best_round(losses, patience)
     watched = tuple(losses[: best + patience])
     return EarlyStop(preparation, trees.first(best), watched, best, training.counts.total, validation_videos)
 

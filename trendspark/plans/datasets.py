@@ -8,25 +8,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.functions.ratings import LABEL, TOP_RANK
+from trendspark.functions.ratings import LABEL
 from trendspark.jobs import datasets as jobs
 from trendspark.operators import audits, dataset, profiling
 from trendspark.operators.history import position_changes
 from trendspark.operators.trends import ENDPOINTS, PEAK_METRICS
 from trendspark.plans.channels import AS_OF
-from trendspark.plans.history import read_changes
 from trendspark.schemas import CHANNEL_COUNTERS
-from trendspark.session import checkpoint, scratch_path
+from trendspark.session import scratch_path
 from trendspark.sources.csv_files import read_csv, write_csv
 from trendspark.sources.downloads import recorded_fetcher
 from trendspark.sources.tables import read_table
 
 
-def _merged(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    features = jobs.read_video_features(spark, data_dir, as_of)
-    return dataset.feature_table(jobs.read_moving_videos(spark, data_dir), features)
-
-
 def feature_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Ranks, both vectors, metadata and channel features of every video that moved, as stored."""
     return jobs.write_feature_table(spark, data_dir, as_of, scratch_path(spark, "feature_table"))
@@ -34,13 +28,12 @@ def feature_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def labelled_dataset(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The feature table with each video's peak metrics and top-10 label, as stored."""
-    features, changes = _merged(spark, data_dir, as_of), read_changes(spark, data_dir)
-    return jobs.write_labelled_dataset(features, changes, TOP_RANK, scratch_path(spark, "labelled_dataset"))
+    return jobs.merge_and_label(spark, data_dir, as_of, scratch_path(spark, "labelled_dataset"))
 
 
 def labelled_dataset_csv_scan(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The labelled dataset as it comes back from one flat CSV table, the form that other modelling tools take."""
-    labelled = checkpoint(dataset.labelled_dataset(_merged(spark, data_dir, as_of), read_changes(spark, data_dir)))
+    labelled = labelled_dataset(spark, data_dir, as_of)
     folder = scratch_path(spark, "labelled_dataset")
     write_csv(labelled, folder)
     return read_csv(spark, folder, dict(labelled.dtypes))

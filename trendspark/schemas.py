@@ -68,11 +68,13 @@ CHANGE_LOG: Schema = {
 
 CHANNEL_COUNTERS = ("channel_total_view_count", "channel_subscriber_count", "channel_total_video_count")
 
-# What training needs of a labelled dataset that comes as CSV. Other tools write counters with gaps as decimals.
+# What training can use of a labelled dataset that comes as CSV. Other tools write integers with gaps as decimals.
 LABELLED_CSV: Schema = {
     "video_id": "string",
-    "did_it_reach_the_top10": "int",
-    **dict.fromkeys(("start_position", "end_position", *CHANNEL_COUNTERS), "double"),
+    "stats_seq": "decimal(19,0)",
+    **dict.fromkeys(("did_it_reach_the_top10", "start_position", "end_position"), "double"),
+    **dict.fromkeys((*CHANNEL_COUNTERS, "total_hours", "total_rise_steps", "total_fall_steps"), "double"),
+    **dict.fromkeys(("thumbnail_cluster", "pca1", "pca2"), "double"),
     "title_emb": "array<float>",
     "image_emb": "array<float>",
 }
