@@ -71,7 +71,8 @@ def test_kernel_equals_a_sum_over_all_subsequences():
     def kernel(word: str, other: str) -> float:
         return sum(weight * features(other).get(letters, 0) for letters, weight in features(word).items())
 
-    marks, words = ["banana", "bandana", "çà"], np.array(["banana", "baxnana", "a", "", "nanananana", "çàb"], object)
+    marks = ["banana", "bandana", "çà"]
+    words = np.array(["banana", "baxnana", "a", "", "nanananana", "çàb"], object)
     expected = [[kernel(word, mark) for mark in marks] for word in words]
     landmarks, direction = string_kernel.Landmarks(marks), np.array([1.0, -2.0, 3.0])
     np.testing.assert_allclose(landmarks.embed(words) @ landmarks.embed(marks).T, expected, atol=1e-9)

@@ -95,7 +95,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, tmp_path, ou
 
     packed = corpus_pipeline.run(spark, folder, output)
     left = [doc["doc_id"] for doc in docs]
-    for (name, _), gone in zip(corpus_pipeline.STAGES, ([56, 9000, 9001, 9002, None], [50, 51, 9003, None], [54], [55])):
+    dropped = ([56, 9000, 9001, 9002, None], [50, 51, 9003, None], [54], [55])
+    for (name, _), gone in zip(corpus_pipeline.STAGES, dropped):
         stage = pq.read_table(f"{output}/{name}")
         for doc_id in gone:
             left.remove(doc_id)
