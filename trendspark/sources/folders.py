@@ -43,11 +43,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = location.uri
 
     def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_filesystem(uri)
-        if isinstance(files, fs.LocalFileSystem):
-            names = (entry.name for entry in os.scandir(root))
-        else:
-            names = (entry.base_name for entry in files.get_file_info(fs.FileSelector(root)))
+        names = _names_in(*task_filesystem(uri))
         while batch := list(islice(names, _NAMES_PER_BATCH)):
             yield pa.record_batch({"name": batch})
 
@@ -69,11 +65,19 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return names.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(describe, _LISTING_COLUMNS)
 
 
+def _names_in(files: fs.FileSystem, folder: str) -> Iterator[str]:
+    """A mounted folder's names are streamed. Elsewhere Arrow only offers one whole level at a time."""
+    if isinstance(files, fs.LocalFileSystem):
+        return (entry.name for entry in os.scandir(folder))
+    return (entry.base_name for entry in files.get_file_info(fs.FileSelector(folder)))
+
+
 def _files_among(files: fs.FileSystem, paths: list[str]) -> Iterator[fs.FileInfo]:
     for entry in files.get_file_info(paths):
         if entry.type == fs.FileType.Directory:
-            below = files.get_file_info(fs.FileSelector(entry.path, recursive=True))
-            yield from (found for found in below if found.is_file)
+            names = _names_in(files, entry.path)
+            while below := [f"{entry.path}/{name}" for name in islice(names, _NAMES_PER_BATCH)]:
+                yield from _files_among(files, below)
         elif entry.is_file:
             yield entry
 
