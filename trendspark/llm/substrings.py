@@ -41,9 +41,10 @@ from trendspark.llm.words import NOT_BLANK, Words, cut
 from trendspark.operators.skew import look_up
 
 MINIMISER_WORDS = 3
-TEXT_BYTES_PER_PORTION = 4 << 20
+TEXT_BYTES_PER_PORTION = 3 << 20
 TEXT_BYTES_PER_BUCKET = 2 << 20
 MAX_COMMON_MINIMISERS = 1_000_000
+DICTIONARY_EXCERPTS, EXCERPT_BYTES = 256, 1024
 
 # Words ``start`` to ``end`` of a document. ``variant`` tells apart different texts that share an id.
 _SPAN = np.dtype([("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("end", "i4")])
@@ -85,9 +86,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, balancing: Balan
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = docs.select(_key().alias("key"), "text").select("key.*", "text").where("doc_id IS NOT NULL")
-    common = docs.sparkSession.sparkContext.broadcast(_common_minimisers(texts, window, balancing))
-    send = partial(_send_runs, window=window, common=common, buckets=bucket_count(docs, TEXT_BYTES_PER_BUCKET))
-    repeats = map_groups(map_batches(texts, send, _PARCELS), "bucket", partial(_find_repeats, window=window), _SPANS)
+    probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(balancing.one_in)) == 0).select("text")
+    broadcast, buckets = docs.sparkSession.sparkContext.broadcast, bucket_count(docs, TEXT_BYTES_PER_BUCKET)
+    common, excerpts = broadcast(_common_minimisers(probed, window, balancing)), broadcast(_excerpts(probed))
+    send = partial(_send_runs, window=window, common=common, excerpts=excerpts, buckets=buckets)
+    find = partial(_find_repeats, window=window, excerpts=excerpts)
+    repeats = map_groups(map_batches(texts, send, _PARCELS), "bucket", find, _SPANS)
 
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     by_document = repeats.groupBy(F.struct("doc_id", "variant").alias(key))
@@ -119,20 +123,35 @@ def _minimiser_runs(words: Words, window: int, common: np.ndarray) -> tuple[np.n
     return route[runs[:-1]], first[runs[:-1]], first[runs[1:] - 1] + window
 
 
-def _common_minimisers(texts: DataFrame, window: int, balancing: Balancing) -> np.ndarray:
+def _common_minimisers(probed: DataFrame, window: int, balancing: Balancing) -> np.ndarray:
     def list_minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for _, portion in portions(batch["text"]):
                 route, _, _ = _minimiser_runs(Words.of(portion, NOT_BLANK), window, np.empty(0))
                 yield {"minimiser": route.view(np.int64)}
 
-    probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(balancing.one_in)) == 0).select("text")
     counts = map_batches(probed, list_minimisers, pa.schema({"minimiser": pa.int64()})).groupBy("minimiser").count()
     commonest = counts.where(F.col("count") >= balancing.runs).orderBy(F.desc("count")).limit(MAX_COMMON_MINIMISERS)
     return np.sort(commonest.toArrow()["minimiser"].to_numpy().view(np.uint64))
 
 
-def _send_runs(batches: Iterator[pa.RecordBatch], window: int, common: Broadcast, buckets: int) -> Iterator[Columns]:
+def _excerpts(probed: DataFrame) -> bytes:
+    """Some of the corpus as a compression dictionary, with which even a parcel of a few runs packs well."""
+    excerpts = probed.select(F.substring(F.col("text").cast("binary"), 1, EXCERPT_BYTES)).dropna()
+    return b" ".join(excerpt for (excerpt,) in excerpts.take(DICTIONARY_EXCERPTS)).rjust(8)
+
+
+def _dictionary(excerpts: Broadcast) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(excerpts.value, zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _send_runs(
+    batches: Iterator[pa.RecordBatch], window: int, common: Broadcast, excerpts: Broadcast, buckets: int
+) -> Iterator[Columns]:
+    dictionary = _dictionary(excerpts)
+    by_words = zstandard.ZstdCompressionParameters.from_level(1, min_match=5, hash_log=16)
+    dictionary.precompute_compress(compression_params=by_words)
+    compress_text = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=by_words).compress
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         for part, texts in portions(batch["text"], TEXT_BYTES_PER_PORTION):
@@ -158,7 +177,7 @@ def _send_runs(batches: Iterator[pa.RecordBatch], window: int, common: Broadcast
             yield {
                 "bucket": [bucket[order[start]] for start, _ in parcels],
                 "spans": [compress(_by_plane(spans[order[start:stop]])) for start, stop in parcels],
-                "strings": [compress(packed[at[start] : at[stop]]) for start, stop in parcels],
+                "strings": [compress_text(packed[at[start] : at[stop]]) for start, stop in parcels],
             }
 
 
@@ -179,9 +198,9 @@ def _seen_earlier(strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[code]
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, excerpts: Broadcast) -> Iterator[Columns]:
     """The repeated spans of one bucket. Equal runs are settled batch by batch, so only distinct ones are held."""
-    expand = zstandard.ZstdDecompressor().decompress
+    expand = zstandard.ZstdDecompressor(_dictionary(excerpts)).decompress
     spans, strings = np.empty(0, _SPAN), pa.array([], pa.large_binary())
     for batch in batches:
         arrived = np.concatenate([_from_planes(expand(parcel)) for parcel in batch["spans"].to_pylist()])
