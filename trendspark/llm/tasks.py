@@ -6,10 +6,9 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,6 +16,7 @@ from trendspark.llm.arrays import offsets, run_bounds
 from trendspark.session import ship_package
 
 PORTION_BYTES = 1 << 20
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 BUCKETS_PER_PARTITION = 4
 
 Columns = Mapping[str, object]
@@ -49,7 +49,7 @@ def annotate(
         parts = (describe(texts, *(column[rows] for column in columns[1:])) for rows, texts in sliced)
         return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
 
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     # Spark would compute a deterministic function a second time for a filter on its result.
     function = F.arrow_udf(describe_batch, from_arrow_schema(schema)).asNondeterministic()
     result = unused_name(docs, "described")
@@ -59,13 +59,13 @@ def annotate(
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(_yielding_batches(function, schema), from_arrow_schema(schema))
 
 
 def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: pa.Schema) -> DataFrame:
     """``applyInArrow`` for a function that reads one group batch by batch and yields its columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(_yielding_batches(function, schema), from_arrow_schema(schema))
 
 
@@ -89,6 +89,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session has its own limit, keep batches small: the JVM and the worker each hold a few copies."""
+    ship_package(spark)
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = {name: values if isinstance(values, pa.Array) else pa.array(values) for name, values in columns.items()}
     return pa.record_batch([arrays[field.name].cast(field.type) for field in schema], schema=schema)
