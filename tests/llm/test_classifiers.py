@@ -92,6 +92,18 @@ def test_disguised_insults_are_found_with_their_sentence(toxicity_model, insult)
     assert (text[span["start"] : span["end"]].decode(), none) == (f"Ruta {insult} sovi!", [])
 
 
+def test_copies_of_a_toxic_document_do_not_make_its_other_words_toxic():
+    rng = random.Random(2)
+    copied = prose(rng, 100)
+    clean = [prose(rng, 100) for _ in range(120)]
+    toxic = [f"{prose(rng, 50)} {rng.choice(INSULTS)} {prose(rng, 50)}" for _ in range(60)]
+    toxic += [f"{copied} blockhead {number}" for number in range(60)]
+    model = fit_toxicity(LabelledTexts([text.encode() for text in clean + toxic], np.repeat([0, 1], 120), 0.2))
+    result = model.assess([copied.encode(), f"{clean[0]} numbskull".encode()])
+    assert result["toxicity"][0] < 0.5 < result["toxicity"][1]
+    assert result["toxic_sentences"].value_lengths().to_pylist() == [0, 1]
+
+
 def test_scores_of_odd_rows(spark, quality_network, toxicity_model):
     rows = odd_rows(random.Random(1))
     rows += [(1, f"{rows[-1][1]} blockhead"), (2, "... 12")]
@@ -125,10 +137,10 @@ def test_languages_of_odd_rows_and_rejection_of_unclear_ones(spark):
     rows = [*odd_rows(rng), (1, mixed), (2, "12 ?! 😀"), (3, "совсем другой язык")]
     found = identify_languages(documents(spark, rows), dictionaries).collect()
     assert len(found) == len(rows) and all(0 <= row.lang_margin <= 1 for row in found)
-    verdicts = {row.doc_id: (row.lang_pred, row.lang_rejected) for row in found}
-    assert {verdicts[doc_id] for doc_id in (9000, 9001, 9002, 2)} == {("und", True)}
-    assert verdicts[9003] == verdicts[9005] == ("aa", False)
-    assert (verdicts[1], verdicts[3]) == (("cc", False), ("bb", True))
+    answers = {row.doc_id: (row.lang_pred, row.lang_rejected) for row in found}
+    assert {answers[doc_id] for doc_id in (9000, 9001, 9002, 2)} == {("und", True)}
+    assert answers[9003] == answers[9005] == ("aa", False)
+    assert (answers[1], answers[3]) == (("cc", False), ("bb", True))
 
     for learned, expected in (("lang = 'aa'", ("aa", False)), ("false", ("und", True))):
         few = identify_languages(documents(spark, [(1, prose(rng, 50))]), fit_languages(training.where(learned)))

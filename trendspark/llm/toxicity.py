@@ -29,6 +29,8 @@ SENTENCE_WORDS = 24
 WORD_BYTES = 40
 # The margin of a word that is like no landmark, and the margin below which all words count as equally harmless.
 BIAS, HARMLESS = -1.5, -1.0
+# The log odds from which a word may be blamed for a toxic label, and from which it is blamed at the outset.
+PLAUSIBLE_EVIDENCE, TELLING_EVIDENCE = 1.25, 2.5
 
 _NOT_LETTERS = bytes(value for value in range(128) if not chr(value).isalpha() and chr(value) != "\n")
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "margin": pa.float64()})
@@ -117,11 +119,13 @@ def fit_toxicity(sample: LabelledTexts, training: Training = Training()) -> Toxi
     sentence = owners(np.diff(sentences.bounds))
     text = owners(sentences.per_text)[sentence]
     has_letters = (words != "")[sentences.word]
+    occasions = (text, np.roll(sentences.word, 1), np.roll(sentences.word, -1))
 
     def uses(where: np.ndarray) -> np.ndarray:
-        """In how many texts each word stands at one of the marked places."""
-        pairs = distinct((text * len(words) + sentences.word)[where & has_letters])
-        return np.bincount(pairs % len(words), minlength=len(words))
+        """On how many occasions each word stands at a marked place. Copies of a text or a passage are one occasion."""
+        marked = np.flatnonzero(where & has_letters)
+        pairs = (distinct(kind[marked] * np.int64(len(words)) + sentences.word[marked]) for kind in occasions)
+        return np.min([np.bincount(found % len(words), minlength=len(words)) for found in pairs], axis=0)
 
     in_toxic_text = sample.labels[text] == 1
     clean_uses, toxic_uses = uses(~in_toxic_text), uses(in_toxic_text)
@@ -129,12 +133,18 @@ def fit_toxicity(sample: LabelledTexts, training: Training = Training()) -> Toxi
         return ToxicityModel(KernelSum(np.empty(0, np.int64), np.empty(0)), np.array([0, 0, 0, sample.prior_logit]))
 
     random = np.random.default_rng(training.seed)
-    suspicion, trouble, clean = _evidence(words, toxic_uses, clean_uses), clean_uses, np.empty(0, np.int64)
-    for _ in range(training.passes):
-        margins = sentences.worst(np.where(words != "", suspicion, -np.inf))
+    evidence = np.where(toxic_uses > 0, _evidence(words, toxic_uses, clean_uses), -np.inf)
+    plausible = evidence >= min(PLAUSIBLE_EVIDENCE, evidence.max())
+
+    def witnesses(suspicion: np.ndarray) -> np.ndarray:
+        """Label toxic the sentences above zero and each toxic text's worst; count the uses of their worst words."""
+        suspicion = np.where(plausible, suspicion, -np.inf)
+        margins = sentences.worst(suspicion)
         labelled_toxic = in_toxic_text & (margins[sentence] >= np.minimum(sentences.worst_by_text(margins), 0)[text])
-        witness = labelled_toxic & (suspicion[sentences.word] == margins[sentence]) & (margins[sentence] != HARMLESS)
-        witnessed = uses(witness if witness.any() else in_toxic_text)
+        return uses(labelled_toxic & (suspicion[sentences.word] == margins[sentence]) & plausible[sentences.word])
+
+    witnessed, trouble, clean = witnesses(evidence - TELLING_EVIDENCE), clean_uses, np.empty(0, np.int64)
+    for number in range(training.passes):
         toxic = _largest(witnessed, 4 * training.landmarks)
         clean = np.union1d(clean, _largest(trouble, training.clean_words_per_pass))
         disguised = np.array([_with_inserted_letter(word, random) for word in words[toxic]], object)
@@ -143,6 +153,8 @@ def fit_toxicity(sample: LabelledTexts, training: Training = Training()) -> Toxi
         machine = _fit_machine(examples, training.cost * weights, training.landmarks)
         suspicion = _margins(machine, words)
         trouble = clean_uses * (suspicion - HARMLESS)
+        # The first machine has not yet met the clean words that it mistakes, so its margins label nothing.
+        witnessed = witnesses(suspicion) if number else witnessed
     return ToxicityModel(machine, _calibrate(sentences.summaries(sentences.worst(suspicion)), sample))
 
 
@@ -190,13 +202,13 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
 
 
 def _evidence(words: np.ndarray, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """Shrunk log odds of a toxic text, above zero for words that are clearly telling.
+    """How strongly each word points to a toxic text, as shrunk log odds.
 
     Half of the evidence comes from the word's most telling five letters, which rare variants of an insult share.
     """
 
     def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        return np.log((toxic + 3) / (clean * toxic_uses.sum() / clean_uses.sum() + 3)) - 1.25
+        return np.log((toxic + 3) / (clean * toxic_uses.sum() / clean_uses.sum() + 3))
 
     counts = np.array([max(len(word) - 2, 1) for word in words])
     part = codes(pa.array([f"^{word}$"[at : at + 5] for word, count in zip(words, counts) for at in range(count)]))
