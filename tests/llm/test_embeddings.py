@@ -34,7 +34,7 @@ def test_pairs_at_the_limit_share_a_filter_as_often_as_promised(width, direction
     assert len({row for row, _ in first & second}) >= 0.97 * len(vectors)
 
 
-def test_classes_equal_all_pairs(spark):
+def test_classes_equal_all_pairs(spark, small_batches):
     rng = np.random.default_rng(3)
     centre, *others = unit(rng.normal(size=(60, 16)))
     chain = [others[0]]

@@ -40,7 +40,7 @@ def crowded_corpus() -> list[tuple]:
 @pytest.mark.parametrize(
     "settings", [JoinSettings(homes_per_region=12, points_per_tile=16), JoinSettings(percent=40, shingle_words=2)]
 )
-def test_join_equals_all_pairs_however_regions_are_divided(spark, settings):
+def test_join_equals_all_pairs_however_regions_are_divided(spark, small_batches, settings):
     rows = crowded_corpus()
     found = jaccard_join(documents(spark, rows), settings).select(*COLUMNS)
     assert unordered(found) == by_all_pairs(rows, settings.percent, settings.shingle_words)

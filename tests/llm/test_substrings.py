@@ -21,7 +21,7 @@ def by_all_windows(rows: list[tuple], window: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("window", "balancing"), [(13, Balancing()), (13, Balancing(1, 3)), (2, Balancing())])
-def test_equals_a_table_of_all_windows(spark, window, balancing):
+def test_equals_a_table_of_all_windows(spark, small_batches, window, balancing):
     rng = random.Random(5)
     passage, line = prose(rng, 60), prose(rng, 9)
     texts = [f"{prose(rng, rng.randint(0, 20))}\n{edited(rng, passage, rng.randint(0, 3))}" for _ in range(60)]
