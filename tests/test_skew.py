@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, sql_table
 from trendspark.operators import channels, dataset, evaluation, history, requests, thumbnails, trends
-from trendspark.operators.skew import Slices, look_up_if_given
+from trendspark.operators.skew import Slices, look_up_if_given, look_up_many
 from trendspark.plans import datasets
 from trendspark.plans.channels_sql import STATS_AT_PUBLICATION
 from trendspark.plans.history_sql import POSITION_CHANGES
@@ -118,6 +118,15 @@ def test_rows_without_a_key_go_around_a_join(spark):
     assert [count for _, count in per_task] == [500] * 6
 
 
+def test_the_join_to_a_flood_of_tied_channel_rows_is_split(spark, capsys):
+    videos = frame(spark, "video_id string, channel_id string", [("a", "hot"), ("b", "unknown"), ("c", None)])
+    with large_tables(spark):
+        joined = look_up_many(videos, a_third_hot(spark, "channel_id"), "channel_id")
+        counts = joined.groupBy("video_id").agg(F.count("*"), F.max("id"))
+        assert "Join(skew=true)" in plan_of(counts, capsys, run=True)
+    assert sorted(counts.collect()) == [("a", 30_000, 89_997), ("b", 1, None), ("c", 1, None)]
+
+
 def test_a_sliced_timeline_gives_the_same_counters_at_publication(spark, data_dir):
     sliced = channels.stats_at_publication(*read_tables(spark, data_dir, "videos", "channel_statistics_log"), 3)
     assert_same_rows(sliced, sql_table(data_dir, STATS_AT_PUBLICATION))

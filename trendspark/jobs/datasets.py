@@ -41,7 +41,8 @@ log = logging.getLogger(__name__)
 def read_video_features(spark: SparkSession, data_dir: str, as_of: datetime) -> dataset.VideoFeatures:
     """Everything that the feature table takes from a data folder besides the ranks."""
     *per_video, channel_rows, counter_log = read_tables(spark, data_dir, *VIDEO_TABLES, *CHANNEL_TABLES)
-    return dataset.VideoFeatures(*per_video, channels.channel_features(channel_rows, counter_log, as_of))
+    described = channels.channel_features(channel_rows, counter_log, as_of)
+    return dataset.VideoFeatures(*per_video, described, with_ties=True)
 
 
 def read_moving_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +114,7 @@ def merge_and_label(spark: SparkSession, data_dir: str, as_of: datetime, output:
     """Publish the labelled dataset of a data folder. One aggregate of its changes gives both ranks and labels."""
     outcomes = trends.trend_outcomes(position_changes(read_table(spark, data_dir, "video_stats")))
     features = read_video_features(spark, data_dir, as_of)
+    features = replace(features, channels=checkpoint(features.channels))
     return _publish_labelled(dataset.feature_table(outcomes, features, (*trends.PEAK_METRICS, LABEL)), TOP_RANK, output)
 
 
@@ -162,6 +164,6 @@ def build_dataset(
 
     encoded = visual_features(trends.trend_metrics(changes), videos, saved_thumbnails(downloads), encoders.image)
     visual = stage("image_vectors", partial(store, encoded))
-    features = dataset.VideoFeatures(visual, title_vectors, videos, described)
+    features = dataset.VideoFeatures(visual, title_vectors, videos, described, with_ties=True)
     merged = dataset.feature_table(visual.select("video_id", *trends.ENDPOINTS), features)
     return stage("labelled_dataset", partial(write_labelled_dataset, merged, changes, threshold))

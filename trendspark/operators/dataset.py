@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendspark.functions import text
 from trendspark.functions.ratings import LABEL, TOP_RANK, label_name, reached_top
 from trendspark.operators.channels import CHANNEL_FEATURES
-from trendspark.operators.skew import look_up_if_given
+from trendspark.operators.skew import look_up_if_given, look_up_many
 from trendspark.operators.trends import ENDPOINTS, peak_metrics
 from trendspark.schemas import CHANNEL_COUNTERS, TABLES, require_columns
 
@@ -35,12 +35,16 @@ MIN_STRATIFIED_SHARE = 0.05
 
 @dataclass(frozen=True)
 class VideoFeatures:
-    """The tables that describe a video apart from its ranks; ``channels`` holds channel features, if wanted."""
+    """The tables that describe a video apart from its ranks; ``channels`` holds channel features, if wanted.
+
+    ``with_ties`` says that a channel may have any number of rows there, one for each snapshot that tied.
+    """
 
     image_vectors: DataFrame
     title_vectors: DataFrame
     videos: DataFrame
     channels: DataFrame | None
+    with_ties: bool = False
 
     def __post_init__(self) -> None:
         require_columns(self.image_vectors.columns, TABLES["image_vectors"], "image_vectors")
@@ -49,7 +53,9 @@ class VideoFeatures:
 
     @property
     def described_videos(self) -> DataFrame:
-        return self.videos if self.channels is None else look_up_if_given(self.videos, self.channels, "channel_id")
+        if self.channels is None:
+            return self.videos
+        return (look_up_many if self.with_ties else look_up_if_given)(self.videos, self.channels, "channel_id")
 
     def merge(self, moved: DataFrame) -> DataFrame:
         """Join all four to the videos of ``moved``, dropping those without metadata or without either vector.

@@ -154,6 +154,13 @@ def look_up_if_given(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return look_up(rows.where(given), lookup, key).unionByName(rows.where(~given), allowMissingColumns=True)
 
 
+def look_up_many(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """:func:`look_up_if_given` where a key may be hot on either side. Only an inner join can be split on both."""
+    given = F.col(key).isNotNull()
+    unmatched = look_up(rows.where(given), lookup.select(key).distinct(), key, "anti").unionByName(rows.where(~given))
+    return look_up(rows, lookup, key, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input of fewer files than there are cores, ahead of costly work per row.
 
