@@ -180,7 +180,8 @@ def _measure(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """Add the Jaccard ``distance`` between ``node`` and ``pivot``."""
     pivots = points.selectExpr("node AS pivot", "size AS pivot_size", "atoms AS pivot_atoms")
     joined = pairs.join(points.select("node", "size", "atoms", "weights"), "node").join(pivots, "pivot")
-    common = F.arrow_udf(_common_weight, "long")("atoms", "weights", "pivot_atoms")
+    # Spark would compute a deterministic function a second time, in a second worker, for a filter on the distance.
+    common = F.arrow_udf(_common_weight, "long").asNondeterministic()("atoms", "weights", "pivot_atoms")
     distance = F.expr("if(node = pivot, 0D, 1 - common / (size + pivot_size - common))")
     return joined.withColumn("common", common).select(*pairs.columns, distance.alias("distance"))
 

@@ -93,31 +93,32 @@ def _post_shingles(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
     for batch in batches:
         for part, texts in portions(batch["text"], TEXT_BYTES_PER_PORTION):
             rows = np.fromiter(row_numbers, np.int64, len(texts))
-            shingles, holder, bounds = _shingles(texts, length)
-            holders = np.diff(bounds)
-            holder_sets, group = np.unique(np.add.reduceat(mix(holder), bounds[:-1]), return_inverse=True)
-
-            bucket = (shingles // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
-            cuts = run_bounds(bucket)
-            yield _parcels(
-                bucket=bucket[cuts[:-1]],
-                portion=np.full(len(cuts) - 1, rows[0]),
-                hashes=nest(shingles.view(np.int64), cuts),
-                groups=nest(group, cuts),
-                holders=nest(holders, cuts),
-            )
-
-            example = np.empty(len(holder_sets), np.int64)
-            example[group] = np.arange(len(group))
-            members = np.sort(holder[ranges(bounds[example], holders[example])] << 32 | owners(holders[example]))
-            roster = records(
-                row=rows,
-                doc_id=batch["doc_id"][part],
-                text_hash=batch["text_hash"][part],
-                size=np.bincount(holder, minlength=len(texts)),
-                groups=nest(members & 0xFFFFFFFF, offsets(np.bincount(members >> 32, minlength=len(texts)))),
-            )
-            yield _parcels(bucket=-1 - rows[:1], portion=rows[:1], roster=nest(roster, np.array([0, len(texts)])))
+            document = {"row": rows, "doc_id": batch["doc_id"][part], "text_hash": batch["text_hash"][part]}
+            yield from _post_portion(document, texts, length, buckets)
+
+
+def _post_portion(document: Columns, texts: list[bytes], length: int, buckets: int) -> Iterator[Columns]:
+    """One parcel for each bucket, and the roster. A portion is named after its first row."""
+    shingles, holder, bounds = _shingles(texts, length)
+    holders, portion = np.diff(bounds), document["row"][:1]
+    holder_sets, group = np.unique(np.add.reduceat(mix(holder), bounds[:-1]), return_inverse=True)
+
+    bucket = (shingles // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
+    cuts = run_bounds(bucket)
+    yield _parcels(
+        bucket=bucket[cuts[:-1]],
+        portion=portion.repeat(len(cuts) - 1),
+        hashes=nest(shingles.view(np.int64), cuts),
+        groups=nest(group, cuts),
+        holders=nest(holders, cuts),
+    )
+
+    example = np.empty(len(holder_sets), np.int64)
+    example[group] = np.arange(len(group))
+    members = np.sort(holder[ranges(bounds[example], holders[example])] << 32 | owners(holders[example]))
+    groups = nest(members & 0xFFFFFFFF, offsets(np.bincount(members >> 32, minlength=len(texts))))
+    roster = records(**document, size=np.bincount(holder, minlength=len(texts)), groups=groups)
+    yield _parcels(bucket=-1 - portion, portion=portion, roster=nest(roster, np.array([0, len(texts)])))
 
 
 def _parcels(**columns: np.ndarray | pa.Array) -> Columns:

@@ -153,32 +153,41 @@ def _send_runs(
     dictionary.precompute_compress(compression_params=by_words)
     compress_text = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=by_words).compress
     compress = zstandard.ZstdCompressor(level=1).compress
+
+    def parcels(documents: dict[tuple[int, int], bytes]) -> Columns:
+        route, spans, strings = _runs(documents, window, common.value)
+        settled = _seen_earlier(strings, spans["doc_id"])
+        bucket = (mix(route) % np.uint64(buckets)).astype(np.int64)
+        order = np.flatnonzero(~settled)[np.argsort(bucket[~settled], kind="stable")]
+        by_bucket = [order[start:stop] for start, stop in pairwise(run_bounds(bucket[order]))]
+        any_bucket = -1 - hash(next(iter(documents))) % buckets
+        return {
+            "bucket": [any_bucket, *(bucket[runs[0]] for runs in by_bucket)],
+            "spans": [compress(_by_plane(spans[runs])) for runs in (settled, *by_bucket)],
+            "strings": [None, *(compress_text(_joined(strings.take(runs))) for runs in by_bucket)],
+        }
+
     for batch in batches:
         for part, texts in portions(batch["text"], TEXT_BYTES_PER_PORTION):
             keys = zip(batch["doc_id"][part].to_pylist(), batch["variant"][part].to_pylist())
-            documents = dict(zip(keys, texts))
-            words = Words.of(list(documents.values()), NOT_BLANK)
-            route, first, end = _minimiser_runs(words, window, common.value)
-            text = words.text_of(first)
-            spans = np.array([(*key, 0, 0) for key in documents], _SPAN)[text]
-            spans["start"], spans["end"] = first - words.bounds[text], end - words.bounds[text]
-            spaced, places = words.spaced()
-            strings = cut(spaced, places[first], places[end])
-
-            settled = _seen_earlier(strings, spans["doc_id"])
-            any_bucket = -1 - hash(next(iter(documents))) % buckets
-            yield {"bucket": [any_bucket], "spans": [compress(_by_plane(spans[settled]))], "strings": [None]}
-
-            bucket = (mix(route) % np.uint64(buckets)).astype(np.int64)
-            order = np.flatnonzero(~settled)[np.argsort(bucket[~settled], kind="stable")]
-            parcels = list(pairwise(run_bounds(bucket[order]).tolist()))
-            packed = memoryview(strings.take(order).buffers()[2])
-            at = offsets((places[end] - places[first])[order])
-            yield {
-                "bucket": [bucket[order[start]] for start, _ in parcels],
-                "spans": [compress(_by_plane(spans[order[start:stop]])) for start, stop in parcels],
-                "strings": [compress_text(packed[at[start] : at[stop]]) for start, stop in parcels],
-            }
+            yield parcels(dict(zip(keys, texts)))
+
+
+def _runs(
+    documents: dict[tuple[int, int], bytes], window: int, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Routing hash, span and words of each run in the texts, which are given by id and variant."""
+    words = Words.of(list(documents.values()), NOT_BLANK)
+    route, first, end = _minimiser_runs(words, window, common)
+    text = words.text_of(first)
+    spans = np.array([(*key, 0, 0) for key in documents], _SPAN)[text]
+    spans["start"], spans["end"] = first - words.bounds[text], end - words.bounds[text]
+    spaced, places = words.spaced()
+    return route, spans, cut(spaced, places[first], places[end])
+
+
+def _joined(strings: pa.Array) -> bytes:
+    return b"".join(strings.to_numpy(zero_copy_only=False))
 
 
 def _by_plane(spans: np.ndarray) -> bytes:
@@ -220,7 +229,7 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, excerpts: Broa
 
 def _repeated_windows(spans: np.ndarray, strings: pa.Array, window: int) -> np.ndarray:
     """Unpack runs into windows, sort them by hash, and compare the bytes of those that then have an equal neighbour."""
-    words = Words.of([b"".join(strings.to_numpy(zero_copy_only=False))], NOT_BLANK)
+    words = Words.of([_joined(strings)], NOT_BLANK)
     lengths = spans["end"] - spans["start"]
     run_starts = offsets(lengths)[:-1]
     run, first = owners(lengths - window + 1), ranges(run_starts, lengths - window + 1)

@@ -47,7 +47,9 @@ def annotate(
     def describe_batch(*columns: pa.Array) -> pa.Array:
         sliced = portions(columns[0], portion_bytes)
         parts = (describe(texts, *(column[rows] for column in columns[1:])) for rows, texts in sliced)
-        return pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
+        described = pa.concat_arrays([_batch(part, schema).to_struct_array() for part in parts])
+        _release_memory()
+        return described
 
     _prepare(docs.sparkSession)
     # Spark would compute a deterministic function a second time for a filter on its result.
@@ -96,6 +98,12 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
+def _release_memory() -> None:
+    """An executor's Python workers take turns, and each would otherwise hold on to its peak while it waits."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = {name: values if isinstance(values, pa.Array) else pa.array(values) for name, values in columns.items()}
     return pa.record_batch([arrays[field.name].cast(field.type) for field in schema], schema=schema)
@@ -105,6 +113,7 @@ def _yielding_batches(function: BatchFunction, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield _batch(columns, schema)
+        _release_memory()
 
     run.__name__ = getattr(function, "func", function).__name__
     return run
