@@ -27,6 +27,8 @@ MAX_SLICES = 30_000
 SLICES_PER_PARTITION = 4
 SAMPLED_ROWS_PER_SLICE = 32
 MIN_BYTES_PER_COSTLY_TASK = 128 * 1024
+# The usual size of the parts of a Parquet file that separate tasks can read.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -162,14 +164,16 @@ def look_up_many(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input of fewer files than there are cores, ahead of costly work per row.
+    """Share out an input that would leave half of the cores idle, ahead of costly work per row.
 
     Spark sizes scan tasks for cheap work, and would give a small file of thousands of pictures to a single core.
     Larger inputs have enough tasks already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, sum(file.size() for file in few_input_files(rows, cores)) // MIN_BYTES_PER_COSTLY_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    sizes = [file.size() for file in few_input_files(rows, cores)]
+    row_groups = sum(math.ceil(size / ROW_GROUP_BYTES) for size in sizes)
+    tasks = min(cores, sum(sizes) // MIN_BYTES_PER_COSTLY_TASK)
+    return rows.repartition(tasks) if tasks >= 2 * row_groups > 0 else rows
 
 
 def in_long_tasks(rows: DataFrame) -> DataFrame:
