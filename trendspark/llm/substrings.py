@@ -36,9 +36,10 @@ from trendspark.llm.arrays import (
     run_bounds,
     sequence_hashes,
 )
+from trendspark.llm.joins import look_up_rare
 from trendspark.llm.tasks import Columns, annotate, bucket_count, map_batches, map_groups, portions, unused_name
 from trendspark.llm.words import NOT_BLANK, Words, cut
-from trendspark.operators.skew import look_up
+from trendspark.session import checkpoint_columns
 
 MINIMISER_WORDS = 3
 TEXT_BYTES_PER_PORTION = 3 << 20
@@ -95,8 +96,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, balancing: Balan
 
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     by_document = repeats.groupBy(F.struct("doc_id", "variant").alias(key))
-    listed = by_document.agg(F.collect_set(F.struct("start", "end")).alias(spans))
-    marked = look_up(docs.withColumn(key, _key()), listed, key)
+    listed = checkpoint_columns(by_document.agg(F.collect_set(F.struct("start", "end")).alias(spans)))
+    marked = look_up_rare(docs.withColumn(key, _key()), listed, key)
     return annotate(marked, _cut_spans, _RESULT, F.col(spans), F.isnull("text")).drop(key, spans)
 
 
