@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from trendspark.errors import TrendsparkError
 from trendspark.llm.arrays import distinct, matches, mix, nest, offsets, ranges, records, run_bounds, sequence_hashes
+from trendspark.llm.joins import look_up_rare
 from trendspark.llm.tasks import Columns, annotate, unused_name
 from trendspark.llm.walks import Walks
 from trendspark.llm.words import ALPHANUMERIC, Words
-from trendspark.operators.skew import look_up
 from trendspark.session import checkpoint_columns
 
 SIZE_CLASS_RATIO = 1.5
@@ -85,7 +85,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
         found.append(checkpoint_columns(searched.select(key, F.explode("leaks").alias("leak"))))
         index.destroy()
     leaks = reduce(DataFrame.union, found).groupBy(key).agg(F.array_sort(F.collect_set("leak")).alias("leaks"))
-    return look_up(keyed, leaks, key).withColumn("leaks", F.coalesce("leaks", F.array())).drop(key)
+    marked = look_up_rare(keyed, checkpoint_columns(leaks), key)
+    return marked.withColumn("leaks", F.coalesce("leaks", F.array())).drop(key)
 
 
 @dataclass(frozen=True)
