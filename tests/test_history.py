@@ -14,7 +14,9 @@ from trendspark.jobs.history import export_rank_history, report_thumbnail_gaps,
 from trendspark.operators import history, trends
 from trendspark.plans import history_sql
 from trendspark.plans.history import distinct_videos_approx
+from trendspark.session import checkpoint_folder
 from trendspark.sources.exports import earlier_exports, export
+from trendspark.sources.locations import Location
 from trendspark.sources.tables import read_tables
 
 HISTORIES = {
@@ -104,6 +106,15 @@ def test_rows_without_a_time_are_numbered_first_across_slices(spark):
     assert [(row["seq"] - 2**62, row["history_number"]) for row in records(numbered)] == list(zip(expected, count(1)))
 
 
+def test_spans_order_samples_by_time_and_then_seq(spark):
+    least, most, long_ago = -(2**63), 2**63 - 1, at(-700_000)
+    rows = [(most, "a", 1, at(1)), (least, "a", 2, at(1, micros=1)), (most, "b", 4, at(1)), (most - 1, "b", 3, at(1))]
+    rows += [(0, "c", 6, long_ago), (None, "c", 5, long_ago), (-1, "c", 7, at(2_000_000))]
+    spans = trends.chart_spans(frame(spark, "video_stats", rows).repartition(3))
+    assert tuples(trends.moving_videos(spans)) == [("a", 1, 1, 2), ("b", 1, 3, 4), ("c", 1, 5, 7)]
+    assert tuples(spans.where("video_id = 'a'").select("last_sample.*")) == [(at(1, micros=1), least, 2)]
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(MissingColumnError, match="updated_at"):
         history.position_changes(frame(spark, "video_stats", CHART).drop("updated_at"))
@@ -117,6 +128,14 @@ def test_no_log_is_written_without_changes(spark, data_dir, tmp_path, output, jo
     assert "Thumbnails were not checked" in job_log.text
 
 
+def test_the_change_log_is_written_only_once(spark, data_dir, output):
+    scratch = Location(spark, checkpoint_folder(spark))
+    before = set(scratch.names())
+    changes = write_change_log(spark, variant(data_dir, Path(output).with_name("tables"), thumbnail_files=None), output)
+    assert set(scratch.names()) <= before
+    assert_same_rows(changes, sql_table(data_dir, history_sql.POSITION_CHANGES))
+
+
 def test_thumbnail_gaps_are_counted_with_ten_examples(spark, job_log):
     charted = frame(spark, "video_id string", [(f"v{number:02}",) for number in range(13)])
     report_thumbnail_gaps(charted, frame(spark, "file_name string", [("v00.old.jpg",), ("v01.JPG",), ("z.jpg",)]))

@@ -11,7 +11,7 @@ from trendspark.errors import MissingInputError
 from trendspark.operators import history
 from trendspark.operators.thumbnails import reconcile_thumbnails
 from trendspark.session import checkpoint, run_together
-from trendspark.sources.csv_files import write_csv
+from trendspark.sources.csv_files import write_csv_if_any
 from trendspark.sources.exports import export
 from trendspark.sources.tables import read_table, read_tables
 
@@ -25,12 +25,12 @@ def write_change_log(spark: SparkSession, data_dir: str, output: str) -> DataFra
     video_stats, videos = read_tables(spark, data_dir, "video_stats", "videos")
 
     def write() -> DataFrame:
-        changes = checkpoint(history.position_changes(video_stats, videos))
-        if changes.isEmpty():
+        changes = history.position_changes(video_stats, videos)
+        stored = write_csv_if_any(changes, output)
+        if stored is None:
             log.info("No video changed its rank, so no log is written")
-        else:
-            write_csv(changes, output)
-        return changes
+            return changes.limit(0)
+        return stored
 
     def check_thumbnails() -> None:
         try:

@@ -48,6 +48,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     log.info("Wrote CSV files to %s", path)
 
 
+def write_csv_if_any(rows: DataFrame, path: str) -> DataFrame | None:
+    """Export rows without vectors in one pass and return them as stored. No rows give None and leave ``path`` alone."""
+
+    def stored(folder: str) -> DataFrame:
+        layout = _Layout(",".join(rows.columns), folder)
+        return _reader(rows.sparkSession, layout, dict(rows.dtypes)).csv(_literally(folder))
+
+    if not export_files(rows, path, "csv", lambda draft: not stored(draft).isEmpty(), **_DIALECT, **_WRITING):
+        return None
+    log.info("Wrote CSV files to %s", path)
+    return stored(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
     """Read a CSV file or folder by column name. Other columns are ignored, and files may differ in order.
 

@@ -7,6 +7,7 @@ that stops while writing leaves the earlier export as it was. That earlier expor
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,18 +17,27 @@ from trendspark.sources.locations import Location
 _MARKER = "_EXPORT"
 
 
-def export_files(rows: DataFrame, path: str, file_format: str, **options) -> None:
-    """Make ``rows`` the content of ``path``, which must be new, empty or an earlier export."""
+def export_files(
+    rows: DataFrame, path: str, file_format: str, accept: Callable[[str], bool] | None = None, **options
+) -> bool:
+    """Make ``rows`` the content of ``path``, which must be new, empty or an earlier export.
+
+    ``accept`` is asked about the folder of the finished draft. If it declines, ``path`` stays as it was and the result
+    is False.
+    """
     target, history = Location(rows.sparkSession, path), _history(rows.sparkSession, path)
     if not (target / _MARKER).exists() and target.names():
         raise OccupiedPathError(f"{path} holds something that is not an export; choose another folder")
     write_id = uuid.uuid4().hex[:16]
     draft = history / f"draft-{write_id}"
     rows.write.save(draft.uri, file_format, **options)
+    if accept and not accept(draft.uri):
+        return False
     (draft / _MARKER).create(b"")
     is_free = not target.exists() or target.move_to(history / f"replaced-{write_id}")
     if not (is_free and draft.move_to(target)):
         raise ConcurrentWriteError(f"{draft.uri} could not take the place of {target.uri}")
+    return True
 
 
 def export(rows: DataFrame, path: str) -> DataFrame:
