@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.corpora import blank_separated, documents, edited, odd_rows, prose, unordered
+from trendspark.llm import substrings
 from trendspark.llm.substrings import Balancing, remove_repeated_passages
 
 
@@ -39,6 +40,16 @@ def test_equals_a_table_of_all_windows(spark, small_batches, window, balancing):
     assert all(row.key == row.spans == "mine" for row in cut)
 
 
+def test_a_bucket_for_nearly_every_run_gives_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "bucket_count", lambda *_: 50_000_000)
+    rng = random.Random(6)
+    passage = prose(rng, 90)
+    rows = [(doc_id, edited(rng, passage, rng.randint(0, 4))) for doc_id in range(30)] + [(30, None), (31, "short")]
+    cut = remove_repeated_passages(documents(spark, rows)).collect()
+    found = ((row.doc_id, row.n_words, row.n_removed, blank_separated(row.text)) for row in cut)
+    assert unordered(found) == by_all_windows(rows, 13)
+
+
 def test_white_space_around_a_cut_stays(spark):
     cut = remove_repeated_passages(documents(spark, [(1, "b c d"), (2, " a\n\nb  c d\te  f\n")]), window=3)
     assert unordered(cut.select("doc_id", "text", "removed")) == [(1, "b c d", []), (2, " a\n\ne  f\n", [(1, 4)])]

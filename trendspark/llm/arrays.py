@@ -81,6 +81,12 @@ def nest(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def binary(content: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose rows are the slices between the 64-bit ``bounds``. Nothing is copied."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def flatten(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a list column."""
     return pc.list_flatten(column).to_numpy(zero_copy_only=False)

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import (
+    binary,
     codes,
     list_lengths,
     mix,
@@ -152,20 +153,20 @@ def _send_runs(
     dictionary = _dictionary(excerpts)
     by_words = zstandard.ZstdCompressionParameters.from_level(1, min_match=5, hash_log=16)
     dictionary.precompute_compress(compression_params=by_words)
-    compress_text = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=by_words).compress
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=by_words).compress
 
     def parcels(documents: dict[tuple[int, int], bytes]) -> Columns:
         route, spans, strings = _runs(documents, window, common.value)
         settled = _seen_earlier(strings, spans["doc_id"])
         bucket = (mix(route) % np.uint64(buckets)).astype(np.int64)
         order = np.flatnonzero(~settled)[np.argsort(bucket[~settled], kind="stable")]
-        by_bucket = [order[start:stop] for start, stop in pairwise(run_bounds(bucket[order]))]
+        bounds, ordered = run_bounds(bucket[order]), strings.take(order)
+        packed, places = _joined(ordered), offsets(pc.binary_length(ordered).to_numpy())[bounds].tolist()
         any_bucket = -1 - hash(next(iter(documents))) % buckets
         return {
-            "bucket": [any_bucket, *(bucket[runs[0]] for runs in by_bucket)],
-            "spans": [compress(_by_plane(spans[runs])) for runs in (settled, *by_bucket)],
-            "strings": [None, *(compress_text(_joined(strings.take(runs))) for runs in by_bucket)],
+            "bucket": np.append(any_bucket, bucket[order[bounds[:-1]]]),
+            "spans": _by_plane(np.append(spans[settled], spans[order]), np.append(settled.sum(), np.diff(bounds))),
+            "strings": [None, *(compress(packed[start:stop]) for start, stop in pairwise(places))],
         }
 
     for batch in batches:
@@ -191,13 +192,26 @@ def _joined(strings: pa.Array) -> bytes:
     return b"".join(strings.to_numpy(zero_copy_only=False))
 
 
-def _by_plane(spans: np.ndarray) -> bytes:
-    """The first byte of all spans, then the second, and so on. The high bytes then compress to nearly nothing."""
-    return spans.view(np.uint8).reshape(-1, _SPAN.itemsize).T.tobytes()
+def _planes(counts: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each byte of the spans lies in consecutive parcels of these many spans.
+
+    A parcel has the first byte of all its spans, then the second, and so on. The shuffle then compresses the high bytes
+    to nearly nothing.
+    """
+    first, step = ranges(offsets(counts)[:-1] * _SPAN.itemsize, counts), np.repeat(counts, counts)
+    return (first + plane * step for plane in range(_SPAN.itemsize))
+
+
+def _by_plane(spans: np.ndarray, counts: np.ndarray) -> pa.Array:
+    packed = np.empty(spans.nbytes, np.uint8)
+    for places, plane in zip(_planes(counts), spans.view(np.uint8).reshape(-1, _SPAN.itemsize).T):
+        packed[places] = plane
+    return binary(packed, offsets(counts * _SPAN.itemsize))
 
 
-def _from_planes(planes: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(planes, np.uint8).reshape(_SPAN.itemsize, -1).T.tobytes(), _SPAN)
+def _from_planes(parcels: pa.Array) -> np.ndarray:
+    packed, counts = np.frombuffer(_joined(parcels), np.uint8), pc.binary_length(parcels).to_numpy() // _SPAN.itemsize
+    return np.stack([packed[places] for places in _planes(counts)], axis=1).ravel().view(_SPAN)
 
 
 def _seen_earlier(strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
@@ -213,14 +227,13 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], window: int, excerpts: Broa
     expand = zstandard.ZstdDecompressor(_dictionary(excerpts)).decompress
     spans, strings = np.empty(0, _SPAN), pa.array([], pa.large_binary())
     for batch in batches:
-        arrived = np.concatenate([_from_planes(expand(parcel)) for parcel in batch["spans"].to_pylist()])
+        arrived = _from_planes(batch["spans"])
         if batch["strings"].null_count:
             yield _columns(arrived)
             continue
-        packed = b"".join(map(expand, batch["strings"].to_pylist()))
+        packed = b"".join(map(expand, batch["strings"].to_numpy(zero_copy_only=False)))
         word_ends = np.flatnonzero(np.frombuffer(packed, np.uint8) == ord(" ")) + 1
-        at = np.append(0, word_ends[np.cumsum(arrived["end"] - arrived["start"]) - 1])
-        runs = pa.Array.from_buffers(pa.large_binary(), len(arrived), [None, pa.py_buffer(at), pa.py_buffer(packed)])
+        runs = binary(packed, np.append(0, word_ends[np.cumsum(arrived["end"] - arrived["start"]) - 1]))
         spans, strings = np.concatenate([spans, arrived]), pa.concat_arrays([strings, runs])
         settled = _seen_earlier(strings, spans["doc_id"])
         yield _columns(spans[settled])

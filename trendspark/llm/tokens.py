@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from trendspark.errors import MissingInputError
-from trendspark.llm.arrays import offsets
+from trendspark.llm.arrays import binary, offsets
 from trendspark.llm.tasks import annotate
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -60,7 +60,7 @@ class TokenCounter:
         is_cut[1:-1] = (letters[1:] == ord(" ")) & (letters[:-1] > ord(" ")) & (letters[:-1] < 127)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = binary(data, cuts)
         bounds = cuts.searchsorted(text_bounds)
         inner = np.ones(len(words) + 1, bool)
         inner[bounds], inner[bounds - 1] = False, False

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trendspark.llm.arrays import GOLDEN, mix, offsets, ranges
+from trendspark.llm.arrays import GOLDEN, binary, mix, offsets, ranges
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -65,7 +65,7 @@ class Words:
 
     def strings(self) -> pa.Array:
         """The words as a binary column."""
-        return _binary(np.frombuffer(self.data, np.uint8)[self.inside], self.ends - self.starts)
+        return binary(np.frombuffer(self.data, np.uint8)[self.inside], offsets(self.ends - self.starts))
 
     def ids(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in ``vocabulary``, or the size of the vocabulary for any other word."""
@@ -99,9 +99,4 @@ def cut(data: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     lengths = ends - starts
     if lengths.sum() > _BYTES_WORTH_A_SLICE * len(starts):
         return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.large_binary())
-    return _binary(np.frombuffer(data, np.uint8)[ranges(starts, lengths)], lengths)
-
-
-def _binary(content: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets(lengths)), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+    return binary(np.frombuffer(data, np.uint8)[ranges(starts, lengths)], offsets(lengths))
