@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import blank_separated, classes, documents, edited, folded, odd_rows, prose, unordered
-from trendspark.llm import jaccard, queries
+from trendspark.llm import jaccard, queries, shingles
+from trendspark.llm.balancing import Balancing
 from trendspark.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
 
 COLUMNS = ("doc_id", "n_shingles", "n_links", "component_id")
@@ -38,7 +39,12 @@ def crowded_corpus() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "settings", [JoinSettings(homes_per_region=12, points_per_tile=16), JoinSettings(percent=40, shingle_words=2)]
+    "settings",
+    [
+        JoinSettings(homes_per_region=12, points_per_tile=16),
+        JoinSettings(percent=40, shingle_words=2),
+        JoinSettings(balancing=Balancing(one_in=2, occurrences=15)),
+    ],
 )
 def test_join_equals_all_pairs_however_regions_are_divided(spark, small_batches, settings):
     rows = crowded_corpus()
@@ -46,6 +52,23 @@ def test_join_equals_all_pairs_however_regions_are_divided(spark, small_batches,
     assert unordered(found) == by_all_pairs(rows, settings.percent, settings.shingle_words)
 
 
+def test_common_shingles_reach_no_bucket(spark, small_batches, monkeypatch):
+    shuffled, map_groups = {}, shingles.map_groups
+
+    def watched(parcels, key, *rest):
+        shuffled[key] = parcels
+        return map_groups(parcels, key, *rest)
+
+    monkeypatch.setattr(shingles, "map_groups", watched)
+    rng = random.Random(4)
+    passage = prose(rng, 30)
+    docs = documents(spark, [(7, f"{passage} word{number} {prose(rng, 9)}") for number in range(200)])
+    profiles = shingles.shingle_profiles(docs, 5, 50, Balancing(one_in=4, occurrences=10))
+    posted = shuffled["bucket"].where("bucket >= 0").selectExpr("explode(hashes)").collect()
+    assert len(posted) == len(set(posted)) == 200 * 10
+    assert {(row["size"], sum(row.weights)) for row in profiles.collect()} == {(36, 26)}
+
+
 def test_query_equals_all_pairs(spark, medium_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()]
     assert unordered(queries.jaccard_classes(spark, medium_dir).select(*COLUMNS)) == by_all_pairs(rows)

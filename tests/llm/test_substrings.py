@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm.corpora import blank_separated, documents, edited, odd_rows, prose, unordered
 from trendspark.llm import substrings
-from trendspark.llm.substrings import Balancing, remove_repeated_passages
+from trendspark.llm.balancing import Balancing
+from trendspark.llm.substrings import remove_repeated_passages
 
 
 def by_all_windows(rows: list[tuple], window: int) -> list[tuple]:

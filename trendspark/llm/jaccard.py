@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import flatten, list_lengths, mix, offsets, owners, run_bounds
+from trendspark.llm.balancing import Balancing
 from trendspark.llm.components import FINDINGS, link_classes, summarise_links
 from trendspark.llm.shingles import shingle_profiles
 from trendspark.llm.tasks import Columns, map_batches
@@ -41,12 +42,17 @@ Store = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``percent`` and ``shingle_words`` define a link. The two sizes only shape the work and never the result."""
+    """``percent`` and ``shingle_words`` define a link. The rest only shapes the work and never the result.
+
+    The default ``balancing`` calls a shingle common from about a quarter of a million documents on. Rarer ones add less
+    to a bucket than it holds anyway.
+    """
 
     percent: int = 75
     shingle_words: int = 5
     homes_per_region: int = 256
     points_per_tile: int = 1024
+    balancing: Balancing = Balancing(one_in=4096)
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.homes_per_region, self.points_per_tile) < 1:
@@ -72,7 +78,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     rows.
     """
     with temporary_tables(docs.sparkSession) as store:
-        profiles = store(shingle_profiles(docs, settings.shingle_words, settings.percent))
+        profiles = store(shingle_profiles(docs, settings.shingle_words, settings.percent, settings.balancing))
         rows = profiles.select("doc_id", F.col("size").alias("n_shingles"), "text_hash", "twin")
         points = store(_merge_twins(profiles))
         regions = _divide(_first_regions(points, settings, store), points, settings, store)

@@ -6,6 +6,7 @@ that document's size and is not listed at all.
 
 The texts are read in portions and never shuffled. A portion sends each of its distinct shingles once, however many of
 its documents have it, to a hash bucket. The bucket names the atoms and answers the portion, which writes the profiles.
+A very common shingle would still reach its bucket from every portion. It is not sent, and is an atom by itself.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +37,19 @@ from trendspark.llm.arrays import (
     run_bounds,
     sequence_hashes,
 )
+from trendspark.llm.balancing import Balancing, is_common
 from trendspark.llm.tasks import Columns, bucket_count, map_batches, map_groups, portions
 from trendspark.llm.words import NOT_BLANK, Words
 
 TEXT_BYTES_PER_PORTION = 4 << 20
 TEXT_BYTES_PER_BUCKET = 4 << 20
 
+_MAX_HOLDERS = np.iinfo(np.int32).max
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _DOCUMENT = {"row": pa.int64(), "doc_id": pa.int64(), "text_hash": pa.int64(), "size": pa.int64()}
 # A group is a set of documents within one portion. ``hashes`` are shingles on the way to a bucket and atoms on the
-# way back. One parcel per portion, with a negative bucket, carries the roster of its documents through both shuffles.
+# way back. One parcel per portion, with a negative bucket, carries the roster of its documents and the atoms of its
+# common shingles through both shuffles.
 _PARCELS = pa.schema(
     {
         "bucket": pa.int64(),
@@ -60,7 +64,7 @@ _PARCELS = pa.schema(
 _PROFILES = pa.schema({**_DOCUMENT, "twin": pa.binary(), "atoms": _LONGS, "weights": _INTS, "leading": pa.int32()})
 
 
-def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int, balancing: Balancing) -> DataFrame:
     """One row per document, for comparisons at a similarity of ``percent`` or more. Store it before reading it twice.
 
     ``row`` is unique, and ``size`` is the number of distinct shingles. ``atoms`` and ``weights`` list the shared ones,
@@ -69,7 +73,9 @@ def shingle_profiles(docs: DataFrame, shingle_words: int, percent: int) -> DataF
     to anything has no atoms and a null ``twin``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    post = partial(_post_shingles, length=shingle_words, buckets=bucket_count(docs, TEXT_BYTES_PER_BUCKET))
+    buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
+    common = balancing.common_hashes(docs, partial(_held_shingles, length=shingle_words))
+    post = partial(_post_shingles, length=shingle_words, common=common, buckets=buckets)
     # Sorted, so that a task that is run again forms the same portions.
     posted = map_batches(texts.sortWithinPartitions("text_hash", "doc_id"), post, _PARCELS)
     answered = map_groups(posted, "bucket", _name_atoms, _PARCELS)
@@ -88,29 +94,40 @@ def _shingles(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray,
     return shingles, pairs & 0xFFFFFFFF, run_bounds(pairs >> 32)
 
 
-def _post_shingles(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[Columns]:
+def _held_shingles(texts: list[bytes], length: int) -> np.ndarray:
+    """Each shingle once for every text that has it."""
+    shingles, _, bounds = _shingles(texts, length)
+    return np.repeat(shingles, np.diff(bounds))
+
+
+def _post_shingles(
+    batches: Iterator[pa.RecordBatch], length: int, common: Broadcast, buckets: int
+) -> Iterator[Columns]:
     row_numbers = count(TaskContext.get().partitionId() << 33)
     for batch in batches:
         for part, texts in portions(batch["text"], TEXT_BYTES_PER_PORTION):
             rows = np.fromiter(row_numbers, np.int64, len(texts))
             document = {"row": rows, "doc_id": batch["doc_id"][part], "text_hash": batch["text_hash"][part]}
-            yield from _post_portion(document, texts, length, buckets)
+            yield from _post_portion(document, texts, length, common.value, buckets)
 
 
-def _post_portion(document: Columns, texts: list[bytes], length: int, buckets: int) -> Iterator[Columns]:
+def _post_portion(
+    document: Columns, texts: list[bytes], length: int, common: np.ndarray, buckets: int
+) -> Iterator[Columns]:
     """One parcel for each bucket, and the roster. A portion is named after its first row."""
     shingles, holder, bounds = _shingles(texts, length)
     holders, portion = np.diff(bounds), document["row"][:1]
     holder_sets, group = np.unique(np.add.reduceat(mix(holder), bounds[:-1]), return_inverse=True)
 
-    bucket = (shingles // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
+    kept = is_common(shingles, common)
+    bucket = (shingles[~kept] // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
     cuts = run_bounds(bucket)
     yield _parcels(
         bucket=bucket[cuts[:-1]],
         portion=portion.repeat(len(cuts) - 1),
-        hashes=nest(shingles.view(np.int64), cuts),
-        groups=nest(group, cuts),
-        holders=nest(holders, cuts),
+        hashes=nest(shingles[~kept].view(np.int64), cuts),
+        groups=nest(group[~kept], cuts),
+        holders=nest(holders[~kept], cuts),
     )
 
     example = np.empty(len(holder_sets), np.int64)
@@ -118,7 +135,16 @@ def _post_portion(document: Columns, texts: list[bytes], length: int, buckets: i
     members = np.sort(holder[ranges(bounds[example], holders[example])] << 32 | owners(holders[example]))
     groups = nest(members & 0xFFFFFFFF, offsets(np.bincount(members >> 32, minlength=len(texts))))
     roster = records(**document, size=np.bincount(holder, minlength=len(texts)), groups=groups)
-    yield _parcels(bucket=-1 - portion, portion=portion, roster=nest(roster, np.array([0, len(texts)])))
+    all_kept = np.array([0, kept.sum()])
+    yield _parcels(
+        bucket=-1 - portion,
+        portion=portion,
+        hashes=nest(shingles[kept].view(np.int64), all_kept),
+        groups=nest(group[kept], all_kept),
+        holders=nest(np.full(kept.sum(), _MAX_HOLDERS), all_kept),
+        weights=nest(np.ones(kept.sum(), np.int32), all_kept),
+        roster=nest(roster, np.array([0, len(texts)])),
+    )
 
 
 def _parcels(**columns: np.ndarray | pa.Array) -> Columns:
@@ -150,7 +176,7 @@ def _name_atoms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         portion=portion[answers[cuts[:-1]]],
         hashes=nest(atom[answers].view(np.int64), cuts),
         groups=nest(group[answers], cuts),
-        holders=nest(np.repeat(np.minimum(holders[shared], np.iinfo(np.int32).max), senders)[answers], cuts),
+        holders=nest(np.repeat(np.minimum(holders[shared], _MAX_HOLDERS), senders)[answers], cuts),
         weights=nest(np.diff(runs), cuts),
     )
 

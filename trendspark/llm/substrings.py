@@ -12,7 +12,6 @@ travels once per portion of text. And windows whose minimiser is very common are
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -37,6 +36,7 @@ from trendspark.llm.arrays import (
     run_bounds,
     sequence_hashes,
 )
+from trendspark.llm.balancing import Balancing, is_common
 from trendspark.llm.joins import look_up_rare
 from trendspark.llm.tasks import Columns, annotate, bucket_count, map_batches, map_groups, portions, unused_name
 from trendspark.llm.words import NOT_BLANK, Words, cut
@@ -45,7 +45,6 @@ from trendspark.session import checkpoint_columns
 MINIMISER_WORDS = 3
 TEXT_BYTES_PER_PORTION = 3 << 20
 TEXT_BYTES_PER_BUCKET = 2 << 20
-MAX_COMMON_MINIMISERS = 1_000_000
 DICTIONARY_EXCERPTS, EXCERPT_BYTES = 256, 1024
 
 # Words ``start`` to ``end`` of a document. ``variant`` tells apart different texts that share an id.
@@ -63,17 +62,6 @@ _RESULT = pa.schema(
 )
 
 
-@dataclass(frozen=True)
-class Balancing:
-    """How common minimisers are spotted: by ``runs`` or more runs in one of every ``one_in`` documents.
-
-    This only decides in which bucket equal windows meet, and has no influence on the result.
-    """
-
-    one_in: int = 256
-    runs: int = 64
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 13, balancing: Balancing = Balancing()) -> DataFrame:
     """Cut every word that lies in a window which also occurs in a document with a smaller ``doc_id``.
 
@@ -88,9 +76,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, balancing: Balan
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = docs.select(_key().alias("key"), "text").select("key.*", "text").where("doc_id IS NOT NULL")
-    probed = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(balancing.one_in)) == 0).select("text")
-    broadcast, buckets = docs.sparkSession.sparkContext.broadcast, bucket_count(docs, TEXT_BYTES_PER_BUCKET)
-    common, excerpts = broadcast(_common_minimisers(probed, window, balancing)), broadcast(_excerpts(probed))
+    buckets = bucket_count(docs, TEXT_BYTES_PER_BUCKET)
+    common = balancing.common_hashes(texts, partial(_minimisers, window=window))
+    excerpts = docs.sparkSession.sparkContext.broadcast(_excerpts(balancing.probe(texts)))
     send = partial(_send_runs, window=window, common=common, excerpts=excerpts, buckets=buckets)
     find = partial(_find_repeats, window=window, excerpts=excerpts)
     repeats = map_groups(map_batches(texts, send, _PARCELS), "bucket", find, _SPANS)
@@ -118,23 +106,14 @@ def _minimiser_runs(words: Words, window: int, common: np.ndarray) -> tuple[np.n
     per_text = np.maximum(words.counts - window + 1, 0)
     first = ranges(words.bounds[:-1], per_text)
     route = lowest[first]
-    if len(common):
-        crowded = common[common.searchsorted(route) % len(common)] == route
+    if (crowded := is_common(route, common)).any():
         route[crowded] = sequence_hashes(hashes, first[crowded], window)
     runs = run_bounds(route, owners(per_text))
     return route[runs[:-1]], first[runs[:-1]], first[runs[1:] - 1] + window
 
 
-def _common_minimisers(probed: DataFrame, window: int, balancing: Balancing) -> np.ndarray:
-    def list_minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for _, portion in portions(batch["text"]):
-                route, _, _ = _minimiser_runs(Words.of(portion, NOT_BLANK), window, np.empty(0))
-                yield {"minimiser": route.view(np.int64)}
-
-    counts = map_batches(probed, list_minimisers, pa.schema({"minimiser": pa.int64()})).groupBy("minimiser").count()
-    commonest = counts.where(F.col("count") >= balancing.runs).orderBy(F.desc("count")).limit(MAX_COMMON_MINIMISERS)
-    return np.sort(commonest.toArrow()["minimiser"].to_numpy().view(np.uint64))
+def _minimisers(texts: list[bytes], window: int) -> np.ndarray:
+    return _minimiser_runs(Words.of(texts, NOT_BLANK), window, np.empty(0))[0]
 
 
 def _excerpts(probed: DataFrame) -> bytes:
