@@ -2,6 +2,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import blank_separated, classes, documents, edited, folded, odd_rows, prose, unordered
 from trendspark.llm import jaccard, queries, shingles
@@ -69,6 +70,22 @@ def test_common_shingles_reach_no_bucket(spark, small_batches, monkeypatch):
     assert {(row["size"], sum(row.weights)) for row in profiles.collect()} == {(36, 26)}
 
 
+def test_a_few_long_near_copies_are_spread_over_tiles(spark, monkeypatch):
+    atoms_by_tile, map_batches = [], jaccard.map_batches
+
+    def watched(tiles, *rest):
+        atoms_by_tile.extend(atoms for _, atoms in tiles.groupBy("tile").agg(F.sum(F.size("atoms"))).collect())
+        return map_batches(tiles, *rest)
+
+    monkeypatch.setattr(jaccard, "map_batches", watched)
+    rng = random.Random(5)
+    original = prose(rng, 3000)
+    rows = [(doc_id, edited(rng, original, 35)) for doc_id in range(100)]
+    found = jaccard_join(documents(spark, rows), JoinSettings(atoms_per_tile=20_000)).select(*COLUMNS)
+    assert unordered(found) == by_all_pairs(rows)
+    assert max(atoms_by_tile) < 4 * 20_000
+
+
 def test_query_equals_all_pairs(spark, medium_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()]
     assert unordered(queries.jaccard_classes(spark, medium_dir).select(*COLUMNS)) == by_all_pairs(rows)

@@ -44,18 +44,21 @@ Store = Callable[[DataFrame], DataFrame]
 class JoinSettings:
     """``percent`` and ``shingle_words`` define a link. The rest only shapes the work and never the result.
 
-    The default ``balancing`` calls a shingle common from about a quarter of a million documents on. Rarer ones add less
-    to a bucket than it holds anyway.
+    Each side of a tile has about ``points_per_tile`` documents, or fewer if they list more than ``atoms_per_tile``. The
+    default ``balancing`` calls a shingle common from about a quarter of a million documents on; rarer ones add less to
+    a bucket than it holds anyway.
     """
 
     percent: int = 75
     shingle_words: int = 5
     homes_per_region: int = 256
     points_per_tile: int = 1024
+    atoms_per_tile: int = 2_000_000
     balancing: Balancing = Balancing(one_in=4096)
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.homes_per_region, self.points_per_tile) < 1:
+        sizes = (self.shingle_words, self.homes_per_region, self.points_per_tile, self.atoms_per_tile)
+        if not 0 < self.percent <= 100 or min(sizes) < 1:
             raise ValueError(f"Invalid settings: {self}")
 
     @property
@@ -124,7 +127,7 @@ def _merge_twins(profiles: DataFrame) -> DataFrame:
 
 
 def _first_regions(points: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """``(region, node, home)``: homes around the nearest elected pivot, and guests in the window around those homes.
+    """``(region, node, listed, home)``: homes around the nearest elected pivot, and guests in the window around them.
 
     In each election a rare atom votes for its holder with the smallest hash, and a point takes the best choice of its
     atoms. The holders of a common atom thus agree on a few pivots, however many they are.
@@ -135,8 +138,9 @@ def _first_regions(points: DataFrame, settings: JoinSettings, store: Store) -> D
     votes = holdings.withColumns(dict.fromkeys(ballots, F.col("node"))).groupBy("atom").agg(*winners)
     elected = look_up(holdings, votes, "atom").groupBy("node").agg(*winners)
     in_sight = elected.select("node", F.explode(F.array_distinct(F.array(*ballots))).alias("pivot"))
-    nearest = _measure(in_sight, points).groupBy("node").agg(F.min(F.struct("distance", "pivot")).alias("nearest"))
-    homes = store(nearest.select("node", "nearest.pivot", "nearest.distance"))
+    by_node = _measure(in_sight, points).groupBy("node", "listed")
+    nearest = by_node.agg(F.min(F.struct("distance", "pivot")).alias("nearest"))
+    homes = store(nearest.select("node", "listed", "nearest.pivot", "nearest.distance"))
 
     held = holdings.join(homes, "node").select("atom", "pivot").distinct()
     visits = look_up(holdings, held, "atom", "inner").select("node", "pivot").distinct()
@@ -146,12 +150,12 @@ def _first_regions(points: DataFrame, settings: JoinSettings, store: Store) -> D
     )
     guests = look_up(_measure(visits, points), windows, "pivot")
     guests = guests.where(F.col("distance").between(F.col("inner"), F.col("outer")))
-    members = homes.selectExpr("pivot", "node", "true").union(guests.selectExpr("pivot", "node", "false"))
-    return members.toDF("region", "node", "home")
+    member = ("pivot AS region", "node", "listed")
+    return homes.selectExpr(*member, "true AS home").union(guests.selectExpr(*member, "false AS home"))
 
 
 def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """Divide regions recursively; returns ``(region, node, home, homes, members)`` for the undivided ones.
+    """Divide regions recursively; returns ``(region, node, home, tile_rows, tile_columns)`` for the undivided ones.
 
     A partner of a home of pivot ``p`` is at most two radii farther from ``p`` than from its own nearest pivot. A region
     that kept more than half of its parent's homes is a crowd that pivots do not separate, and is left to the tiles.
@@ -159,8 +163,9 @@ def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store
     leaves = []
     members = members.withColumn("parent_homes", F.lit(None).cast("long"))
     crowded = (F.col("homes") > settings.homes_per_region) & F.expr("parent_homes IS NULL OR 2 * homes <= parent_homes")
+    grid = _strips(F.col("home"), settings).alias("tile_rows"), _strips(F.lit(True), settings).alias("tile_columns")
     while True:
-        census = members.groupBy("region").agg(F.count_if("home").alias("homes"), F.count("*").alias("members"))
+        census = members.groupBy("region").agg(F.count_if("home").alias("homes"), *grid)
         counted = store(look_up(members, census, "region"))
         leaves.append(counted.where(~crowded))
         parents = counted.where(crowded)
@@ -168,7 +173,7 @@ def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store
             return reduce(DataFrame.union, leaves)
         seat = F.pmod(F.xxhash64("region", "node"), F.lit(PIVOTS_PER_DIVISION))
         pivots = parents.where("home").groupBy("region", seat).agg(F.min("node").alias("pivot"))
-        measured = _measure(look_up(parents, pivots.select("region", "pivot"), "region"), points)
+        measured = _measure(look_up(parents.drop("listed"), pivots.select("region", "pivot"), "region"), points)
         closeness = F.struct("distance", F.xxhash64("node", "pivot"), "pivot")
         members = store(
             measured.withColumn("nearest", F.min(closeness).over(Window.partitionBy("region", "node")))
@@ -176,20 +181,28 @@ def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store
             .select(
                 F.xxhash64("region", "pivot").alias("region"),
                 "node",
+                "listed",
                 (F.col("home") & (F.col("pivot") == F.col("nearest.pivot"))).alias("home"),
                 F.col("homes").alias("parent_homes"),
             )
         )
 
 
+def _strips(chosen: Column, settings: JoinSettings) -> Column:
+    """Among how many strips the chosen members of a region are dealt, so that none has too many points or atoms."""
+    points, atoms = F.count_if(chosen), F.sum(F.when(chosen, F.col("listed")))
+    return F.least(points, F.ceil(F.greatest(points / settings.points_per_tile, atoms / settings.atoms_per_tile)))
+
+
 def _measure(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """Add the Jaccard ``distance`` between ``node`` and ``pivot``."""
+    """Add the Jaccard ``distance`` between ``node`` and ``pivot``, and how many atoms are ``listed`` for the node."""
     pivots = points.selectExpr("node AS pivot", "size AS pivot_size", "atoms AS pivot_atoms")
     joined = pairs.join(points.select("node", "size", "atoms", "weights"), "node").join(pivots, "pivot")
     # Spark would compute a deterministic function a second time, in a second worker, for a filter on the distance.
     common = F.arrow_udf(_common_weight, "long").asNondeterministic()("atoms", "weights", "pivot_atoms")
     distance = F.expr("if(node = pivot, 0D, 1 - common / (size + pivot_size - common))")
-    return joined.withColumn("common", common).select(*pairs.columns, distance.alias("distance"))
+    measures = distance.alias("distance"), F.size("atoms").alias("listed")
+    return joined.withColumn("common", common).select(*pairs.columns, *measures)
 
 
 def _common_weight(atoms: pa.Array, weights: pa.Array, others: pa.Array) -> pa.Array:
@@ -200,20 +213,13 @@ def _common_weight(atoms: pa.Array, weights: pa.Array, others: pa.Array) -> pa.A
 
 def _join_regions(regions: DataFrame, points: DataFrame, settings: JoinSettings) -> DataFrame:
     """Compare homes with members. A large region becomes a grid of tiles, with homes by row and members by column."""
-
-    def strips(count: str) -> Column:
-        return F.ceil(F.col(count) / settings.points_per_tile)
-
-    placed = regions.where("homes > 0").withColumns(
-        {
-            "own_row": F.pmod(F.xxhash64("node"), strips("homes")),
-            "own_column": F.pmod(F.xxhash64("node"), strips("members")),
-        }
+    placed = regions.where("tile_rows > 0").withColumns(
+        {"own_row": F.pmod(F.xxhash64("node"), "tile_rows"), "own_column": F.pmod(F.xxhash64("node"), "tile_columns")}
     )
     asks = F.col("home") & (F.col("tile_row") == F.col("own_row"))
-    columns = F.when(asks, F.sequence(F.lit(0), strips("members") - 1)).otherwise(F.array("own_column"))
+    columns = F.when(asks, F.sequence(F.lit(0), F.col("tile_columns") - 1)).otherwise(F.array("own_column"))
     tiles = (
-        placed.withColumn("tile_row", F.explode(F.sequence(F.lit(0), strips("homes") - 1)))
+        placed.withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
         .withColumn("tile_column", F.explode(columns))
         .select(
             F.xxhash64("region", "tile_row", "tile_column").alias("tile"),
