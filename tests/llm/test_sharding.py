@@ -36,12 +36,19 @@ def test_shards_equal_those_of_one_sort(spark, monkeypatch, shards, rows_per_ran
     assert unordered(assigned.select("id", "bytes", "shard", "slot")) == expected
 
 
-def test_each_shard_is_written_as_one_ordered_file(spark, output):
+def test_a_small_shard_is_written_as_one_ordered_file(spark, output):
     write_shards(assign_shards(spark.range(90).repartition(3), 3, F.lit(1), [-F.col("id")]), output)
     files = sorted(Path(output).glob("shard=*/*.parquet"))
     assert [pq.read_table(file)["id"].to_pylist() for file in files] == [[*range(n, n - 30, -1)] for n in (89, 59, 29)]
 
 
+def test_several_tasks_write_one_shard_in_order(spark, output):
+    write_shards(assign_shards(spark.range(900).repartition(3), 1, F.lit(1), [-F.col("id")]), output, tasks=6)
+    files = [pq.read_table(file)["id"].to_pylist() for file in sorted(Path(output).glob("shard=0/*.parquet"))]
+    assert sum(files, []) == [*range(899, -1, -1)]
+    assert len(files) == 6 and max(map(len, files)) < 300
+
+
 def test_query_balances_the_bytes_of_the_texts(spark, medium_dir):
     docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
     ordered = sorted((zlib.crc32(doc["text"].encode()), doc["doc_id"], len(doc["text"].encode()) + 16) for doc in docs)

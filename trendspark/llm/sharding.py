@@ -76,9 +76,14 @@ def assign_shards(
     return placed.withColumns({"shard": F.col(place)[0].cast("int"), "slot": F.col(place)[1]}).drop(place)
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write :func:`assign_shards` rows to a new folder, as one Parquet file per shard in the order of the slots."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, tasks: int | None = None) -> None:
+    """Write :func:`assign_shards` rows to a new folder, with a subfolder of Parquet files for each shard.
+
+    The slots are divided among ``tasks`` writers, by default the session's shuffle partitions, so a shard may be far
+    larger than one task could write. Each file holds consecutive slots in order, and later files have higher numbers.
+    """
+    ranged = assigned.repartitionByRange(*([tasks] if tasks else []), "shard", "slot")
+    ranged.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _sortable(key: Column) -> Column:
