@@ -11,6 +11,7 @@ the benchmark as a whole to be near any item (the q-gram lemma). That bound lose
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -35,6 +36,7 @@ RECALL_TRIALS = 400
 MAX_WALKS = 1024
 
 _GRAM_SIZES = (2, 3)
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _LEAK = {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
 _RESULT = pa.schema({"leaks": pa.list_(pa.struct(_LEAK))})
 
@@ -60,9 +62,10 @@ class LeakSettings:
 def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Add ``leaks``: for each of the ``items (item_id, text)`` that a document contains, its closest passage.
 
-    Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z folded. A leak has the
-    ``item_id``, the half-open span of words ``start`` to ``end``, and the number of word ``edits``. A benchmark of one
-    block takes one pass over the documents and no shuffle; a larger one takes a pass for each block.
+    Words are runs of letters, marks and digits in any script, after compatibility normalisation and case folding, so
+    capitals, ligatures and typographic punctuation are no edits. A leak has the ``item_id``, the half-open span of
+    words ``start`` to ``end``, and the number of word ``edits``. A benchmark of one block takes one pass over the
+    documents and no shuffle; a larger one takes a pass for each block.
 
     Null and empty documents leak nothing, long ones are searched whole, and each row by itself. Items without an id or
     without words are ignored, and repeated items count once. Of equally close passages, the one that ends first is
@@ -104,7 +107,7 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, bytes]], settings: LeakSettings):
         items = sorted((item_id, bytes(text)) for item_id, text in items)
-        words = Words.of([text for _, text in items], ALPHANUMERIC, lower=True)
+        words = _folded_words([text for _, text in items])
         self._settings = settings
         self._item_ids = np.array([item_id for item_id, _ in items], np.int64)
         self._vocabulary = pc.unique(words.strings())
@@ -119,7 +122,7 @@ class ItemIndex:
         self._classes = [self._index(worded[size_class == number], random) for number in np.unique(size_class)]
 
     def search(self, texts: list[bytes]) -> Columns:
-        words = Words.of(texts, ALPHANUMERIC, lower=True)
+        words = _folded_words(texts)
         symbols = words.ids(self._vocabulary)
         closest: dict[tuple[int, int], tuple[int, int, int]] = {}
         for text, item, first, stop in self._collisions(words, symbols):
@@ -194,6 +197,12 @@ class ItemIndex:
                 yield text[low], item[low], first, min(start[high - 1] + 2 * length[low], words.bounds[text[low] + 1])
 
 
+def _folded_words(texts: list[bytes]) -> Words:
+    folded = [unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold() for text in texts]
+    spaced = pc.replace_substring_regex(pa.array(folded, pa.large_string()), _SEPARATOR_BEYOND_ASCII, " ")
+    return Words.of(spaced.cast(pa.large_binary()).to_pylist(), ALPHANUMERIC)
+
+
 def _all_keys(walks: Walks, sequences: list[np.ndarray]) -> np.ndarray:
     bounds = offsets(np.array([len(sequence) for sequence in sequences]))
     return np.concatenate([keys for _, keys in walks.keys(np.concatenate(sequences), bounds[:-1], bounds[1:])])
