@@ -50,6 +50,17 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path):
     assert_same_rows(rows, frame(spark, "video_stats", AWKWARD_ROWS["video_stats"]))
 
 
+def test_a_folder_stands_for_the_databases_below_it(spark, tmp_path):
+    (older := tmp_path / "charts" / "older").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="No database file was given for videos"):
+        read_sqlite(spark, {"videos": [str(older.parent)]})
+    named = database(older.parent / "_today.db", CHART_TABLES, slice(0, None, 2))
+    database(older / "yesterday.sqlite", CHART_TABLES, slice(1, None, 2))
+    (older / "notes.txt").write_text("no database")
+    for table, rows in read_sqlite(spark, dict.fromkeys(CHART_TABLES, [str(older.parent), named])).items():
+        assert_same_rows(rows, frame(spark, table, AWKWARD_ROWS[table]))
+
+
 def test_nothing_is_loaded_if_a_file_table_or_column_is_missing(spark, tmp_path, output):
     chart, channels = database(tmp_path / "chart.db", CHART_TABLES), database(tmp_path / "channels.db", CHANNEL_TABLES)
     with pytest.raises(MissingInputError, match="absent.db"):

@@ -42,7 +42,7 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 @command
 def ingest_databases(spark: SparkSession, chart_files: list, channel_files: list, data: str) -> None:
-    """Load the chart and channel SQLite files into a data folder."""
+    """Load the chart and channel SQLite files, or folders of them, into a data folder."""
     ingest.ingest_databases(spark, chart_files, channel_files, data)
 
 

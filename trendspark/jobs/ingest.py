@@ -27,7 +27,7 @@ VIDEOS_PER_WAVE = 250_000
 def ingest_databases(
     spark: SparkSession, chart_files: Sequence[str], channel_files: Sequence[str], data_dir: str
 ) -> dict[str, DataFrame]:
-    """Load the four source tables from SQLite files into ``data_dir`` and return them as stored.
+    """Load the four source tables from SQLite files, or folders of them, into ``data_dir`` and return them as stored.
 
     Each table is replaced as a whole, so a rerun after a stop neither loses nor doubles rows.
     """

@@ -35,6 +35,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The names of the entries of this folder; none if it does not exist."""
         if not self.exists():

@@ -10,6 +10,7 @@ import heapq
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,11 +23,13 @@ from trendspark.functions.literals import constant_rows
 from trendspark.functions.times import parse_instant
 from trendspark.schemas import TABLES, ddl, require_columns
 from trendspark.session import checkpoint, ship_package
+from trendspark.sources.folders import list_files
 from trendspark.sources.locations import Location, read_in_task, task_filesystem
 
 ROWS_PER_TASK = 500_000
 _ROWS_PER_BATCH = 20_000
 _MIN_ROW_BYTES = 16
+_DATABASE_NAME = r"\.(db|sqlite3?)\z"
 # What a database may call a column instead.
 _SOURCE_NAMES = {"seq": "rowid", "logged_at": "timestamp"}
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
@@ -39,24 +42,19 @@ def read_sqlite(
 ) -> dict[str, DataFrame]:
     """Read each named table, with its declared schema, as the union of that table in the given files.
 
-    All files are checked first: a missing file, table or column raises before any row is read. ``seq`` is the
-    row id unless the table has such a column. Times are ISO text, and unreadable ones become null.
+    A folder stands for all ``.db``, ``.sqlite`` and ``.sqlite3`` files below it, which are listed in tasks. A file
+    counts once however often it is named. All files are checked first: a missing file, table or column raises before
+    any row is read. ``seq`` is the row id unless the table has such a column. Times are ISO text, and unreadable ones
+    become null.
     """
-    wanted = []
-    for table, files in files_by_table.items():
-        if not files:
-            raise MissingInputError(f"No database file was given for {table}")
-        uris = dict.fromkeys(Location(spark, path).uri for path in files)
-        wanted += [{"uri": uri, "table": table} for uri in uris]
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source in (source for batch in batches for source in batch.to_pylist()):
-            ranges = _plan_ranges(source["uri"], source["table"], rows_per_task)
-            yield pa.RecordBatch.from_pylist([source | found for found in ranges], _RANGE_BATCH)
+            yield pa.RecordBatch.from_pylist(_plan_file(source["uri"], source["tables"], rows_per_task), _RANGE_BATCH)
 
     ship_package(spark)
-    sources = constant_rows(spark, wanted, "uri string, table string")
-    sources = sources.repartition(min(len(wanted), spark.sparkContext.defaultParallelism))
+    wanted = _wanted_files(spark, files_by_table).repartition(spark.sparkContext.defaultParallelism, "uri")
+    sources = wanted.groupBy("uri").agg(F.collect_set("table").alias("tables"))
     ranges = checkpoint(sources.mapInArrow(inspect, _RANGE_COLUMNS))
     findings = ranges.groupBy("table").agg(F.count("query"), F.min("missing_input"), F.min("missing_column"))
     tables = {}
@@ -64,9 +62,29 @@ def read_sqlite(
         if missing_input or missing_column:
             raise MissingInputError(missing_input) if missing_input else MissingColumnError(missing_column)
         tables[table] = _read_ranges(ranges.where(F.col("table") == table).repartition(range_count), table)
+    if without_files := [table for table in files_by_table if table not in tables]:
+        raise MissingInputError(f"No database file was given for {', '.join(without_files)}")
     return {table: tables[table] for table in files_by_table}
 
 
+def _wanted_files(spark: SparkSession, files_by_table: Mapping[str, Sequence[str]]) -> DataFrame:
+    """``(uri, table)`` for the given files, and for the databases below the given folders."""
+    tables_by_path: dict[str, list[str]] = {}
+    for table, paths in files_by_table.items():
+        for path in paths:
+            tables_by_path.setdefault(path, []).append(table)
+    named, listings = [], []
+    for path, tables in tables_by_path.items():
+        location = Location(spark, path)
+        if location.is_folder():
+            files = list_files(spark, path).where(F.col("file_name").rlike(_DATABASE_NAME))
+            uri = F.concat(F.lit(f"{location.uri}/"), "relative_path")
+            listings.append(files.select(uri, F.explode(F.lit(tables))))
+        else:
+            named += [{"uri": location.uri, "table": table} for table in tables]
+    return reduce(DataFrame.union, listings, constant_rows(spark, named, "uri string, table string"))
+
+
 def _is_mounted(uri: str) -> bool:
     return isinstance(task_filesystem(uri)[0], fs.LocalFileSystem)
 
@@ -79,23 +97,30 @@ def _connect(uri: str) -> sqlite3.Connection:
     return database
 
 
-def _plan_ranges(uri: str, table: str, rows_per_task: int) -> list[dict]:
-    """The queries that together read a table once, or else what is missing."""
+def _plan_file(uri: str, tables: Sequence[str], rows_per_task: int) -> list[dict]:
+    """The queries that together read each of the tables once, or else what is missing."""
     try:
         with closing(_connect(uri)) as database:
-            present = {name for _, name, *_ in database.execute(f"PRAGMA table_info({table})")}
-            if not present:
-                return [{"missing_input": f"{uri} has no table {table}"}]
-            columns = [name if name in present else _SOURCE_NAMES.get(name, name) for name in TABLES[table]]
-            require_columns(present | {"rowid"}, columns, f"Table {table} of {uri}")
-            conditions = _row_id_ranges(database, table, rows_per_task) if _is_mounted(uri) else ["TRUE"]
-            return [{"query": f"SELECT {', '.join(columns)} FROM {table} WHERE {rows}"} for rows in conditions]
+            queries = {table: _range_queries(database, uri, table, rows_per_task) for table in sorted(tables)}
+        return [{"uri": uri, "table": table, "query": query} for table in queries for query in queries[table]]
     except MissingColumnError as error:
         return [{"missing_column": str(error)}]
+    except MissingInputError as error:
+        return [{"missing_input": str(error)}]
     except (FileNotFoundError, sqlite3.DatabaseError) as error:
         return [{"missing_input": f"{uri} is not a readable database: {error}"}]
 
 
+def _range_queries(database: sqlite3.Connection, uri: str, table: str, rows_per_task: int) -> list[str]:
+    present = {name for _, name, *_ in database.execute(f"PRAGMA table_info({table})")}
+    if not present:
+        raise MissingInputError(f"{uri} has no table {table}")
+    columns = [name if name in present else _SOURCE_NAMES.get(name, name) for name in TABLES[table]]
+    require_columns(present | {"rowid"}, columns, f"Table {table} of {uri}")
+    conditions = _row_id_ranges(database, table, rows_per_task) if _is_mounted(uri) else ["TRUE"]
+    return [f"SELECT {', '.join(columns)} FROM {table} WHERE {rows}" for rows in conditions]
+
+
 def _row_id_ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> list[str]:
     """Halve the widest range of ids until all are narrow. That takes a few index lookups per range and no scan.
 
