@@ -75,7 +75,8 @@ def test_settings_that_reach_mllib_and_columns(spark, data_dir, monkeypatch, que
     result = query(spark, data_dir)
     assert result.schema.simpleString() == f"struct<{fields}>"
     assert {(fit.pop("maxIter"), fit.pop("maxDepth"), fit.pop("stepSize")) for fit in fits.boosted} == boosted
-    assert all(fit == {"minInstancesPerNode": 1, "seed": 42, "weightCol": "weight"} for fit in fits.boosted)
+    fixed = {"minInstancesPerNode": 1, "seed": 42, "weightCol": "weight", "checkpointInterval": 4}
+    assert all(fit == fixed for fit in fits.boosted)
     forest = {"numTrees": 100, "maxDepth": 30, "cacheNodeIds": True, "seed": 42, "weightCol": "weight"}
     assert fits.forests == [forest] * forests
     first = records(result)[0]

@@ -53,9 +53,17 @@ class PublishedModel:
         return self.test_predictions.withColumns({name: F.lit(value) for name, value in settings.items()})
 
 
+def journal_path(output: str) -> str:
+    """Where a training that publishes to ``output`` keeps its finished fits."""
+    return f"{output}/_fits"
+
+
 def train_model(labelled: DataFrame, output: str, recipe: recipes.Recipe = recipes.SERVING) -> PublishedModel:
-    """Train a recipe on a labelled dataset or on training rows, then evaluate and :func:`publish` it."""
-    return publish(recipes.train(labelled, recipe), output)
+    """Train a recipe on a labelled dataset or on training rows, then evaluate and :func:`publish` it.
+
+    Started again on the same rows and ``output``, the job repeats no fit that had ended.
+    """
+    return publish(recipes.train(labelled, recipe, journal_path=journal_path(output)), output)
 
 
 def publish(training: recipes.Training, output: str) -> PublishedModel:
@@ -137,7 +145,7 @@ def train_pruned_model(
         log.info("%s: %d of %d inputs are kept", recipe.name, len(kept), len(available))
         return sorted(row.feature for row in kept)
 
-    return publish(recipes.train(labelled, recipe, choose_inputs), output)
+    return publish(recipes.train(labelled, recipe, choose_inputs, journal_path(output)), output)
 
 
 def train_reduced_model(
@@ -190,6 +198,6 @@ def train_from_raw(
         videos,
         channels.describe_channels(channel_rows, channels.current_snapshots(counter_log)),
     )
-    training = recipes.train(dataset.training_rows(moved, features), recipe)
+    training = recipes.train(dataset.training_rows(moved, features), recipe, journal_path=journal_path(output))
     model = replace(training.model, encoder_names=(encoders.title.name, encoders.image.name))
     return publish(replace(training, model=model), output)

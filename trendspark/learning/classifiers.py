@@ -25,6 +25,8 @@ MAX_FOREST_DEPTH = 30
 FOREST_ROWS = 200_000
 # All trees grow in the same pass, so even a small training set is work enough for several tasks.
 MIN_FOREST_PARTITIONS = 8
+# Every task of a boosting pass carries the trees since the last checkpoint, and one scheduler thread serializes them.
+TREES_PER_CHECKPOINT = 4
 # Relative to the largest variance; anything smaller is rounding noise.
 _NEGLIGIBLE_VARIANCE = 1e-10
 
@@ -153,6 +155,7 @@ def fit_boosted_trees(training: TrainingSet, settings: BoostSettings = BoostSett
         minInstancesPerNode=settings.min_leaf_rows,
         seed=SEED,
         weightCol="weight",
+        checkpointInterval=TREES_PER_CHECKPOINT,
     )
     model = learner.fit(training.rows.withColumn("weight", training.counts.boosting_weight))
     return TreeEnsemble.from_mllib(training.rows.sparkSession, model)

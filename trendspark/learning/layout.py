@@ -16,13 +16,18 @@ MAX_CELLS = 16_000_000
 SMALL_PARTITIONS = 64
 
 
+def partition_count(cells: int) -> int:
+    """The tasks of one pass over so many numbers."""
+    return max(1, min(SMALL_PARTITIONS, math.ceil(cells / MIN_CELLS)), math.ceil(cells / MAX_CELLS))
+
+
 def fitting_rows(rows: DataFrame, vector: Column, cells: int, *carried: str) -> DataFrame:
     """``vector`` as MLlib ``features`` beside the ``carried`` columns, checkpointed in partitions of good size.
 
     ``cells`` is the number of rows times the width. Rows are placed and ordered by ``video_id``, so a seeded fit
     depends neither on how the input happened to be divided nor on the size of the cluster.
     """
-    partitions = max(1, min(SMALL_PARTITIONS, math.ceil(cells / MIN_CELLS)), math.ceil(cells / MAX_CELLS))
+    partitions = partition_count(cells)
     placed = rows.select("video_id", vector.alias("features"), *carried).repartition(partitions, "video_id")
     ordered = placed.sortWithinPartitions("video_id")
     return checkpoint(ordered.select(array_to_vector("features").alias("features"), *carried))

@@ -9,11 +9,10 @@ from pyspark.sql import SparkSession
 
 from trendspark.errors import MissingInputError, ModelStoreError
 from trendspark.functions.literals import constant_rows
-from trendspark.learning.categories import Vocabulary
 from trendspark.learning.model import TrendModel
 from trendspark.learning.preparation import Preparation
 from trendspark.learning.projection import Projection
-from trendspark.learning.scaling import FEATURES_TYPE, NumericFeature, Scaling
+from trendspark.learning.scaling import FEATURES_TYPE
 from trendspark.learning.styles import Clusters, ThumbnailStyles
 from trendspark.learning.trees import NODES_TYPE, Node, TreeEnsemble
 from trendspark.sources.stored import StoredTable
@@ -110,17 +109,14 @@ def _styles(pieces: Mapping, path: str) -> ThumbnailStyles:
 
 
 def _preparation(pieces: Mapping, styles: ThumbnailStyles | None, path: str) -> Preparation:
-    vocabularies = tuple(
-        Vocabulary(stored["column"], tuple(stored["entries"]), stored["default"])
-        for stored in pieces.get("vocabularies", [])
-    )
-    if styles and not vocabularies:
-        vocabularies = (styles.vocabulary,)
-    preparation = Preparation(
-        scaling=Scaling(tuple(NumericFeature(**entry) for entry in pieces["features"])),
-        vocabularies=vocabularies,
-        title_projection=Projection(**pieces["title_projection"]) if pieces.get("title_projection") else None,
-        selected=tuple(pieces["input_names"]) if "input_names" in pieces else None,
+    vocabularies = pieces.get("vocabularies") or ([asdict(styles.vocabulary)] if styles else [])
+    preparation = Preparation.from_dict(
+        {
+            "scaling": {"features": pieces["features"]},
+            "vocabularies": vocabularies,
+            "title_projection": pieces.get("title_projection"),
+            "selected": pieces.get("input_names"),
+        }
     )
     if lacking := sorted(set(preparation.input_names).difference(preparation.available_names)):
         raise ModelStoreError(f"The model at {path} lacks the preparation of input {lacking[0]}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendspark.functions.vectors import pick
 from trendspark.learning.categories import Vocabulary, fit_vocabularies
 from trendspark.learning.projection import Projection
-from trendspark.learning.scaling import Scaling, median_defaults
+from trendspark.learning.scaling import NumericFeature, Scaling, median_defaults
 from trendspark.operators.statistics import category_modes, feature_roles
 
 
@@ -40,6 +40,16 @@ class Preparation:
             title_projection = Projection.fit(train, title, title_components)
         return cls(scaling, tuple(fit_vocabularies(train, categorical)), title_projection)
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> Preparation:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(
+            Scaling(tuple(NumericFeature(**entry) for entry in stored["scaling"]["features"])),
+            tuple(Vocabulary(one["column"], tuple(one["entries"]), one["default"]) for one in stored["vocabularies"]),
+            Projection(**stored["title_projection"]) if stored["title_projection"] else None,
+            None if stored["selected"] is None else tuple(stored["selected"]),
+        )
+
     @property
     def available_names(self) -> list[str]:
         """The names of all inputs before pruning, in vector order."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,6 +90,11 @@ class ThumbnailStyles:
         fits = (lambda: Projection.fit(pictured, vector, len(MAP_COLUMNS)), lambda: Clusters.fit(pictured, vector))
         return cls(*run_together(rows.sparkSession, *fits))
 
+    @classmethod
+    def from_dict(cls, stored: Mapping) -> ThumbnailStyles:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(Projection(**stored["projection"]), Clusters(**stored["clusters"]))
+
     @property
     def vocabulary(self) -> Vocabulary:
         return style_vocabulary(max(STYLE_COUNT, len(self.clusters.centres)))

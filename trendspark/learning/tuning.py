@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import logging
+import math
+import threading
+import time
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import NotTrainableError
+from trendspark.functions.literals import constant
 from trendspark.learning.classifiers import BoostSettings, TrainingSet, fit_boosted_trees
+from trendspark.learning.journal import Journal
+from trendspark.learning.layout import partition_count
 from trendspark.learning.preparation import Preparation
 from trendspark.learning.splitting import ClassCounts, held_out_part, train_part, with_folds, with_split
 from trendspark.learning.trees import TreeEnsemble, logistic
 from trendspark.operators.evaluation import model_scorecard
 from trendspark.session import run_concurrently
 
+log = logging.getLogger(__name__)
+
 PATIENCE = 20
+# A fit spends most of a small job waiting for the scheduler, so it takes several of them to keep a core busy.
+FITS_PER_CORE = 5
+# Every running fit has a thread on the driver and its own binned copy of the rows on the executors.
+MAX_RUNNING_FITS = 32
 
-Preparer = Callable[[DataFrame], Preparation]
+# Fits a preparation on the rows, or recalls it from their journal.
+Preparer = Callable[[DataFrame, Journal], Preparation]
 
 
 def settings_grid(
@@ -30,9 +44,22 @@ def settings_grid(
     return tuple(BoostSettings(*values) for values in product(trees, max_depths, learning_rates))
 
 
-def prepared_for_fitting(train: DataFrame, prepare: Preparer) -> tuple[Preparation, TrainingSet]:
-    preparation = prepare(train)
-    return preparation, TrainingSet.of(preparation.apply(train), len(preparation.input_names))
+class FittingPart:
+    """Labelled rows with their preparation, shared by any number of fits, each of which goes through the journal."""
+
+    def __init__(self, rows: DataFrame, prepare: Preparer, journal: Journal = Journal()):
+        self.preparation = prepare(rows, journal)
+        self.journal = journal.section("models", self.preparation.input_names)
+        self._rows, self._training, self._laying_out = rows, None, threading.Lock()
+
+    def fit(self, settings: BoostSettings) -> TreeEnsemble:
+        return self.journal.trees(settings, lambda: fit_boosted_trees(self._training_set(), settings))
+
+    def _training_set(self) -> TrainingSet:
+        with self._laying_out:
+            if self._training is None:
+                self._training = TrainingSet.of(self.preparation.apply(self._rows), len(self.preparation.input_names))
+            return self._training
 
 
 @dataclass(frozen=True)
@@ -53,35 +80,75 @@ def best_trial(trials: Iterable[Trial]) -> Trial:
     return min(trials, key=lambda trial: (-trial.mean_auc, trial.settings))
 
 
-def cross_validate(train: DataFrame, prepare: Preparer, grid: Sequence[BoostSettings], folds: int) -> list[Trial]:
+@dataclass(frozen=True)
+class Fit:
+    """The settings that differ only in their number of trees, on all folds but one.
+
+    A shorter boosted model is the beginning of a longer one, so fitting the longest serves the whole ``family``.
+    """
+
+    family: tuple[BoostSettings, ...]
+    fold: int
+
+    @property
+    def settings(self) -> BoostSettings:
+        return max(self.family)
+
+    @property
+    def cost(self) -> int:
+        """The passes over the rows, one after the other: MLlib makes one for each level of each tree."""
+        return self.settings.trees * max(1, self.settings.max_depth)
+
+
+def plan_fits(grid: Iterable[BoostSettings], folds: int) -> list[Fit]:
+    """The fits that score ``grid``, the costliest first, so that no long one is left to run alone at the end."""
+    families: dict[BoostSettings, list[BoostSettings]] = {}
+    for settings in sorted(set(grid)):
+        families.setdefault(replace(settings, trees=0), []).append(settings)
+    fits = (Fit(tuple(family), fold) for family, fold in product(families.values(), range(folds)))
+    return sorted(fits, key=lambda fit: -fit.cost)
+
+
+def running_fits(costs: Sequence[int], tasks_per_pass: int, cores: int) -> int:
+    """How many fits run at a time.
+
+    That is as many as it takes for all to end with the costliest one, unless fewer fill the cluster. Fits that fill it
+    alone still run in pairs, so that one works while the other waits for its last tasks.
+    """
+    to_end_together = math.ceil(sum(costs) / max(costs, default=1))
+    to_fill_cluster = max(2, math.ceil(FITS_PER_CORE * cores / tasks_per_pass))
+    return max(1, min(to_end_together, to_fill_cluster, MAX_RUNNING_FITS))
+
+
+def cross_validate(
+    train: DataFrame, prepare: Preparer, grid: Sequence[BoostSettings], folds: int, journal: Journal = Journal()
+) -> list[Trial]:
     """Score every setting by exact ROC AUC over stratified folds, with the preparation refitted per fold.
 
-    A shorter boosted model is the beginning of a longer one, so settings that differ only in their number of
-    trees share one fit. The remaining fits run side by side.
+    Each fit is stored in the ``journal`` as soon as it ends. A search that is started again, or given a wider grid,
+    runs only the fits that are not there yet.
     """
     spark, counts = train.sparkSession, ClassCounts.of(train)
     if min(counts.negatives, counts.positives) < folds:
         raise NotTrainableError(f"Each of {folds} folds needs both labels, but the rows hold {counts}")
     folded = with_folds(train, folds)
-    fitting_parts = (folded.where(F.col("fold") != fold) for fold in range(folds))
-    prepared = run_concurrently(spark, lambda part: prepared_for_fitting(part, prepare), fitting_parts)
-    families: dict[tuple, list[BoostSettings]] = {}
-    for settings in sorted(set(grid), key=lambda settings: -settings.max_depth):
-        families.setdefault((settings.max_depth, settings.learning_rate), []).append(settings)
-
-    def validate(task: tuple[list[BoostSettings], int]) -> DataFrame:
-        family, fold = task
-        preparation, training = prepared[fold]
-        held_out = preparation.apply(folded.where(F.col("fold") == fold))
-        trees = fit_boosted_trees(training, max(family))
-        staged = trees.staged_log_odds(F.col("features"), [settings.trees for settings in family])
-        names = F.lit([f"{settings} {fold}" for settings in family])
-        return held_out.select("label", F.posexplode(staged).alias("at", "log_odds")).select(
+
+    def all_but(fold: int) -> FittingPart:
+        return FittingPart(folded.where(F.col("fold") != fold), prepare, journal.section(f"fold-{fold}-of-{folds}"))
+
+    parts, fits = run_concurrently(spark, all_but, range(folds)), plan_fits(grid, folds)
+    staged = _run_fits(spark, fits, parts, counts.total * (folds - 1) // folds)
+
+    def scored(fold: int) -> DataFrame:
+        own = [fit for fit in fits if fit.fold == fold]
+        names = constant([f"{settings} {fold}" for fit in own for settings in fit.family], "array<string>")
+        held_out = parts[fold].preparation.apply(folded.where(F.col("fold") == fold))
+        return held_out.select("label", F.posexplode(F.concat(*map(staged.get, own))).alias("at", "log_odds")).select(
             F.get(names, "at").alias("model_name"), "label", logistic(F.col("log_odds")).alias("probability")
         )
 
-    scored = reduce(DataFrame.union, run_concurrently(spark, validate, product(families.values(), range(folds))))
-    cards = {card.model_name: card for card in model_scorecard(scored).collect()}
+    scorecard = model_scorecard(reduce(DataFrame.union, map(scored, range(folds))))
+    cards = {card.model_name: card for card in scorecard.collect()}
     by_settings = {settings: [cards[f"{settings} {fold}"] for fold in range(folds)] for settings in grid}
     return [
         Trial(settings, tuple(card.roc_auc for card in own), sum(card.scored_rows for card in own))
@@ -89,6 +156,23 @@ def cross_validate(train: DataFrame, prepare: Preparer, grid: Sequence[BoostSett
     ]
 
 
+def _run_fits(spark: SparkSession, fits: list[Fit], parts: list[FittingPart], rows_per_fit: int) -> dict[Fit, Column]:
+    """Run or recall every fit, and give its log odds for each setting of its family."""
+    pending = [fit for fit in fits if not parts[fit.fold].journal.has_trees(fit.settings)]
+    tasks = partition_count(rows_per_fit * len(parts[0].preparation.input_names))
+    threads = running_fits([fit.cost for fit in pending], tasks, spark.sparkContext.defaultParallelism)
+    log.info("Search: %d of %d fits are left to run, %d at a time", len(pending), len(fits), threads)
+
+    def run(fit: Fit) -> Column:
+        started = time.monotonic()
+        trees = parts[fit.fold].fit(fit.settings)
+        if fit in pending:
+            log.info("Search: fold %d of %s took %.1f seconds", fit.fold, fit.settings, time.monotonic() - started)
+        return trees.staged_log_odds(F.col("features"), [settings.trees for settings in fit.family])
+
+    return dict(zip(fits, run_concurrently(spark, run, fits, threads)))
+
+
 @dataclass(frozen=True)
 class EarlyStop:
     """The validation loss of each boosting round up to the stop, and the model cut back to the best one."""
@@ -101,22 +185,26 @@ class EarlyStop:
     validation_videos: int
 
 
-def stop_early(train: DataFrame, prepare: Preparer, settings: BoostSettings, patience: int = PATIENCE) -> EarlyStop:
-    """Boost on four fifths of ``train`` until the loss on the rest has not fallen for ``patience`` rounds.
+class WatchedPart(FittingPart):
+    """Four fifths of ``train`` to boost on, and the rest on which to watch the loss."""
 
-    MLlib can neither wait out a plateau nor resume a fit, so all trees are fitted once and the model is cut back.
-    """
-    parts = with_split(train)
-    validation = held_out_part(parts)
-    validation_videos = validation.count()
-    preparation, training = prepared_for_fitting(train_part(parts), prepare)
-    if not validation_videos:
-        raise NotTrainableError("There are too few videos to hold any back for early stopping")
-    trees = fit_boosted_trees(training, settings)
-    losses = _log_losses(trees, preparation.apply(validation))
-    best = best_round(losses, patience)
-    watched = tuple(losses[: best + patience])
-    return EarlyStop(preparation, trees.first(best), watched, best, training.counts.total, validation_videos)
+    def __init__(self, train: DataFrame, prepare: Preparer, journal: Journal = Journal()):
+        parts = with_split(train)
+        self._validation, self._sizes = held_out_part(parts), dict(parts.groupBy("split").count().collect())
+        super().__init__(train_part(parts), prepare, journal.section("watched"))
+
+    def stop_early(self, settings: BoostSettings, patience: int = PATIENCE) -> EarlyStop:
+        """Boost until the watched loss has not fallen for ``patience`` rounds.
+
+        MLlib can neither wait out a plateau nor resume a fit, so all trees are fitted once and the model is cut back.
+        """
+        trees = self.fit(settings)
+        if "test" not in self._sizes:
+            raise NotTrainableError("There are too few videos to hold any back for early stopping")
+        losses = _log_losses(trees, self.preparation.apply(self._validation))
+        best = best_round(losses, patience)
+        watched = tuple(losses[: best + patience])
+        return EarlyStop(self.preparation, trees.first(best), watched, best, self._sizes["train"], self._sizes["test"])
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
