@@ -1,8 +1,15 @@
 """Rows that probe the edges of each table. All of them, the broken files and text included, are made up."""
 
-from tests.building import at, noise, png
+from tests.building import at, noise, png, png_file
 
 PICTURE = png(noise(6, 9, 3), filters=range(5))
+# The segments of a JPEG of 2 x 1 pixels: start, frame, scan, one byte of data, end.
+JPEG = bytes.fromhex("ffd8 ffc0000b080001000201011100 ffda0008010100003f00 00 ffd9")
+# Junk with the markers of a JPEG, and junk under PNG headers of ever larger sizes.
+HOSTILE = [
+    bytes.fromhex("ffd8ffffdaffd9"),
+    *(png_file(side, side, 0, noise(200_000).tobytes()) for side in (1000, 13_000, 14_000, 2**31)),
+]
 
 TITLES = [
     None,

@@ -80,9 +80,17 @@ def png_chunk(kind: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
 
-def png_file(width: int, height: int, colour_type: int, scanlines: bytes, palette: bytes = b"") -> bytes:
+def png_file(
+    width: int,
+    height: int,
+    colour_type: int,
+    scanlines: bytes,
+    palette: bytes = b"",
+    bits: int = 8,
+    interlaced: bool = False,
+) -> bytes:
     data = zlib.compress(scanlines)
-    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))]
+    chunks = [(b"IHDR", struct.pack(">IIBBBBB", width, height, bits, colour_type, 0, 0, interlaced))]
     chunks += [(b"PLTE", palette)] if palette else []
     chunks += [(b"IDAT", data[:5]), (b"IDAT", data[5:]), (b"IEND", b"")]
     return b"\x89PNG\r\n\x1a\n" + b"".join(png_chunk(*chunk) for chunk in chunks)

@@ -1,4 +1,5 @@
 import sys
+import tracemalloc
 from types import SimpleNamespace
 from unittest.mock import MagicMock
 
@@ -8,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
+from tests.awkward import HOSTILE, JPEG
 from tests.building import noise, png, png_file
 from trendspark.encoders import pixels
 from trendspark.encoders.base import ColourGridEncoder, HashedWordEncoder
-from trendspark.errors import UndecodablePictureError
+from trendspark.encoders.validity import Fault
 
 
 def decoded(*contents):
@@ -48,34 +50,59 @@ def test_damaged_files_are_unreadable():
         png_file(1, 1, 3, b"\0\1", palette=b"abc"),
         png_file(100_000, 100_000, 0, b"\0"),
     ]
-    *damaged, intact = decoded(None, b"<html></html>", *cut, *flipped, *inconsistent, whole)
-    assert all(picture is None for picture in damaged)
-    assert intact is not None
+    *damaged, intact = decoded(None, b"<html></html>", *cut, *flipped, *inconsistent, *HOSTILE, whole)
+    assert all(picture is Fault.DAMAGED for picture in damaged)
+    assert intact.shape == (3, 3, 3)
 
 
-def test_jpeg_is_left_to_pillow_and_stops_the_job_without_it(monkeypatch):
-    # Only the markers of a JPEG, with a made-up decoder.
-    jpeg, picture = b"\xff\xd8\xff\xda\xff\xd9", MagicMock(width=2, height=1)
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.sampled_from([png(noise(2, 2, 3)), JPEG, b"GIF89a"]), st.integers(0, 90), st.binary(), st.integers(0, 90))
+def test_no_bytes_raise(whole, start, junk, end):
+    assert len(decoded(whole[:start] + junk + whole[end:])) == 1
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(*[st.integers(0, 3) | st.integers(0, 2**32 - 1)] * 2, st.integers(0, 7), st.binary(), st.binary(), st.booleans())
+def test_no_header_raises(width, height, colour_type, rows, palette, interlaced):
+    files = [png_file(width, height, colour_type, rows, palette, bits, interlaced) for bits in (1, 8, 16)]
+    assert len(decoded(*files)) == 3
+
+
+def test_jpeg_is_left_to_pillow(monkeypatch):
+    # The decoder is made up.
+    picture = MagicMock(width=2, height=1)
     picture.__enter__.return_value = picture
     picture.convert.return_value = noise(1, 2, 3)
-    image = SimpleNamespace(open=MagicMock(side_effect=[picture, OSError]), DecompressionBombError=MemoryError)
+    outcomes = MagicMock(side_effect=[picture, OSError, IndexError, OverflowError])
+    image = SimpleNamespace(open=outcomes, DecompressionBombError=OverflowError)
     monkeypatch.setitem(sys.modules, "PIL", SimpleNamespace(Image=image))
-    readable, damaged = decoded(jpeg, jpeg)
+    readable, *refused = decoded(*[JPEG] * 4)
     np.testing.assert_array_equal(readable, noise(1, 2, 3))
-    assert damaged is None
-
-    monkeypatch.setitem(sys.modules, "PIL", None)
-    with pytest.raises(UndecodablePictureError, match="Pillow"):
-        decoded(jpeg)
-    assert decoded(jpeg[:-1]) == [None]
+    assert refused == [Fault.DAMAGED, Fault.DAMAGED, Fault.TOO_LARGE]
 
 
-def test_a_large_picture_is_decoded_or_named_but_never_called_damaged(monkeypatch):
-    large = png_file(8001, 8000, 0, bytes(8002 * 8000))
+def test_only_whole_pictures_are_said_to_lack_a_decoder(monkeypatch):
+    monkeypatch.setitem(sys.modules, "PIL", None)
+    # The passes of an interlaced 3 x 3 picture have 6 rows in all, and 9 pixels of one bit fill 2 bytes.
+    kinds = [(3, 3, 15, 8, True), (9, 2, 6, 1, False), (1, 1, 3, 16, False)]
+    for spare, fault in ((0, Fault.NO_DECODER), (1, Fault.DAMAGED), (-1, Fault.DAMAGED)):
+        files = (png_file(x, y, 0, bytes(size + spare), b"", bits, woven) for x, y, size, bits, woven in kinds)
+        assert decoded(*files) == [fault] * 3
+    assert decoded(JPEG, b"GIF89a") == [Fault.NO_DECODER] * 2
+    assert set(decoded(*(JPEG[:length] for length in range(len(JPEG))))) == {Fault.DAMAGED}
+
+
+def test_validity_is_settled_before_size_and_in_little_memory(monkeypatch):
+    rows = bytes(8002 * 8000)
+    large, bad_last_row = png_file(8001, 8000, 0, rows), png_file(8001, 8001, 0, rows + b"\5" * 8002)
     assert decoded(large)[0].shape == (8000, 8001, 3)
     monkeypatch.setattr(pixels, "MAX_PICTURE_BYTES", 10**8)
-    with pytest.raises(UndecodablePictureError, match="8001 x 8000"):
-        decoded(large)
+    tracemalloc.start()
+    verdicts = decoded(large, bad_last_row, png_file(1, 70_000, 0, bytes(140_000)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert verdicts == [Fault.TOO_LARGE, Fault.DAMAGED, Fault.TOO_LARGE]
+    assert peak < 8 * 2**20
 
 
 def test_batches_are_bounded_and_keep_their_order(monkeypatch):

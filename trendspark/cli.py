@@ -15,6 +15,7 @@ from trendspark.errors import TrendsparkError
 from trendspark.functions.ratings import TOP_RANK
 from trendspark.jobs import datasets, experiments, features, history, incremental, ingest, scoring, training
 from trendspark.jobs.backtest import monthly_backtest
+from trendspark.jobs.quarantine import quarantine_pictures
 from trendspark.learning.recipes import RECIPES
 from trendspark.operators import profiling
 from trendspark.operators.importances import ALWAYS_KEPT
@@ -60,6 +61,15 @@ def import_files(spark: SparkSession, folder: str, output: str) -> None:
     store(folders.read_files(spark, folder), output)
 
 
+@command
+def check_pictures(
+    spark: SparkSession, output: str, files: str = "", downloads: str = "", requests: str = "", strict: bool = False
+) -> None:
+    """Keep the unreadable pictures of any of three tables with their reasons; --strict fails for missing decoders."""
+    tables = (open_table(spark, path) if path else None for path in (files, downloads, requests))
+    quarantine_pictures(output, *tables, strict)
+
+
 @command
 def import_reports(spark: SparkSession, folder: str, output: str) -> None:
     """Parse a folder of feature importance reports into a table of scores."""
@@ -115,15 +125,15 @@ def title_features(spark: SparkSession, data: str, output: str, encoders: str =
 
 
 @command
-def thumbnail_vectors(spark: SparkSession, data: str, output: str, encoders: str = "") -> None:
+def thumbnail_vectors(spark: SparkSession, data: str, output: str, encoders: str = "", strict: bool = False) -> None:
     """Encode every readable thumbnail."""
-    features.write_thumbnail_vectors(spark, data, output, _encoders(spark, encoders).image)
+    features.write_thumbnail_vectors(spark, data, output, _encoders(spark, encoders).image, strict)
 
 
 @command
-def visual_features(spark: SparkSession, data: str, output: str, encoders: str = "") -> None:
+def visual_features(spark: SparkSession, data: str, output: str, encoders: str = "", strict: bool = False) -> None:
     """Encode the thumbnails of the videos that moved, beside their first and last rank."""
-    features.write_visual_features(spark, data, output, _encoders(spark, encoders).image)
+    features.write_visual_features(spark, data, output, _encoders(spark, encoders).image, strict)
 
 
 @command
@@ -229,9 +239,11 @@ def explain(spark: SparkSession, dataset: str, output: str) -> None:
 
 
 @command
-def score(spark: SparkSession, requests: str, model: str, output: str, encoders: str = "") -> None:
+def score(
+    spark: SparkSession, requests: str, model: str, output: str, encoders: str = "", strict: bool = False
+) -> None:
     """Rate a table of requests with a stored model."""
-    scoring.score_requests(open_table(spark, requests), model, output, _encoders(spark, encoders))
+    scoring.score_requests(open_table(spark, requests), model, output, _encoders(spark, encoders), strict)
 
 
 @command
@@ -262,11 +274,17 @@ def stream_thumbnails(spark: SparkSession, landing: str, output: str, encoders:
 
 @command
 def stream_scores(
-    spark: SparkSession, landing: str, model: str, output: str, encoders: str = "", every: str = ""
+    spark: SparkSession,
+    landing: str,
+    model: str,
+    output: str,
+    encoders: str = "",
+    every: str = "",
+    strict: bool = False,
 ) -> None:
     """Answer arriving requests with a stored model."""
     requests = read_arrivals(spark, "scoring_requests", landing)
-    streams.start_scoring(requests, model, output, _encoders(spark, encoders), every).awaitTermination()
+    streams.start_scoring(requests, model, output, _encoders(spark, encoders), every, strict).awaitTermination()
 
 
 @command
@@ -301,6 +319,8 @@ def _option_rules(parameter: inspect.Parameter) -> dict:
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     if get_origin(kind) is Literal:
         return presence | {"choices": get_args(kind)}
+    if kind is bool:
+        return {"action": "store_true"}
     if kind is list:
         return presence | {"nargs": "+"}
     return presence | {"type": datetime.fromisoformat if kind is datetime else kind}

@@ -1,34 +1,31 @@
 """Decoding picture bytes to RGB pixels inside a task.
 
 Spark's image source reads files, not a binary column, and hides names that start with ``_``, as many video ids
-do. Plain 8-bit PNG is decoded here for a whole batch at once; JPEG and other kinds of PNG need Pillow.
+do. Plain 8-bit PNG is decoded here for a whole batch at once; all other pictures need Pillow.
 """
 
 from __future__ import annotations
 
 import io
-import struct
+import re
 import zlib
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
 
-from trendspark.errors import UndecodablePictureError
+from trendspark.encoders.validity import JPEG_SIGNATURE, PALETTE_TYPE, PNG_SIGNATURE, Fault, Png, jpeg_size
 
-# A picture with more decoded bytes would exhaust a task's memory, so it stops the job with an error that says so.
-MAX_PICTURE_BYTES = 2**29
+# A valid picture with more RGB bytes, or a longer side, is refused as too large: the limits of Pillow and of JPEG.
+MAX_PICTURE_BYTES = 2**28
+MAX_SIDE = 2**16 - 1
 # Decoded bytes that a task holds at a time.
 BATCH_BYTES = 16 * 2**20
 
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_JPEG_SIGNATURE = b"\xff\xd8\xff"
-# Samples per pixel of the PNG colour types: grey, RGB, palette, grey with alpha, RGB with alpha.
-_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
-_PALETTE_TYPE = 3
-_JPEG_SCAN, _JPEG_END = b"\xff\xda", b"\xff\xd9"
-_BEST_DEFLATE_RATIO = 1032
+# How GIF, WebP, BMP and TIFF files begin.
+_OTHER_SIGNATURES = re.compile(rb"GIF8[79]a|RIFF....WEBP|BM....\0{4}|II\*\0|MM\0\*", re.DOTALL)
 
 
 class _Scanlines(NamedTuple):
@@ -39,16 +36,16 @@ class _Scanlines(NamedTuple):
     palette: np.ndarray | None
 
 
-def decode_batches(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray | None]]:
-    """Decode in order, in batches of bounded memory: a height x width x 3 array each, or None if damaged.
+def decode_batches(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray | Fault]]:
+    """Decode in order, in batches of bounded memory: a height x width x 3 array each, or else the fault.
 
-    No valid picture is called damaged: one that cannot be decoded here raises :class:`UndecodablePictureError`.
+    No bytes raise an error. Validity is settled before size and decoder, so junk is damaged whatever it declares.
     """
     opened, size = [], 0
     for content in contents:
         picture = _open(content or b"")
         opened.append(picture)
-        if picture is not None:
+        if not isinstance(picture, Fault):
             size += picture.rows.nbytes if isinstance(picture, _Scanlines) else picture.nbytes
         if size >= BATCH_BYTES:
             yield _finish(opened)
@@ -57,65 +54,55 @@ def decode_batches(contents: Iterable[bytes | None]) -> Iterator[list[np.ndarray
         yield _finish(opened)
 
 
-def _open(content: bytes) -> _Scanlines | np.ndarray | None:
-    if content.startswith(_JPEG_SIGNATURE):
-        is_complete = 0 <= content.find(_JPEG_SCAN) < content.rfind(_JPEG_END)
-        return _open_with_pillow(content) if is_complete else None
+def pillow() -> ModuleType | None:
+    """Pillow's ``Image`` module, if it is installed."""
     try:
-        return _open_png(content) if content.startswith(_PNG_SIGNATURE) else None
-    except (KeyError, ValueError, struct.error, zlib.error):
+        from PIL import Image
+    except ImportError:
         return None
+    return Image
 
 
-def _open_png(content: bytes) -> _Scanlines | np.ndarray | None:
-    chunks, offset = defaultdict(bytearray), len(_PNG_SIGNATURE)
-    while b"IEND" not in chunks:
-        length, kind = struct.unpack_from(">I4s", content, offset)
-        end = offset + 8 + length
-        if struct.unpack_from(">I", content, end)[0] != zlib.crc32(content[offset + 4 : end]):
-            raise ValueError("damaged chunk")
-        chunks[kind] += content[offset + 8 : end]
-        offset = end + 4
-
-    width, height, depth, colour_type, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    channels, inflater = _CHANNELS[colour_type], zlib.decompressobj()
-    if not 0 < width * height * channels * depth <= 8 * _BEST_DEFLATE_RATIO * len(chunks[b"IDAT"]):
-        raise ValueError("too little data for the size")
-    _require_room(width, height)
-    if depth != 8 or any(methods):
-        return _open_with_pillow(content)
-    row_bytes = 1 + width * channels
-    data = inflater.decompress(chunks[b"IDAT"], height * row_bytes + 1)
-    rows = np.frombuffer(data, np.uint8).reshape(height, row_bytes)
-    if not inflater.eof or max(data[::row_bytes]) > 4:
-        raise ValueError("damaged pixel data")
-    palette = np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3) if colour_type == _PALETTE_TYPE else None
-    return _Scanlines(rows, channels, palette)
-
-
-def _open_with_pillow(content: bytes) -> np.ndarray | None:
+def _open(content: bytes) -> _Scanlines | np.ndarray | Fault:
     try:
-        from PIL import Image
-    except ImportError as error:
-        raise UndecodablePictureError(
-            "JPEG, interlaced and other than 8-bit pictures need Pillow on the executors; install trendspark[jpeg]"
-        ) from error
+        if content.startswith(PNG_SIGNATURE):
+            return _open_png(content)
+        if content.startswith(JPEG_SIGNATURE):
+            return _open_with_pillow(content) if _fits(*jpeg_size(content)) else Fault.TOO_LARGE
+    except (ValueError, zlib.error):
+        return Fault.DAMAGED
+    return _open_with_pillow(content) if _OTHER_SIGNATURES.match(content) else Fault.DAMAGED
+
+
+def _open_png(content: bytes) -> _Scanlines | np.ndarray | Fault:
+    png = Png.parse(content)
+    fits = _fits(png.width, png.height)
+    if not fits or png.depth != 8 or png.interlaced:
+        deque(png.inflate(), maxlen=0)
+        return _open_with_pillow(content) if fits else Fault.TOO_LARGE
+    rows = np.frombuffer(b"".join(png.inflate()), np.uint8).reshape(png.height, -1)
+    palette = np.frombuffer(png.palette, np.uint8).reshape(-1, 3) if png.colour_type == PALETTE_TYPE else None
+    return _Scanlines(rows, png.channels, palette)
+
+
+def _open_with_pillow(content: bytes) -> np.ndarray | Fault:
+    if (image := pillow()) is None:
+        return Fault.NO_DECODER
     try:
-        with Image.open(io.BytesIO(content)) as picture:
-            _require_room(picture.width, picture.height)
-            return np.asarray(picture.convert("RGB"))
-    except Image.DecompressionBombError as error:
-        raise UndecodablePictureError(f"Pillow refuses a picture for its size: {error}") from error
-    except (OSError, SyntaxError, ValueError):
-        return None
+        with image.open(io.BytesIO(content)) as picture:
+            return np.asarray(picture.convert("RGB")) if _fits(picture.width, picture.height) else Fault.TOO_LARGE
+    except (image.DecompressionBombError, MemoryError):
+        return Fault.TOO_LARGE
+    except Exception:
+        # Pillow's readers answer malformed bytes with errors of many kinds.
+        return Fault.DAMAGED
 
 
-def _require_room(width: int, height: int) -> None:
-    if 3 * width * height > MAX_PICTURE_BYTES:
-        raise UndecodablePictureError(f"A picture of {width} x {height} pixels is too large to decode in one task")
+def _fits(width: int, height: int) -> bool:
+    return 3 * width * height <= MAX_PICTURE_BYTES and max(width, height) <= MAX_SIDE
 
 
-def _finish(opened: list[_Scanlines | np.ndarray | None]) -> list[np.ndarray | None]:
+def _finish(opened: list[_Scanlines | np.ndarray | Fault]) -> list[np.ndarray | Fault]:
     pictures, alike = list(opened), defaultdict(list)
     for index, picture in enumerate(opened):
         if isinstance(picture, _Scanlines):
@@ -138,12 +125,12 @@ def _unfilter(rows: np.ndarray, channels: int) -> np.ndarray:
     if not filters.any():
         return deltas
     width = deltas.shape[2]
-    pixels = np.zeros((height + 1, width + 1, channels, count), np.int16)
+    pixels = np.zeros((height + 1, width + 1, channels, count), np.uint8)
     pixels[1:, 1:] = np.moveaxis(deltas, 0, -1)
     for diagonal in range(height + width - 1):
         y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
         x = diagonal - y
-        left, up, corner = pixels[y + 1, x], pixels[y, x + 1], pixels[y, x]
+        left, up, corner = (pixels[at].astype(np.int16) for at in ((y + 1, x), (y, x + 1), (y, x)))
         to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
         nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
         guesses = enumerate((left, up, (left + up) >> 1, nearest), start=1)
@@ -151,7 +138,7 @@ def _unfilter(rows: np.ndarray, channels: int) -> np.ndarray:
     return np.ascontiguousarray(np.moveaxis(pixels[1:, 1:], -1, 0), dtype=np.uint8)
 
 
-def _to_rgb(samples: np.ndarray, palette: np.ndarray | None) -> np.ndarray | None:
+def _to_rgb(samples: np.ndarray, palette: np.ndarray | None) -> np.ndarray | Fault:
     if palette is not None:
-        return palette[samples[..., 0]] if samples.max() < len(palette) else None
+        return palette[samples[..., 0]] if samples.max() < len(palette) else Fault.DAMAGED
     return samples[..., :3] if samples.shape[-1] >= 3 else samples[..., :1].repeat(3, axis=-1)

@@ -26,7 +26,7 @@ class ConcurrentWriteError(TrendsparkError):
 
 
 class UndecodablePictureError(TrendsparkError):
-    """A picture may well be valid, but it needs a decoder that is not installed or more memory than a task has."""
+    """The caller asked to stop for pictures that need a decoder which is not installed."""
 
 
 class OccupiedPathError(TrendsparkError):

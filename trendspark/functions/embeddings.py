@@ -1,4 +1,7 @@
-"""Columns that run an encoder over Arrow batches of titles or picture bytes."""
+"""Columns that run an encoder over Arrow batches of titles or picture bytes.
+
+Whatever is wrong with one picture is that row's fault and never fails its task.
+"""
 
 from __future__ import annotations
 
@@ -6,50 +9,82 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.encoders.base import ImageEncoder, TitleEncoder
-from trendspark.encoders.pixels import decode_batches
+from trendspark.encoders.pixels import decode_batches, pillow
+from trendspark.encoders.validity import Fault
 from trendspark.functions.vectors import from_matrix
 from trendspark.session import ship_package
 
 UNREADABLE_IMAGE = "unreadable_image"
 
+# Inputs that any working encoder accepts.
+_PLAIN_TITLE = "title"
+_PLAIN_PICTURE = np.arange(3 * 64 * 64).astype(np.uint8).reshape(64, 64, 3)
+
+
+def title_vector(cleaned: Column | str, encoder: TitleEncoder, forgiving: bool = False) -> Column:
+    """The vector of a cleaned title: all zeros for an empty title and null for null.
 
-def title_vector(cleaned: Column | str, encoder: TitleEncoder) -> Column:
-    """The vector of a cleaned title: all zeros for an empty title and null for null."""
+    With ``forgiving``, a title on which the encoder fails gives null too, and does not stop the job.
+    """
 
     def encode(titles: list[str]) -> pa.Array:
         vectors = np.zeros((len(titles), encoder.width))
         worded = [index for index, title in enumerate(titles) if title]
-        vectors[worded] = _checked(encoder, [titles[index] for index in worded])
-        return from_matrix(vectors)
+        inputs = [titles[index] for index in worded]
+        vectors[worded] = _isolating(encoder, inputs, _PLAIN_TITLE) if forgiving else _checked(encoder, inputs)
+        usable = np.isfinite(vectors).all(axis=1) | (not forgiving)
+        return from_matrix(vectors[usable], usable)
 
     return _evaluated_once(encode, "array<double>", cleaned)
 
 
-def image_vector(content: Column | str, encoder: ImageEncoder) -> Column:
-    """The vector of a picture, or null if the bytes are not a complete, valid image."""
+def with_image_vector(rows: DataFrame, content: Column, encoder: ImageEncoder) -> DataFrame:
+    """Add a picture's ``image_emb``, or else its ``refusal``. Null bytes give neither."""
 
     def encode(contents: list[bytes]) -> pa.Array:
-        vectors = [pa.array([], pa.list_(pa.float64()))]
-        for pictures in decode_batches(contents):
-            matrix = _checked(encoder, [picture for picture in pictures if picture is not None])
-            vectors.append(from_matrix(matrix, np.array([picture is not None for picture in pictures])))
-        return pa.concat_arrays(vectors)
+        matrices, faults = [np.empty((0, encoder.width))], []
+        for decoded in decode_batches(contents):
+            readable = [picture for picture in decoded if not _fault(picture)]
+            matrices.append(_isolating(encoder, readable, _PLAIN_PICTURE))
+            faults += map(_fault, decoded)
+        matrix = np.vstack(matrices)
+        finite = np.isfinite(matrix).all(axis=1)
+        of_readable = iter(np.where(finite, None, Fault.ENCODER_FAILED.value))
+        faults = pa.array([fault or next(of_readable) for fault in faults], pa.string())
+        vectors = from_matrix(matrix[finite], faults.is_null().to_numpy(zero_copy_only=False))
+        return pa.StructArray.from_arrays([vectors, faults], ["vector", "fault"])
+
+    encoded = rows.withColumn("_encoded", _evaluated_once(encode, "vector array<double>, fault string", content))
+    results = {"image_emb": F.col("_encoded.vector"), "refusal": refusal(F.col("_encoded.fault"), content)}
+    return encoded.withColumns(results).drop("_encoded")
+
+
+def picture_fault(content: Column | str) -> Column:
+    """Why the bytes cannot be decoded; null if they can, and for null."""
 
-    return _evaluated_once(encode, "array<double>", content)
+    def check(contents: list[bytes]) -> pa.Array:
+        return pa.array([_fault(picture) for decoded in decode_batches(contents) for picture in decoded], pa.string())
 
+    return _evaluated_once(check, "string", content)
 
-def is_readable_image(content: Column | str) -> Column:
-    """Whether the bytes are a complete, valid image; null for null."""
 
-    def check(contents: list[bytes]) -> pa.Array:
-        batches = decode_batches(contents)
-        return pa.array([picture is not None for pictures in batches for picture in pictures], pa.bool_())
+def refusal(fault: Column, content: Column) -> Column:
+    """The ``fault`` and ``content`` of a refused picture; null for an accepted one."""
+    return F.when(fault.isNotNull(), F.struct(fault.alias("fault"), content.alias("content")))
+
 
-    return _evaluated_once(check, "boolean", content)
+def has_all_decoders(spark: SparkSession) -> bool:
+    """Whether an executor can decode more than plain PNG. What the driver has installed says nothing about that."""
+    probe = _evaluated_once(lambda ids: pa.array([pillow() is not None] * len(ids)), "boolean", "id")
+    return spark.range(1, numPartitions=1).select(probe).first()[0]
+
+
+def _fault(picture: np.ndarray | Fault) -> str | None:
+    return picture.value if isinstance(picture, Fault) else None
 
 
 def _checked(encoder: TitleEncoder | ImageEncoder, inputs: Sequence) -> np.ndarray:
@@ -59,6 +94,21 @@ def _checked(encoder: TitleEncoder | ImageEncoder, inputs: Sequence) -> np.ndarr
     return vectors
 
 
+def _isolating(encoder: TitleEncoder | ImageEncoder, inputs: Sequence, plain: object) -> np.ndarray:
+    """Halve a batch that fails until the inputs to blame stand alone; their vectors are NaN.
+
+    An encoder that also fails on the ``plain`` input is itself broken, and that error stops the job.
+    """
+    try:
+        return _checked(encoder, inputs)
+    except Exception:
+        _checked(encoder, [plain])
+    if len(inputs) == 1:
+        return np.full((1, encoder.width), np.nan)
+    half = len(inputs) // 2
+    return np.vstack([_isolating(encoder, part, plain) for part in (inputs[:half], inputs[half:])])
+
+
 def _evaluated_once(function: Callable[[list], pa.Array], data_type: str, argument: Column | str) -> Column:
     """Call a costly function on the distinct non-null values of each batch; placeholder pictures repeat a lot."""
 

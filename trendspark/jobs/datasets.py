@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.functions.ratings import LABEL, TOP_RANK, label_name
 from trendspark.functions.times import parse_instant
+from trendspark.jobs.features import visual_features
 from trendspark.jobs.ingest import download_thumbnails, saved_thumbnails
 from trendspark.operators import audits, channels, dataset, trends
 from trendspark.operators.history import position_changes
 from trendspark.operators.profiling import null_counts
-from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
 from trendspark.schemas import (
     CHANNEL_COUNTERS,
@@ -162,8 +162,12 @@ def build_dataset(
     finished = run_concurrently(spark, lambda name: stage(name, independent[name]), independent)
     downloads, changes, title_vectors, described = finished
 
-    encoded = visual_features(trends.trend_metrics(changes), videos, saved_thumbnails(downloads), encoders.image)
-    visual = stage("image_vectors", partial(store, encoded))
+    def encode_thumbnails(path: str) -> DataFrame:
+        moved, files = trends.trend_metrics(changes), saved_thumbnails(downloads)
+        with visual_features(moved, videos, files, encoders.image, path) as encoded:
+            return store(encoded, path)
+
+    visual = stage("image_vectors", encode_thumbnails)
     features = dataset.VideoFeatures(visual, title_vectors, videos, described, with_ties=True)
     merged = dataset.feature_table(visual.select("video_id", *trends.ENDPOINTS), features)
     return stage("labelled_dataset", partial(write_labelled_dataset, merged, changes, threshold))

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, ImageEncoder, TitleEncoder
+from trendspark.jobs.quarantine import screened
 from trendspark.learning.model_store import save_pieces, style_pieces
 from trendspark.learning.styles import MAP_COLUMNS, ThumbnailStyles
-from trendspark.operators import thumbnails, trends
+from trendspark.operators import pictures, thumbnails, trends
 from trendspark.operators.channels import channel_features
 from trendspark.operators.history import position_changes
 from trendspark.operators.reports import CLUSTER_METRICS
@@ -43,24 +47,41 @@ def write_title_features(
 
 
 def write_thumbnail_vectors(
-    spark: SparkSession, data_dir: str, output: str, encoder: ImageEncoder = SIMPLE_ENCODERS.image
+    spark: SparkSession, data_dir: str, output: str, encoder: ImageEncoder = SIMPLE_ENCODERS.image, strict: bool = False
 ) -> DataFrame:
-    """Publish one vector per video whose own thumbnail file is readable, in the shape of ``image_vectors``."""
+    """Publish one vector per video whose own thumbnail file is readable, in the shape of ``image_vectors``.
+
+    The other files are kept beside them. With ``strict``, one that only lacks a decoder stops the job.
+    """
     own_files = thumbnails.own_files(read_table(spark, data_dir, "thumbnail_files"))
-    vectors = thumbnails.thumbnail_vectors(spread(own_files), encoder)
-    return store(vectors.select("video_id", "image_emb").dropna(), output)
+    encoded = thumbnails.encode_files(spread(own_files), encoder)
+    with screened(encoded, pictures.FILE, F.col("file_name"), output, strict) as vectors:
+        return store(vectors.select("video_id", "image_emb").dropna(), output)
+
+
+@contextmanager
+def visual_features(
+    moved: DataFrame, videos: DataFrame, files: DataFrame, encoder: ImageEncoder, output: str, strict: bool = False
+) -> Iterator[DataFrame]:
+    """Yield title, first and last rank and thumbnail vector of each video in ``moved`` that has a readable file.
+
+    The refused files of such videos are kept beside ``output``.
+    """
+    encoded = thumbnails.pictured_videos(moved, videos, files, encoder)
+    with screened(encoded, pictures.FILE, thumbnails.thumbnail_name("video_id"), output, strict) as pictured:
+        yield pictured.dropna(subset="image_emb")
 
 
 def write_visual_features(
-    spark: SparkSession, data_dir: str, output: str, encoder: ImageEncoder = SIMPLE_ENCODERS.image
+    spark: SparkSession, data_dir: str, output: str, encoder: ImageEncoder = SIMPLE_ENCODERS.image, strict: bool = False
 ) -> DataFrame:
-    """Publish the thumbnail vector and first and last rank of every video that moved, unless there is none."""
+    """Publish the :func:`visual_features` of every video that moved, unless there is none."""
     video_stats, videos, files = read_tables(spark, data_dir, "video_stats", "videos", "thumbnail_files")
     moved = trends.moving_videos(trends.chart_spans(video_stats))
-    features = thumbnails.visual_features(moved, videos, files, encoder)
     table = StoredTable(spark, output)
     earlier = table.latest()
-    table.replace(features, unless_empty=True)
+    with visual_features(moved, videos, files, encoder, output, strict) as features:
+        table.replace(features, unless_empty=True)
     if table.latest() == earlier:
         log.info("No video that moved has a readable thumbnail, so no features are written")
         return features.limit(0)

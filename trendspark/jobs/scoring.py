@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
+from trendspark.jobs.quarantine import screened
 from trendspark.learning.model_store import load_model
+from trendspark.operators import pictures
+from trendspark.operators.requests import checked_upload_id
 from trendspark.sources.stored import store
 
 
 def score_requests(
-    requests: DataFrame, model_path: str, output: str, encoders: Encoders = SIMPLE_ENCODERS
+    requests: DataFrame, model_path: str, output: str, encoders: Encoders = SIMPLE_ENCODERS, strict: bool = False
 ) -> DataFrame:
-    """Publish one reply per request, from the stored model alone.
+    """Publish one reply per request, from the stored model alone, and keep refused pictures beside the replies.
 
-    A model that is incomplete or made for other encoders stops the job; a bad request only gets an ``error``.
+    A bad request only gets an ``error``. A model that is incomplete or made for other encoders stops the job, and with
+    ``strict`` so does a picture that only lacks a decoder.
     """
     model = load_model(requests.sparkSession, model_path).require_encoders(encoders)
-    return store(model.reply(requests, encoders), output)
+    with screened(model.reply(requests, encoders), pictures.REQUEST, checked_upload_id(), output, strict) as replies:
+        return store(replies, output)

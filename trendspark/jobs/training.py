@@ -15,12 +15,12 @@ from trendspark.functions.literals import constant_rows
 from trendspark.functions.ratings import LABEL
 from trendspark.jobs.datasets import read_flat_dataset, read_moving_videos, read_training_rows
 from trendspark.jobs.experiments import importance_table, predictions, report_quality
+from trendspark.jobs.features import visual_features
 from trendspark.learning import recipes
 from trendspark.learning.model_store import save_model
 from trendspark.learning.splitting import held_out_part
 from trendspark.operators import channels, dataset, evaluation, importances
 from trendspark.operators.history import position_changes
-from trendspark.operators.thumbnails import visual_features
 from trendspark.operators.titles import title_features
 from trendspark.operators.trends import trend_metrics
 from trendspark.schemas import CHANNEL_TABLES
@@ -192,12 +192,10 @@ def train_from_raw(
     videos, files = read_tables(spark, data_dir, "videos", "thumbnail_files")
     channel_rows, counter_log = read_tables(spark, data_dir, *CHANNEL_TABLES)
     moved = checkpoint(read_moving_videos(spark, data_dir))
-    features = dataset.VideoFeatures(
-        visual_features(moved, videos, files, encoders.image),
-        title_features(videos.join(moved, "video_id", "semi"), encoders.title),
-        videos,
-        channels.describe_channels(channel_rows, channels.current_snapshots(counter_log)),
-    )
-    training = recipes.train(dataset.training_rows(moved, features), recipe, journal_path=journal_path(output))
+    titles = title_features(videos.join(moved, "video_id", "semi"), encoders.title)
+    described = channels.describe_channels(channel_rows, channels.current_snapshots(counter_log))
+    with visual_features(moved, videos, files, encoders.image, output) as visual:
+        rows = dataset.training_rows(moved, dataset.VideoFeatures(visual, titles, videos, described))
+        training = recipes.train(rows, recipe, journal_path=journal_path(output))
     model = replace(training.model, encoder_names=(encoders.title.name, encoders.image.name))
     return publish(replace(training, model=model), output)

@@ -37,7 +37,10 @@ class TrendModel:
         return self.trees.score(self.prepare(rows)).select(*rows.columns, "probability")
 
     def reply(self, requests: DataFrame, encoders: Encoders) -> DataFrame:
-        """One reply per request: its probability, as a number, as text and as a band, or else its error."""
+        """One reply per request: its probability, as a number, as text and as a band, or else its error.
+
+        The last column is the ``refusal`` of a picture that could not be used.
+        """
         probability = F.when(F.isnull("error"), F.col("probability"))
         return self.score(encode_requests(requests, encoders)).select(
             "request_id",
@@ -47,6 +50,7 @@ class TrendModel:
             probability.alias("probability_of_trending"),
             percent_text(probability).alias("confidence_score"),
             potential_band(probability).alias("band"),
+            "refusal",
         )
 
     def require_encoders(self, encoders: Encoders) -> TrendModel:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.functions import text
-from trendspark.functions.embeddings import UNREADABLE_IMAGE, image_vector, is_readable_image, title_vector
+from trendspark.functions.embeddings import UNREADABLE_IMAGE, picture_fault, title_vector, with_image_vector
 from trendspark.operators.skew import spread
 from trendspark.schemas import require_columns
 
@@ -38,8 +38,8 @@ def _form_error() -> Column:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Per request: how often it was delivered, and its first fault, if any. Only the verdicts are grouped."""
-    checked = spread(_request_columns(requests)).withColumn("readable", is_readable_image("image"))
-    error = F.coalesce(_form_error(), F.when(~F.col("readable"), UNREADABLE_IMAGE))
+    checked = spread(_request_columns(requests)).withColumn("fault", picture_fault("image"))
+    error = F.coalesce(_form_error(), F.when(F.isnotnull("fault"), UNREADABLE_IMAGE))
     verdicts = checked.groupBy("request_id", error.alias("error")).agg(F.count("*").alias("deliveries"))
     return verdicts.select("request_id", "deliveries", F.isnull("error").alias("is_valid"), "error")
 
@@ -47,20 +47,22 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def encode_requests(requests: DataFrame, encoders: Encoders = SIMPLE_ENCODERS) -> DataFrame:
     """Each request once, with its ``error`` or else the raw model inputs, named and cleaned as in training.
 
-    Repeated deliveries are rare and pictures are large, so pictures are encoded as they are read and never shuffled.
+    A picture that cannot be used comes with its ``refusal``. Repeated deliveries are rare and pictures are large, so
+    pictures are encoded as they are read and only refused ones are shuffled.
     """
     valid = F.isnull("error")
+    checked = spread(_request_columns(requests)).withColumn("error", _form_error())
+    title_emb = title_vector(F.when(valid, text.clean_title("title")), encoders.title, forgiving=True)
+    unusable = F.when(F.isnull("image_emb"), UNREADABLE_IMAGE).when(F.isnull("title_emb"), "unreadable_title")
     return (
-        spread(_request_columns(requests))
-        .withColumn("error", _form_error())
-        .withColumns(
-            {
-                "image_emb": image_vector(F.when(valid, F.col("image")), encoders.image),
-                "title_emb": title_vector(F.when(valid, text.clean_title("title")), encoders.title),
-            }
-        )
-        .withColumn("error", F.coalesce("error", F.when(F.isnull("image_emb"), UNREADABLE_IMAGE)))
+        with_image_vector(checked.withColumn("title_emb", title_emb), F.when(valid, F.col("image")), encoders.image)
+        .withColumn("error", F.coalesce("error", unusable))
         .withColumnsRenamed(COUNTER_INPUTS)
         .drop("image")
         .dropDuplicates(["request_id"])
     )
+
+
+def checked_upload_id() -> Column:
+    """Among encoded requests or replies: the request's id if its picture was looked at, else null."""
+    return F.when(F.isnull("error") | F.col("error").startswith("unreadable"), F.col("request_id"))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, ImageEncoder
 from trendspark.encoders.pixels import decode_batches
+from trendspark.encoders.validity import Fault
 from trendspark.functions import text
-from trendspark.functions.embeddings import UNREADABLE_IMAGE, image_vector
+from trendspark.functions.embeddings import UNREADABLE_IMAGE, with_image_vector
+from trendspark.operators.membership import probably_among
 from trendspark.operators.skew import spread
 from trendspark.operators.titles import video_titles
 from trendspark.schemas import require_columns
-from trendspark.session import ship_package
+from trendspark.session import checkpoint, ship_package
 
 PICTURE_SUFFIX = ".jpg"
 
@@ -79,36 +81,44 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "means": picture.mean(axis=(0, 1)),
                 }
                 for picture, name in zip(pictures, names)
-                if picture is not None
+                if not isinstance(picture, Fault)
             ]
             yield pa.RecordBatch.from_pylist(rows, _PIXEL_BATCH)
 
 
+def encode_files(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image) -> DataFrame:
+    """Every picture file's ``image_emb``, or else its ``refusal``. Also works on a stream."""
+    contents = picture_files(files).select("file_name", "video_id", "content")
+    return with_image_vector(contents, F.col("content"), encoder).drop("content")
+
+
 def thumbnail_vectors(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image) -> DataFrame:
     """Every picture file's vector, or an ``error`` if it is unreadable. Also works on a stream."""
-    encoded = picture_files(files).select("file_name", "video_id", image_vector("content", encoder).alias("image_emb"))
-    return encoded.withColumn("error", F.when(F.col("image_emb").isNull(), UNREADABLE_IMAGE))
+    error = F.when(F.isnull("image_emb"), UNREADABLE_IMAGE)
+    return encode_files(files, encoder).drop("refusal").withColumn("error", error)
 
 
 def with_thumbnail_vectors(
     wanted: DataFrame, files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image
 ) -> DataFrame:
-    """Add ``image_emb`` from each video's own thumbnail; null if that is missing or unreadable.
+    """Add the ``image_emb`` of each video's own thumbnail, or else its ``refusal``; a missing file gives neither.
 
-    Most files are wanted, so all are encoded as they are read and only their small vectors are shuffled.
+    A Bloom filter of the wanted ids drops nearly all other files in the scan. The rest are encoded as they are read,
+    so only vectors and refused pictures reach the exact join.
     """
     require_columns(files.columns, ["file_name", "content"], "thumbnail_files")
+    wanted = checkpoint(wanted.drop("image_emb", "refusal"))
     own_id = F.left("file_name", F.length("file_name") - len(PICTURE_SUFFIX))
-    contents = picture_files(files).select(own_id.alias("video_id"), "content")
-    vectors = spread(contents).select("video_id", image_vector("content", encoder).alias("image_emb"))
-    return wanted.drop("image_emb").join(vectors, "video_id", "left")
+    contents = probably_among(picture_files(files).select(own_id.alias("video_id"), "content"), wanted, "video_id")
+    vectors = with_image_vector(spread(contents), F.col("content"), encoder).drop("content")
+    return wanted.join(vectors, "video_id", "left")
 
 
-def visual_features(
+def pictured_videos(
     moved: DataFrame, videos: DataFrame, files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image
 ) -> DataFrame:
-    """Title, first and last rank and thumbnail vector of each video in ``moved`` that has a readable file."""
+    """Title, first and last rank, and thumbnail vector or ``refusal`` of each video in ``moved`` that has a file."""
     titled = moved.join(video_titles(videos), "video_id", "left").select(
         "video_id", text.display_title("title").alias("title"), "start_position", "end_position"
     )
-    return with_thumbnail_vectors(titled, files, encoder).where(F.col("image_emb").isNotNull())
+    return with_thumbnail_vectors(titled, files, encoder).dropna(how="all", subset=["image_emb", "refusal"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendspark.jobs.features import write_thumbnail_study, write_visual_features
 from trendspark.jobs.history import report_thumbnail_gaps
 from trendspark.jobs.ingest import download_thumbnails
+from trendspark.jobs.quarantine import quarantine_pictures
 from trendspark.learning.model_store import save_pieces, style_pieces
 from trendspark.learning.projection import Projection
 from trendspark.learning.styles import MAP_COLUMNS, Clusters, with_map_position
@@ -16,7 +17,7 @@ from trendspark.operators.skew import spread
 from trendspark.plans.history import read_changes
 from trendspark.plans.scoring import deployed_model
 from trendspark.session import scratch_path
-from trendspark.sources.downloads import recorded_fetcher
+from trendspark.sources.downloads import fetch_thumbnails, recorded_fetcher
 from trendspark.sources.tables import read_table, read_tables
 
 
@@ -38,6 +39,14 @@ def thumbnail_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     return pixels.withColumn("rgb", F.md5("rgb")).withColumnRenamed("rgb", "rgb_md5")
 
 
+def picture_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored, downloaded and uploaded picture that cannot be read, with the reason, as it lies in quarantine."""
+    names = ("thumbnail_files", "videos", "thumbnail_responses", "scoring_requests")
+    files, videos, responses, requests = read_tables(spark, data_dir, *names)
+    downloads = fetch_thumbnails(videos, recorded_fetcher(responses))
+    return quarantine_pictures(scratch_path(spark, "quarantine"), files, downloads, requests).drop("fault", "content")
+
+
 def visual_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thumbnail vector of every video that moved, with its title and its first and last rank."""
     return write_visual_features(spark, data_dir, scratch_path(spark, "visual_features"))

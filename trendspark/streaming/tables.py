@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders, ImageEncoder
 from trendspark.jobs.incremental import ChangeLog
+from trendspark.jobs.quarantine import check_decoders, screened
 from trendspark.learning.model_store import load_model
-from trendspark.operators import channels, trends
+from trendspark.operators import channels, pictures, trends
+from trendspark.operators.requests import checked_upload_id
 from trendspark.operators.thumbnails import thumbnail_vectors
 from trendspark.sources.stored import StoredTable
 from trendspark.streaming.arrivals import checkpointed
@@ -49,13 +51,21 @@ def start_scoring(
     output: str,
     encoders: Encoders = SIMPLE_ENCODERS,
     every: str | None = None,
+    strict: bool = False,
 ) -> StreamingQuery:
-    """Answer each request once. The stored replies are the memory, so no state grows on the executors."""
+    """Answer each request once. The stored replies are the memory, so no state grows on the executors.
+
+    Refused pictures are kept beside the replies, and none stops the stream. With ``strict``, the stream does not start
+    unless the executors can decode every format.
+    """
     model = load_model(requests.sparkSession, model_path).require_encoders(encoders)
+    check_decoders(requests.sparkSession, required=strict)
 
     def answer(batch: DataFrame, _: int) -> None:
         replies = StoredTable(batch.sparkSession, output)
-        replies.append(model.reply(replies.unseen(batch, "request_id"), encoders))
+        answered = model.reply(replies.unseen(batch, "request_id"), encoders)
+        with screened(answered, pictures.REQUEST, checked_upload_id(), output, adding=True) as new_replies:
+            replies.append(new_replies)
 
     return checkpointed(requests, output, every).foreachBatch(answer).start()
 
