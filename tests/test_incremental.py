@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, sql_table
-from trendspark.functions.literals import any_of
-from trendspark.jobs import incremental
 from trendspark.jobs.incremental import ChangeLog, TrainingTable
+from trendspark.operators.history import position_changes
 from trendspark.operators.versions import compare_versions
 from trendspark.plans.datasets_sql import TRAINING_ROWS
 from trendspark.session import checkpoint_folder
+from trendspark.sources import stored
+from trendspark.sources.indexed import IndexedTable
 from trendspark.sources.stored import VersionedFolder
-from trendspark.sources.tables import open_table, read_tables
+from trendspark.sources.tables import read_tables
 
 
 def commits(output):
@@ -55,20 +56,49 @@ def test_late_samples_insert_update_and_delete_changes(spark, output):
     assert commits(output) == published
 
 
-def test_a_very_late_sample_reads_only_its_own_bucket_and_leaves_no_scratch_data(spark, output, monkeypatch):
-    history = [(day * 100 + video, f"v{video}", day % 3, at(day)) for day in range(1, 21) for video in range(100)]
-    delivery = [(2100 + video, f"v{video}", 9, at(21)) for video in range(100)] + [(3000, "v7", 8, at(1, 1))]
-    log = ChangeLog(spark, output)
-    log.merge(frame(spark, "video_stats", history))
+def test_the_history_that_a_merge_reads_follows_the_late_videos(spark, output):
+    # 500 videos with 600 hourly samples each, and one with ten times as many.
+    rows = spark.range(510 * 603).selectExpr(
+        "id AS seq",
+        "concat('v', least(id % 510, 500)) AS video_id",
+        "pmod(hash(id), 3) AS current_position",
+        "timestamp_seconds(1738368000 + id div 510 * 3600 + id % 510) AS updated_at",
+    )
+    hour, video = F.expr("seq div 510"), F.expr("seq % 510")
+    is_late = (hour == 601) & (video % 50 == 0) | (hour == 602) & (video == 7)
+    rows = rows.withColumn("updated_at", F.col("updated_at") - F.make_dt_interval(F.when(is_late, 10).otherwise(0)))
+    log = ChangeLog(spark, output, group_rows=512)
+    log.merge(rows.where(hour < 600))
+    history_bytes = sum(file.stat().st_size for file in Path(output).glob("[sc]*/data-*/*.parquet"))
     scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
-    before, filters = set(scratch.iterdir()), []
-    monkeypatch.setattr(incremental, "any_of", lambda conditions: filters.append(any_of(conditions)) or filters[-1])
-    log.merge(frame(spark, "video_stats", delivery))
-    assert set(scratch.iterdir()) <= before
-    assert_same_rows(log.read(), brute_force.changes(history + delivery))
-    (touched,) = (condition for condition in filters if "day" in str(condition))
-    older = open_table(spark, f"{output}/samples").where(touched).where(F.col("updated_at") < at(21))
-    assert older.select("bucket").distinct().count() == 1
+    before = set(scratch.glob("tables-*"))
+
+    in_order, one_in_fifty, single = (log.merge(rows.where(hour == number)) for number in (600, 601, 602))
+    assert in_order == (0, 0) and (one_in_fifty.late_videos, single.late_videos) == (11, 1)
+    assert 0 < single.history_bytes < one_in_fifty.history_bytes < 0.15 * history_bytes
+    assert set(scratch.glob("tables-*")) == before
+    assert_same_rows(log.read(), position_changes(rows))
+
+
+def test_samples_that_tie_with_the_newest_one_go_by_their_seq(spark, output):
+    deliveries = [[], [(5, "a", 1, at(1)), (6, "b", 1, at(1))], [(7, "a", 2, at(1)), (4, "b", 2, at(1))]]
+    deliveries += [[(8, "a", 2, at(1)), (9, "a", 1, at(1)), (10, "b", 2, at(2)), (11, "c", 1, at(0))]]
+    log = ChangeLog(spark, output)
+    assert [log.merge(frame(spark, "video_stats", rows)).late_videos for rows in deliveries] == [0, 0, 1, 0]
+    assert_same_rows(log.read(), brute_force.changes(sum(deliveries, [])))
+
+
+def test_the_index_follows_upserts_deletions_and_compaction(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PARTS", 2)
+    table = IndexedTable(spark, output, "updated_at", ("video_id", "updated_at", "seq"), group_rows=3)
+    rows = frame(spark, "video_stats", [(seq, f"v{seq % 4}", 1, at(seq)) for seq in range(24)])
+    wanted = frame(spark, "video_id string, restart timestamp", [("v1", at(5)), ("v2", at(20)), ("other", at(5))])
+    table.replace(rows)
+    for step in (1, 2):
+        moved = rows.where(f"seq % 3 = {step}").withColumn("current_position", F.lit(1 + step))
+        table.upsert(moved, deleted=rows.where(f"seq = {5 + 4 * step}"))
+        fetched = table.fetch(wanted, int(at(5).timestamp()) * 10**6, spark.sparkContext.accumulator(0))
+        assert_same_rows(fetched, table.read().join(wanted, "video_id").where("updated_at >= restart"))
 
 
 @pytest.mark.parametrize(("seed", "table"), [(1, "changes"), (2, "last_runs")])

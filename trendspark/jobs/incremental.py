@@ -7,108 +7,136 @@ new result, and the next merge finishes the work.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from itertools import chain, groupby
+import logging
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendspark.functions import times
-from trendspark.functions.literals import any_of
 from trendspark.operators import channels, dataset, trends
 from trendspark.operators.history import SAMPLE_COLUMNS, position_changes, samples
 from trendspark.operators.skew import look_up
 from trendspark.operators.versions import compare_versions
 from trendspark.schemas import VIDEO_TABLES
-from trendspark.session import checkpoint, temporary_tables
+from trendspark.session import checkpoint, run_concurrently, run_together, temporary_tables
+from trendspark.sources.indexed import GROUP_ROWS, IndexedTable
 from trendspark.sources.stored import StoredTable
 from trendspark.sources.tables import read_tables
 
-VIDEO_BUCKETS = 64
-_LAYOUT = ("bucket", "day")
+log = logging.getLogger(__name__)
+
+_RUN = ("video_id", "updated_at", "current_position")
+
+
+class MergeCost(NamedTuple):
+    """How many videos of a delivery had late samples, and how much stored history was read to replay them."""
+
+    late_videos: int = 0
+    history_bytes: int = 0
 
 
 class ChangeLog:
     """The log of rank changes, without titles, over all samples delivered so far.
 
-    A late sample can add, alter or remove changes, but only from its own time on. So a merge replays each affected
-    video from its earliest new sample, starting from the run of equal ranks that was open at that moment. The tables
-    are laid out by a hash bucket of the video and by day. A merge reads only the buckets of its videos, each as far
-    back as its own samples reach, so one very late sample costs one bucket's history and not everyone's. The number of
-    ``buckets`` is fixed by the first merge.
+    One row of state per video holds its newest sample and its last run of equal ranks. Samples that come after it
+    give their changes from that row alone.
+
+    A late sample can add, alter or remove changes, but only from its own time on. So its video is replayed from there,
+    starting with the run that was open at that moment. An index leads to that video's stored samples and changes, which
+    lie in row groups of ``group_rows``; the history of all other videos is not read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = VIDEO_BUCKETS):
-        self._samples = StoredTable(spark, f"{path}/samples", layout=_LAYOUT)
-        self._changes = StoredTable(spark, f"{path}/changes", key=(*_LAYOUT, "seq"), layout=_LAYOUT)
-        self._last_runs = StoredTable(spark, f"{path}/last_runs", key=("bucket", "video_id"), layout=["bucket"])
-        self._buckets = self._last_runs.latest().notes.get("buckets", buckets)
+    def __init__(self, spark: SparkSession, path: str, group_rows: int = GROUP_ROWS):
+        self._spark = spark
+        self._samples = IndexedTable(spark, f"{path}/samples", "updated_at", group_rows=group_rows)
+        key = ("video_id", "change_timestamp", "seq")
+        self._changes = IndexedTable(spark, f"{path}/changes", "change_timestamp", key, group_rows)
+        self._last_runs = StoredTable(spark, f"{path}/last_runs", key="video_id")
 
     def read(self) -> DataFrame:
-        return self._changes.read().drop(*_LAYOUT)
-
-    def merge(self, video_stats: DataFrame) -> None:
-        """Take in a delivery of chart rows. Rows whose ``seq`` was delivered before change nothing."""
-        self._samples.append(self._placed(self._samples.unseen(samples(video_stats), "seq"), "updated_at"))
-        progress = {"samples": self._samples.latest().version, "buckets": self._buckets}
-        covered = self._last_runs.latest().notes.get("samples", 0)
+        return self._changes.read()
+
+    def merge(self, video_stats: DataFrame) -> MergeCost:
+        """Take in a delivery of chart rows. Rows that were delivered before change nothing."""
+        delivery = samples(video_stats)
+        if not self._samples.exists():
+            self._samples.append(delivery)
+            return self._catch_up()
+        self._catch_up()
+        cost = self._absorb(delivery)
+        log.info("Merged a delivery; %d videos had late samples, for which %d bytes of history were read", *cost)
+        return cost
+
+    def _catch_up(self) -> MergeCost:
+        """Cover the samples that are stored but not yet in the log: the first ones, or those of a stopped merge."""
+        covered, stored = self._last_runs.latest().notes.get("samples", 0), self._samples.latest().version
         if not covered:
-            self._build(self._samples.read(), progress)
-        elif covered < progress["samples"]:
-            with temporary_tables(video_stats.sparkSession) as keep:
-                self._repair(self._samples.read(since=covered), progress, keep)
-
-    def _placed(self, rows: DataFrame, time: str | None = None) -> DataFrame:
-        """Parquet can skip by a date, whereas it keeps no statistics for timestamps in Spark's default encoding."""
-        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("video_id"), F.lit(self._buckets)))
-        return rows.withColumn("day", times.utc_date(time)) if time else rows
-
-    def _build(self, all_samples: DataFrame, progress: dict) -> None:
-        self._changes.replace(self._placed(position_changes(all_samples), "change_timestamp"))
-        self._last_runs.replace(self._placed(_last_runs(all_samples, self.read())), notes=progress)
-
-    def _repair(self, new_samples: DataFrame, progress: dict, keep: Callable[[DataFrame], DataFrame]) -> None:
-        affected = keep(new_samples.groupBy("video_id").agg(F.min("updated_at").alias("restart")))
-        restart, bucket = F.col("restart"), F.col("bucket")
-        first_days = self._placed(affected, "restart").groupBy("bucket").agg(F.min("day").alias("day"))
-        buckets_from = dict(first_days.groupBy("day").agg(F.collect_list("bucket")).collect())
-        touched = any_of([_among(bucket, buckets) & (F.col("day") >= day) for day, buckets in buckets_from.items()])
-
-        def from_restart(table: StoredTable, time: str) -> DataFrame:
-            return table.read().where(touched).join(affected, "video_id").where(F.col(time) >= restart)
-
-        outdated = from_restart(self._changes, "change_timestamp")
-        ended_runs = outdated.selectExpr(
-            "video_id", "previous_timestamp AS updated_at", "previous_position AS current_position", "restart"
-        )
-        # Of a video's runs that end after its restart or never, at most one began before it.
-        last_runs = self._last_runs.read().where(_among(bucket, chain(*buckets_from.values()))).drop("bucket")
-        runs = ended_runs.unionByName(last_runs.join(affected, "video_id"))
-        open_runs = runs.where(F.col("updated_at") < restart)
-        replayed = from_restart(self._samples, "updated_at").unionByName(open_runs, allowMissingColumns=True)
-        replayed = keep(replayed.select(*SAMPLE_COLUMNS))
-
-        repaired = self._placed(position_changes(replayed), "change_timestamp")
-        compared, action = keep(compare_versions(outdated, repaired, "seq")), F.col("action")
+            with temporary_tables(self._spark) as keep:
+                self._changes.replace(keep(position_changes(self._samples.read())))
+            self._last_runs.replace(_last_runs(self._samples.read(), self.read()), notes={"samples": stored})
+        elif covered < stored:
+            return self._absorb(self._samples.read(since=covered), is_stored=True)
+        return MergeCost()
+
+    def _absorb(self, delivery: DataFrame, is_stored: bool = False) -> MergeCost:
+        bytes_read, version = self._spark.sparkContext.accumulator(0), self._samples.latest().version
+        with temporary_tables(self._spark) as keep:
+            affected = keep(_classified(delivery, self._last_runs.read()))
+            late = affected.where("is_late").select("video_id", "restart")
+            late_videos, earliest = late.agg(F.count("*"), F.min(F.unix_micros("restart"))).first()
+
+            def fetch(table: IndexedTable) -> DataFrame:
+                if not late_videos:
+                    return table.read().limit(0).join(late, "video_id")
+                return keep(table.fetch(late, earliest, bytes_read))
+
+            history, outdated = run_concurrently(self._spark, fetch, [self._samples, self._changes])
+            new = delivery.join(history, "seq", "anti")
+            replayed = new.unionByName(history.drop("restart"))
+            replayed = keep(replayed.unionByName(_open_runs(affected, outdated), allowMissingColumns=True))
+            _, compared = run_together(
+                self._spark,
+                lambda: is_stored or self._samples.append(new.select(*SAMPLE_COLUMNS)),
+                lambda: keep(compare_versions(outdated, position_changes(replayed), "seq")),
+            )
+            if is_stored or self._samples.latest().version > version:
+                self._publish(replayed, compared)
+        return MergeCost(late_videos, bytes_read.value)
+
+    def _publish(self, replayed: DataFrame, compared: DataFrame) -> None:
+        action = F.col("action")
         written = compared.where(action.isin("inserted", "updated")).drop("action")
         self._changes.upsert(written, deleted=compared.where(action == "deleted"))
-        self._last_runs.upsert(self._placed(_last_runs(replayed, compared.where(action != "deleted"))), notes=progress)
+        last_runs = _last_runs(replayed, compared.where(action != "deleted"))
+        self._last_runs.upsert(last_runs, notes={"samples": self._samples.latest().version})
+
+
+def _classified(delivery: DataFrame, last_runs: DataFrame) -> DataFrame:
+    """Each delivered video's last run, the time of its earliest delivered sample, and whether that one ``is_late``."""
+    earliest = delivery.groupBy("video_id").agg(F.min(F.struct("updated_at", "seq")).alias("earliest"))
+    is_late = F.coalesce(F.col("earliest") <= F.col("newest"), F.lit(False))
+    known = earliest.join(last_runs, "video_id", "left")
+    return known.select(*_RUN, F.col("earliest.updated_at").alias("restart"), is_late.alias("is_late"))
 
 
-def _among(column: Column, numbers: Iterable[int]) -> Column:
-    """Membership as ranges. Parquet would get a long list only as the range between its extremes."""
-    runs = ([*run] for _, run in groupby(enumerate(sorted(numbers)), lambda entry: entry[1] - entry[0]))
-    return any_of([column.between(run[0][1], run[-1][1]) for run in runs])
+def _open_runs(affected: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The run from which each video goes on. Of those that end after its restart or never, at most one began before."""
+    ended = outdated.withColumnsRenamed({"previous_timestamp": "updated_at", "previous_position": "current_position"})
+    began_before = F.col("updated_at") < F.col("restart")
+    unended = affected.where(began_before | F.isnotnull("updated_at") & ~F.col("is_late"))
+    return ended.where(began_before).select(*_RUN).union(unended.select(*_RUN))
 
 
 def _last_runs(chart_samples: DataFrame, changes: DataFrame) -> DataFrame:
-    """When and at which rank each video's last run began: at its last change, or else at its first sample."""
+    """Each video's ``newest`` sample, and how its last run began: at its last change, or else at its first sample."""
     sample = F.struct("updated_at", "seq", "current_position")
     moves = changes.withColumnsRenamed({"change_timestamp": "updated_at", "new_position": "current_position"})
-    first = chart_samples.groupBy("video_id").agg(F.min(sample).alias("first_sample"))
+    ends = (F.min(sample).alias("first_sample"), F.max(F.struct("updated_at", "seq")).alias("newest"))
     last = moves.groupBy("video_id").agg(F.max(sample).alias("last_change"))
-    begun = first.join(last, "video_id", "left").withColumn("run", F.coalesce("last_change", "first_sample"))
-    return begun.select("video_id", "run.updated_at", "run.current_position")
+    begun = chart_samples.groupBy("video_id").agg(*ends).join(last, "video_id", "left")
+    begun = begun.withColumn("run", F.coalesce("last_change", "first_sample"))
+    return begun.select("video_id", "run.updated_at", "run.current_position", "newest")
 
 
 class TrainingTable:

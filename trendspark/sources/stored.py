@@ -22,7 +22,7 @@ from trendspark.sources.locations import Location
 
 MAX_PARTS = 24
 _PART_PREFIX = "data-"
-_VERSION, _DELETED = "_version", "_deleted"
+VERSION, DELETED = "_version", "_deleted"
 
 
 @dataclass(frozen=True)
@@ -83,12 +83,11 @@ class StoredTable:
 
     Appends and upserts write only their own rows. With a key, the rows of the newest write that mentions a
     key value replace all older rows with that value, so the key may identify one row or a group of rows. A filter
-    on a key column also narrows the search for replaced rows. Files are gathered and sorted by the ``layout`` columns,
-    so that Parquet's statistics let a filter on them skip the rest.
+    on a key column also narrows the search for replaced rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = (), layout: Sequence[str] = ()):
-        self._spark, self._layout = spark, layout
+    def __init__(self, spark: SparkSession, path: str, key: str | Sequence[str] = ()):
+        self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._key = [key] if isinstance(key, str) else list(key)
 
@@ -107,7 +106,7 @@ class StoredTable:
         if not commit.schema:
             raise MissingInputError(f"No Parquet table is stored at {self._folder.root.uri}")
         rows = self._current(commit, list(commit.parts))
-        return rows.where(~F.col(_DELETED) & (F.col(_VERSION) > since)).drop(_VERSION, _DELETED)
+        return rows.where(~F.col(DELETED) & (F.col(VERSION) > since)).drop(VERSION, DELETED)
 
     def unseen(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose value of the integer ``column`` is not stored yet.
@@ -153,8 +152,6 @@ class StoredTable:
             self._folder.publish(self._compacted(commit) if len(commit.parts) > MAX_PARTS else commit)
 
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
-        if self._layout:
-            rows = rows.hint("rebalance", *self._layout).sortWithinPartitions(*self._layout)
         return self._folder.write_part(rows)
 
     def _commit(self, version: int, parts: dict[str, int], rows: DataFrame, notes: dict | None) -> Commit:
@@ -167,7 +164,7 @@ class StoredTable:
         while kept and sizes[kept - 1] <= sum(sizes[kept:]):
             kept -= 1
         rows = self._current(commit, parts[kept:])
-        folded = self._write_part(rows if kept else rows.where(~F.col(_DELETED)))
+        folded = self._write_part(rows if kept else rows.where(~F.col(DELETED)))
         return replace(commit, parts=dict(zip(parts[:kept], sizes)) | folded)
 
     def _current(self, commit: Commit, parts: list[str]) -> DataFrame:
@@ -176,16 +173,16 @@ class StoredTable:
         if not commit.key or len(parts) == 1:
             return rows
         by_key = self._scan(commit, parts[1:]).groupBy([F.col(name).alias(f"_{name}") for name in commit.key])
-        overridden = [*(F.col(name) == F.col(f"_{name}") for name in commit.key), F.col(_VERSION) < F.col("_newest")]
-        return rows.join(by_key.agg(F.max(_VERSION).alias("_newest")), overridden, "anti")
+        overridden = [*(F.col(name) == F.col(f"_{name}") for name in commit.key), F.col(VERSION) < F.col("_newest")]
+        return rows.join(by_key.agg(F.max(VERSION).alias("_newest")), overridden, "anti")
 
     def _scan(self, commit: Commit, parts: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_VERSION, "integer").add(_DELETED, "boolean")
+        schema = StructType.fromJson(commit.schema).add(VERSION, "integer").add(DELETED, "boolean")
         return self._spark.read.schema(schema).parquet(*map(self._folder.path_of, parts))
 
 
 def _stamped(rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-    return rows.withColumns({_VERSION: F.lit(version), _DELETED: F.lit(deleted)})
+    return rows.withColumns({VERSION: F.lit(version), DELETED: F.lit(deleted)})
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
