@@ -1,12 +1,19 @@
-from itertools import product
+import csv
+import gzip
+import io
+from itertools import pairwise, product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.awkward import TITLES
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows
 from trendspark.errors import MissingColumnError, MissingInputError
 from trendspark.sources.csv_files import read_csv, write_csv
+from trendspark.sources.csv_ranges import Quotes, record_blocks
 
 
 def test_any_mix_of_special_characters_survives(spark, tmp_path):
@@ -17,6 +24,48 @@ def test_any_mix_of_special_characters_survives(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "with space"), schema), rows)
 
 
+def csv_rows(content):
+    return [row for row in csv.reader(io.StringIO(content.decode(), newline="")) if row]
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.text('a,"\r\n', max_size=30).map(str.encode))
+def test_records_end_where_a_parser_that_starts_at_the_top_ends_them(content):
+    records = [content[a:b] for a, b in pairwise([0, *Quotes.of(content).record_ends(), len(content)])]
+    assert [csv_rows(record) for record in records if record.strip(b"\r\n")] == [[row] for row in csv_rows(content)]
+    assert (Quotes.of(b'"\n' + content).record_ends() - 2).tolist() == Quotes.of(content).record_ends(True).tolist()
+
+
+@pytest.mark.parametrize("range_bytes", [7, 1000])
+def test_many_tasks_read_one_file_with_line_breaks_exactly(spark, tmp_path, range_bytes):
+    mixes = ["".join(mix) for length in range(5) for mix in product('a",\r\n', repeat=length)]
+    titles = [*mixes, *TITLES, 'looks,1\n"like",2\nrows,3\n' * 200]
+    lines = ['"{}",{}\r\n'.format(title.replace('"', '""'), n) for n, title in enumerate(titles) if title is not None]
+    lines.insert(300, '5" nail,-1\n\ufeffmark,-2\n')
+    (tmp_path / "one.csv").write_bytes("".join(['\ufeff"ti\ntle",n\r\n', *lines]).encode())
+    rows = read_csv(spark, str(tmp_path), {"ti\ntle": "string", "n": "int"}, range_bytes=range_bytes)
+    expected = [(title, n) for n, title in enumerate(titles) if title is not None]
+    assert tuples(rows) == sorted([*expected, ('5" nail', -1), ("\ufeffmark", -2)], key=repr)
+    assert rows.select(F.spark_partition_id()).distinct().count() == 4
+    blocks = list(record_blocks(str(tmp_path / "one.csv"), 3, None, range_bytes))
+    assert len(blocks) > 5 and sum(map(csv_rows, blocks), []) == csv_rows((tmp_path / "one.csv").read_bytes()[3:])
+
+
+def test_compressed_files_and_other_spellings_of_values(spark, tmp_path):
+    content = b'id,n,big,time\na\xff, +7 ,9007199254740993.0,2025-02-01 06:00\n"b","","",""\n'
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
+    schema = {"id": "string", "n": "int", "big": "decimal(19,0)", "time": "timestamp"}
+    rows = read_csv(spark, str(tmp_path), schema, range_bytes=5)
+    assert tuples(rows) == [("a\ufffd", 7, 2**53 + 1, at(1, 6)), ("b", None, None, None)]
+
+
+@pytest.mark.parametrize("row", ["x,soon", "x", "x,,", '"x,2025-02-01\ny,'])
+def test_an_unreadable_time_or_a_wrong_number_of_fields_stops_the_read(spark, tmp_path, row):
+    (tmp_path / "a.csv").write_text(f"id,time\n{row}\n")
+    with pytest.raises(Exception, match="cannot be read|MALFORMED"):
+        read_csv(spark, str(tmp_path), {"id": "string", "time": "timestamp"}).collect()
+
+
 def test_files_may_differ_in_order_line_end_and_byte_order_mark(spark, tmp_path):
     (tmp_path / "a [1].csv").write_bytes('\ufeff"id",time,note\r\n007,2025-02-01 06:00:00,"x\r\ny"\r\n'.encode())
     (tmp_path / "b.csv").write_bytes(b'note,extra,time,id\n"",1,2025-02-01T09:00:00.000001+03:00,8\n,2,,9')

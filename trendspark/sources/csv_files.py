@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
+import math
 import re
 import uuid
-from collections.abc import Collection, Iterator
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Collection, Iterator, Mapping
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import MissingInputError
-from trendspark.functions.vectors import element_name, width_among
+from trendspark.functions.times import parse_instant
+from trendspark.functions.vectors import element_name, split_element_name, width_among
 from trendspark.schemas import Schema, ddl, require_columns
-from trendspark.session import ship_package
+from trendspark.session import checkpoint, ship_package
+from trendspark.sources.csv_ranges import read_header, record_blocks, record_spans
 from trendspark.sources.exports import export_files
-from trendspark.sources.locations import Location, task_filesystem
+from trendspark.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
-# Quoted line breaks make a file unsplittable, so files are kept small enough for one task.
+# Most readers cannot split a file with quoted line breaks, so written files are kept small enough for one task.
 ROWS_PER_FILE = 2_000_000
+# One task reads the cores' fair share of the input, within these bounds.
+MIN_RANGE_BYTES, MAX_RANGE_BYTES = 4 * 2**20, 64 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -37,7 +42,9 @@ _DIALECT = {
 }
 _WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_FILE}
 # Unless null is given some other spelling, Spark reads a quoted empty field as null, like an unquoted one.
-_READING = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+# Naming the line end keeps it from rewriting line breaks inside quoted fields.
+_READING_BACK = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, "lineSep": "\n"}
+_NUMBER_TYPES = {"int": pa.int32(), "bigint": pa.int64(), "float": pa.float32(), "double": pa.float64()}
 _VECTOR_TYPE = re.compile(r"array<(?P<element>\w+)>")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -52,8 +59,8 @@ def write_csv_if_any(rows: DataFrame, path: str) -> DataFrame | None:
     """Export rows without vectors in one pass and return them as stored. No rows give None and leave ``path`` alone."""
 
     def stored(folder: str) -> DataFrame:
-        layout = _Layout(",".join(rows.columns), folder)
-        return _reader(rows.sparkSession, layout, dict(rows.dtypes)).csv(_literally(folder))
+        reader = rows.sparkSession.read.schema(rows.schema).options(**_DIALECT, **_READING_BACK)
+        return reader.csv(_literally(folder))
 
     if not export_files(rows, path, "csv", lambda draft: not stored(draft).isEmpty(), **_DIALECT, **_WRITING):
         return None
@@ -61,31 +68,34 @@ def write_csv_if_any(rows: DataFrame, path: str) -> DataFrame | None:
     return stored(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = ()) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, optional: Collection[str] = (), range_bytes: int | None = None
+) -> DataFrame:
     """Read a CSV file or folder by column name. Other columns are ignored, and files may differ in order.
 
     An array column of the schema is packed from its numbered columns; the headers give its width. An ``optional``
-    column that no file has is left out.
+    column that no file has is left out. A file of over ``range_bytes`` is shared among tasks, even if its fields hold
+    line breaks, and every row is parsed once, under the header of its own file. A malformed row stops the read.
     """
-    marks = {name: element_name(name, 0) if _VECTOR_TYPE.fullmatch(kind) else name for name, kind in schema.items()}
-    files = _headed_files(spark, path, [mark for name, mark in marks.items() if name not in optional])
-    layouts = _layouts(files, path)
-    found = {name for layout in layouts for name in layout.header}
-    schema = {name: kind for name, kind in schema.items() if name not in optional or marks[name] in found}
-    flat, packed = {}, []
-    for name, kind in schema.items():
-        if vector := _VECTOR_TYPE.fullmatch(kind):
-            width = max(1, *(width_among(layout.header, name) for layout in layouts))
-            elements = [element_name(name, index) for index in range(width)]
-            flat |= dict.fromkeys(elements, vector["element"])
-            packed.append(f"array(`{'`, `'.join(elements)}`) AS `{name}`")
-        else:
-            flat[name] = kind
-            packed.append(f"`{name}`")
-    if len(layouts) == 1:
-        return _reader(spark, layouts[0], flat).csv(_literally(path)).selectExpr(*packed)
-    parts = (_read_own_files(files, path, layout, flat).selectExpr(*packed) for layout in layouts)
-    return reduce(DataFrame.union, parts)
+    files = checkpoint(_headed_files(spark, path, set(schema)))
+    kinds = files.groupBy("names").agg(F.min("path"), F.count("*"), F.sum("length"), F.max("length")).collect()
+    if not kinds:
+        raise MissingInputError(f"Input {path} holds no CSV file")
+    headers, examples, counts, sizes, largest = zip(*sorted(kinds))
+    fields = _fields_by_column(schema, optional, set().union(*headers))
+    for header, example in zip(headers, examples):
+        require_columns(header, (field for own in fields.values() for field in own), f"The header of {example}")
+
+    cores = spark.sparkContext.defaultParallelism
+    range_bytes = range_bytes or min(MAX_RANGE_BYTES, max(MIN_RANGE_BYTES, math.ceil(sum(sizes) / cores)))
+    ranges = math.ceil(sum(sizes) / range_bytes)
+    tasks = max(min(cores, max(sum(counts), ranges)), math.ceil(sum(sizes) / MAX_RANGE_BYTES))
+    spans = files.selectExpr("path", "first_row AS start", "bigint(NULL) AS stop")
+    if max(largest) > range_bytes:
+        spans = checkpoint(record_spans(files, range_bytes, tasks))
+    parsed_as = {name: _parsed_type(schema[name]) for name in fields}
+    rows = spans.repartition(tasks).mapInArrow(partial(_parse_spans, fields, parsed_as), ddl(parsed_as))
+    return rows.select([_finished(F.col(f"`{name}`"), schema[name]).alias(name) for name in fields])
 
 
 def _widened(rows: DataFrame) -> DataFrame:
@@ -101,69 +111,92 @@ def _widened(rows: DataFrame) -> DataFrame:
     return even.selectExpr(*columns)
 
 
-class _Layout(NamedTuple):
-    """One kind of first line, and a file that has it. Spark itself matches CSV columns by position."""
-
-    line: str
-    example: str
-
-    @property
-    def header(self) -> list[str]:
-        return next(csv.reader([self.line.rstrip("\r\n")]))
-
-    @property
-    def line_end(self) -> str:
-        return self.line[len(self.line.rstrip("\r\n")) :] or "\n"
-
-
-def _reader(spark: SparkSession, layout: _Layout, schema: Schema, *appended: str) -> DataFrameReader:
-    require_columns(layout.header, schema, f"The header of {layout.example}")
-    names = (name if name in schema else f"_ignored{at}" for at, name in enumerate(layout.header))
-    reader = spark.read.schema(ddl({name: schema.get(name, "string") for name in (*names, *appended)}))
-    # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
-    return reader.options(**_DIALECT, **_READING, lineSep=layout.line_end)
-
-
-def _read_own_files(files: DataFrame, path: str, layout: _Layout, schema: Schema) -> DataFrame:
-    """Read the whole folder in one layout and keep the rows of the files that have it. Only those must be sound."""
-    reader = _reader(files.sparkSession, layout, schema, "_malformed")
-    rows = reader.csv(_literally(path), mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")
-    own = files.where(F.col("line") == layout.line).selectExpr("file AS _file", "path AS _path")
-    sound = F.assert_true(F.isnull("_malformed"), F.concat(F.lit("A row cannot be read in "), "_path"))
-    return rows.withColumn("_file", F.col("_metadata.file_path")).join(own, "_file").where(sound.isNull())
-
-
 def _literally(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
-def _headed_files(spark: SparkSession, path: str, required: list[str]) -> DataFrame:
-    """Each file at ``path`` with its first ``line``, and whether that is ``complete``."""
+def _headed_files(spark: SparkSession, path: str, columns: set[str]) -> DataFrame:
+    """Each file at ``path`` with the offset of its first row, and the ``names`` in its header that are wanted."""
     if not Location(spark, path).exists():
         raise MissingInputError(f"Input {path} does not exist")
-    files = spark.read.format("binaryFile").load(_literally(path)).selectExpr("path", "_metadata.file_path AS file")
-    ship_package(spark)
-    fields = "path string, file string, line string, complete boolean"
-    return files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(partial(_check_headers, required), fields)
 
+    def wanted(header: list[str]) -> list[str]:
+        return sorted(name for name in header if name in columns or split_element_name(name)[0] in columns)
 
-def _layouts(files: DataFrame, path: str) -> list[_Layout]:
-    """The complete layouts, after one example of the others if there are any."""
-    kinds = files.groupBy(F.when(F.col("complete"), F.col("line")).alias("kind"))
-    found = kinds.agg(F.min(F.struct("line", "path")).alias("example")).collect()
-    if not found:
-        raise MissingInputError(f"Input {path} holds no CSV file")
-    return [_Layout(*row.example) for row in sorted(found, key=lambda row: row.kind or "")]
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            headers, first_rows = zip(*map(read_header, batch["path"].to_pylist()))
+            names = pa.array(map(wanted, headers), pa.list_(pa.string()))
+            yield batch.append_column("names", names).append_column("first_row", pa.array(first_rows, pa.int64()))
 
+    ship_package(spark)
+    files = spark.read.format("binaryFile").load(_literally(path)).select("path", "length")
+    fields = "path string, length long, names array<string>, first_row long"
+    return files.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(inspect, fields)
 
-def _check_headers(required: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def layout(uri: str) -> _Layout:
-        files, path = task_filesystem(uri)
-        with io.TextIOWrapper(files.open_input_stream(path), "utf-8-sig", "replace", newline="") as lines:
-            return _Layout(lines.readline(), uri)
 
-    for batch in batches:
-        layouts = list(map(layout, batch["path"].to_pylist()))
-        lines = pa.array([found.line for found in layouts], pa.string())
-        complete = pa.array([set(required) <= set(found.header) for found in layouts], pa.bool_())
-        yield batch.append_column("line", lines).append_column("complete", complete)
+def _fields_by_column(schema: Schema, optional: Collection[str], found: set[str]) -> dict[str, list[str]]:
+    """The CSV fields from which each column is read."""
+    fields = {}
+    for name, kind in schema.items():
+        width = max(1, width_among(found, name))
+        own = [element_name(name, index) for index in range(width)] if _VECTOR_TYPE.fullmatch(kind) else [name]
+        if name not in optional or own[0] in found:
+            fields[name] = own
+    return fields
+
+
+def _parsed_type(kind: str) -> str:
+    """Tasks convert the numbers, and leave all other types to Spark."""
+    if vector := _VECTOR_TYPE.fullmatch(kind):
+        return f"array<{_parsed_type(vector['element'])}>"
+    return kind if kind in _NUMBER_TYPES else "string"
+
+
+def _finished(parsed: Column, kind: str) -> Column:
+    if kind == "string":
+        return F.make_valid_utf8(parsed)
+    if _parsed_type(kind) != "string":
+        return parsed.cast(kind)
+    given = F.when(parsed != "", parsed)
+    by_spark = F.from_csv(given, f"value {kind}", {"mode": "FAILFAST", "timeZone": "UTC"})["value"]
+    return F.coalesce(parse_instant(parsed), by_spark) if kind == "timestamp" else by_spark
+
+
+def _parse_spans(
+    fields: Mapping[str, list[str]], parsed_as: Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    wanted = [field for own in fields.values() for field in own]
+    dialect = csv.ParseOptions(newlines_in_values=True)
+    as_text = csv.ConvertOptions(
+        include_columns=wanted,
+        column_types=dict.fromkeys(wanted, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+        check_utf8=False,
+    )
+    for span in (span for batch in batches for span in batch.to_pylist()):
+        header, _ = read_header(span["path"])
+        for block in record_blocks(span["path"], span["start"], span["stop"]):
+            whole = csv.ReadOptions(column_names=header, block_size=len(block) + 2, use_threads=False)
+            try:
+                # The empty line keeps Arrow from taking the start of a first field for a byte-order mark.
+                texts = csv.read_csv(pa.py_buffer(b"\n" + block), whole, dialect, as_text)
+                columns = {name: _converted(texts.select(own), parsed_as[name]) for name, own in fields.items()}
+            except pa.ArrowInvalid as error:
+                raise ValueError(f"A row cannot be read in {span['path']}: {error}") from error
+            yield pa.record_batch(columns)
+
+
+def _converted(fields: pa.Table, kind: str) -> pa.Array:
+    vector = _VECTOR_TYPE.fullmatch(kind)
+    values = pa.concat_arrays([column.combine_chunks() for column in fields.columns])
+    if number_type := _NUMBER_TYPES.get(vector["element"] if vector else kind):
+        values = pc.ascii_trim_whitespace(values)
+        values = pc.if_else(pc.equal(values, ""), None, pc.ascii_ltrim(values, "+")).cast(number_type)
+    if not vector:
+        return values
+    rows, width = fields.shape
+    by_row = values.take(np.arange(rows * width).reshape(width, rows).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, by_row)
