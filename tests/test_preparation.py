@@ -160,7 +160,31 @@ def test_stored_names_describe_the_assembled_vector(spark, data_dir, output):
         assert [name for name, value in indicators if value] == row["active_categories"]
 
 
-def test_an_id_column_is_refused_as_a_category_only_on_request(spark):
+def test_a_million_categories_are_numbered_and_encoded_without_the_driver(spark, monkeypatch):
+    rows = spark.range(1_500_000).selectExpr("id", "format_string('%07d', least(id, 999999)) AS tag")
+    collected, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda self: collected.append(collect(self)) or collected[-1])
+    vocabulary = categories.VocabularyTable.fit(rows, ["tag"])
+    assert (vocabulary.width, vocabulary.defaults) == (999_999, {"tag": "0999999"})
+    assert vocabulary.encode(rows).where("tag_number = least(id, 999999)").count() == 1_500_000
+    assert max(map(len, collected)) == 1
+
+
+def test_sparse_and_written_out_indicators_agree_with_their_names(spark):
+    schema = "word string, none string, code int"
+    train = frame(spark, schema, [("😀", None, 3), ("\uffee", None, 11), ("", None, 3), (None, None, None)] * 2)
+    vocabulary = categories.VocabularyTable.fit(train, train.columns, slice_rows=2)
+    names = ["cat__word_\uffee", "cat__word_😀", "cat__code_3"]
+    assert tuples(vocabulary.input_names) == list(enumerate(names))
+    encoded = vocabulary.encode(frame(spark, schema, [("😀", "x", None), (None, None, 11), ("new", None, 3)]))
+    written = F.concat(*map(vocabulary.indicators, train.columns))
+    found = sorted(encoded.select(written, vocabulary.sparse_indicators, vocabulary.active_names).collect())
+    assert [dense for dense, _, _ in found] == [[0, 0, 0], [0, 0, 1], [0, 1, 1]]
+    for dense, sparse, active in found:
+        assert sparse.toArray().tolist() == dense and active == [names[slot] for slot in sparse.indices]
+
+
+def test_a_models_own_vocabulary_is_bounded(spark):
     assert len(categories.fit_vocabularies(labelled(spark, 100_001, 0), ["video_id"])[0].entries) == 100_001
     with pytest.raises(NotTrainableError, match="too many"):
         categories.fit_vocabularies(labelled(spark, 6, 0), ["video_id"], max_entries=5)

@@ -1,16 +1,117 @@
-"""Filling and one-hot encoding categories with a vocabulary learnt from the training rows."""
+"""Filling and one-hot encoding categories with a vocabulary learnt from the training rows.
+
+A :class:`VocabularyTable` stays on the executors and may be of any size. A :class:`Vocabulary` is the small form that
+is stored inside a model and travels with it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendspark.errors import NotTrainableError
 from trendspark.functions.literals import constant
-from trendspark.operators.statistics import category_counts
+from trendspark.operators.skew import Slices, look_up
+from trendspark.operators.statistics import category_counts, commonest_category
+from trendspark.session import checkpoint_columns
+
+# Every entry of a model's own vocabularies widens each of its dense input vectors, which reach 2 MB at this number.
+MAX_MODEL_ENTRIES = 250_000
+
+
+@dataclass(frozen=True)
+class VocabularyTable:
+    """The known values of some columns as stored ``entries``: ``feature``, ``category`` and ``number``.
+
+    Numbers count from 0 in code point order. Entry 0 has no indicator, so it and unknown values give all zeros. Only
+    each column's size and default are known to the driver.
+    """
+
+    entries: DataFrame
+    sizes: Mapping[str, int]
+    defaults: Mapping[str, str | None]
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str], slice_rows: int | None = None) -> VocabularyTable:
+        """The default is the most frequent value, the first on a tie. Many tasks number a large vocabulary."""
+        counts = checkpoint_columns(category_counts(train, columns).dropna())
+        found = {row[0]: row for row in counts.groupBy("feature").agg(F.count("*"), commonest_category()).collect()}
+        _, sizes, defaults = zip(*(found.get(name, (name, 0, None)) for name in columns))
+        slices = Slices.plan(counts, "feature", ["category"], slice_rows)
+        numbered = slices.running_totals(slices.tag(counts), {"place": F.lit(1)})
+        entries = checkpoint_columns(numbered.selectExpr("feature", "category", "int(place - 1) AS number"))
+        return cls(entries, dict(zip(columns, sizes)), dict(zip(columns, defaults)))
+
+    @property
+    def width(self) -> int:
+        """The number of indicators of all columns together."""
+        return sum(self._widths.values())
+
+    @property
+    def input_names(self) -> DataFrame:
+        """The ``slot`` and the ``feature`` name of every indicator."""
+        slot = constant(self._offsets, "map<string,int>")[F.col("feature")] + F.col("number") - 1
+        name = _indicator_name(F.col("feature"), F.col("category"))
+        return self.entries.where("number > 0").select(slot.alias("slot"), name.alias("feature"))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Fill each column, as text, and add its ``<column>_number``: null for a value that training did not see.
+
+        The columns that the other methods give are about such encoded rows.
+        """
+        columns = rows.columns
+        for name, default in self.defaults.items():
+            own = self.entries.where(F.col("feature") == name).select("category", "number").toDF(name, f"{name}_number")
+            rows = look_up(rows.withColumn(name, F.coalesce(F.col(name).cast("string"), F.lit(default))), own, name)
+        return rows.select(*columns, *map(_number, self.sizes))
+
+    def known(self, column: str) -> Column:
+        return _number(column).isNotNull()
+
+    def indicators(self, column: str) -> Column:
+        """One column's indicators written out as 0 and 1."""
+        number, width, zero = _number(column), self._widths[column], F.lit(0)
+        marked = F.concat(F.array_repeat(zero, number - 1), F.array(F.lit(1)), F.array_repeat(zero, width - number))
+        return F.when(number > 0, marked).otherwise(F.array_repeat(zero, width))
+
+    @property
+    def active_names(self) -> Column:
+        """The names of the indicators that are 1."""
+        names = (F.when(_number(name) > 0, _indicator_name(F.lit(name), F.col(name))) for name in self.sizes)
+        return F.array_compact(F.array(*names))
+
+    @property
+    def sparse_indicators(self) -> Column:
+        """All indicators as a sparse MLlib vector, which takes no more room for a million values than for two."""
+        slots = (F.when(_number(name) > 0, offset + _number(name) - 1) for name, offset in self._offsets.items())
+        indices = F.array_compact(F.array(*slots))
+        ones = F.array_repeat(F.lit(1.0), F.size(indices))
+        parts = {"type": F.lit(0), "size": F.lit(self.width), "indices": indices, "values": ones}
+        vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+        # Spark SQL has no cast to a vector, but it reads one from JSON.
+        return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+    @property
+    def _widths(self) -> dict[str, int]:
+        return {name: max(size - 1, 0) for name, size in self.sizes.items()}
+
+    @property
+    def _offsets(self) -> dict[str, int]:
+        return dict(zip(self.sizes, accumulate(self._widths.values(), initial=0)))
+
+
+def _number(column: str) -> Column:
+    return F.col(f"{column}_number")
+
+
+def _indicator_name(column: Column, category: Column) -> Column:
+    return F.concat(F.lit("cat__"), column, F.lit("_"), category)
 
 
 @dataclass(frozen=True)
@@ -25,10 +126,6 @@ class Vocabulary:
     def filled(self) -> Column:
         return F.coalesce(F.col(self.column).cast("string"), F.lit(self.default))
 
-    @property
-    def known(self) -> Column:
-        return F.coalesce(F.array_contains(constant(self.entries, "array<string>"), self.filled), F.lit(False))
-
     @property
     def indicators(self) -> Column:
         """0 or 1 for every entry but the first, so the first entry and unknown values give all zeros."""
@@ -39,25 +136,20 @@ class Vocabulary:
     def input_names(self) -> list[str]:
         return [f"cat__{self.column}_{entry}" for entry in self.entries[1:]]
 
-    @property
-    def active_name(self) -> Column:
-        """The name of the indicator that is 1, or null if all are 0."""
-        names = dict(zip(self.entries[1:], self.input_names))
-        return F.try_element_at(constant(names, "map<string,string>"), self.filled)
-
 
-def fit_vocabularies(train: DataFrame, columns: Sequence[str], max_entries: int | None = None) -> list[Vocabulary]:
+def fit_vocabularies(
+    train: DataFrame, columns: Sequence[str], max_entries: int = MAX_MODEL_ENTRIES
+) -> list[Vocabulary]:
     """Each column's values in code point order; the default is the most frequent, the first on a tie.
 
-    Every value widens every row by one element. Give ``max_entries`` to be stopped if a column is really an id.
+    More than ``max_entries`` values raise, and are never collected. Such columns need a :class:`VocabularyTable`.
     """
     if not columns:
         return []
     counts: dict[str, dict[str, int]] = {column: {} for column in columns}
-    values = category_counts(train, columns).dropna()
-    found = values.collect() if max_entries is None else values.take(max_entries + 1)
-    if max_entries is not None and len(found) > max_entries:
-        raise NotTrainableError(f"{', '.join(columns)} hold over {max_entries} values, too many to encode")
+    found = category_counts(train, columns).dropna().take(max_entries + 1)
+    if len(found) > max_entries:
+        raise NotTrainableError(f"{', '.join(columns)} hold over {max_entries} values, too many to store in a model")
     for column, category, count in sorted(found):
         counts[column][category] = count
     return [Vocabulary(name, tuple(seen), max(seen, key=seen.get, default=None)) for name, seen in counts.items()]

@@ -12,8 +12,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trendspark.errors import NotTrainableError
 from trendspark.functions.vectors import map_vectors
-from trendspark.learning.categories import Vocabulary
+from trendspark.learning.categories import MAX_MODEL_ENTRIES, Vocabulary
 from trendspark.learning.layout import fitting_rows
 from trendspark.learning.projection import Projection
 from trendspark.learning.splitting import SEED
@@ -111,7 +112,9 @@ def style_vocabulary(count: int = STYLE_COUNT) -> Vocabulary:
 
 def given_style_vocabulary(train: DataFrame) -> Vocabulary:
     """The clusters that occur in a ready-made column, by number. The default is the commonest, the lowest on a tie."""
-    counts = dict(sorted(train.groupBy("thumbnail_cluster").count().dropna().collect()))
+    counts = dict(sorted(train.groupBy("thumbnail_cluster").count().dropna().take(MAX_MODEL_ENTRIES + 1)))
+    if len(counts) > MAX_MODEL_ENTRIES:
+        raise NotTrainableError(f"Over {MAX_MODEL_ENTRIES} thumbnail clusters are too many to store in a model")
     default = str(max(counts, key=counts.get)) if counts else None
     return Vocabulary("thumbnail_cluster", tuple(map(str, counts)), default)
 

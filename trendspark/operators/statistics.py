@@ -136,14 +136,19 @@ def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return as_text.unpivot([], list(columns), "feature", "category").groupBy("feature", "category").count()
 
 
+def commonest_category() -> Column:
+    """An aggregate of :func:`category_counts`: the most frequent value but null, the smallest on a tie."""
+    by_rarity = F.struct((-F.col("count")).alias("rarity"), "category")
+    return F.min(F.when(F.isnotnull("category"), by_rarity))["category"]
+
+
 def category_modes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each categorical feature's most frequent value, the smallest on a tie, and its non-null count."""
     present = F.col("category").isNotNull()
-    commonest = F.min(F.when(present, F.struct((-F.col("count")).alias("rarity"), "category")))
     by_feature = category_counts(rows, columns).groupBy("feature")
     return by_feature.agg(
         F.sum(F.when(present, F.col("count")).otherwise(0)).alias("value_count"),
-        commonest["category"].alias("mode"),
+        commonest_category().alias("mode"),
     )
 
 
