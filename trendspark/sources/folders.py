@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from trendspark.functions.literals import constant_rows
 from trendspark.schemas import require_columns
 from trendspark.session import ship_package
-from trendspark.sources.locations import Location, task_filesystem
+from trendspark.sources.listing import PagedFolder, list_in_pages, paged_folder
+from trendspark.sources.locations import DRAFT_SUFFIX, Location, replacing_in_task, task_filesystem
 
 log = logging.getLogger(__name__)
 
@@ -30,17 +31,26 @@ _FILES_PER_BATCH = 256
 _LISTING_COLUMNS = "relative_path string, file_name string, byte_count bigint"
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, pages: PagedFolder | None = None) -> DataFrame:
     """Name and size of every file in a folder and its subfolders; no rows, with a warning, if it is absent.
 
-    One task streams the names of the top level, which no file system can list in parallel. Looking them up and
-    descending into subfolders is shared among all cores.
+    A folder on S3, or on any store for which ``pages`` are given, is listed by many tasks in ranges of names. Drafts
+    that a lost task left behind are no files of the folder.
     """
     location = Location(spark, folder)
     if not location.exists():
         log.warning("Folder %s does not exist", folder)
         return constant_rows(spark, [], _LISTING_COLUMNS)
-    uri = location.uri
+    pages = pages or paged_folder(location.uri)
+    listed = list_in_pages(spark, pages) if pages else _walk(spark, location.uri)
+    return listed.where(~F.col("file_name").endswith(DRAFT_SUFFIX))
+
+
+def _walk(spark: SparkSession, uri: str) -> DataFrame:
+    """One task streams the names of the top level, which a file system cannot list in parallel.
+
+    Looking them up and descending into subfolders is shared among all cores.
+    """
 
     def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _names_in(*task_filesystem(uri))
@@ -118,7 +128,8 @@ def write_files(rows: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> i
     """Write each row's ``content`` as a file named ``file_name`` and return the number of files.
 
     Files are dealt to numbered subfolders by a hash of their name, so that the folder can be listed in parallel;
-    ``subfolders=0`` gives a flat folder. A task that runs again writes the same bytes to the same names.
+    ``subfolders=0`` gives a flat folder. A file is replaced whole or not at all, and a task that runs again writes the
+    same bytes to the same names.
     """
     require_columns(rows.columns, ["file_name", "content"], "The table of files")
     location = Location(rows.sparkSession, folder)
@@ -136,7 +147,7 @@ def write_files(rows: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> i
                 if parent not in created:
                     files.create_dir(parent)
                     created.add(parent)
-                with files.open_output_stream(f"{parent}/{name}", compression=None) as target:
+                with replacing_in_task(files, f"{parent}/{name}") as target:
                     target.write(content)
             yield pa.record_batch({"files": [batch.num_rows]})
 

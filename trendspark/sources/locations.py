@@ -9,9 +9,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import quote, unquote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import DataFrame, SparkSession
 
+DRAFT_SUFFIX = ".trendspark-draft"
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -108,3 +110,20 @@ def read_in_task(uri: str) -> bytes:
     files, path = task_filesystem(uri)
     with files.open_input_file(path) as source:
         return source.read()
+
+
+@contextmanager
+def replacing_in_task(files: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+    """Yield a stream to a hidden draft that takes the place of ``path`` once the block has ended well.
+
+    A task that is lost in mid-write thus leaves the earlier file whole, and at worst a draft beside it.
+    """
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+    with files.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    try:
+        files.move(draft, path)
+    except OSError:
+        # HDFS renames onto no existing file. While this copy is unfinished, the whole content is still in the draft.
+        files.copy_file(draft, path)
+        files.delete_file(draft)
