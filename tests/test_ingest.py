@@ -1,10 +1,13 @@
 import io
 import sqlite3
+import tracemalloc
 from contextlib import closing
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from tests.awkward import AWKWARD_ROWS
@@ -15,7 +18,8 @@ from trendspark.jobs import ingest
 from trendspark.jobs.ingest import download_thumbnails, ingest_databases, saved_thumbnails, store_importance_scores
 from trendspark.operators.profiling import column_profile
 from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES, TABLES
-from trendspark.sources import downloads, folders
+from trendspark.sources import downloads, folders, sqlite
+from trendspark.sources.locations import replacing_in_task
 from trendspark.sources.sqlite import read_sqlite
 from trendspark.sources.stored import VersionedFolder
 from trendspark.sources.tables import read_table
@@ -50,6 +54,42 @@ def test_one_file_is_read_by_several_tasks(spark, tmp_path):
     assert_same_rows(rows, frame(spark, "video_stats", AWKWARD_ROWS["video_stats"]))
 
 
+def test_a_fetched_file_is_copied_once_and_then_read_by_several_tasks(spark, tmp_path):
+    original, staging = database(tmp_path / "chart.db", CHART_TABLES), tmp_path / "staging"
+    tables = read_sqlite(spark, dict.fromkeys(CHART_TABLES, [original]), 33, str(staging), in_place=False)
+    Path(original).write_bytes(b"")
+    assert len(list(staging.glob("*/*"))) == 1
+    assert tables["video_stats"].select(F.spark_partition_id()).distinct().count() >= 3
+    for table, rows in tables.items():
+        assert_same_rows(rows, frame(spark, table, AWKWARD_ROWS[table]))
+
+
+def test_fetching_needs_far_less_memory_than_the_file_has(tmp_path):
+    original = database(tmp_path / "chart.db", CHART_TABLES)
+    with closing(sqlite3.connect(original)) as connection:
+        connection.execute("CREATE TABLE ballast AS SELECT zeroblob(100000000)")
+    tracemalloc.start()
+    parts = sqlite._plan_file(original, CHART_TABLES, 1000, str(tmp_path / "staging"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [part["table"] for part in parts] == list(CHART_TABLES) and peak < 20_000_000
+
+
+def test_without_a_mounted_folder_a_file_is_loaded_once_up_to_a_limit(tmp_path, monkeypatch):
+    original, staging = database(tmp_path / "chart.db", CHART_TABLES), str(tmp_path / "staging")
+
+    def tables(parts):
+        return [pa.Table.from_batches(list(sqlite._read_range(part))) for part in parts]
+
+    expected = tables(sqlite._plan_file(original, CHART_TABLES, 1000, None))
+    monkeypatch.setattr(sqlite, "_is_mounted", lambda uri: False)
+    parts = sqlite._plan_file(original, CHART_TABLES, 1000, staging)
+    monkeypatch.setattr(sqlite, "MAX_LOADED_BYTES", 100)
+    assert "give a staging folder" in sqlite._plan_file(original, CHART_TABLES, 1000, staging)[0]["missing_input"]
+    Path(original).write_bytes(b"")
+    assert tables(parts) == expected
+
+
 def test_a_folder_stands_for_the_databases_below_it(spark, tmp_path):
     (older := tmp_path / "charts" / "older").mkdir(parents=True)
     with pytest.raises(MissingInputError, match="No database file was given for videos"):
@@ -94,6 +134,14 @@ def test_hidden_and_empty_files_survive_a_folder(spark, output, subfolders):
     assert dict(tuples(sizes)) == {name: len(content) for name, content in tuples(files)}
 
 
+def test_a_write_that_breaks_off_leaves_the_earlier_file_whole(spark, tmp_path):
+    (tmp_path / "a.jpg").write_bytes(b"earlier")
+    with pytest.raises(InterruptedError), replacing_in_task(fs.LocalFileSystem(), str(tmp_path / "a.jpg")) as target:
+        target.write(b"ne")
+        raise InterruptedError
+    assert tuples(folders.read_files(spark, str(tmp_path))) == [("a.jpg", b"earlier")]
+
+
 def test_a_file_name_cannot_leave_its_folder(spark, output):
     with pytest.raises(Exception, match="not a plain file name"):
         folders.write_files(frame(spark, "thumbnail_files", [("../outside.jpg", b"")]), output)
@@ -122,7 +170,7 @@ def test_a_restarted_download_fetches_only_what_is_not_saved(spark, tmp_path, ou
 
     urls = {"a": "shared", "b": "shared", "c": "slow", "d": "down", "e": "gone", "f": " "}
     videos = frame(spark, "video_id string, thumbnail_maxres string", urls.items())
-    fetcher = downloads.http_fetcher(get)
+    fetcher = downloads.HttpFetcher(get)
     first = download_thumbnails(videos, fetcher, output, waves=2)
     assert tuples(first.select("video_id", "outcome", "status_code")) == [
         ("a", "saved", 200),
@@ -157,13 +205,48 @@ def test_a_download_stopped_inside_a_wave_repeats_no_request(spark, tmp_path, ou
     videos = spark.range(50).selectExpr("string(id) AS video_id", "string(id) AS thumbnail_maxres")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(VersionedFolder, "publish", stop_at_the_second_wave)
-        download_thumbnails(videos, downloads.http_fetcher(get), output)
+        download_thumbnails(videos, downloads.HttpFetcher(get), output)
     assert 20 < len(requested.read_text().split()) < 50
-    saved = saved_thumbnails(download_thumbnails(videos, downloads.http_fetcher(get), output))
+    saved = saved_thumbnails(download_thumbnails(videos, downloads.HttpFetcher(get), output))
     assert sorted(map(int, requested.read_text().split())) == list(range(50))
     assert dict(tuples(saved)) == {f"{number}.jpg": b"%d" % number for number in range(50)}
 
 
+def test_a_lost_task_repeats_at_most_one_batch_of_requests(spark, tmp_path, output):
+    requested, mended = tmp_path / "requested.txt", tmp_path / "mended"
+
+    def get(url, timeout):
+        if url == "137" and not mended.exists():
+            raise SystemExit("the executor is lost")
+        with requested.open("a") as calls:
+            calls.write(f"{url}\n")
+        return 200, url.encode()
+
+    videos = spark.range(100, 150).selectExpr("string(id) AS video_id", "string(id) AS thumbnail_maxres")
+    fetcher = downloads.HttpFetcher(get, tasks=1, connections_per_task=1, urls_per_batch=5)
+    with pytest.raises(Exception, match="the executor is lost"):
+        download_thumbnails(videos, fetcher, output)
+    mended.touch()
+    assert saved_thumbnails(download_thumbnails(videos, fetcher, output)).count() == 50
+    urls = requested.read_text().split()
+    assert {int(url) for url in urls if urls.count(url) > 1} <= set(range(135, 140))
+
+
+def test_the_finished_tasks_of_any_fetcher_are_not_asked_again(spark, output):
+    def fetcher(body):
+        def fetch(urls):
+            answers = urls.repartition(8, "url").selectExpr("url", "200 AS status_code", "false AS timed_out")
+            return answers.withColumn("content", F.expr(body))
+
+        return fetch
+
+    videos = spark.range(200).selectExpr("string(id) AS video_id", "string(id) AS thumbnail_maxres")
+    with pytest.raises(Exception, match="lost"):
+        download_thumbnails(videos, fetcher("if(spark_partition_id() = 7, raise_error('lost'), X'01')"), output)
+    saved = saved_thumbnails(download_thumbnails(videos, fetcher("X'02'"), output))
+    assert saved.count() == 200 and tuples(saved.select("content").distinct()) == [(b"\1",), (b"\2",)]
+
+
 def test_a_refresh_adds_and_replaces_files_and_keeps_the_others(spark, tmp_path, output):
     (folder := tmp_path / "pictures").mkdir()
     for name in ("_a.jpg", "b.jpg", "c.jpg", "._other"):

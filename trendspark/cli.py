@@ -23,7 +23,7 @@ from trendspark.operators.reports import cluster_trend_report
 from trendspark.schemas import TABLES
 from trendspark.session import build_session
 from trendspark.sources import csv_files, folders
-from trendspark.sources.downloads import Fetcher, http_fetcher, recorded_fetcher
+from trendspark.sources.downloads import Fetcher, HttpFetcher, recorded_fetcher
 from trendspark.sources.exports import earlier_exports
 from trendspark.sources.locations import Location
 from trendspark.sources.stored import VersionedFolder, store
@@ -42,9 +42,9 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def ingest_databases(spark: SparkSession, chart_files: list, channel_files: list, data: str) -> None:
+def ingest_databases(spark: SparkSession, chart_files: list, channel_files: list, data: str, staging: str = "") -> None:
     """Load the chart and channel SQLite files, or folders of them, into a data folder."""
-    ingest.ingest_databases(spark, chart_files, channel_files, data)
+    ingest.ingest_databases(spark, chart_files, channel_files, data, staging)
 
 
 @command
@@ -302,7 +302,7 @@ def unused_folders(spark: SparkSession, output: str) -> None:
 
 
 def _fetcher(spark: SparkSession, responses: str) -> Fetcher:
-    return recorded_fetcher(open_table(spark, responses)) if responses else http_fetcher()
+    return recorded_fetcher(open_table(spark, responses)) if responses else HttpFetcher()
 
 
 def _encoders(spark: SparkSession, folder: str) -> Encoders:

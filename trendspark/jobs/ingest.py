@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendspark.operators.importances import importance_scores, report_lines
 from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES, require_columns
-from trendspark.session import checkpoint_columns, run_concurrently, temporary_tables
+from trendspark.session import checkpoint_columns, checkpoint_folder, run_concurrently, temporary_tables
 from trendspark.sources.downloads import Fetcher, fetch_thumbnails, journalled
 from trendspark.sources.folders import is_plain_name, list_files, read_files, write_files
 from trendspark.sources.locations import Location
@@ -25,15 +26,22 @@ VIDEOS_PER_WAVE = 250_000
 
 
 def ingest_databases(
-    spark: SparkSession, chart_files: Sequence[str], channel_files: Sequence[str], data_dir: str
+    spark: SparkSession,
+    chart_files: Sequence[str],
+    channel_files: Sequence[str],
+    data_dir: str,
+    staging: str | None = None,
 ) -> dict[str, DataFrame]:
     """Load the four source tables from SQLite files, or folders of them, into ``data_dir`` and return them as stored.
 
-    Each table is replaced as a whole, so a rerun after a stop neither loses nor doubles rows.
+    Each table is replaced as a whole, so a rerun after a stop neither loses nor doubles rows. Remote files pass through
+    a new subfolder of ``staging``, or else of the checkpoint folder, which the job removes again.
     """
     files = dict.fromkeys(CHART_TABLES, chart_files) | dict.fromkeys(CHANNEL_TABLES, channel_files)
-    sources = read_sqlite(spark, files)
-    stored = run_concurrently(spark, lambda name: store(sources[name], table_path(data_dir, name)), sources)
+    copies = Location(spark, staging or checkpoint_folder(spark)) / f"databases-{uuid.uuid4().hex}"
+    with copies.temporary():
+        sources = read_sqlite(spark, files, staging=copies.uri)
+        stored = run_concurrently(spark, lambda name: store(sources[name], table_path(data_dir, name)), sources)
     return dict(zip(sources, stored))
 
 
@@ -43,7 +51,7 @@ def download_thumbnails(
     """Store each video's thumbnail under its file name, or why there is none, and return the stored table.
 
     A rerun tries only the videos that are not saved yet. The URLs are fetched in ``waves`` that are published one by
-    one, by default of :data:`VIDEOS_PER_WAVE`. A wave's answers are kept under ``output`` as soon as they are in, so a
+    one, by default of :data:`VIDEOS_PER_WAVE`. Answers are kept under ``output`` as soon as they are in, so a
     stop repeats only requests whose answers were stored nowhere. Given a ``folder``, every saved body, from this run or
     an earlier one, is afterwards also a plain file directly in it.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,9 +10,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from http import HTTPStatus
+from itertools import islice
 from urllib.error import HTTPError
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,7 +23,7 @@ from trendspark.functions import text
 from trendspark.operators.thumbnails import thumbnail_name
 from trendspark.schemas import TABLES, require_columns
 from trendspark.session import ship_package
-from trendspark.sources.locations import Location
+from trendspark.sources.locations import Location, replacing_in_task, task_filesystem
 
 TIMEOUT_SECONDS = 10
 
@@ -28,7 +31,8 @@ TIMEOUT_SECONDS = 10
 # per URL. A URL without a row or a status could not be reached.
 Fetcher = Callable[[DataFrame], DataFrame]
 
-_URLS_PER_BATCH = 256
+# With this committer a finished task moves its files into place, without waiting for the job.
+_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _ANSWER_COLUMNS = "url string, status_code int, timed_out boolean, content binary"
 _ANSWER_BATCH = pa.schema(
     {"url": pa.string(), "status_code": pa.int32(), "timed_out": pa.bool_(), "content": pa.binary()}
@@ -56,22 +60,30 @@ def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
 def journalled(fetcher: Fetcher, journal: Location) -> Iterator[Fetcher]:
     """Yield a fetcher for one call, which stores its answers in ``journal`` until the block has ended well.
 
-    After a stop they are still there, and later calls with that journal do not ask again for a picture that arrived.
+    Every task commits its own answers, and an :class:`HttpFetcher` does so after each batch of requests. After a stop
+    they are still there, and later calls with that journal do not ask again for a picture that arrived.
     """
     if isinstance(fetcher, RecordedAnswers):
         yield fetcher
         return
     attempts = (journal / f"{name}/answers" for name in journal.names())
-    earlier = [answers.uri for answers in attempts if (answers / "_SUCCESS").exists()]
+    earlier = [answers.uri for answers in attempts if answers.exists()]
     attempt = journal / uuid.uuid4().hex
+    folder = attempt / "answers"
 
     def fetch(urls: DataFrame) -> DataFrame:
         reader = urls.sparkSession.read.schema(_ANSWER_COLUMNS)
         arrived = reader.parquet(*earlier).where(F.col("status_code") == HTTPStatus.OK.value)
         arrived = arrived.where("timed_out IS NOT TRUE")
-        answers = fetcher(urls.join(arrived, "url", "anti")).join(arrived, "url", "anti") if earlier else fetcher(urls)
-        answers.to(StructType.fromDDL(_ANSWER_COLUMNS)).write.parquet(f"{attempt.uri}/answers")
-        return reader.parquet(f"{attempt.uri}/answers").union(arrived)
+        open_urls = urls.join(arrived, "url", "anti") if earlier else urls
+        folder.make_folder()
+        if isinstance(fetcher, HttpFetcher):
+            fetcher.fetch_into(open_urls, folder.uri)
+        else:
+            answers = fetcher(open_urls).join(arrived, "url", "anti") if earlier else fetcher(urls)
+            writer = answers.to(StructType.fromDDL(_ANSWER_COLUMNS)).write.options(**_COMMIT_PER_TASK)
+            writer.parquet(folder.uri, mode="append")
+        return reader.parquet(folder.uri).union(arrived.dropDuplicates(["url"]))
 
     with attempt.temporary(keep_on_error=True):
         yield fetch
@@ -88,39 +100,64 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes | None]:
         return refusal.code, None
 
 
-def http_fetcher(
-    get: Callable[[str, float], tuple[int, bytes | None]] = http_get,
-    tasks: int | None = None,
-    connections_per_task: int = 8,
-    timeout: float = TIMEOUT_SECONDS,
-) -> Fetcher:
-    """Fetch on the executors. At most ``tasks * connections_per_task`` requests are open at a time.
+@dataclass(frozen=True)
+class HttpFetcher:
+    """Fetches on the executors. At most ``tasks * connections_per_task`` requests are open at a time."""
 
-    Every evaluation of the answers sends the requests, which is why the jobs use it :func:`journalled`.
-    """
+    get: Callable[[str, float], tuple[int, bytes | None]] = http_get
+    tasks: int | None = None
+    connections_per_task: int = 8
+    timeout: float = TIMEOUT_SECONDS
+    urls_per_batch: int = 256
+
+    def __call__(self, urls: DataFrame) -> DataFrame:
+        """Every evaluation of these answers sends the requests, which is why jobs have them :func:`journalled`."""
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(self._answers, self._url_batches(batches))
+
+        return self._dealt(urls).mapInArrow(fetch, _ANSWER_COLUMNS)
+
+    def fetch_into(self, urls: DataFrame, folder: str) -> None:
+        """Commit each batch of answers as a Parquet file in ``folder``, named after its URLs.
+
+        A task that runs again forms the same batches and skips those that it finds, so it repeats at most one.
+        """
+
+        def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files, root = task_filesystem(folder)
+            for batch in self._url_batches(batches):
+                path = f"{root}/{hashlib.sha256(repr(batch).encode()).hexdigest()}.parquet"
+                if not files.get_file_info(path).is_file:
+                    answers = pa.Table.from_batches([self._answers(batch)])
+                    with replacing_in_task(files, path) as target:
+                        pq.write_table(answers, target, write_statistics=False)
+            return iter(())
+
+        self._dealt(urls).mapInArrow(commit, "url string").write.format("noop").mode("overwrite").save()
 
-    def answer(url: str) -> dict:
+    def _dealt(self, urls: DataFrame) -> DataFrame:
+        ship_package(urls.sparkSession)
+        tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
+        return urls.repartition(tasks, "url").sortWithinPartitions("url")
+
+    def _url_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+        urls = (url for batch in batches for url in batch["url"].to_pylist())
+        while batch := list(islice(urls, self.urls_per_batch)):
+            yield batch
+
+    def _answers(self, urls: list[str]) -> pa.RecordBatch:
+        with ThreadPoolExecutor(self.connections_per_task) as connections:
+            return pa.RecordBatch.from_pylist(list(connections.map(self._answer, urls)), _ANSWER_BATCH)
+
+    def _answer(self, url: str) -> dict:
         try:
-            status, body = get(url, timeout)
+            status, body = self.get(url, self.timeout)
         except Exception as error:
             # Whatever goes wrong with one URL is that URL's outcome and must not fail the task.
             return {"url": url, "timed_out": isinstance(getattr(error, "reason", error), TimeoutError)}
         return {"url": url, "status_code": status, "timed_out": False, "content": body}
 
-    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(connections_per_task) as connections:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _URLS_PER_BATCH):
-                    urls = batch["url"].slice(start, _URLS_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist(list(connections.map(answer, urls)), _ANSWER_BATCH)
-
-    def fetch(urls: DataFrame) -> DataFrame:
-        ship_package(urls.sparkSession)
-        dealt = urls.repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism, "url")
-        return dealt.mapInArrow(fetch_partition, _ANSWER_COLUMNS)
-
-    return fetch
-
 
 def fetch_thumbnails(videos: DataFrame, fetcher: Fetcher) -> DataFrame:
     """Each video's download ``outcome``, with ``file_name`` and ``content`` if that is ``saved``.

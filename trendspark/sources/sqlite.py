@@ -1,12 +1,15 @@
 """Reading tables from SQLite files in parallel: one task per file and range of row ids.
 
-Files on a mounted file system are read in place. SQLite cannot seek in an object store, so a file there is
-loaded into the memory of one task; keep such files small.
+SQLite needs a file in which it can seek. One on a mounted file system is read in place. Any other is fetched once for
+all its tables: streamed to a mounted folder that the executors share, from where it is read like the rest. Only if
+there is no such folder does one task load it into memory and turn it into Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
+import shutil
 import sqlite3
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
@@ -14,6 +17,7 @@ from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +25,19 @@ from pyspark.sql import functions as F
 from trendspark.errors import MissingColumnError, MissingInputError
 from trendspark.functions.literals import constant_rows
 from trendspark.functions.times import parse_instant
-from trendspark.schemas import TABLES, ddl, require_columns
-from trendspark.session import checkpoint, ship_package
+from trendspark.schemas import TABLES, Schema, ddl, require_columns
+from trendspark.session import checkpoint_columns, scratch_path, ship_package
 from trendspark.sources.folders import list_files
-from trendspark.sources.locations import Location, read_in_task, task_filesystem
+from trendspark.sources.locations import Location, replacing_in_task, task_filesystem
 
+# The largest file that a task loads whole, which takes twice that much memory for a moment.
+MAX_LOADED_BYTES = 2**29
 ROWS_PER_TASK = 500_000
 _ROWS_PER_BATCH = 20_000
 _MIN_ROW_BYTES = 16
+_COPY_BYTES = 8 * 2**20
+# Stands for the query of a table that has been turned into Parquet.
+_CONVERTED = "parquet"
 _DATABASE_NAME = r"\.(db|sqlite3?)\z"
 # What a database may call a column instead.
 _SOURCE_NAMES = {"seq": "rowid", "logged_at": "timestamp"}
@@ -38,24 +47,33 @@ _RANGE_BATCH = pa.schema([(field.split()[0], pa.string()) for field in _RANGE_CO
 
 
 def read_sqlite(
-    spark: SparkSession, files_by_table: Mapping[str, Sequence[str]], rows_per_task: int = ROWS_PER_TASK
+    spark: SparkSession,
+    files_by_table: Mapping[str, Sequence[str]],
+    rows_per_task: int = ROWS_PER_TASK,
+    staging: str | None = None,
+    in_place: bool = True,
 ) -> dict[str, DataFrame]:
     """Read each named table, with its declared schema, as the union of that table in the given files.
 
     A folder stands for all ``.db``, ``.sqlite`` and ``.sqlite3`` files below it, which are listed in tasks. A file
     counts once however often it is named. All files are checked first: a missing file, table or column raises before
-    any row is read. ``seq`` is the row id unless the table has such a column. Times are ISO text, and unreadable ones
-    become null.
+    any row is returned. ``seq`` is the row id unless the table has such a column. Times are ISO text, and unreadable
+    ones become null.
+
+    Remote files are fetched into ``staging``, by default a new folder under ``spark.checkpoint.dir``. Turn ``in_place``
+    off to fetch mounted files too, as for an object store that is mounted but slow to seek in.
     """
+    staging = Location(spark, staging or scratch_path(spark, "databases")).uri
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source in (source for batch in batches for source in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist(_plan_file(source["uri"], source["tables"], rows_per_task), _RANGE_BATCH)
+        for uri, tables in (source.values() for batch in batches for source in batch.to_pylist()):
+            fetch_into = None if in_place and _is_mounted(uri) else staging
+            yield pa.RecordBatch.from_pylist(_plan_file(uri, sorted(tables), rows_per_task, fetch_into), _RANGE_BATCH)
 
     ship_package(spark)
     wanted = _wanted_files(spark, files_by_table).repartition(spark.sparkContext.defaultParallelism, "uri")
     sources = wanted.groupBy("uri").agg(F.collect_set("table").alias("tables"))
-    ranges = checkpoint(sources.mapInArrow(inspect, _RANGE_COLUMNS))
+    ranges = checkpoint_columns(sources.mapInArrow(inspect, _RANGE_COLUMNS))
     findings = ranges.groupBy("table").agg(F.count("query"), F.min("missing_input"), F.min("missing_column"))
     tables = {}
     for table, range_count, missing_input, missing_column in findings.collect():
@@ -90,19 +108,23 @@ def _is_mounted(uri: str) -> bool:
 
 
 def _connect(uri: str) -> sqlite3.Connection:
-    if _is_mounted(uri):
-        return sqlite3.connect(f"{Path(task_filesystem(uri)[1]).as_uri()}?mode=ro", uri=True)
-    database = sqlite3.connect(":memory:")
-    database.deserialize(read_in_task(uri))
-    return database
+    return sqlite3.connect(f"{Path(task_filesystem(uri)[1]).as_uri()}?mode=ro", uri=True)
 
 
-def _plan_file(uri: str, tables: Sequence[str], rows_per_task: int) -> list[dict]:
+def _plan_file(uri: str, tables: Sequence[str], rows_per_task: int, staging: str | None) -> list[dict]:
     """The queries that together read each of the tables once, or else what is missing."""
+    staged = staging and f"{staging}/{hashlib.sha256(uri.encode()).hexdigest()}"
     try:
-        with closing(_connect(uri)) as database:
-            queries = {table: _range_queries(database, uri, table, rows_per_task) for table in sorted(tables)}
-        return [{"uri": uri, "table": table, "query": query} for table in queries for query in queries[table]]
+        if staged and not _is_mounted(staged):
+            return _convert(uri, tables, staged)
+        readable = _copy(uri, staged) if staged else uri
+        with closing(_connect(readable)) as database:
+            selections = {table: _selection(database, uri, table) for table in tables}
+            return [
+                {"uri": readable, "table": table, "query": f"{selection} WHERE {rows}"}
+                for table, selection in selections.items()
+                for rows in _row_id_ranges(database, table, rows_per_task)
+            ]
     except MissingColumnError as error:
         return [{"missing_column": str(error)}]
     except MissingInputError as error:
@@ -111,14 +133,42 @@ def _plan_file(uri: str, tables: Sequence[str], rows_per_task: int) -> list[dict
         return [{"missing_input": f"{uri} is not a readable database: {error}"}]
 
 
-def _range_queries(database: sqlite3.Connection, uri: str, table: str, rows_per_task: int) -> list[str]:
+def _open(uri: str) -> pa.NativeFile:
+    files, path = task_filesystem(uri)
+    return files.open_input_file(path)
+
+
+def _copy(uri: str, folder: str) -> str:
+    files, path = task_filesystem(folder)
+    files.create_dir(path)
+    with _open(uri) as source, replacing_in_task(files, f"{path}/copy.db") as target:
+        shutil.copyfileobj(source, target, _COPY_BYTES)
+    return f"{folder}/copy.db"
+
+
+def _convert(uri: str, tables: Sequence[str], folder: str) -> list[dict]:
+    files, path = task_filesystem(folder)
+    files.create_dir(path)
+    with _open(uri) as source, closing(sqlite3.connect(":memory:")) as database:
+        if source.size() > MAX_LOADED_BYTES:
+            raise MissingInputError(f"{uri} is too large to load; give a staging folder that all executors mount")
+        if source.size():
+            database.deserialize(source.read())
+        for table in tables:
+            batches = _query_batches(database, _selection(database, uri, table), table)
+            with replacing_in_task(files, f"{path}/{table}") as file, pq.ParquetWriter(file, _batch(table)) as target:
+                for batch in batches:
+                    target.write_batch(batch)
+    return [{"uri": f"{folder}/{table}", "table": table, "query": _CONVERTED} for table in tables]
+
+
+def _selection(database: sqlite3.Connection, uri: str, table: str) -> str:
     present = {name for _, name, *_ in database.execute(f"PRAGMA table_info({table})")}
     if not present:
         raise MissingInputError(f"{uri} has no table {table}")
     columns = [name if name in present else _SOURCE_NAMES.get(name, name) for name in TABLES[table]]
     require_columns(present | {"rowid"}, columns, f"Table {table} of {uri}")
-    conditions = _row_id_ranges(database, table, rows_per_task) if _is_mounted(uri) else ["TRUE"]
-    return [f"SELECT {', '.join(columns)} FROM {table} WHERE {rows}" for rows in conditions]
+    return f"SELECT {', '.join(columns)} FROM {table}"
 
 
 def _row_id_ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> list[str]:
@@ -142,16 +192,32 @@ def _row_id_ranges(database: sqlite3.Connection, table: str, rows_per_task: int)
     return [f"rowid BETWEEN {low} AND {high}" for _, low, high in widest_first]
 
 
-def _read_ranges(ranges: DataFrame, table: str) -> DataFrame:
-    as_stored = {name: "string" if kind == "timestamp" else kind for name, kind in TABLES[table].items()}
-    batch_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in as_stored.items()})
+def _as_stored(table: str) -> Schema:
+    return {name: "string" if kind == "timestamp" else kind for name, kind in TABLES[table].items()}
 
+
+def _batch(table: str) -> pa.Schema:
+    return pa.schema({name: _ARROW_TYPES[kind] for name, kind in _as_stored(table).items()})
+
+
+def _query_batches(database: sqlite3.Connection, query: str, table: str) -> Iterator[pa.RecordBatch]:
+    cursor = database.execute(query)
+    while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+        yield pa.record_batch([list(column) for column in zip(*rows)], schema=_batch(table))
+
+
+def _read_range(part: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    if part["query"] == _CONVERTED:
+        with _open(part["uri"]) as file:
+            yield from pq.ParquetFile(file).iter_batches(_ROWS_PER_BATCH)
+    else:
+        with closing(_connect(part["uri"])) as database:
+            yield from _query_batches(database, part["query"], part["table"])
+
+
+def _read_ranges(ranges: DataFrame, table: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch.to_pylist()):
-            with closing(_connect(part["uri"])) as database:
-                cursor = database.execute(part["query"])
-                while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-                    yield pa.record_batch([list(column) for column in zip(*rows)], schema=batch_schema)
+        return (rows for batch in batches for part in batch.to_pylist() for rows in _read_range(part))
 
     times = {name: parse_instant(name) for name, kind in TABLES[table].items() if kind == "timestamp"}
-    return ranges.mapInArrow(read, ddl(as_stored)).withColumns(times)
+    return ranges.mapInArrow(read, ddl(_as_stored(table))).withColumns(times)
