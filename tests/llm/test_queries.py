@@ -1,13 +1,12 @@
 import random
 import zlib
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, sql_table
 from tests.llm.corpora import SYLLABLES, edited, odd_rows, prose, unordered
 from trendspark.llm import queries, queries_sql
 
@@ -27,6 +26,10 @@ SCHEMAS = {
     queries.jaccard_classes: "doc_id:bigint,n_shingles:bigint,component_id:bigint,n_links:bigint",
     queries.shard_assignment: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
     "grown_shard:int",
+    queries.embedding_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",
+    queries.phrase_collocations: "lang:string,rank:bigint,phrase:string,a:bigint,l:bigint,r:bigint,n:bigint,"
+    "score:bigint",
+    queries.benchmark_search: "item_id:bigint,rank:int,doc_id:bigint,score:bigint",
 }
 
 
@@ -47,17 +50,23 @@ def test_empty_tables_give_the_columns_and_no_rows(spark, small_dir, tmp_path, q
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.license_scan, queries_sql.LICENSE_PHRASES), (queries.substring_dedup, queries_sql.KEPT_WORDS)],
-    ids=["licenses", "substrings"],
+    [
+        (queries.license_scan, queries_sql.LICENSE_PHRASES),
+        (queries.substring_dedup, queries_sql.KEPT_WORDS),
+        (queries.phrase_collocations, queries_sql.COLLOCATIONS),
+        (queries.benchmark_search, queries_sql.BEST_DOCUMENTS),
+    ],
+    ids=["licenses", "substrings", "collocations", "search"],
 )
 def test_query_agrees_with_sql(spark, small_dir, tmp_path, query, sql):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     odd = [None, "", " \n", "cc by nc CC_BY_NC under the mıt license", "\tApache license version 2 x "]
+    odd += ["Say it\tagain and again and again, say it again! " * 100]
     docs += [{"doc_id": -1 - number, "text": text} for number, text in enumerate(odd)]
-    folder = folder_like(small_dir, tmp_path, documents=docs)
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        expected = pa.table(database.sql(sql))
+    items = pq.read_table(f"{small_dir}/benchmark.parquet").to_pylist()
+    folder = folder_like(small_dir, tmp_path, documents=docs, benchmark=items)
+    expected = sql_table(folder, sql)
+    assert expected.num_rows
     assert_same_rows(query(spark, folder).select(expected.column_names), expected)
 
 

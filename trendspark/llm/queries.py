@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.llm.collocations import mine_collocations
 from trendspark.llm.decontamination import find_leaks
 from trendspark.llm.embeddings import embedding_classes
 from trendspark.llm.jaccard import jaccard_join
 from trendspark.llm.labelled import LabelledTexts, labelled_sample
 from trendspark.llm.language import fit_languages, identify_languages
+from trendspark.llm.lexical import rank_documents
 from trendspark.llm.license_templates import PHRASES
 from trendspark.llm.licenses import scan_licenses
+from trendspark.llm.neighbours import build_index, nearest_neighbours
 from trendspark.llm.packing import pack_documents
 from trendspark.llm.quality import fit_quality, score_quality
 from trendspark.llm.sharding import assign_shards
@@ -23,6 +26,7 @@ from trendspark.sources.tables import read_table
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
 SHARDS = 40
+QUERY_EVERY = 100
 RECORD_OVERHEAD_BYTES = 16
 
 
@@ -129,6 +133,22 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all other embeddings, for each embedding whose id is a multiple of a hundred."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent phrases of each language whose words stick together most."""
+    return mine_collocations(read_documents(spark, data_dir))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark item best."""
+    return rank_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Folds by the CRC-32 of the id's digits. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(remainder)
