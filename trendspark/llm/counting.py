@@ -59,9 +59,10 @@ def partial_sums(tables: Iterable[pa.Table]) -> Iterator[Columns]:
     held: list[pa.Table] = []
     for table in tables:
         held.append(table)
-        if sum(map(len, held)) > HELD_ROWS:
+        # Waiting until as many rows have come as are summed already keeps the cost per row constant.
+        if sum(map(len, held)) > max(HELD_ROWS // 2, 2 * len(held[0])):
             held = [summed(pa.concat_tables(held))]
-            if len(held[0]) > HELD_ROWS * 3 // 4:
+            if len(held[0]) > HELD_ROWS:
                 yield from _columns(held.pop())
     if held:
         yield from _columns(summed(pa.concat_tables(held)))

@@ -30,6 +30,7 @@ from trendspark.session import temporary_tables
 
 UNDETERMINED = "und"
 TEXT_BYTES_PER_PARTITION = 32 << 20
+WORDS_PER_COUNTING_TASK = 1 << 26
 # One task adds up at most 2 ** 22 counters.
 MAX_BUCKET_BITS = 22
 HASHES_PER_FLUSH = 1 << 21
@@ -165,7 +166,10 @@ def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> D
             for length, starts, _ in portion.occurrences(max_words, short, long)
         )
 
-    by_phrase = map_batches(chunks, count, _COUNTS).groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
+    # Every task reports nearly every frequent phrase however little it has read, so these tasks are made long.
+    tasks = max(chunks.sparkSession.sparkContext.defaultParallelism, math.ceil(words / WORDS_PER_COUNTING_TASK))
+    partial_counts = map_batches(chunks.coalesce(tasks), count, _COUNTS)
+    by_phrase = partial_counts.groupBy("lang", F.col("phrase").cast("string").alias("phrase"))
     return by_phrase.agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
