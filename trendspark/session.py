@@ -21,6 +21,7 @@ from trendspark.errors import TrendsparkError
 from trendspark.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +31,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    ARROW_BATCH_SETTING: str(8 * 2**20),
 }
 
 _shipping = threading.Lock()
