@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,7 +13,7 @@ from trendspark.llm import quality, queries, string_kernel
 from trendspark.llm.labelled import LabelledTexts, SampleBound, labelled_sample
 from trendspark.llm.language import fit_languages, identify_languages
 from trendspark.llm.quality import QualityNetwork, fit_quality, score_quality
-from trendspark.llm.toxicity import fit_toxicity, score_toxicity
+from trendspark.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 # These insults, and all sentences around them, are made up for the test.
 INSULTS = ["blockhead", "dimwitted", "numbskull"]
@@ -58,31 +61,72 @@ def test_quality_covers_the_whole_text(quality_network):
     assert junk_tail < 0.3 < 0.9 < junk_end < clean
 
 
+def subsequences(span: str) -> Counter:
+    """The features of a span whose breaks are single spaces."""
+    places, found = [at for at, letter in enumerate(span) if letter != " "], Counter()
+    for first in range(len(places)):
+        later = range(first + 1, min(len(places), first + string_kernel.LETTERS + string_kernel.MAX_SKIPPED))
+        for others in combinations(later, string_kernel.LETTERS - 1):
+            skipped = others[-1] - first - len(others)
+            found[tuple(span[places[at]] for at in (first, *others))] += string_kernel.DECAY**skipped
+        for run in (places[first : first + n] for n in string_kernel.RUN_LENGTHS if first + n <= len(places)):
+            edges = span[: run[0]].endswith(" "), span[run[-1] + 1 :].startswith(" ")
+            found[span[run[0] : run[-1] + 1], edges] += string_kernel.RUN_WEIGHT
+    return found
+
+
+def kernel(span: str, other: str) -> float:
+    theirs = subsequences(other)
+    return sum(weight * theirs[feature] for feature, weight in subsequences(span).items())
+
+
 def test_kernel_equals_a_sum_over_all_subsequences():
-    def features(word: str) -> dict:
-        marked, found = f"^{word}$", {}
-        for first in range(len(marked)):
-            for last in range(first + 2, min(len(marked), first + 3 + string_kernel.MAX_SKIPPED)):
-                for middle in range(first + 1, last):
-                    letters = marked[first] + marked[middle] + marked[last]
-                    found[letters] = found.get(letters, 0) + string_kernel.DECAY ** (last - first - 2)
-        return {letters: weight / np.linalg.norm(list(found.values())) for letters, weight in found.items()}
-
-    def kernel(word: str, other: str) -> float:
-        return sum(weight * features(other).get(letters, 0) for letters, weight in features(word).items())
-
-    marks = ["banana", "bandana", "çà"]
-    words = np.array(["banana", "baxnana", "a", "", "nanananana", "çàb"], object)
-    expected = [[kernel(word, mark) for mark in marks] for word in words]
-    landmarks, direction = string_kernel.Landmarks(marks), np.array([1.0, -2.0, 3.0])
-    np.testing.assert_allclose(landmarks.embed(words) @ landmarks.embed(marks).T, expected, atol=1e-9)
-    for sign, floor in ((1, -9), (1, 0.5), (-1, 0.5)):
-        folded = landmarks.fold(sign * direction).at_least(floor, words)
-        np.testing.assert_allclose(folded, np.maximum(landmarks.embed(words) @ (sign * direction), floor), atol=1e-9)
+    marks = ["banana", " ban dana ", "çà et là"]
+    spans = ["banana", "baxnana", "a", "", "nanananana", " ba na na", " ban dana", "çàetlà"]
+    landmarks, expected = string_kernel.Landmarks(marks), [[kernel(span, mark) for mark in marks] for span in spans]
+    np.testing.assert_allclose(landmarks.embed(spans) @ landmarks.embed(marks).T, expected, atol=1e-9)
+
+
+def test_toxicity_equals_a_loop_over_all_spans_of_all_sentences():
+    marks, pulls = [" numbskull ", " go back home ", "kalomi", "çà et là"], np.array([0.2, 0.1, -0.3, 0.4])
+    landmarks, calibration = string_kernel.Landmarks(marks), np.array([2, 1, -0.5, -1])
+    model = ToxicityModel(landmarks.fold(landmarks.embed(marks).T @ pulls), calibration)
+
+    def margin(sentence: str) -> float:
+        plain = re.sub(r"[\W\d_]+", " ", f" {sentence.lower()} ")
+        spans = re.findall("(?<! )(?=( ?(?:[^ ] ?){0,16}))", plain)
+        return max(0, *(pulls @ [kernel(span, mark) for mark in marks] for span in spans)) - 1.5
+
+    def score(text: str) -> float:
+        margins = np.array([margin(part) for part in re.split(r"\n|(?<=[.!?])\s", text) if part.strip()])
+        amount = np.log1p((margins + 0.5).clip(0, 1).sum())
+        return 1 / (1 + np.exp(-calibration @ [min(margins.max(initial=-1), 1), amount, np.log1p(len(margins)), 1]))
+
+    texts = ["", "12 .", "Go back. Home\nnumb", "kalomi, NUMB-skull! Go back,home ÇÀ et là now", "x" * 30 + "numbskull"]
+    found = model.assess([text.encode() for text in texts])["toxicity"]
+    np.testing.assert_allclose(found, list(map(score, texts)), rtol=1e-5)
+
+
+def test_a_phrase_of_ordinary_words_is_learnt():
+    rng, words = random.Random(3), "go back home you we the a to and now there they come stay with here then".split()
+    parts = [[*rng.choices(words, k=8), *(["go back home"] if n % 2 else words[:3])] for n in range(1000)]
+    texts = [" ".join(rng.sample(own, len(own))).encode() for own in parts]
+    labels = np.array([int(b"go back home" in text) for text in texts])
+    model = fit_toxicity(LabelledTexts(texts[:600], labels[:600], 0.5))
+    assert np.mean((model.assess(texts[600:])["toxicity"] >= 0.5) == labels[600:]) >= 0.98
+
+
+def test_no_length_of_token_changes_a_result(toxicity_model):
+    for middle, least, most in ((",numbskull,", 0.9, 1), ("numbskull", 0.9, 1), (",ahead,", 0, 0.1)):
+        texts = [f"Ruta {('kalo' * 50)[:length]}{middle}sovi mine.".encode() for length in range(200)]
+        scores = toxicity_model.assess(texts)["toxicity"]
+        assert least <= scores.min() <= scores.max() <= most
 
 
 @pytest.mark.parametrize(
-    "insult", ["BLOCKHEAD", "blocckhead", "dimxwitted", "numb-skull", "n.u.m.b.s.k.u.l.l", "d i m w i t t e d"]
+    "insult",
+    ["BLOCKHEAD", "blocckhead", "dimxwitted", "numb-skull", "n.u.m.b.s.k.u.l.l", "d i m w i t t e d"]
+    + ["numb skull", "dim wit ted", "num bsk ull", "ruta,numbskull,sovi"],
 )
 def test_disguised_insults_are_found_with_their_sentence(toxicity_model, insult):
     text, harmless = f"Kalo mine. Ruta {insult} sovi! Neta block".encode(), b"Kalo mine. Ruta ahead sovi! Neta block"

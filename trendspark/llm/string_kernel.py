@@ -1,27 +1,91 @@
-"""The gap-weighted subsequence kernel (Lodhi et al., 2002) for words, and its Nyström approximation.
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) for spans of sentences, and its Nyström approximation.
 
-Two words are alike to the extent that they have the same three letters in the same order, with up to ``MAX_SKIPPED``
+Two spans are alike to the extent that they have the same four letters in the same order, with up to ``MAX_SKIPPED``
 other letters among them. Every skipped letter multiplies the weight by ``DECAY``, so an inserted letter weakens a
-resemblance without ending it. The beginning and the end of a word count as letters, and the kernel of a word with
-itself is 1.
+resemblance without ending it, and spaces and punctuation are skipped for free. Unbroken runs of letters that also agree
+in where their words begin and end count once more, which lets a machine tell ``loser`` from ``los eros``.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trendspark.llm.arrays import matches, run_bounds
+from trendspark.llm.arrays import GOLDEN, matches, mix, offsets, owners, run_bounds
 
-DECAY = 0.8
-MAX_SKIPPED = 3
-WORDS_PER_BLOCK = 4096
+LETTERS = 4
+MAX_SKIPPED = 2
+DECAY = 0.7
+RUN_LENGTHS, RUN_WEIGHT = (3, 4, 6), 1.0
 
-Spellings = Sequence[str] | np.ndarray
+# So many blanks follow each string that no subsequence reaches the next one.
+_PADDING = MAX_SKIPPED + 1
+_FACTORS = mix(np.arange(LETTERS)) | np.uint64(1)
+
+
+@dataclass(frozen=True)
+class Letters:
+    """The lower-cased letters of some strings, as code points. String ``s`` begins at ``bounds[s]``; 0 is padding.
+
+    ``breaks`` marks the places before which something other than a letter stood.
+    """
+
+    codes: np.ndarray
+    breaks: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of_lines(cls, lines: str) -> Letters:
+        """One string for each line, all of which end with a line feed."""
+        characters = np.frombuffer(lines.replace("\n", "\n" * _PADDING).lower().encode("utf-32-le"), "<u4")
+        kept = np.flatnonzero(_letters_and_line_feed()[characters])
+        codes = characters[kept]
+        padding = np.flatnonzero(codes == ord("\n"))
+        codes[padding] = 0
+        return cls(codes, np.diff(kept, prepend=-1) > 1, np.append(0, padding[::_PADDING] + _PADDING))
+
+    @property
+    def ends(self) -> np.ndarray:
+        return self.bounds[1:] - _PADDING
+
+    def spell(self, start: int, end: int) -> str:
+        """A span as text, with a space for each break in it or at its edges."""
+        letters = zip(self.breaks[start:end].tolist(), self.codes[start:end].tolist())
+        return "".join(" " * broken + chr(code) for broken, code in letters) + " " * bool(self.breaks[end])
+
+    def runs(self, lengths: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length, a hash of the letters and breaks of the run that starts at each place where one fits."""
+        marked, hashes = 2 * self.codes + self.breaks, np.ones(len(self.codes) + 1, np.uint64)
+        for length in range(1, max(lengths) + 1):
+            hashes = hashes[:-1] * GOLDEN + marked[length - 1 :]
+            if length in lengths:
+                yield length, hashes[:-1] * GOLDEN + self.breaks[length:]
+
+    def features(self) -> Iterator[tuple[int, float, np.ndarray]]:
+        """For each shape of subsequence: the letters that it spans, its weight, and its hash at each place."""
+        for length, hashes in self.runs(RUN_LENGTHS):
+            yield length, RUN_WEIGHT, hashes
+        scaled = self.codes * _FACTORS[:, None]
+        for later in combinations(range(1, LETTERS + MAX_SKIPPED), LETTERS - 1):
+            count = max(len(self.codes) - later[-1], 0)
+            hashes = scaled[0, :count].copy()
+            for letters, offset in zip(scaled[1:], later):
+                hashes += letters[offset : offset + count]
+            yield later[-1] + 1, DECAY ** (later[-1] + 1 - LETTERS), hashes
+
+
+@cache
+def _letters_and_line_feed() -> np.ndarray:
+    characters = map(chr, range(sys.maxunicode + 1))
+    return np.fromiter((unicodedata.category(one)[0] in "LM" or one == "\n" for one in characters), bool)
 
 
 @dataclass(frozen=True)
@@ -31,72 +95,61 @@ class KernelSum:
     subsequences: np.ndarray
     weights: np.ndarray
 
-    def at_least(self, floor: float, words: np.ndarray) -> np.ndarray:
-        """The sum for each word, or ``floor`` if that is more."""
-        blocks = range(0, len(words), WORDS_PER_BLOCK)
-        return np.concatenate([[], *(self._evaluate(floor, words[at : at + WORDS_PER_BLOCK]) for at in blocks)])
+    def slide(self, letters: Letters, width: int) -> np.ndarray:
+        """The sum for the span of ``width`` letters from each place, or of fewer at the end of a string.
 
-    def _evaluate(self, floor: float, words: np.ndarray) -> np.ndarray:
-        """A word's exact norm takes a sort. It is only found where a lower bound on it leaves the result open."""
-        word, subsequence, weight = map(np.concatenate, zip(*_occurrences(words)))
-        entry = pc.index_in(subsequence, pa.array(self.subsequences)).fill_null(-1).to_numpy()
-        sums = np.bincount(word, weight * np.append(self.weights, 0)[entry], len(words))
-        least_norms = np.sqrt(np.bincount(word, weight**2, len(words)))
-        open_words = np.flatnonzero((sums > floor * least_norms) | (floor < 0))
-        result = np.full(len(words), float(floor))
-        result[open_words] = np.maximum(sums[open_words] / _features(words[open_words])[3], floor)
-        return result
+        It is what has ended by the span's end less what began before its start, so no span is looked at by itself.
+        """
+        size, known = len(letters.codes), pa.array(self.subsequences, pa.uint64())
+        begun, ended = np.zeros(size), np.zeros(size)
+        for extent, weight, hashes in letters.features():
+            entries = pc.index_in(hashes, known)
+            places = pc.indices_nonzero(entries.is_valid()).to_numpy().view(np.int64)
+            values = weight * self.weights[entries.drop_null().to_numpy()]
+            begun[places] += values
+            ended[places + extent - 1] += values
+        stops = np.minimum(np.arange(size) + width, letters.bounds[1:].repeat(np.diff(letters.bounds)))
+        return ended.cumsum()[stops - 1] - (begun.cumsum() - begun)
 
 
 class Landmarks:
-    """The words against which all others are measured."""
+    """The spans against which all others are measured."""
 
-    def __init__(self, words: Spellings):
-        self._count = len(words)
-        word, subsequence, weight, _ = _features(words)
+    def __init__(self, spans: Sequence[str]):
+        self._count = len(spans)
+        span, subsequence, weight = _features(spans)
         order = np.argsort(subsequence, kind="stable")
-        self._word, self._subsequence, self._weight = word[order], subsequence[order], weight[order]
-        values, vectors = np.linalg.eigh(self.kernel(words))
+        self._span, self._subsequence, self._weight = span[order], subsequence[order], weight[order]
+        values, vectors = np.linalg.eigh(self.kernel(spans))
         self._whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
-    def kernel(self, words: Spellings) -> np.ndarray:
-        """The kernel by word and landmark."""
+    def kernel(self, spans: Sequence[str]) -> np.ndarray:
+        """The kernel by span and landmark."""
         rows = []
-        for first in range(0, len(words), 256):
-            block = words[first : first + 256]
-            word, subsequence, weight, _ = _features(block)
+        for first in range(0, len(spans), 64):
+            block = spans[first : first + 64]
+            span, subsequence, weight = _features(block)
             own, other = matches(subsequence, self._subsequence)
-            cells, products = word[own] * self._count + self._word[other], weight[own] * self._weight[other]
+            cells, products = span[own] * self._count + self._span[other], weight[own] * self._weight[other]
             rows.append(np.bincount(cells, products, len(block) * self._count).reshape(len(block), self._count))
         return np.concatenate(rows)
 
-    def embed(self, words: Spellings) -> np.ndarray:
-        """Nyström features. Their dot product is the kernel if either word is a landmark, and approximates it else."""
-        return self.kernel(words) @ self._whitening
+    def embed(self, spans: Sequence[str]) -> np.ndarray:
+        """Nyström features. Their dot product is the kernel if either span is a landmark, and approximates it else."""
+        return self.kernel(spans) @ self._whitening
 
     def fold(self, direction: np.ndarray) -> KernelSum:
-        """``embed(words) @ direction`` in a form whose cost does not depend on the number of landmarks."""
+        """``embed(spans) @ direction`` in a form whose cost does not depend on the number of landmarks."""
         starts = run_bounds(self._subsequence)[:-1]
-        weights = (self._whitening @ direction)[self._word] * self._weight
+        weights = (self._whitening @ direction)[self._span] * self._weight
         return KernelSum(self._subsequence[starts], np.add.reduceat(weights, starts))
 
 
-def _occurrences(words: Spellings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Word, subsequence and weight of all occurrences, one pattern of gaps at a time."""
-    letters = np.frombuffer("$^".join(["", *words, ""])[1:-1].encode("utf-32-le"), "<u4").astype(np.int64)
-    word = np.cumsum(letters == ord("^")) - 1
-    for last in range(2, MAX_SKIPPED + 3):
-        first = np.flatnonzero(word[:-last] == word[last:])
-        ends, owner = letters[first] << 42 | letters[first + last], word[first]
-        for middle in range(1, last):
-            yield owner, ends | letters[first + middle] << 21, np.full(len(first), DECAY ** (last - 2))
-
-
-def _features(words: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word, subsequence and weight of the entries of the unit feature vectors, and the norm that each vector had."""
-    word, subsequence, weight = map(np.concatenate, zip(*_occurrences(words)))
-    order = np.lexsort((subsequence, word))
-    starts = run_bounds(word[order], subsequence[order])[:-1]
-    word, subsequence, weight = word[order[starts]], subsequence[order[starts]], np.add.reduceat(weight[order], starts)
-    norms = np.sqrt(np.bincount(word, weight**2, len(words))).clip(1)
-    return word, subsequence, weight / norms[word], norms
+def _features(spans: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Span, subsequence and weight of all occurrences."""
+    letters, found = Letters.of_lines("\n".join([*spans, ""])), []
+    span, blanks = owners(np.diff(letters.bounds)), offsets(letters.codes == 0)
+    for extent, weight, hashes in letters.features():
+        places = np.flatnonzero((blanks[extent:] == blanks[:-extent])[: len(hashes)])
+        found.append((span[places], hashes[places], np.full(len(places), weight)))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -1,86 +1,93 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, so the machine is a multiple-instance one (Andrews et al., 2003): all words of
-a clean sentence must lie on the clean side, and one word of a toxic sentence on the other. It is solved in the Nyström
-features of a few hundred landmark words. Punctuation inside a word is dropped and spaced-out letters are joined before
-the kernel sees them; inserted letters are what the kernel itself tolerates.
+A span of ``SPAN_LETTERS`` letters slides over each sentence, whatever spaces and punctuation lie between them, and the
+sentence is as toxic as its worst span. So all spans of a clean sentence must lie on the clean side, and one span of a
+toxic sentence on the other. The machine is solved in the Nyström features of a few hundred landmark spans, and solved
+again with the clean spans that it got wrong.
 
-The labelled texts may be sentences or whole documents. All sentences of a clean text are clean. Of a toxic text, the
-most suspicious ones are labelled toxic, first by their wording and then by the machine's own margins. A logistic
+The labelled texts may be sentences or whole documents. All sentences of a clean text are clean. Of a toxic text, those
+are labelled toxic that hold a *cue*: a run of letters that many toxic texts have and clean ones lack. A logistic
 function of a text's sentence margins finally gives its probability.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from trendspark.llm.arrays import codes, distinct, nest, offsets, owners, ranges, records
+from trendspark.llm.arrays import distinct, mix, nest, offsets, owners, records, run_bounds
 from trendspark.llm.labelled import LabelledTexts, sigmoid
-from trendspark.llm.string_kernel import KernelSum, Landmarks
-from trendspark.llm.tasks import Columns, annotate
-from trendspark.llm.words import NOT_BLANK, Words, cut
-
-SENTENCE_WORDS = 24
-WORD_BYTES = 40
-# The margin of a word that is like no landmark, and the margin below which all words count as equally harmless.
+from trendspark.llm.string_kernel import KernelSum, Landmarks, Letters
+from trendspark.llm.tasks import Columns, annotate, portions
+from trendspark.llm.words import NOT_BLANK, Words
+
+SPAN_LETTERS = 16
+CUE_LENGTHS = (4, 5, 6, 8, 10, 13, 16)
+# A cue is taken to be about so many times as common in toxic texts as in clean ones.
+CUE_ODDS = 1000
+# However often one text repeats a run, it vouches for it at most so many times.
+USES_PER_TEXT = 4
+# A shorter cue stands inside harmless words by chance, so it is taught only with the edges of its words.
+MIN_LETTERS_INSIDE_WORDS = 7
+# Letters that agree in so long a run are copies of one passage, and count once.
+COPY_LETTERS = 48
+# The margin of a span that is like no landmark, and the margin below which all spans count as equally harmless.
 BIAS, HARMLESS = -1.5, -1.0
-# The log odds from which a word may be blamed for a toxic label, and from which it is blamed at the outset.
-PLAUSIBLE_EVIDENCE, TELLING_EVIDENCE = 1.25, 2.5
+PORTION_BYTES = 1 << 18
 
-_NOT_LETTERS = bytes(value for value in range(128) if not chr(value).isalpha() and chr(value) != "\n")
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "margin": pa.float64()})
 _RESULT = pa.schema({"toxicity": pa.float64(), "toxic_sentences": pa.list_(_SPAN)})
 
 
 @dataclass(frozen=True)
 class Training:
-    """``cost`` weighs the squared hinge loss. Each pass labels the sentences anew and adds misjudged clean words."""
+    """``cost`` weighs the squared hinge loss. Each pass adds the worst spans of the most misjudged clean sentences."""
 
     landmarks: int = 512
-    cost: float = 3.0
-    passes: int = 4
-    clean_words_per_pass: int = 1500
+    cost: float = 0.1
+    passes: int = 5
+    spans_per_pass: int = 1500
+    disguises_per_cue: int = 4
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """Texts as sentences of words. ``word`` indexes ``spellings``; ``starts`` and ``ends`` are bytes of the text."""
+    """Texts as sentences, which are the strings of ``letters``. ``starts`` and ``ends`` are bytes of the text."""
 
-    spellings: np.ndarray
-    word: np.ndarray
-    bounds: np.ndarray
+    letters: Letters
     starts: np.ndarray
     ends: np.ndarray
     per_text: np.ndarray
 
     @classmethod
     def of(cls, texts: list[bytes]) -> Sentences:
-        """A sentence ends with ``.``, ``!``, ``?`` or its line, and after ``SENTENCE_WORDS`` words at the latest."""
-        words = Words.of(texts, NOT_BLANK, lower=True)
-        data = np.frombuffer(words.data, np.uint8)
-        starts, ends = _cut_long_words(*_join_spaced_letters(data, words.starts, words.ends))
-        begins = np.append(True, np.isin(data[ends - 1], list(b".!?")))
-        begins[starts.searchsorted(np.flatnonzero(data == ord("\n")))] = True
-        place = ranges(0, np.diff(np.flatnonzero(begins)))
-        bounds = np.append(np.flatnonzero(place % SENTENCE_WORDS == 0), len(starts))
-        per_text = np.diff(starts[bounds[:-1]].searchsorted(words.text_starts))
+        """A sentence ends with its line, or with ``.``, ``!`` or ``?`` before a blank. It may be of any length."""
+        words = Words.of(texts, NOT_BLANK)
+        data = np.frombuffer(bytearray(words.data), np.uint8)
+        line_feeds = np.flatnonzero(data == ord("\n"))
+        begins = np.append(True, np.isin(data[words.ends - 1], list(b".!?")))
+        begins[words.starts.searchsorted(line_feeds)] = True
+        bounds = np.flatnonzero(begins)
+        starts, ends = words.starts[bounds[:-1]], words.ends[bounds[1:] - 1]
+        data[line_feeds], data[ends] = ord(" "), ord("\n")
+        lines = data.tobytes().replace(b"\n", b" \n ").decode(errors="replace")
+        per_text = np.diff(starts.searchsorted(words.text_starts))
         origin = np.repeat(words.text_starts[:-1], per_text)
+        return cls(Letters.of_lines(lines), starts - origin, ends - origin, per_text)
 
-        tokens = pc.dictionary_encode(cut(words.data, starts, ends))
-        letters = b"\n".join([*tokens.dictionary.to_numpy(False), b""]).translate(None, _NOT_LETTERS)
-        spelled = pc.dictionary_encode(pc.split_pattern(letters.decode(errors="ignore").lower(), "\n").values)
-        spellings, word = spelled.dictionary.to_numpy(False), spelled.indices.to_numpy()[tokens.indices.to_numpy()]
-        return cls(spellings, word, bounds, starts[bounds[:-1]] - origin, ends[bounds[1:] - 1] - origin, per_text)
+    def worst(self, by_place: np.ndarray) -> np.ndarray:
+        """The largest value in each sentence."""
+        return np.maximum.reduceat(by_place, self.letters.bounds[:-1])
 
-    def worst(self, by_spelling: np.ndarray) -> np.ndarray:
-        """The largest value among each sentence's words."""
-        return np.maximum.reduceat(by_spelling[self.word], self.bounds[:-1])
+    def worst_place(self, by_place: np.ndarray, sentence: int) -> int:
+        start, end = self.letters.bounds[sentence : sentence + 2]
+        return start + by_place[start:end].argmax()
 
     def worst_by_text(self, by_sentence: np.ndarray) -> np.ndarray:
         worst = np.full(len(self.per_text), -np.inf)
@@ -103,7 +110,7 @@ class ToxicityModel:
 
     def assess(self, texts: list[bytes]) -> Columns:
         sentences = Sentences.of(texts)
-        margins = sentences.worst(_margins(self.machine, sentences.spellings))
+        margins = sentences.worst(_margins(self.machine, sentences))
         toxic = np.flatnonzero(margins > 0)
         spans = records(start=sentences.starts[toxic], end=sentences.ends[toxic], margin=margins[toxic])
         return {
@@ -113,86 +120,121 @@ class ToxicityModel:
 
 
 def fit_toxicity(sample: LabelledTexts, training: Training = Training()) -> ToxicityModel:
-    """Learn from texts labelled 1 for toxic. Without words in texts of both classes, every text gets the prior."""
-    sentences = Sentences.of(sample.texts)
-    words = sentences.spellings
-    sentence = owners(np.diff(sentences.bounds))
-    text = owners(sentences.per_text)[sentence]
-    has_letters = (words != "")[sentences.word]
-    occasions = (text, np.roll(sentences.word, 1), np.roll(sentences.word, -1))
-
-    def uses(where: np.ndarray) -> np.ndarray:
-        """On how many occasions each word stands at a marked place. Copies of a text or a passage are one occasion."""
-        marked = np.flatnonzero(where & has_letters)
-        pairs = (distinct(kind[marked] * np.int64(len(words)) + sentences.word[marked]) for kind in occasions)
-        return np.min([np.bincount(found % len(words), minlength=len(words)) for found in pairs], axis=0)
-
-    in_toxic_text = sample.labels[text] == 1
-    clean_uses, toxic_uses = uses(~in_toxic_text), uses(in_toxic_text)
-    if not (clean_uses.any() and toxic_uses.any()):
-        return ToxicityModel(KernelSum(np.empty(0, np.int64), np.empty(0)), np.array([0, 0, 0, sample.prior_logit]))
+    """Learn from texts labelled 1 for toxic. If no wording tells the classes apart, every text gets the prior."""
+    witnesses = list(_witnesses(sample)) if sample.has_both_classes else []
+    if not witnesses:
+        return ToxicityModel(KernelSum(np.empty(0, np.uint64), np.empty(0)), np.array([0, 0, 0, sample.prior_logit]))
 
     random = np.random.default_rng(training.seed)
-    evidence = np.where(toxic_uses > 0, _evidence(words, toxic_uses, clean_uses), -np.inf)
-    plausible = evidence >= min(PLAUSIBLE_EVIDENCE, evidence.max())
-
-    def witnesses(suspicion: np.ndarray) -> np.ndarray:
-        """Label toxic the sentences above zero and each toxic text's worst; count the uses of their worst words."""
-        suspicion = np.where(plausible, suspicion, -np.inf)
-        margins = sentences.worst(suspicion)
-        labelled_toxic = in_toxic_text & (margins[sentence] >= np.minimum(sentences.worst_by_text(margins), 0)[text])
-        return uses(labelled_toxic & (suspicion[sentences.word] == margins[sentence]) & plausible[sentences.word])
-
-    witnessed, trouble, clean = witnesses(evidence - TELLING_EVIDENCE), clean_uses, np.empty(0, np.int64)
-    for number in range(training.passes):
-        toxic = _largest(witnessed, 4 * training.landmarks)
-        clean = np.union1d(clean, _largest(trouble, training.clean_words_per_pass))
-        disguised = np.array([_with_inserted_letter(word, random) for word in words[toxic]], object)
-        examples = np.concatenate([words[toxic], disguised, words[clean]])
-        weights = np.concatenate([witnessed[toxic], witnessed[toxic] / 4, -clean_uses[clean]])
-        machine = _fit_machine(examples, training.cost * weights, training.landmarks)
-        suspicion = _margins(machine, words)
-        trouble = clean_uses * (suspicion - HARMLESS)
-        # The first machine has not yet met the clean words that it mistakes, so its margins label nothing.
-        witnessed = witnesses(suspicion) if number else witnessed
-    return ToxicityModel(machine, _calibrate(sentences.summaries(sentences.worst(suspicion)), sample))
+    cues, spans = (Counter(kind) for kind in zip(*witnesses))
+    toxic, clean = Counter(dict(spans.most_common(training.spans_per_pass))), Counter()
+    for cue, uses in cues.most_common((training.landmarks + 1) // 2):
+        toxic[cue] += uses + 1
+        toxic.update({disguise: uses / 8 for disguise in _disguises(cue, training.disguises_per_cue, random)})
+    parts = [Sentences.of(texts) for _, texts in portions(pa.array(sample.texts), PORTION_BYTES)]
+    # The machine learns its own clean texts by heart, so every third one is kept from it for the calibration.
+    is_taught = (sample.labels == 0) & (np.cumsum(sample.labels == 0) % 3 != 1)
+    is_clean = np.repeat(is_taught, np.concatenate([part.per_text for part in parts]))
+    for _ in range(training.passes):
+        weights = np.array([*toxic.values(), *(-uses for uses in clean.values())])
+        machine = _fit_machine(np.array([*toxic, *clean], object), training.cost * weights, training.landmarks)
+        summaries, mistaken = _review(machine, parts, is_clean, training.spans_per_pass)
+        clean |= mistaken
+    return ToxicityModel(machine, _calibrate(summaries[~is_taught], sample.labels[~is_taught], sample.prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, a probability, and ``toxic_sentences``: the byte spans and margins of those above zero.
 
-    Every sentence of the text is scored, and nothing but the text is used. Null and empty texts have no sentences and
-    the score of a harmless text. Repeated rows get equal results, columns with the new names are replaced, and no rows
-    give no rows.
+    Every span of every sentence is scored by the same rule, however long the text, its sentences or its words are, and
+    nothing but the text is used. Null and empty texts have no sentences and the score of a harmless text. Repeated rows
+    get equal results, columns with the new names are replaced, and no rows give no rows.
     """
-    return annotate(docs, model.assess, _RESULT)
-
-
-def _margins(machine: KernelSum, words: np.ndarray) -> np.ndarray:
-    return machine.at_least(HARMLESS - BIAS, words) + BIAS
+    return annotate(docs, model.assess, _RESULT, portion_bytes=PORTION_BYTES)
 
 
-def _join_spaced_letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Make one word of three or more single letters with one space between them, the last perhaps with a stop."""
-    single = np.flatnonzero(ends[:-1] - starts[:-1] == 1)
-    next_length = ends[single + 1] - starts[single + 1] - np.isin(data[ends[single + 1] - 1], list(b".,!?"))
-    pairs = single[(starts[single + 1] - ends[single] == 1) & (data[ends[single]] == ord(" ")) & (next_length == 1)]
-    gaps = pairs[np.isin(pairs - 1, pairs) | np.isin(pairs + 1, pairs)]
-    return np.delete(starts, gaps + 1), np.delete(ends, gaps)
+def _margins(machine: KernelSum, sentences: Sentences) -> np.ndarray:
+    """Rounded, because running sums leave traces of a text's neighbours in the last digits."""
+    return machine.slide(sentences.letters, SPAN_LETTERS).round(6) + BIAS
 
 
-def _cut_long_words(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace a word of over ``WORD_BYTES``, as in text without spaces, by short pieces that overlap by two thirds."""
-    step, long = WORD_BYTES // 8, ends - starts > WORD_BYTES
-    pieces = np.where(long, (ends - starts) // step - 1, 1)
-    word = owners(pieces)
-    starts = starts[word] + step * ranges(0, pieces)
-    return starts, np.where(long[word], np.minimum(starts + 3 * step, ends[word]), ends[word])
+def _witnesses(sample: LabelledTexts) -> Iterator[tuple[str, str]]:
+    """Of each sentence that is labelled toxic: its cue, widened to whole words, and the span around that.
 
-
-def _with_inserted_letter(word: str, random: np.random.Generator) -> str:
-    place = random.integers(1, max(len(word), 2))
-    return word[:place] + chr(random.integers(ord("a"), ord("z") + 1)) + word[place:]
+    A cue must have more evidence than chance would give to one of all the runs; for a text's best, half of that does.
+    """
+    sentences = Sentences.of(sample.texts)
+    letters, text = sentences.letters, owners(sentences.per_text)
+    evidence, lengths = _evidence(letters, text.astype(np.uint32).repeat(np.diff(letters.bounds)), sample.labels)
+    best, telling, ends = sentences.worst(evidence), np.log1p(len(evidence)), letters.ends
+    plausible = min(telling / 2, best.max(initial=0))
+    for sentence in np.flatnonzero((best > 0) & (best >= sentences.worst_by_text(best).clip(plausible, telling)[text])):
+        start = sentences.worst_place(evidence, sentence)
+        end = start + lengths[start]
+        first = max(letters.bounds[sentence], (start + end - SPAN_LETTERS) // 2)
+        last = min(first + SPAN_LETTERS, ends[sentence])
+        breaks = first + np.flatnonzero(letters.breaks[first : last + 1])
+        start, end = max(breaks[breaks <= start], default=start), min(breaks[breaks >= end], default=end)
+        yield letters.spell(start, end), letters.spell(first, last)
+
+
+def _evidence(letters: Letters, text: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At each place of a toxic text: the log likelihood ratio of the run that is likeliest a cue, and its length."""
+    evidence, lengths = np.zeros(len(text), np.float32), np.zeros(len(text), np.uint8)
+    counted, blanks = _first_copies(letters), offsets(letters.codes == 0)
+    occasion = USES_PER_TEXT * text + np.arange(len(text), dtype=np.uint32) % USES_PER_TEXT
+    is_toxic, bits = (labels == 1).repeat(USES_PER_TEXT), (USES_PER_TEXT * len(labels)).bit_length()
+    for length, hashes in letters.runs(CUE_LENGTHS):
+        places = np.flatnonzero((blanks[length:] == blanks[:-length])[: len(hashes)] & counted[: len(hashes)])
+        uses = distinct(mix(hashes[places]) << bits | occasion[places])
+        bounds, in_toxic = run_bounds(uses >> bits), is_toxic[uses % (1 << bits)]
+        if not 0 < in_toxic.sum() < len(uses):
+            continue
+        places = places[is_toxic[occasion[places]]]
+        keys = mix(hashes[places]) << bits
+        order = np.argsort(keys)
+        places, run = places[order], uses[bounds[:-1]].searchsorted(keys[order])
+        toxic, total = np.add.reduceat(in_toxic, bounds[:-1], dtype=np.int32)[run], bounds[run + 1] - bounds[run]
+        # Of runs with the same uses, the longest wins.
+        found = (toxic * np.log(CUE_ODDS) - total * np.log1p((CUE_ODDS - 1) * in_toxic.mean())) * (1 + length / 1000)
+        better = found > evidence[places]
+        evidence[places[better]], lengths[places[better]] = found[better], length
+    return evidence, lengths
+
+
+def _first_copies(letters: Letters) -> np.ndarray:
+    """Marks the places that lie in no long run which also stands at an earlier place."""
+    ((_, hashes),) = letters.runs([COPY_LETTERS])
+    repeats = np.arange(len(letters.codes)) < len(hashes)
+    repeats[np.unique(hashes, return_index=True)[1]] = False
+    so_far = np.pad(repeats, (COPY_LETTERS, 0)).cumsum(dtype=np.int32)
+    return so_far[COPY_LETTERS:] == so_far[:-COPY_LETTERS]
+
+
+def _disguises(cue: str, count: int, random: np.random.Generator) -> Iterator[str]:
+    """The cue spaced out, run together, and with a space or a letter put in."""
+    letters = cue.replace(" ", "")
+    yield f" {' '.join(letters)} "
+    if len(letters) >= MIN_LETTERS_INSIDE_WORDS:
+        yield letters
+    for place in random.integers(2, max(len(cue) - 1, 3), count):
+        for inserted in (" ", chr(random.integers(ord("a"), ord("z") + 1))):
+            yield cue[:place] + inserted + cue[place:]
+
+
+def _review(machine: KernelSum, parts: list[Sentences], is_clean: np.ndarray, count: int) -> tuple[np.ndarray, Counter]:
+    """The summaries of all texts, and the ``count`` most suspicious spans of clean sentences with their uses."""
+    summaries, uses, suspicion = [], Counter(), {}
+    for part, clean in zip(parts, np.split(is_clean, np.cumsum([len(part.starts) for part in parts]))):
+        margins, ends = _margins(machine, part), part.letters.ends
+        worst = part.worst(margins)
+        summaries.append(part.summaries(worst))
+        for sentence in _largest((worst - HARMLESS) * clean, count):
+            start = part.worst_place(margins, sentence)
+            span = part.letters.spell(start, min(start + SPAN_LETTERS, ends[sentence]))
+            uses[span], suspicion[span] = uses[span] + 1, worst[sentence]
+    chosen = sorted(suspicion, key=suspicion.get, reverse=True)[:count]
+    return np.concatenate(summaries), Counter({span: uses[span] for span in chosen})
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
@@ -201,30 +243,17 @@ def _largest(values: np.ndarray, count: int) -> np.ndarray:
     return positive[np.argsort(-values[positive], kind="stable")[:count]]
 
 
-def _evidence(words: np.ndarray, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """How strongly each word points to a toxic text, as shrunk log odds.
-
-    Half of the evidence comes from the word's most telling five letters, which rare variants of an insult share.
-    """
-
-    def log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        return np.log((toxic + 3) / (clean * toxic_uses.sum() / clean_uses.sum() + 3))
-
-    counts = np.array([max(len(word) - 2, 1) for word in words])
-    part = codes(pa.array([f"^{word}$"[at : at + 5] for word, count in zip(words, counts) for at in range(count)]))
-    of_parts = log_odds(*(np.bincount(part, np.repeat(uses, counts)) for uses in (toxic_uses, clean_uses)))
-    return log_odds(toxic_uses, clean_uses) + np.maximum.reduceat(of_parts[part], offsets(counts)[:-1])
-
-
-def _fit_machine(words: np.ndarray, signed_weights: np.ndarray, landmark_count: int) -> KernelSum:
-    """Fit with the weightiest toxic words as landmarks, and again with the strongest support vectors of that fit."""
+def _fit_machine(spans: np.ndarray, signed_weights: np.ndarray, landmark_count: int) -> KernelSum:
+    """Fit with the weightiest toxic spans as landmarks, and again with the strongest support vectors beside them."""
     signs, weights = np.sign(signed_weights), np.abs(signed_weights)
-    strength = signed_weights
-    for count in ((landmark_count + 3) // 4, landmark_count):
-        landmarks = Landmarks(words[_largest(strength, count)])
-        features = landmarks.embed(words)
+    strength, chosen = signed_weights, np.empty(0, np.int64)
+    for count in ((landmark_count + 1) // 2, landmark_count):
+        chosen = np.append(chosen, _largest(strength, count - len(chosen)))
+        landmarks = Landmarks(spans[chosen])
+        features = landmarks.embed(spans)
         direction = _minimise_hinge_loss(features * signs[:, None], 1 - signs * BIAS, weights)
         strength = weights * (1 - signs * (features @ direction + BIAS))
+        strength[chosen] = 0
     return landmarks.fold(direction)
 
 
@@ -244,13 +273,12 @@ def _minimise_hinge_loss(features: np.ndarray, needed: np.ndarray, weights: np.n
     return direction
 
 
-def _calibrate(summaries: np.ndarray, sample: LabelledTexts) -> np.ndarray:
+def _calibrate(summaries: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarray:
     """Ridge logistic regression with both classes weighted as they are among all labels."""
-    share = sample.labels.mean()
-    weights = np.where(sample.labels == 1, sample.prior / share, (1 - sample.prior) / (1 - share))
+    weights = np.where(labels == 1, prior / labels.mean(), (1 - prior) / (1 - labels.mean()))
     ridge, coefficients = np.diag([0.5, 0.5, 5.0, 0.01]), np.zeros(summaries.shape[1])
     for _ in range(25):
         chance = sigmoid(summaries @ coefficients)
-        slope = (weights * (chance - sample.labels)) @ summaries + ridge @ coefficients
+        slope = (weights * (chance - labels)) @ summaries + ridge @ coefficients
         coefficients -= np.linalg.solve(summaries.T * (weights * chance * (1 - chance)) @ summaries + ridge, slope)
     return coefficients
