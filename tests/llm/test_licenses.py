@@ -51,6 +51,38 @@ def test_automaton_accepts_what_a_regular_expression_does(letters):
     assert all(pattern.fullmatch(letters[match["start"] : match["end"]]) for match in found)
 
 
+@given(
+    st.lists(st.sampled_from(["a", "b", "xy", "ééé"]), max_size=9),
+    st.sampled_from(["{0,5}", "{4,7}", "{3}", "{6,}", *"*+?"]),
+)
+@settings(deadline=None, max_examples=500)
+def test_a_region_keeps_the_bounds_that_it_states(words, repeat):
+    (found,) = scan([("x", f'a <<var;name="x";original="some "words"";match=".{repeat}">> b')], ", ".join(words))
+    pairs = [(i, j) for j in range(len(words)) for i in range(j) if (words[i], words[j]) == ("a", "b")]
+    expected = {(i, j + 1) for i, j in pairs if re.fullmatch(f".{repeat}", " ".join(words[i + 1 : j]))}
+    assert bool(found) == bool(expected) and {(match["start"], match["end"]) for match in found} <= expected
+
+
+def test_regions_may_be_empty_long_or_open():
+    templates = [(pattern, f'begin <<var;name="x";match="{pattern}">> end') for pattern in (".{0,5000}", "(.+)")]
+    scanned = scan(templates, *(f"begin {'word ' * count}end" for count in (0, 21, 1000, 1001)), "begin " * 50_000)
+    labels = [[match["label"] for match in found] for found in scanned]
+    assert labels == [[".{0,5000}"], [".{0,5000}", "(.+)"], [".{0,5000}", "(.+)"], ["(.+)"], []]
+
+
+def test_a_long_holder_and_typographic_punctuation_match():
+    wording = re.sub("<<.*?>>", "", dict(TEMPLATES)["bsd-2"].replace('<<var;name="holder";match=".+">>', "one " * 300))
+    scanned = scan(TEMPLATES, wording, wording.replace('"as is"', "“AS\u00a0IS”"), "‘CC BY–NC’ and cc by nc")
+    found = [[(match["label"], match["start"], match["plain"]) for match in matches] for matches in scanned]
+    assert found == [[("bsd-2", 0, True)], [("bsd-2", 0, False)], [("cc-by-nc", 0, False), ("cc-by-nc", 3, True)]]
+
+
+@pytest.mark.parametrize("pattern", ["[0-9]+", r"\d", "a?b", "(a|b) c", ".", "a.*"])
+def test_a_pattern_that_cannot_be_compiled_is_refused(pattern):
+    with pytest.raises(ValueError, match="cannot be compiled"):
+        Automaton.compile([("x", f'version <<var;name="x";match="{pattern}">>')])
+
+
 @pytest.mark.parametrize("markup", ["", "a <<endOptional>>", "a <<beginOptional>> b", '<<var;name="x">>'])
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):

@@ -1,21 +1,20 @@
 """Finding benchmark items in documents, also where some of their words were changed, added or left out.
 
-Items and item-sized windows of the documents are embedded by random :mod:`walks` and hashed by sampling. The walks are
-repeated until copies of the items with the most edits allowed collide with them at the wanted rate. Each collision is
-then verified by an exact edit distance, so there are no false reports.
+The :mod:`anchors` of the items and equally wide windows of the documents are embedded by random :mod:`walks` and hashed
+by sampling. Stretches of text are joined to the items with which they share a key, and each such pair is verified by an
+exact edit distance, so there are no false reports.
 
-Embedding a window costs thousands of steps. It is skipped for a window that has too few word pairs and triples from
-the benchmark as a whole to be near any item (the q-gram lemma). That bound loses nothing and names no item.
+The corpus is scanned once, whatever the size of the benchmark, and only suspect stretches leave the scan. Two Bloom
+filters of bounded size see to that. One holds the benchmark's words, pairs and triples: text with too few of them
+cannot be near any item (the q-gram lemma) and is not embedded. The other holds the keys. Neither loses anything.
 """
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,178 +22,91 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.errors import TrendsparkError
-from trendspark.llm.arrays import distinct, matches, mix, nest, offsets, ranges, records, run_bounds, sequence_hashes
-from trendspark.llm.joins import look_up_rare
-from trendspark.llm.tasks import Columns, annotate, unused_name
-from trendspark.llm.walks import Walks
-from trendspark.llm.words import ALPHANUMERIC, Words
-from trendspark.session import checkpoint_columns
+from trendspark.llm.anchors import Hasher, design_hasher, size_class
+from trendspark.llm.arrays import GOLDEN, codes, mix, nest, offsets, owners, records, run_bounds
+from trendspark.llm.counting import HashFilter
+from trendspark.llm.tasks import Columns, annotate, map_batches, portions, unused_name
+from trendspark.llm.words import ALPHANUMERIC, Words, cut
+from trendspark.operators.skew import look_up
+from trendspark.session import checkpoint_columns, run_concurrently, temporary_tables
 
-SIZE_CLASS_RATIO = 1.5
-RECALL_TRIALS = 400
-MAX_WALKS = 1024
+PAIRS_PER_CHECK = 512
 
-_GRAM_SIZES = (2, 3)
+_GRAM_SIZES = (1, 2, 3)
 _SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
-_LEAK = {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
-_RESULT = pa.schema({"leaks": pa.list_(pa.struct(_LEAK))})
+_FOLDED = pa.schema({"words": pa.binary(), "length": pa.int64()})
+_KEYS = pa.schema({"item": pa.int64(), "hash": pa.int64()})
+_SUSPECT = pa.struct({"first": pa.int64(), "stretch": pa.binary(), "keys": pa.list_(pa.int64())})
+_PASSAGES = pa.schema({"name": pa.string()} | dict.fromkeys(("item", "item_id", "start", "end", "edits"), pa.int64()))
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """A passage leaks an item if at most ``edit_percent`` of the item's words need editing to turn one into the other.
 
-    ``recall`` is for passages right at that limit; nearer ones are found more surely, and unedited ones always.
-    ``block_bytes`` bounds the benchmark text that is indexed and broadcast at a time.
+    ``recall`` is for passages right at that limit, wherever their edits lie and wherever they stand in a document.
+    Nearer ones are found more surely, and unedited ones always.
     """
 
     edit_percent: int = 20
     recall: float = 0.98
-    block_bytes: int = 4 << 20
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_percent < 50 and 0 < self.recall < 1 and self.block_bytes > 0):
+        if not (0 <= self.edit_percent < 50 and 0 < self.recall < 1):
             raise ValueError(f"Invalid settings: {self}")
 
+    def allowed_edits(self, length: int | np.ndarray) -> int | np.ndarray:
+        return length * self.edit_percent // 100
 
-def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+
+def find_leaks(
+    docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakSettings(), keep_text: bool = True
+) -> DataFrame:
     """Add ``leaks``: for each of the ``items (item_id, text)`` that a document contains, its closest passage.
 
     Words are runs of letters, marks and digits in any script, after compatibility normalisation and case folding, so
     capitals, ligatures and typographic punctuation are no edits. A leak has the ``item_id``, the half-open span of
-    words ``start`` to ``end``, and the number of word ``edits``. A benchmark of one block takes one pass over the
-    documents and no shuffle; a larger one takes a pass for each block.
+    words ``start`` to ``end``, and the number of word ``edits``. The scanned rows are stored, and only those with a
+    suspect stretch are shuffled; turn ``keep_text`` off to leave ``text`` out of both, and of the result.
 
     Null and empty documents leak nothing, long ones are searched whole, and each row by itself. Items without an id or
     without words are ignored, and repeated items count once. Of equally close passages, the one that ends first is
     reported. An existing ``leaks`` column is replaced. No items give empty lists, and no documents no rows.
     """
-    context = docs.sparkSession.sparkContext
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).dropna().distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / settings.block_bytes)
-    if blocks <= 1:
-        index = context.broadcast(ItemIndex(items.collect(), settings))
-        return annotate(docs, lambda texts: index.value.search(texts), _RESULT)
-
-    key = unused_name(docs, "key")
-    keyed = docs.drop("leaks").withColumn(key, F.sha2("text", 256))
-    found = []
-    for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block
-        index = context.broadcast(ItemIndex(items.where(in_block).collect(), settings))
-        searched = annotate(keyed, lambda texts: index.value.search(texts), _RESULT)
-        found.append(checkpoint_columns(searched.select(key, F.explode("leaks").alias("leak"))))
-        index.destroy()
-    leaks = reduce(DataFrame.union, found).groupBy(key).agg(F.array_sort(F.collect_set("leak")).alias("leaks"))
-    marked = look_up_rare(keyed, checkpoint_columns(leaks), key)
-    return marked.withColumn("leaks", F.coalesce("leaks", F.array())).drop(key)
+    row, suspects = unused_name(docs, "row"), unused_name(docs, "suspects")
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
+    with temporary_tables(docs.sparkSession) as store:
+        folded = annotate(items, _fold_items, _FOLDED).where("length > 0").drop("text")
+        folded = store(folded.withColumn("item", F.monotonically_increasing_id()))
+        classes = _size_classes(folded, settings)
+        hashed = [map_batches(folded, listing, _KEYS) for listing in (_list_grams, partial(_list_keys, classes))]
+        grams, keys = run_concurrently(docs.sparkSession, store, [hashed[0].select("hash").distinct(), hashed[1]])
+        screen = _Screen(classes, *run_concurrently(docs.sparkSession, HashFilter.of, [grams, keys]), settings)
+
+        schema = pa.schema({suspects: pa.list_(_SUSPECT)})
+        scanned = annotate(docs.drop("leaks"), lambda texts: {suspects: screen.suspects(texts)}, schema)
+        scanned = scanned.withColumn(row, F.when(F.size(suspects) > 0, F.monotonically_increasing_id()))
+        scanned = checkpoint_columns(scanned if keep_text else scanned.drop("text"))
+        stretches = scanned.select(F.col(row).alias("row"), F.inline(suspects))
+        leaks = checkpoint_columns(_closest_passages(stretches, folded, keys, settings)).toDF(row, "leaks")
+    is_suspect, rest = F.isnotnull(row), scanned.drop(suspects)
+    marked = rest.where(is_suspect).join(leaks, row, "left").withColumn("leaks", F.coalesce("leaks", F.array()))
+    return marked.drop(row).unionByName(rest.where(~is_suspect).drop(row).withColumn("leaks", F.array()))
 
 
 @dataclass(frozen=True)
 class _SizeClass:
-    """Items of similar length, hashed on as many words as the shortest has. ``items`` goes with the sorted ``keys``."""
-
     lengths: list[int]
-    walks: Walks
-    keys: np.ndarray
-    items: np.ndarray
-
-
-class ItemIndex:
-    """The hash tables of one block of benchmark items."""
-
-    def __init__(self, items: list[tuple[int, bytes]], settings: LeakSettings):
-        items = sorted((item_id, bytes(text)) for item_id, text in items)
-        words = _folded_words([text for _, text in items])
-        self._settings = settings
-        self._item_ids = np.array([item_id for item_id, _ in items], np.int64)
-        self._vocabulary = pc.unique(words.strings())
-        self._symbols, self._bounds, self._lengths = words.ids(self._vocabulary), words.bounds, words.counts
-        # One bit per hashed gram. A false hit only lets a window through that need not have been embedded.
-        self._known_grams = np.zeros(1 << (64 * len(words)).bit_length(), bool)
-        for slots in self._gram_slots(self._symbols):
-            self._known_grams[slots] = True
-        random = np.random.default_rng(settings.seed)
-        worded = np.flatnonzero(self._lengths)
-        size_class = np.floor(np.log(self._lengths[worded]) / np.log(SIZE_CLASS_RATIO))
-        self._classes = [self._index(worded[size_class == number], random) for number in np.unique(size_class)]
-
-    def search(self, texts: list[bytes]) -> Columns:
-        words = _folded_words(texts)
-        symbols = words.ids(self._vocabulary)
-        closest: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for text, item, first, stop in self._collisions(words, symbols):
-            limit = closest[text, item][2] - 1 if (text, item) in closest else self._allowed_edits(self._lengths[item])
-            if passage := _closest_passage(self._item(item), symbols[first:stop], limit):
-                start, end, edits = passage
-                closest[text, item] = first - words.bounds[text] + start, first - words.bounds[text] + end, edits
-        found = np.array([(*key, *closest[key]) for key in sorted(closest)], np.int64).reshape(-1, 5)
-        text, item, start, end, edits = found.T.copy()
-        leaks = records(item_id=self._item_ids[item], start=start, end=end, edits=edits)
-        return {"leaks": nest(leaks, offsets(np.bincount(text, minlength=len(texts))))}
-
-    def _item(self, item: int) -> np.ndarray:
-        return self._symbols[self._bounds[item] : self._bounds[item + 1]]
-
-    def _allowed_edits(self, length: int) -> int:
-        return length * self._settings.edit_percent // 100
-
-    def _index(self, members: np.ndarray, random: np.random.Generator) -> _SizeClass:
-        """Add walks until edited copies of the members collide with their originals often enough."""
-        lengths = np.unique(self._lengths[members]).tolist()
-        originals = [self._item(item) for item in random.choice(members, RECALL_TRIALS)]
-        copies = [_edited(item, self._allowed_edits(len(item)), len(self._vocabulary), random) for item in originals]
-        count = 4
-        while count <= MAX_WALKS:
-            walks = Walks.random(lengths[0], count, random)
-            if (_all_keys(walks, originals) == _all_keys(walks, copies)).any(axis=1).mean() >= self._settings.recall:
-                keys = _all_keys(walks, [self._item(item) for item in members])
-                order = np.argsort(keys, axis=None)
-                return _SizeClass(lengths, walks, keys.ravel()[order], members[order // keys.shape[1]].astype(np.int32))
-            count += count // 2
-        raise TrendsparkError(f"{MAX_WALKS} walks do not reach the recall for items of {lengths[0]} words")
-
-    def _gram_slots(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        grams = mix(symbols)
-        for size in _GRAM_SIZES:
-            grams = mix(grams[:-1] + symbols[size - 1 :].astype(np.uint64))
-            yield grams.view(np.int64) & (len(self._known_grams) - 1)
-
-    def _worth_embedding(self, known_before: list[np.ndarray], count: int, lengths: list[int]) -> np.ndarray:
-        """The starts at which a passage could be near an item of one of these lengths: an edit spoils ``q`` q-grams."""
+    hasher: Hasher
 
-        def needed(length: int, size: int) -> int:
-            return length - size + 1 - size * self._allowed_edits(length)
-
-        reach, longest = lengths[-1] + self._allowed_edits(lengths[-1]), known_before[-1]
-        fewest = min(needed(length, _GRAM_SIZES[-1]) for length in lengths)
-        starts = np.flatnonzero(longest[reach : reach + count] - longest[:count] >= fewest)
-        possible = np.zeros(len(starts), bool)
-        for length in lengths:
-            ends = starts + length + self._allowed_edits(length) + 1
-            counts = ((size, known[ends - size] - known[starts]) for size, known in zip(_GRAM_SIZES, known_before))
-            possible |= np.all([found >= needed(length, size) for size, found in counts], axis=0)
-        return starts[possible]
 
-    def _collisions(self, words: Words, symbols: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and the stretch of words to verify, for each cluster of windows that share a key with an item."""
-        padding = (0, 2 * self._lengths.max(initial=0) + _GRAM_SIZES[-1])
-        known_before = [offsets(np.pad(self._known_grams[slots], padding)) for slots in self._gram_slots(symbols)]
-        for size_class in self._classes:
-            starts = self._worth_embedding(known_before, len(words), size_class.lengths)
-            starts = _without_repeats(words, symbols, starts, 2 * size_class.lengths[-1])
-            hits = [np.empty(0, np.int64)]
-            for rows, keys in size_class.walks.keys(symbols, starts, words.bounds[words.text_of(starts) + 1]):
-                key, entry = matches(keys.ravel(), size_class.keys)
-                window_start = starts[rows][key // keys.shape[1]]
-                hits.append(distinct(size_class.items[entry].astype(np.int64) << 32 | window_start))
-            item, start = np.divmod(distinct(np.concatenate(hits)), 1 << 32)
-            text, length = words.text_of(start), self._lengths[item]
-            for low, high in pairwise(run_bounds(item, text, np.cumsum(np.diff(start, prepend=0) > length))):
-                first = max(start[low] - length[low] // 2, words.bounds[text[low]])
-                yield text[low], item[low], first, min(start[high - 1] + 2 * length[low], words.bounds[text[low] + 1])
+def _size_classes(folded: DataFrame, settings: LeakSettings) -> list[_SizeClass]:
+    """Only the distinct lengths are collected; a billion words have fewer than 45,000."""
+    lengths = np.sort(folded.select("length").distinct().toArrow()["length"].to_numpy())
+    design = partial(design_hasher, edit_percent=settings.edit_percent, recall=settings.recall, seed=settings.seed)
+    numbers = size_class(lengths)
+    return [_SizeClass(lengths[numbers == number].tolist(), design(number)) for number in np.unique(numbers).tolist()]
 
 
 def _folded_words(texts: list[bytes]) -> Words:
@@ -203,36 +115,145 @@ def _folded_words(texts: list[bytes]) -> Words:
     return Words.of(spaced.cast(pa.large_binary()).to_pylist(), ALPHANUMERIC)
 
 
-def _all_keys(walks: Walks, sequences: list[np.ndarray]) -> np.ndarray:
-    bounds = offsets(np.array([len(sequence) for sequence in sequences]))
-    return np.concatenate([keys for _, keys in walks.keys(np.concatenate(sequences), bounds[:-1], bounds[1:])])
+def _fold_items(texts: list[bytes]) -> Columns:
+    words = _folded_words(texts)
+    return {"words": cut(words.data, words.text_starts[:-1], words.text_starts[1:]), "length": words.counts}
+
+
+def _grams(symbols: np.ndarray) -> Iterator[np.ndarray]:
+    grams = np.zeros(len(symbols) + 1, np.uint64)
+    for size in _GRAM_SIZES:
+        grams = mix(grams[:-1] * GOLDEN + symbols[size - 1 :])
+        yield grams
+
+
+def _item_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words]]:
+    for batch in batches:
+        for rows, texts in portions(batch["words"]):
+            yield batch["item"][rows].to_numpy(), Words.of(texts, ALPHANUMERIC)
 
 
-def _edited(item: np.ndarray, edits: int, other_word: int, random: np.random.Generator) -> np.ndarray:
-    """``item`` with that many words replaced, deleted or inserted at random."""
-    words = item.tolist()
-    for place in np.sort(random.choice(len(words), edits, replace=False))[::-1]:
-        words[place : place + 1] = ([other_word], [], [other_word, words[place]])[random.integers(3)]
-    return np.array(words)
+def _list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for items, words in _item_portions(batches):
+        item = items.repeat(words.counts)
+        for size, grams in zip(_GRAM_SIZES, _grams(words.hashes())):
+            inside = np.flatnonzero(item[: len(grams)] == item[size - 1 :])
+            yield {"item": item[inside], "hash": grams[inside].view(np.int64)}
 
 
-def _without_repeats(words: Words, symbols: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
-    """Of starts in one text that are followed by the same ``reach`` words, only the first can matter."""
-    text = words.text_of(starts)
-    lengths = np.minimum(reach, words.bounds[text + 1] - starts)
-    fresh = np.minimum(lengths, np.diff(starts, append=len(words)))
-    hashes = sequence_hashes(mix(symbols[ranges(starts, fresh)]), offsets(fresh)[:-1], lengths)
-    return np.sort(starts[np.unique(hashes + mix(text), return_index=True)[1]])
+def _list_keys(classes: list[_SizeClass], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for items, words in _item_portions(batches):
+        symbols = words.hashes().view(np.int64)
+        for own in classes:
+            members = np.flatnonzero(np.isin(words.counts, own.lengths))
+            for member, keys in own.hasher.item_keys(symbols, words.bounds[members], words.counts[members]):
+                yield {"item": items[members[member]], "hash": keys}
 
 
-def _closest_passage(item: np.ndarray, stretch: np.ndarray, limit: int) -> tuple[int, int, int] | None:
-    """Start, end and edit distance of the part of ``stretch`` nearest to ``item``, if within ``limit``.
+@dataclass(frozen=True)
+class _Screen:
+    """What the scan knows of the benchmark."""
+
+    classes: list[_SizeClass]
+    grams: HashFilter
+    keys: HashFilter
+    settings: LeakSettings
+
+    def suspects(self, texts: list[bytes]) -> pa.Array:
+        """For each text, its distinct stretches that may share a key with an item, and those keys."""
+        words = _folded_words(texts)
+        symbols = words.hashes()
+        padding = (0, 2 * max((own.lengths[-1] for own in self.classes), default=0) + _GRAM_SIZES[-1])
+        known_before = [offsets(np.pad(self.grams.may_hold(grams), padding)) for grams in _grams(symbols)]
+        found = [(np.empty(0, np.int64), pa.array([], _SUSPECT))]
+        for own in self.classes:
+            starts = self._possible_starts(known_before, len(words), own.lengths)
+            found += [self._embed(words, symbols.view(np.int64), starts, own)] if len(starts) else []
+        text, suspects = np.concatenate([text for text, _ in found]), pa.concat_arrays([some for _, some in found])
+        return nest(suspects.take(np.argsort(text, kind="stable")), offsets(np.bincount(text, minlength=len(texts))))
+
+    def _reach(self, length: int) -> int:
+        return length + self.settings.allowed_edits(length)
+
+    def _possible_starts(self, known_before: list[np.ndarray], count: int, lengths: list[int]) -> np.ndarray:
+        """The starts at which a passage could be near an item of one of these lengths: an edit spoils ``q`` q-grams."""
+
+        def needed(length: int, size: int) -> int:
+            return length - size + 1 - size * self.settings.allowed_edits(length)
+
+        reach, longest = self._reach(lengths[-1]), known_before[-1]
+        fewest = min(needed(length, _GRAM_SIZES[-1]) for length in lengths)
+        starts = np.flatnonzero(longest[reach : reach + count] - longest[:count] >= fewest)
+        possible = np.zeros(len(starts), bool)
+        for length in lengths:
+            ends, sizes = starts + self._reach(length) + 1, _GRAM_SIZES[:length]
+            counts = ((size, known[ends - size] - known[starts]) for size, known in zip(sizes, known_before))
+            possible |= np.all([found >= needed(length, size) for size, found in counts], axis=0)
+        return starts[possible]
+
+    def _embed(self, words: Words, symbols: np.ndarray, starts: np.ndarray, own: _SizeClass) -> tuple:
+        """Gather nearby starts into stretches that hold every passage from them, and hash each distinct stretch."""
+        text, reach = words.text_of(starts), self._reach(own.lengths[-1])
+        bounds = run_bounds(text, (starts - words.bounds[text]) // (4 * reach))
+        text, firsts = text[bounds[:-1]], starts[bounds[:-1]]
+        stops = np.minimum(starts[bounds[1:] - 1] + reach, words.bounds[text + 1])
+        stretches = cut(words.data, words.starts[firsts], words.ends[stops - 1])
+        kind = codes(stretches)
+        examples, hits = np.unique(kind, return_index=True)[1], []
+        for example, keys in own.hasher.stretch_keys(symbols, firsts[examples], (stops - firsts)[examples]):
+            hits.append(np.stack([example, keys])[:, self.keys.may_hold(keys)])
+        example, keys = np.concatenate(hits, axis=1)
+        key_counts = np.bincount(example, minlength=len(examples))
+        kept = np.unique(text * len(examples) + kind, return_index=True)[1]
+        kept = kept[key_counts[kind[kept]] > 0]
+        own_keys = nest(keys, offsets(key_counts)).take(kind[kept])
+        suspects = records(first=(firsts - words.bounds[text])[kept], stretch=stretches.take(kept), keys=own_keys)
+        return text[kept], suspects.cast(_SUSPECT)
+
+
+def _closest_passages(stretches: DataFrame, folded: DataFrame, keys: DataFrame, settings: LeakSettings) -> DataFrame:
+    """``(row, leaks)``. A stretch that many documents share is joined and verified once.
+
+    Items with common wording share hundreds of keys. Keys are therefore named by their set of items, so that a stretch
+    meets such items once and not once per key.
+    """
+    named = stretches.withColumn("name", F.concat(F.md5("stretch"), F.hex(F.xxhash64("keys"))))
+    distinct = named.select("name", "stretch", F.array_distinct("keys").alias("keys")).distinct()
+    sets = keys.distinct().groupBy("hash").agg(F.bit_xor(F.xxhash64("item")).alias("set"))
+    members = look_up(keys, sets, "hash", "inner").select("set", "item").distinct()
+    met = look_up(distinct.select("name", F.explode("keys").alias("hash")), sets, "hash", "inner")
+    pairs = look_up(met.select("name", "set").distinct(), members, "set", "inner").select("name", "item").distinct()
+    texts = look_up(look_up(pairs, distinct.drop("keys"), "name", "inner"), folded, "item", "inner")
+    tasks = stretches.sparkSession.sparkContext.defaultParallelism
+    passages = map_batches(texts.repartition(tasks, "name", "item"), partial(_verify, settings), _PASSAGES)
+    place = F.struct("edits", F.expr("first + end AS end"), F.expr("first + start AS start"))
+    found = look_up(named.select("row", "first", "name"), passages, "name", "inner")
+    closest = found.groupBy("row", "item", "item_id").agg(F.min(place).alias("at"))
+    leak = F.struct("item_id", "at.start", "at.end", F.col("at.edits").cast("int").alias("edits"))
+    return closest.groupBy("row").agg(F.array_sort(F.collect_list(leak)))
+
+
+def _verify(settings: LeakSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for pairs in (part for batch in batches for part in pa.table(batch).to_batches(PAIRS_PER_CHECK)):
+        items, stretches = (Words.of(pairs[name].to_pylist(), ALPHANUMERIC) for name in ("words", "stretch"))
+        wanted, given = np.split(codes(pa.concat_arrays([items.strings(), stretches.strings()])), [len(items)])
+        # Every word that the stretch lacks is an edit, which settles most chance collisions at once.
+        lacking = ~np.isin(owners(items.counts) << 32 | wanted, owners(stretches.counts) << 32 | given)
+        limits, found = settings.allowed_edits(items.counts), []
+        wanted, given = np.split(wanted, items.bounds[1:]), np.split(given, stretches.bounds[1:])
+        for pair in np.flatnonzero(np.add.reduceat(lacking, items.bounds[:-1], dtype=np.int64) <= limits):
+            start, end, edits = _closest_passage(wanted[pair], given[pair])
+            found += [(pair, start, end, edits)] if edits <= limits[pair] else []
+        pair, start, end, edits = np.array(found, np.int64).reshape(-1, 4).T.copy()
+        named = {name: pairs[name].take(pair) for name in ("name", "item", "item_id")}
+        yield named | {"start": start, "end": end, "edits": edits}
+
+
+def _closest_passage(item: np.ndarray, stretch: np.ndarray) -> tuple[int, int, int]:
+    """Start, end and edit distance of the part of ``stretch`` that is nearest to ``item``.
 
     A cell of the edit table holds the cost in its high bits and the start of the passage in its low bits.
     """
-    present = set(stretch.tolist())
-    if sum(word not in present for word in item.tolist()) > limit:
-        return None
     one = 1 << 32
     row = np.arange(len(stretch) + 1)
     insertions = row * one
@@ -243,4 +264,4 @@ def _closest_passage(item: np.ndarray, stretch: np.ndarray, limit: int) -> tuple
         row = np.minimum.accumulate(row - insertions) + insertions
     end = int(np.argmin(row >> 32))
     edits, start = divmod(int(row[end]), one)
-    return (start, end, edits) if edits <= limit else None
+    return start, end, edits

@@ -23,7 +23,6 @@ from trendspark.llm.words import ALPHABETIC, Words
 
 UNDETERMINED = "und"
 CHUNK_BYTES = 2048
-EXCERPT_CHARACTERS = 400
 
 # The fast strategy with a target length leaves literals uncoded, so that sizes reflect dictionary matches alone.
 _MATCHING = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 17, "window_log": 19}
@@ -60,17 +59,19 @@ class LanguageDictionaries:
         return type(self), (self.contents,)
 
 
-def fit_languages(docs: DataFrame, excerpts: int = 300, max_languages: int = 500) -> LanguageDictionaries:
+def fit_languages(
+    docs: DataFrame, excerpts: int = 300, max_languages: int = 500, excerpt_characters: int = 400
+) -> LanguageDictionaries:
     """Build a dictionary for each non-null ``lang`` from the middle of at most ``excerpts`` of its distinct texts.
 
-    The two bounds limit what is collected and broadcast. More than ``max_languages`` raise ``NotTrainableError``, and
-    texts without a letter teach nothing.
+    An excerpt has at most ``excerpt_characters``. The three bounds limit what is collected and broadcast. More than
+    ``max_languages`` raise ``NotTrainableError``, and texts without a letter teach nothing.
     """
-    middle = F.greatest(F.lit(1), ((F.length("text") - EXCERPT_CHARACTERS) / 2).cast("int"))
+    middle = F.greatest(F.lit(1), ((F.length("text") - excerpt_characters) / 2).cast("int"))
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"),
         uniform(F.col("text")).alias("draw"),
-        F.substring("text", middle, EXCERPT_CHARACTERS).cast("binary").alias("excerpt"),
+        F.substring("text", middle, excerpt_characters).cast("binary").alias("excerpt"),
     )
     counts = dict(usable.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(max_languages + 1).collect())
     if len(counts) > max_languages:

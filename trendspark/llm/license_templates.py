@@ -7,7 +7,7 @@ PHRASES = (
     ("cc-by-nc", "CC BY-NC"),
 )
 
-_COPYRIGHT = '<<beginOptional>>Copyright <<var;name="holder";words="1-12">><<endOptional>>'
+_COPYRIGHT = '<<beginOptional>>Copyright <<var;name="holder";match=".{0,5000}">><<endOptional>>'
 _SUBJECT = (
     '<<beginOptional>>This <<var;name="work";words="1-3">> is<<endOptional>>'
     '<<var;name="verb";match="licensed|licenced|released|distributed|published|available">> under'
@@ -21,7 +21,7 @@ _BSD = (
     " list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
     " distribution."
 )
-_AS_IS = 'This software is provided by <<var;name="holder";words="1-12">> "as is"'
+_AS_IS = 'This software is provided by <<var;name="holder";match=".+">> "as is"'
 
 # Grants and notices with the parts that vary from one use to the next marked up.
 NOTICES = (
@@ -45,7 +45,7 @@ NOTICES = (
     ("bsd-2", f"{_BSD} {_AS_IS}"),
     (
         "bsd-3",
-        f'{_BSD} <<var;name="bullet";words="0-1">> Neither the name of <<var;name="holder";words="1-12">> nor the names'
+        f'{_BSD} <<var;name="bullet";words="0-1">> Neither the name of <<var;name="holder";match=".+">> nor the names'
         " of its contributors may be used to endorse or promote products derived from this software without specific"
         f" prior written permission. <<beginOptional>>{_AS_IS}<<endOptional>>",
     ),

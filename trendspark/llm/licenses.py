@@ -3,12 +3,13 @@
 The markup follows the SPDX license list:
 
 * ``<<beginOptional>> ... <<endOptional>>`` encloses wording that may be absent. Regions may be nested.
-* ``<<var;name="holder";words="1-12">>`` stands for that many words of any kind.
-* ``<<var;name="noun";match="license|licence">>`` stands for one of the listed wordings. Any other ``match`` is read
-  as 1 to 20 words of any kind.
+* ``<<var;name="noun";match="license|licence">>`` stands for one of the listed wordings.
+* ``<<var;name="holder";match=".{0,5000}">>`` stands for any words of that many characters, counting one space between
+  two words and no punctuation. ``.+``, ``.*`` and ``.{5,}`` are open regions, as is a variable that states nothing.
+* ``<<var;name="work";words="1-3">>`` stands for that many words of any kind.
 
-All other words are mandatory. The templates are compiled into one automaton over words, which is stepped from all
-possible starts in a portion of texts at once.
+Any other ``match`` is refused, and all other words are mandatory. The templates are compiled into one automaton over
+words. It has no cycles, so each state is worked out once, for all places in a portion of texts together.
 """
 
 from __future__ import annotations
@@ -16,21 +17,33 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trendspark.llm.arrays import matches, nest, offsets, records, run_bounds
+from trendspark.llm.arrays import nest, offsets, owners, ranges, records, run_bounds
 from trendspark.llm.license_templates import TEMPLATES
 from trendspark.llm.tasks import Columns, annotate
 from trendspark.llm.words import ALPHANUMERIC, Words
 
-DEFAULT_FREE_WORDS = "1-20"
-
-_START, _ANY_WORD = -1, -1
-_TAG = re.compile(r"(<<(?:beginOptional|endOptional|var;.*?)>>)", re.DOTALL)
-_MATCH = {"template": pa.int32(), "label": pa.string(), "start": pa.int64(), "end": pa.int64(), "wording": pa.float64()}
+_START, _OPEN = -1, 1 << 40
+_TAG = re.compile(r"(<<(?:beginOptional|endOptional|var)(?:;.*?)?>>)", re.DOTALL)
+_ANY_CHARACTERS = re.compile(r"\.(?:(?P<sign>[*+?])|\{(?P<least>\d+)(?P<comma>,?)(?P<most>\d*)\})\??")
+_SIGNS = {"*": (0, _OPEN), "+": (1, _OPEN), "?": (0, 1)}
+_WORDINGS = re.compile(r"(?:[^\\^$*+?()\[\]{}]|\\\W)*")
+# No-break space, section, copyright and registered signs, guillemets, and Unicode's general punctuation, as UTF-8.
+_TYPOGRAPHY = (re.compile(rb"\xc2[\xa0\xa7\xa9\xab\xae\xbb]"), re.compile(rb"\xe2(?:\x80[\x80-\xbf]|\x81[\x80-\xaf])"))
+_MATCH = {
+    "template": pa.int32(),
+    "label": pa.string(),
+    "start": pa.int64(),
+    "end": pa.int64(),
+    "wording": pa.float64(),
+    "plain": pa.bool_(),
+}
 _RESULT = pa.schema({"n_words": pa.int64(), "licenses": pa.list_(pa.struct(_MATCH))})
 
 
@@ -39,7 +52,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
 
     Words are runs of ASCII letters and digits and of non-ASCII characters; A to Z are folded and all else is ignored.
     A match has its ``template``'s index, its ``label``, the half-open span of words ``start`` to ``end``, and
-    ``wording``, the share of the template's fixed words, optional ones included, that the text has.
+    ``wording``, the share of the template's fixed words, optional ones included, that the text has. Matching also
+    ignores typographic quotes, dashes and spaces, and a match is ``plain`` if its words have none.
+
+    A replaceable region is as short as it can be. Of a template's matches that begin or end together, the one with most
+    fixed words is kept, the shortest on a tie; matches of different templates may overlap.
 
     Null and empty texts have no words and no matches. Texts of any length are scanned whole, and each row by itself,
     whatever its other columns hold. Columns with the new names are replaced, and no rows give no rows.
@@ -47,70 +64,120 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     return annotate(docs, Automaton.compile(templates).scan, _RESULT)
 
 
+class _Region(NamedTuple):
+    """Between ``least`` and ``most`` words, or characters, of any kind."""
+
+    least: int
+    most: int
+    in_characters: bool
+
+
+class _State(NamedTuple):
+    """Entered from any of ``sources`` by reading a word of the vocabulary or a region."""
+
+    sources: tuple[int, ...]
+    reads: int | _Region
+
+
 @dataclass(frozen=True)
 class Automaton:
-    """A position automaton. Entering a state reads its ``symbol``, a word of the vocabulary or any word."""
+    """States follow their sources. ``finals`` holds the accepting states of each template."""
 
     vocabulary: pa.Array
-    symbols: np.ndarray
-    sources: np.ndarray
-    targets: np.ndarray
-    accepts: np.ndarray
+    states: list[_State]
+    finals: list[set[int]]
     labels: pa.Array
     fixed_words: np.ndarray
 
     @classmethod
     def compile(cls, templates: Sequence[tuple[str, str]]) -> Automaton:
-        """Raises ``ValueError`` for unbalanced markup and for a template without a mandatory word."""
+        """Raises ``ValueError`` for unbalanced markup, an unsupported pattern or a lack of mandatory words."""
         draft = _Draft()
         compiled = [draft.add_template(markup) for _, markup in templates]
-        accepts = np.full(len(draft.symbols), -1)
-        for template, (final_states, _) in enumerate(compiled):
-            accepts[list(final_states)] = template
-        sources, targets = np.array(sorted(draft.moves), np.int64).reshape(-1, 2).T
         return cls(
             vocabulary=pa.array(list(draft.vocabulary), pa.large_binary()),
-            symbols=np.array(draft.symbols, np.int64),
-            sources=sources,
-            targets=targets,
-            accepts=accepts,
+            states=draft.states,
+            finals=[finals for finals, _ in compiled],
             labels=pa.array([label for label, _ in templates], pa.string()),
             fixed_words=np.array([fixed for _, fixed in compiled], np.int64),
         )
 
     def scan(self, texts: list[bytes]) -> Columns:
+        blanked = list(map(_without_typography, texts))
         words = Words.of(texts, ALPHANUMERIC, lower=True)
-        template, start, end, fixed = _fullest(self._accepted(words))
-        text = words.text_of(start)
+        tokens = words if blanked == texts else Words.of(blanked, ALPHANUMERIC, lower=True)
+        template, start, end, fixed = _fullest(self._accepted(_Tape(tokens, tokens.ids(self.vocabulary))))
+        start, end = (words.starts.searchsorted(tokens.starts[edge], "right") - 1 for edge in (start, end - 1))
+        text, spans = words.text_of(start), map(slice, words.starts[start], words.ends[end])
         found = records(
             template=template,
             label=self.labels.take(template),
             start=start - words.bounds[text],
-            end=end - words.bounds[text],
+            end=end + 1 - words.bounds[text],
             wording=fixed / self.fixed_words[template],
+            plain=np.fromiter((tokens is words or tokens.data[span] == words.data[span] for span in spans), bool),
         )
         return {"n_words": words.counts, "licenses": nest(found, offsets(np.bincount(text, minlength=len(texts))))}
 
-    def _accepted(self, words: Words) -> np.ndarray:
-        """Template, start, end and number of fixed words read, as four rows, for every accepting path."""
-        ids = words.ids(self.vocabulary)
-        start = np.flatnonzero(np.isin(ids, self.symbols[self.targets[self.sources == _START]]))
-        state, fixed = np.full(len(start), _START), np.zeros(len(start), np.int64)
-        stop = words.bounds[words.text_of(start) + 1]
-        accepted, read = [np.empty((4, 0), np.int64)], 0
-        while len(start):
-            path, move = matches(state, self.sources)
-            symbol = self.symbols[self.targets[move]]
-            fits = (symbol == _ANY_WORD) | (symbol == ids[start + read][path])
-            path, state = path[fits], self.targets[move[fits]]
-            start, stop, fixed, read = start[path], stop[path], fixed[path] + (symbol[fits] != _ANY_WORD), read + 1
-            order = np.lexsort((-fixed, state, start))
-            best = order[run_bounds(start[order], state[order])[:-1]]
-            done = best[self.accepts[state[best]] >= 0]
-            accepted.append(np.stack([self.accepts[state[done]], start[done], start[done] + read, fixed[done]]))
-            alive = best[start[best] + read < stop[best]]
-            start, stop, state, fixed = start[alive], stop[alive], state[alive], fixed[alive]
-        return np.concatenate(accepted, axis=1)
+    def _accepted(self, tape: _Tape) -> np.ndarray:
+        """Template, start, end and number of fixed words read, as four rows, for the best path to each end."""
+        reached: dict[int, np.ndarray] = {}
+        for number, (sources, reads) in enumerate(self.states):
+            arriving = [reached[source] for source in sources if source in reached]
+            arriving += [tape.openings(reads)] if _START in sources else []
+            if arriving:
+                move = tape.skip if isinstance(reads, _Region) else tape.read
+                paths = move(np.concatenate(arriving, axis=1), reads)
+                reached |= {number: paths} if paths.size else {}
+        accepted = (
+            np.insert(reached[state], 0, template, axis=0)
+            for template, finals in enumerate(self.finals)
+            for state in finals & reached.keys()
+        )
+        return np.concatenate([np.empty((4, 0), np.int64), *accepted], axis=1)
+
+
+@dataclass(frozen=True)
+class _Tape:
+    """The words that paths move over. Paths are three rows: start, end and the number of fixed words read."""
+
+    words: Words
+    ids: np.ndarray
+
+    def openings(self, symbol: int) -> np.ndarray:
+        places = np.flatnonzero(self.ids == symbol)
+        return np.stack([places, places, 0 * places])
+
+    def read(self, paths: np.ndarray, symbol: int) -> np.ndarray:
+        paths = paths[:, self.ids.take(paths[1], mode="clip") == symbol]
+        return _best_per_end(paths[:, paths[1] < self._stops(paths)]) + [[0], [1], [1]]
+
+    def skip(self, paths: np.ndarray, region: _Region) -> np.ndarray:
+        """Each place is reached by the last path that can reach it, so an open region takes linear time too."""
+        start, end, fixed = paths = _best_per_end(paths)
+        first, last = end + region.least, end + region.most
+        if region.in_characters:
+            before = self._characters_before
+            first = before.searchsorted(before[end] + region.least + bool(region.least))
+            last = before.searchsorted(before[end] + region.most + 1, "right") - 1
+        last = np.minimum.reduce([last, self._stops(paths), np.append(first[1:], _OPEN) - 1])
+        sizes = np.maximum(last - first + 1, 0)
+        return np.stack([start[owners(sizes)], ranges(first, sizes), fixed[owners(sizes)]])
+
+    def _stops(self, paths: np.ndarray) -> np.ndarray:
+        return self.words.bounds[self.words.text_of(paths[0]) + 1]
+
+    @cached_property
+    def _characters_before(self) -> np.ndarray:
+        """With one space after each word."""
+        is_counted = self.words.inside & (np.frombuffer(self.words.data, np.uint8) & 0xC0 != 0x80)
+        return offsets(np.add.reduceat(is_counted, self.words.starts, dtype=np.int64) + 1)
+
+
+def _best_per_end(paths: np.ndarray) -> np.ndarray:
+    start, end, fixed = paths
+    order = np.lexsort((-start, -fixed, end))
+    return paths[:, order[run_bounds(end[order])[:-1]]]
 
 
 def _fullest(accepted: np.ndarray) -> np.ndarray:
@@ -127,28 +194,24 @@ class _Draft:
     """An automaton under construction. ``tails`` are the states after which the next word of a template may come."""
 
     vocabulary: dict[bytes, int] = field(default_factory=dict)
-    symbols: list[int] = field(default_factory=list)
-    moves: list[tuple[int, int]] = field(default_factory=list)
+    states: list[_State] = field(default_factory=list)
 
     def add_template(self, markup: str) -> tuple[set[int], int]:
         """Returns the accepting states and the largest number of fixed words that a match can have."""
         tails, skipped, fixed = {_START}, [], 0
         for part in _TAG.split(markup):
-            if part == "<<beginOptional>>":
+            if part.startswith("<<beginOptional"):
                 skipped.append(tails)
-            elif part == "<<endOptional>>":
+            elif part.startswith("<<endOptional"):
                 if not skipped:
                     raise ValueError(f"An optional region ends that never began: {markup!r}")
                 tails = tails | skipped.pop()
+            elif isinstance(content := _variable(part) if _TAG.fullmatch(part) else [_words(part)], _Region):
+                # Free words before any fixed one say nothing about a text, so a match begins after them.
+                tails = tails & {_START} | self._add_state(tails - {_START}, content)
             else:
-                is_variable = part.startswith("<<var;")
-                settings = dict(re.findall(r'(\w+)="(.*?)"', part))
-                if is_variable and not re.fullmatch(r"[\w .,|-]*\w[\w .,|-]*", settings.get("match", "")):
-                    tails = self._add_free_words(tails, *map(int, settings.get("words", DEFAULT_FREE_WORDS).split("-")))
-                    continue
-                wordings = [_words(wording) for wording in (settings["match"].split("|") if is_variable else [part])]
-                tails = set().union(*(self._add_wording(tails, wording) for wording in wordings))
-                fixed += max(map(len, wordings))
+                tails = set().union(*(self._add_wording(tails, wording) for wording in content))
+                fixed += max(map(len, content))
         if skipped or _START in tails:
             raise ValueError(f"A template needs closed regions and a mandatory word: {markup!r}")
         return tails, fixed
@@ -158,19 +221,31 @@ class _Draft:
             tails = self._add_state(tails, self.vocabulary.setdefault(word, len(self.vocabulary)))
         return tails
 
-    def _add_free_words(self, tails: set[int], least: int, most: int) -> set[int]:
-        """Free words before any fixed one say nothing about a text, so a match begins after them."""
-        exits, chain = (tails if least == 0 else tails & {_START}), tails - {_START}
-        for count in range(1, most + 1 if chain else 0):
-            chain = self._add_state(chain, _ANY_WORD)
-            exits = exits | chain if count >= least else exits
-        return exits
+    def _add_state(self, tails: set[int], reads: int | _Region) -> set[int]:
+        self.states.append(_State(tuple(tails), reads))
+        return {len(self.states) - 1}
+
+
+def _variable(tag: str) -> _Region | list[list[bytes]]:
+    """What a replaceable region accepts: any words within bounds, or one of some wordings."""
+    settings = dict(re.findall(r'(\w+)="(.*?)"(?=;|>>)', tag, re.DOTALL))
+    if "words" in settings:
+        return _Region(*map(int, settings["words"].partition("-")[::2]), in_characters=False)
+    pattern = re.sub(r"\A\((?:\?:)?([^()]*)\)\Z", r"\1", settings.get("match", ".+"))
+    if repeat := _ANY_CHARACTERS.fullmatch(pattern):
+        most = repeat["most"] or (_OPEN if repeat["comma"] else repeat["least"])
+        return _Region(*(_SIGNS.get(repeat["sign"]) or map(int, (repeat["least"], most))), in_characters=True)
+    if not (_WORDINGS.fullmatch(pattern) and _words(pattern)):
+        raise ValueError(f"The pattern {pattern!r} cannot be compiled; give wordings, a length or a number of words")
+    return [_words(wording) for wording in re.split(r"(?<!\\)\|", pattern)]
+
 
-    def _add_state(self, tails: set[int], symbol: int) -> set[int]:
-        self.moves += [(tail, len(self.symbols)) for tail in tails]
-        self.symbols.append(symbol)
-        return {len(self.symbols) - 1}
+def _without_typography(text: bytes) -> bytes:
+    """Blanks of the same length keep every other byte in its place."""
+    for length, pattern in enumerate(_TYPOGRAPHY, start=2):
+        text = pattern.sub(b" " * length, text)
+    return text
 
 
 def _words(wording: str) -> list[bytes]:
-    return Words.of([wording.encode()], ALPHANUMERIC, lower=True).strings().to_pylist()
+    return Words.of([_without_typography(wording.encode())], ALPHANUMERIC, lower=True).strings().to_pylist()

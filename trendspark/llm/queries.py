@@ -19,6 +19,7 @@ from trendspark.llm.packing import pack_documents
 from trendspark.llm.quality import fit_quality, score_quality
 from trendspark.llm.sharding import assign_shards
 from trendspark.llm.substrings import remove_repeated_passages
+from trendspark.llm.tasks import use_small_batches
 from trendspark.llm.toxicity import fit_toxicity, score_toxicity
 from trendspark.operators.skew import spread
 from trendspark.sources.tables import read_table
@@ -32,6 +33,7 @@ RECORD_OVERHEAD_BYTES = 16
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder, in enough tasks to keep all cores busy."""
+    use_small_batches(spark)
     return spread(read_table(spark, data_dir, "documents"))
 
 
@@ -46,7 +48,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
 
     scanned = scan_licenses(read_documents(spark, data_dir))
-    base = F.filter("licenses", lambda match: match["template"] < len(PHRASES))
+    base = F.filter("licenses", lambda match: match["plain"] & (match["template"] < len(PHRASES)))
     return scanned.withColumn("base", base).select(
         "doc_id",
         "n_words",
@@ -61,7 +63,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and how few word edits the closest one needs."""
-    searched = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    searched = find_leaks(docs, read_table(spark, data_dir, "benchmark"), keep_text=False)
     return searched.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
@@ -121,7 +124,10 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in shards of nearly equal bytes. Equal texts are neighbours, in the order of their ids."""
+    """Each document's place in shards of nearly equal bytes. Equal texts are neighbours, in the order of their ids.
+
+    A null text counts as an empty one, and a text of any length stays whole in one shard.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     sized = read_table(spark, data_dir, "documents").select(
         "doc_id",

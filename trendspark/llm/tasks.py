@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trendspark.llm.arrays import offsets, run_bounds
-from trendspark.session import ship_package
+from trendspark.session import ARROW_BATCH_SETTING, SESSION_SETTINGS, ship_package
 
 PORTION_BYTES = 1 << 20
-ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 BUCKETS_PER_PARTITION = 4
 
 Columns = Mapping[str, object]
@@ -51,7 +50,7 @@ def annotate(
         _release_memory()
         return described
 
-    _prepare(docs.sparkSession)
+    ship_package(docs.sparkSession)
     # Spark would compute a deterministic function a second time for a filter on its result.
     function = F.arrow_udf(describe_batch, from_arrow_schema(schema)).asNondeterministic()
     result = unused_name(docs, "described")
@@ -61,13 +60,13 @@ def annotate(
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: pa.Schema) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    _prepare(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(_yielding_batches(function, schema), from_arrow_schema(schema))
 
 
 def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: pa.Schema) -> DataFrame:
     """``applyInArrow`` for a function that reads one group batch by batch and yields its columns by name."""
-    _prepare(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(_yielding_batches(function, schema), from_arrow_schema(schema))
 
 
@@ -91,11 +90,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Unless the session has its own limit, keep batches small: the JVM and the worker each hold a few copies."""
-    ship_package(spark)
+def use_small_batches(spark: SparkSession) -> None:
+    """For entry points: give a session that has no limit on Arrow batches the one that ``build_session`` sets.
+
+    The JVM and the worker each hold a few copies of a batch. The operators themselves never change a setting.
+    """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+        spark.conf.set(ARROW_BATCH_SETTING, SESSION_SETTINGS[ARROW_BATCH_SETTING])
 
 
 def _release_memory() -> None:
