@@ -1,7 +1,10 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import classes, unordered, with_clashes
+from trendspark.llm import embeddings, queries
 from trendspark.llm.cap_filters import design_filters
 from trendspark.llm.embeddings import CosineSettings, embedding_classes
 
@@ -59,3 +62,28 @@ def test_classes_equal_all_pairs(spark, small_batches):
     table = with_clashes(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     found = embedding_classes(table, CosineSettings(recall=0.999999, vectors_per_tile=8))
     assert unordered(found) == unordered(expected)
+
+
+@pytest.mark.parametrize("mean_cosine", [0.0, 0.5])
+def test_the_named_query_finds_pairs_at_the_limit_with_few_comparisons(spark, tmp_path, monkeypatch, mean_cosine):
+    comparisons, map_batches = [], embeddings.map_batches
+
+    def watched(rows, *rest):
+        if "other_vectors" in rows.columns:
+            comparisons.extend(rows.selectExpr("sum(size(vectors) * size(other_vectors))").first())
+        return map_batches(rows, *rest)
+
+    monkeypatch.setattr(embeddings, "map_batches", watched)
+    rng = np.random.default_rng(4)
+    for size in (2000, 4000):
+        shared = unit(rng.normal(size=64))
+        vectors = unit(np.sqrt(mean_cosine) * shared + np.sqrt(1 - mean_cosine) * unit(rng.normal(size=(size, 64))))
+        vectors[0] = shared
+        vectors[-200:] = turned(rng, vectors[:200], 0.9301)
+        (folder := tmp_path / str(size)).mkdir()
+        table = pa.table({"vec_id": range(size), "embedding": vectors.tolist(), "label": [1] * size})
+        pq.write_table(table, folder / "embeddings.parquet")
+        dropped = queries.embedding_dedup(spark, str(folder)).where("NOT kept")
+        found = dict(dropped.select("vec_id", "component_id").collect())
+        assert found.items() <= {(size - 200 + n, n) for n in range(200)} and len(found) >= 198 and size - 200 in found
+    assert comparisons[1] < 2.8 * comparisons[0] and comparisons[1] < 5 * size

@@ -21,22 +21,32 @@ MIN_WIDTH = 64
 MAX_WORDS_PER_BLOCK = 1024
 FILTERS_PER_REPETITION = 3
 CALIBRATION_PAIRS = 2000
+CALIBRATED_COSINES = 7
 
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``words`` holds, by block, coordinate and word, the parts of the unit directions."""
+    """``words`` holds, by block, coordinate and word, the parts of the unit directions.
+
+    A pair at each of the ascending ``cosines`` needs that many ``repetitions``.
+    """
 
     words: np.ndarray
     cap: float
-    repetitions: int
     seed: int
+    cosines: tuple[float, ...] = ()
+    repetitions: tuple[int, ...] = ()
 
-    def passed(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each repetition, the row of every unit vector and the hashed name of each filter that it passes."""
-        for repetition in range(self.repetitions):
-            row, direction, _ = self.decode(self._rotate(vectors, repetition))
-            yield row, mix(mix(direction) + np.uint64(repetition))
+    def passed(self, vectors: np.ndarray, cosines: np.ndarray | float = 1.0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each repetition, the row of every unit vector and the hashed name of each filter that it passes.
+
+        A vector whose partners may lie at lower ``cosines`` than the design's takes part in more repetitions.
+        """
+        needed = np.broadcast_to(np.interp(cosines, self.cosines, self.repetitions).round(), len(vectors))
+        for repetition in range(int(needed.max())):
+            rows = np.flatnonzero(needed > repetition)
+            row, direction, _ = self.decode(self._rotate(vectors[rows], repetition))
+            yield rows[row], mix(mix(direction) + np.uint64(repetition))
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, direction and inner product for all directions that exceed the cap.
@@ -73,27 +83,39 @@ class CapFilters:
 
 
 @lru_cache(maxsize=8)
-def design_filters(width: int, directions: int, cosine: float, recall: float, seed: int) -> CapFilters:
+def design_filters(
+    width: int, directions: int, cosine: float, recall: float, seed: int, down_to: float = 1.0
+) -> CapFilters:
     """A code with at least that many directions, tuned on random pairs that have exactly this cosine.
 
     The cap lets a vector pass a few filters per repetition, and the repetitions give such a pair a common filter with
-    probability ``recall``. The rotations make that hold for any pair at that angle, whatever the data.
+    probability ``recall``. The rotations make that hold for any pair at that angle, whatever the data. Repetitions are
+    also worked out for lower cosines, ``down_to`` the given one.
     """
     random = np.random.default_rng(seed)
     blocks = max(2, math.ceil(math.log(directions, MAX_WORDS_PER_BLOCK)))
     words = random.normal(size=(blocks, -(-max(width, MIN_WIDTH) // blocks), math.ceil(directions ** (1 / blocks))))
     words /= np.linalg.norm(words, axis=1, keepdims=True) * math.sqrt(blocks)
-    code = CapFilters(words.astype(np.float32), 0.0, 1, seed)
+    code = CapFilters(words.astype(np.float32), 0.0, seed)
 
     first, aside = random.standard_normal((2, CALIBRATION_PAIRS, blocks * words.shape[1]), np.float32)
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= first * (aside * first).sum(axis=1, keepdims=True)
-    second = cosine * first + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
 
     low_cap = float(np.quantile(code._products(first).max(axis=2).sum(axis=0), 0.3))
     highest = np.sort(replace(code, cap=low_cap).decode(first)[2])[-FILTERS_PER_REPETITION * CALIBRATION_PAIRS :]
     code = replace(code, cap=round(float(highest[0]), 3))
-    (row, direction, _), (other_row, other_direction, _) = code.decode(first), code.decode(second)
-    common = np.isin(mix(direction) + row.astype(np.uint64), mix(other_direction) + other_row.astype(np.uint64))
-    chance = max(len(np.unique(row[common])), 1) / (CALIBRATION_PAIRS + 1)
-    return replace(code, repetitions=math.ceil(math.log(1 - recall) / math.log(1 - chance)))
+
+    def passes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        row, direction, _ = code.decode(vectors)
+        return row, mix(direction) + row.astype(np.uint64)
+
+    def repetitions(at: float) -> int:
+        row, names = passes(at * first + math.sqrt(1 - at**2) * aside)
+        chance = max(len(np.unique(row[np.isin(names, of_first)])), 1) / (CALIBRATION_PAIRS + 1)
+        return math.ceil(math.log(1 - recall) / math.log(1 - chance))
+
+    _, of_first = passes(first)
+    cosines = tuple(np.unique(np.linspace(min(down_to, cosine), cosine, CALIBRATED_COSINES)).tolist())
+    return replace(code, cosines=cosines, repetitions=tuple(map(repetitions, cosines)))

@@ -1,5 +1,9 @@
 """Near-duplicate embeddings, found through :mod:`cap_filters` and verified by their exact cosine.
 
+Embeddings tend to share a direction, and would then all pass the same few filters. They are therefore filtered as seen
+from a point near their group's mean. That widens the angles of linked pairs by a known amount, which more repetitions
+make up for.
+
 A crowd of near copies shares hundreds of filters, so joining vectors on filters would list its pairs many times over.
 Instead each vector joins the *cell* of its most popular filter, which gathers a crowd in one or a few cells, and cells
 are joined on their members' filters. Two vectors are in exactly one pair of cells, where a matrix product verifies
@@ -22,7 +26,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.arrays import flatten, list_lengths, mix, offsets
+from trendspark.llm.arrays import flatten, list_lengths, mix, nest, offsets
 from trendspark.llm.cap_filters import design_filters
 from trendspark.llm.components import FINDINGS, link_classes, summarise_links
 from trendspark.llm.tasks import Columns, map_batches
@@ -30,6 +34,10 @@ from trendspark.operators.skew import look_up
 from trendspark.session import checkpoint_columns, temporary_tables
 
 VECTORS_PER_DECODING = 256
+# The point of view stays so far inside the unit sphere that a linked pair keeps at least this cosine.
+LEAST_SEEN_COSINE = 0.72
+# In smaller groups, and at a lower mean cosine, chance meetings cost less than the added repetitions would.
+MIN_CENTRED_GROUP, MIN_CENTRED_COSINE = 200, 0.1
 
 _POSTINGS = pa.schema({"node": pa.int64(), "filter": pa.int64()})
 
@@ -71,9 +79,11 @@ def embedding_classes(vectors: DataFrame, settings: CosineSettings = CosineSetti
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label", twin.alias("twin"))
     with temporary_tables(vectors.sparkSession) as store:
         points = store(_merge_copies(rows))
-        largest = points.groupBy("group").count().agg(F.max("count")).first()[0] or 1
+        groups = store(_points_of_view(points, settings))
+        largest = groups.agg(F.max("count")).first()[0] or 1
         decode = partial(_list_filters, directions=settings.directions_per_vector * largest, settings=settings)
-        postings = store(map_batches(points.select("node", "group", "embedding"), decode, _POSTINGS))
+        viewed = look_up(points.select("node", "group", "embedding"), groups.drop("count").dropna(), "group")
+        postings = store(map_batches(viewed, decode, _POSTINGS))
         members = store(_mark_cores(store(_find_homes(postings).join(points, "node")), settings))
         findings = store(_verify_cells(members, settings).unionByName(_link_cores(members)))
         linked = look_up(rows.where("twin IS NOT NULL"), link_classes(points, findings), "twin")
@@ -91,15 +101,38 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
     )
 
 
+def _points_of_view(points: DataFrame, settings: CosineSettings) -> DataFrame:
+    """Each group's ``count`` of vectors, and the ``origin`` from which to see them; null for the true one."""
+    unit = array_to_vector(F.arrow_udf(_unit_vectors, "array<double>")("embedding"))
+    mean = vector_to_array(Summarizer.mean(F.col("unit"))).alias("mean")
+    means = points.select("group", unit.alias("unit")).groupBy("group").agg(F.count("*").alias("count"), mean)
+    means = means.withColumn("cosine", F.aggregate("mean", F.lit(0.0), lambda total, element: total + element**2))
+    farthest = max(0.0, 1 - math.sqrt((1 - settings.cosine) / (1 - LEAST_SEEN_COSINE)))
+    origin = F.transform("mean", lambda element: element * F.least(F.lit(1.0), farthest / F.sqrt("cosine")))
+    is_centred = (F.col("count") >= MIN_CENTRED_GROUP) & (F.col("cosine") >= MIN_CENTRED_COSINE)
+    return means.select("group", "count", F.when(is_centred, origin).alias("origin"))
+
+
+def _seen_from(origins: pa.Array, vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The directions of unit vectors from their origins, and for each the least cosine at which a partner is seen."""
+    origin = np.zeros_like(vectors)
+    origin[list_lengths(origins) > 0] = flatten(origins).reshape(-1, vectors.shape[1])
+    radius, gap_squared = np.linalg.norm(vectors - origin, axis=1), 2 - 2 * cosine
+    partner = np.maximum(np.sqrt((radius**2 - gap_squared).clip(0)), 1 - np.linalg.norm(origin, axis=1))
+    return (vectors - origin) / radius[:, None], (radius**2 + partner**2 - gap_squared) / (2 * radius * partner)
+
+
 def _list_filters(batches: Iterator[pa.RecordBatch], directions: int, settings: CosineSettings) -> Iterator[Columns]:
     for batch in batches:
         widths = list_lengths(batch["embedding"])
         for width in np.unique(widths).tolist():
-            filters = design_filters(width, directions, settings.cosine, settings.recall, settings.seed)
+            down_to = LEAST_SEEN_COSINE if batch["origin"].null_count < len(batch) else 1.0
+            filters = design_filters(width, directions, settings.cosine, settings.recall, settings.seed, down_to)
             alike = batch.filter(widths == width)
             for first in range(0, len(alike), VECTORS_PER_DECODING):
                 block = alike.slice(first, VECTORS_PER_DECODING)
-                row, name = map(np.concatenate, zip(*filters.passed(_unit(block["embedding"]).reshape(-1, width))))
+                seen = _seen_from(block["origin"], _unit(block["embedding"]).reshape(-1, width), settings.cosine)
+                row, name = map(np.concatenate, zip(*filters.passed(*seen)))
                 in_group = mix(name.view(np.int64) ^ block["group"].to_numpy()[row]).view(np.int64)
                 yield {"node": block["node"].to_numpy()[row], "filter": in_group}
 
@@ -112,6 +145,10 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)).clip(tiny), widths)
 
 
+def _unit_vectors(vectors: pa.Array) -> pa.Array:
+    return nest(_unit(vectors), offsets(list_lengths(vectors)))
+
+
 def _find_homes(postings: DataFrame) -> DataFrame:
     """For each vector that shares a filter with another: all such ``filters``, and the most popular as its ``home``."""
     shared = look_up(postings, postings.groupBy("filter").count().where("count > 1"), "filter", "inner")
