@@ -9,10 +9,10 @@ from trendspark.llm import jaccard, queries, shingles
 from trendspark.llm.balancing import Balancing
 from trendspark.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
 
-COLUMNS = ("doc_id", "n_shingles", "n_links", "component_id")
+COLUMNS = ("doc_id", "n_shingles", "linked", "component_id")
 
 
-def by_all_pairs(rows: list[tuple], percent: int = 75, length: int = 5) -> list[tuple]:
+def by_all_pairs(rows: list[tuple], percent: int = 75, length: int = 5, links: type = bool) -> list[tuple]:
     texts = [blank_separated(folded(row[1])) for row in rows]
     sets = [{tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} - {()} for words in texts]
 
@@ -21,7 +21,8 @@ def by_all_pairs(rows: list[tuple], percent: int = 75, length: int = 5) -> list[
         return common > 0 and 100 * common >= percent * (len(sets[first]) + len(sets[second]) - common)
 
     ids = [row[0] for row in rows]
-    return unordered((doc_id, len(found), *rest) for doc_id, found, rest in zip(ids, sets, classes(ids, linked)))
+    results = zip(ids, sets, classes(ids, linked))
+    return unordered((doc_id, len(found), links(count), first) for doc_id, found, (count, first) in results)
 
 
 def crowded_corpus() -> list[tuple]:
@@ -43,14 +44,33 @@ def crowded_corpus() -> list[tuple]:
     "settings",
     [
         JoinSettings(homes_per_region=12, points_per_tile=16),
-        JoinSettings(percent=40, shingle_words=2),
-        JoinSettings(balancing=Balancing(one_in=2, occurrences=15)),
+        JoinSettings(homes_per_region=2, points_per_tile=16),
+        JoinSettings(count_links=True, homes_per_region=12, points_per_tile=16),
+        JoinSettings(count_links=True, percent=40, shingle_words=2),
+        JoinSettings(count_links=True, balancing=Balancing(one_in=2, occurrences=15)),
     ],
 )
 def test_join_equals_all_pairs_however_regions_are_divided(spark, small_batches, settings):
     rows = crowded_corpus()
-    found = jaccard_join(documents(spark, rows), settings).select(*COLUMNS)
-    assert unordered(found) == by_all_pairs(rows, settings.percent, settings.shingle_words)
+    column, kind = ("n_links", int) if settings.count_links else ("linked", bool)
+    found = jaccard_join(documents(spark, rows), settings).withColumn("linked", F.col(column)).select(*COLUMNS)
+    assert unordered(found) == by_all_pairs(rows, settings.percent, settings.shingle_words, kind)
+
+
+def test_twice_the_crowd_sends_about_twice_as_much_to_the_tiles(spark, monkeypatch):
+    sent, map_batches, rng = [], jaccard.map_batches, random.Random(1)
+
+    def watched(tiles, *rest):
+        sent[-1] += tiles.count()
+        return map_batches(tiles, *rest)
+
+    monkeypatch.setattr(jaccard, "map_batches", watched)
+    original = prose(rng, 200)
+    for size in (4000, 8000):
+        sent.append(0)
+        found = jaccard_join(documents(spark, [(doc_id, edited(rng, original, 2)) for doc_id in range(size)]))
+        assert found.where("component_id = 0").count() == size
+    assert sent[1] < 2.5 * sent[0] and sent[1] < 4 * size
 
 
 def test_common_shingles_reach_no_bucket(spark, small_batches, monkeypatch):
@@ -81,8 +101,8 @@ def test_a_few_long_near_copies_are_spread_over_tiles(spark, monkeypatch):
     rng = random.Random(5)
     original = prose(rng, 3000)
     rows = [(doc_id, edited(rng, original, 35)) for doc_id in range(100)]
-    found = jaccard_join(documents(spark, rows), JoinSettings(atoms_per_tile=20_000)).select(*COLUMNS)
-    assert unordered(found) == by_all_pairs(rows)
+    found = jaccard_join(documents(spark, rows), JoinSettings(count_links=True, atoms_per_tile=20_000))
+    assert unordered(found.select("doc_id", "n_shingles", "n_links", "component_id")) == by_all_pairs(rows, links=int)
     assert max(atoms_by_tile) < 4 * 20_000
 
 

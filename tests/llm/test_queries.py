@@ -23,7 +23,7 @@ SCHEMAS = {
     "bin_id:bigint,bin_offset:bigint",
     queries.language_predictions: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double,rejected:boolean",
     queries.toxicity_scores: SCORES,
-    queries.jaccard_classes: "doc_id:bigint,n_shingles:bigint,component_id:bigint,n_links:bigint",
+    queries.jaccard_classes: "doc_id:bigint,n_shingles:bigint,component_id:bigint,linked:boolean",
     queries.shard_assignment: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,"
     "grown_shard:int",
     queries.embedding_neighbours: "query_id:bigint,rank:int,vec_id:bigint,score:double",

@@ -9,6 +9,9 @@ Unrelated texts are all at distance 1. A handful of pivots for the whole corpus
 nearly everything, and the windows would copy everything everywhere. The first pivots are instead elected near the
 documents, among those that hold the same rare shingles, and a document is only measured against regions that hold
 one of its own rarest shingles. No other region can contain a partner.
+
+No pivot separates a crowd of near copies, and its pairs are too many to try. Components do not need them: a crowd is
+first linked up through a few hundred scouts, and only documents that stay outside its main component go on searching.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from trendspark.llm.arrays import flatten, list_lengths, mix, offsets, owners, run_bounds
 from trendspark.llm.balancing import Balancing
-from trendspark.llm.components import FINDINGS, link_classes, summarise_links
+from trendspark.llm.components import FINDINGS, connected_components, link_classes, summarise_links
 from trendspark.llm.shingles import shingle_profiles
 from trendspark.llm.tasks import Columns, map_batches
 from trendspark.operators.skew import look_up
@@ -33,6 +36,7 @@ from trendspark.session import checkpoint_columns, temporary_tables
 
 ELECTIONS = 3
 PIVOTS_PER_DIVISION = 4
+SCOUTS = 256
 ATOMS_PER_PRODUCT = 2048
 MAX_BROADCAST_KEYS = 1_000_000
 _ROUNDING = 1e-9
@@ -46,11 +50,13 @@ class JoinSettings:
 
     Each side of a tile has about ``points_per_tile`` documents, or fewer if they list more than ``atoms_per_tile``. The
     default ``balancing`` calls a shingle common from about a quarter of a million documents on; rarer ones add less to
-    a bucket than it holds anyway.
+    a bucket than it holds anyway. ``count_links`` adds each document's number of links, for which all pairs of a crowd
+    of near copies must be compared.
     """
 
     percent: int = 75
     shingle_words: int = 5
+    count_links: bool = False
     homes_per_region: int = 256
     points_per_tile: int = 1024
     atoms_per_tile: int = 2_000_000
@@ -68,12 +74,12 @@ class JoinSettings:
 
 
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links, text_hash)`` for every row of ``docs``.
+    """``(doc_id, n_shingles, component_id, linked, text_hash)`` for every row of ``docs``.
 
     Words are separated by ASCII white space, with A to Z folded. A document's set holds its distinct shingles, told
     apart by 64-bit hashes; a text too short for one is a single shingle. Two documents link when their intersection is
-    at least ``percent`` of their union. ``n_links`` counts direct links, and ``component_id`` is the smallest id that
-    links lead to.
+    at least ``percent`` of their union. ``component_id`` is the smallest id that links lead to, and ``linked`` says
+    whether there is any. With ``count_links``, ``n_links`` counts the direct ones.
 
     Null and blank texts have an empty set and link with nothing. Texts of any length are used whole. Every row is a
     document of its own, also when it is repeated or shares its id; ``text_hash`` is ``xxhash64(text)`` and tells such
@@ -84,11 +90,18 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
         profiles = store(shingle_profiles(docs, settings.shingle_words, settings.percent, settings.balancing))
         rows = profiles.select("doc_id", F.col("size").alias("n_shingles"), "text_hash", "twin")
         points = store(_merge_twins(profiles))
-        regions = _divide(_first_regions(points, settings, store), points, settings, store)
-        findings = store(_join_regions(regions, points, settings))
+        members, found = _counted(_first_regions(points, settings, store), settings, store), []
+        if not settings.count_links and not members.where(_is_crowd(settings)).isEmpty():
+            found.append(store(_scout(members.where(_is_crowd(settings)), points, settings)))
+            members = _counted(_still_searching(members, found[0], settings, store), settings, store)
+        found.append(_join_regions(_divide(members, points, settings, store), points, settings))
+        findings = store(reduce(DataFrame.union, found))
+        # A link may now have been found from one of its ends only.
+        findings = findings if settings.count_links else findings.withColumn("links", F.lit(1))
         linked = look_up(rows.where("twin IS NOT NULL"), link_classes(points, findings), "twin")
         alone = rows.where("twin IS NULL").withColumns({"n_links": F.lit(0), "component_id": F.col("doc_id")})
-        result = linked.unionByName(alone).select("doc_id", "n_shingles", "component_id", "n_links", "text_hash")
+        links = [F.expr("n_links > 0 AS linked"), *(["n_links"] if settings.count_links else [])]
+        result = linked.unionByName(alone).select("doc_id", "n_shingles", "component_id", *links, "text_hash")
         return checkpoint_columns(result)
 
 
@@ -101,7 +114,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     affected = checkpoint_columns(
         jaccard_join(docs, settings)
-        .where("n_links > 0")
+        .where("linked")
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(F.max(first).alias("first"), F.count("*").alias("rows"))
         .where("NOT first OR rows > 1")
@@ -154,23 +167,46 @@ def _first_regions(points: DataFrame, settings: JoinSettings, store: Store) -> D
     return homes.selectExpr(*member, "true AS home").union(guests.selectExpr(*member, "false AS home"))
 
 
-def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+def _counted(members: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Add each region's numbers of ``homes`` and ``members``, and the size of its grid of tiles."""
+    grid = _strips(F.col("home"), settings).alias("tile_rows"), _strips(F.lit(True), settings).alias("tile_columns")
+    census = members.groupBy("region").agg(F.count_if("home").alias("homes"), F.count("*").alias("members"), *grid)
+    return store(look_up(members, census, "region"))
+
+
+def _is_crowd(settings: JoinSettings) -> Column:
+    return F.col("members") > settings.points_per_tile
+
+
+def _scout(crowds: DataFrame, points: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare all homes of each crowd with one narrow strip of its members: a single column of tiles."""
+    columns = F.greatest("tile_columns", F.floor(F.col("members") / SCOUTS))
+    return _join_regions(crowds.withColumn("tile_columns", columns), points, settings, first_column_only=True)
+
+
+def _still_searching(members: DataFrame, scouted: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Where they are fewer, make the members outside a crowd's main component its only homes.
+
+    Every link that is still missing has such a member at one end, and a home meets all members.
+    """
+    crowds = members.where(_is_crowd(settings)).join(connected_components(scouted), "node", "left")
+    crowds = store(crowds.withColumn("root", F.coalesce("root", "node")))
+    outsiders = (F.sum("count") - F.max("count")).alias("outsiders")
+    sizes = crowds.groupBy("region", "root").count()
+    main = sizes.groupBy("region").agg(F.max_by("root", "count").alias("main"), outsiders)
+    home = F.expr("if(outsiders < homes, root != main, home) AS home")
+    others = members.where(~_is_crowd(settings)).select("region", "node", "listed", "home")
+    return others.union(look_up(crowds, store(main), "region").select("region", "node", "listed", home))
+
+
+def _divide(counted: DataFrame, points: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """Divide regions recursively; returns ``(region, node, home, tile_rows, tile_columns)`` for the undivided ones.
 
     A partner of a home of pivot ``p`` is at most two radii farther from ``p`` than from its own nearest pivot. A region
-    that kept more than half of its parent's homes is a crowd that pivots do not separate, and is left to the tiles.
+    whose division would not halve its comparisons is a crowd that pivots do not separate, and is left to the tiles.
     """
-    leaves = []
-    members = members.withColumn("parent_homes", F.lit(None).cast("long"))
-    crowded = (F.col("homes") > settings.homes_per_region) & F.expr("parent_homes IS NULL OR 2 * homes <= parent_homes")
-    grid = _strips(F.col("home"), settings).alias("tile_rows"), _strips(F.lit(True), settings).alias("tile_columns")
-    while True:
-        census = members.groupBy("region").agg(F.count_if("home").alias("homes"), *grid)
-        counted = store(look_up(members, census, "region"))
-        leaves.append(counted.where(~crowded))
-        parents = counted.where(crowded)
-        if parents.isEmpty():
-            return reduce(DataFrame.union, leaves)
+    leaves, comparisons = [], F.sum(F.col("homes").cast("double"))
+    while not (parents := counted.where(F.col("homes") > settings.homes_per_region)).isEmpty():
         seat = F.pmod(F.xxhash64("region", "node"), F.lit(PIVOTS_PER_DIVISION))
         pivots = parents.where("home").groupBy("region", seat).agg(F.min("node").alias("pivot"))
         measured = _measure(look_up(parents.drop("listed"), pivots.select("region", "pivot"), "region"), points)
@@ -183,9 +219,16 @@ def _divide(members: DataFrame, points: DataFrame, settings: JoinSettings, store
                 "node",
                 "listed",
                 (F.col("home") & (F.col("pivot") == F.col("nearest.pivot"))).alias("home"),
-                F.col("homes").alias("parent_homes"),
+                F.col("region").alias("parent"),
             )
         )
+        children = _counted(members, settings, store)
+        before = parents.groupBy("region").agg(comparisons.alias("before"))
+        after = children.groupBy(F.col("parent").alias("region")).agg(comparisons.alias("after"))
+        divided = store(before.join(after, "region").where("2 * after <= before").select("region"))
+        leaves.append(look_up(counted, divided, "region", "anti"))
+        counted = look_up(children, divided.toDF("parent"), "parent", "semi").drop("parent")
+    return reduce(DataFrame.unionByName, leaves, counted)
 
 
 def _strips(chosen: Column, settings: JoinSettings) -> Column:
@@ -211,15 +254,20 @@ def _common_weight(atoms: pa.Array, weights: pa.Array, others: pa.Array) -> pa.A
     return pa.array(np.bincount(row[common], flatten(weights)[common], len(atoms)).astype(np.int64))
 
 
-def _join_regions(regions: DataFrame, points: DataFrame, settings: JoinSettings) -> DataFrame:
+def _join_regions(
+    regions: DataFrame, points: DataFrame, settings: JoinSettings, first_column_only: bool = False
+) -> DataFrame:
     """Compare homes with members. A large region becomes a grid of tiles, with homes by row and members by column."""
     placed = regions.where("tile_rows > 0").withColumns(
         {"own_row": F.pmod(F.xxhash64("node"), "tile_rows"), "own_column": F.pmod(F.xxhash64("node"), "tile_columns")}
     )
     asks = F.col("home") & (F.col("tile_row") == F.col("own_row"))
-    columns = F.when(asks, F.sequence(F.lit(0), F.col("tile_columns") - 1)).otherwise(F.array("own_column"))
+    last_column = F.lit(0) if first_column_only else F.col("tile_columns") - 1
+    all_rows, all_columns = F.sequence(F.lit(0), F.col("tile_rows") - 1), F.sequence(F.lit(0), last_column)
+    rows = F.when(F.col("own_column") <= last_column, all_rows).when(F.col("home"), F.array("own_row"))
+    columns = F.when(asks, all_columns).otherwise(F.array("own_column"))
     tiles = (
-        placed.withColumn("tile_row", F.explode(F.sequence(F.lit(0), F.col("tile_rows") - 1)))
+        placed.withColumn("tile_row", F.explode(rows))
         .withColumn("tile_column", F.explode(columns))
         .select(
             F.xxhash64("region", "tile_row", "tile_column").alias("tile"),

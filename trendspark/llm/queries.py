@@ -119,7 +119,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, and its number of direct links."""
+    """Each document's class of near copies, and whether it has any."""
     return jaccard_join(read_documents(spark, data_dir)).drop("text_hash")
 
 
