@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,9 +37,10 @@ def is_vector(rows: DataFrame, column: str) -> bool:
     return column in rows.columns and isinstance(rows.schema[column].dataType, ArrayType)
 
 
-def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _values(rows: DataFrame, columns: Sequence[str], skipped: Collection[int] = ()) -> DataFrame:
     """One row per number, keyed by two small integers so that grouping is cheap. NaN counts as null."""
     vectors = ((F.col(name) if is_vector(rows, name) else F.array(name)).cast("array<double>") for name in columns)
+    vectors = (F.lit(None) if number in skipped else vector for number, vector in enumerate(vectors))
     return (
         in_long_tasks(rows)
         .select(F.posexplode(F.array(*vectors)).alias("column_number", "vector"))
@@ -99,6 +100,7 @@ def _medians(rows: DataFrame, columns: Sequence[str], tolerance: float) -> DataF
         settled += [found for found in brackets if found["median"] is not None or not found["value_count"]]
         if not unsettled:
             return _named(constant_rows(rows.sparkSession, settled, _BRACKET_FIELDS), rows, columns)
+        values = _values(rows, columns, set(range(len(columns))) - {found["column_number"] for found in unsettled})
         # One bracket per feature: no larger than a single input row.
         inside = values.join(F.broadcast(constant_rows(rows.sparkSession, unsettled, _BRACKET_FIELDS)), _ELEMENT)
         place = F.floor((value - F.col("low")) / (F.col("high") - F.col("low")) * BUCKETS_PER_BRACKET)

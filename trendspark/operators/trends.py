@@ -39,18 +39,19 @@ def peak_metrics(changes: DataFrame) -> DataFrame:
     The log may come from anywhere: rows may be missing, repeated or in any order, and nulls are skipped.
     """
     require_columns(changes.columns, REQUIRED_CHANGE_COLUMNS, "The change log")
-    return changes.groupBy("video_id").agg(*_peak_aggregates())
+    return changes.groupBy("video_id").agg(*_peak_aggregates(F.count_distinct("previous_timestamp")))
 
 
 def trend_metrics(changes: DataFrame) -> DataFrame:
-    """All metrics of a change log in one aggregate; Catalyst drops those that the caller does not select."""
-    metrics = _with_endpoints(changes, _peak_aggregates() + _movement_aggregates())
+    """All metrics of a complete change log in one aggregate; Catalyst drops those that the caller does not select."""
+    metrics = _with_endpoints(changes, _peak_aggregates(_chained_times()) + _movement_aggregates())
     return metrics.withColumn(LABEL, reached_top(F.col("peak_position")))
 
 
 def trend_outcomes(changes: DataFrame) -> DataFrame:
-    """For every video that moved: whether it reached the top 10, and how it got there."""
-    return _with_endpoints(changes, _peak_aggregates()).withColumn(LABEL, reached_top(F.col("peak_position")))
+    """For every video of a complete change log: whether it reached the top 10, and how it got there."""
+    outcomes = _with_endpoints(changes, _peak_aggregates(_chained_times()))
+    return outcomes.withColumn(LABEL, reached_top(F.col("peak_position")))
 
 
 def trend_dynamics(changes: DataFrame) -> DataFrame:
@@ -68,14 +69,23 @@ def _with_endpoints(changes: DataFrame, aggregates: list[Column]) -> DataFrame:
     )
 
 
-def _peak_aggregates() -> list[Column]:
+def _chained_times() -> Column:
+    """The distinct ``previous_timestamp`` values, counted without a second aggregate where changes form a chain.
+
+    Each is left behind by exactly one change that takes time, unless it is the time of the very last change.
+    """
+    began, ended = F.col("previous_timestamp"), F.col("change_timestamp")
+    return F.count_if(began < ended) + (F.max(began) == F.max(ended)).cast("int")
+
+
+def _peak_aggregates(distinct_times: Column) -> list[Column]:
     began = F.col("previous_timestamp")
     in_time = (began.isNull(), began)
     opening = F.min(F.when(F.isnotnull("previous_position"), F.struct(*in_time, "previous_position")))
     best_move = F.min(F.when(F.isnotnull("new_position"), F.struct("new_position", *in_time)))
     return [
         F.least(best_move["new_position"], opening["previous_position"]).alias("peak_position"),
-        F.count_distinct(began).alias("trend_duration"),
+        distinct_times.alias("trend_duration"),
         times.whole_days(F.min(began), best_move["previous_timestamp"]).alias("time_to_peak"),
     ]
 
