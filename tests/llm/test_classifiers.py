@@ -6,10 +6,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 
 from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, unordered
 from trendspark.errors import NotTrainableError
-from trendspark.llm import quality, queries, string_kernel
+from trendspark.llm import language, quality, queries, string_kernel
 from trendspark.llm.labelled import LabelledTexts, SampleBound, labelled_sample
 from trendspark.llm.language import fit_languages, identify_languages
 from trendspark.llm.quality import QualityNetwork, fit_quality, score_quality
@@ -54,6 +55,44 @@ def test_network_gradient_equals_finite_differences():
         assert (above - below) / 2 == pytest.approx((slope * nudge).sum(), rel=1e-3)
 
 
+def test_quality_equals_a_loop_over_chunks_and_positions(quality_network):
+    net, width = quality_network, quality.FILTER_WIDTH
+    stride = quality.CHUNK_BYTES - width + 1
+
+    def logit(chunk: bytes) -> float:
+        windows = (list(chunk.ljust(quality.CHUNK_BYTES, b"\xff")[at : at + width]) for at in range(stride))
+        pooled = np.max([net.embedding[window].ravel() @ net.filters for window in windows], axis=0)
+        return np.tanh(pooled @ net.hidden + net.hidden_bias) @ net.output + net.output_bias[0]
+
+    texts = [b"", b"a", *((prose(random.Random(n), 20) + " | ka" * n).encode() for n in (0, 9, 60))]
+    for text, found in zip(texts, net.probabilities(texts)):
+        starts = range(0, max(len(text), 1), stride)
+        weights = [len(text[at : at + stride]) or 1 for at in starts]
+        mean = np.average([logit(text[at : at + quality.CHUNK_BYTES]) for at in starts], weights=weights)
+        assert found == pytest.approx(1 / (1 + np.exp(-mean)), abs=1e-5)
+
+
+def test_languages_equal_compressing_each_text_by_itself(spark):
+    rng = random.Random(5)
+    known = [(n, prose(rng, 80, lang), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
+    dictionaries = fit_languages(documents(spark, known), excerpt_characters=300)
+    settings = zstandard.ZstdCompressionParameters.from_level(1, **language._MATCHING)
+
+    def size(text: str, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        encoder = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        plain = "".join(f"{word} " for word in re.findall(r"[^\W\d]+", text.lower())).encode()
+        starts = range(0, len(plain), language.CHUNK_BYTES)
+        return sum(len(encoder.compress(b" " + plain[at : at + language.CHUNK_BYTES] + bytes(48))) for at in starts)
+
+    texts = [f"{prose(rng, n, lang).upper()}, 12 {prose(rng, 30)}" for n in (3, 30, 900) for lang in SYLLABLES]
+    for row in identify_languages(documents(spark, list(enumerate(texts))), dictionaries).collect():
+        sizes = {lang: size(row.text, content) for lang, content in dictionaries.contents.items()}
+        least, second, _ = sorted(sizes.values())
+        assert (row.lang_pred, row.lang_margin) == (min(sizes, key=sizes.get), pytest.approx(1 - least / second))
+
+
 def test_quality_covers_the_whole_text(quality_network):
     good = prose(random.Random(1), 3000).encode()
     junk = good.replace(b" ", b" | ")

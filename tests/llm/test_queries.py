@@ -7,8 +7,9 @@ import pytest
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows, sql_table
-from tests.llm.corpora import SYLLABLES, edited, odd_rows, prose, unordered
+from tests.llm.corpora import SYLLABLES, documents, edited, odd_rows, prose, unordered
 from trendspark.llm import queries, queries_sql
+from trendspark.llm.tokens import count_tokens
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 SCORES = "doc_id:bigint,held_out:boolean,score:double,predicted:int"
@@ -119,3 +120,35 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, tmp_path, ou
 
 def test_pipeline_on_empty_tables(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, folder_like(small_dir, tmp_path)).collect() == []
+
+
+def test_a_corpus_without_languages_loses_nothing_to_the_first_stage(spark, small_dir, job_log):
+    docs = documents(spark, odd_rows(random.Random(1))[:6])
+    for unlabelled in (docs, docs.drop("lang")):
+        kept = corpus_pipeline.keep_identified_languages(spark, unlabelled, small_dir)
+        assert unordered(kept) == unordered(unlabelled)
+    assert "none is dropped" in job_log.text
+
+
+@pytest.mark.parametrize(("stage", "gone"), [(1, [4, 6]), (2, []), (3, [])])
+def test_each_middle_stage_takes_odd_rows_as_they_come(spark, small_dir, stage, gone):
+    rows = odd_rows(random.Random(2))
+    kept = corpus_pipeline.STAGES[stage][1](spark, documents(spark, rows), small_dir)
+    expected = documents(spark, [row for place, row in enumerate(rows) if place not in gone])
+    assert kept.columns == expected.columns and unordered(kept) == unordered(expected)
+
+
+def test_odd_texts_are_sharded_and_packed_whole(spark, small_dir, tmp_path):
+    docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
+    docs += [{"doc_id": -1 - number, "text": text} for number, (_, text) in enumerate(odd_rows(random.Random(3)))]
+    folder, texts = folder_like(small_dir, tmp_path, documents=docs), {doc["doc_id"]: doc["text"] or "" for doc in docs}
+    shards = queries.shard_assignment(spark, folder).toPandas()
+    assert dict(zip(shards.doc_id, shards["size"])) == {key: len(text.encode()) + 16 for key, text in texts.items()}
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in shards.groupby("shard").slot)
+
+    pieces = queries.packed_sequences(spark, folder).toPandas().sort_values("bin_offset")
+    counted = count_tokens(queries.read_documents(spark, folder)).selectExpr("doc_id", "n_tokens + 1")
+    assert pieces.groupby("doc_id").n_tokens.sum().to_dict() == dict(counted.collect())
+    for _, held in pieces.groupby("bin_id"):
+        assert held.bin_offset.tolist() == [0, *held.n_tokens.cumsum()][:-1] and held.n_tokens.sum() <= 2048
+        assert held.source.dropna().is_unique and held.cluster.dropna().is_unique
