@@ -117,6 +117,7 @@ def request_features(request: dict, model: dict) -> dict:
         "channel_total_view_count": request["channel_view_count"],
         "channel_total_video_count": request["channel_video_count"],
     }
+    supplied = {name: value for name, value in supplied.items() if value is not None}
     numbers = [
         (supplied.get(entry["feature"], entry["default_value"] or 0) - entry["mean"]) / entry["deviation"]
         for entry in model["features"]
@@ -125,22 +126,28 @@ def request_features(request: dict, model: dict) -> dict:
     return {"request_id": request["request_id"], **placed, "features": numbers + indicators}
 
 
-def replies(requests: list[dict], model: dict) -> list[dict]:
+def log_odds(features: list[float], model: dict) -> float:
     nodes = {(node["tree"], node["node"]): node for node in model["nodes"]}
 
-    def leaf(node: dict, features: list[float]) -> float:
+    def leaf(node: dict) -> float:
         if node["leaf"] is not None:
             return node["leaf"]
-        side = "below" if features[node["slot"]] < node["threshold"] else "above"
-        return leaf(nodes[node["tree"], node[side]], features)
+        return leaf(nodes[node["tree"], node["below" if features[node["slot"]] < node["threshold"] else "above"]])
+
+    return sum(leaf(node) for node in model["nodes"] if node["node"] == 0)
+
 
+def rating(request: dict, model: dict) -> tuple[float, str]:
+    chance = 1 / (1 + math.exp(-log_odds(request_features(request, model)["features"], model)))
+    return chance, "high" if chance > 0.65 else "medium" if chance > 0.4 else "low"
+
+
+def replies(requests: list[dict], model: dict) -> list[dict]:
     def reply(request: dict) -> dict:
         error, chance, percent, band = request_error(request), None, None, None
         if error is None:
-            features = request_features(request, model)["features"]
-            chance = 1 / (1 + math.exp(-sum(leaf(node, features) for node in model["nodes"] if node["node"] == 0)))
+            chance, band = rating(request, model)
             percent = f"{Decimal(100 * chance).quantize(Decimal('0.01'), ROUND_HALF_EVEN)}%"
-            band = "high" if chance > 0.65 else "medium" if chance > 0.4 else "low"
         copied = {name: request[name] for name in ("request_id", "title", "filename")}
         return {**copied, "error": error, "probability_of_trending": chance, "confidence_score": percent, "band": band}
 

@@ -1,4 +1,6 @@
 from dataclasses import replace
+from functools import cache
+from itertools import permutations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,11 +8,12 @@ import pytest
 
 from tests import brute_force
 from tests.building import records, stored_records
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, sql_table
 from trendspark.encoders.base import Encoders
 from trendspark.encoders.pretrained import PretrainedImageEncoder, PretrainedTitleEncoder
 from trendspark.errors import ModelStoreError
 from trendspark.learning.model_store import load_model, save_model
+from trendspark.plans import channels_sql, history_sql
 from trendspark.plans import scoring as plans
 from trendspark.sources.tables import open_table
 
@@ -46,6 +49,58 @@ def test_replies(spark, data_dir, requests, model):
     assert_same_rows(plans.score_requests(spark, data_dir), brute_force.replies(requests, model))
 
 
+def test_explanations_average_all_orders_of_restoring_the_parts(spark, data_dir, requests, model, job_log):
+    kinds = {"title_emb_": "title", "pca": "thumbnail", "channel_total_": "channel", "channel_subscriber_": "channel"}
+    names = [entry["feature"] for entry in model["features"]]
+    parts = [next((part for start, part in kinds.items() if name.startswith(start)), None) for name in names]
+    defaults = [((entry["default_value"] or 0) - entry["mean"]) / entry["deviation"] for entry in model["features"]]
+
+    def explanation(request):
+        features = brute_force.request_features(request, model)["features"]
+
+        @cache
+        def score(withheld):
+            inputs = zip(parts + ["thumbnail"] * 9, defaults + [0] * 9, features)
+            return brute_force.log_odds([default if part in withheld else x for part, default, x in inputs], model)
+
+        orders = list(permutations(["title", "thumbnail", "channel"]))
+        effects = {
+            f"{part}_effect": sum(
+                score(frozenset(order[order.index(part) + 1 :])) - score(frozenset(order[order.index(part) :]))
+                for order in orders
+            )
+            / 6
+            for part in orders[0]
+        }
+        ends = {"base_score": score(orders[0])}, {"full_score": score(())}
+        return {"request_id": request["request_id"]} | ends[0] | effects | ends[1]
+
+    valid = {request["request_id"]: request for request in requests if not brute_force.request_error(request)}
+    assert_same_rows(plans.rating_explanations(spark, data_dir), list(map(explanation, valid.values())))
+    assert f"{len(valid)} requests were explained; errors: {{'missing_counter'" in job_log.text
+
+
+def test_the_audit_rates_each_video_as_of_its_publication(spark, data_dir, model, job_log):
+    known = f"""
+        SELECT video_id, video_id AS request_id, title, channel_subscriber_count AS subscriber_count,
+               channel_total_view_count AS channel_view_count, channel_total_video_count AS channel_video_count,
+               content AS image, peak_position, did_it_reach_the_top10 AS label
+        FROM videos JOIN ({channels_sql.STATS_AT_PUBLICATION}) USING (video_id)
+        LEFT JOIN ({history_sql.PEAK_FROM_SAMPLES}) USING (video_id)
+        LEFT JOIN thumbnail_files ON file_name = video_id || '.jpg'
+    """
+    expected = []
+    for video in sql_table(data_dir, known).to_pylist():
+        error, rating = "missing_image" if video["image"] is None else "unreadable_image", (None, None)
+        if brute_force.pixels(video["image"]) is not None:
+            error, rating = None, brute_force.rating(video, model)
+        copied = {name: video[name] for name in ("video_id", "peak_position", "label")}
+        expected.append(copied | {"error": error, "probability": rating[0], "band": rating[1]})
+    assert {row["error"] for row in expected} == {None, "missing_image", "unreadable_image"}
+    assert_same_rows(plans.deployed_model_audit(spark, data_dir), expected)
+    assert all(word in job_log.text for word in ("videos were rated", "'missing_image': ", "roc_auc", "predicted"))
+
+
 def test_rows_without_any_input_get_the_stored_defaults(spark, data_dir, model):
     (row,) = records(plans.deployed_model(spark, data_dir).prepare(spark.range(1)))
     defaults = [((entry["default_value"] or 0) - entry["mean"]) / entry["deviation"] for entry in model["features"]]

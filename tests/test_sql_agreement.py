@@ -44,6 +44,7 @@ SQL = {
     channels.category_trend_report: channels_sql.CATEGORY_TREND_REPORT,
     titles.clean_titles: titles_sql.CLEAN_TITLES,
     titles.title_features: titles_sql.TITLE_FEATURES,
+    titles.title_word_report: titles_sql.TITLE_WORD_REPORT,
     titles.wide_vector_csv_scan: titles_sql.ALL_VECTORS,
     thumbnails.thumbnail_download: thumbnails_sql.THUMBNAIL_DOWNLOAD,
     thumbnails.thumbnail_reconciliation: thumbnails_sql.THUMBNAIL_RECONCILIATION,
@@ -78,6 +79,7 @@ SQL = {
 SENSITIVE_TO_EMPTY_TABLES = [
     history.position_changes_csv_scan,
     channels.category_trend_report,
+    titles.title_word_report,
     titles.wide_vector_csv_scan,
     datasets.dataset_funnel,
     datasets.null_profile,

@@ -246,6 +246,18 @@ def score(
     scoring.score_requests(open_table(spark, requests), model, output, _encoders(spark, encoders), strict)
 
 
+@command
+def explain_requests(spark: SparkSession, requests: str, model: str, output: str, encoders: str = "") -> None:
+    """Tell for each request how much its title, thumbnail and channel add to a stored model's score."""
+    scoring.explain_requests(open_table(spark, requests), model, output, _encoders(spark, encoders))
+
+
+@command
+def audit(spark: SparkSession, data: str, model: str, output: str, encoders: str = "") -> None:
+    """Rate every video as of its publication with a stored model, and check the ratings against the chart."""
+    scoring.audit_model(spark, data, model, output, _encoders(spark, encoders))
+
+
 @command
 def stream_changes(spark: SparkSession, landing: str, output: str, every: str = "") -> None:
     """Keep the change log at <output>/changes current from arriving chart rows."""

@@ -1,15 +1,28 @@
-"""Rating planned videos in batch."""
+"""Rating videos in batch with a stored model, explaining the ratings, and checking them against the chart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
+from trendspark.functions import text
+from trendspark.functions.embeddings import UNREADABLE_IMAGE, title_vector
+from trendspark.functions.ratings import LABEL, potential_band
+from trendspark.jobs.experiments import report_quality
 from trendspark.jobs.quarantine import screened
+from trendspark.learning.explanations import EXPLANATION, explain_scores
 from trendspark.learning.model_store import load_model
-from trendspark.operators import pictures
-from trendspark.operators.requests import checked_upload_id
+from trendspark.operators import channels, pictures, thumbnails, trends
+from trendspark.operators.requests import checked_upload_id, encode_requests
+from trendspark.operators.titles import video_titles
+from trendspark.schemas import CHANNEL_COUNTERS
 from trendspark.sources.stored import store
+from trendspark.sources.tables import read_tables
+
+log = logging.getLogger(__name__)
 
 
 def score_requests(
@@ -23,3 +36,55 @@ def score_requests(
     model = load_model(requests.sparkSession, model_path).require_encoders(encoders)
     with screened(model.reply(requests, encoders), pictures.REQUEST, checked_upload_id(), output, strict) as replies:
         return store(replies, output)
+
+
+def explain_requests(
+    requests: DataFrame, model_path: str, output: str, encoders: Encoders = SIMPLE_ENCODERS
+) -> DataFrame:
+    """Publish for each valid request how much its title, thumbnail and channel add to its log odds.
+
+    Invalid requests are counted in the log and get no row.
+    """
+    model = load_model(requests.sparkSession, model_path).require_encoders(encoders)
+    explained = explain_scores(model, encode_requests(requests, encoders))
+    explained = explained.select("request_id", *EXPLANATION, "error", "refusal")
+    with screened(explained, pictures.REQUEST, checked_upload_id(), output) as every:
+        _report_errors(every, "requests were explained")
+        return store(every.where(F.isnull("error")).drop("error"), output)
+
+
+def audit_model(
+    spark: SparkSession, data_dir: str, model_path: str, output: str, encoders: Encoders = SIMPLE_ENCODERS
+) -> DataFrame:
+    """Rate every video of a data folder as the model would have at its publication, beside what became of it.
+
+    The inputs are the title, the video's own thumbnail and the channel's counters of that time; missing counters take
+    the model's defaults. A video without a readable picture gets an ``error``. The quality of the ratings is logged.
+    """
+    model = load_model(spark, model_path).require_encoders(encoders)
+    names = ("videos", "thumbnail_files", "channel_statistics_log", "video_stats")
+    videos, files, counter_log, video_stats = read_tables(spark, data_dir, *names)
+    counters = channels.stats_at_publication(videos, counter_log).select("video_id", *CHANNEL_COUNTERS)
+    pictured = thumbnails.with_thumbnail_vectors(video_titles(videos).join(counters, "video_id"), files, encoders.image)
+    error = F.when(F.isnotnull("refusal"), UNREADABLE_IMAGE).when(F.isnull("image_emb"), "missing_image")
+    title_emb = title_vector(F.when(error.isNull(), text.clean_title("title")), encoders.title)
+    probability = F.when(error.isNull(), F.col("probability"))
+    rated = model.score(pictured.withColumn("title_emb", title_emb)).select(
+        "video_id",
+        error.alias("error"),
+        probability.alias("probability"),
+        potential_band(probability).alias("band"),
+        "refusal",
+    )
+    outcomes = trends.peak_from_samples(video_stats).select("video_id", "peak_position", F.col(LABEL).alias("label"))
+    file_name = F.when(~F.col("error").eqNullSafe("missing_image"), thumbnails.thumbnail_name("video_id"))
+    with screened(rated, pictures.FILE, file_name, output) as ratings:
+        audit = store(ratings.join(outcomes, "video_id", "left"), output)
+    _report_errors(audit, "videos were rated")
+    report_quality(audit.dropna(subset=["probability", "label"]).withColumn("model_name", F.lit(model.name)))
+    return audit
+
+
+def _report_errors(rows: DataFrame, success: str) -> None:
+    errors = dict(rows.groupBy("error").count().collect())
+    log.info("%d %s; errors: %s", errors.pop(None, 0), success, dict(sorted(errors.items())))

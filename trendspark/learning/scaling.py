@@ -29,6 +29,11 @@ class NumericFeature:
     mean: float
     deviation: float
 
+    @property
+    def scaled_default(self) -> float:
+        """What a model sees in place of a missing value."""
+        return ((self.default_value or 0.0) - self.mean) / self.deviation if self.deviation > 0 else 0.0
+
 
 @dataclass(frozen=True)
 class Scaling:

@@ -95,7 +95,7 @@ class TreeEnsemble:
 
     def staged_log_odds(self, features: Column, rounds: Sequence[int]) -> Column:
         """The log odds after each of the given numbers of trees, from one walk through them."""
-        leaves, last_trees = self._leaf_finder(), np.array(rounds) - 1
+        leaves, last_trees = self.leaf_finder(), np.array(rounds) - 1
         return map_vectors(features, self.width, lambda matrix: leaves(matrix).cumsum(axis=1)[:, last_trees])
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ class TreeEnsemble:
         log_odds = self.staged_log_odds(F.col("features"), [len(self.tree_ids)])
         return rows.withColumn("probability", logistic(F.get(log_odds, 0)))
 
-    def _leaf_finder(self) -> Callable[[np.ndarray], np.ndarray]:
+    def leaf_finder(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function that walks all rows through all trees a level at a time. Leaves point to themselves."""
         place = {(node.tree, node.node): index for index, node in enumerate(self.nodes)}
         roots = np.array([place[tree, 0] for tree in self.tree_ids])

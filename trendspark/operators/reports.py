@@ -1,4 +1,4 @@
-"""Summaries of per-video trend metrics by thumbnail style, category and channel."""
+"""Summaries of per-video trend metrics by thumbnail style, category, channel and title word."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.errors import MissingColumnError
+from trendspark.functions import text
 from trendspark.functions.literals import constant_rows
 from trendspark.functions.ratings import LABEL
+from trendspark.operators.titles import video_titles
 from trendspark.schemas import require_columns
+from trendspark.session import checkpoint_columns
 
 log = logging.getLogger(__name__)
 
@@ -125,3 +128,37 @@ def success_by_channel_size(outcomes: DataFrame, videos: DataFrame, current_snap
         (top_ten_videos / video_count).alias("top_ten_rate"),
         F.percentile("peak_position", 0.5, F.col("count")).alias("median_peak_position"),
     )
+
+
+def title_word_report(outcomes: DataFrame, videos: DataFrame) -> DataFrame:
+    """For every title word: how often its videos reached the top 10, and how unlikely that is to be chance.
+
+    ``lift`` compares the word's rate with that of all videos, and ``chi_square`` is Pearson's statistic for having the
+    word against the label. Either is null where it would divide by zero. A word counts once per video, and keeps its
+    Turkish letters.
+    """
+    titled = outcomes.select("video_id", "peak_position", LABEL).join(video_titles(videos), "video_id")
+    # Every video also counts under the empty word, which gives the totals from the same pass.
+    words = F.array_union(F.split(text.clean_title("title", keep_turkish=True), " "), F.array(F.lit("")))
+    counts = checkpoint_columns(
+        titled.withColumn("word", F.explode(words))
+        .groupBy("word")
+        .agg(
+            F.count("*").alias("video_count"),
+            F.sum(LABEL).alias("top_ten_videos"),
+            F.avg("peak_position").alias("mean_peak_position"),
+        )
+    )
+    _, total, hits, _ = counts.where(F.col("word") == "").first() or ("", 0, 0, None)
+    having, rate = F.col("video_count"), F.col("top_ten_videos") / F.col("video_count")
+    excess = F.col("top_ten_videos").cast("decimal(18)") * total - having.cast("decimal(18)") * hits
+    margins = having.cast("double") * (total - having) * float(hits * (total - hits))
+    return counts.where(F.col("word") != "").select(
+        "word",
+        "video_count",
+        "top_ten_videos",
+        rate.alias("top_ten_rate"),
+        F.try_divide(rate * total, F.lit(hits)).alias("lift"),
+        F.try_divide(total * excess.cast("double") ** 2, margins).alias("chi_square"),
+        "mean_peak_position",
+    )

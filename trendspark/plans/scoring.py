@@ -40,6 +40,17 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_requests(pending, table_path(data_dir, "serving_model"), scratch_path(spark, "replies"))
 
 
+def rating_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much its title, thumbnail and channel raised or lowered the deployed model's score of each valid request."""
+    pending = read_table(spark, data_dir, "scoring_requests")
+    return jobs.explain_requests(pending, table_path(data_dir, "serving_model"), scratch_path(spark, "explanations"))
+
+
+def deployed_model_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's rating of every video at its publication, beside the best rank that it then reached."""
+    return jobs.audit_model(spark, data_dir, table_path(data_dir, "serving_model"), scratch_path(spark, "audit"))
+
+
 def raw_to_scored_requests(spark: SparkSession, data_dir: str, recipe: Recipe = SERVING) -> DataFrame:
     """The reply to each request from a model newly trained on raw titles and thumbnails, stored and loaded."""
     pending = read_table(spark, data_dir, "scoring_requests")

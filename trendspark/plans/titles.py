@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.jobs.features import write_title_features
-from trendspark.operators import statistics, titles
+from trendspark.operators import reports, statistics, titles, trends
 from trendspark.schemas import TABLES
 from trendspark.session import run_concurrently, scratch_path
 from trendspark.sources.csv_files import read_csv, write_csv
@@ -25,6 +25,12 @@ def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_title_features(spark, data_dir, scratch_path(spark, "title_features"))
 
 
+def title_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title words go with a top-10 run among the videos that moved, and how strong the evidence is."""
+    video_stats, videos = read_tables(spark, data_dir, "video_stats", "videos")
+    return reports.title_word_report(trends.peak_from_samples(video_stats).where("has_changes"), videos)
+
+
 def wide_vector_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and image vectors as they come back from CSV files with one column per element."""
 
