@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ COPY_LETTERS = 48
 BIAS, HARMLESS = -1.5, -1.0
 PORTION_BYTES = 1 << 18
 
+_OCCASION_BITS = (USES_PER_TEXT * PORTION_BYTES).bit_length()
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "margin": pa.float64()})
 _RESULT = pa.schema({"toxicity": pa.float64(), "toxic_sentences": pa.list_(_SPAN)})
 
@@ -121,7 +123,10 @@ class ToxicityModel:
 
 def fit_toxicity(sample: LabelledTexts, training: Training = Training()) -> ToxicityModel:
     """Learn from texts labelled 1 for toxic. If no wording tells the classes apart, every text gets the prior."""
-    witnesses = list(_witnesses(sample)) if sample.has_both_classes else []
+    clean_texts, toxic_texts = (list(compress(sample.texts, sample.labels == label)) for label in (0, 1))
+    # The machine learns its own clean texts by heart, so every third one is kept from it for the calibration.
+    toxic_parts, unseen, taught = map(_parts, (toxic_texts, clean_texts[::3], clean_texts[1::3] + clean_texts[2::3]))
+    witnesses = list(_witnesses(toxic_parts, unseen + taught))
     if not witnesses:
         return ToxicityModel(KernelSum(np.empty(0, np.uint64), np.empty(0)), np.array([0, 0, 0, sample.prior_logit]))
 
@@ -131,16 +136,14 @@ def fit_toxicity(sample: LabelledTexts, training: Training = Training()) -> Toxi
     for cue, uses in cues.most_common((training.landmarks + 1) // 2):
         toxic[cue] += uses + 1
         toxic.update({disguise: uses / 8 for disguise in _disguises(cue, training.disguises_per_cue, random)})
-    parts = [Sentences.of(texts) for _, texts in portions(pa.array(sample.texts), PORTION_BYTES)]
-    # The machine learns its own clean texts by heart, so every third one is kept from it for the calibration.
-    is_taught = (sample.labels == 0) & (np.cumsum(sample.labels == 0) % 3 != 1)
-    is_clean = np.repeat(is_taught, np.concatenate([part.per_text for part in parts]))
-    for _ in range(training.passes):
+    for number in range(training.passes):
         weights = np.array([*toxic.values(), *(-uses for uses in clean.values())])
         machine = _fit_machine(np.array([*toxic, *clean], object), training.cost * weights, training.landmarks)
-        summaries, mistaken = _review(machine, parts, is_clean, training.spans_per_pass)
-        clean |= mistaken
-    return ToxicityModel(machine, _calibrate(summaries[~is_taught], sample.labels[~is_taught], sample.prior))
+        if number + 1 < training.passes:
+            clean |= _most_suspicious(machine, taught, training.spans_per_pass)
+    summaries = np.concatenate([part.summaries(part.worst(_margins(machine, part))) for part in unseen + toxic_parts])
+    labels = np.repeat([0, 1], [len(summaries) - len(toxic_texts), len(toxic_texts)])
+    return ToxicityModel(machine, _calibrate(summaries, labels, sample.prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -158,57 +161,77 @@ def _margins(machine: KernelSum, sentences: Sentences) -> np.ndarray:
     return machine.slide(sentences.letters, SPAN_LETTERS).round(6) + BIAS
 
 
-def _witnesses(sample: LabelledTexts) -> Iterator[tuple[str, str]]:
+def _parts(texts: list[bytes]) -> list[Sentences]:
+    return [Sentences.of(some) for _, some in portions(pa.array(texts, pa.binary()), PORTION_BYTES)]
+
+
+def _witnesses(toxic: list[Sentences], clean: list[Sentences]) -> Iterator[tuple[str, str]]:
     """Of each sentence that is labelled toxic: its cue, widened to whole words, and the span around that.
 
     A cue must have more evidence than chance would give to one of all the runs; for a text's best, half of that does.
     """
-    sentences = Sentences.of(sample.texts)
-    letters, text = sentences.letters, owners(sentences.per_text)
-    evidence, lengths = _evidence(letters, text.astype(np.uint32).repeat(np.diff(letters.bounds)), sample.labels)
-    best, telling, ends = sentences.worst(evidence), np.log1p(len(evidence)), letters.ends
-    plausible = min(telling / 2, best.max(initial=0))
-    for sentence in np.flatnonzero((best > 0) & (best >= sentences.worst_by_text(best).clip(plausible, telling)[text])):
-        start = sentences.worst_place(evidence, sentence)
-        end = start + lengths[start]
-        first = max(letters.bounds[sentence], (start + end - SPAN_LETTERS) // 2)
-        last = min(first + SPAN_LETTERS, ends[sentence])
-        breaks = first + np.flatnonzero(letters.breaks[first : last + 1])
-        start, end = max(breaks[breaks <= start], default=start), min(breaks[breaks >= end], default=end)
-        yield letters.spell(start, end), letters.spell(first, last)
-
-
-def _evidence(letters: Letters, text: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """At each place of a toxic text: the log likelihood ratio of the run that is likeliest a cue, and its length."""
-    evidence, lengths = np.zeros(len(text), np.float32), np.zeros(len(text), np.uint8)
-    counted, blanks = _first_copies(letters), offsets(letters.codes == 0)
-    occasion = USES_PER_TEXT * text + np.arange(len(text), dtype=np.uint32) % USES_PER_TEXT
-    is_toxic, bits = (labels == 1).repeat(USES_PER_TEXT), (USES_PER_TEXT * len(labels)).bit_length()
-    for length, hashes in letters.runs(CUE_LENGTHS):
-        places = np.flatnonzero((blanks[length:] == blanks[:-length])[: len(hashes)] & counted[: len(hashes)])
-        uses = distinct(mix(hashes[places]) << bits | occasion[places])
-        bounds, in_toxic = run_bounds(uses >> bits), is_toxic[uses % (1 << bits)]
-        if not 0 < in_toxic.sum() < len(uses):
+    found, telling = _evidence(toxic, clean), np.log1p(sum(len(part.letters.codes) for part in toxic + clean))
+    plausible = min(telling / 2, max((evidence.max(initial=0) for evidence, _ in found), default=0))
+    for part, (evidence, lengths) in zip(toxic, found):
+        letters, ends, best = part.letters, part.letters.ends, part.worst(evidence)
+        needed = part.worst_by_text(best).clip(plausible, telling)[owners(part.per_text)]
+        for sentence in np.flatnonzero((best > 0) & (best >= needed)):
+            start = part.worst_place(evidence, sentence)
+            end = start + lengths[start]
+            first = max(letters.bounds[sentence], (start + end - SPAN_LETTERS) // 2)
+            last = min(first + SPAN_LETTERS, ends[sentence])
+            breaks = first + np.flatnonzero(letters.breaks[first : last + 1])
+            start, end = max(breaks[breaks <= start], default=start), min(breaks[breaks >= end], default=end)
+            yield letters.spell(start, end), letters.spell(first, last)
+
+
+def _evidence(toxic: list[Sentences], clean: list[Sentences]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """At each place of each toxic part: the log likelihood ratio of the run that is likeliest a cue, and its length."""
+    found = [(np.zeros(len(part.letters.codes), "f"), np.zeros(len(part.letters.codes), np.uint8)) for part in toxic]
+    classes = [list(zip(parts, _first_copies(parts))) for parts in (toxic, clean)]
+    for length in CUE_LENGTHS:
+        uses = [_uses(parts, length) for parts in classes]
+        if not all(map(len, uses)):
             continue
-        places = places[is_toxic[occasion[places]]]
-        keys = mix(hashes[places]) << bits
-        order = np.argsort(keys)
-        places, run = places[order], uses[bounds[:-1]].searchsorted(keys[order])
-        toxic, total = np.add.reduceat(in_toxic, bounds[:-1], dtype=np.int32)[run], bounds[run + 1] - bounds[run]
-        # Of runs with the same uses, the longest wins.
-        found = (toxic * np.log(CUE_ODDS) - total * np.log1p((CUE_ODDS - 1) * in_toxic.mean())) * (1 + length / 1000)
-        better = found > evidence[places]
-        evidence[places[better]], lengths[places[better]] = found[better], length
-    return evidence, lengths
-
-
-def _first_copies(letters: Letters) -> np.ndarray:
-    """Marks the places that lie in no long run which also stands at an earlier place."""
-    ((_, hashes),) = letters.runs([COPY_LETTERS])
-    repeats = np.arange(len(letters.codes)) < len(hashes)
-    repeats[np.unique(hashes, return_index=True)[1]] = False
-    so_far = np.pad(repeats, (COPY_LETTERS, 0)).cumsum(dtype=np.int32)
-    return so_far[COPY_LETTERS:] == so_far[:-COPY_LETTERS]
+        per_use = np.log1p((CUE_ODDS - 1) * len(uses[0]) / sum(map(len, uses)))
+        for (part, counted), (evidence, lengths) in zip(classes[0], found):
+            places, runs = _counted_runs(part.letters, counted, length)
+            runs, run = np.unique(runs, return_inverse=True)
+            in_toxic, in_clean = (own.searchsorted(runs, "right") - own.searchsorted(runs) for own in uses)
+            # Of runs with the same uses, the longest wins.
+            ratios = ((in_toxic * np.log(CUE_ODDS) - (in_toxic + in_clean) * per_use) * (1 + length / 1000))[run]
+            better = ratios > evidence[places]
+            evidence[places[better]], lengths[places[better]] = ratios[better], length
+    return found
+
+
+def _counted_runs(letters: Letters, counted: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places at which a run counts, and its hash with the last ``_OCCASION_BITS`` left free."""
+    ((_, hashes),), blanks = letters.runs([length]), offsets(letters.codes == 0)
+    places = np.flatnonzero((blanks[length:] == blanks[:-length])[: len(hashes)] & counted[: len(hashes)])
+    return places, mix(hashes[places]).view(np.int64) << _OCCASION_BITS
+
+
+def _uses(parts: list[tuple[Sentences, np.ndarray]], length: int) -> np.ndarray:
+    """The hashes of all runs in ascending order, each up to ``USES_PER_TEXT`` times for every text that has it."""
+    uses = [np.empty(0, np.int64)]
+    for part, counted in parts:
+        places, runs = _counted_runs(part.letters, counted, length)
+        text = owners(part.per_text).repeat(np.diff(part.letters.bounds))[places]
+        uses.append(distinct(runs + USES_PER_TEXT * text + places % USES_PER_TEXT) >> _OCCASION_BITS << _OCCASION_BITS)
+    return np.sort(np.concatenate(uses))
+
+
+def _first_copies(parts: list[Sentences]) -> Iterator[np.ndarray]:
+    """Marks the places that lie in no long run which also stands earlier. One run in eight, by its hash, is tried."""
+    seen = np.empty(0, np.uint64)
+    for part in parts:
+        ((_, hashes),) = part.letters.runs([COPY_LETTERS])
+        tried, repeats = np.flatnonzero(mix(hashes) % 8 == 0), np.zeros(len(part.letters.codes), bool)
+        earlier, (seen, firsts) = len(seen), np.unique(np.append(seen, hashes[tried]), return_index=True)
+        repeats[np.delete(tried, firsts[firsts >= earlier] - earlier)] = True
+        so_far = np.pad(repeats, (COPY_LETTERS, 0)).cumsum()
+        yield so_far[COPY_LETTERS:] == so_far[:-COPY_LETTERS]
 
 
 def _disguises(cue: str, count: int, random: np.random.Generator) -> Iterator[str]:
@@ -222,19 +245,17 @@ def _disguises(cue: str, count: int, random: np.random.Generator) -> Iterator[st
             yield cue[:place] + inserted + cue[place:]
 
 
-def _review(machine: KernelSum, parts: list[Sentences], is_clean: np.ndarray, count: int) -> tuple[np.ndarray, Counter]:
-    """The summaries of all texts, and the ``count`` most suspicious spans of clean sentences with their uses."""
-    summaries, uses, suspicion = [], Counter(), {}
-    for part, clean in zip(parts, np.split(is_clean, np.cumsum([len(part.starts) for part in parts]))):
+def _most_suspicious(machine: KernelSum, parts: list[Sentences], count: int) -> Counter:
+    """The ``count`` spans with the largest margins, at most one from a sentence, and how often each was that one."""
+    uses, suspicion = Counter(), {}
+    for part in parts:
         margins, ends = _margins(machine, part), part.letters.ends
         worst = part.worst(margins)
-        summaries.append(part.summaries(worst))
-        for sentence in _largest((worst - HARMLESS) * clean, count):
+        for sentence in _largest(worst - HARMLESS, count):
             start = part.worst_place(margins, sentence)
             span = part.letters.spell(start, min(start + SPAN_LETTERS, ends[sentence]))
             uses[span], suspicion[span] = uses[span] + 1, worst[sentence]
-    chosen = sorted(suspicion, key=suspicion.get, reverse=True)[:count]
-    return np.concatenate(summaries), Counter({span: uses[span] for span in chosen})
+    return Counter({span: uses[span] for span in sorted(suspicion, key=suspicion.get, reverse=True)[:count]})
 
 
 def _largest(values: np.ndarray, count: int) -> np.ndarray:
