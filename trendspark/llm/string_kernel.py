@@ -12,12 +12,10 @@ import sys
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from trendspark.llm.arrays import GOLDEN, matches, mix, offsets, owners, run_bounds
 
@@ -28,6 +26,7 @@ RUN_LENGTHS, RUN_WEIGHT = (3, 4, 6), 1.0
 
 # So many blanks follow each string that no subsequence reaches the next one.
 _PADDING = MAX_SKIPPED + 1
+_SLOT_BITS = 19
 _FACTORS = mix(np.arange(LETTERS)) | np.uint64(1)
 
 
@@ -90,7 +89,7 @@ def _letters_and_line_feed() -> np.ndarray:
 
 @dataclass(frozen=True)
 class KernelSum:
-    """A weighted sum of kernels with landmarks, folded into one weight for each of the landmarks' subsequences."""
+    """A weighted sum of kernels with landmarks, folded into one weight for each of their sorted subsequences."""
 
     subsequences: np.ndarray
     weights: np.ndarray
@@ -100,17 +99,38 @@ class KernelSum:
 
         It is what has ended by the span's end less what began before its start, so no span is looked at by itself.
         """
-        size, known = len(letters.codes), pa.array(self.subsequences, pa.uint64())
+        size = len(letters.codes)
         begun, ended = np.zeros(size), np.zeros(size)
         for extent, weight, hashes in letters.features():
-            entries = pc.index_in(hashes, known)
-            places = pc.indices_nonzero(entries.is_valid()).to_numpy().view(np.int64)
-            values = weight * self.weights[entries.drop_null().to_numpy()]
+            places, entries = self._find(hashes)
+            values = weight * self.weights.take(entries)
             begun[places] += values
             ended[places + extent - 1] += values
         stops = np.minimum(np.arange(size) + width, letters.bounds[1:].repeat(np.diff(letters.bounds)))
         return ended.cumsum()[stops - 1] - (begun.cumsum() - begun)
 
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the known hashes, and their entries. A hash's first bits say where to look, if anywhere."""
+        is_used, first_entries = self._slots
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        places = np.flatnonzero(is_used.take(slots))
+        entries, wanted = first_entries.take(slots.take(places)).astype(np.int64), hashes.take(places)
+        further = np.flatnonzero(self.subsequences.take(entries) < wanted)
+        entries[further] = self.subsequences[:-1].searchsorted(wanted[further])
+        known = np.flatnonzero(self.subsequences.take(entries) == wanted)
+        return places.take(known), entries.take(known)
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        slots, firsts = np.unique(self.subsequences >> (64 - _SLOT_BITS), return_index=True)
+        is_used = np.zeros(1 << _SLOT_BITS, bool)
+        first_entries = np.zeros(len(is_used), np.min_scalar_type(len(self.subsequences)))
+        is_used[slots], first_entries[slots] = True, firsts
+        return is_used, first_entries
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.subsequences, self.weights)
+
 
 class Landmarks:
     """The spans against which all others are measured."""
