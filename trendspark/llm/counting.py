@@ -50,7 +50,9 @@ class HashFilter:
 def summed(table: pa.Table) -> pa.Table:
     """The sum of the last column for each distinct value of the others."""
     *keys, value = table.column_names
-    sums = table.group_by(keys, use_threads=False).aggregate([(value, "sum")])
+    # Arrow groups binary keys much faster if their offsets have 32 bits.
+    narrow = (field.with_type(pa.binary()) if field.type == pa.large_binary() else field for field in table.schema)
+    sums = table.cast(pa.schema(narrow)).group_by(keys, use_threads=False).aggregate([(value, "sum")])
     return sums.select([*keys, f"{value}_sum"]).rename_columns(table.column_names)
 
 
