@@ -88,5 +88,6 @@ def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right, n = 10**14 - 1, 10**14, 10**15, 10**16
     counts = spark.createDataFrame([("aa", "x", left), ("aa", "y", right)], "lang string, phrase string, count long")
     candidate = spark.sql(f"SELECT 'aa' AS lang, 'x y' AS phrase, {a} AS a, array('x', 'y') AS words")
-    (found,) = collocations._weakest_cuts(candidate, counts, spark.sql(f"SELECT 'aa' AS lang, {n + 100} AS n")).collect()
+    sizes = spark.sql(f"SELECT 'aa' AS lang, {n + 100} AS n")
+    (found,) = collocations._weakest_cuts(candidate, counts, sizes).collect()
     assert found.score == 1000 * a * (n + 100) // (left * right) == 9999

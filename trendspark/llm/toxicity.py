@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trendspark.llm.arrays import distinct, mix, nest, offsets, owners, records, run_bounds
+from trendspark.llm.arrays import distinct, mix, nest, offsets, owners, records
 from trendspark.llm.labelled import LabelledTexts, sigmoid
 from trendspark.llm.string_kernel import KernelSum, Landmarks, Letters
 from trendspark.llm.tasks import Columns, annotate, portions
