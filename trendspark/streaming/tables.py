@@ -74,6 +74,7 @@ def start_thumbnail_vectors(
     files: DataFrame, output: str, encoder: ImageEncoder = SIMPLE_ENCODERS.image, every: str | None = None
 ) -> StreamingQuery:
     """Encode picture files as they arrive. Spark's file sink records each finished batch exactly once."""
+    check_decoders(files.sparkSession)
     return checkpointed(thumbnail_vectors(files, encoder), output, every).format("parquet").start(output)
 
 
