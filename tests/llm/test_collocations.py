@@ -4,10 +4,11 @@ from collections import Counter
 from dataclasses import replace
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, folded, odd_rows, prose, unordered
-from trendspark.llm import collocations
+from trendspark.llm import collocations, counting
 from trendspark.llm.collocations import CollocationSettings, mine_collocations
 from trendspark.llm.counting import HashFilter
 from trendspark.llm.prefix_free import frequent_phrases, parse_dictionary
@@ -68,6 +69,21 @@ def test_odd_rows_without_a_language_column(spark):
     assert unordered(found) == by_counting_everything(rows, settings)
 
 
+@pytest.mark.parametrize("texts", [[None, "", "?!"], ["one"], ["no pair of these words is frequent", "a. " * 200]])
+def test_a_corpus_without_a_frequent_phrase_gives_no_rows(spark, texts):
+    assert mine_collocations(documents(spark, list(enumerate(texts)))).collect() == []
+
+
+def test_partial_sums_stay_whole_when_a_task_has_to_hand_them_on_early(monkeypatch):
+    monkeypatch.setattr(counting, "HELD_ROWS", 20)
+    rng, totals = random.Random(8), Counter()
+    parts = [[b"%d" % rng.randrange(60) for _ in range(15)] for _ in range(40)]
+    handed_on = list(counting.partial_sums(pa.table({"key": keys, "count": [1] * len(keys)}) for keys in parts))
+    for sums in handed_on:
+        totals.update(dict(zip(sums["key"].to_pylist(), sums["count"].to_pylist())))
+    assert len(handed_on) > 1 and totals == Counter(sum(parts, []))
+
+
 def test_overfull_filters_change_no_count(spark, rows, monkeypatch):
     monkeypatch.setattr(HashFilter, "of", partial(HashFilter.of, max_words=1))
     found = frequent_phrases(checkpoint_columns(parse_dictionary(documents(spark, rows), 4, 8)), 5, 4)

@@ -8,6 +8,7 @@ from tests.llm.corpora import blank_separated, classes, documents, edited, folde
 from trendspark.llm import jaccard, queries, shingles
 from trendspark.llm.balancing import Balancing
 from trendspark.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join
+from trendspark.session import temporary_tables
 
 COLUMNS = ("doc_id", "n_shingles", "linked", "component_id")
 
@@ -57,6 +58,20 @@ def test_join_equals_all_pairs_however_regions_are_divided(spark, small_batches,
     assert unordered(found) == by_all_pairs(rows, settings.percent, settings.shingle_words, kind)
 
 
+def test_a_region_that_pivots_do_separate_is_divided_and_loses_no_link(spark):
+    settings, families = JoinSettings(count_links=True, percent=90, homes_per_region=30), 8
+    # Families lie on a line, so that each is nearer to some pivots than to others.
+    atoms = f"sequence(id % {families} * 5, id % {families} * 5 + 19) AS atoms"
+    columns = ("id AS node", "1L AS copies", "20L AS size", atoms, "array_repeat(1, 20) AS weights")
+    points = spark.range(20 * families).selectExpr(*columns)
+    members = points.selectExpr("0L AS region", "node", "20 AS listed", "true AS home")
+    with temporary_tables(spark) as store:
+        regions = jaccard._divide(jaccard._counted(members, settings, store), points, settings, store)
+        links = jaccard._join_regions(regions, points, settings).groupBy("node").agg(F.sum("links"))
+        assert regions.select("region").distinct().count() > 1
+        assert dict(links.collect()) == dict.fromkeys(range(20 * families), 19)
+
+
 def test_twice_the_crowd_sends_about_twice_as_much_to_the_tiles(spark, monkeypatch):
     sent, map_batches, rng = [], jaccard.map_batches, random.Random(1)
 

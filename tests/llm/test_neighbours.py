@@ -50,6 +50,12 @@ def test_odd_vectors_ties_and_repeated_rows(spark, small_batches, element):
     assert_same(nearest_neighbours(build_index(table), table).collect(), by_all_pairs(rows, lambda _: True))
 
 
+@pytest.mark.parametrize("wanted", ["false", "vec_id = 1"])
+def test_no_query_or_no_other_vector_gives_no_rows(spark, wanted):
+    table = vectors(spark, [(1, [1.0, 2.0]), (2, None)])
+    assert nearest_neighbours(build_index(table), table.where(wanted)).collect() == []
+
+
 def test_crowds_and_clusters_keep_the_recall_and_waves_change_nothing(spark, output):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(40, 24))
