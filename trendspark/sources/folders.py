@@ -7,8 +7,10 @@ so these folders are listed, read and written by Python tasks.
 from __future__ import annotations
 
 import logging
+import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -18,24 +20,29 @@ from pyspark.sql import functions as F
 
 from trendspark.functions.literals import constant_rows
 from trendspark.schemas import require_columns
-from trendspark.session import ship_package
+from trendspark.session import checkpoint_columns, ship_package
 from trendspark.sources.listing import PagedFolder, list_in_pages, paged_folder
-from trendspark.sources.locations import DRAFT_SUFFIX, Location, replacing_in_task, task_filesystem
+from trendspark.sources.locations import DRAFT_SUFFIX, Location, is_mounted, replacing_in_task, task_filesystem
 
 log = logging.getLogger(__name__)
 
 SUBFOLDERS = 256
+BYTES_PER_TASK, FILES_PER_TASK = 128 * 2**20, 20_000
 _MAX_NAME_BYTES = 255
 _NAMES_PER_BATCH = 10_000
-_FILES_PER_BATCH = 256
+_BYTES_PER_BATCH = 8 * 2**20
 _LISTING_COLUMNS = "relative_path string, file_name string, byte_count bigint"
+# An entry without a size is a subfolder.
+_ENTRY_COLUMNS = "relative_path string, byte_count bigint"
+_ENTRY_BATCH = pa.schema({"relative_path": pa.string(), "byte_count": pa.int64()})
 
 
 def list_files(spark: SparkSession, folder: str, pages: PagedFolder | None = None) -> DataFrame:
     """Name and size of every file in a folder and its subfolders; no rows, with a warning, if it is absent.
 
     A folder on S3, or on any store for which ``pages`` are given, is listed by many tasks in ranges of names. Drafts
-    that a lost task left behind are no files of the folder.
+    that a lost task left behind are no files of the folder. The listing is taken once, so a task that runs again sees
+    the same files.
     """
     location = Location(spark, folder)
     if not location.exists():
@@ -47,71 +54,89 @@ def list_files(spark: SparkSession, folder: str, pages: PagedFolder | None = Non
 
 
 def _walk(spark: SparkSession, uri: str) -> DataFrame:
-    """One task streams the names of the top level, which a file system cannot list in parallel.
+    """List a tree in one pass per depth, in which the folders of that depth are shared among the tasks.
 
-    Looking them up and descending into subfolders is shared among all cores.
+    A file system cannot list one folder in parallel. A mounted one only streams the names, which are dealt out again
+    for the costly part, looking up each of them.
     """
+    ship_package(spark)
+    cores = spark.sparkContext.defaultParallelism
+    pending, count, levels = constant_rows(spark, [{"prefix": ""}], "prefix string"), 1, []
+    while count:
+        entries = pending.repartition(min(count, cores)).mapInArrow(partial(_list_folders, uri), _ENTRY_COLUMNS)
+        if is_mounted(uri):
+            entries = entries.repartition(cores, "relative_path").mapInArrow(partial(_look_up, uri), _ENTRY_COLUMNS)
+        levels.append(checkpoint_columns(entries))
+        pending = levels[-1].where(F.isnull("byte_count")).selectExpr("relative_path || '/' AS prefix")
+        count = pending.count()
+    file_name = F.substring_index("relative_path", "/", -1).alias("file_name")
+    return reduce(DataFrame.union, levels).dropna().select("relative_path", file_name, "byte_count")
+
+
+def _entries_of(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """A mounted folder's names are streamed, without sizes. Elsewhere Arrow only offers one whole level, with them."""
+    if isinstance(files, fs.LocalFileSystem):
+        return ((entry.name, None) for entry in os.scandir(folder))
+    return ((entry.base_name, _size(entry)) for entry in files.get_file_info(fs.FileSelector(folder)))
 
-    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _names_in(*task_filesystem(uri))
-        while batch := list(islice(names, _NAMES_PER_BATCH)):
-            yield pa.record_batch({"name": batch})
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_filesystem(uri)
-        for batch in batches:
-            found = _files_among(files, [f"{root}/{name}" for name in batch["name"].to_pylist()])
-            while entries := list(islice(found, _NAMES_PER_BATCH)):
-                yield pa.record_batch(
-                    {
-                        "relative_path": [entry.path[len(root) + 1 :] for entry in entries],
-                        "file_name": [entry.base_name for entry in entries],
-                        "byte_count": [entry.size for entry in entries],
-                    }
-                )
+def _size(entry: fs.FileInfo) -> int | None:
+    return entry.size if entry.is_file else None
 
-    ship_package(spark)
-    names = spark.range(1, numPartitions=1).mapInArrow(top_level, "name string")
-    return names.repartition(spark.sparkContext.defaultParallelism, "name").mapInArrow(describe, _LISTING_COLUMNS)
 
+def _entry_batches(entries: Iterator[tuple[str, int | None]]) -> Iterator[pa.RecordBatch]:
+    while batch := list(islice(entries, _NAMES_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*batch)], schema=_ENTRY_BATCH)
 
-def _names_in(files: fs.FileSystem, folder: str) -> Iterator[str]:
-    """A mounted folder's names are streamed. Elsewhere Arrow only offers one whole level at a time."""
-    if isinstance(files, fs.LocalFileSystem):
-        return (entry.name for entry in os.scandir(folder))
-    return (entry.base_name for entry in files.get_file_info(fs.FileSelector(folder)))
 
+def _list_folders(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = task_filesystem(uri)
+    return _entry_batches(
+        (prefix + name, size)
+        for batch in batches
+        for prefix in batch["prefix"].to_pylist()
+        for name, size in _entries_of(files, f"{root}/{prefix}".removesuffix("/"))
+    )
 
-def _files_among(files: fs.FileSystem, paths: list[str]) -> Iterator[fs.FileInfo]:
-    for entry in files.get_file_info(paths):
-        if entry.type == fs.FileType.Directory:
-            names = _names_in(files, entry.path)
-            while below := [f"{entry.path}/{name}" for name in islice(names, _NAMES_PER_BATCH)]:
-                yield from _files_among(files, below)
-        elif entry.is_file:
-            yield entry
 
+def _look_up(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = task_filesystem(uri)
+    for batch in batches:
+        paths = batch["relative_path"].to_pylist()
+        found = zip(paths, files.get_file_info([f"{root}/{path}" for path in paths]))
+        kinds = (fs.FileType.File, fs.FileType.Directory)
+        yield from _entry_batches((path, _size(entry)) for path, entry in found if entry.type in kinds)
 
-def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """``file_name`` and ``content`` of the files whose name ends in ``suffix``."""
-    uri = Location(spark, folder).uri
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = task_filesystem(uri)
+def read_files(spark: SparkSession, folder: str, suffix: str = "", bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """``file_name`` and ``content`` of the files whose name ends in ``suffix``.
 
-        def content(relative_path: str) -> bytes:
-            with files.open_input_file(f"{root}/{relative_path}") as source:
-                return source.read()
+    The names are dealt to as many tasks as the files' number and bytes call for, whichever subfolders hold them.
+    """
+    uri = Location(spark, folder).uri
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                contents = pa.array(map(content, part["relative_path"].to_pylist()), pa.binary())
-                yield pa.record_batch({"file_name": part["file_name"], "content": contents})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _contents(*task_filesystem(uri), (path for batch in batches for path in batch[0].to_pylist()))
 
     ship_package(spark)
     wanted = list_files(spark, folder).where(F.col("file_name").endswith(suffix))
-    return wanted.mapInArrow(read, "file_name string, content binary")
+    count, total = wanted.agg(F.count("*"), F.sum("byte_count")).first()
+    needed = max(spark.sparkContext.defaultParallelism, count / FILES_PER_TASK, (total or 0) / bytes_per_task)
+    dealt = wanted.select("relative_path").repartition(max(1, min(count, math.ceil(needed))), "relative_path")
+    return dealt.mapInArrow(read, "file_name string, content binary")
+
+
+def _contents(files: fs.FileSystem, root: str, paths: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for path in paths:
+        with files.open_input_file(f"{root}/{path}") as source:
+            rows.append({"file_name": path.rpartition("/")[2], "content": source.read()})
+        held += len(rows[-1]["content"])
+        if held >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, held = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,19 +96,30 @@ def few_input_files(rows: DataFrame, limit: int) -> list[Location]:
     return [Location(rows.sparkSession, unquote(uris[index])) for index in range(count if count < limit else 0)]
 
 
+def is_mounted(uri: str) -> bool:
+    """Whether tasks reach a :attr:`Location.uri` through their machine's own file system."""
+    parts = _URI.fullmatch(uri)
+    return parts is None or parts["scheme"] == "file"
+
+
 def task_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a :attr:`Location.uri`, for Python tasks, which have no JVM."""
     parts = _URI.fullmatch(uri)
-    if parts is None or parts["scheme"] == "file":
+    if is_mounted(uri):
         return fs.LocalFileSystem(), parts["path"] if parts else uri
     scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
     return fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}{quote(parts['path'])}")
 
 
+def open_in_task(uri: str) -> NativeFile:
+    """One file on shared storage, opened for reading at any place."""
+    files, path = task_filesystem(uri)
+    return files.open_input_file(path)
+
+
 def read_in_task(uri: str) -> bytes:
     """The content of one file on shared storage."""
-    files, path = task_filesystem(uri)
-    with files.open_input_file(path) as source:
+    with open_in_task(uri) as source:
         return source.read()
 
 
