@@ -18,7 +18,7 @@ from trendspark.jobs import ingest
 from trendspark.jobs.ingest import download_thumbnails, ingest_databases, saved_thumbnails, store_importance_scores
 from trendspark.operators.profiling import column_profile
 from trendspark.schemas import CHANNEL_TABLES, CHART_TABLES, TABLES
-from trendspark.sources import downloads, folders, sqlite
+from trendspark.sources import downloads, fetching, folders, sqlite
 from trendspark.sources.locations import replacing_in_task
 from trendspark.sources.sqlite import read_sqlite
 from trendspark.sources.stored import VersionedFolder
@@ -69,7 +69,8 @@ def test_fetching_needs_far_less_memory_than_the_file_has(tmp_path):
     with closing(sqlite3.connect(original)) as connection:
         connection.execute("CREATE TABLE ballast AS SELECT zeroblob(100000000)")
     tracemalloc.start()
-    parts = sqlite._plan_file(original, CHART_TABLES, 1000, str(tmp_path / "staging"))
+    fetching._copy_range(original, str(tmp_path / "copy"), 0, Path(original).stat().st_size)
+    parts = sqlite._plan_file(original, CHART_TABLES, 1000, str(tmp_path / "copy"))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert [part["table"] for part in parts] == list(CHART_TABLES) and peak < 20_000_000
@@ -82,7 +83,7 @@ def test_without_a_mounted_folder_a_file_is_loaded_once_up_to_a_limit(tmp_path,
         return [pa.Table.from_batches(list(sqlite._read_range(part))) for part in parts]
 
     expected = tables(sqlite._plan_file(original, CHART_TABLES, 1000, None))
-    monkeypatch.setattr(sqlite, "_is_mounted", lambda uri: False)
+    monkeypatch.setattr(sqlite, "is_mounted", lambda uri: False)
     parts = sqlite._plan_file(original, CHART_TABLES, 1000, staging)
     monkeypatch.setattr(sqlite, "MAX_LOADED_BYTES", 100)
     assert "give a staging folder" in sqlite._plan_file(original, CHART_TABLES, 1000, staging)[0]["missing_input"]

@@ -42,9 +42,11 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 
 @command
-def ingest_databases(spark: SparkSession, chart_files: list, channel_files: list, data: str, staging: str = "") -> None:
-    """Load the chart and channel SQLite files, or folders of them, into a data folder."""
-    ingest.ingest_databases(spark, chart_files, channel_files, data, staging)
+def ingest_databases(
+    spark: SparkSession, chart_files: list, channel_files: list, data: str, staging: str = "", lenient: bool = False
+) -> None:
+    """Load chart and channel SQLite files, or folders of them, into a data folder; --lenient nulls unfit values."""
+    ingest.ingest_databases(spark, chart_files, channel_files, data, staging, lenient)
 
 
 @command

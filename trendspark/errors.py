@@ -13,6 +13,14 @@ class MissingColumnError(TrendsparkError):
     """An input lacks a column that the job needs."""
 
 
+class ChangedInputError(TrendsparkError):
+    """A file was written to while the job was copying it."""
+
+
+class UnfitValueError(TrendsparkError):
+    """A stored value cannot be given its column's declared type without loss."""
+
+
 class NotTrainableError(TrendsparkError):
     """The rows cannot support the requested fit, for example because only one label occurs."""
 

@@ -31,16 +31,18 @@ def ingest_databases(
     channel_files: Sequence[str],
     data_dir: str,
     staging: str | None = None,
+    lenient: bool = False,
 ) -> dict[str, DataFrame]:
     """Load the four source tables from SQLite files, or folders of them, into ``data_dir`` and return them as stored.
 
     Each table is replaced as a whole, so a rerun after a stop neither loses nor doubles rows. Remote files pass through
-    a new subfolder of ``staging``, or else of the checkpoint folder, which the job removes again.
+    a new subfolder of ``staging``, or else of the checkpoint folder, which the job removes again. A value that does not
+    fit its column stops the job, or is stored as null if ``lenient``.
     """
     files = dict.fromkeys(CHART_TABLES, chart_files) | dict.fromkeys(CHANNEL_TABLES, channel_files)
     copies = Location(spark, staging or checkpoint_folder(spark)) / f"databases-{uuid.uuid4().hex}"
     with copies.temporary():
-        sources = read_sqlite(spark, files, staging=copies.uri)
+        sources = read_sqlite(spark, files, staging=copies.uri, lenient=lenient)
         stored = run_concurrently(spark, lambda name: store(sources[name], table_path(data_dir, name)), sources)
     return dict(zip(sources, stored))
 

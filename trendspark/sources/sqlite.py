@@ -1,24 +1,23 @@
 """Reading tables from SQLite files in parallel: one task per file and range of row ids.
 
 SQLite needs a file in which it can seek. One on a mounted file system is read in place. Any other is fetched once for
-all its tables: streamed to a mounted folder that the executors share, from where it is read like the rest. Only if
-there is no such folder does one task load it into memory and turn it into Parquet.
+all its tables: many tasks copy it, with its journals, to a mounted folder that the executors share, from where it is
+read like the rest. Only if there is no such folder does one task load it into memory and turn it into Parquet.
 """
 
 from __future__ import annotations
 
-import hashlib
 import heapq
-import shutil
 import sqlite3
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from functools import reduce
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,22 +26,27 @@ from trendspark.functions.literals import constant_rows
 from trendspark.functions.times import parse_instant
 from trendspark.schemas import TABLES, Schema, ddl, require_columns
 from trendspark.session import checkpoint_columns, scratch_path, ship_package
+from trendspark.sources.fetching import fetch_files
 from trendspark.sources.folders import list_files
-from trendspark.sources.locations import Location, replacing_in_task, task_filesystem
+from trendspark.sources.locations import Location, is_mounted, open_in_task, replacing_in_task, task_filesystem
+from trendspark.sources.loose_values import typed_column
 
 # The largest file that a task loads whole, which takes twice that much memory for a moment.
 MAX_LOADED_BYTES = 2**29
 ROWS_PER_TASK = 500_000
 _ROWS_PER_BATCH = 20_000
 _MIN_ROW_BYTES = 16
-_COPY_BYTES = 8 * 2**20
+# The files beside a database that hold its latest commits, or what undoes an unfinished one.
+_JOURNAL_SUFFIXES = ("-wal", "-journal")
+# The header's two format bytes, and their values in a database that has no write-ahead log.
+_FORMAT_BYTES, _WITHOUT_LOG = slice(18, 20), b"\x01\x01"
 # Stands for the query of a table that has been turned into Parquet.
 _CONVERTED = "parquet"
 _DATABASE_NAME = r"\.(db|sqlite3?)\z"
 # What a database may call a column instead.
 _SOURCE_NAMES = {"seq": "rowid", "logged_at": "timestamp"}
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64()}
-_RANGE_COLUMNS = "uri string, table string, query string, missing_input string, missing_column string"
+_RANGE_COLUMNS = "source string, uri string, table string, query string, missing_input string, missing_column string"
 _RANGE_BATCH = pa.schema([(field.split()[0], pa.string()) for field in _RANGE_COLUMNS.split(",")])
 
 
@@ -52,6 +56,7 @@ def read_sqlite(
     rows_per_task: int = ROWS_PER_TASK,
     staging: str | None = None,
     in_place: bool = True,
+    lenient: bool = False,
 ) -> dict[str, DataFrame]:
     """Read each named table, with its declared schema, as the union of that table in the given files.
 
@@ -60,26 +65,35 @@ def read_sqlite(
     any row is returned. ``seq`` is the row id unless the table has such a column. Times are ISO text, and unreadable
     ones become null.
 
-    Remote files are fetched into ``staging``, by default a new folder under ``spark.checkpoint.dir``. Turn ``in_place``
-    off to fetch mounted files too, as for an object store that is mounted but slow to seek in.
+    Numbers stored as text, and the reverse, are converted. A value that does not fit its column stops the read with an
+    error that names it, or becomes null if ``lenient``.
+
+    Remote files are fetched into a new folder under ``staging``, by default under ``spark.checkpoint.dir``. Turn
+    ``in_place`` off to fetch mounted files too: for a store that is slow to seek in, or to read a file whose writer
+    crashed, which is then recovered in the copy.
     """
-    staging = Location(spark, staging or scratch_path(spark, "databases")).uri
+    copies = Location(spark, f"{staging}/{uuid.uuid4().hex}" if staging else scratch_path(spark, "databases")).uri
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri, tables in (source.values() for batch in batches for source in batch.to_pylist()):
-            fetch_into = None if in_place and _is_mounted(uri) else staging
-            yield pa.RecordBatch.from_pylist(_plan_file(uri, sorted(tables), rows_per_task, fetch_into), _RANGE_BATCH)
+        for uri, tables, copy in (source.values() for batch in batches for source in batch.to_pylist()):
+            planned = _plan_file(uri, sorted(tables), rows_per_task, copy, lenient)
+            yield pa.RecordBatch.from_pylist(planned, _RANGE_BATCH)
 
     ship_package(spark)
     wanted = _wanted_files(spark, files_by_table).repartition(spark.sparkContext.defaultParallelism, "uri")
+    fetched = ~(F.lit(in_place) & F.col("uri").startswith("file:"))
     sources = wanted.groupBy("uri").agg(F.collect_set("table").alias("tables"))
+    sources = sources.withColumn("copy", F.when(fetched, F.concat(F.lit(f"{copies}/"), F.sha2("uri", 256))))
+    if is_mounted(copies) and not wanted.where(fetched).isEmpty():
+        parts = sources.where(fetched).withColumn("suffix", F.explode(F.lit(["", *_JOURNAL_SUFFIXES])))
+        fetch_files(parts.selectExpr("uri || suffix AS source", "copy || suffix AS target"))
     ranges = checkpoint_columns(sources.mapInArrow(inspect, _RANGE_COLUMNS))
     findings = ranges.groupBy("table").agg(F.count("query"), F.min("missing_input"), F.min("missing_column"))
     tables = {}
     for table, range_count, missing_input, missing_column in findings.collect():
         if missing_input or missing_column:
             raise MissingInputError(missing_input) if missing_input else MissingColumnError(missing_column)
-        tables[table] = _read_ranges(ranges.where(F.col("table") == table).repartition(range_count), table)
+        tables[table] = _read_ranges(ranges.where(F.col("table") == table).repartition(range_count), table, lenient)
     if without_files := [table for table in files_by_table if table not in tables]:
         raise MissingInputError(f"No database file was given for {', '.join(without_files)}")
     return {table: tables[table] for table in files_by_table}
@@ -103,27 +117,25 @@ def _wanted_files(spark: SparkSession, files_by_table: Mapping[str, Sequence[str
     return reduce(DataFrame.union, listings, constant_rows(spark, named, "uri string, table string"))
 
 
-def _is_mounted(uri: str) -> bool:
-    return isinstance(task_filesystem(uri)[0], fs.LocalFileSystem)
-
-
-def _connect(uri: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(task_filesystem(uri)[1]).as_uri()}?mode=ro", uri=True)
+def _connect(uri: str, mode: str = "ro") -> sqlite3.Connection:
+    return sqlite3.connect(f"{Path(task_filesystem(uri)[1]).as_uri()}?mode={mode}", uri=True)
 
 
-def _plan_file(uri: str, tables: Sequence[str], rows_per_task: int, staging: str | None) -> list[dict]:
+def _plan_file(
+    uri: str, tables: Sequence[str], rows_per_task: int, copy: str | None, lenient: bool = False
+) -> list[dict]:
     """The queries that together read each of the tables once, or else what is missing."""
-    staged = staging and f"{staging}/{hashlib.sha256(uri.encode()).hexdigest()}"
     try:
-        if staged and not _is_mounted(staged):
-            return _convert(uri, tables, staged)
-        readable = _copy(uri, staged) if staged else uri
-        with closing(_connect(readable)) as database:
+        if copy and not is_mounted(copy):
+            return _convert(uri, tables, copy, lenient)
+        if copy:
+            _recover(copy)
+        with closing(_connect(copy or uri)) as database:
             selections = {table: _selection(database, uri, table) for table in tables}
             return [
-                {"uri": readable, "table": table, "query": f"{selection} WHERE {rows}"}
+                {"source": uri, "uri": copy or uri, "table": table, "query": f"{selection} WHERE {rows}"}
                 for table, selection in selections.items()
-                for rows in _row_id_ranges(database, table, rows_per_task)
+                for rows in _ranges(database, table, rows_per_task)
             ]
     except MissingColumnError as error:
         return [{"missing_column": str(error)}]
@@ -133,33 +145,42 @@ def _plan_file(uri: str, tables: Sequence[str], rows_per_task: int, staging: str
         return [{"missing_input": f"{uri} is not a readable database: {error}"}]
 
 
-def _open(uri: str) -> pa.NativeFile:
-    files, path = task_filesystem(uri)
-    return files.open_input_file(path)
+def _recover(copy: str) -> None:
+    """Have SQLite apply the fetched journals, so that the copy stands alone and any number of machines can read it."""
+    with closing(_connect(copy, "rw")) as database:
+        database.execute("PRAGMA journal_mode = DELETE").fetchall()
 
 
-def _copy(uri: str, folder: str) -> str:
-    files, path = task_filesystem(folder)
-    files.create_dir(path)
-    with _open(uri) as source, replacing_in_task(files, f"{path}/copy.db") as target:
-        shutil.copyfileobj(source, target, _COPY_BYTES)
-    return f"{folder}/copy.db"
+def _load(uri: str, database: sqlite3.Connection) -> None:
+    files, path = task_filesystem(uri)
+    for journal in files.get_file_info([path + suffix for suffix in _JOURNAL_SUFFIXES]):
+        if journal.size:
+            raise MissingInputError(f"{uri} needs {journal.base_name}; give a staging folder that all executors mount")
+    with open_in_task(uri) as source:
+        if source.size() > MAX_LOADED_BYTES:
+            raise MissingInputError(f"{uri} is too large to load; give a staging folder that all executors mount")
+        if content := bytearray(source.read()):
+            content[_FORMAT_BYTES] = _WITHOUT_LOG
+            database.deserialize(content)
 
 
-def _convert(uri: str, tables: Sequence[str], folder: str) -> list[dict]:
+def _convert(uri: str, tables: Sequence[str], folder: str, lenient: bool) -> list[dict]:
     files, path = task_filesystem(folder)
     files.create_dir(path)
-    with _open(uri) as source, closing(sqlite3.connect(":memory:")) as database:
-        if source.size() > MAX_LOADED_BYTES:
-            raise MissingInputError(f"{uri} is too large to load; give a staging folder that all executors mount")
-        if source.size():
-            database.deserialize(source.read())
-        for table in tables:
-            batches = _query_batches(database, _selection(database, uri, table), table)
+    with closing(sqlite3.connect(":memory:")) as database:
+        _load(uri, database)
+        parts = {table: {"source": uri, "table": table, "query": _selection(database, uri, table)} for table in tables}
+        for table, part in parts.items():
             with replacing_in_task(files, f"{path}/{table}") as file, pq.ParquetWriter(file, _batch(table)) as target:
-                for batch in batches:
+                for batch in _query_batches(database, part, lenient):
                     target.write_batch(batch)
-    return [{"uri": f"{folder}/{table}", "table": table, "query": _CONVERTED} for table in tables]
+    return [part | {"uri": f"{folder}/{table}", "query": _CONVERTED} for table, part in parts.items()]
+
+
+def _has_row_ids(database: sqlite3.Connection, table: str) -> bool:
+    """Views have none, and neither do tables that are stored as the index of their primary key."""
+    stored = database.execute("SELECT 1 FROM sqlite_master WHERE type = 'table' AND lower(name) = ?", [table])
+    return bool(stored.fetchall()) and not database.execute(f"PRAGMA index_info({table})").fetchall()
 
 
 def _selection(database: sqlite3.Connection, uri: str, table: str) -> str:
@@ -167,10 +188,29 @@ def _selection(database: sqlite3.Connection, uri: str, table: str) -> str:
     if not present:
         raise MissingInputError(f"{uri} has no table {table}")
     columns = [name if name in present else _SOURCE_NAMES.get(name, name) for name in TABLES[table]]
-    require_columns(present | {"rowid"}, columns, f"Table {table} of {uri}")
+    implied = {"rowid"} if _has_row_ids(database, table) else set()
+    require_columns(present | implied, columns, f"Table {table} of {uri}")
     return f"SELECT {', '.join(columns)} FROM {table}"
 
 
+def _ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> list[str]:
+    """Conditions of which every row meets exactly one."""
+    cut = _row_id_ranges if _has_row_ids(database, table) else _key_ranges
+    return cut(database, table, rows_per_task)
+
+
+def _key_ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> list[str]:
+    """Cut at evenly spaced values of the primary key, found in one pass over it. A view has none and stays whole."""
+    first = database.execute("SELECT name FROM pragma_table_info(?) WHERE pk = 1", [table]).fetchone()
+    if first is None:
+        return ["TRUE"]
+    key = '"' + first[0].replace('"', '""') + '"'
+    numbered = f"SELECT {key} AS cut, row_number() OVER (ORDER BY {key}) AS number FROM {table}"
+    spaced = f"SELECT quote(cut) FROM ({numbered}) WHERE number % {rows_per_task} = 0 ORDER BY number"
+    reached = ["TRUE", *dict.fromkeys(f"{key} >= {cut}" for (cut,) in database.execute(spaced)), "FALSE"]
+    return [f"{low} AND NOT {high}" for low, high in pairwise(reached)]
+
+
 def _row_id_ranges(database: sqlite3.Connection, table: str, rows_per_task: int) -> list[str]:
     """Halve the widest range of ids until all are narrow. That takes a few index lookups per range and no scan.
 
@@ -200,24 +240,28 @@ def _batch(table: str) -> pa.Schema:
     return pa.schema({name: _ARROW_TYPES[kind] for name, kind in _as_stored(table).items()})
 
 
-def _query_batches(database: sqlite3.Connection, query: str, table: str) -> Iterator[pa.RecordBatch]:
-    cursor = database.execute(query)
+def _query_batches(database: sqlite3.Connection, part: Mapping[str, str], lenient: bool) -> Iterator[pa.RecordBatch]:
+    schema, place = _batch(part["table"]), f"{part['table']} in {part['source']}"
+    database.text_factory = bytes
+    cursor = database.execute(part["query"])
     while rows := cursor.fetchmany(_ROWS_PER_BATCH):
-        yield pa.record_batch([list(column) for column in zip(*rows)], schema=_batch(table))
+        columns = zip(schema, zip(*rows))
+        typed = [typed_column(values, field.type, f"{field.name} of {place}", lenient) for field, values in columns]
+        yield pa.record_batch(typed, schema=schema)
 
 
-def _read_range(part: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+def _read_range(part: Mapping[str, str], lenient: bool = False) -> Iterator[pa.RecordBatch]:
     if part["query"] == _CONVERTED:
-        with _open(part["uri"]) as file:
+        with open_in_task(part["uri"]) as file:
             yield from pq.ParquetFile(file).iter_batches(_ROWS_PER_BATCH)
     else:
         with closing(_connect(part["uri"])) as database:
-            yield from _query_batches(database, part["query"], part["table"])
+            yield from _query_batches(database, part, lenient)
 
 
-def _read_ranges(ranges: DataFrame, table: str) -> DataFrame:
+def _read_ranges(ranges: DataFrame, table: str, lenient: bool) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (rows for batch in batches for part in batch.to_pylist() for rows in _read_range(part))
+        return (rows for batch in batches for part in batch.to_pylist() for rows in _read_range(part, lenient))
 
     times = {name: parse_instant(name) for name, kind in TABLES[table].items() if kind == "timestamp"}
     return ranges.mapInArrow(read, ddl(_as_stored(table))).withColumns(times)
