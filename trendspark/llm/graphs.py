@@ -14,6 +14,8 @@ from trendspark.llm.arrays import owners, ranges, run_bounds
 
 # Searches that advance together hold about this many numbers of their own vectors.
 BATCH_CELLS = 1 << 14
+# Nodes that are pruned together hold about this many distances between their candidates.
+PRUNING_CELLS = 1 << 20
 
 # A beam entry is one integer: the first 32 bits of the squared distance, the node, and whether it was expanded.
 _EMPTY = np.int64(0x7FFFFFFF_FFFFFFFF)
@@ -53,29 +55,33 @@ class Graph:
 
     def _walk(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Expand each beam's nearest unexpanded node until it has none. Gives the beams and the expanded nodes."""
-        beams = np.full((len(queries), width), _EMPTY)
-        beams[:, 0] = _entries(queries - self.points[0], 0)
-        # The last column stands for the free places.
-        seen = np.zeros((len(queries), len(self.points) + 1), bool)
-        seen[:, [0, -1]] = True
-        active, expanded = np.arange(len(queries)), []
+        degree, places = self.edges.shape[1], len(self.points) + 1
+        beams, expanded = np.empty((len(queries), width), np.int64), []
+        # A row of a running search is its beam, followed by room for the neighbours of one node.
+        running = np.full((len(queries), width + degree), _EMPTY)
+        running[:, 0] = _entries(queries - self.points[0], 0)
+        # The last column stands for the free places, whose -1 leads into the row before.
+        unseen = np.ones((len(queries), places), bool)
+        unseen[:, [0, -1]] = False
+        active, nearest = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         while len(active):
-            merged = np.full((len(active), width + self.edges.shape[1]), _EMPTY)
-            merged[:, :width] = beams[active]
-            nearest = np.arange(len(active)), (merged[:, :width] & 1).argmin(axis=1)
+            rows = np.arange(len(active))
             expanded.append(np.full(len(queries), -1))
-            expanded[-1][active] = nodes = _nodes(merged[nearest])
-            merged[nearest] |= 1
-            neighbours = self.edges[nodes]
-            row, place = np.nonzero(~seen[active[:, None], neighbours])
-            query, new = active[row], neighbours[row, place]
-            seen[query, new] = True
+            expanded[-1][active] = nodes = _nodes(running[rows, nearest])
+            running[rows, nearest] |= 1
+            neighbours = self.edges.take(nodes, axis=0)
+            cells = neighbours + active[:, None] * places
+            fresh = np.flatnonzero(unseen.take(cells))
+            unseen.put(cells.take(fresh), False)
+            row, new = fresh // degree, neighbours.take(fresh)
             gaps = self.points.take(new, axis=0)
-            gaps -= queries.take(query, axis=0)
-            merged[row, width + place] = _entries(gaps, new)
-            merged.sort(axis=1)
-            beams[active] = merged[:, :width]
-            active = active[np.bitwise_and.reduce(merged[:, :width], axis=1) & 1 == 0]
+            gaps -= queries.take(active.take(row), axis=0)
+            running.put(fresh + (row + 1) * width, _entries(gaps, new))
+            running.sort(axis=1)
+            nearest = (running[:, :width].astype(np.uint8) & 1).argmin(axis=1)
+            if (ended := running[rows, nearest] & 1 == 1).any():
+                beams[active[ended]] = running[ended, :width]
+                active, running, nearest = active[~ended], running[~ended], nearest[~ended]
         return _nodes(beams), np.column_stack(expanded)
 
     def _prune(self, nodes: np.ndarray, candidates: np.ndarray, alpha: float) -> None:
@@ -83,18 +89,13 @@ class Graph:
 
         Candidates that no chosen one is nearer to at all go first, so that a crowd cannot take every edge.
         """
-        gaps = self.points[candidates] - self.points[nodes, None]
-        squares = np.einsum("ncd,ncd->nc", gaps, gaps)
-        rows, to_chosen = np.arange(len(nodes)), np.where(candidates < 0, -np.inf, np.inf).astype(squares.dtype)
         self.edges[nodes] = -1
-        for place in range(max(1, 2 * self.edges.shape[1] // 3)):
-            strictly, relaxed = to_chosen > squares, to_chosen > squares / alpha**2
-            allowed = np.where(strictly.any(axis=1, keepdims=True), strictly, relaxed)
-            pick = np.where(allowed, squares, np.inf).argmin(axis=1)
-            self.edges[nodes, place] = np.where(allowed[rows, pick], candidates[rows, pick], -1)
-            products = (gaps @ gaps[rows, pick, :, None])[..., 0]
-            np.minimum(to_chosen, squares + squares[rows, pick, None] - 2 * products, out=to_chosen)
-            to_chosen[rows, pick] = -np.inf
+        count, step = max(1, 2 * self.edges.shape[1] // 3), max(1, PRUNING_CELLS // candidates.shape[1] ** 2)
+        for first in range(0, len(nodes), step):
+            batch, offered = nodes[first : first + step], candidates[first : first + step]
+            gaps = self.points.take(offered, axis=0)
+            gaps -= self.points[batch, None]
+            self.edges[batch, :count] = _diverse(offered, gaps @ gaps.swapaxes(1, 2), alpha, count)
 
     def _link_back(self, new: np.ndarray, alpha: float) -> None:
         row, place = np.nonzero(self.edges[new] >= 0)
@@ -112,6 +113,22 @@ class Graph:
             self._prune(targets[batch], wider[batch, : (taken + counts)[batch].max()], alpha)
 
 
+def _diverse(candidates: np.ndarray, products: np.ndarray, alpha: float, count: int) -> np.ndarray:
+    """Choose up to ``count`` of each row's candidates, given the inner ``products`` of their gaps to the node."""
+    rows, squares = np.arange(len(candidates)), products.diagonal(axis1=1, axis2=2).copy()
+    to_chosen = np.where(candidates < 0, -np.inf, np.inf).astype(squares.dtype)
+    # A candidate's turn is its rank by distance, put back by a whole row for each of the two rules that it fails.
+    ranks, length = squares.argsort(axis=1, kind="stable").argsort(axis=1).astype(np.int32), np.int32(squares.shape[1])
+    relaxed, chosen = squares / alpha**2, np.empty((len(candidates), count), np.int32)
+    for place in range(count):
+        turns = ranks + length * (to_chosen <= squares) + length * (to_chosen <= relaxed)
+        pick = turns.argmin(axis=1)
+        chosen[:, place] = np.where(turns[rows, pick] < 2 * length, candidates[rows, pick], -1)
+        np.minimum(to_chosen, squares + squares[rows, pick, None] - 2 * products[rows, pick], out=to_chosen)
+        to_chosen[rows, pick] = -np.inf
+    return chosen
+
+
 def _entries(gaps: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
     squares = np.einsum("nd,nd->n", gaps, gaps).astype(np.float64)
     return squares.view(np.int64) >> 32 << 32 | nodes << 1
