@@ -29,18 +29,18 @@ from pyspark.sql import functions as F
 from trendspark.llm.arrays import flatten, list_lengths, mix, nest, offsets
 from trendspark.llm.cap_filters import design_filters
 from trendspark.llm.components import FINDINGS, link_classes, summarise_links
+from trendspark.llm.postings import Postings, shared_postings
 from trendspark.llm.tasks import Columns, map_batches
 from trendspark.operators.skew import look_up
 from trendspark.session import checkpoint_columns, temporary_tables
 
 VECTORS_PER_DECODING = 256
+VECTORS_PER_BUCKET, MIN_BUCKETS = 8192, 16
 # The point of view stays so far inside the unit sphere that a linked pair keeps at least this cosine.
 LEAST_SEEN_COSINE = 0.72
 # In smaller groups, and at a lower mean cosine, chance meetings cost less than the added repetitions would.
 MIN_CENTRED_GROUP, MIN_CENTRED_COSINE = 200, 0.1
 
-_POSTINGS = pa.schema({"node": pa.int64(), "filter": pa.int64()})
-
 
 @dataclass(frozen=True)
 class CosineSettings:
@@ -79,11 +79,7 @@ def embedding_classes(vectors: DataFrame, settings: CosineSettings = CosineSetti
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label", twin.alias("twin"))
     with temporary_tables(vectors.sparkSession) as store:
         points = store(_merge_copies(rows))
-        groups = store(_points_of_view(points, settings))
-        largest = groups.agg(F.max("count")).first()[0] or 1
-        decode = partial(_list_filters, directions=settings.directions_per_vector * largest, settings=settings)
-        viewed = look_up(points.select("node", "group", "embedding"), groups.drop("count").dropna(), "group")
-        postings = store(map_batches(viewed, decode, _POSTINGS))
+        postings = store(_post(points, store(_points_of_view(points, settings)), settings))
         members = store(_mark_cores(store(_find_homes(postings).join(points, "node")), settings))
         findings = store(_verify_cells(members, settings).unionByName(_link_cores(members)))
         linked = look_up(rows.where("twin IS NOT NULL"), link_classes(points, findings), "twin")
@@ -113,6 +109,17 @@ def _points_of_view(points: DataFrame, settings: CosineSettings) -> DataFrame:
     return means.select("group", "count", F.when(is_centred, origin).alias("origin"))
 
 
+def _post(points: DataFrame, groups: DataFrame, settings: CosineSettings) -> DataFrame:
+    """``(node, filter)`` for every filter that two vectors of a group pass, and for a few that only one passes."""
+    largest, total = (count or 1 for count in groups.agg(F.max("count"), F.sum("count")).first())
+    decode = partial(_list_filters, directions=settings.directions_per_vector * largest, settings=settings)
+    viewed = look_up(points.select("node", "group", "embedding"), groups.drop("count").dropna(), "group")
+    shared = shared_postings(viewed, decode, max(MIN_BUCKETS, math.ceil(total / VECTORS_PER_BUCKET)))
+    # Shortened names may agree across groups, whose vectors must never meet.
+    named = F.xxhash64("group", "filter").alias("filter")
+    return shared.join(points.select("node", "group"), "node").select("node", named)
+
+
 def _seen_from(origins: pa.Array, vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """The directions of unit vectors from their origins, and for each the least cosine at which a partner is seen."""
     origin = np.zeros_like(vectors)
@@ -122,7 +129,7 @@ def _seen_from(origins: pa.Array, vectors: np.ndarray, cosine: float) -> tuple[n
     return (vectors - origin) / radius[:, None], (radius**2 + partner**2 - gap_squared) / (2 * radius * partner)
 
 
-def _list_filters(batches: Iterator[pa.RecordBatch], directions: int, settings: CosineSettings) -> Iterator[Columns]:
+def _list_filters(batches: Iterator[pa.RecordBatch], directions: int, settings: CosineSettings) -> Iterator[Postings]:
     for batch in batches:
         widths = list_lengths(batch["embedding"])
         for width in np.unique(widths).tolist():
@@ -133,8 +140,7 @@ def _list_filters(batches: Iterator[pa.RecordBatch], directions: int, settings:
                 block = alike.slice(first, VECTORS_PER_DECODING)
                 seen = _seen_from(block["origin"], _unit(block["embedding"]).reshape(-1, width), settings.cosine)
                 row, name = map(np.concatenate, zip(*filters.passed(*seen)))
-                in_group = mix(name.view(np.int64) ^ block["group"].to_numpy()[row]).view(np.int64)
-                yield {"node": block["node"].to_numpy()[row], "filter": in_group}
+                yield block["node"].to_numpy()[row], mix(name.view(np.int64) ^ block["group"].to_numpy()[row])
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
