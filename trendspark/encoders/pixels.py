@@ -1,7 +1,8 @@
 """Decoding picture bytes to RGB pixels inside a task.
 
 Spark's image source reads files, not a binary column, and hides names that start with ``_``, as many video ids
-do. Plain 8-bit PNG is decoded here for a whole batch at once; all other pictures need Pillow.
+do. Plain 8-bit PNG is decoded here for a whole batch at once. All other pictures need Pillow, or else are left to
+:mod:`trendspark.operators.decoding`.
 """
 
 from __future__ import annotations

@@ -21,7 +21,8 @@ _COLOUR_TYPES = {0: (1, (1, 2, 4, 8, 16)), 2: (3, (8, 16)), 3: (1, (1, 2, 4, 8))
 _PASSES = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
 # JPEG marker codes: the frame headers, the start of a scan and the end of the picture.
 _FRAMES, _SCAN, _END = set(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}, 0xDA, b"\xff\xd9"
-_SEGMENT = re.compile(rb"\xff++(.)(..)", re.DOTALL)
+# A marker that has no length, such as a second start of a picture, ends the header.
+_SEGMENT = re.compile(rb"\xff++([^\x00\x01\xd0-\xd9])(..)", re.DOTALL)
 
 
 class Fault(StrEnum):

@@ -6,9 +6,11 @@ Whatever is wrong with one picture is that row's fault and never fails its task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from trendspark.functions.vectors import from_matrix
 from trendspark.session import ship_package
 
 UNREADABLE_IMAGE = "unreadable_image"
+ENCODED_PICTURE = "vector array<double>, fault string"
 
 # Inputs that any working encoder accepts.
 _PLAIN_TITLE = "title"
 _PLAIN_PICTURE = np.arange(3 * 64 * 64).astype(np.uint8).reshape(64, 64, 3)
 
+_decoders_found: WeakKeyDictionary[SparkContext, bool] = WeakKeyDictionary()
+
 
 def title_vector(cleaned: Column | str, encoder: TitleEncoder, forgiving: bool = False) -> Column:
     """The vector of a cleaned title: all zeros for an empty title and null for null.
@@ -46,23 +51,24 @@ def with_image_vector(rows: DataFrame, content: Column, encoder: ImageEncoder) -
     """Add a picture's ``image_emb``, or else its ``refusal``. Null bytes give neither."""
 
     def encode(contents: list[bytes]) -> pa.Array:
-        matrices, faults = [np.empty((0, encoder.width))], []
-        for decoded in decode_batches(contents):
-            readable = [picture for picture in decoded if not _fault(picture)]
-            matrices.append(_isolating(encoder, readable, _PLAIN_PICTURE))
-            faults += map(_fault, decoded)
-        matrix = np.vstack(matrices)
-        finite = np.isfinite(matrix).all(axis=1)
-        of_readable = iter(np.where(finite, None, Fault.ENCODER_FAILED.value))
-        faults = pa.array([fault or next(of_readable) for fault in faults], pa.string())
-        vectors = from_matrix(matrix[finite], faults.is_null().to_numpy(zero_copy_only=False))
-        return pa.StructArray.from_arrays([vectors, faults], ["vector", "fault"])
-
-    encoded = rows.withColumn("_encoded", _evaluated_once(encode, "vector array<double>, fault string", content))
+        parts = [encode_pictures(decoded, encoder) for decoded in decode_batches(contents)]
+        return pa.concat_arrays(parts or [encode_pictures([], encoder)])
+
+    encoded = rows.withColumn("_encoded", _evaluated_once(encode, ENCODED_PICTURE, content))
     results = {"image_emb": F.col("_encoded.vector"), "refusal": refusal(F.col("_encoded.fault"), content)}
     return encoded.withColumns(results).drop("_encoded")
 
 
+def encode_pictures(decoded: Sequence[np.ndarray | Fault], encoder: ImageEncoder) -> pa.StructArray:
+    """Inside a task: each picture's vector or else its fault, as an :data:`ENCODED_PICTURE`."""
+    matrix = _isolating(encoder, [picture for picture in decoded if not _fault(picture)], _PLAIN_PICTURE)
+    finite = np.isfinite(matrix).all(axis=1)
+    of_readable = iter(np.where(finite, None, Fault.ENCODER_FAILED.value))
+    faults = pa.array([_fault(picture) or next(of_readable) for picture in decoded], pa.string())
+    vectors = from_matrix(matrix[finite], faults.is_null().to_numpy(zero_copy_only=False))
+    return pa.StructArray.from_arrays([vectors, faults], ["vector", "fault"])
+
+
 def picture_fault(content: Column | str) -> Column:
     """Why the bytes cannot be decoded; null if they can, and for null."""
 
@@ -78,9 +84,11 @@ def refusal(fault: Column, content: Column) -> Column:
 
 
 def has_all_decoders(spark: SparkSession) -> bool:
-    """Whether an executor can decode more than plain PNG. What the driver has installed says nothing about that."""
-    probe = _evaluated_once(lambda ids: pa.array([pillow() is not None] * len(ids)), "boolean", "id")
-    return spark.range(1, numPartitions=1).select(probe).first()[0]
+    """Whether Python tasks can decode more than plain PNG. An executor is asked, once per application."""
+    if spark.sparkContext not in _decoders_found:
+        probe = _evaluated_once(lambda ids: pa.array([pillow() is not None] * len(ids)), "boolean", "id")
+        _decoders_found[spark.sparkContext] = spark.range(1, numPartitions=1).select(probe).first()[0]
+    return _decoders_found[spark.sparkContext]
 
 
 def _fault(picture: np.ndarray | Fault) -> str | None:

@@ -55,7 +55,7 @@ def write_thumbnail_vectors(
     """
     own_files = thumbnails.own_files(read_table(spark, data_dir, "thumbnail_files"))
     encoded = thumbnails.encode_files(spread(own_files), encoder)
-    with screened(encoded, pictures.FILE, F.col("file_name"), output, strict) as vectors:
+    with screened(encoded, encoder, pictures.FILE, F.col("file_name"), output, strict) as vectors:
         return store(vectors.select("video_id", "image_emb").dropna(), output)
 
 
@@ -68,7 +68,7 @@ def visual_features(
     The refused files of such videos are kept beside ``output``.
     """
     encoded = thumbnails.pictured_videos(moved, videos, files, encoder)
-    with screened(encoded, pictures.FILE, thumbnails.thumbnail_name("video_id"), output, strict) as pictured:
+    with screened(encoded, encoder, pictures.FILE, thumbnails.thumbnail_name("video_id"), output, strict) as pictured:
         yield pictured.dropna(subset="image_emb")
 
 

@@ -7,33 +7,32 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from trendspark.encoders.base import Encoders, ImageEncoder
 from trendspark.encoders.validity import Fault
 from trendspark.errors import MissingInputError, UndecodablePictureError
 from trendspark.functions.embeddings import has_all_decoders
 from trendspark.operators import pictures
+from trendspark.operators.decoding import decode_leftovers
+from trendspark.operators.requests import checked_upload_id, encode_requests, with_encoding_errors
 from trendspark.session import run_together, temporary_tables
 from trendspark.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-_NO_PILLOW = "The executors lack Pillow, so they decode only plain 8-bit PNG; install trendspark[jpeg]"
-_decoders_found: WeakKeyDictionary[SparkContext, bool] = WeakKeyDictionary()
+_NO_PILLOW = "The executors lack Pillow, so some valid pictures cannot be decoded; install trendspark[jpeg]"
 
 
 def check_decoders(spark: SparkSession, required: bool = False) -> None:
-    """Ask an executor, once per application, whether it can decode every format. If not, warn or raise."""
-    if spark.sparkContext not in _decoders_found:
-        _decoders_found[spark.sparkContext] = has_all_decoders(spark)
-        if not _decoders_found[spark.sparkContext]:
-            log.warning(_NO_PILLOW)
-    if required and not _decoders_found[spark.sparkContext]:
+    """Warn, or raise if they are ``required``, unless the executors have decoders for every format."""
+    if has_all_decoders(spark):
+        return
+    if required:
         raise UndecodablePictureError(_NO_PILLOW)
+    log.warning(_NO_PILLOW)
 
 
 class Quarantine:
@@ -82,22 +81,40 @@ class Quarantine:
 
 @contextmanager
 def screened(
-    encoded: DataFrame, source: str, picture_id: Column, output: str, strict: bool = False, adding: bool = False
+    encoded: DataFrame,
+    encoder: ImageEncoder,
+    source: str,
+    picture_id: Column,
+    output: str,
+    strict: bool = False,
+    adding: bool = False,
 ) -> Iterator[DataFrame]:
     """Compute ``encoded`` rows once, quarantine their refused pictures beside ``output``, and yield the rows.
 
-    ``picture_id`` is null for rows whose picture was not looked at. The refusals replace those of an earlier run,
-    unless the rows are ``adding`` to it. They are stored first, so no published result lacks its explanation.
+    Pictures that lacked a decoder reach the ``encoder`` through Spark's image source if they can. ``picture_id`` is
+    null for rows whose picture was not looked at. The refusals replace those of an earlier run, unless the rows are
+    ``adding`` to it. They are stored first, so no published result lacks its explanation.
     """
     spark = encoded.sparkSession
-    check_decoders(spark)
+    if not adding:
+        check_decoders(spark)
     with temporary_tables(spark) as keep:
-        rows = keep(encoded)
+        rows = decode_leftovers(keep(encoded), encoder, keep)
         checked = pictures.verdicts(rows, source, picture_id).dropna(subset="picture_id")
         Quarantine.beside(spark, output).record(checked, () if adding else [source], strict)
         yield rows.drop("refusal")
 
 
+@contextmanager
+def screened_requests(
+    requests: DataFrame, encoders: Encoders, output: str, strict: bool = False, adding: bool = False
+) -> Iterator[DataFrame]:
+    """Yield each request once, :func:`screened`, with its ``error`` or else its raw model inputs."""
+    encoded = encode_requests(requests, encoders)
+    with screened(encoded, encoders.image, pictures.REQUEST, checked_upload_id(), output, strict, adding) as rows:
+        yield with_encoding_errors(rows)
+
+
 def quarantine_pictures(
     output: str,
     files: DataFrame | None = None,
@@ -122,5 +139,5 @@ def quarantine_pictures(
     check_decoders(verdicts.sparkSession)
     quarantine = Quarantine(verdicts.sparkSession, output)
     with temporary_tables(verdicts.sparkSession) as keep:
-        quarantine.record(keep(verdicts), list(checked), strict)
+        quarantine.record(decode_leftovers(keep(verdicts), keep=keep), list(checked), strict)
     return quarantine.read()

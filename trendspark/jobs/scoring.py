@@ -12,11 +12,10 @@ from trendspark.functions import text
 from trendspark.functions.embeddings import UNREADABLE_IMAGE, title_vector
 from trendspark.functions.ratings import LABEL, potential_band
 from trendspark.jobs.experiments import report_quality
-from trendspark.jobs.quarantine import screened
+from trendspark.jobs.quarantine import screened, screened_requests
 from trendspark.learning.explanations import EXPLANATION, explain_scores
 from trendspark.learning.model_store import load_model
 from trendspark.operators import channels, pictures, thumbnails, trends
-from trendspark.operators.requests import checked_upload_id, encode_requests
 from trendspark.operators.titles import video_titles
 from trendspark.schemas import CHANNEL_COUNTERS
 from trendspark.sources.stored import store
@@ -34,8 +33,8 @@ def score_requests(
     ``strict`` so does a picture that only lacks a decoder.
     """
     model = load_model(requests.sparkSession, model_path).require_encoders(encoders)
-    with screened(model.reply(requests, encoders), pictures.REQUEST, checked_upload_id(), output, strict) as replies:
-        return store(replies, output)
+    with screened_requests(requests, encoders, output, strict) as encoded:
+        return store(model.reply(encoded), output)
 
 
 def explain_requests(
@@ -46,11 +45,9 @@ def explain_requests(
     Invalid requests are counted in the log and get no row.
     """
     model = load_model(requests.sparkSession, model_path).require_encoders(encoders)
-    explained = explain_scores(model, encode_requests(requests, encoders))
-    explained = explained.select("request_id", *EXPLANATION, "error", "refusal")
-    with screened(explained, pictures.REQUEST, checked_upload_id(), output) as every:
-        _report_errors(every, "requests were explained")
-        return store(every.where(F.isnull("error")).drop("error"), output)
+    with screened_requests(requests, encoders, output) as encoded:
+        _report_errors(encoded, "requests were explained")
+        return store(explain_scores(model, encoded.where(F.isnull("error"))).select("request_id", *EXPLANATION), output)
 
 
 def audit_model(
@@ -66,19 +63,15 @@ def audit_model(
     videos, files, counter_log, video_stats = read_tables(spark, data_dir, *names)
     counters = channels.stats_at_publication(videos, counter_log).select("video_id", *CHANNEL_COUNTERS)
     pictured = thumbnails.with_thumbnail_vectors(video_titles(videos).join(counters, "video_id"), files, encoders.image)
-    error = F.when(F.isnotnull("refusal"), UNREADABLE_IMAGE).when(F.isnull("image_emb"), "missing_image")
+    has_file = F.isnotnull("image_emb") | F.isnotnull("refusal")
+    pictured = pictured.withColumn("file_name", F.when(has_file, thumbnails.thumbnail_name("video_id")))
+    error = F.when(F.isnull("file_name"), "missing_image").when(F.isnull("image_emb"), UNREADABLE_IMAGE)
     title_emb = title_vector(F.when(error.isNull(), text.clean_title("title")), encoders.title)
     probability = F.when(error.isNull(), F.col("probability"))
-    rated = model.score(pictured.withColumn("title_emb", title_emb)).select(
-        "video_id",
-        error.alias("error"),
-        probability.alias("probability"),
-        potential_band(probability).alias("band"),
-        "refusal",
-    )
+    rating = (error.alias("error"), probability.alias("probability"), potential_band(probability).alias("band"))
     outcomes = trends.peak_from_samples(video_stats).select("video_id", "peak_position", F.col(LABEL).alias("label"))
-    file_name = F.when(~F.col("error").eqNullSafe("missing_image"), thumbnails.thumbnail_name("video_id"))
-    with screened(rated, pictures.FILE, file_name, output) as ratings:
+    with screened(pictured, encoders.image, pictures.FILE, F.col("file_name"), output) as inputs:
+        ratings = model.score(inputs.withColumn("title_emb", title_emb)).select("video_id", *rating)
         audit = store(ratings.join(outcomes, "video_id", "left"), output)
     _report_errors(audit, "videos were rated")
     report_quality(audit.dropna(subset=["probability", "label"]).withColumn("model_name", F.lit(model.name)))

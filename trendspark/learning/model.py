@@ -14,7 +14,6 @@ from trendspark.functions.vectors import width_among
 from trendspark.learning.preparation import Preparation
 from trendspark.learning.styles import ThumbnailStyles
 from trendspark.learning.trees import TreeEnsemble
-from trendspark.operators.requests import encode_requests
 
 
 @dataclass(frozen=True)
@@ -36,13 +35,10 @@ class TrendModel:
         """Add the ``probability`` of reaching the top 10, computed from the raw columns."""
         return self.trees.score(self.prepare(rows)).select(*rows.columns, "probability")
 
-    def reply(self, requests: DataFrame, encoders: Encoders) -> DataFrame:
-        """One reply per request: its probability, as a number, as text and as a band, or else its error.
-
-        The last column is the ``refusal`` of a picture that could not be used.
-        """
+    def reply(self, encoded: DataFrame) -> DataFrame:
+        """One reply per encoded request: its probability, as a number, as text and as a band, or else its error."""
         probability = F.when(F.isnull("error"), F.col("probability"))
-        return self.score(encode_requests(requests, encoders)).select(
+        return self.score(encoded).select(
             "request_id",
             "title",
             "filename",
@@ -50,7 +46,6 @@ class TrendModel:
             probability.alias("probability_of_trending"),
             percent_text(probability).alias("confidence_score"),
             potential_band(probability).alias("band"),
-            "refusal",
         )
 
     def require_encoders(self, encoders: Encoders) -> TrendModel:

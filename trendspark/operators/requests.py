@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders
 from trendspark.functions import text
-from trendspark.functions.embeddings import UNREADABLE_IMAGE, picture_fault, title_vector, with_image_vector
+from trendspark.functions.embeddings import UNREADABLE_IMAGE, picture_fault, refusal, title_vector, with_image_vector
+from trendspark.operators.decoding import fully_decoded
 from trendspark.operators.skew import spread
 from trendspark.schemas import require_columns
 
@@ -39,7 +40,9 @@ def _form_error() -> Column:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Per request: how often it was delivered, and its first fault, if any. Only the verdicts are grouped."""
     checked = spread(_request_columns(requests)).withColumn("fault", picture_fault("image"))
-    error = F.coalesce(_form_error(), F.when(F.isnotnull("fault"), UNREADABLE_IMAGE))
+    refused = refusal(F.col("fault"), F.col("image")).alias("refusal")
+    checked = fully_decoded(checked.select("request_id", _form_error().alias("form_error"), refused))
+    error = F.coalesce("form_error", F.when(F.isnotnull("refusal.fault"), UNREADABLE_IMAGE))
     verdicts = checked.groupBy("request_id", error.alias("error")).agg(F.count("*").alias("deliveries"))
     return verdicts.select("request_id", "deliveries", F.isnull("error").alias("is_valid"), "error")
 
@@ -53,16 +56,25 @@ def encode_requests(requests: DataFrame, encoders: Encoders = SIMPLE_ENCODERS) -
     valid = F.isnull("error")
     checked = spread(_request_columns(requests)).withColumn("error", _form_error())
     title_emb = title_vector(F.when(valid, text.clean_title("title")), encoders.title, forgiving=True)
-    unusable = F.when(F.isnull("image_emb"), UNREADABLE_IMAGE).when(F.isnull("title_emb"), "unreadable_title")
     return (
         with_image_vector(checked.withColumn("title_emb", title_emb), F.when(valid, F.col("image")), encoders.image)
-        .withColumn("error", F.coalesce("error", unusable))
+        .transform(with_encoding_errors)
         .withColumnsRenamed(COUNTER_INPUTS)
         .drop("image")
         .dropDuplicates(["request_id"])
     )
 
 
+def with_encoding_errors(encoded: DataFrame) -> DataFrame:
+    """Let the ``error`` of each well-formed request say which of its vectors is now missing, if any."""
+    unusable = F.when(F.isnull("image_emb"), UNREADABLE_IMAGE).when(F.isnull("title_emb"), "unreadable_title")
+    return encoded.withColumn("error", F.when(_is_well_formed(), unusable).otherwise(F.col("error")))
+
+
+def _is_well_formed() -> Column:
+    return F.isnull("error") | F.col("error").startswith("unreadable")
+
+
 def checked_upload_id() -> Column:
-    """Among encoded requests or replies: the request's id if its picture was looked at, else null."""
-    return F.when(F.isnull("error") | F.col("error").startswith("unreadable"), F.col("request_id"))
+    """Among encoded requests: the request's id if its picture was looked at, else null."""
+    return F.when(_is_well_formed(), F.col("request_id"))

@@ -4,33 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, ImageEncoder
 from trendspark.encoders.pixels import decode_batches
-from trendspark.encoders.validity import Fault
+from trendspark.encoders.validity import PNG_SIGNATURE, Fault
 from trendspark.functions import text
-from trendspark.functions.embeddings import UNREADABLE_IMAGE, with_image_vector
+from trendspark.functions.embeddings import UNREADABLE_IMAGE, has_all_decoders, picture_fault, with_image_vector
 from trendspark.operators.membership import probably_among
-from trendspark.operators.skew import spread
+from trendspark.operators.skew import look_up, spread
 from trendspark.operators.titles import video_titles
 from trendspark.schemas import require_columns
-from trendspark.session import checkpoint, ship_package
+from trendspark.session import checkpoint, checkpoint_columns, ship_package
+from trendspark.sources.images import ImageSource, digest
 
 PICTURE_SUFFIX = ".jpg"
 
-_PIXEL_COLUMNS = "file_name string, width int, height int, rgb binary, means array<double>"
-_PIXEL_BATCH = pa.schema(
-    {
-        "file_name": pa.string(),
-        "width": pa.int32(),
-        "height": pa.int32(),
-        "rgb": pa.binary(),
-        "means": pa.list_(pa.float64()),
-    }
-)
+_PIXEL_COLUMNS = "width int, height int, rgb binary, means array<double>"
+_PIXELS = pa.struct({"width": pa.int32(), "height": pa.int32(), "rgb": pa.binary(), "means": pa.list_(pa.float64())})
 
 
 def thumbnail_name(video_id: Column | str) -> Column:
@@ -63,7 +57,10 @@ def reconcile_thumbnails(video_stats: DataFrame, files: DataFrame) -> DataFrame:
 def thumbnail_pixels(files: DataFrame) -> DataFrame:
     """Size, channel means and ``rgb`` bytes, row by row from the top, of every readable picture file."""
     ship_package(files.sparkSession)
-    decoded = spread(picture_files(files).select("file_name", "content")).mapInArrow(_decode, _PIXEL_COLUMNS)
+    contents = picture_files(files).select("file_name", "content")
+    decoded = spread(contents).mapInArrow(_decode, f"file_name string, {_PIXEL_COLUMNS}")
+    if not has_all_decoders(files.sparkSession):
+        decoded = decoded.unionByName(_leftover_pixels(contents))
     means = {f"mean_{colour}": F.col("means")[index] for index, colour in enumerate(["red", "green", "blue"])}
     return decoded.withColumns(means).drop("means")
 
@@ -72,18 +69,23 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = iter(batch["file_name"].to_pylist())
         for pictures in decode_batches(batch["content"].to_pylist()):
-            rows = [
-                {
-                    "file_name": name,
-                    "width": picture.shape[1],
-                    "height": picture.shape[0],
-                    "rgb": picture.tobytes(),
-                    "means": picture.mean(axis=(0, 1)),
-                }
-                for picture, name in zip(pictures, names)
-                if not isinstance(picture, Fault)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, _PIXEL_BATCH)
+            readable = [(picture, name) for picture, name in zip(pictures, names) if not isinstance(picture, Fault)]
+            described = pa.RecordBatch.from_struct_array(_describe_pixels([picture for picture, _ in readable]))
+            yield described.add_column(0, "file_name", pa.array([name for _, name in readable], pa.string()))
+
+
+def _describe_pixels(pictures: list[np.ndarray]) -> pa.StructArray:
+    return pa.array([(rgb.shape[1], rgb.shape[0], rgb.tobytes(), rgb.mean(axis=(0, 1))) for rgb in pictures], _PIXELS)
+
+
+def _leftover_pixels(contents: DataFrame) -> DataFrame:
+    """The pixels of the files that only Spark's image source decodes. Plain PNG is told by its header in the scan."""
+    depth, interlacing = (F.hex(F.substring("content", place, 1)) for place in (25, 29))
+    is_plain = F.startswith("content", F.lit(PNG_SIGNATURE)) & (depth == "08") & (interlacing == "00")
+    leftovers = checkpoint_columns(contents.where(~is_plain).where(picture_fault("content") == Fault.NO_DECODER.value))
+    pixels = ImageSource().describe(leftovers, leftovers.count(), _describe_pixels, _PIXEL_COLUMNS)
+    named = leftovers.select("file_name", digest("content").alias("digest"))
+    return look_up(named, pixels, "digest", "inner").drop("digest")
 
 
 def encode_files(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image) -> DataFrame:

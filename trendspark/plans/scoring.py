@@ -13,6 +13,7 @@ from trendspark.learning.model_store import load_model
 from trendspark.learning.recipes import SERVING, Recipe
 from trendspark.learning.styles import MAP_COLUMNS
 from trendspark.operators import requests
+from trendspark.operators.decoding import fully_decoded
 from trendspark.session import scratch_path
 from trendspark.sources.tables import read_table, table_path
 
@@ -30,7 +31,8 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact input vector that the deployed model sees for each valid request."""
     model = deployed_model(spark, data_dir)
-    valid = requests.encode_requests(read_table(spark, data_dir, "scoring_requests")).where(F.isnull("error"))
+    encoded = fully_decoded(requests.encode_requests(read_table(spark, data_dir, "scoring_requests")))
+    valid = requests.with_encoding_errors(encoded).where(F.isnull("error"))
     return model.prepare(valid).select("request_id", "thumbnail_cluster", *MAP_COLUMNS, "features")
 
 

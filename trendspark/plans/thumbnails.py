@@ -13,6 +13,7 @@ from trendspark.learning.model_store import save_pieces, style_pieces
 from trendspark.learning.projection import Projection
 from trendspark.learning.styles import MAP_COLUMNS, Clusters, with_map_position
 from trendspark.operators import reports, thumbnails, trends
+from trendspark.operators.decoding import fully_decoded
 from trendspark.operators.skew import spread
 from trendspark.plans.history import read_changes
 from trendspark.plans.scoring import deployed_model
@@ -71,8 +72,8 @@ def thumbnail_clusters(spark: SparkSession, data_dir: str, output: str | None =
 def thumbnail_style_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The style and map position that the deployed model gives each readable thumbnail file."""
     styles = deployed_model(spark, data_dir).styles
-    vectors = thumbnails.thumbnail_vectors(spread(read_table(spark, data_dir, "thumbnail_files")))
-    assigned = styles.assign(vectors.where(F.isnull("error")))
+    vectors = fully_decoded(thumbnails.encode_files(spread(read_table(spark, data_dir, "thumbnail_files"))))
+    assigned = styles.assign(vectors.dropna(subset="image_emb"))
     return assigned.select("file_name", "thumbnail_cluster", "squared_distance", *MAP_COLUMNS)
 
 
@@ -91,4 +92,4 @@ def cluster_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = deployed_model(spark, data_dir).styles.clusters
     metrics = trends.trend_metrics(read_changes(spark, data_dir)).select("video_id", *reports.CLUSTER_METRICS)
     pictured = thumbnails.with_thumbnail_vectors(metrics, read_table(spark, data_dir, "thumbnail_files"))
-    return reports.cluster_trend_report(clusters.assign(pictured, F.col("image_emb")))
+    return reports.cluster_trend_report(clusters.assign(fully_decoded(pictured), F.col("image_emb")))

@@ -11,10 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders, ImageEncoder
 from trendspark.jobs.incremental import ChangeLog
-from trendspark.jobs.quarantine import check_decoders, screened
+from trendspark.jobs.quarantine import check_decoders, screened_requests
 from trendspark.learning.model_store import load_model
-from trendspark.operators import channels, pictures, trends
-from trendspark.operators.requests import checked_upload_id
+from trendspark.operators import channels, trends
 from trendspark.operators.thumbnails import thumbnail_vectors
 from trendspark.sources.stored import StoredTable
 from trendspark.streaming.arrivals import checkpointed
@@ -63,9 +62,8 @@ def start_scoring(
 
     def answer(batch: DataFrame, _: int) -> None:
         replies = StoredTable(batch.sparkSession, output)
-        answered = model.reply(replies.unseen(batch, "request_id"), encoders)
-        with screened(answered, pictures.REQUEST, checked_upload_id(), output, adding=True) as new_replies:
-            replies.append(new_replies)
+        with screened_requests(replies.unseen(batch, "request_id"), encoders, output, adding=True) as encoded:
+            replies.append(model.reply(encoded))
 
     return checkpointed(requests, output, every).foreachBatch(answer).start()
 
