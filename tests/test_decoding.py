@@ -26,7 +26,7 @@ from trendspark.session import checkpoint_columns, checkpoint_folder
 from trendspark.sources.images import ImageSource
 from trendspark.sources.tables import open_table, table_path
 from trendspark.streaming.arrivals import read_arrivals
-from trendspark.streaming.tables import start_scoring
+from trendspark.streaming.tables import start_scoring, start_thumbnail_vectors
 
 HEIGHT, WIDTH = 18, 32
 RAMP = np.fromfunction(lambda y, x, colour: 20 + 2 * y + x + 80 * colour, (HEIGHT, WIDTH, 3)).astype(np.uint8)
@@ -64,6 +64,21 @@ def pixels_of(spark, contents):
     return {int(row["file_name"].removesuffix(".jpg")): picture for row, picture in zip(rows, shaped)}
 
 
+@pytest.fixture
+def counting(tmp_path):
+    """An encoder that adds one byte to its ``tally`` file for each picture."""
+
+    class Counting(ColourGridEncoder):
+        tally = tmp_path / "tally"
+
+        def encode(self, pictures):
+            with self.tally.open("a") as marks:
+                marks.write("x" * len(pictures))
+            return super().encode(pictures)
+
+    return Counting()
+
+
 @pytest.fixture(scope="module")
 def photo(spark):
     return recoded(spark, RAMP)
@@ -117,6 +132,25 @@ def test_a_stream_answers_jpeg_requests(spark, data_dir, photo, twin, tmp_path,
     assert first[1:] == second[1:] and first[1] is None and junk[1] == "unreadable_image"
 
 
+def test_the_thumbnail_stream_takes_jpeg_and_repeats_no_batch(spark, photo, twin, counting, tmp_path, output):
+    def catch_up():
+        arrivals = read_arrivals(spark, "thumbnail_files", str(landing))
+        start_thumbnail_vectors(arrivals, output, counting).awaitTermination()
+
+    (landing := tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table("thumbnail_files", [("_a.jpg", photo), ("b.jpg", HOSTILE[0])]), landing / "0.parquet")
+    catch_up()
+    # As after a stop between publishing the batch and Spark's own record of it.
+    for record in Path(output, "_checkpoint/commits").iterdir():
+        record.unlink()
+    pq.write_table(arrow_table("thumbnail_files", [("c.jpg", twin)]), landing / "1.parquet")
+    catch_up()
+    first, junk, last = tuples(open_table(spark, output).select("file_name", "error", "image_emb"))
+    assert first[1:] == last[1:] and first[1] is None and junk == ("b.jpg", "unreadable_image", None)
+    assert len(counting.tally.read_text()) == 2
+    assert kept_beside(spark, output) == [("b.jpg", "damaged", HOSTILE[0])]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -167,19 +201,11 @@ def test_an_encoder_that_fails_on_one_jpeg_costs_only_that_video(spark, photo, o
 
 
 @without_pillow
-def test_copies_are_decoded_once_in_waves_of_any_size_and_no_file_is_left(spark, photo, tmp_path):
-    tally = tmp_path / "tally"
-
-    class Counting(ColourGridEncoder):
-        def encode(self, pictures):
-            with tally.open("a") as marks:
-                marks.write("x" * len(pictures))
-            return super().encode(pictures)
-
+def test_copies_are_decoded_once_in_waves_of_any_size_and_no_file_is_left(spark, photo, counting):
     contents = [photo + bytes(length) for length in range(12)] + [photo] * 300
     stored = checkpoint_columns(thumbnails.encode_files(files(spark, contents)))
-    in_waves = decode_leftovers(stored, Counting(), source=ImageSource(files_per_folder=50, folders_per_wave=2))
-    assert len(tally.read_text()) == 12
+    in_waves = decode_leftovers(stored, counting, source=ImageSource(files_per_folder=50, folders_per_wave=2))
+    assert len(counting.tally.read_text()) == 12
     assert in_waves.where("refusal IS NULL AND image_emb IS NOT NULL").count() == len(contents)
     assert_same_rows(in_waves, decode_leftovers(stored))
     assert decode_leftovers(stored, source=ImageSource(max_pixels=1)).where("refusal IS NULL").isEmpty()

@@ -96,8 +96,12 @@ def encode_files(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image
 
 def thumbnail_vectors(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image) -> DataFrame:
     """Every picture file's vector, or an ``error`` if it is unreadable. Also works on a stream."""
-    error = F.when(F.isnull("image_emb"), UNREADABLE_IMAGE)
-    return encode_files(files, encoder).drop("refusal").withColumn("error", error)
+    return with_picture_error(encode_files(files, encoder).drop("refusal"))
+
+
+def with_picture_error(encoded: DataFrame) -> DataFrame:
+    """Give an ``error`` to each row without a vector."""
+    return encoded.withColumn("error", F.when(F.isnull("image_emb"), UNREADABLE_IMAGE))
 
 
 def with_thumbnail_vectors(

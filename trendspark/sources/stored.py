@@ -129,9 +129,9 @@ class StoredTable:
         if not (unless_empty and self._scan(commit, commit.parts).isEmpty()):
             self._folder.publish(commit)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Without any, the table keeps its version."""
-        self._extend(rows, None, None)
+    def append(self, rows: DataFrame, notes: dict | None = None) -> None:
+        """Add ``rows``. Without any, and without ``notes``, the table keeps its version."""
+        self._extend(rows, None, notes)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: dict | None = None) -> None:
         """Insert or replace ``rows`` by key, and drop the older rows of the keys in ``deleted``."""

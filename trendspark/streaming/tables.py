@@ -7,14 +7,15 @@ batch again, so every write here has the same effect when it is repeated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendspark.encoders.base import SIMPLE_ENCODERS, Encoders, ImageEncoder
 from trendspark.jobs.incremental import ChangeLog
-from trendspark.jobs.quarantine import check_decoders, screened_requests
+from trendspark.jobs.quarantine import check_decoders, screened, screened_requests
 from trendspark.learning.model_store import load_model
-from trendspark.operators import channels, trends
-from trendspark.operators.thumbnails import thumbnail_vectors
+from trendspark.operators import channels, pictures, trends
+from trendspark.operators.thumbnails import encode_files, with_picture_error
 from trendspark.sources.stored import StoredTable
 from trendspark.streaming.arrivals import checkpointed
 
@@ -71,9 +72,21 @@ def start_scoring(
 def start_thumbnail_vectors(
     files: DataFrame, output: str, encoder: ImageEncoder = SIMPLE_ENCODERS.image, every: str | None = None
 ) -> StreamingQuery:
-    """Encode picture files as they arrive. Spark's file sink records each finished batch exactly once."""
+    """Encode picture files as they arrive, and keep the refused ones beside the vectors.
+
+    A batch's number is published together with its vectors, so a batch that is handed over again is not encoded again.
+    """
     check_decoders(files.sparkSession)
-    return checkpointed(thumbnail_vectors(files, encoder), output, every).format("parquet").start(output)
+
+    def encode(batch: DataFrame, number: int) -> None:
+        vectors, progress = StoredTable(batch.sparkSession, output), {"batch": number}
+        if vectors.latest().notes == progress:
+            return
+        encoded = encode_files(batch, encoder)
+        with screened(encoded, encoder, pictures.FILE, F.col("file_name"), output, adding=True) as rows:
+            vectors.append(with_picture_error(rows), progress)
+
+    return checkpointed(files, output, every).foreachBatch(encode).start()
 
 
 def _start_upserts(aggregated: DataFrame, key: str, output: str, every: str | None) -> StreamingQuery:
