@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.llm.arrays import flatten, list_lengths, nest, offsets, owners, ranges, run_bounds
+from trendspark.llm.arrays import distinct, flatten, list_lengths, nest, offsets, owners, ranges, run_bounds
 from trendspark.llm.graphs import Graph
 from trendspark.llm.ranking import first_ranks
 from trendspark.llm.shared import SharedTable, shared
@@ -28,6 +28,8 @@ PARALLEL_SHARDS, MIN_SHARD_VECTORS = 12, 1024
 WAVE_GROWTH = 8
 
 _FOUND = pa.schema({"query": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The place of a query in its batch, a node, and the distance between them.
+_Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def build_index(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -
     A row takes no part if its id is null, or if its vector is null, empty or zero or has a null or non-finite element.
     Repeated rows count once. Other columns are ignored, and no rows give no rows.
     """
-    rows = _usable(vectors)
+    rows = usable_vectors(vectors)
     count = rows.count()
     shards = max(1, math.ceil(count / settings.vectors_per_shard), min(PARALLEL_SHARDS, count // MIN_SHARD_VECTORS))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
@@ -83,14 +85,23 @@ def nearest_neighbours(
     Queries take part on the same terms as the rows of :func:`build_index`. Different vectors that share an id are
     ranked separately, as queries and as neighbours. No queries, or an empty index, give no rows.
     """
-    pending = _usable(queries).distinct().withColumnRenamed("vec_id", "query_id")
+    return _search(index, queries, count, max(settings.search_beam, 2 * count), settings.first_wave)
+
+
+def exact_neighbours(index: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
+    """Like :func:`nearest_neighbours`, but measuring every vector of the index instead of following its edges."""
+    return _search(index, queries, count, None, GraphSettings.first_wave)
+
+
+def _search(index: DataFrame, queries: DataFrame, count: int, beam: int | None, first_wave: int) -> DataFrame:
+    pending = usable_vectors(queries).distinct().withColumnRenamed("vec_id", "query_id")
     pending = pending.withColumn("query", F.xxhash64("embedding"))
     shards, keys = (index.agg(F.max("shard")).first()[0] or 0) + 1, ["query_id", "query"]
-    bounded, best, first, end = pending.withColumn("bound", F.lit(math.inf)), None, 0, settings.first_wave
+    bounded, best, first, end = pending.withColumn("bound", F.lit(math.inf)), None, 0, first_wave
     while first < shards:
         wave = index.where(F.col("shard").between(first, end - 1)).repartitionById(min(end, shards) - first, "shard")
         with shared(bounded) as table:
-            search = partial(_search_shard, queries=table, count=count, beam=max(settings.search_beam, 2 * count))
+            search = partial(_search_shard, queries=table, count=count, beam=beam)
             found = map_groups(wave, "shard", search, _FOUND)
             entrants = found if best is None else found.unionByName(best.drop("rank"))
             best = checkpoint_columns(first_ranks(entrants, keys, ["score", "vec_id"], count))
@@ -100,7 +111,8 @@ def nearest_neighbours(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, embedding)`` of the rows that take part in an index or a search."""
     is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
     embedding = F.col("embedding") if is_single else F.col("embedding").cast("array<double>")
     rows = vectors.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
@@ -161,10 +173,8 @@ class _Shard:
         edges[owners(degrees), ranges(0, degrees)] = flatten(nodes["edges"])
         return cls(Graph(_walkable(points), edges), flatten(nodes["vec_ids"]), offsets(list_lengths(nodes["vec_ids"])))
 
-    def nearest(self, queries: pa.RecordBatch, vectors: np.ndarray, count: int, beam: int) -> Columns:
-        beams = self.graph.search(vectors, beam)
-        query, node = np.nonzero(beams >= 0)[0], beams[beams >= 0]
-        score = np.sqrt(np.square(self.graph.points[node].astype(np.float64) - vectors[query]).sum(axis=1))
+    def nearest(self, queries: pa.RecordBatch, vectors: np.ndarray, count: int, beam: int | None) -> Columns:
+        query, node, score = self._walk(vectors, beam) if beam else self._scan(queries["query_id"], vectors, count)
         # Only the smallest ids of a node can win, and one of them may be the query's own.
         wanted = np.minimum(np.diff(self.id_bounds)[node], count + 1) * (score <= queries["bound"].to_numpy()[query])
         ids, query, score = self.ids[ranges(self.id_bounds[node], wanted)], query.repeat(wanted), score.repeat(wanted)
@@ -174,8 +184,29 @@ class _Shard:
         asked = {name: queries[name].take(query[best]) for name in ("query", "query_id")}
         return {**asked, "vec_id": ids[best], "score": score[best]}
 
+    def _walk(self, vectors: np.ndarray, beam: int) -> _Candidates:
+        beams = self.graph.search(vectors, beam)
+        query, node = np.nonzero(beams >= 0)[0], beams[beams >= 0]
+        return query, node, _distances(self.graph.points[node], vectors[query])
+
+    def _scan(self, query_ids: pa.Array, vectors: np.ndarray, count: int) -> _Candidates:
+        """For each query the ``count`` nearest nodes that have another id than its own, and all that tie with them."""
+        holders, found = owners(np.diff(self.id_bounds)), []
+        for query, (query_id, vector) in enumerate(zip(query_ids.to_numpy(), vectors)):
+            nodes = distinct(holders[self.ids != query_id])
+            scores = _distances(self.graph.points[nodes], vector)
+            near = scores <= np.sort(scores)[:count].max(initial=0.0)
+            found.append((np.full(near.sum(), query), nodes[near], scores[near]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+def _distances(points: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(points.astype(np.float64) - queries).sum(axis=1))
+
 
-def _search_shard(batches: Iterator[pa.RecordBatch], queries: SharedTable, count: int, beam: int) -> Iterator[Columns]:
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], queries: SharedTable, count: int, beam: int | None
+) -> Iterator[Columns]:
     stored = _by_width(pa.Table.from_batches(list(batches)).sort_by("node"))
     shards = {points.shape[1]: _Shard.load(nodes, points) for nodes, points in stored}
     for block in queries.blocks(min(shard.graph.batch_size for shard in shards.values())):
