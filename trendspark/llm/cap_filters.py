@@ -15,9 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 
-from trendspark.llm.arrays import matches, mix
+from trendspark.llm.arrays import mix, owners, ranges
 
 MIN_WIDTH = 64
+# Up to this width, a product with the rotation's matrix is faster than its transforms.
+MAX_MATRIX_WIDTH = 160
 MAX_WORDS_PER_BLOCK = 1024
 FILTERS_PER_REPETITION = 3
 CALIBRATION_PAIRS = 2000
@@ -60,12 +62,15 @@ class CapFilters:
         row = np.flatnonzero(slack >= 0)
         direction, left = np.zeros(len(row), np.int64), slack[row]
         for block, block_best in zip(products, best):
-            word_row, word = np.nonzero(block >= (block_best - slack)[:, None])
-            partial, choice = matches(row, word_row)
-            row, word = row[partial], word[choice]
-            direction = direction[partial] * block.shape[1] + word
-            left = left[partial] - (block_best[row] - block[row, word])
-            row, direction, left = row[left >= 0], direction[left >= 0], left[left >= 0]
+            word_row, word = np.divmod(np.flatnonzero(block >= (block_best - slack)[:, None]), block.shape[1])
+            shortfall = block_best[word_row] - block[word_row, word]
+            # No shortfall or slack reaches 4, so this sorts by row first. The words that fit then begin their row.
+            keys = 4.0 * word_row + shortfall
+            order, first = keys.argsort(), word_row.searchsorted(row)
+            fitting = keys[order].searchsorted(4.0 * row + left, "right") - first
+            partial, choice = owners(fitting), order[ranges(first, fitting)]
+            direction = direction[partial] * block.shape[1] + word[choice]
+            row, left = row[partial], left[partial] - shortfall[choice]
         return row, direction, left + self.cap
 
     def _products(self, vectors: np.ndarray) -> np.ndarray:
@@ -73,13 +78,24 @@ class CapFilters:
         return vectors.astype(np.float32).reshape(len(vectors), blocks, width).swapaxes(0, 1) @ self.words
 
     def _rotate(self, vectors: np.ndarray, repetition: int) -> np.ndarray:
-        """Pad with zeros, then flip signs and apply the Hartley transform three times. No angle changes."""
-        width = self.words.shape[0] * self.words.shape[1]
-        vectors = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
-        for signs in np.random.default_rng([self.seed, repetition]).choice([-1.0, 1.0], (3, width)):
-            spectrum = np.fft.fft(vectors * signs, norm="ortho")
-            vectors = spectrum.real - spectrum.imag
-        return vectors
+        """The vectors, padded with zeros to the code's width, under that repetition's rotation."""
+        width, vectors = self.words.shape[0] * self.words.shape[1], vectors.astype(np.float32)
+        if width <= MAX_MATRIX_WIDTH:
+            return vectors @ _rotation_matrix(width, self.seed, repetition)[: vectors.shape[1]]
+        return _rotated(np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))), self.seed, repetition)
+
+
+def _rotated(vectors: np.ndarray, *seed: int) -> np.ndarray:
+    """Flip signs and apply the Hartley transform, three times. No angle changes."""
+    for signs in np.random.default_rng(seed).choice(np.float32([-1, 1]), (3, vectors.shape[1])):
+        spectrum = np.fft.fft(vectors * signs, norm="ortho")
+        vectors = spectrum.real - spectrum.imag
+    return vectors
+
+
+@lru_cache(maxsize=512)
+def _rotation_matrix(width: int, *seed: int) -> np.ndarray:
+    return _rotated(np.eye(width, dtype=np.float32), *seed)
 
 
 @lru_cache(maxsize=8)
