@@ -64,3 +64,12 @@ def test_products_are_exact_for_weights_of_any_size():
 @pytest.mark.parametrize(("docs", "asked"), [([(1, "word")], []), ([], [(1, "word")]), ([(1, "?")], [(1, "word")])])
 def test_nothing_to_compare_gives_no_rows(spark, docs, asked):
     assert rank_documents(documents(spark, docs), items(spark, asked)).collect() == []
+
+
+@pytest.mark.parametrize(("room", "most_reported"), [(40, 400), (39, 8 * 5 * 60)])
+def test_a_task_reports_few_documents_beyond_those_that_rank(room, most_reported):
+    scores, leaders = np.random.default_rng(3).integers(1000, size=(8, 3000)), lexical._Leaders(5, room)
+    # The smallest ids come last, so they have to win their ties against the leaders.
+    marks = [leaders.contenders(0, tile) for tile in reversed(np.split(scores, 60, axis=1))]
+    reported, ranking = np.hstack(marks[::-1]), np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert np.take_along_axis(reported, ranking, axis=1).all() and reported.sum() <= most_reported

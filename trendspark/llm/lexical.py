@@ -35,6 +35,8 @@ WEIGHT_SCALE = 1000
 TILE_BYTES = 2 << 20
 # A task holds this many tiles of documents while it goes through all queries, this many tiles at a time.
 HELD_DOCUMENT_TILES, HELD_QUERY_TILES = 8, 64
+# 32 MB: the twenty best scores so far of 200,000 items.
+HELD_SCORES = 1 << 22
 
 # An impact is below a million.
 _EXACT_BITS, _IMPACT_BITS = 53, 20
@@ -198,6 +200,26 @@ class _DocumentTile(NamedTuple):
         return dense
 
 
+class _Leaders:
+    """The ``top`` scores that a task has seen for each item. A document below them all need not be reported.
+
+    Tiles of items for which there is no ``room`` report the best of every tile of documents, with the same result.
+    """
+
+    def __init__(self, top: int, room: int = HELD_SCORES):
+        self._top, self._room, self._best = top, room, {}
+
+    def contenders(self, tile: int, scores: np.ndarray) -> np.ndarray:
+        """Marks those of a tile's ``scores`` that may yet rank. A tie with a leader may, by a smaller id."""
+        if tile not in self._best and len(scores) * self._top <= self._room:
+            self._best[tile] = np.zeros((len(scores), self._top), np.int64)
+            self._room -= self._best[tile].size
+        if (best := self._best.get(tile)) is None:
+            return _top_of_rows(scores, self._top)
+        best[:] = np.partition(np.hstack([best, scores]), -self._top, axis=1)[:, -self._top :]
+        return _top_of_rows(scores, self._top) & (scores >= best[:, :1])
+
+
 def _score(
     batches: Iterator[pa.RecordBatch], tiles: SharedTable, corpus: _Corpus, settings: SearchSettings
 ) -> Iterator[Columns]:
@@ -207,21 +229,25 @@ def _score(
         for part in pa.table(batch).to_batches(settings.documents_per_tile)
         for rows, texts in portions(part["text"], TILE_BYTES)
     )
+    leaders = _Leaders(settings.top)
     while held := list(islice(document_tiles, HELD_DOCUMENT_TILES)):
         for block in tiles.blocks(HELD_QUERY_TILES):
             for documents in held:
-                yield dict(zip(_HITS.names, map(np.concatenate, zip(*_best_of_tiles(block, documents, settings)))))
+                hits = _best_of_tiles(block, documents, leaders, settings.terms_per_product)
+                yield dict(zip(_HITS.names, map(np.concatenate, zip(*hits))))
 
 
-def _best_of_tiles(block: pa.RecordBatch, documents: _DocumentTile, settings: SearchSettings) -> Iterator[tuple]:
+def _best_of_tiles(
+    block: pa.RecordBatch, documents: _DocumentTile, leaders: _Leaders, terms_per_product: int
+) -> Iterator[tuple]:
     places = pc.index_in(block["terms"].flatten(), documents.postings.terms).fill_null(-1).to_numpy()
     for tile, terms in enumerate(np.split(places, offsets(list_lengths(block["terms"]))[1:-1])):
         items, rows, columns, values = (block[name][tile].values.to_numpy() for name in _TILES.names[1:])
         occurs = terms >= 0
         weights, cells = np.zeros((len(items), occurs.sum()), np.int64), occurs[columns]
         weights[rows[cells], occurs.cumsum()[columns[cells]] - 1] = values[cells]
-        scores = documents.scores(weights, terms[occurs], settings.terms_per_product)
-        item, document = np.nonzero(_top_of_rows(scores, settings.top))
+        scores = documents.scores(weights, terms[occurs], terms_per_product)
+        item, document = np.nonzero(leaders.contenders(items[0], scores))
         yield items[item], documents.ids[document], scores[item, document]
 
 
