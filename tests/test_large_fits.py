@@ -1,6 +1,10 @@
 """How the work of fitting trees is divided when there are many rows."""
 
+import numpy as np
+import pytest
+
 from tests.test_model_queries import noise_rows
+from trendspark.learning import classifiers
 from trendspark.learning.classifiers import TrainingSet
 
 
@@ -12,3 +16,24 @@ def test_sixty_times_the_numbers_shuffle_no_more_histograms(spark):
     rows = noise_rows(spark, 100)
     assert [partitions(TrainingSet.of(rows, width).rows) for width in (100_000, 6_000_000)] == [12, 12]
     assert partitions(TrainingSet.of(rows, 12_800_000).rows) == 20
+
+
+def test_a_large_forest_grows_in_groves_that_score_like_mllib(spark, monkeypatch):
+    grown, grow = [], classifiers._grow_forest
+
+    def recording(rows, trees, seed):
+        assert (rows.count(), partitions(rows)) == (40, 2)
+        grown.append(model := grow(rows, trees, seed))
+        return model
+
+    for name, value in {"SMALL_FOREST_ROWS": 39, "GROVE_TREES": 2, "_grow_forest": recording}.items():
+        monkeypatch.setattr(classifiers, name, value)
+    # Few distinct values leave mixed leaves, and halves fall exactly on the thresholds between them.
+    rows = noise_rows(spark, 40).selectExpr("video_id", "label", "transform(features, x -> pmod(x, 4)) AS features")
+    probes = spark.range(64).selectExpr("array(id % 8 / 2, (id div 8) / 2) AS features")
+    forest = classifiers.fit_random_forest(TrainingSet.of(rows, 2), trees=3)
+    parts, sizes = [classifiers.Forest(model) for model in grown], [model.getNumTrees for model in grown]
+    assert sorted(sizes) == [1, 2] and len({model.getSeed() for model in grown}) == 2
+    expected = np.average([part.score(probes).toPandas().probability for part in parts], axis=0, weights=sizes)
+    np.testing.assert_allclose(forest.score(probes).toPandas().probability, expected)
+    assert forest.importances() == pytest.approx(np.average([part.importances() for part in parts], 0, sizes))
