@@ -1,10 +1,12 @@
 """How the work of fitting trees is divided when there are many rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 
 from tests.test_model_queries import noise_rows
-from trendspark.learning import classifiers
+from trendspark.learning import classifiers, recipes, tuning
 from trendspark.learning.classifiers import TrainingSet
 
 
@@ -37,3 +39,20 @@ def test_a_large_forest_grows_in_groves_that_score_like_mllib(spark, monkeypatch
     expected = np.average([part.score(probes).toPandas().probability for part in parts], axis=0, weights=sizes)
     np.testing.assert_allclose(forest.score(probes).toPandas().probability, expected)
     assert forest.importances() == pytest.approx(np.average([part.importances() for part in parts], 0, sizes))
+
+
+def start_wide_search(spark, monkeypatch, recipe, width) -> int:
+    """Run a search on 300 rows that claim to have ``width`` inputs up to its first fit, and give that one's tasks."""
+
+    def stop(training, settings):
+        raise InterruptedError(partitions(training.rows))
+
+    monkeypatch.setattr(tuning, "fit_boosted_trees", stop)
+    preparation = SimpleNamespace(input_names=range(width), apply=lambda rows: rows)
+    with pytest.raises(InterruptedError) as stopped:
+        tuning.cross_validate(noise_rows(spark, 300), lambda *_: preparation, recipe.grid, recipe.folds)
+    return stopped.value.args[0]
+
+
+def test_the_fits_of_a_search_have_few_partitions_each(spark, monkeypatch):
+    assert start_wide_search(spark, monkeypatch, recipes.FULL, width=200_000) == 2
