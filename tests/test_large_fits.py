@@ -56,3 +56,9 @@ def start_wide_search(spark, monkeypatch, recipe, width) -> int:
 
 def test_the_fits_of_a_search_have_few_partitions_each(spark, monkeypatch):
     assert start_wide_search(spark, monkeypatch, recipes.FULL, width=200_000) == 2
+
+
+@pytest.mark.parametrize(("width", "tasks", "running"), [(25_000, 1, 20), (250_000, 2, 3)])
+def test_many_small_fits_run_at_a_time_but_few_large_ones(spark, monkeypatch, job_log, width, tasks, running):
+    assert start_wide_search(spark, monkeypatch, recipes.TUNED, width) == tasks
+    assert f"27 of 27 fits are left to run, {running} at a time" in job_log.text
