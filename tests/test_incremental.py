@@ -131,3 +131,14 @@ def test_a_stopped_and_repeated_refresh_ends_like_a_full_build(spark, data_dir,
     published = commits(output)
     table.refresh(*early, data_dir)
     assert commits(output) == published
+
+
+def test_a_scan_of_many_small_row_groups_reads_its_files_about_once(spark, output):
+    def bytes_read() -> int:
+        return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
+
+    table = IndexedTable(spark, output, "updated_at", group_rows=20)
+    table.replace(spark.range(80_000).selectExpr("'a' AS video_id", "timestamp_seconds(id) AS updated_at"))
+    before = bytes_read()
+    assert table.read().where("video_id = 'a'").agg(F.count("updated_at")).first()[0] == 80_000
+    assert bytes_read() - before < 3 * sum(table.latest().parts.values())

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -62,6 +62,11 @@ class IndexedTable(StoredTable):
             rows = rows.groupBy(commit.key).agg(newest.alias("newest")).select("newest.*")
         return rows.where(~F.col(DELETED)).drop(VERSION, DELETED)
 
+    def _reader(self) -> DataFrameReader:
+        # A row group is a single page, so page indexes skip nothing. Consulting them costs a filtered scan several
+        # reads at the end of the file for every row group, each larger than the group itself.
+        return super()._reader().option("parquet.filter.columnindex.enabled", False)
+
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
         # Ranges, unlike hashes, share out the history of a dominant video and still keep it in one piece.
         ordered = rows.repartitionByRange("video_id", self._time).sortWithinPartitions("video_id", self._time)
