@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_model_queries import noise_rows
+from tests.test_skew import plan_of
 from trendspark.learning import classifiers, recipes, tuning
 from trendspark.learning.classifiers import TrainingSet
 
@@ -62,3 +64,12 @@ def test_the_fits_of_a_search_have_few_partitions_each(spark, monkeypatch):
 def test_many_small_fits_run_at_a_time_but_few_large_ones(spark, monkeypatch, job_log, width, tasks, running):
     assert start_wide_search(spark, monkeypatch, recipes.TUNED, width) == tasks
     assert f"27 of 27 fits are left to run, {running} at a time" in job_log.text
+
+
+def test_the_forests_rows_are_chosen_without_gathering_their_vectors(spark, monkeypatch, capsys):
+    monkeypatch.setattr(classifiers, "_grow_forest", lambda rows, *_: rows)
+    rows = noise_rows(spark, 500)
+    chosen = classifiers.fit_random_forest(TrainingSet.of(rows, 2), max_rows=50).model
+    smallest = rows.orderBy(F.xxhash64("video_id")).take(50)
+    assert sorted(row.video_id for row in chosen.collect()) == sorted(row.video_id for row in smallest)
+    assert "TakeOrdered" not in plan_of(chosen, capsys)
