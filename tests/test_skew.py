@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_same_rows, sql_table
-from trendspark.operators import channels, dataset, evaluation, history, requests, thumbnails, trends
+from trendspark.operators import channels, dataset, evaluation, history, requests, skew, thumbnails, trends
 from trendspark.operators.skew import Slices, look_up_if_given, look_up_many
 from trendspark.plans import datasets
 from trendspark.plans.channels_sql import STATS_AT_PUBLICATION
-from trendspark.plans.history_sql import POSITION_CHANGES
+from trendspark.plans.history_sql import POSITION_CHANGES, RANK_HISTORY
 from trendspark.sources.stored import store
 from trendspark.sources.tables import read_tables
 
@@ -146,3 +146,16 @@ def test_failed_tasks_change_no_result(spark, data_dir, output):
 @pytest.mark.parametrize("query", [datasets.dataset_funnel, datasets.label_distribution])
 def test_counting_reads_no_vectors(spark, data_dir, capsys, query):
     assert "_emb" not in plan_of(query(spark, data_dir), capsys)
+
+
+@pytest.mark.parametrize(
+    ("operator", "sql"),
+    [(history.rank_history, RANK_HISTORY), (history.position_changes, POSITION_CHANGES)],
+    ids=["history", "changes"],
+)
+def test_a_long_history_gets_more_tasks_than_shuffle_partitions(spark, data_dir, monkeypatch, operator, sql):
+    video_stats, videos = read_tables(spark, data_dir, "video_stats", "videos")
+    monkeypatch.setattr(skew, "WINDOW_TASK_ROWS", video_stats.count() // 16)
+    rows = operator(video_stats, videos, slice_rows=80)
+    assert rows.select(F.spark_partition_id()).distinct().count() >= 16
+    assert_same_rows(rows, sql_table(data_dir, sql))
