@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.building import at, frame, tuples
 from tests.comparing import assert_same_rows, sql_table
+from tests.test_skew import large_tables
 from trendspark.jobs.incremental import ChangeLog, TrainingTable
 from trendspark.operators.history import position_changes
 from trendspark.operators.versions import compare_versions
 from trendspark.plans.datasets_sql import TRAINING_ROWS
 from trendspark.session import checkpoint_folder
-from trendspark.sources import stored
+from trendspark.sources import indexed, stored
 from trendspark.sources.indexed import IndexedTable
 from trendspark.sources.stored import VersionedFolder
 from trendspark.sources.tables import read_tables
@@ -142,3 +143,14 @@ def test_a_scan_of_many_small_row_groups_reads_its_files_about_once(spark, outpu
     before = bytes_read()
     assert table.read().where("video_id = 'a'").agg(F.count("updated_at")).first()[0] == 80_000
     assert bytes_read() - before < 3 * sum(table.latest().parts.values())
+
+
+def test_the_history_of_a_dominant_video_is_fetched_by_several_tasks(spark, output, monkeypatch):
+    monkeypatch.setattr(indexed, "FILE_ROWS", 50)
+    table = IndexedTable(spark, output, "updated_at", group_rows=20)
+    table.replace(spark.range(500).selectExpr("'hot' AS video_id", "timestamp_seconds(id) AS updated_at"))
+    wanted = spark.sql("SELECT 'hot' AS video_id, timestamp_seconds(100) AS restart")
+    with large_tables(spark):
+        fetched = table.fetch(stored.store(wanted, f"{output}-wanted"), 0, spark.sparkContext.accumulator(0))
+        sizes = [size for _, size in fetched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 200

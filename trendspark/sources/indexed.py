@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,6 +19,9 @@ from trendspark.sources.stored import DELETED, VERSION, StoredTable
 
 # The least that is read for one video. With fewer rows, the files' footers would outweigh the saving.
 GROUP_ROWS = 2048
+# One task fetches from a file, and every task that scans a piece of it reads its whole footer.
+FILE_ROWS = 2**20
+STORED_BYTES_PER_FETCH_TASK = 64 * 2**20
 _INDEX = "_index/entries"
 _INDEX_FIELDS = "video_id string, file string, row_group int, last_micros bigint"
 
@@ -45,18 +50,27 @@ class IndexedTable(StoredTable):
         entries = self._spark.read.schema(_INDEX_FIELDS).parquet(*indexes)
         recent = entries.where(F.col("last_micros") >= earliest_micros)
         needed = recent.join(wanted, "video_id").where(F.col("last_micros") >= F.unix_micros("restart"))
-        by_file = needed.groupBy("file").agg(F.sort_array(F.collect_set("row_group")).alias("row_groups"))
-        schema = self._scan(commit, commit.parts).schema
+        # The restarts travel with the files: a join to the fetched rows would put a dominant video into one task.
+        by_file = needed.groupBy("file").agg(
+            F.sort_array(F.collect_set("row_group")).alias("row_groups"),
+            F.collect_set(F.struct("video_id", "restart")).alias("restarts"),
+        )
+        stored = self._scan(commit, commit.parts)
+        schema = stored.select("video_id", *stored.drop("video_id").columns, F.col(self._time).alias("restart")).schema
         root, arrow_schema = self._folder.root.uri, to_arrow_schema(schema)
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for entry in (entry for batch in batches for entry in batch.to_pylist()):
-                for rows in _read_row_groups(f"{root}/{entry['file']}", entry["row_groups"], bytes_read):
-                    yield rows.select(arrow_schema.names).cast(arrow_schema)
+            for file, row_groups, restarts in (entry for batch in batches for entry in zip(*batch.columns)):
+                videos, times = restarts.values.flatten()
+                for rows in _read_row_groups(f"{root}/{file.as_py()}", row_groups.as_py(), bytes_read):
+                    restart = times.take(pc.index_in(rows["video_id"], videos))
+                    own = rows.append_column("restart", restart).filter(restart.is_valid())
+                    yield own.select(arrow_schema.names).cast(arrow_schema)
 
         ship_package(self._spark)
-        rows = by_file.repartition(self._spark.sparkContext.defaultParallelism, "file").mapInArrow(read, schema)
-        rows = rows.join(wanted, "video_id").where(F.col(self._time) >= F.col("restart"))
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(sum(commit.parts.values()) / STORED_BYTES_PER_FETCH_TASK))
+        rows = by_file.repartition(tasks).mapInArrow(read, schema).where(F.col(self._time) >= F.col("restart"))
         if commit.key:
             newest = F.max_by(F.struct("*"), 2 * F.col(VERSION) - F.col(DELETED).cast("int"))
             rows = rows.groupBy(commit.key).agg(newest.alias("newest")).select("newest.*")
@@ -70,7 +84,8 @@ class IndexedTable(StoredTable):
     def _write_part(self, rows: DataFrame) -> dict[str, int]:
         # Ranges, unlike hashes, share out the history of a dominant video and still keep it in one piece.
         ordered = rows.repartitionByRange("video_id", self._time).sortWithinPartitions("video_id", self._time)
-        part = self._folder.write_part(ordered, **{"parquet.block.row.count.limit": self._group_rows})
+        sizes = {"parquet.block.row.count.limit": self._group_rows, "maxRecordsPerFile": FILE_ROWS}
+        part = self._folder.write_part(ordered, **sizes)
         (name,) = part
         places = self._spark.read.schema(rows.schema).parquet(self._folder.path_of(name)).groupBy(
             "video_id",
