@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.test_quarantine import files, kept_beside, uploads, without_pillow
 from trendspark.encoders.base import ColourGridEncoder
 from trendspark.encoders.validity import jpeg_size
-from trendspark.jobs.features import visual_features
+from trendspark.jobs.features import visual_features, write_thumbnail_vectors
 from trendspark.jobs.quarantine import quarantine_pictures
 from trendspark.jobs.scoring import explain_requests, score_requests
 from trendspark.operators import thumbnails
@@ -210,3 +210,24 @@ def test_copies_are_decoded_once_in_waves_of_any_size_and_no_file_is_left(spark,
     assert_same_rows(in_waves, decode_leftovers(stored))
     assert decode_leftovers(stored, source=ImageSource(max_pixels=1)).where("refusal IS NULL").isEmpty()
     assert not list(Path(urlparse(checkpoint_folder(spark)).path).glob("pictures-*"))
+
+
+def test_thumbnail_vectors_are_written_once_and_exactly(spark, tmp_path, output, photo):
+    def bytes_written() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesWritten")
+
+    class Wide:
+        name, width = "wide", 10_000
+
+        def encode(self, pictures):
+            return [np.random.default_rng(len(picture)).random(self.width, np.float32) for picture in pictures]
+
+    plain = [noise(height, 2, 3) for height in range(1, 41)]
+    files(spark, [*map(png, plain), photo, b"junk"]).write.parquet(table_path(str(tmp_path), "thumbnail_files"))
+    before = bytes_written()
+    stored = write_thumbnail_vectors(spark, str(tmp_path), output, Wide())
+    assert bytes_written() - before < 7 * len(plain) * Wide.width
+    expected = [(str(number), vector.tolist()) for number, vector in enumerate(Wide().encode([*plain, RAMP]))]
+    assert sorted(map(tuple, stored.collect())) == sorted(expected)
+    assert kept_beside(spark, output) == [("41.jpg", "damaged", b"junk")]

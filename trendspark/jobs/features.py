@@ -27,6 +27,9 @@ from trendspark.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
 
+# Networks compute in single precision, so nearly half the bits of a vector are zero. Snappy keeps many of them.
+VECTOR_COMPRESSION = "zstd"
+
 
 def write_channel_features(spark: SparkSession, data_dir: str, as_of: datetime, output: str) -> DataFrame:
     """Publish the channel features as CSV, with ages counted up to ``as_of``, unless there are no channels."""
@@ -54,9 +57,15 @@ def write_thumbnail_vectors(
     The other files are kept beside them. With ``strict``, one that only lacks a decoder stops the job.
     """
     own_files = thumbnails.own_files(read_table(spark, data_dir, "thumbnail_files"))
-    encoded = thumbnails.encode_files(spread(own_files), encoder)
-    with screened(encoded, encoder, pictures.FILE, F.col("file_name"), output, strict) as vectors:
-        return store(vectors.select("video_id", "image_emb").dropna(), output)
+    encoded = thumbnails.without_refused_bytes(thumbnails.encode_files(spread(own_files), encoder))
+    table = StoredTable(spark, output, compression=VECTOR_COMPRESSION)
+    with table.replacing(encoded.select("video_id", "image_emb"), hidden=F.isnull("image_emb")) as add:
+        # Vectors are written once, straight into the table. Screening adds only those that it decodes itself.
+        verdicts = add(encoded).withColumn("image_emb", F.lit(None).cast("array<double>"))
+        checked = thumbnails.with_refused_bytes(verdicts, own_files)
+        with screened(checked, encoder, pictures.FILE, F.col("file_name"), output, strict) as retried:
+            add(retried.dropna(subset="image_emb"))
+    return table.read()
 
 
 @contextmanager

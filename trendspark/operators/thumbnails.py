@@ -13,7 +13,13 @@ from trendspark.encoders.base import SIMPLE_ENCODERS, ImageEncoder
 from trendspark.encoders.pixels import decode_batches
 from trendspark.encoders.validity import PNG_SIGNATURE, Fault
 from trendspark.functions import text
-from trendspark.functions.embeddings import UNREADABLE_IMAGE, has_all_decoders, picture_fault, with_image_vector
+from trendspark.functions.embeddings import (
+    UNREADABLE_IMAGE,
+    has_all_decoders,
+    picture_fault,
+    refusal,
+    with_image_vector,
+)
 from trendspark.operators.membership import probably_among
 from trendspark.operators.skew import look_up, spread
 from trendspark.operators.titles import video_titles
@@ -94,6 +100,20 @@ def encode_files(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image
     return with_image_vector(contents, F.col("content"), encoder).drop("content")
 
 
+def without_refused_bytes(encoded: DataFrame) -> DataFrame:
+    """Encoded files with just the ``fault`` and the ``digest`` of each ``refusal``."""
+    return encoded.withColumns({"fault": F.col("refusal.fault"), "digest": digest("refusal.content")}).drop("refusal")
+
+
+def with_refused_bytes(stored: DataFrame, files: DataFrame) -> DataFrame:
+    """Undo :func:`without_refused_bytes`. A Bloom filter drops nearly all accepted ``files`` in the scan."""
+    refused = stored.where(F.isnotnull("fault"))
+    contents = probably_among(files.select("file_name", "content"), refused, "file_name").distinct()
+    restored = refused.join(contents.withColumn("digest", digest("content")), ["file_name", "digest"], "left")
+    rows = stored.where(F.isnull("fault")).unionByName(restored, allowMissingColumns=True)
+    return rows.withColumn("refusal", refusal(F.col("fault"), F.col("content"))).drop("fault", "digest", "content")
+
+
 def thumbnail_vectors(files: DataFrame, encoder: ImageEncoder = SIMPLE_ENCODERS.image) -> DataFrame:
     """Every picture file's vector, or an ``error`` if it is unreadable. Also works on a stream."""
     return with_picture_error(encode_files(files, encoder).drop("refusal"))
