@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.awkward import HOSTILE, JPEG
 from tests.building import noise, png, png_file
-from trendspark.encoders import pixels
+from trendspark.encoders import pixels, pretrained
 from trendspark.encoders.base import ColourGridEncoder, HashedWordEncoder
 from trendspark.encoders.validity import Fault
+from trendspark.functions.embeddings import title_vector
 
 
 def decoded(*contents):
@@ -120,3 +121,33 @@ def test_colour_grid_handles_uneven_and_empty_cells():
 def test_hashed_words_average_the_first_512():
     titles = ["a", "a b a", " ".join(map(str, range(600)))]
     np.testing.assert_allclose(HashedWordEncoder().encode(titles), list(map(brute_force.title_vector, titles)))
+
+
+def test_an_encoder_gets_a_large_arrow_batch_in_pieces(spark):
+    class Echo:
+        name, width = "echo", 2
+
+        def encode(self, titles):
+            return np.array([(int(title), len(titles)) for title in titles])
+
+    titles = spark.range(3000, numPartitions=1).selectExpr("string(nullif(id, 2000)) AS title")
+    vectors = [vector for (vector,) in titles.select(title_vector("title", Echo())).collect()]
+    assert [vector and vector[0] for vector in vectors] == [None if n == 2000 else n for n in range(3000)]
+    assert max(vector[1] for vector in vectors if vector) == 1024
+
+
+def test_long_titles_reach_the_network_in_smaller_batches(monkeypatch):
+    shapes = []
+
+    def run(_, inputs):
+        shapes.append(inputs["input_ids"].shape)
+        return [inputs["input_ids"][..., None]]
+
+    network = SimpleNamespace(run=run, get_inputs=lambda: [SimpleNamespace(name="input_ids")])
+    tokenizer = SimpleNamespace(encode=lambda title: SimpleNamespace(ids=[len(title)] * len(title)))
+    monkeypatch.setattr(pretrained, "_network", lambda *_: network)
+    monkeypatch.setattr(pretrained, "_tokenizer", lambda _: tokenizer)
+    lengths = [512] * 10 + [5] * 70
+    vectors = pretrained.PretrainedTitleEncoder("", "", width=1).encode(["a" * length for length in lengths])
+    assert vectors.ravel().tolist() == lengths
+    assert shapes == [(64, 5), (8, 512), (8, 512)]

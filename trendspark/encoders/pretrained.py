@@ -6,7 +6,7 @@ their locations travel with a query. Needs ``onnxruntime`` and, for titles, ``to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -38,7 +38,10 @@ def _tokenizer(uri: str):
 
 @dataclass(frozen=True)
 class PretrainedTitleEncoder:
-    """A BERT-style model whose first output holds one state per token, with its ``tokenizer.json``."""
+    """A BERT-style model whose first output holds one state per token, with its ``tokenizer.json``.
+
+    One run of the model gets at most ``batch_size`` titles and, padding included, ``batch_tokens`` tokens.
+    """
 
     model_uri: str
     tokenizer_uri: str
@@ -47,6 +50,7 @@ class PretrainedTitleEncoder:
     strategy: str = "mean"
     batch_size: int = 64
     providers: tuple[str, ...] = ("CPUExecutionProvider",)
+    batch_tokens: int = 4096
 
     def __post_init__(self) -> None:
         require_pooling_strategy(self.strategy)
@@ -54,14 +58,22 @@ class PretrainedTitleEncoder:
     def encode(self, titles: Sequence[str]) -> np.ndarray:
         tokenizer = _tokenizer(self.tokenizer_uri)
         token_ids = [tokenizer.encode(title).ids for title in titles]
-        # Batching titles of similar length keeps one long title from padding many short ones.
-        by_length = np.argsort([len(ids) for ids in token_ids], kind="stable")
         vectors = np.empty((len(titles), self.width))
-        for start in range(0, len(titles), self.batch_size):
-            batch = by_length[start : start + self.batch_size]
+        for batch in self._batches([len(ids) for ids in token_ids]):
             vectors[batch] = self._encode_batch([token_ids[index] for index in batch])
         return vectors
 
+    def _batches(self, lengths: list[int]) -> Iterator[list[int]]:
+        """Batching titles of similar length keeps one long title from padding many short ones."""
+        batch = []
+        for index in sorted(range(len(lengths)), key=lengths.__getitem__):
+            if batch and (len(batch) == self.batch_size or (len(batch) + 1) * lengths[index] > self.batch_tokens):
+                yield batch
+                batch = []
+            batch.append(index)
+        if batch:
+            yield batch
+
     def _encode_batch(self, token_ids: list[list[int]]) -> np.ndarray:
         lengths = np.array([len(ids) for ids in token_ids])
         mask = np.arange(max(lengths.max(), 1)) < lengths[:, None]

@@ -5,7 +5,7 @@ Whatever is wrong with one picture is that row's fault and never fails its task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -22,6 +22,8 @@ from trendspark.session import ship_package
 
 UNREADABLE_IMAGE = "unreadable_image"
 ENCODED_PICTURE = "vector array<double>, fault string"
+# Spark sizes an Arrow batch by its input, and a title's vector can be a hundred times as large as the title.
+ENCODED_ROWS = 1024
 
 # Inputs that any working encoder accepts.
 _PLAIN_TITLE = "title"
@@ -120,9 +122,11 @@ def _isolating(encoder: TitleEncoder | ImageEncoder, inputs: Sequence, plain: ob
 def _evaluated_once(function: Callable[[list], pa.Array], data_type: str, argument: Column | str) -> Column:
     """Call a costly function on the distinct non-null values of each batch; placeholder pictures repeat a lot."""
 
-    def encode_batch(values: pa.Array) -> pa.Array:
-        distinct = values.dictionary_encode()
-        return function(distinct.dictionary.to_pylist()).take(distinct.indices)
+    def encode_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for start in range(0, len(values), ENCODED_ROWS):
+                distinct = values.slice(start, ENCODED_ROWS).dictionary_encode()
+                yield function(distinct.dictionary.to_pylist()).take(distinct.indices)
 
     ship_package(SparkSession.active())
     # Catalyst copies a deterministic function into every filter on its result; the flag prevents that.
