@@ -8,11 +8,11 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.errors import NotTrainableError
-from trendspark.functions.literals import constant_rows
+from trendspark.functions.literals import any_of, constant_rows
 from trendspark.jobs.experiments import predictions, report_quality
 from trendspark.learning import recipes
 from trendspark.learning.splitting import ClassCounts
@@ -44,24 +44,39 @@ def monthly_backtest(
     described = checkpoint_columns(channels.stats_at_publication(videos, counter_log))
     published = F.col("video_published_at")
 
-    def labelled(samples: DataFrame, wanted: DataFrame) -> DataFrame:
-        moved = trends.moving_videos(trends.chart_spans(samples)).select("video_id", "label")
-        return dataset.training_rows(moved, dataset.VideoFeatures(*vectors, wanted, None))
+    cutoffs = [cutoff.astimezone(UTC) if cutoff.tzinfo else cutoff.replace(tzinfo=UTC) for cutoff in cutoffs]
+    known_labels = {cutoff: f"label_{number}" for number, cutoff in enumerate(cutoffs)}
+
+    def labels(samples: DataFrame, name: str) -> DataFrame:
+        return trends.moving_videos(trends.chart_spans(samples)).select("video_id", F.col("label").alias(name))
+
+    # A video that had moved by a cutoff has moved in the end, so one merge with the wide vectors serves all cutoffs.
+    moved = labels(video_stats, "label")
+    for cutoff, name in known_labels.items():
+        moved = moved.join(labels(video_stats.where(F.col("updated_at") < cutoff), name), "video_id", "left")
+    wanted = described.where(any_of([published < _month_end(cutoff) for cutoff in cutoffs]))
+    features = dataset.VideoFeatures(*vectors, wanted, None)
+    rows = checkpoint_columns(dataset.training_rows(moved, features, ["video_published_at"]))
+
+    def labelled(label: str, period: Column) -> DataFrame:
+        chosen = rows.where(period & F.isnotnull(label)).withColumn("label", F.col(label))
+        return chosen.drop("video_published_at", *known_labels.values())
 
     def test(cutoff: datetime) -> DataFrame:
-        cutoff = cutoff.astimezone(UTC) if cutoff.tzinfo else cutoff.replace(tzinfo=UTC)
-        month_end = datetime(cutoff.year + cutoff.month // 12, cutoff.month % 12 + 1, 1, tzinfo=UTC)
-        known = labelled(video_stats.where(F.col("updated_at") < cutoff), described.where(published < cutoff))
-        known = checkpoint_columns(known)
+        known = labelled(known_labels[cutoff], published < cutoff)
         try:
             counts = ClassCounts.of(known).require_both()
         except NotTrainableError as error:
             log.warning("No model could be trained at %s: %s", cutoff, error)
             return constant_rows(spark, [], _FIELDS)
-        upcoming = labelled(video_stats, described.where((published >= cutoff) & (published < month_end)))
+        upcoming = labelled("label", (published >= cutoff) & (published < _month_end(cutoff)))
         scored = checkpoint_columns(predictions(recipes.fit(known, recipe).model.score(upcoming), cutoff.isoformat()))
         report_quality(scored)
         sizes = (F.lit(counts.total), F.lit(counts.positives))
         return scored.select(F.lit(cutoff), "video_id", "label", "probability", "prediction", *sizes)
 
     return reduce(DataFrame.union, run_concurrently(spark, test, cutoffs), constant_rows(spark, [], _FIELDS))
+
+
+def _month_end(cutoff: datetime) -> datetime:
+    return datetime(cutoff.year + cutoff.month // 12, cutoff.month % 12 + 1, 1, tzinfo=UTC)
