@@ -1,12 +1,16 @@
-"""How the listing and reading of folders is shared among tasks."""
+"""How the listing, reading and writing of folders is shared among tasks."""
+
+from contextlib import contextmanager
 
 import pytest
 from pyarrow import fs
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tests.building import tuples
+from tests.building import frame, tuples
 from trendspark.operators.thumbnails import picture_files
 from trendspark.sources import folders
+from trendspark.sources.locations import DRAFT_SUFFIX, Location
 
 
 def fill(folder, sizes):
@@ -48,6 +52,26 @@ def test_more_bytes_get_more_tasks(spark, tmp_path):
     assert sum(sizes) == 800_000 and len(sizes) == 16 and max(sizes) < 80_000
 
 
+def test_each_writing_task_has_its_own_folder_for_drafts(spark, tmp_path, monkeypatch):
+    @contextmanager
+    def kept(location):
+        location.make_folder()
+        yield
+
+    monkeypatch.setattr(Location, "temporary", kept)
+    files = spark.range(30, numPartitions=3).selectExpr("id || '.jpg' AS file_name", "X'01' AS content")
+    assert folders.write_files(files, str(tmp_path), subfolders=0) == len(list(tmp_path.glob("*.jpg"))) == 30
+    assert [entry.is_dir() for entry in tmp_path.glob(f".*{DRAFT_SUFFIX}/*")] == [True] * 3
+    assert folders.list_files(spark, str(tmp_path)).count() == 30
+
+
+def test_a_failed_write_leaves_the_earlier_file_and_no_drafts(spark, tmp_path):
+    folder = fill(tmp_path, {"a.jpg": 3})
+    with pytest.raises(PythonException):
+        folders.write_files(frame(spark, "thumbnail_files", [("a.jpg", None)]), folder, subfolders=0)
+    assert [(entry.name, entry.read_bytes()) for entry in tmp_path.iterdir()] == [("a.jpg", b"xxx")]
+
+
 def test_a_listing_stays_as_it_was_taken(spark, tmp_path):
     listed = folders.list_files(spark, fill(tmp_path, {"a.jpg": 1}))
     fill(tmp_path, {"b.jpg": 1})

@@ -261,6 +261,22 @@ def test_a_refresh_adds_and_replaces_files_and_keeps_the_others(spark, tmp_path,
     assert [content for _, content in folder_content(folder)] == [b"old", b"", b"old", b"old", b""]
 
 
+def test_a_refresh_gives_one_row_per_file_for_null_repeated_and_no_videos(spark, tmp_path, output):
+    folder, bodies = tmp_path / "absent", [("full", b"new"), ("full", b"new"), ("empty", None)]
+    responses = frame(spark, "thumbnail_responses", [(url, 200, 1, body) for url, body in bodies])
+
+    def refresh(urls):
+        videos = frame(spark, "video_id string, thumbnail_maxres string", urls)
+        files = ingest.refresh_thumbnail_folder(videos, str(folder), downloads.recorded_fetcher(responses), output)
+        return tuples(files.select("file_name", "byte_count", "action"))
+
+    urls = [("a", "full"), ("a", "full"), ("a", None), (None, "full"), ("", "empty"), ("b", " ")]
+    assert refresh([]) == []
+    assert refresh(urls) == [(".jpg", 0, "added"), ("a.jpg", 3, "added")]
+    assert refresh(urls) == [(".jpg", 0, "unchanged"), ("a.jpg", 3, "unchanged")]
+    assert sorted(entry.name for entry in folder.iterdir()) == [".jpg", "a.jpg"]
+
+
 def test_http_get_returns_refusals_and_opens_only_http(monkeypatch):
     class Response(io.BytesIO):
         status = 200

thumbnail_folder_refresh: draft files in one folder per task

Symptom: Writing a picture into a flat folder cost more CPU as more data brought more writing tasks.
Evidence: The two writing stages took 28 of 41 task seconds for about 100,000 files; all tasks created their drafts in the same folder and waited on its lock.
Fix: Each task drafts in a hidden subfolder of its own and only renames into the shared folder; the draft folders go when the call ends, also after a failure.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 893 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 144 -> 43 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 11084 -> 5693 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 808 -> 471 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1280 -> 860 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 152 -> 83 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice
@@ -155,15 +156,19 @@ def write_files(rows: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> i
     Files are dealt to numbered subfolders by a hash of their name, so that the folder can be listed in parallel;
     ``subfolders=0`` gives a flat folder. A file is replaced whole or not at all, and a task that runs again writes the
     same bytes to the same names.
+
+    A file system creates one file at a time in a folder, and the writers that wait for it use CPU. So each task drafts
+    its files in a hidden subfolder of its own, which lasts only as long as this call.
     """
     require_columns(rows.columns, ["file_name", "content"], "The table of files")
     location = Location(rows.sparkSession, folder)
     location.make_folder()
-    uri = location.uri
+    uri, drafts = location.uri, f".{uuid.uuid4().hex}{DRAFT_SUFFIX}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = task_filesystem(uri)
-        created = set()
+        own_drafts, created = f"{root}/{drafts}/{uuid.uuid4().hex}", set()
+        files.create_dir(own_drafts, recursive=False)
         for batch in batches:
             for name, content, subfolder in zip(*(column.to_pylist() for column in batch.columns)):
                 if "/" in name or name in ("", ".", ".."):
@@ -172,11 +177,12 @@ def write_files(rows: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> i
                 if parent not in created:
                     files.create_dir(parent)
                     created.add(parent)
-                with replacing_in_task(files, f"{parent}/{name}") as target:
+                with replacing_in_task(files, f"{parent}/{name}", own_drafts) as target:
                     target.write(content)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     ship_package(rows.sparkSession)
     subfolder = F.pmod(F.xxhash64("file_name"), F.lit(subfolders)) if subfolders else F.lit(None).cast("long")
     written = rows.select("file_name", "content", subfolder.alias("subfolder")).mapInArrow(write, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    with (location / drafts).temporary():
+        return written.agg(F.sum("files")).first()[0] or 0

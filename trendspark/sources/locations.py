@@ -124,12 +124,13 @@ def read_in_task(uri: str) -> bytes:
 
 
 @contextmanager
-def replacing_in_task(files: fs.FileSystem, path: str) -> Iterator[NativeFile]:
+def replacing_in_task(files: fs.FileSystem, path: str, drafts: str | None = None) -> Iterator[NativeFile]:
     """Yield a stream to a hidden draft that takes the place of ``path`` once the block has ended well.
 
-    A task that is lost in mid-write thus leaves the earlier file whole, and at worst a draft beside it.
+    A task that is lost in mid-write thus leaves the earlier file whole, and at worst a draft. That lies beside
+    the file, or in the folder ``drafts`` of the same file system.
     """
-    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
+    draft = f"{drafts or path.rpartition('/')[0]}/.{uuid.uuid4().hex}{DRAFT_SUFFIX}"
     with files.open_output_stream(draft, compression=None) as stream:
         yield stream
     try:
