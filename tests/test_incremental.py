@@ -89,6 +89,41 @@ def test_samples_that_tie_with_the_newest_one_go_by_their_seq(spark, output):
     assert_same_rows(log.read(), brute_force.changes(sum(deliveries, [])))
 
 
+def test_new_samples_are_read_once_for_their_summary_and_twice_to_be_stored_in_ranges(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    log, (first, second) = ChangeLog(spark, output), random_deliveries(3, 2)
+    log.merge(frame(spark, "video_stats", first))
+    delivery = frame(spark, "video_stats", second)
+    assert log.merge(delivery.mapInArrow(counted, delivery.schema)).late_videos
+    assert reads.value == 3 * len(second)
+    assert_same_rows(log.read(), brute_force.changes(first + second))
+
+
+def test_incomplete_rows_and_reused_seqs_leave_no_trace_in_later_merges(spark, output):
+    first = [(1, "a", 1, at(1)), (1, "a", 1, at(1)), (2, "a", 2, at(3)), (3, "a", 2, at(4))]
+    late, last = [(4, "a", 3, at(2))], [(8, "a", 4, at(5)), (9, "b", 5, at(5)), (10, "b", 6, at(6))]
+    reused = [(2, "a", 7, at(9)), (3, "b", 8, at(1))]
+    incomplete = [(5, None, 1, at(2)), (6, "a", None, at(2)), (7, "a", 1, None)]
+    log, deliveries = ChangeLog(spark, output), [first, late + reused, incomplete, last]
+    assert [log.merge(frame(spark, "video_stats", rows)).late_videos for rows in deliveries] == [0, 1, 0, 0]
+    assert_same_rows(log.read(), brute_force.changes(first + late + last))
+
+
+def test_reading_the_newer_rows_opens_no_older_part(spark, output):
+    table = stored.StoredTable(spark, output)
+    table.append(spark.range(2))
+    older = set(table.read().inputFiles())
+    table.append(spark.range(2, 3))
+    assert tuples(table.read(since=1)) == [(2,)] and table.read(since=2).isEmpty()
+    assert older.isdisjoint(table.read(since=1).inputFiles())
+
+
 def test_the_index_follows_upserts_deletions_and_compaction(spark, output, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PARTS", 2)
     table = IndexedTable(spark, output, "updated_at", ("video_id", "updated_at", "seq"), group_rows=3)

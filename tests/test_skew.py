@@ -59,6 +59,16 @@ def test_a_hot_key_is_cut_into_even_slices(spark, time):
     assert sizes.agg(F.max("count")).first()[0] < 4_000
 
 
+def test_known_sizes_limit_the_planning_to_hot_keys(spark):
+    rows = a_third_hot(spark, "video_id")
+    sizes = rows.groupBy("video_id").count()
+    slices = Slices.plan(rows, "video_id", ["id"], 2_000, sizes)
+    assert slices.tag(rows).groupBy(slices.columns).count().agg(F.max("count")).first()[0] < 4_000
+    unreadable = rows.where("assert_true(id < 0) IS NULL")
+    assert not Slices.plan(unreadable, "video_id", ["id"], 40_000, sizes).cuts
+    assert not Slices.plan(unreadable, "video_id", ["id"], sizes=sizes.limit(0)).cuts
+
+
 def test_titled_changes_shuffle_the_samples_once(spark, data_dir, capsys):
     with large_tables(spark):
         video_stats, videos = read_tables(spark, data_dir, "video_stats", "videos")

@@ -73,8 +73,9 @@ class ChangeLog:
         covered, stored = self._last_runs.latest().notes.get("samples", 0), self._samples.latest().version
         if not covered:
             with temporary_tables(self._spark) as keep:
-                self._changes.replace(keep(position_changes(self._samples.read())))
-            self._last_runs.replace(_last_runs(self._samples.read(), self.read()), notes={"samples": stored})
+                summaries = keep(_summaries(self._samples.read()))
+                self._changes.replace(keep(position_changes(self._samples.read(), sizes=summaries)))
+                self._last_runs.replace(_last_runs(summaries, self.read()), notes={"samples": stored})
         elif covered < stored:
             return self._absorb(self._samples.read(since=covered), is_stored=True)
         return MergeCost()
@@ -84,7 +85,8 @@ class ChangeLog:
         with temporary_tables(self._spark) as keep:
             affected = keep(_classified(delivery, self._last_runs.read()))
             late = affected.where("is_late").select("video_id", "restart")
-            late_videos, earliest = late.agg(F.count("*"), F.min(F.unix_micros("restart"))).first()
+            restart = F.when(F.col("is_late"), F.unix_micros("restart"))
+            late_videos, earliest, min_seq = affected.agg(F.count(restart), F.min(restart), F.min("min_seq")).first()
 
             def fetch(table: IndexedTable) -> DataFrame:
                 if not late_videos:
@@ -92,32 +94,57 @@ class ChangeLog:
                 return keep(table.fetch(late, earliest, bytes_read))
 
             history, outdated = run_concurrently(self._spark, fetch, [self._samples, self._changes])
-            new = delivery.join(history, "seq", "anti")
-            replayed = new.unionByName(history.drop("restart"))
-            replayed = keep(replayed.unionByName(_open_runs(affected, outdated), allowMissingColumns=True))
-            _, compared = run_together(
+            open_runs = _open_runs(affected, outdated)
+            earlier = keep(history.drop("restart").unionByName(open_runs, allowMissingColumns=True))
+            # Unless the delivery reaches back to a fetched seq, all of it is new, and it is summed up already.
+            new, new_summaries = delivery, affected
+            if late_videos and not history.where(F.col("seq") >= min_seq).isEmpty():
+                new = keep(delivery.join(history, "seq", "anti"))
+                new_summaries = _summaries(new)
+            _, summaries = run_together(
                 self._spark,
                 lambda: is_stored or self._samples.append(new.select(*SAMPLE_COLUMNS)),
-                lambda: keep(compare_versions(outdated, position_changes(replayed), "seq")),
+                lambda: keep(_combined(new_summaries, _summaries(earlier))),
             )
             if is_stored or self._samples.latest().version > version:
-                self._publish(replayed, compared)
+                # As stored, the samples are sorted by video, so the extra passes over a hot one skip all others.
+                stored = new if is_stored else self._samples.read(since=version)
+                changes = position_changes(stored.unionByName(earlier), sizes=summaries)
+                self._publish(summaries, keep(compare_versions(outdated, changes, "seq")))
         return MergeCost(late_videos, bytes_read.value)
 
-    def _publish(self, replayed: DataFrame, compared: DataFrame) -> None:
+    def _publish(self, summaries: DataFrame, compared: DataFrame) -> None:
         action = F.col("action")
         written = compared.where(action.isin("inserted", "updated")).drop("action")
         self._changes.upsert(written, deleted=compared.where(action == "deleted"))
-        last_runs = _last_runs(replayed, compared.where(action != "deleted"))
+        last_runs = _last_runs(summaries, compared.where(action != "deleted"))
         self._last_runs.upsert(last_runs, notes={"samples": self._samples.latest().version})
 
 
+def _summaries(chart_samples: DataFrame) -> DataFrame:
+    """All that a merge needs to know about each video's samples besides their changes, from one pass."""
+    return chart_samples.groupBy("video_id").agg(
+        F.min(F.struct("updated_at", "seq", "current_position")).alias("first_sample"),
+        F.max(F.struct("updated_at", "seq")).alias("newest"),
+        F.count("*").alias("count"),
+        F.min("seq").alias("min_seq"),
+    )
+
+
+def _combined(summaries: DataFrame, others: DataFrame) -> DataFrame:
+    """Each video's first and newest sample, and their count, over two sets of samples."""
+    by_video = summaries.unionByName(others, allowMissingColumns=True).groupBy("video_id")
+    return by_video.agg(
+        F.min("first_sample").alias("first_sample"), F.max("newest").alias("newest"), F.sum("count").alias("count")
+    )
+
+
 def _classified(delivery: DataFrame, last_runs: DataFrame) -> DataFrame:
-    """Each delivered video's last run, the time of its earliest delivered sample, and whether that one ``is_late``."""
-    earliest = delivery.groupBy("video_id").agg(F.min(F.struct("updated_at", "seq")).alias("earliest"))
-    is_late = F.coalesce(F.col("earliest") <= F.col("newest"), F.lit(False))
-    known = earliest.join(last_runs, "video_id", "left")
-    return known.select(*_RUN, F.col("earliest.updated_at").alias("restart"), is_late.alias("is_late"))
+    """Each delivered video's summary and last run, the time of its earliest sample, and whether that ``is_late``."""
+    known = _summaries(delivery).join(last_runs.withColumnRenamed("newest", "newest_before"), "video_id", "left")
+    earliest = F.struct("first_sample.updated_at", "first_sample.seq")
+    is_late = F.coalesce(earliest <= F.col("newest_before"), F.lit(False))
+    return known.withColumns({"restart": F.col("first_sample.updated_at"), "is_late": is_late}).drop("newest_before")
 
 
 def _open_runs(affected: DataFrame, outdated: DataFrame) -> DataFrame:
@@ -128,13 +155,12 @@ def _open_runs(affected: DataFrame, outdated: DataFrame) -> DataFrame:
     return ended.where(began_before).select(*_RUN).union(unended.select(*_RUN))
 
 
-def _last_runs(chart_samples: DataFrame, changes: DataFrame) -> DataFrame:
+def _last_runs(summaries: DataFrame, changes: DataFrame) -> DataFrame:
     """Each video's ``newest`` sample, and how its last run began: at its last change, or else at its first sample."""
     sample = F.struct("updated_at", "seq", "current_position")
     moves = changes.withColumnsRenamed({"change_timestamp": "updated_at", "new_position": "current_position"})
-    ends = (F.min(sample).alias("first_sample"), F.max(F.struct("updated_at", "seq")).alias("newest"))
     last = moves.groupBy("video_id").agg(F.max(sample).alias("last_change"))
-    begun = chart_samples.groupBy("video_id").agg(*ends).join(last, "video_id", "left")
+    begun = summaries.join(last, "video_id", "left")
     begun = begun.withColumn("run", F.coalesce("last_change", "first_sample"))
     return begun.select("video_id", "run.updated_at", "run.current_position", "newest")
 
