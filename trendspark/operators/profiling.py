source_database_ingest: count distinct values in small tasks

Symptom: Profiling the loaded tables spilled to disk on large inputs.
Evidence: One wide hash table held the distinct values of all columns, 168 MB in a task at ten times sf0.1, and it merged nothing for the unique row id.
Fix: Columns of many values are counted one by one, and nearly unique ones go straight to as many tasks as their rows call for; all figures stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1736 -> 1447 s, shuffle 1.06 -> 0.73 GB, spill 0.90 -> 0.00 GB, read 1.72 -> 2.77 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 671 -> 537 MB; at 6 GB of input CPU 7329 -> 7076 s, shuffle 5.97 -> 4.62 GB, spill 6.61 -> 0.00 GB, read 10.48 -> 16.98 GB, longest task 53 -> 51 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 1551 -> 1471 s, shuffle 1.09 -> 0.73 GB, spill 0.60 -> 0.00 GB, read 1.69 -> 2.73 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# How many distinct values of a column one task should hold.
+VALUES_PER_TASK = 500_000
+# From this share of distinct values on, merging equal ones ahead of the shuffle fills memory and saves next to nothing.
+NEARLY_UNIQUE = 0.95
+# A sketch of 2**14 buckets is off by about 1%.
+_SKETCH_BITS = 14
+
 
 def null_counts(rows: DataFrame) -> list[Column]:
     """One aggregate per column, under the column's name, that counts its nulls."""
@@ -26,23 +34,55 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and, for text, total length of every column, to check a load against."""
+    """Rows, nulls, distinct values and, for text, total length of every column, to check a load against.
+
+    All figures are exact. Each column is read twice, the first time during this call, so pass stored tables.
+    """
     profiles = (_column_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
     return reduce(DataFrame.union, profiles)
 
 
 def _column_profile(rows: DataFrame) -> DataFrame:
-    def figures(name: str, kind: str) -> Column:
-        length = F.coalesce(F.sum(F.length(name)), F.lit(0)) if kind == "string" else F.lit(None).cast("bigint")
+    """Columns of few values are counted together. Every other one has its own tasks, which hold that column alone."""
+    totals = rows.agg(*(_totals(*column) for column in rows.dtypes)).first()
+    few_valued = [column for column in totals if column.estimate <= VALUES_PER_TASK]
+    together = [_with_distinct_counts(rows, few_valued)] if few_valued else []
+    alone = [_with_distinct_counts(_values(rows, column), [column]) for column in totals if column not in few_valued]
+    return reduce(DataFrame.union, together + alone)
+
+
+def _totals(name: str, kind: str) -> Column:
+    """The figures that take no memory. The ``estimate`` of the distinct values only decides how those are counted."""
+    length = F.coalesce(F.sum(F.length(name)), F.lit(0)) if kind == "string" else F.lit(None)
+    return F.struct(
+        F.lit(name).alias("name"),
+        F.count("*").alias("rows"),
+        F.count(name).alias("filled"),
+        length.alias("length"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name), _SKETCH_BITS)).alias("estimate"),
+    )
+
+
+def _values(rows: DataFrame, column: Row) -> DataFrame:
+    """A column's non-null values. Nearly unique ones go straight to as many tasks as their number calls for."""
+    values = rows.select(column.name).where(F.isnotnull(column.name))
+    if column.estimate < NEARLY_UNIQUE * column.filled:
+        return values
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(column.filled / VALUES_PER_TASK))
+    return values.repartition(tasks, column.name)
+
+
+def _with_distinct_counts(rows: DataFrame, totals: Sequence[Row]) -> DataFrame:
+    def figures(column: Row) -> Column:
         return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            length.alias("total_length"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.rows).cast("bigint").alias("row_count"),
+            F.lit(column.rows - column.filled).cast("bigint").alias("null_count"),
+            F.count_distinct(column.name).alias("distinct_count"),
+            F.lit(column.length).cast("bigint").alias("total_length"),
         )
 
-    return rows.agg(F.array(*(figures(*column) for column in rows.dtypes)).alias("all")).select(F.inline("all"))
+    return rows.agg(F.array(*map(figures, totals)).alias("all")).select(F.inline("all"))
 
 
 def preview(rows: DataFrame, keys: Sequence[str], count: int = 5) -> DataFrame:
